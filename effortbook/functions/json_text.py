@@ -1,0 +1,138 @@
+"""Taking apart JSON of no fixed shape while keeping every value as it was written.
+
+Form fields hold a string in one record and an object or array in the next. `from_json` cannot
+tell the string "{}" from the object {} once both are text, respells numbers (1.50 becomes 1.5)
+and accepts trailing junk. Here Spark's JSON parser only judges whether a document is well formed,
+and a regular expression then cuts it into the source text of its parts. All of it runs in the JVM.
+
+Start from `well_formed`. The other functions take its result, or a part that they returned.
+"""
+
+from effortbook.functions.sql import each, keep, last_per_key, let, literal, one_of, record
+
+_WHITE_SPACE = r"' \t\r\n'"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Spark's parser tolerates single quotes and raw control characters in strings; JSON does not.
+_STRICT_TOKENS = r'''\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z'''
+
+# Parts nested up to this depth are cut out by one match. Deeper ones are found token by token.
+_MATCHED_DEPTH = 12
+
+
+def well_formed(text: str) -> str:
+    """The text without outer white space if it is exactly one JSON value, else null."""
+
+    def check(document: str) -> str:
+        wrapped = f"""concat('{{"document":', {document}, ',"end of document":0}}')"""
+        return (
+            f"IF(json_object_keys({wrapped}) = array('document', 'end of document')"
+            f" AND {document} RLIKE {literal(_STRICT_TOKENS)},"
+            f" btrim({document}, {_WHITE_SPACE}), NULL)"
+        )
+
+    return let(text, check)
+
+
+def is_object(json: str) -> str:
+    """Whether a value is an object."""
+    return f"startswith({json}, '{{')"
+
+
+def is_array(json: str) -> str:
+    """Whether a value is an array."""
+    return f"startswith({json}, '[')"
+
+
+def is_string(json: str) -> str:
+    """Whether a value is a string."""
+    return f"""startswith({json}, '"')"""
+
+
+def as_text(json: str) -> str:
+    """Null for JSON null, the decoded text of a string, and any other value as written."""
+    return let(
+        json,
+        lambda value: f"CASE WHEN {is_string(value)} THEN {_decoded(value)}"
+        f" WHEN {value} != 'null' THEN {value} END",
+    )
+
+
+def elements(json: str) -> str:
+    """The elements of an array; null for any other value."""
+    return let(json, lambda value: f"IF({is_array(value)}, {_parts(value)}, NULL)")
+
+
+def leaves(array: str) -> str:
+    """The elements of an array, with each nested array replaced by its own elements."""
+    parts = let(array, lambda value: _parts_by_token(value, open_arrays=True))
+    return keep(parts, lambda part: f"{part} != ''")
+
+
+def members(json: str) -> str:
+    """The members of an object in order, as structs of `key` and `value`; else null."""
+
+    def pair_up(parts: str) -> str:
+        keys = keep(parts, lambda _, at: f"{at} % 2 = 0")
+        return each(keys, lambda key, at: record(key=_decoded(key), value=f"{parts}[2 * {at} + 1]"))
+
+    return let(json, lambda value: f"IF({is_object(value)}, {let(_parts(value), pair_up)}, NULL)")
+
+
+def object_members(text: str) -> str:
+    """The members of text that may be malformed or no object. Of a repeated key the last stays."""
+    return last_per_key(members(well_formed(text)), "key")
+
+
+def member(pairs: str, key: str) -> str:
+    """The value under `key` among `members`, the last if it is repeated; null if it is absent."""
+    matches = keep(pairs, lambda pair: f"{pair}.key = {literal(key)}")
+    return f"try_element_at({matches}, -1).value"
+
+
+def member_text(pairs: str, key: str) -> str:
+    """The text of the value under `key` among `members`."""
+    return as_text(member(pairs, key))
+
+
+def _decoded(string: str) -> str:
+    return (
+        rf"IF(contains({string}, '\\'),"
+        f" from_json(concat('[', {string}, ']'), 'array<string>')[0],"
+        f" substr({string}, 2, length({string}) - 2))"
+    )
+
+
+def _container_pattern(depth: int) -> str:
+    nested = f"|{_container_pattern(depth - 1)}" if depth > 1 else ""
+    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{nested})*+[\]}}]'
+
+
+def _parts(container: str) -> str:
+    """What stands between a container's own commas and colons: elements, or keys and values."""
+    part = rf"{_STRING}|[\w.+-]++|{_container_pattern(_MATCHED_DEPTH)}"
+    # A part that is nested too deeply falls to the second branch, which captures nothing.
+    pattern = rf"(?s)\G[\[{{,:]\s*+(?:({part})\s*+|[\[{{].*)"
+    return let(
+        f"regexp_extract_all({container}, {literal(pattern)}, 1)",
+        lambda found: f"IF(array_contains({found}, ''), {_parts_by_token(container)}, {found})",
+    )
+
+
+def _parts_by_token(container: str, open_arrays: bool = False) -> str:
+    separators = ",:[]" if open_arrays else ",:"
+    inside = f"substr({container}, 2, length({container}) - 2)"
+    token = rf'(?s){_STRING}|[^"\[\]{{}},:]++|.'
+    closed = f"array_append(_cut.parts, btrim(_cut.part, {_WHITE_SPACE}))"
+    start = record(parts="CAST(array() AS array<string>)", part="''", depth="0")
+    begin_part = record(parts=closed, part="''", depth="0")
+    extend_part = record(
+        parts="_cut.parts",
+        part="concat(_cut.part, _token)",
+        depth="_cut.depth + int(_token IN ('[', '{')) - int(_token IN (']', '}'))",
+    )
+    return (
+        f"aggregate(regexp_extract_all({inside}, {literal(token)}, 0), {start}, (_cut, _token) ->"
+        f" IF(_cut.depth = 0 AND {one_of('_token', separators)}, {begin_part}, {extend_part}),"
+        f" _cut -> {closed})"
+    )

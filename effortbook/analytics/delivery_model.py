@@ -20,7 +20,8 @@ from effortbook.staging.custom_fields import story_points
 from effortbook.storage.tables import Store
 
 FEATURES = ("kind", "urgency", "known_sizes", "log_estimate", "log_points", "log_points_alone")
-HASHED_FEATURES = 2**14
+# Few enough for the regression to be solved exactly, in one pass over the issues.
+HASHED_FEATURES = 1024
 RIDGE_PENALTY = 0.001
 
 # A project's own factor counts half once it has this many finished issues.
@@ -70,7 +71,7 @@ class DeliveryModel:
         [median_days] = finished.selectExpr("percentile_approx(actual_days, 0.5)").first()
         if median_days is None:
             return cls(None, finished.selectExpr("project_id", "0D AS project_effect"), 1.0)
-        regression = LinearRegression(regParam=RIDGE_PENALTY, tol=1e-4).fit(_vectorized(finished))
+        regression = LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(_vectorized(finished))
         effects = regression.transform(_vectorized(finished)).groupBy("project_id").agg(
             *named(project_effect=f"sum(label - prediction) / (count(*) + {PROJECT_PRIOR_ISSUES})")
         )

@@ -6,16 +6,20 @@ below the mean, and the forecast is damped. How much to smooth and damp is chose
 together, by replaying forecasts from the last months of the history.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import product
+from itertools import product, starmap
+from math import inf
+from operator import mul
 
 from pyspark.sql import DataFrame
 
 from effortbook.core.calendar import working_calendar
 from effortbook.functions.dates import period_code, period_start
 from effortbook.functions.numbers import person_days, total
-from effortbook.functions.sql import array_of, named, one_of
+from effortbook.functions.sql import array_of, literal, named, one_of, record
+from effortbook.operators.frames import spread
 from effortbook.storage.scratch import materialize
 
 # The candidates: the weight of a month relative to the next, and the factor on the smoothed pace.
@@ -52,19 +56,21 @@ class Timeline:
 
 def forecast_demand(worklogs: DataFrame, timeline: Timeline) -> DataFrame:
     """Per project with a history and coming period: the forecast, the last known and actual effort."""
-    monthly = [person_days(total("time_spent_seconds", f"period = '{period}'")) for period in timeline.periods]
+    periods, known = timeline.periods, timeline.known
+    monthly = [person_days(total("time_spent_seconds", f"period = '{period}'")) for period in periods]
     series = materialize(
-        worklogs.where(f"project_id IS NOT NULL AND {one_of('period', timeline.periods)}")
+        worklogs.where(f"project_id IS NOT NULL AND {one_of('period', periods)}")
         .groupBy("project_id")
-        .agg(*named(efforts=array_of(monthly), first_period="min(period)"))
-        .where(f"first_period <= '{timeline.periods[timeline.known - 1]}'")
+        .agg(*named(efforts=array_of(monthly), has_history=f"any(period < '{periods[known]}')"))
+        .where("has_history")
     )
     decay, damping = _best_smoothing(series, timeline)
-    chosen = series.selectExpr("*", f"{timeline.known} AS known", f"{decay}D AS decay", f"{damping}D AS damping")
-    periods = array_of(f"'{period}'" for period in timeline.periods)
-    return _forecasts(chosen, timeline).selectExpr(
-        "project_id", f"{periods}[month] AS period", "forecast_days",
-        "efforts[known - 1] AS baseline_days", "actual_days",
+    return _undamped_forecasts(series, timeline, [known], [decay]).selectExpr(
+        "project_id",
+        f"{array_of(map(literal, periods))}[month] AS period",
+        f"{damping} * undamped AS forecast_days",
+        "efforts[known - 1] AS baseline_days",
+        "actual_days",
     )
 
 
@@ -84,30 +90,36 @@ def _best_smoothing(series: DataFrame, timeline: Timeline) -> tuple[float, float
     origins = range(1, timeline.known - timeline.horizon + 1)[-REPLAYS:]
     if not origins:
         return DEFAULT_SMOOTHING
-    candidates = array_of(f"struct({decay}D AS decay, {damping}D AS damping)" for decay, damping in product(DECAYS, DAMPINGS))
-    replays = series.selectExpr("efforts", f"explode({array_of(map(str, origins))}) AS known").selectExpr(
-        "*", f"inline({candidates})"
-    )
-    best = (
-        _forecasts(replays, timeline)
-        .groupBy("decay", "damping")
-        .agg(*named(error="round(sum(abs(forecast_days - actual_days)), 6)"))
-        .orderBy("error", "decay", "damping")
-        .first()
-    )
-    return (best.decay, best.damping) if best else DEFAULT_SMOOTHING
-
-
-def _forecasts(series: DataFrame, timeline: Timeline) -> DataFrame:
-    """One row per `month` that follows the first `known` of a row's `efforts`."""
-    days = array_of(f"{days}D" for days in timeline.working_days)
-
-    def smoothed(values: str) -> str:
-        return f"aggregate(slice({values}, 1, known), 0D, (past, month) -> past * decay + month)"
-
-    pace = f"coalesce(try_divide({smoothed('efforts')}, {smoothed(days)}), 0)"
+    errors = array_of(f"round(sum(abs({damping} * undamped - actual_days)), 6)" for damping in DAMPINGS)
+    replays = _undamped_forecasts(spread(series, "project_id"), timeline, origins, DECAYS)
+    scores = {
+        (row.decay, damping): error
+        for row in replays.groupBy("decay").agg(*named(errors=errors)).collect()
+        for damping, error in zip(DAMPINGS, row.errors)
+    }
+    return min(sorted(scores), key=scores.get, default=DEFAULT_SMOOTHING)
+
+
+def _undamped_forecasts(
+    series: DataFrame, timeline: Timeline, origins: Sequence[int], decays: Sequence[float]
+) -> DataFrame:
+    """One row per decay, number of `known` months and later `month`, for each series."""
+    days = timeline.working_days
+
+    def smoothing(known: int, decay: float) -> str:
+        """The weights of the months whose weighted sum is the smoothed pace."""
+        recency = [decay ** (known - month) if month < known else 0 for month in range(timeline.known)]
+        working_days = sum(map(mul, recency, days)) or inf
+        weights = array_of(f"{weight / working_days}D" for weight in recency)
+        return record(known=str(known), decay=f"{decay}D", weights=weights)
+
+    pace = " + ".join(f"weights[{month}] * efforts[{month}]" for month in range(timeline.known))
     return (
-        series.selectExpr("*", f"greatest({pace}, 0) AS pace")
+        series.selectExpr("*", f"inline({array_of(starmap(smoothing, product(origins, decays)))})")
         .selectExpr("*", f"explode(sequence(known, known + {timeline.horizon - 1})) AS month")
-        .selectExpr("*", f"damping * pace * {days}[month] AS forecast_days", "efforts[month] AS actual_days")
+        .selectExpr(
+            "*",
+            f"greatest({pace}, 0) * {array_of(f'{count}D' for count in days)}[month] AS undamped",
+            "efforts[month] AS actual_days",
+        )
     )

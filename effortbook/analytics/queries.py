@@ -20,7 +20,7 @@ from effortbook.storage.tables import Store
 def hierarchy_effort_rollup(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Logged time rolled up the issue tree to any depth, with cycles of parents flagged."""
     models = Models.over(spark, data_dir, today)
-    return graphs.subtree_effort(models.work_issues, models.dated_worklogs)
+    return graphs.subtree_effort(models.work_issues, models.worklogs())
 
 
 def transitive_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def dependency_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_people(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Estimated distinct active people and worked issues per tribe and month, with totals."""
-    return statistics.active_people(Models.over(spark, data_dir, today).fact_worklogs)
+    return statistics.active_people(Models.over(spark, data_dir, today).worklogs("tribe"))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def effort_anomaly_weeks(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Finished weeks in which a person logged unusually much or little by their own history."""
     this_monday = day_literal(today - timedelta(days=today.weekday()))
-    worklogs = Models.over(spark, data_dir, today).dated_worklogs
+    worklogs = Models.over(spark, data_dir, today).worklogs()
     return statistics.unusual_weeks(worklogs.where(f"trx_date < {this_monday}"))
 
 
@@ -76,7 +76,7 @@ def forecast_effort_demand(
     """Each project's forecast effort for the months after `history`, beside what was logged."""
     store, models = Store(spark, store_dir), Models.over(spark, data_dir, today)
     timeline = Timeline.of(models.source("holidays"), *history, horizon)
-    worklogs = models.worklogs_since(period_start(history[0]))
+    worklogs = models.worklogs("project_id", since=period_start(history[0]))
     forecasts = store.save("demand_forecasts", forecast_demand(worklogs, timeline))
     store.save("demand_forecast_errors", forecast_errors(forecasts))
     return forecasts

@@ -110,16 +110,8 @@ def project_dimension(projects: DataFrame, issues: DataFrame, worklogs: DataFram
     )
 
 
-def classified_issues(issues: DataFrame, hierarchy: DataFrame, cost_classes: DataFrame) -> DataFrame:
-    """Issues with their epic and the cost class of their type."""
-    issues = lookup(issues, hierarchy, "issue_id", ["epic_id", "epic_name"])
-    return lookup(
-        issues, cost_classes, {"lower(issue_type)": "type_key"}, ["capex_opex", "type_category"]
-    )
-
-
-def issue_dimension(classified: DataFrame, today: date) -> DataFrame:
-    """Each issue with its link counts, subtask progress, age and overdue flag."""
+def issue_dimension(issues_with_epic: DataFrame, cost_classes: DataFrame, today: date) -> DataFrame:
+    """Each issue with its cost class, link counts, subtask progress, age and overdue flag."""
 
     def count(values: str, test: str) -> str:
         return f"coalesce(array_size({keep(values, lambda value: f'{value} {test}')}), 0L)"
@@ -133,6 +125,8 @@ def issue_dimension(classified: DataFrame, today: date) -> DataFrame:
         "completed_subtasks": count("subtasks.status_name", "= 'Done'"),
         "open_subtasks": count("subtasks.status_name", "!= 'Done'"),
     }
+    by_type = {"lower(issue_type)": "type_key"}
+    classified = lookup(issues_with_epic, cost_classes, by_type, ["capex_opex", "type_category"])
     return classified.select("*", *named(**counts)).select(
         "issue_id", "issue_key", "project_id", "status_name", "epic_id", "capex_opex",
         "type_category", *counts,

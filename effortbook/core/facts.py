@@ -1,5 +1,6 @@
 """The worklog, issue and budget facts."""
 
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,29 @@ from effortbook.operators.joins import lookup
 from effortbook.storage.merging import upsert
 from effortbook.storage.tables import Table
 
+WORKLOG_COLUMNS = (
+    "worklog_id", "period", "trx_date", "issue_id", "issue_key", "issue_type", "capex_opex",
+    "epic_id", "project_id", "category", "tribe", "customer", "author_id", "author_name", "team",
+    "unit", "sourcing", "upper_unit", "exit_date", "time_spent_seconds", "hours", "person_days",
+)
+
+# The columns of the worklog fact that are looked up, through the issue or through the author.
+_ISSUE_CONTEXT = (
+    "issue_key", "issue_type", "capex_opex", "epic_id", "project_id", "category", "tribe",
+    "customer",
+)
+CONTEXT_COLUMNS = (*_ISSUE_CONTEXT, "team", "unit", "sourcing", "upper_unit", "exit_date")
+
+# Each model that is looked up, with the keys of the join and the columns that it gives.
+_ISSUE_LOOKUPS = {
+    "cost_classes": ({"lower(issue_type)": "type_key"}, ["capex_opex"]),
+    "stage_projects": ("project_id", ["category", "tribe", "customer"]),
+}
+_AUTHOR_LOOKUPS = {
+    "stage_users": ({"author_id": "user_id"}, ["team", "unit"]),
+    "dim_hr": ({"author_name": "user_name"}, ["sourcing", "upper_unit", "exit_date"]),
+}
+
 # The status of a budget request by the status category of its issue; any other is pending.
 BUDGET_STATUSES = {"Done": "Completed", "In Progress": "Active"}
 
@@ -34,32 +58,41 @@ def dated_worklogs(worklogs: DataFrame, today: date) -> DataFrame:
 
 
 def worklog_fact(
-    dated: DataFrame, classified: DataFrame, projects: DataFrame, users: DataFrame, staff: DataFrame
+    dated: DataFrame, model: Callable[[str], DataFrame], context: Collection[str] = CONTEXT_COLUMNS
 ) -> DataFrame:
-    """Each worklog with its issue, epic, project and person. A failed lookup gives nulls.
+    """Dated worklogs with the `context` columns asked for. A failed lookup gives nulls.
 
-    Everything that follows from the issue is joined on the issue side first, so the worklogs meet
-    it once. Spark drops any lookup whose columns a query does not use.
+    `model` gives a model by name, and is asked only for those that are needed. Whatever follows
+    from the issue is joined on the issue side first, so that the worklogs meet it once.
     """
-    attributes = ["category", "tribe", "customer"]
-    context = lookup(classified, projects, "project_id", attributes)
-    from_issue = ["issue_type", "capex_opex", "epic_id", "project_id", *attributes]
-    rows = lookup(dated, context, "issue_id", ["issue_key AS current_key", *from_issue])
-    rows = lookup(rows, users, {"author_id": "user_id"}, ["team", "unit"])
-    rows = lookup(rows, staff, {"author_name": "user_name"}, ["sourcing", "upper_unit", "exit_date"])
-    return rows.selectExpr(
-        "worklog_id", "period", "trx_date", "issue_id",
-        "coalesce(issue_key, current_key) AS issue_key",
-        *from_issue,
-        "author_id", "author_name", "team", "unit", "sourcing", "upper_unit", "exit_date",
-        "time_spent_seconds", "hours", "person_days",
+
+    def with_lookups(rows: DataFrame, lookups: dict) -> DataFrame:
+        for name, (on, columns) in lookups.items():
+            if wanted := [column for column in columns if column in context]:
+                rows = lookup(rows, model(name), on, wanted)
+        return rows
+
+    rows = dated.withColumnRenamed("issue_key", "own_key")
+    if from_issue := [column for column in _ISSUE_CONTEXT if column in context]:
+        issues = model("issues_with_epic" if "epic_id" in context else "work_issues")
+        rows = lookup(rows, with_lookups(issues, _ISSUE_LOOKUPS), "issue_id", from_issue)
+    return with_lookups(rows, _AUTHOR_LOOKUPS).selectExpr(
+        *(
+            "coalesce(own_key, issue_key) AS issue_key" if column == "issue_key" else column
+            for column in worklog_columns(context)
+        )
     )
 
 
-def issue_fact(classified: DataFrame, projects: DataFrame, worklogs: DataFrame) -> DataFrame:
+def worklog_columns(context: Collection[str]) -> list[str]:
+    """The fact's own columns and those of `context`, in the fact's order."""
+    return [name for name in WORKLOG_COLUMNS if name in context or name not in CONTEXT_COLUMNS]
+
+
+def issue_fact(issues_with_epic: DataFrame, projects: DataFrame, worklogs: DataFrame) -> DataFrame:
     """Each issue with its tribe, its epic and the time logged on it."""
     logged = ["total_worklogs", "total_seconds"]
-    issues = lookup(classified, projects, "project_id", ["tribe"])
+    issues = lookup(issues_with_epic, projects, "project_id", ["tribe"])
     return lookup(issues, logged_time(worklogs, "issue_id"), "issue_id", logged).select(
         "issue_id",
         *named(period=utc_period("created")),

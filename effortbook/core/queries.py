@@ -94,7 +94,7 @@ def snapshot_worklogs(
     """The monthly worklog snapshot after runs on the given days; locked periods never change."""
     table = snapshots.snapshot_table(Store(spark, store_dir), "snapshot_worklog_efforts")
     for models in Models.replay(spark, data_dir, run_days):
-        fact = models.fact_worklogs.select("worklog_id", "period", "project_id", "tribe", "time_spent_seconds")
+        fact = models.worklogs("project_id", "tribe").select("worklog_id", "period", "project_id", "tribe", "time_spent_seconds")
         snapshots.take_worklog_snapshot(table, fact, models.snapshot_run())
     return table.read().drop("period")
 

@@ -5,9 +5,12 @@ tell the string "{}" from the object {} once both are text, respells numbers (1.
 and accepts trailing junk. Here Spark's JSON parser only judges whether a document is well formed,
 and a regular expression then cuts it into the source text of its parts. All of it runs in the JVM.
 
-Start from `well_formed`. The other functions take its result, or a part that they returned.
+Start from `well_formed`: a parameter named `json` is its result or a part of that. Where nearly
+all documents have one shape, try `typed` first, which is several times faster.
 """
 
+from collections.abc import Iterable
+
 from effortbook.functions.sql import each, keep, last_per_key, let, literal, one_of, record
 
 _WHITE_SPACE = r"' \t\r\n'"
@@ -16,6 +19,11 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Spark's parser tolerates single quotes and raw control characters in strings; JSON does not.
 _STRICT_TOKENS = r'''\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z'''
 
+# The start of a string, a word or a short plain number.
+_KEEPS_ITS_SPELLING = r'["tfn]|[0-9]{1,7}(?:\.[0-9])?\s*[,}]'
+
+_END_KEY = "end of document"
+
 # Parts nested up to this depth are cut out by one match. Deeper ones are found token by token.
 _MATCHED_DEPTH = 12
 
@@ -24,9 +32,8 @@ def well_formed(text: str) -> str:
     """The text without outer white space if it is exactly one JSON value, else null."""
 
     def check(document: str) -> str:
-        wrapped = f"""concat('{{"document":', {document}, ',"end of document":0}}')"""
         return (
-            f"IF(json_object_keys({wrapped}) = array('document', 'end of document')"
+            f"IF(json_object_keys({_wrapped(document)}) = array('document', '{_END_KEY}')"
             f" AND {document} RLIKE {literal(_STRICT_TOKENS)},"
             f" btrim({document}, {_WHITE_SPACE}), NULL)"
         )
@@ -34,6 +41,23 @@ def well_formed(text: str) -> str:
     return let(text, check)
 
 
+def typed(text: str, schema: str, text_keys: Iterable[str]) -> str:
+    """Text parsed by `from_json` if that loses nothing, else null.
+
+    That is so if it is well formed, fits `schema`, and has under the keys that are read as text
+    only values that the parser does not respell.
+    """
+    wrapper = f"document {schema}, `{_END_KEY}` int, _corrupt_record string"
+    options = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                     'columnNameOfCorruptRecord', '_corrupt_record')"""
+    respelled = literal(rf'"(?:{"|".join(text_keys)})"\s*+:\s*+(?!{_KEEPS_ITS_SPELLING})')
+    return let(
+        f"from_json({_wrapped(text)}, {literal(wrapper)}, {options})",
+        lambda parsed: f"IF({parsed}.`{_END_KEY}` = 0 AND {parsed}._corrupt_record IS NULL"
+        f" AND NOT {text} RLIKE {respelled}, {parsed}.document, NULL)",
+    )
+
+
 def is_object(json: str) -> str:
     """Whether a value is an object."""
     return f"startswith({json}, '{{')"
@@ -95,6 +119,23 @@ def member_text(pairs: str, key: str) -> str:
     return as_text(member(pairs, key))
 
 
+def leading_string(text: str) -> str:
+    """The first member of text like {"label": "Retail"} if that is a string, else null."""
+    starts_with_string = literal(rf'\A\s*\{{\s*{_STRING}\s*:\s*"')
+
+    def first_value(pairs: str) -> str:
+        same_key = keep(pairs, lambda pair: f"{pair}.key = {pairs}[0].key")
+        return f"try_element_at({same_key}, -1).value"
+
+    parsed = f"map_entries(from_json({well_formed(text)}, 'map<string, string>'))"
+    return f"IF({text} RLIKE {starts_with_string}, {let(parsed, first_value)}, NULL)"
+
+
+def _wrapped(text: str) -> str:
+    """Text as the first member of an object, whose end the parser reaches only past no junk."""
+    return f"""concat('{{"document":', {text}, ',"{_END_KEY}":0}}')"""
+
+
 def _decoded(string: str) -> str:
     return (
         rf"IF(contains({string}, '\\'),"

@@ -25,8 +25,9 @@ def identifier(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """A string constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string constant, in which Spark substitutes no ${variable}."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
 
 
 def one_of(value: str, choices: Iterable[str]) -> str:
@@ -41,8 +42,8 @@ def flag(condition: str) -> str:
 
 def translate(value: str, mapping: Mapping[str, str], otherwise: str = "NULL") -> str:
     """The string that `mapping` holds for `value`, or the expression `otherwise`."""
-    cases = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in mapping.items())
-    return f"CASE {value} {cases} ELSE {otherwise} END"
+    entries = ", ".join(f"{literal(old)}, {literal(new)}" for old, new in mapping.items())
+    return f"coalesce(map({entries})[{value}], {otherwise})"
 
 
 def record(**fields: str) -> str:
@@ -73,13 +74,12 @@ def let(value: str, body: Callable[[str], str]) -> str:
 
 
 def last_per_key(entries: str, key: str) -> str:
-    """An array of structs without those whose field `key` comes again further on."""
+    """Of an array of structs, the last for each value of the field `key`, in their order."""
 
     def drop_repeats(items: str, keys: str) -> str:
         lasts = keep(
             items,
-            lambda item, at: f"NOT array_contains(slice({keys}, {at} + 2, size({keys})),"
-            f" {item}.{key})",
+            lambda item, at: f"{at} + array_position(reverse({keys}), {item}.{key}) = size({keys})",
         )
         return f"IF(size(array_distinct({keys})) = size({keys}), {items}, {lasts})"
 

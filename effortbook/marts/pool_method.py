@@ -8,7 +8,7 @@ Every step is linear in the time logged. So the worklogs are first condensed to
 coarsest grain that a result needs, and all further work is done on that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,10 @@ from effortbook.storage.scratch import materialize
 YEAR = 2026
 NO_TRIBE = "N/A"
 
+# What the ledger needs to know of a worklog, apart from its grain.
+WORKLOG_CONTEXT = ("project_id", "issue_type")
+_PLACEMENT = ("category", "tribe")
+
 
 @dataclass(frozen=True)
 class Pool:
@@ -71,43 +75,34 @@ def effort_ledger(
     """Time logged per period, project, kind of work and `grain`, stored for the steps that follow.
 
     Each row names the pools that it `feeds` and those that its project `receives` from. To take
-    these from a snapshot of the projects, add the period to `project_keys`.
+    these from a snapshot of the projects, add the period to `project_keys`. Worklogs that carry a
+    category and tribe, as in a snapshot, keep them; others get their project's.
     """
     support_types = one_of("issue_type", [L1_SUPPORT, L2_SUPPORT, USER_SUPPORT])
-    keys = [
-        "period", "project_id", *grain,
-        *named(
-            tribe=f"coalesce(tribe, {literal(NO_TRIBE)})",
-            is_team_work=f"category <=> {literal(TEAM_CATEGORY)}",
-            support_type=f"IF({support_types}, issue_type, '')",
-        ),
-    ]
+    carried = [column for column in _PLACEMENT if column in worklogs.columns]
+    keys = ["period", "project_id", *carried, *grain, *named(support_type=f"IF({support_types}, issue_type, '')")]
     if "worklog_id" in grain:
         logged = worklogs.select(*keys, *named(worklogs="1L", seconds="coalesce(time_spent_seconds, 0)"))
     else:
         logged = worklogs.groupBy(*keys).agg(*named(worklogs="count(*)", seconds=total("time_spent_seconds")))
 
-    def feeds(pool: Pool) -> str:
-        included = f"support_type != {literal(pool.excluded_type)}" if pool.excluded_type else "true"
-        return f"IF({pool.source_flag} IS NOT NULL AND {included}, {literal(pool.name)}, NULL)"
-
-    def receives(pool: Pool) -> str:
-        return f"IF(lower({pool.receiver_flag}) = 'yes', {literal(pool.name)}, NULL)"
-
     source_flags = [pool.source_flag for pool in POOLS]
     roles = [
+        *(column for column in _PLACEMENT if column not in carried),
         *source_flags,
-        f"array_compact({array_of(map(receives, POOLS))}) AS receives",
+        f"{_pool_names(_receives)} AS receives",
         f"project_key = {literal(OPERATIONS_PROJECT)} AS is_operations",
     ]
     ledger = lookup(logged, projects, project_keys, roles).select(
-        "*",
+        "period", "project_id", *grain, "support_type", "worklogs", "seconds", "receives", "is_operations",
         *named(
+            tribe=f"coalesce(tribe, {literal(NO_TRIBE)})",
+            is_team_work=f"category <=> {literal(TEAM_CATEGORY)}",
             is_source=f"coalesce({', '.join(source_flags)}) IS NOT NULL",
-            feeds=f"array_compact({array_of(map(feeds, POOLS))})",
+            feeds=_pool_names(_feeds),
         ),
     )
-    return materialize(ledger.drop(*source_flags))
+    return materialize(ledger)
 
 
 def normalize_team_effort(ledger: DataFrame) -> DataFrame:
@@ -183,6 +178,22 @@ def distribute_effort(ledger: DataFrame, adjustments: DataFrame) -> DataFrame:
     )
 
 
+def _feeds(pool: Pool) -> str:
+    is_source = f"{pool.source_flag} IS NOT NULL"
+    if pool.excluded_type:
+        return f"{is_source} AND support_type != {literal(pool.excluded_type)}"
+    return is_source
+
+
+def _receives(pool: Pool) -> str:
+    return f"lower({pool.receiver_flag}) = 'yes'"
+
+
+def _pool_names(condition: Callable[[Pool], str]) -> str:
+    names = array_of(f"IF({condition(pool)}, {literal(pool.name)}, NULL)" for pool in POOLS)
+    return f"array_compact({names})"
+
+
 def _pool_entries(ledger: DataFrame) -> DataFrame:
     return ledger.where("is_source").selectExpr("explode(feeds) AS pool", "*")
 

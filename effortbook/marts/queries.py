@@ -138,5 +138,5 @@ def budget_vs_actual(spark: SparkSession, data_dir: str, today: date = REPORTING
 def team_utilization(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Each team's monthly capacity by staff records and calendar, against the effort it logged."""
     models = Models.over(spark, data_dir, today)
-    worklogs = models.dated_since(ACCOUNTING_START)
+    worklogs = models.worklogs(since=ACCOUNTING_START)
     return timesheets.team_capacity(models.dim_hr, worklogs, models.source("holidays"), ACCOUNTING_START, today)

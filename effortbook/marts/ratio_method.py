@@ -29,6 +29,8 @@ EXCLUDED_TYPES = (
     "Orientation", "Information Security Support", "SQL Support", "System Support",
 )
 
+# What the method needs to know of a worklog and of a project.
+WORKLOG_CONTEXT = ("project_id", "issue_type", "sourcing", "capex_opex")
 PROJECT_ATTRIBUTES = ("project_key", "category", "tribe", "hosting", "open_closed")
 
 
@@ -60,7 +62,7 @@ def effort_base(worklogs: DataFrame, projects: DataFrame, periods: DataFrame) ->
 
     The operations project is split into user support and other work, which count as in-house.
     """
-    cells = worklogs.groupBy("period", "project_id", "issue_type", "sourcing", "capex_opex").agg(
+    cells = worklogs.groupBy("period", *WORKLOG_CONTEXT).agg(
         *named(seconds=total("time_spent_seconds"))
     )
     # There is one period per month.

@@ -3,7 +3,7 @@ WITH efforts AS (
     FROM team_effort_normalization JOIN fact_worklogs USING (worklog_id) GROUP BY ALL
 ), linked AS (
     SELECT DISTINCT source_issue_id AS epic_id, target_key AS budget_key,
-           nullif(budget.person_days, 'NaN') AS budget_person_days, budget.budget_year
+           IF(isnan(budget.person_days), NULL, budget.person_days) AS budget_person_days, budget.budget_year
     FROM map_issue_links LEFT JOIN work_issues ON issue_id = target_issue_id
     WHERE link_type = 'Bütçe' AND target_key IS NOT NULL
 )

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from effortbook.functions.dates import MICROS_PER_SECOND, micros_between, midnight
 from effortbook.functions.sql import flag, named
 from effortbook.operators.latest import first_rows
+from effortbook.storage.tables import Store
+
+REPORT_TABLE = "job_health"
+SUMMARY_TABLE = "job_health_summary"
 
 RECENT_RUNS = 5
 LONG_RUNNING_FACTOR = 1.5
@@ -16,6 +20,13 @@ SCHEDULE_HOURS = {"@hourly": 1, "@daily": 24, "@weekly": 168}
 GRACE_HOURS = 2
 
 
+def write_report(store: Store, runs: DataFrame, today: date) -> DataFrame:
+    """Stores the health of each job and a summary of that, and returns the former."""
+    report = store.save(REPORT_TABLE, job_health(runs, today))
+    store.save(SUMMARY_TABLE, health_summary(report))
+    return report
+
+
 def job_health(runs: DataFrame, today: date) -> DataFrame:
     """Each job's last status, durations, failures and lateness, from its most recent runs."""
     recent = first_rows(runs, ["job_name"], "run_id DESC", RECENT_RUNS).selectExpr(

@@ -4,8 +4,8 @@ from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effortbook.monitoring.health import health_summary, job_health
-from effortbook.monitoring.stuck_runs import monitor
+from effortbook.monitoring.health import health_summary, job_health, write_report
+from effortbook.monitoring.stuck_runs import ALERTS_TABLE, monitor
 from effortbook.settings import REPORTING_DAY
 from effortbook.sources.deliveries import DeliveryFolder
 from effortbook.storage.tables import Store
@@ -17,10 +17,8 @@ def run_health_report(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORTING_DAY
 ) -> DataFrame:
     """Each scheduled job's last status, durations, failures and lateness, stored with a summary."""
-    store = Store(spark, store_dir)
-    report = store.save("job_health", job_health(DeliveryFolder(spark, data_dir).read("job_runs"), today))
-    store.save("job_health_summary", health_summary(report))
-    return report
+    runs = DeliveryFolder(spark, data_dir).read("job_runs")
+    return write_report(Store(spark, store_dir), runs, today)
 
 
 def run_health_summary(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
@@ -32,6 +30,6 @@ def stuck_run_alerts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = START_OF_REPORTING_DAY
 ) -> DataFrame:
     """All alerts sent until now on runs that took twice their expected time, one per run and day."""
-    alerts = Store(spark, store_dir).table("stuck_run_alerts")
+    alerts = Store(spark, store_dir).table(ALERTS_TABLE)
     monitor(alerts, DeliveryFolder(spark, data_dir).read("job_runs"), now)
     return alerts.read()

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from effortbook.functions.dates import MICROS_PER_SECOND, micros_between
 from effortbook.functions.numbers import ceil_div
 from effortbook.functions.sql import named, record
-from effortbook.operators.frames import stack
+from effortbook.operators.frames import spread, stack
 from effortbook.operators.joins import lookup
 from effortbook.operators.latest import first_rows
 from effortbook.storage.tables import Table
 
+ALERTS_TABLE = "stuck_run_alerts"
+
 MINUTE = 60 * MICROS_PER_SECOND
 CHECK_INTERVAL = 10 * MINUTE
 CHECKS_PER_DAY = 144
@@ -123,17 +125,23 @@ def _expectation_ranges(runs: DataFrame, running: DataFrame, last_check: int) ->
     before = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     columns = events.columns
-    events = events.selectExpr("*", "IF(run_id IS NULL, NULL, struct(run_id, duration)) AS passed")
+    events = spread(events, "job_name").selectExpr("*", "run_id AS passed", "duration AS passed_duration")
     for _ in range(HISTORY_RUNS):
-        events = events.selectExpr("*", f"max(passed) {before} AS holder").selectExpr(
-            *columns, "IF(passed IS NULL OR holder IS NULL, NULL, least(passed, holder)) AS passed"
+        events = events.selectExpr(
+            "*",
+            f"max(passed) {before} AS holder",
+            f"max_by(passed_duration, passed) {before} AS holder_duration",
+        ).selectExpr(
+            *columns,
+            "CASE WHEN passed < holder THEN passed WHEN holder < passed THEN holder END AS passed",
+            "IF(passed < holder, passed_duration, holder_duration) AS passed_duration",
         )
     return events.select(
         "job_name", "first",
         *named(
             last=f"least(lead(first) OVER ({in_order}) - 1, {last_check})",
             history_runs=f"least(count(run_id) {so_far}, {HISTORY_RUNS})",
-            history_total=f"sum(duration - coalesce(passed.duration, 0)) {so_far}",
+            history_total=f"sum(duration - IF(passed IS NULL, 0, passed_duration)) {so_far}",
         ),
     ).where("first <= last")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.functions.sql import named, record
-from effortbook.operators.frames import stack
+from effortbook.operators.frames import small_frame, stack
 from effortbook.operators.joins import lookup
 from effortbook.storage.scratch import materialize, materialize_observing
 
@@ -137,8 +137,10 @@ def _before_each_hub(into_hubs: DataFrame, hubs: list[int]) -> DataFrame:
             if source in nearest:
                 via_source = (nearest[source][0] + distance, nearest[source][1])
                 nearest[hub] = min(nearest.get(hub, via_source), via_source)
-    return into_hubs.sparkSession.createDataFrame(
-        [(hub, before[hub], *nearest.get(hub, (None, None))) for hub in hubs],
+    columns = ("source", "hubs_before", "origin_distance", "origin")
+    return small_frame(
+        into_hubs.sparkSession,
+        [dict(zip(columns, (hub, before[hub], *nearest.get(hub, ())))) for hub in hubs],
         "source bigint, hubs_before bigint, origin_distance int, origin bigint",
     )
 

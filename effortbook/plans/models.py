@@ -2,29 +2,36 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import cached_property, wraps
+from functools import partial, wraps
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.core import bridges, calendar, dimensions, facts, sheet_facts, snapshots
 from effortbook.functions.dates import day_literal, midnight, period_code
 from effortbook.marts import finance, pool_method, ratio_method, timesheets
+from effortbook.operators.frames import stack
 from effortbook.operators.joins import lookup
 from effortbook.settings import ACCOUNTING_START, REPORTING_DAY
 from effortbook.sources.deliveries import DeliveryFolder, current, since_first_match
 from effortbook.staging import custom_fields, issues, lists, people, projects
 from effortbook.storage.scratch import materialize
+from effortbook.threads import map_concurrently
 
 
-def model(build: Callable[["Models"], DataFrame]) -> cached_property:
-    """Makes a method a model: read from storage if it is stored, and otherwise built once."""
+def model(build: Callable[["Models"], DataFrame]) -> property:
+    """Makes a method a model: read from storage if it is stored, and otherwise built only once."""
+    name = build.__name__
 
     @wraps(build)
     def rows(models: "Models") -> DataFrame:
-        read_stored = models.stored.get(build.__name__)
-        return read_stored() if read_stored else build(models)
+        with models._locks[name]:
+            if name not in models._built:
+                read_stored = models.stored.get(name)
+                models._built[name] = read_stored() if read_stored else build(models)
+        return models._built[name]
 
-    return cached_property(rows)
+    return property(rows)
 
 
 class Models:
@@ -37,23 +44,27 @@ class Models:
 
     def __init__(
         self,
+        spark: SparkSession,
         source: Callable[[str], DataFrame],
         today: date,
         stored: Mapping[str, Callable[[], DataFrame]] | None = None,
     ):
+        self.spark = spark
         self.source = source
         self.today = today
         self.stored = stored or {}
+        self._built: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in self.names()}
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> "Models":
         """The models of all the deliveries in a folder."""
-        return cls(DeliveryFolder(spark, data_dir).read, today)
+        return cls(spark, DeliveryFolder(spark, data_dir).read, today)
 
     @classmethod
     def as_they_were(cls, spark: SparkSession, data_dir: str, day: date) -> "Models":
         """The models that a run on an earlier day built from what had been loaded by then."""
-        return cls(DeliveryFolder(spark, data_dir, loaded_before=day).read, day)
+        return cls(spark, DeliveryFolder(spark, data_dir, loaded_before=day).read, day)
 
     @classmethod
     def replay(cls, spark: SparkSession, data_dir: str, run_days: Sequence[date]) -> list["Models"]:
@@ -65,7 +76,7 @@ class Models:
     @classmethod
     def names(cls) -> list[str]:
         """The names of all models, each after those that it is built from."""
-        return [name for name, value in vars(Models).items() if isinstance(value, cached_property)]
+        return [name for name, value in vars(Models).items() if isinstance(value, property)]
 
     # Raw layer
 
@@ -125,7 +136,13 @@ class Models:
 
     @model
     def issue_hierarchy(self):
-        return issues.resolve_hierarchy(self.work_issues)
+        return issues.hierarchy(self.work_issues)
+
+    @model
+    def issues_with_epic(self):
+        if "issue_hierarchy" in self.stored:
+            return lookup(self.work_issues, self.issue_hierarchy, "issue_id", ["epic_id"])
+        return issues.with_epic(self.work_issues)
 
     # Core layer
 
@@ -153,27 +170,17 @@ class Models:
     def project_states(self):
         return lookup(self.stage_projects, self.dim_projects, "project_id", ["total_issues"])
 
-    @model
-    def classified_issues(self):
-        return dimensions.classified_issues(
-            self.work_issues, self.issue_hierarchy, self.cost_classes
-        )
-
     @model
     def dim_issues(self):
-        return dimensions.issue_dimension(self.classified_issues, self.today)
-
-    @model
-    def dated_worklogs(self):
-        return facts.dated_worklogs(self.raw_worklogs, self.today)
+        return dimensions.issue_dimension(self.issues_with_epic, self.cost_classes, self.today)
 
     @model
     def fact_worklogs(self):
-        return self._in_context(self.dated_worklogs)
+        return self.worklogs(*facts.CONTEXT_COLUMNS)
 
     @model
     def fact_issues(self):
-        return facts.issue_fact(self.classified_issues, self.stage_projects, self.raw_worklogs)
+        return facts.issue_fact(self.issues_with_epic, self.stage_projects, self.raw_worklogs)
 
     @model
     def fact_project_budget(self):
@@ -203,12 +210,12 @@ class Models:
 
     @model
     def missing_effort(self):
-        worklogs = self.worklogs_since(ACCOUNTING_START)
+        worklogs = self.worklogs("team", "upper_unit", "exit_date", since=ACCOUNTING_START)
         return timesheets.short_days(worklogs, self.source("holidays"), ACCOUNTING_START, self.today)
 
     @model
     def ratio_effort_base(self):
-        worklogs = self.worklogs_of_year(ratio_method.YEAR)
+        worklogs = self._worklogs_of_year(ratio_method.YEAR, *ratio_method.WORKLOG_CONTEXT)
         return ratio_method.effort_base(worklogs, self.stage_projects, self.accounting_periods)
 
     @model
@@ -226,7 +233,7 @@ class Models:
 
     @model
     def distributed_efforts_all(self):
-        return finance.all_methods(self.distributed_efforts_2025, self.distributed_efforts_2026)
+        return finance.all_methods(*self._together("distributed_efforts_2025", "distributed_efforts_2026"))
 
     @model
     def financial_dashboard_2025(self):
@@ -245,44 +252,45 @@ class Models:
 
     @model
     def financial_dashboard_all(self):
-        return self.finance_2025.unionByName(self.finance_2026)
+        return stack(self._together("finance_2025", "finance_2026"))
 
     # Parts of models
 
-    def dated_since(self, first_day: date) -> DataFrame:
-        """The dated worklogs from a day on, found without reading most of the earlier history."""
-        started = f"started >= {midnight(first_day)}"
-        if "raw_worklogs" in self.stored:
-            worklogs = self.raw_worklogs
-        else:
-            worklogs = current("worklogs", since_first_match(self.source("worklogs"), started))
-        return facts.dated_worklogs(worklogs.where(started), self.today)
-
-    def worklogs_since(self, first_day: date) -> DataFrame:
-        """The rows of the worklog fact from a day on."""
-        if "fact_worklogs" not in self.stored:
-            return self._in_context(self.dated_since(first_day))
-        return self.fact_worklogs.where(
-            f"period >= '{period_code(first_day)}' AND trx_date >= {day_literal(first_day)}"
-        )
+    def worklogs(self, *context: str, since: date | None = None) -> DataFrame:
+        """The worklog fact with only the looked-up columns `context`, optionally from a day on.
 
-    def worklogs_of_year(self, year: int) -> DataFrame:
-        """The rows of the worklog fact in one year."""
-        return self.worklogs_since(date(year, 1, 1)).where(f"period <= '{year}-12'")
+        A recent day spares most of the earlier history from being read.
+        """
+        if "fact_worklogs" in self.stored:
+            fact = self.fact_worklogs.select(facts.worklog_columns(context))
+        else:
+            dated = facts.dated_worklogs(self._raw_worklogs_covering(since), self.today)
+            fact = facts.worklog_fact(dated, partial(getattr, self), context)
+        if since is None:
+            return fact
+        return fact.where(f"trx_date >= {day_literal(since)} AND period >= '{period_code(since)}'")
 
     def effort_ledger(self, *grain: str) -> DataFrame:
         """The pool method's ledger, detailed by the given columns of the worklog fact."""
-        worklogs = self.worklogs_of_year(pool_method.YEAR)
+        worklogs = self._worklogs_of_year(pool_method.YEAR, *pool_method.WORKLOG_CONTEXT, *grain)
         return pool_method.effort_ledger(worklogs, self.stage_projects, grain)
 
     def snapshot_run(self) -> snapshots.SnapshotRun:
         """The periods that a snapshot taken on this day covers and locks."""
         return snapshots.SnapshotRun.on(self.today, self.accounting_periods)
 
-    def _in_context(self, dated: DataFrame) -> DataFrame:
-        return facts.worklog_fact(
-            dated, self.classified_issues, self.stage_projects, self.stage_users, self.dim_hr
-        )
+    def _together(self, *names: str) -> list[DataFrame]:
+        """Independent models that each store intermediate rows, built side by side."""
+        return map_concurrently(self.spark, partial(getattr, self), names)
+
+    def _raw_worklogs_covering(self, since: date | None) -> DataFrame:
+        if since is None or "raw_worklogs" in self.stored:
+            return self.raw_worklogs
+        recent = since_first_match(self.source("worklogs"), f"started >= {midnight(since)}")
+        return current("worklogs", recent)
+
+    def _worklogs_of_year(self, year: int, *context: str) -> DataFrame:
+        return self.worklogs(*context, since=date(year, 1, 1)).where(f"period <= '{year}-12'")
 
     def _finance_year(self, reported: DataFrame, year: int) -> DataFrame:
         return finance.finance_year(

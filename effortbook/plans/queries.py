@@ -16,6 +16,7 @@ from effortbook.plans.models import Models
 from effortbook.settings import FIRST_SNAPSHOT_DAY, REPORTING_DAY
 from effortbook.sources.deliveries import DeliveryFolder
 from effortbook.storage.tables import Store
+from effortbook.threads import concurrently
 
 # The key of each table of the quick refresh, and the column whose changes are counted.
 WATCHED_COLUMNS = {
@@ -65,9 +66,13 @@ def month_end_close(
     `is_frozen` marks the months that the snapshots of `first_run` had already locked.
     """
     store, models = Store(spark, store_dir), Models.over(spark, data_dir, today)
-    closing.snapshot_for_close(store, Models.as_they_were(spark, data_dir, first_run))
+    _, live = concurrently(
+        spark,
+        lambda: closing.snapshot_for_close(store, Models.as_they_were(spark, data_dir, first_run)),
+        lambda: models.distributed_efforts_2026,
+    )
     frozen = frozen_periods(snapshot_table(store, "snapshot_worklogs"))
-    states = {"closed": closing.close_months(store, models), "live": models.distributed_efforts_2026}
+    states = {"closed": closing.close_months(store, models), "live": live}
     return compare_totals(states, ["period", "project_id"], {"{}_effort": "final_effort"}).select(
         "period", "project_id", F.col("period").isin(frozen).alias("is_frozen"),
         "closed_effort", "live_effort",

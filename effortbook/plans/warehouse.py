@@ -199,14 +199,14 @@ class WarehouseRun:
             return self._raw.read(name)
 
         stored = earlier if self._raw else [*LAYERS["raw"], *earlier]
-        return Models(source, self._today, {name: partial(read, name) for name in stored})
+        return Models(self._store.spark, source, self._today, {name: partial(read, name) for name in stored})
 
 
 def stored_models(store: Store, today: date) -> Models:
     """The models of a warehouse for querying: read where they are stored, computed otherwise."""
     tables = {name: store.table(name) for name in Models.names()}
     stored = {name: table.read for name, table in tables.items() if table.exists()}
-    return Models(lambda source: raw_table(store, source).read(), today, stored)
+    return Models(store.spark, lambda source: raw_table(store, source).read(), today, stored)
 
 
 def _load_source(source: str, feed: Feed, replace: bool, table: Table) -> None:

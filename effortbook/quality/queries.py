@@ -70,12 +70,7 @@ def checks_summary(
 
 def data_validation_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """A verdict on the loaded data, stored with the missing projects that have the most issues."""
-    models = Models.over(spark, data_dir)
-    stored = Store(spark, store_dir).save_all(
-        validation_report=validation.validation_report(models.raw_worklogs, models.raw_issues, models.raw_projects),
-        missing_projects=validation.missing_projects(models.raw_issues, models.raw_projects),
-    )
-    return stored["validation_report"]
+    return validation.validate(Store(spark, store_dir), Models.over(spark, data_dir))
 
 
 def missing_project_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +83,8 @@ def data_quality_dashboard(spark: SparkSession, data_dir: str, today: date = REP
     """Counts of gaps in master data and bookings."""
     models = Models.over(spark, data_dir, today)
     forms = staff_forms(models.source("hr_records"))
-    return gap_counts(models.stage_projects, models.stage_users, forms, models.work_issues, models.fact_worklogs)
+    worklogs = models.worklogs("issue_key", "capex_opex")
+    return gap_counts(models.stage_projects, models.stage_users, forms, models.work_issues, worklogs)
 
 
 def orphan_worklog_rankings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,25 +39,25 @@ class CheckSuite:
         return checks.duplicate_projects(self.models.source("projects"))
 
     def check_negative_worklogs(self) -> DataFrame:
-        return checks.negative_worklogs(self.models.fact_worklogs)
+        return checks.negative_worklogs(self.models.worklogs("issue_key", "project_id"))
 
     def check_layer_row_counts(self) -> DataFrame:
         models = self.models
         return checks.layer_count_mismatches(
-            models.source("worklogs"), models.raw_worklogs, models.fact_worklogs, ACCOUNTING_START
+            models.source("worklogs"), models.raw_worklogs, models.worklogs(), ACCOUNTING_START
         )
 
     def check_projects_not_in_master(self) -> DataFrame:
         models = self.models
         return checks.effort_on_unknown_projects(
-            models.dated_since(ACCOUNTING_START), models.work_issues, models.raw_projects
+            models.worklogs(since=ACCOUNTING_START), models.work_issues, models.raw_projects
         )
 
     def check_effort_components(self) -> DataFrame:
         return checks.implausible_efforts(self.models.distributed_efforts_2026)
 
     def check_issue_project_mismatch(self) -> DataFrame:
-        on_record = self.booked.worklogs_since(ACCOUNTING_START)
+        on_record = self.booked.worklogs("project_id", since=ACCOUNTING_START)
         return checks.project_mismatches(on_record, self.models.work_issues)
 
     def check_freshness(self) -> DataFrame:

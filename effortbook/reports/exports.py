@@ -7,6 +7,8 @@ from effortbook.operators.joins import lookup
 from effortbook.storage.formats import CSV
 from effortbook.storage.tables import Store, Table
 
+WORKLOG_CONTEXT = ("issue_key", "issue_type", "capex_opex", "epic_id", "team", "sourcing")
+
 
 def worklog_analysis(worklogs: DataFrame, issues: DataFrame) -> DataFrame:
     """The worklog fact as analysts use it, with the month as a date and the epic by name."""

@@ -68,12 +68,12 @@ def longest_open(issues: DataFrame, today: date, count: int = 20) -> DataFrame:
     )
 
 
-def progress(classified: DataFrame) -> DataFrame:
+def progress(issues_with_epic: DataFrame) -> DataFrame:
     """How many of each project's issues, subtasks aside, are done: by epic and by status."""
     groups = """stack(2, 'epic', epic_id, NULL, 'status', NULL, status_name)
                 AS (breakdown, epic_id, status_name)"""
     return (
-        classified.where("NOT is_subtask")
+        issues_with_epic.where("NOT is_subtask")
         .selectExpr("project_key", "is_done", groups)
         .where("breakdown = 'status' OR epic_id IS NOT NULL")
         .groupBy("breakdown", "project_key", "epic_id", "status_name")

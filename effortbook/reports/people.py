@@ -32,36 +32,31 @@ UNDER_HOURS = 80
 def timesheet_overview(short_days: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
     """Timesheet figures for each named selection, in total and by day, team, division and person.
 
-    The days are read once. They are summed per person first, which also counts the people, and
-    only those sums are repeated for each selection that they belong to.
+    The days are read once and summed per person first, which also counts the people.
     """
-    days = short_days.withColumns(
-        {f"in_{index}": choice.condition() for index, choice in enumerate(selections.values())}
-    )
-    flags = days.columns[len(short_days.columns):]
+    # The row that stands in for an empty total has no date and belongs to every selection.
+    names = [
+        F.when(choice.condition() | F.isnull("trx_date"), name) for name, choice in selections.items()
+    ]
     sums = {
         **totals("expected_days"),
         "weekday_expected": total("expected_days", "weekday(trx_date) < 5"),
         **totals("actual_days", "missing_days"),
     }
-    per_person = (
-        by_breakdown(days.where(" OR ".join(flags)), TIMESHEET_BREAKDOWNS)
-        .groupBy("breakdown", "member", "author_name", *flags)
-        .agg(*named(**sums, pct_sum="sum(entry_pct)", days="count(entry_pct)", worked="max(actual_days) > 0"))
-    )
-    # The row that stands in for an empty total has no days and belongs to every selection.
-    names = F.array(*(F.when(F.expr(f"{flag} OR days = 0"), name) for flag, name in zip(flags, selections)))
+    per_person = {"pct_sum": "sum(entry_pct)", "days": "count(entry_pct)", "best": "max(actual_days)"}
     return (
-        per_person.withColumn("selection", F.explode(F.array_compact(names)))
+        by_breakdown(short_days, TIMESHEET_BREAKDOWNS)
+        .withColumn("selection", F.explode(F.array(*names)))
+        .where("selection IS NOT NULL")
         .groupBy("selection", "breakdown", "member", "author_name")
-        .agg(*named(**totals(*sums, "pct_sum", "days"), worked="any(worked)"))
+        .agg(*named(**sums, **per_person))
         .groupBy("selection", "breakdown", "member")
         .agg(
             *named(
                 **totals(*sums),
                 avg_entry_pct=ratio("sum(pct_sum)", "sum(days)"),
                 employees="count(author_name)",
-                active_employees="count(author_name) FILTER (WHERE worked)",
+                active_employees="count(author_name) FILTER (WHERE best > 0)",
             )
         )
     )

@@ -91,7 +91,7 @@ def portfolio_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_kpi_tiles(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """The four headline figures: projects, open issues, this month's effort and the last load."""
     models = Models.over(spark, data_dir, today)
-    this_month = models.dated_since(today.replace(day=1))
+    this_month = models.worklogs(since=today.replace(day=1))
     return portfolio.headline_figures(models.raw_projects, models.work_issues, this_month, models.source("worklogs"))
 
 
@@ -100,26 +100,26 @@ def export_worklog_analysis(
 ) -> DataFrame:
     """Exports the worklog analysis dataset as CSV files and returns what reads back from them."""
     models = Models.over(spark, data_dir, today)
-    dataset = exports.worklog_analysis(models.fact_worklogs, models.work_issues)
+    dataset = exports.worklog_analysis(models.worklogs(*exports.WORKLOG_CONTEXT), models.work_issues)
     return exports.export_csv(Store(spark, store_dir), "worklog_analysis", dataset).read()
 
 
 def issue_type_inventory(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Worklogs and hours per classified issue type."""
     models = Models.over(spark, data_dir, today)
-    return issues.type_inventory(models.fact_worklogs, models.cost_classes)
+    return issues.type_inventory(models.worklogs("issue_type"), models.cost_classes)
 
 
 def monthly_backlog_trend(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Twelve months of issues created and resolved, backlog growth and logged hours."""
     models, since = Models.over(spark, data_dir, today), a_year_before(today)
-    return issues.backlog_trend(models.work_issues, models.dated_since(since), since)
+    return issues.backlog_trend(models.work_issues, models.worklogs("issue_key", since=since), since)
 
 
 def unworked_open_issues(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Open issues older than a week on which nobody has logged time."""
     models = Models.over(spark, data_dir, today)
-    return issues.unworked(models.work_issues, models.fact_worklogs, today)
+    return issues.unworked(models.work_issues, models.worklogs("issue_key"), today)
 
 
 def stalled_issues_by_assignee(
@@ -127,7 +127,7 @@ def stalled_issues_by_assignee(
 ) -> DataFrame:
     """Per assignee, the issues and story points in progress without a worklog in the last days."""
     models = Models.over(spark, data_dir, today)
-    return issues.stalled_by_assignee(models.work_issues, models.dated_since(today - timedelta(days=idle_days)))
+    return issues.stalled_by_assignee(models.work_issues, models.worklogs(since=today - timedelta(days=idle_days)))
 
 
 def unestimated_open_issues(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
@@ -142,25 +142,25 @@ def oldest_open_issues(spark: SparkSession, data_dir: str, today: date = REPORTI
 
 def epic_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress of each project's issues, by epic and by status."""
-    return issues.progress(Models.over(spark, data_dir).classified_issues)
+    return issues.progress(Models.over(spark, data_dir).issues_with_epic)
 
 
 def weekly_workload(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY, weeks: int = 12) -> DataFrame:
     """Hours per person and week over the last weeks."""
     models = Models.over(spark, data_dir, today)
-    return people.hours_per_week(models.dated_since(today - timedelta(weeks=weeks)), models.raw_accounts)
+    return people.hours_per_week(models.worklogs(since=today - timedelta(weeks=weeks)), models.raw_accounts)
 
 
 def monthly_workload_bands(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Who is over- or under-allocated this month, and the ten busiest people."""
     models = Models.over(spark, data_dir, today)
-    return people.workload_bands(models.dated_since(today.replace(day=1)), models.raw_accounts)
+    return people.workload_bands(models.worklogs(since=today.replace(day=1)), models.raw_accounts)
 
 
 def project_activity(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Each project's hours this month and last booking, flagging those idle for 30 days."""
     models = Models.over(spark, data_dir, today)
-    return portfolio.recent_activity(models.raw_projects, models.fact_worklogs, today)
+    return portfolio.recent_activity(models.raw_projects, models.worklogs("project_id"), today)
 
 
 def project_velocity(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
@@ -181,4 +181,4 @@ def adhoc_sql_question(
     max_rows: int = questions.MAX_ANSWER_ROWS,
 ) -> DataFrame:
     """The answer to a read-only SQL question; by default, capitalized hours by tribe and domain."""
-    return questions.answer(spark, Models.over(spark, data_dir, today), question, max_rows)
+    return questions.answer(Models.over(spark, data_dir, today), question, max_rows)

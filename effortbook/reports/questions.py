@@ -3,7 +3,7 @@
 import re
 
 from pyspark.errors import ParseException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from effortbook.plans.models import Models
 
@@ -13,7 +13,7 @@ MAX_ANSWER_ROWS = 100
 _RUNS_CODE = re.compile(r"\b(?:(?:try_)?reflect|java_method)`?\s*\(|\busing\s*r?['\"]", re.IGNORECASE)
 
 
-def answer(spark: SparkSession, models: Models, question: str, max_rows: int = MAX_ANSWER_ROWS) -> DataFrame:
+def answer(models: Models, question: str, max_rows: int = MAX_ANSWER_ROWS) -> DataFrame:
     """The first rows of a SELECT in which the models are tables under their names.
 
     The question runs as a subquery, where Spark's parser accepts nothing that writes or changes
@@ -29,6 +29,6 @@ def answer(spark: SparkSession, models: Models, question: str, max_rows: int = M
     definitions = [f"{name} AS (SELECT * FROM {{{name}}})" for name in tables]
     scope = f"WITH {', '.join(definitions)}" if tables else ""
     try:
-        return spark.sql(f"SELECT * FROM ({scope} SELECT * FROM (\n{body}\n))", **tables).limit(max_rows)
+        return models.spark.sql(f"SELECT * FROM ({scope} SELECT * FROM (\n{body}\n))", **tables).limit(max_rows)
     except ParseException as error:
         raise ValueError(f"A question must be one SELECT statement: {error}") from error

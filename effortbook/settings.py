@@ -2,7 +2,7 @@
 
 from datetime import date
 
-# The day that reports refer to when the caller names no other. Nothing reads the wall clock, so
+# The day that reports refer to when the caller names no other. No model reads the wall clock, so
 # a run can be repeated later with the same result.
 REPORTING_DAY = date(2026, 6, 30)
 

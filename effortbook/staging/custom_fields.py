@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from effortbook.functions import json_text
-from effortbook.functions.sql import each, let, literal, named, one_of, translate
+from effortbook.functions.sql import each, let, literal, named, one_of, record, translate
 from effortbook.functions.text import joined
 from effortbook.staging.rich_text import node_texts
 
@@ -33,54 +33,64 @@ def custom_field_rows(issues: DataFrame) -> DataFrame:
     """One row per issue and custom field. Malformed JSON gives no rows."""
     fields = issues.selectExpr(
         "issue_id", f"inline({json_text.object_members('custom_fields')}) AS (field_id, value)"
-    ).select(
-        "*", *named(field_name=translate("field_id", FIELD_NAMES, otherwise="field_id"))
     )
-    items = each(json_text.elements("value"), json_text.members)
+    empty_array = literal(r"\A\[\s*\]")
     unpacked = fields.select(
         "*",
         *named(
+            field_name=translate("field_id", FIELD_NAMES, otherwise="field_id"),
             text=json_text.as_text("value"),
-            members=json_text.members("value"),
-            items=f"IF({one_of('field_name', LIST_LABELS)}, {items}, NULL)",
+            is_null_value=f"""text IS NULL OR value RLIKE {empty_array}
+                OR ({json_text.is_string("value")} AND lower(trim(text)) IN ('', '[]', 'null'))""",
+            items=f"IF({one_of('field_name', LIST_LABELS)}, {_list_items('value')}, NULL)",
         ),
     )
-    empty_array = literal(r"^\[\s*\]")
-    is_null = f"text IS NULL OR value RLIKE {empty_array} OR lower(trim(text)) IN ('', '[]', 'null')"
-    return unpacked.select("*", *named(is_null_value=is_null)).select(
+    return unpacked.select(
         "issue_id", "field_id", "field_name", "is_null_value",
         *named(
             field_value=_readable_value(),
-            value_ids=f"IF({one_of('field_name', LISTS_WITH_IDS)}, {_item_texts('id')}, NULL)",
+            value_ids=f"IF({one_of('field_name', LISTS_WITH_IDS)}, {joined('items.id', ', ')}, NULL)",
         ),
     )
 
 
 def story_points(custom_fields: str) -> str:
     """An issue's story points if they are written as a plain decimal number, else null."""
-    fields = json_text.members(json_text.well_formed(custom_fields))
+    key = FIELD_IDS["Story Points"]
+    regular = json_text.typed(custom_fields, f"struct<{key} string>", [key])
+    irregular = json_text.member_text(json_text.members(json_text.well_formed(custom_fields)), key)
     decimal = literal(r"\A[0-9]+(\.[0-9]+)?\z")
     return let(
-        json_text.member_text(fields, FIELD_IDS["Story Points"]),
+        f"coalesce({regular}, {record(**{key: irregular})}).{key}",
         lambda text: f"IF({text} RLIKE {decimal}, try_cast({text} AS double), NULL)",
     )
 
 
+def _list_items(json: str) -> str:
+    """The id and the possible labels of each object in a list; null if the value is no list."""
+    keys = ["id", *LIST_LABELS.values()]
+    shape = f"array<struct<{', '.join(f'{key} string' for key in keys)}>>"
+    irregular = each(
+        each(json_text.elements(json), json_text.members),
+        lambda pairs: record(**{key: json_text.member_text(pairs, key) for key in keys}),
+    )
+    return f"coalesce({json_text.typed(json, shape, keys)}, {irregular})"
+
+
 def _readable_value() -> str:
+    def object_label(pairs: str) -> str:
+        labels = {label: json_text.member_text(pairs, label) for label in OBJECT_LABELS}
+        best = f"coalesce({', '.join(labels.values())}, value)"
+        return f"IF(field_name = 'Record Type', {labels['value']}, {best})"
+
     lists = " ".join(
-        f"WHEN field_name = {literal(name)} AND items IS NOT NULL THEN {_item_texts(label)}"
+        f"WHEN field_name = {literal(name)} AND items IS NOT NULL THEN {joined(f'items.{label}', ', ')}"
         for name, label in LIST_LABELS.items()
     )
-    labels = ", ".join(json_text.member_text("members", label) for label in OBJECT_LABELS)
-    criteria = joined(f"flatten(array_compact({node_texts('members')}))", " ")
+    criteria = joined(f"flatten(array_compact({node_texts('value')}))", " ")
     return f"""
         CASE WHEN is_null_value OR field_name = 'Development' THEN NULL
              {lists}
-             WHEN members IS NULL THEN text
+             WHEN NOT {json_text.is_object("value")} THEN text
              WHEN field_name = 'Acceptance Criteria' THEN {criteria}
-             WHEN field_name = 'Record Type' THEN {json_text.member_text("members", "value")}
-             ELSE coalesce({labels}, value) END"""
-
-
-def _item_texts(key: str) -> str:
-    return joined(each("items", lambda item: json_text.member_text(item, key)), ", ")
+             ELSE {let(json_text.members("value"), object_label)} END"""

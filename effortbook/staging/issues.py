@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from effortbook.functions import json_text
 from effortbook.functions.sql import array_of, flag, let, literal, named, one_of
 from effortbook.operators.joins import lookup
 from effortbook.operators.latest import latest
@@ -40,9 +39,8 @@ def issue_texts(issues: DataFrame) -> DataFrame:
         texts = array_of(f"get(get({nodes}, {row}), {node})" for row, node in DESCRIPTION_NODES)
         return f"array_join({texts}, ' ', '')"
 
-    document = json_text.members(json_text.well_formed("description"))
     texts = named(
-        description=let(node_texts(document), join_nodes),
+        description=let(node_texts("description"), join_nodes),
         labels="""translate(array_join(labels, ', '), '[]"', '')""",
     )
     kept = ["issue_id", "issue_key", "issue_type", "project_id", "created", "status_category"]
@@ -53,26 +51,38 @@ def issue_texts(issues: DataFrame) -> DataFrame:
     )
 
 
-def resolve_hierarchy(issues: DataFrame, levels: int = HIERARCHY_LEVELS) -> DataFrame:
-    """Each issue's ancestors, and the nearest epic among them and the issue itself."""
-    epic = {"epic_id": "issue_id", "epic_key": "issue_key", "epic_name": "summary"}
-    is_epic = one_of("lower(issue_type)", EPIC_TYPES)
-    own_epic = [f"IF({is_epic}, {column}, NULL) AS {name}" for name, column in epic.items()]
-    parents = by_key(issues, "parent_key", *own_epic)
-
-    chains = issues.selectExpr("issue_id", "parent_key", *own_epic)
-    ancestors = []
-    for level in range(1, levels + 1):
-        ancestors.append(f"l{level}_issue_id")
-        found = [
-            f"issue_id AS {ancestors[-1]}",
-            "parent_key AS next_key",
-            *(f"{name} AS next_{name}" for name in epic),
-        ]
-        chains = lookup(chains, parents, {"parent_key": "issue_key"}, found).selectExpr(
-            "issue_id",
-            *ancestors,
-            "next_key AS parent_key",
-            *(f"IF(epic_id IS NULL, next_{name}, {name}) AS {name}" for name in epic),
-        )
-    return chains.drop("parent_key")
+def with_epic(issues: DataFrame) -> DataFrame:
+    """Issues with `epic_id`, the nearest epic among themselves and their ancestors."""
+    return _with_ancestors(issues, ["issue_id"]).selectExpr("*", "epic.issue_id AS epic_id").drop(
+        "ancestors", "epic"
+    )
+
+
+def hierarchy(issues: DataFrame) -> DataFrame:
+    """Each issue's ancestors level by level, and its nearest epic. A cycle simply repeats."""
+    return _with_ancestors(issues, ["issue_id", "issue_key", "summary"]).selectExpr(
+        "issue_id",
+        *(f"ancestors[{level}] AS l{level + 1}_issue_id" for level in range(HIERARCHY_LEVELS)),
+        "epic.issue_id AS epic_id",
+        "epic.issue_key AS epic_key",
+        "epic.summary AS epic_name",
+    )
+
+
+def _with_ancestors(issues: DataFrame, epic_columns: list[str]) -> DataFrame:
+    """Adds the ids of the `ancestors` and a struct of the nearest `epic`'s columns.
+
+    Every level looks up the same struct, so that Spark builds the index of parents only once.
+    """
+    as_epic = f"IF({one_of('lower(issue_type)', EPIC_TYPES)}, struct({', '.join(epic_columns)}), NULL)"
+    parents = by_key(issues, f"struct(issue_id, parent_key, {as_epic} AS epic) AS node")
+    levels = [f"level{level}" for level in range(1, HIERARCHY_LEVELS + 1)]
+    next_key = "parent_key"
+    for level in levels:
+        issues = lookup(issues, parents, {next_key: "issue_key"}, [f"node AS {level}"])
+        next_key = f"{level}.parent_key"
+    return issues.selectExpr(
+        f"* EXCEPT ({', '.join(levels)})",
+        f"{array_of(f'{level}.issue_id' for level in levels)} AS ancestors",
+        f"coalesce({as_epic}, {', '.join(f'{level}.epic' for level in levels)}) AS epic",
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from effortbook.functions import json_text
 from effortbook.functions.sql import (
-    flag, keep, last_per_key, let, literal, named, one_of, translate,
+    each, last_per_key, let, literal, named, one_of, record, translate,
 )
 
 PORTFOLIO_PREFIX = "pp-"
@@ -47,65 +47,68 @@ SPELLINGS = {
     "id": "ID",
 }
 
-_OWN_COLUMNS = ("project_key", "project_name", "category")
+# Values, trimmed and in lower case, that mean no value, and those that are booleans.
+NULL_WORDS = ("", "null", "[]")
+BOOLEAN_WORDS = ("true", "false")
 
 
 def property_rows(projects: DataFrame) -> DataFrame:
     """One row per project and portfolio property, with a standard name and a cleaned value."""
+    word = _judged("prop_value")
     return (
-        _properties(projects)
+        projects.selectExpr("project_id", f"inline({last_per_key('properties', 'prop_key')})")
+        .select(
+            "project_id", "prop_key",
+            *named(
+                property_name=_standard_name("prop_key"),
+                property_category=f"IF({_is_prefixed('prop_key')}, 'portfolio', 'other')",
+                parsed_value=_cleaned("prop_value"),
+                is_null_value=one_of(word, NULL_WORDS),
+                is_boolean_value=one_of(word, BOOLEAN_WORDS),
+            ),
+        )
         .where(one_of("property_name", ATTRIBUTES.values()))
-        .drop(*_OWN_COLUMNS)
     )
 
 
 def project_attributes(projects: DataFrame) -> DataFrame:
     """One row per project with a column per attribute; the greatest value if it is given twice."""
-    own = {column: f"max({column})" for column in _OWN_COLUMNS}
-    attributes = {
-        column: f"max(IF(property_name = {literal(name)}, parsed_value, NULL))"
-        for column, name in ATTRIBUTES.items()
-    }
-    return _properties(projects).groupBy("project_id").agg(*named(**own, **attributes))
-
-
-def _properties(projects: DataFrame) -> DataFrame:
-    """Every property of every project. A project without any keeps one row of nulls."""
-    is_prefixed = f"startswith(prop_key, {literal(PORTFOLIO_PREFIX)})"
-    entries = projects.selectExpr(
-        "project_id", *_OWN_COLUMNS, f"inline_outer({last_per_key('properties', 'prop_key')})"
-    ).select(
-        "*",
-        *named(
-            bare_key=f"IF({is_prefixed}, substr(prop_key, {len(PORTFOLIO_PREFIX) + 1}), prop_key)",
-            word="lower(trim(coalesce(prop_value, '')))",
+    entries = each(
+        last_per_key("properties", "prop_key"),
+        lambda entry: record(
+            name=_standard_name(f"{entry}.prop_key"), value=_cleaned(f"{entry}.prop_value")
         ),
     )
-    is_null, is_boolean = "word IN ('', 'null', '[]')", "word IN ('true', 'false')"
-    return entries.select(
-        "project_id", *_OWN_COLUMNS, "prop_key",
-        *named(
-            property_name=translate("lower(bare_key)", SPELLINGS, otherwise="bare_key"),
-            property_category=f"IF({is_prefixed}, 'portfolio', 'other')",
-            parsed_value=f"""
-                CASE WHEN {is_null} THEN NULL
-                     WHEN {is_boolean} THEN word
-                     WHEN contains(word, '{{') THEN coalesce({_wrapped_string()}, prop_value)
-                     ELSE prop_value END""",
-            is_null_value=flag(is_null),
-            is_boolean_value=flag(is_boolean),
+    own = ["project_id", "project_key", "project_name", "category"]
+    # In descending order, the first entry of a name holds its greatest value.
+    return projects.selectExpr(*own, f"sort_array({entries}, false) AS entries").selectExpr(
+        *own,
+        *(
+            f"get(entries.value, array_position(entries.name, {literal(name)}) - 1) AS {column}"
+            for column, name in ATTRIBUTES.items()
         ),
     )
 
 
-def _wrapped_string() -> str:
-    """The first member of a value like {"label": "Retail"}, if that is a string."""
+def _is_prefixed(key: str) -> str:
+    return f"startswith({key}, {literal(PORTFOLIO_PREFIX)})"
 
-    def first_value(pairs: str) -> str:
-        same_key = keep(pairs, lambda pair: f"{pair}.key = {pairs}[0].key")
-        return f"try_element_at({same_key}, -1).value"
 
+def _standard_name(key: str) -> str:
+    bare = f"IF({_is_prefixed(key)}, substr({key}, {len(PORTFOLIO_PREFIX) + 1}), {key})"
+    return let(bare, lambda name: translate(f"lower({name})", SPELLINGS, otherwise=name))
+
+
+def _judged(value: str) -> str:
+    return f"lower(trim(coalesce({value}, '')))"
+
+
+def _cleaned(value: str) -> str:
     return let(
-        let(json_text.members(json_text.well_formed("prop_value")), first_value),
-        lambda value: f"IF({json_text.is_string(value)}, {json_text.as_text(value)}, NULL)",
+        _judged(value),
+        lambda word: f"""
+            CASE WHEN {one_of(word, NULL_WORDS)} THEN NULL
+                 WHEN {one_of(word, BOOLEAN_WORDS)} THEN {word}
+                 WHEN contains({word}, '{{') THEN coalesce({json_text.leading_string(value)}, {value})
+                 ELSE {value} END""",
     )

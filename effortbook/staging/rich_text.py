@@ -3,17 +3,21 @@
 from effortbook.functions import json_text
 from effortbook.functions.sql import each
 
+_REGULAR_SHAPE = "struct<content array<struct<content array<struct<text string>>>>>"
 
-def node_texts(document_members: str) -> str:
+
+def node_texts(text: str) -> str:
     """Per paragraph of a document, the text of each node; null where a node has none."""
-    return each(
-        _content(document_members),
+    regular = json_text.typed(text, _REGULAR_SHAPE, ["text"])
+    irregular = each(
+        _content(json_text.well_formed(text)),
         lambda paragraph: each(
-            _content(json_text.members(paragraph)),
-            lambda node: json_text.member_text(json_text.members(node), "text"),
+            _content(paragraph), lambda node: json_text.member_text(json_text.members(node), "text")
         ),
     )
+    texts = each(f"{regular}.content", lambda paragraph: f"{paragraph}.content.text")
+    return f"coalesce({texts}, {irregular})"
 
 
-def _content(members: str) -> str:
-    return json_text.elements(json_text.member(members, "content"))
+def _content(json: str) -> str:
+    return json_text.elements(json_text.member(json_text.members(json), "content"))

@@ -90,10 +90,13 @@ def _apply(
         gaining=f"collect_set(IF(_arrives, {_partition_marker(version.partition_by)}, NULL))",
     )
     touched = {marker["value"] for marker in markers["losing"] + markers["gaining"]}
-    if not touched and properties.items() <= version.properties.items():
-        return
     arrivals = changes.where("_arrives").drop("_leaves", "_arrives")
-    if version.partition_by:
+    adds_columns = not set(arrivals.columns) <= set(version.columns)
+    drops_columns = mode is SchemaChange.SYNC and not set(version.columns) <= set(arrivals.columns)
+    sets_properties = any(version.properties.get(name) != value for name, value in properties.items())
+    if not (touched or adds_columns or drops_columns or sets_properties):
+        return
+    if version.partition_by and not drops_columns:
         merged = _merged(table.read(touched), changes, arrivals, keys, mode)
         table.replace_partitions(merged, touched, **properties)
     else:

@@ -23,7 +23,6 @@ from effortbook.functions.sql import identifier
 from effortbook.storage.folders import Folder
 from effortbook.storage.formats import PARQUET, FileFormat
 from effortbook.storage.scratch import scratch_folder
-from effortbook.threads import map_concurrently
 
 # Values of the partition column as text; None stands for null.
 Partitions = Collection[str | None]
@@ -42,6 +41,11 @@ class Version:
     folders: list[str] = field(default_factory=list)
     properties: dict = field(default_factory=dict)
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the table's columns."""
+        return [column["name"] for column in self.schema.get("fields", [])]
+
 
 class Table:
     """A table in a folder, optionally partitioned by one column.
@@ -162,11 +166,6 @@ class Store:
         table.replace(rows)
         return table.read()
 
-    def save_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Like `save` for several independent tables, which are written side by side."""
-        stored = map_concurrently(self.spark, lambda name: self.save(name, tables[name]), tables)
-        return dict(zip(tables, stored))
-
 
 def _partition_of(folder: str) -> str | None:
     value = unquote(folder.rpartition("=")[2])

@@ -12,6 +12,7 @@ from effortbook.sources.deliveries import current
 from effortbook.storage.merging import upsert
 from effortbook.storage.tables import Store
 from effortbook.streaming.runner import lacks_batch, start
+from effortbook.threads import concurrently
 
 ACCEPTED_TABLE = "accepted_worklogs"
 QUARANTINE_TABLE = "quarantined_worklogs"
@@ -41,12 +42,17 @@ def quarantine_late_worklogs(
     )
 
     def write(tables: Store, batch: DataFrame, _batch_id: int) -> None:
-        timely = current("worklogs", batch.where("NOT is_late").drop("is_late"))
-        upsert(tables.table(ACCEPTED_TABLE, "period"), timely, ["worklog_id"], "loaded_at")
         delivery = ["worklog_id", "loaded_at"]
+        timely = current("worklogs", batch.where("NOT is_late").drop("is_late"))
         late = batch.where("is_late").drop("is_late").dropDuplicates(delivery)
-        by_load = late.selectExpr("*", f"{utc_period('loaded_at')} AS load_period")
-        upsert(tables.table(QUARANTINE_TABLE, "load_period"), by_load, delivery, "loaded_at")
+        late = late.selectExpr("*", f"{utc_period('loaded_at')} AS load_period")
+        accepted = tables.table(ACCEPTED_TABLE, partition_by="period")
+        quarantine = tables.table(QUARANTINE_TABLE, partition_by="load_period")
+        concurrently(
+            tables.spark,
+            lambda: upsert(accepted, timely, ["worklog_id"], newer_by="loaded_at"),
+            lambda: upsert(quarantine, late, delivery, newer_by="loaded_at"),
+        )
 
     return start(judged, store, "quarantine_late_worklogs", write, every)
 

@@ -17,3 +17,8 @@ def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(with_job_context(spark, action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def concurrently(spark: SparkSession, *actions: Callable) -> list:
+    """The results of several actions without arguments, in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -49,3 +49,9 @@ def _is_same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return left == right
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a small result as sorted tuples, of all columns or the given expressions."""
+    selected = rows.selectExpr(*columns) if columns else rows
+    return sorted(map(tuple, selected.collect()), key=lambda row: [(x is None, x) for x in row])

@@ -67,11 +67,15 @@ class DeliveryModel:
     @classmethod
     def train(cls, features: DataFrame) -> "DeliveryModel":
         """Learns from the rows of `delivery_features` that have `actual_days`."""
-        finished = features.where("actual_days IS NOT NULL").selectExpr("*", "ln(actual_days) AS label")
+        finished = features.where("actual_days IS NOT NULL").selectExpr(
+            "*", "ln(actual_days) AS label"
+        )
         [median_days] = finished.selectExpr("percentile_approx(actual_days, 0.5)").first()
         if median_days is None:
             return cls(None, finished.selectExpr("project_id", "0D AS project_effect"), 1.0)
-        regression = LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(_vectorized(finished))
+        regression = (
+            LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(_vectorized(finished))
+        )
         effects = regression.transform(_vectorized(finished)).groupBy("project_id").agg(
             *named(project_effect=f"sum(label - prediction) / (count(*) + {PROJECT_PRIOR_ISSUES})")
         )
@@ -119,5 +123,7 @@ class DeliveryModel:
 
 
 def _vectorized(features: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     return hasher.transform(features)

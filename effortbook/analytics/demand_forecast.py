@@ -57,7 +57,9 @@ class Timeline:
 def forecast_demand(worklogs: DataFrame, timeline: Timeline) -> DataFrame:
     """Per project with a history and coming period: the forecast, the last known and actual effort."""
     periods, known = timeline.periods, timeline.known
-    monthly = [person_days(total("time_spent_seconds", f"period = '{period}'")) for period in periods]
+    monthly = [
+        person_days(total("time_spent_seconds", f"period = '{period}'")) for period in periods
+    ]
     series = materialize(
         worklogs.where(f"project_id IS NOT NULL AND {one_of('period', periods)}")
         .groupBy("project_id")
@@ -90,7 +92,9 @@ def _best_smoothing(series: DataFrame, timeline: Timeline) -> tuple[float, float
     origins = range(1, timeline.known - timeline.horizon + 1)[-REPLAYS:]
     if not origins:
         return DEFAULT_SMOOTHING
-    errors = array_of(f"round(sum(abs({damping} * undamped - actual_days)), 6)" for damping in DAMPINGS)
+    errors = array_of(
+        f"round(sum(abs({damping} * undamped - actual_days)), 6)" for damping in DAMPINGS
+    )
     replays = _undamped_forecasts(spread(series, "project_id"), timeline, origins, DECAYS)
     scores = {
         (row.decay, damping): error
@@ -108,7 +112,9 @@ def _undamped_forecasts(
 
     def smoothing(known: int, decay: float) -> str:
         """The weights of the months whose weighted sum is the smoothed pace."""
-        recency = [decay ** (known - month) if month < known else 0 for month in range(timeline.known)]
+        recency = [
+            decay ** (known - month) if month < known else 0 for month in range(timeline.known)
+        ]
         working_days = sum(map(mul, recency, days)) or inf
         weights = array_of(f"{weight / working_days}D" for weight in recency)
         return record(known=str(known), decay=f"{decay}D", weights=weights)

@@ -17,7 +17,9 @@ def subtree_effort(issues: DataFrame, worklogs: DataFrame) -> DataFrame:
     nodes = issues.select("issue_id", "parent_key")
     nodes = lookup(nodes, by_key(issues), {"parent_key": "issue_key"}, ["issue_id AS parent"])
     nodes = lookup(nodes, logged_time(worklogs, "issue_id"), "issue_id", ["total_seconds"])
-    rolled = roll_up(nodes.selectExpr("issue_id AS id", "parent", "coalesce(total_seconds, 0) AS value"))
+    rolled = roll_up(
+        nodes.selectExpr("issue_id AS id", "parent", "coalesce(total_seconds, 0) AS value")
+    )
     return rolled.selectExpr(
         "id AS issue_id", "root AS root_id", "depth", "in_cycle", "descendants",
         "value AS own_seconds", "subtree_value AS subtree_seconds",
@@ -41,7 +43,9 @@ def blocker_chains(issues: DataFrame, links: DataFrame) -> DataFrame:
 
 def link_clusters(issues: DataFrame, links: DataFrame) -> DataFrame:
     """Each linked issue with its cluster: all that chains of links, budgets aside, connect it to."""
-    ties = links.where(f"link_type != {literal(BUDGET_LINK)} AND source_issue_id != target_issue_id")
+    ties = links.where(
+        f"link_type != {literal(BUDGET_LINK)} AND source_issue_id != target_issue_id"
+    )
     edges = matched(ties, issues, {"source_issue_id": "issue_id"}).selectExpr(
         "least(source_issue_id, target_issue_id) AS a", "greatest(source_issue_id, target_issue_id) AS b"
     )

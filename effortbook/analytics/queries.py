@@ -17,7 +17,9 @@ from effortbook.storage.scratch import materialize
 from effortbook.storage.tables import Store
 
 
-def hierarchy_effort_rollup(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def hierarchy_effort_rollup(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Logged time rolled up the issue tree to any depth, with cycles of parents flagged."""
     models = Models.over(spark, data_dir, today)
     return graphs.subtree_effort(models.work_issues, models.worklogs())
@@ -35,9 +37,12 @@ def dependency_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.link_clusters(models.work_issues, models.map_issue_links)
 
 
-def approx_active_people(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def approx_active_people(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Estimated distinct active people and worked issues per tribe and month, with totals."""
-    return statistics.active_people(Models.over(spark, data_dir, today).worklogs("tribe"))
+    booked = Models.over(spark, data_dir, today).bookings("tribe", per=["author_id", "issue_id"])
+    return statistics.active_people(booked)
 
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +50,9 @@ def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.lead_times(Models.over(spark, data_dir).work_issues)
 
 
-def effort_anomaly_weeks(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def effort_anomaly_weeks(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Finished weeks in which a person logged unusually much or little by their own history."""
     this_monday = day_literal(today - timedelta(days=today.weekday()))
     worklogs = Models.over(spark, data_dir, today).worklogs()
@@ -53,14 +60,18 @@ def effort_anomaly_weeks(spark: SparkSession, data_dir: str, today: date = REPOR
 
 
 def predict_delivery_days(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, trained_on: date = date(2026, 1, 1)
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, trained_on: date = date(
+        2026, 1, 1
+    )
 ) -> DataFrame:
     """Predicted days to deliver each issue created from a day on, learned from those done before."""
     store = Store(spark, store_dir)
     features = materialize(delivery_features(Models.over(spark, data_dir).work_issues))
     DeliveryModel.train(features.where(f"resolved < {midnight(trained_on)}")).save(store)
     model = DeliveryModel.load(store)
-    predictions = store.save("delivery_predictions", model.predict(features.where(f"created >= {midnight(trained_on)}")))
+    predictions = store.save(
+        "delivery_predictions", model.predict(features.where(f"created >= {midnight(trained_on)}"))
+    )
     store.save("delivery_prediction_errors", model.errors(predictions))
     return predictions
 
@@ -76,7 +87,7 @@ def forecast_effort_demand(
     """Each project's forecast effort for the months after `history`, beside what was logged."""
     store, models = Store(spark, store_dir), Models.over(spark, data_dir, today)
     timeline = Timeline.of(models.source("holidays"), *history, horizon)
-    worklogs = models.worklogs("project_id", since=period_start(history[0]))
+    worklogs = models.bookings("project_id", since=period_start(history[0]))
     forecasts = store.save("demand_forecasts", forecast_demand(worklogs, timeline))
     store.save("demand_forecast_errors", forecast_errors(forecasts))
     return forecasts

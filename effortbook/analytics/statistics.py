@@ -20,16 +20,18 @@ ANOMALY_SPREADS = 5
 MIN_WEEKS = 8
 
 
-def active_people(worklogs: DataFrame) -> DataFrame:
+def active_people(bookings: DataFrame) -> DataFrame:
     """Estimated distinct authors and issues per tribe and month, per each, and in total.
 
     The worklogs are sketched once at the finest grain, and the sketches are merged for the rest.
     """
     counted = {"people": "author_id", "issues": "issue_id"}
-    cells = worklogs.groupBy(*named(tribe=f"coalesce(tribe, {literal(NO_TRIBE)})"), "period").agg(
+    cells = bookings.groupBy(*named(tribe=f"coalesce(tribe, {literal(NO_TRIBE)})"), "period").agg(
         *named(
-            worklogs="count(*)",
-            **{name: f"hll_sketch_agg({column}, {SKETCH_BITS})" for name, column in counted.items()},
+            worklogs="sum(worklogs)",
+            **{
+                name: f"hll_sketch_agg({column}, {SKETCH_BITS})" for name, column in counted.items()
+            },
         )
     )
     grains = """

@@ -76,7 +76,7 @@ def rebuild(store: Store, args: Namespace) -> bool:
 
 def close_months(store: Store, args: Namespace) -> None:
     """Snapshot worklogs and projects, and allocate effort from the snapshots."""
-    closing.close_months(store, warehouse.stored_models(store, args.today))
+    closing.close_months(store, Models.of_warehouse(store, args.today))
 
 
 def backfill_worklogs(store: Store, args: Namespace) -> None:
@@ -86,6 +86,18 @@ def backfill_worklogs(store: Store, args: Namespace) -> None:
     store.save("backfill_manifest", backfill.manifest(table.read(), slicing))
 
 
+def merge_issues(store: Store, args: Namespace) -> None:
+    """Merge recently updated issues into the table of issues by key."""
+    table, deliveries = raw.issues_by_key_table(store), _feed(store, args).read("issues")
+    raw.merge_recent_issues(table, deliveries, args.today, args.lookback_days)
+
+
+def merge_worklogs(store: Store, args: Namespace) -> None:
+    """Merge recently updated worklogs into the raw table."""
+    table, deliveries = raw.raw_table(store, "worklogs"), _feed(store, args).read("worklogs")
+    raw.merge_recent_worklogs(table, deliveries, args.today, args.lookback_days)
+
+
 def reload_issues(store: Store, args: Namespace) -> None:
     """Merge chosen issues into the raw table again."""
     _reload("issues", store, args)
@@ -96,6 +108,15 @@ def reload_worklogs(store: Store, args: Namespace) -> None:
     _reload("worklogs", store, args)
 
 
+def fetch_missing_issues(store: Store, args: Namespace) -> None:
+    """Fetch the issues that are mentioned but missing from the table of issues by key."""
+    delivered = Models(store.spark, _feed(store, args).read, args.today)
+    outcomes = repairs.fetch_missing_issues(
+        raw.issues_by_key_table(store), delivered.raw_worklogs, delivered.raw_issues
+    )
+    _show(outcomes.groupBy("outcome").count())
+
+
 def repair_worklog_keys(store: Store, args: Namespace) -> None:
     """Fill in the issue key on raw worklogs that lack one."""
     issues = raw.raw_table(store, "issues").read()
@@ -121,13 +142,13 @@ def load_uploads(store: Store, args: Namespace) -> None:
 def check(store: Store, args: Namespace) -> bool:
     """Reconcile the deliveries with each other and with the stored worklog fact."""
     delivered = Models(store.spark, _feed(store, args).read, args.today)
-    suite = CheckSuite(delivered, booked=warehouse.stored_models(store, args.today))
+    suite = CheckSuite(delivered, booked=Models.of_warehouse(store, args.today))
     return _show(suite.run(store), fault="severity = 'Critical'")
 
 
 def validate(store: Store, args: Namespace) -> bool:
     """Give a verdict on the links between the raw tables."""
-    report = validation.validate(store, warehouse.stored_models(store, args.today))
+    report = validation.validate(store, Models.of_warehouse(store, args.today))
     return _show(report, fault="verdict = 'FAIL'")
 
 
@@ -147,7 +168,7 @@ def stream(store: Store, args: Namespace) -> None:
     """Process landed worklogs as a stream."""
     deliveries = LandingZone(store.spark, args.landing).stream("worklogs")
     if args.job == "quarantine":
-        periods = warehouse.stored_models(store, args.today).accounting_periods
+        periods = Models.of_warehouse(store, args.today).accounting_periods
         query = worklogs.quarantine_late_worklogs(deliveries, periods, store, args.every)
     elif args.job == "daily-effort":
         query = daily_effort.track_daily_effort(deliveries, store, args.every)
@@ -160,13 +181,13 @@ def stream(store: Store, args: Namespace) -> None:
 
 def ask(store: Store, args: Namespace) -> None:
     """Answer a read-only SQL question over the models."""
-    answer = questions.answer(warehouse.stored_models(store, args.today), args.sql, args.max_rows)
+    answer = questions.answer(Models.of_warehouse(store, args.today), args.sql, args.max_rows)
     answer.show(args.max_rows, truncate=False)
 
 
 def export(store: Store, args: Namespace) -> None:
     """Write a model as CSV files and print their folder."""
-    rows = getattr(warehouse.stored_models(store, args.today), args.model)
+    rows = getattr(Models.of_warehouse(store, args.today), args.model)
     print(*exports.export_csv(store, f"exports/{args.model}", rows).data_folders())
 
 
@@ -204,17 +225,27 @@ def _parser() -> ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         options.add_argument("--warehouse", required=True, help="folder of the stored tables")
-        options.add_argument("--today", type=date.fromisoformat, default=now.date(), help="day to run for")
+        options.add_argument(
+            "--today", type=date.fromisoformat, default=now.date(), help="day to run for"
+        )
         if reads_deliveries:
             source = options.add_mutually_exclusive_group(required=True)
             source.add_argument("--landing", help="folder of JSON batches: <table>/<batch>/")
             source.add_argument("--data", help="folder of deliveries: <table>.parquet")
         return options
 
-    for run in (initial_load, daily_refresh, quick_refresh, load_lists, load_uploads, check, job_health):
+    for run in (initial_load, daily_refresh, quick_refresh):
         command(run, reads_deliveries=True)
-    for run in (rebuild, close_months, repair_worklog_keys, validate):
+    for run in (rebuild, close_months, validate, repair_worklog_keys):
         command(run)
+    for run in (fetch_missing_issues, load_lists, load_uploads, check, job_health):
+        command(run, reads_deliveries=True)
+
+    options = command(merge_issues, reads_deliveries=True)
+    options.add_argument("--lookback-days", type=int, default=raw.ISSUE_LOOKBACK_DAYS)
+
+    options = command(merge_worklogs, reads_deliveries=True)
+    options.add_argument("--lookback-days", type=int, default=raw.WORKLOG_LOOKBACK_DAYS)
 
     options = command(backfill_worklogs, reads_deliveries=True)
     options.add_argument("--since", type=date.fromisoformat, default=HISTORY_START)

@@ -73,7 +73,9 @@ def subtask_bridge(entries: DataFrame, issues: DataFrame) -> DataFrame:
             *named(
                 is_done=flag("subtask_status = 'Done'"),
                 is_in_progress=flag("status_category = 'In Progress'"),
-                resolution_days=rounded_ratio("lead_time", str(SECONDS_PER_DAY * MICROS_PER_SECOND), 2),
+                resolution_days=rounded_ratio(
+                    "lead_time", str(SECONDS_PER_DAY * MICROS_PER_SECOND), 2
+                ),
             ),
         )
         .drop("status_category", "lead_time")

@@ -12,6 +12,17 @@ from effortbook.functions.sql import literal
 CALENDAR_START = date(2020, 1, 1)
 
 
+def period_dimension(periods: DataFrame, today: date) -> DataFrame:
+    """The accounting periods through this month, with their first and last day and their lock."""
+    return periods.where(f"period <= {literal(period_code(today))}").selectExpr(
+        "period",
+        "try_cast(concat(period, '-01') AS date) AS period_start",
+        "last_day(period_start) AS period_end",
+        "is_locked",
+        "lock_date",
+    )
+
+
 def working_calendar(holidays: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each day of a range with the person-days expected: a holiday's own figure, else 0 or 1."""
     days = holidays.sparkSession.range(0, (last_day - first_day).days + 1, 1, 1).selectExpr(

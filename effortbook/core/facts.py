@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from effortbook.core.dimensions import logged_time
 from effortbook.functions.dates import day_literal, period_of, utc_day, utc_period
@@ -45,48 +46,63 @@ def dated_worklogs(worklogs: DataFrame, today: date) -> DataFrame:
     return (
         worklogs.selectExpr("*", f"{utc_day('started')} AS trx_date")
         .where(f"trx_date <= {day_literal(today)}")
-        .select(
-            "worklog_id", "trx_date", "issue_id", "issue_key", "author_id", "author_name",
-            "time_spent_seconds",
-            *named(
-                period=period_of("trx_date"),
-                hours=rounded_ratio("time_spent_seconds", str(SECONDS_PER_HOUR), 2),
-                person_days=person_days("time_spent_seconds"),
-            ),
+        .selectExpr(
+            "worklog_id", "trx_date", "issue_id", "author_id", "author_name", "time_spent_seconds",
+            "issue_key AS own_key",
+            f"{period_of('trx_date')} AS period",
+            f"{rounded_ratio('time_spent_seconds', str(SECONDS_PER_HOUR), 2)} AS hours",
+            f"{person_days('time_spent_seconds')} AS person_days",
         )
     )
 
 
-def worklog_fact(
-    dated: DataFrame, model: Callable[[str], DataFrame], context: Collection[str] = CONTEXT_COLUMNS
+def bookings(dated: DataFrame, context: Collection[str], per: Collection[str]) -> DataFrame:
+    """Dated worklogs summed per period, the columns `per`, and the keys that `context` needs.
+
+    A booking has the number of `worklogs`, their `time_spent_seconds` and their `last_day`. Summing
+    before the lookups leaves even the busiest issue or author only a few rows in their joins.
+    """
+    keys = ["period", *per]
+    if "issue_key" in context:
+        keys.append("own_key")
+    for on, columns in [(["issue_id"], _ISSUE_CONTEXT), *_AUTHOR_LOOKUPS.values()]:
+        if set(columns) & set(context):
+            keys.extend(on)
+    return dated.groupBy(*dict.fromkeys(keys)).agg(
+        *named(
+            worklogs="count(*)",
+            time_spent_seconds="sum(time_spent_seconds)",
+            last_day="max(trx_date)",
+        )
+    )
+
+
+def as_bookings(fact: DataFrame) -> DataFrame:
+    """Rows of the worklog fact as bookings of one worklog each."""
+    return fact.selectExpr("*", "1L AS worklogs", "trx_date AS last_day")
+
+
+def with_context(
+    rows: DataFrame, model: Callable[[str], DataFrame], context: Collection[str]
 ) -> DataFrame:
-    """Dated worklogs with the `context` columns asked for. A failed lookup gives nulls.
+    """Dated worklogs or bookings with the `context` columns asked for; nulls if a lookup fails.
 
     `model` gives a model by name, and is asked only for those that are needed. Whatever follows
     from the issue is joined on the issue side first, so that the worklogs meet it once.
     """
 
-    def with_lookups(rows: DataFrame, lookups: dict) -> DataFrame:
+    def with_lookups(base: DataFrame, lookups: dict) -> DataFrame:
         for name, (on, columns) in lookups.items():
             if wanted := [column for column in columns if column in context]:
-                rows = lookup(rows, model(name), on, wanted)
-        return rows
+                base = lookup(base, model(name), on, wanted)
+        return base
 
-    rows = dated.withColumnRenamed("issue_key", "own_key")
     if from_issue := [column for column in _ISSUE_CONTEXT if column in context]:
         issues = model("issues_with_epic" if "epic_id" in context else "work_issues")
         rows = lookup(rows, with_lookups(issues, _ISSUE_LOOKUPS), "issue_id", from_issue)
-    return with_lookups(rows, _AUTHOR_LOOKUPS).selectExpr(
-        *(
-            "coalesce(own_key, issue_key) AS issue_key" if column == "issue_key" else column
-            for column in worklog_columns(context)
-        )
-    )
-
-
-def worklog_columns(context: Collection[str]) -> list[str]:
-    """The fact's own columns and those of `context`, in the fact's order."""
-    return [name for name in WORKLOG_COLUMNS if name in context or name not in CONTEXT_COLUMNS]
+    if "issue_key" in context:
+        rows = rows.withColumn("issue_key", F.coalesce("own_key", "issue_key"))
+    return with_lookups(rows.drop("own_key"), _AUTHOR_LOOKUPS)
 
 
 def issue_fact(issues_with_epic: DataFrame, projects: DataFrame, worklogs: DataFrame) -> DataFrame:

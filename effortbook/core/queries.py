@@ -52,7 +52,7 @@ def fact_issues(
     run_days: Sequence[date] = (date(2026, 6, 1), REPORTING_DAY),
 ) -> DataFrame:
     """The issue fact after incremental runs on the given days, with the run that wrote each row."""
-    table = Store(spark, store_dir).table("fact_issues")
+    table = Store(spark, store_dir).table("fact_issues", partition_by="period")
     for run, models in enumerate(Models.replay(spark, data_dir, run_days), start=1):
         refresh_issue_fact(table, models.fact_issues, run)
     return table.read()
@@ -78,7 +78,9 @@ def map_issue_links(spark: SparkSession, data_dir: str, store_dir: str | None =
     return store.save("map_issue_links", bridges.link_bridge(entries, models.work_issues))
 
 
-def map_issue_subtasks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def map_issue_subtasks(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Parents and their subtasks, with each subtask's progress and days to resolution."""
     store, models = Store(spark, store_dir), Models.over(spark, data_dir)
     entries = store.save("raw_issue_subtasks", models.raw_issue_subtasks)
@@ -94,7 +96,9 @@ def snapshot_worklogs(
     """The monthly worklog snapshot after runs on the given days; locked periods never change."""
     table = snapshots.snapshot_table(Store(spark, store_dir), "snapshot_worklog_efforts")
     for models in Models.replay(spark, data_dir, run_days):
-        fact = models.worklogs("project_id", "tribe").select("worklog_id", "period", "project_id", "tribe", "time_spent_seconds")
+        fact = models.worklogs("project_id", "tribe").select(
+            "worklog_id", "period", "project_id", "tribe", "time_spent_seconds"
+        )
         snapshots.take_worklog_snapshot(table, fact, models.snapshot_run())
     return table.read().drop("period")
 
@@ -121,7 +125,9 @@ def snapshot_projects(
     """Every project's tribe, status and size in each period, after runs on the given days."""
     table = snapshots.snapshot_table(Store(spark, store_dir), "snapshot_project_status")
     for models in Models.replay(spark, data_dir, run_days):
-        states = models.project_states.select("project_id", "tribe", "open_closed", "receives_l1", "total_issues")
+        states = models.project_states.select(
+            "project_id", "tribe", "open_closed", "receives_l1", "total_issues"
+        )
         snapshots.take_project_snapshot(table, states, models.snapshot_run())
     return table.read()
 

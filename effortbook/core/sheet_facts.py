@@ -56,7 +56,9 @@ def operation_effort_fact(lines: DataFrame) -> DataFrame:
 
 def load_adjustments(store: Store, csv_path: str) -> DataFrame:
     """Replaces the stored adjustment fact with the content of a CSV sheet, and returns it."""
-    return store.save("effort_adjustments", adjustment_fact(read_sheet(store.spark, csv_path, "adjustment")))
+    return store.save(
+        "effort_adjustments", adjustment_fact(read_sheet(store.spark, csv_path, "adjustment"))
+    )
 
 
 def load_capex_ratios(store: Store, csv_path: str) -> DataFrame:

@@ -83,7 +83,9 @@ def take_issue_snapshot(table: Table, issues: DataFrame, run: SnapshotRun, **pro
     _upsert_periods(table, rows.drop("first_period"), "issue_id", periods, run, properties)
 
 
-def take_project_snapshot(table: Table, projects: DataFrame, run: SnapshotRun, **properties) -> None:
+def take_project_snapshot(
+    table: Table, projects: DataFrame, run: SnapshotRun, **properties
+) -> None:
     """Upserts all projects into every period that is not frozen."""
     periods = run.periods - frozen_periods(table)
     rows = _in_each_period(projects, "project_id", periods)

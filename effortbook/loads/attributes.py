@@ -14,7 +14,9 @@ FORM_FIELDS = ("manager_director", "manager_deputy_gm", "manages_team", "company
 FORM_LABELS = ("value", "displayName", "name", "accountId")
 
 
-def pack_custom_fields(issues: DataFrame, field_ids: Iterable[str] = tuple(FIELD_NAMES)) -> DataFrame:
+def pack_custom_fields(
+    issues: DataFrame, field_ids: Iterable[str] = tuple(FIELD_NAMES)
+) -> DataFrame:
     """One record per issue with its selected, non-null custom fields as a JSON object."""
     fields = keep(
         json_text.object_members("custom_fields"),
@@ -62,7 +64,9 @@ def _form_text(value: str) -> str:
 
 def _item_text(value: str) -> str:
     def label(pairs: str) -> str:
-        return f"coalesce({', '.join(json_text.member(pairs, key) for key in FORM_LABELS)}, {value})"
+        return (
+            f"coalesce({', '.join(json_text.member(pairs, key) for key in FORM_LABELS)}, {value})"
+        )
 
     unset = literal(r'\A(?:""|false|-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?)\z')
     return f"IF({value} RLIKE {unset}, NULL, {json_text.as_text(let(json_text.members(value), label))})"

@@ -13,7 +13,8 @@ from effortbook.functions.numbers import zero_filled
 from effortbook.functions.sql import named
 from effortbook.sources.deliveries import current
 from effortbook.storage.merging import upsert
-from effortbook.storage.tables import Store, Table
+from effortbook.storage.scratch import Scratch
+from effortbook.storage.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -47,34 +48,37 @@ def backfill(
     Slices are written many at a time, a year's worth by default, and the table records how many
     are finished together with their rows. The deliveries are read once however many commits follow.
     """
-    progress = table.properties()
-    is_resumed = progress.get("backfill") == repr(slicing) and progress["slices_done"] < slicing.count
-    done = progress["slices_done"] if is_resumed else 0
-
-    pending = Store(table.spark).table("pending", partition_by="commit_number")
-    pending.replace(
-        slicing.assign(current("worklogs", deliveries))
-        .where(f"slice_number > {done}")
-        .withColumn("commit_number", F.expr(f"(slice_number - {done + 1}) DIV {slices_per_commit}"))
-        .drop("slice_number")
-    )
-    for number, before in enumerate(range(done, slicing.count, slices_per_commit)):
-        rows = pending.read([str(number)]).drop("commit_number")
-        reached = {"backfill": repr(slicing), "slices_done": min(before + slices_per_commit, slicing.count)}
-        if before == 0:
-            table.replace(rows, **reached)
-        elif is_resumed:
-            # Since the stop, a stored worklog may have been moved into an unfinished slice.
-            upsert(table, rows, ["worklog_id"], **reached)
-        else:
-            table.append(rows, **reached)
-        logger.info("Backfilled %d of %d slices", reached["slices_done"], slicing.count)
+    done = _slices_done_before(table, slicing)
+    commit_number = f"(slice_number - {done + 1}) DIV {slices_per_commit} AS commit_number"
+    with Scratch(table.spark) as scratch:
+        pending = Table(table.spark, scratch.path, partition_by="commit_number")
+        pending.replace(
+            slicing.assign(current("worklogs", deliveries))
+            .where(f"slice_number > {done}")
+            .selectExpr("* EXCEPT (slice_number)", commit_number)
+        )
+        for number, first in enumerate(range(done, slicing.count, slices_per_commit)):
+            rows = pending.read([str(number)]).drop("commit_number")
+            reached = min(first + slices_per_commit, slicing.count)
+            progress = {"backfill": repr(slicing), "slices_done": reached}
+            if first == 0:
+                table.replace(rows, **progress)
+            elif done:
+                # Since the stop, a stored worklog may have been moved into an unfinished slice.
+                upsert(table, rows, ["worklog_id"], **progress)
+            else:
+                table.append(rows, **progress)
+            logger.info("Backfilled %d of %d slices", reached, slicing.count)
 
 
 def manifest(stored: DataFrame, slicing: Slicing) -> DataFrame:
     """What the stored table holds for each slice, empty slices included."""
     measured = slicing.assign(stored).groupBy("slice_number").agg(
-        *named(worklogs="count(*)", seconds="sum(time_spent_seconds)", authors="count(DISTINCT author_id)")
+        *named(
+            worklogs="count(*)",
+            seconds="sum(time_spent_seconds)",
+            authors="count(DISTINCT author_id)",
+        )
     )
     slices = stored.sparkSession.range(0, slicing.count, 1, 1).select(
         *named(
@@ -89,3 +93,11 @@ def manifest(stored: DataFrame, slicing: Slicing) -> DataFrame:
         .select(*slices.columns, *named(**zero_filled("worklogs", "seconds", "authors")))
         .selectExpr("*", "sum(worklogs) OVER (ORDER BY slice_number) AS worklogs_so_far")
     )
+
+
+def _slices_done_before(table: Table, slicing: Slicing) -> int:
+    """How far a stopped backfill of the same slices got; 0 if there is none to resume."""
+    progress = table.properties()
+    if progress.get("backfill") == repr(slicing) and progress["slices_done"] < slicing.count:
+        return progress["slices_done"]
+    return 0

@@ -39,13 +39,17 @@ def load_lists(store: Store, items: DataFrame) -> DataFrame:
 def list_table(store: Store, list_name: str) -> Table:
     """The raw table of a list. A name that would not do for a folder is replaced by its digest."""
     is_safe = re.fullmatch(r"[a-z0-9_]{1,64}", list_name)
-    return store.table(f"raw_list_{list_name if is_safe else sha256(list_name.encode()).hexdigest()}")
+    return store.table(
+        f"raw_list_{list_name if is_safe else sha256(list_name.encode()).hexdigest()}"
+    )
 
 
 def wide_items(deliveries: DataFrame) -> DataFrame:
     """Each item's latest readable delivery, with a text column for every key that any item has."""
     document = json_text.well_formed("item_fields")
-    readable = deliveries.selectExpr("item_id", "loaded_at", f"explode(array({document})) AS document")
+    readable = deliveries.selectExpr(
+        "item_id", "loaded_at", f"explode(array({document})) AS document"
+    )
     cells = each(
         _public(json_text.members("document")),
         lambda field: record(key=f"lower({field}.key)", value=json_text.as_text(f"{field}.value")),
@@ -56,7 +60,9 @@ def wide_items(deliveries: DataFrame) -> DataFrame:
         )
     )
     keys = items.selectExpr("explode(map_keys(cells)) AS key").where("key != 'item_id'").distinct()
-    return items.select("item_id", *(F.col("cells")[key].alias(key) for [key] in sorted(keys.collect())))
+    return items.select(
+        "item_id", *(F.col("cells")[key].alias(key) for [key] in sorted(keys.collect()))
+    )
 
 
 def _public(members: str) -> str:
@@ -68,7 +74,9 @@ def _with_plain_values(items: DataFrame) -> DataFrame:
         values = f"coalesce({json_text.elements(f'{field}.value')}, array({field}.value))"
         return each(
             values,
-            lambda value, at: record(field_name=f"{field}.key", position=at, field_value=_plain(value)),
+            lambda value, at: record(
+                field_name=f"{field}.key", position=at, field_value=_plain(value)
+            ),
         )
 
     fields = each(_public(json_text.object_members("item_fields")), plain_values)

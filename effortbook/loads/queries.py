@@ -17,7 +17,9 @@ from effortbook.storage.tables import Store
 from effortbook.threads import map_concurrently
 
 
-def load_reference_lists(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_reference_lists(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Every value of the hand-kept lists, with persons and lookups reduced to plain text."""
     items = DeliveryFolder(spark, data_dir).current("list_items")
     return (
@@ -27,7 +29,9 @@ def load_reference_lists(spark: SparkSession, data_dir: str, store_dir: str | No
     )
 
 
-def load_custom_fields(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_custom_fields(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The custom fields in use of each issue, packed into one JSON record."""
     table = Store(spark, store_dir).table("raw_issue_custom_fields")
     issues = DeliveryFolder(spark, data_dir).current("issues")
@@ -35,7 +39,9 @@ def load_custom_fields(spark: SparkSession, data_dir: str, store_dir: str | None
     return table.read()
 
 
-def load_project_properties(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_project_properties(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The properties of each project, packed into one JSON record."""
     table = Store(spark, store_dir).table("raw_project_properties")
     projects = DeliveryFolder(spark, data_dir).current("projects")
@@ -49,7 +55,9 @@ def load_hr_records(spark: SparkSession, data_dir: str, store_dir: str | None =
     return Store(spark, store_dir).save("raw_staff_forms", attributes.staff_forms(records))
 
 
-def repair_worklog_keys(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def repair_worklog_keys(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The raw worklogs after missing issue keys were filled in, with the outcome for each."""
     folder, table = DeliveryFolder(spark, data_dir), raw_table(Store(spark, store_dir), "worklogs")
     upsert(table, folder.current("worklogs"), ["worklog_id"], newer_by="loaded_at")
@@ -78,7 +86,9 @@ def merge_with_schema_change(
     ]
     earlier, later = map_concurrently(
         spark,
-        lambda window: lists.wide_items(window.read("list_items").where(f"list_name = {literal(list_name)}")),
+        lambda window: lists.wide_items(
+            window.read("list_items").where(f"list_name = {literal(list_name)}")
+        ),
         windows,
     )
     batches = [earlier] if later.isEmpty() else [earlier, later]
@@ -103,5 +113,7 @@ def _column_profile(rows: DataFrame, known_columns: list[str]) -> DataFrame:
         )
         for column in rows.columns
     )
-    shape = "array<struct<column_name string, table_rows bigint, filled_rows bigint, is_new boolean>>"
+    shape = (
+        "array<struct<column_name string, table_rows bigint, filled_rows bigint, is_new boolean>>"
+    )
     return rows.agg(*named(profiles=f"CAST({profiles} AS {shape})")).selectExpr("inline(profiles)")

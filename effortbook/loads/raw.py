@@ -31,7 +31,14 @@ def raw_table(store: Store, name: str) -> Table:
     return store.table(f"raw_{name}", CREATED_MONTH if name in ("issues", "worklogs") else None)
 
 
-def load_all_issues(table: Table, deliveries: DataFrame, created_from: date = HISTORY_START) -> None:
+def issues_by_key_table(store: Store) -> Table:
+    """The raw issues under every key that they were loaded with, for the loads that go by key."""
+    return store.table("raw_issues_by_key", CREATED_MONTH)
+
+
+def load_all_issues(
+    table: Table, deliveries: DataFrame, created_from: date = HISTORY_START
+) -> None:
     """Replaces the table with the current issues created from a day on."""
     table.replace(current("issues", deliveries).where(f"created >= {midnight(created_from)}"))
 

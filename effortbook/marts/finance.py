@@ -33,7 +33,9 @@ def all_methods(by_ratio: DataFrame, by_pool: DataFrame) -> DataFrame:
     return earlier.unionByName(later)
 
 
-def ratio_method_finance(efforts: DataFrame, adjustments: DataFrame, ratios: DataFrame) -> DataFrame:
+def ratio_method_finance(
+    efforts: DataFrame, adjustments: DataFrame, ratios: DataFrame
+) -> DataFrame:
     """The ratio method's mart with overrides, capital ratios and its support components.
 
     Where a hand-over has eaten into the infrastructure component, all three components are scaled
@@ -92,7 +94,9 @@ def finance_year(
         "planned", "actual",
     )
     attributes = ["customer", "tribe", "financial_code"]
-    rows = lookup(allocated.unionByName(operated), projects, "project_id", ["project_name", *attributes])
+    rows = lookup(
+        allocated.unionByName(operated), projects, "project_id", ["project_name", *attributes]
+    )
     return rows.selectExpr(
         *ROW_KEY, "sheet_row_id",
         "coalesce(project_name, sheet_project_name) AS project_name",

@@ -44,7 +44,9 @@ class Pool:
     excluded_type: str | None = None  # work that stays out of the pool
 
 
-OPERATIONS_POOL = Pool("ITOPS", "subject_itops", "receives_itops", "infra_effort", "-500", USER_SUPPORT)
+OPERATIONS_POOL = Pool(
+    "ITOPS", "subject_itops", "receives_itops", "infra_effort", "-500", USER_SUPPORT
+)
 POOLS = (
     Pool("L1", "subject_l1", "receives_l1", "support_effort", "-100"),
     Pool("App Management", "subject_app", "receives_app", "app_effort", "-300"),
@@ -67,7 +69,7 @@ MEASURES = (
 
 
 def effort_ledger(
-    worklogs: DataFrame,
+    bookings: DataFrame,
     projects: DataFrame,
     grain: Sequence[str] = (),
     project_keys: Sequence[str] = ("project_id",),
@@ -75,16 +77,19 @@ def effort_ledger(
     """Time logged per period, project, kind of work and `grain`, stored for the steps that follow.
 
     Each row names the pools that it `feeds` and those that its project `receives` from. To take
-    these from a snapshot of the projects, add the period to `project_keys`. Worklogs that carry a
+    these from a snapshot of the projects, add the period to `project_keys`. Bookings that carry a
     category and tribe, as in a snapshot, keep them; others get their project's.
     """
-    support_types = one_of("issue_type", [L1_SUPPORT, L2_SUPPORT, USER_SUPPORT])
-    carried = [column for column in _PLACEMENT if column in worklogs.columns]
-    keys = ["period", "project_id", *carried, *grain, *named(support_type=f"IF({support_types}, issue_type, '')")]
-    if "worklog_id" in grain:
-        logged = worklogs.select(*keys, *named(worklogs="1L", seconds="coalesce(time_spent_seconds, 0)"))
-    else:
-        logged = worklogs.groupBy(*keys).agg(*named(worklogs="count(*)", seconds=total("time_spent_seconds")))
+    is_support = one_of("issue_type", [L1_SUPPORT, L2_SUPPORT, USER_SUPPORT])
+    carried = [column for column in _PLACEMENT if column in bookings.columns]
+    logged = bookings.selectExpr(
+        "*",
+        f"IF({is_support}, issue_type, '') AS support_type",
+        "coalesce(time_spent_seconds, 0) AS seconds",
+    )
+    keys = ["period", "project_id", "support_type", *grain]
+    if "worklog_id" not in grain:
+        logged = logged.groupBy(*keys, *carried).agg(*named(**totals("worklogs", "seconds")))
 
     source_flags = [pool.source_flag for pool in POOLS]
     roles = [
@@ -94,7 +99,7 @@ def effort_ledger(
         f"project_key = {literal(OPERATIONS_PROJECT)} AS is_operations",
     ]
     ledger = lookup(logged, projects, project_keys, roles).select(
-        "period", "project_id", *grain, "support_type", "worklogs", "seconds", "receives", "is_operations",
+        *keys, "worklogs", "seconds", "receives", "is_operations",
         *named(
             tribe=f"coalesce(tribe, {literal(NO_TRIBE)})",
             is_team_work=f"category <=> {literal(TEAM_CATEGORY)}",
@@ -225,7 +230,9 @@ def _pool_receipts(ledger: DataFrame) -> DataFrame:
     amounts = _with_splits(person_days("seconds"))
     pools = _pool_entries(ledger).groupBy("period", "pool").agg(*named(**amounts))
     received = "weight * final_effort"
-    components = {pool.component: f"IF(pool = {literal(pool.name)}, {received}, 0)" for pool in POOLS}
+    components = {
+        pool.component: f"IF(pool = {literal(pool.name)}, {received}, 0)" for pool in POOLS
+    }
     # There is one row per month and pool.
     return receiver_weights(ledger).join(F.broadcast(pools), ["period", "pool"]).select(
         "period", "project_id",

@@ -15,9 +15,11 @@ from effortbook.storage.tables import Store
 from effortbook.threads import map_concurrently
 
 
-def team_effort_normalization(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def team_effort_normalization(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Each 2026 worklog outside the support pools, with its share of its tribe's team effort."""
-    ledger = Models.over(spark, data_dir, today).effort_ledger("worklog_id")
+    ledger = Models.over(spark, data_dir, today).effort_ledger(per=["worklog_id"])
     return pool_method.normalize_team_effort(ledger).select(
         "worklog_id", "period", "tribe", "project_id", "raw_effort", "l1_effort", "l2_effort",
         "base_effort", "team_share", "dev_effort", "final_effort",
@@ -43,13 +45,17 @@ def distributed_efforts_2026(
     return Store(spark, store_dir).save("distributed_efforts_2026", mart)
 
 
-def pool_allocation_audit(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def pool_allocation_audit(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """The operations pool allocated only among effort of the same sourcing and cost class."""
     ledger = Models.over(spark, data_dir, today).effort_ledger(*pool_method.SPLIT_GRAIN)
     return audits.like_for_like_allocation(ledger)
 
 
-def effort_rollup_audit(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def effort_rollup_audit(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """The steps of spreading team effort per project, with a subtotal per tribe and month."""
     return audits.normalization_steps(Models.over(spark, data_dir, today).effort_ledger())
 
@@ -63,7 +69,9 @@ def epic_budget_usage(spark: SparkSession, data_dir: str, today: date = REPORTIN
 
 def ratio_effort_base(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Logged effort per project and month of 2025, with exclusions, cost classes and sourcing."""
-    return Models.over(spark, data_dir, today).ratio_effort_base.drop(*ratio_method.PROJECT_ATTRIBUTES)
+    return Models.over(spark, data_dir, today).ratio_effort_base.drop(
+        *ratio_method.PROJECT_ATTRIBUTES
+    )
 
 
 def ratio_pool_shares(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
@@ -95,7 +103,9 @@ def distributed_efforts_2025(
     )
 
 
-def distributed_efforts_all(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def distributed_efforts_all(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Distributed effort of 2025 and 2026 with aligned columns, naming the method of each row."""
     return Models.over(spark, data_dir, today).distributed_efforts_all
 
@@ -114,7 +124,9 @@ def financial_dashboard_all(
     """Reported effort and operation hours of both years: a table per year under one view."""
     store, models = Store(spark, store_dir), Models.over(spark, data_dir, today)
     earlier, later = map_concurrently(
-        spark, lambda name: store.save(name, getattr(models, name)), ["finance_2025", "finance_2026"]
+        spark, lambda name: store.save(name, getattr(models, name)), [
+            "finance_2025", "finance_2026",
+        ]
     )
     both_years = earlier.unionByName(later)
     both_years.createOrReplaceTempView("financial_dashboard_all")
@@ -125,18 +137,24 @@ def missing_effort(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORTING_DAY
 ) -> DataFrame:
     """The days on which a person logged less than the calendar expects."""
-    return Store(spark, store_dir).save("missing_effort", Models.over(spark, data_dir, today).missing_effort)
+    return Store(spark, store_dir).save(
+        "missing_effort", Models.over(spark, data_dir, today).missing_effort
+    )
 
 
 def budget_vs_actual(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Each project's yearly budget against its effort after allocation."""
     models = Models.over(spark, data_dir, today)
     years = [ratio_method.YEAR, pool_method.YEAR]
-    return budgets.project_budgets(models.fact_project_budget, models.distributed_efforts_all, years)
+    return budgets.project_budgets(
+        models.fact_project_budget, models.distributed_efforts_all, years
+    )
 
 
 def team_utilization(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Each team's monthly capacity by staff records and calendar, against the effort it logged."""
     models = Models.over(spark, data_dir, today)
     worklogs = models.worklogs(since=ACCOUNTING_START)
-    return timesheets.team_capacity(models.dim_hr, worklogs, models.source("holidays"), ACCOUNTING_START, today)
+    return timesheets.team_capacity(
+        models.dim_hr, worklogs, models.source("holidays"), ACCOUNTING_START, today
+    )

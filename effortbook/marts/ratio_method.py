@@ -57,16 +57,18 @@ CLOSED_PROJECTS = "open_closed = 'closed'"
 CUSTOMER_PROJECTS = "row_kind = 'main' AND category = 'Customer'"
 
 
-def effort_base(worklogs: DataFrame, projects: DataFrame, periods: DataFrame) -> DataFrame:
+def effort_base(bookings: DataFrame, projects: DataFrame, periods: DataFrame) -> DataFrame:
     """Logged effort per period, project and row kind, with its parts and the project's attributes.
 
     The operations project is split into user support and other work, which count as in-house.
     """
-    cells = worklogs.groupBy("period", *WORKLOG_CONTEXT).agg(
+    cells = bookings.groupBy("period", *WORKLOG_CONTEXT).agg(
         *named(seconds=total("time_spent_seconds"))
     )
     # There is one period per month.
-    cells = cells.join(F.broadcast(periods), "period", "left").where(f"is_locked OR {IN_SECOND_HALF}")
+    cells = cells.join(F.broadcast(periods), "period", "left").where(
+        f"is_locked OR {IN_SECOND_HALF}"
+    )
     cells = lookup(cells, projects, "project_id", PROJECT_ATTRIBUTES).select(
         "*",
         *named(
@@ -114,7 +116,9 @@ def share_out(base: DataFrame) -> DataFrame:
         *named(team_rate=rate("logged", is_team_work, f"NOT {is_team_work}"))
     )
     support_rates = {
-        f"{name}_rate": rate(share.amount, one_of("project_key", share.source_projects), share.receivers)
+        f"{name}_rate": rate(
+            share.amount, one_of("project_key", share.source_projects), share.receivers
+        )
         for name, share in SUPPORT_SHARES.items()
     }
     rows = base.where(f"NOT {is_team_work}")
@@ -147,7 +151,9 @@ def distribute_effort(
             is_target=flag(f"NOT is_donor AND ({targets})"),
         ),
     )
-    handover = {"donated": total("distributed_effort", "is_donor"), "targets": "count_if(is_target)"}
+    handover = {
+        "donated": total("distributed_effort", "is_donor"), "targets": "count_if(is_target)",
+    }
     return (
         _with_period_totals(rows, rows, handover)
         .select(

@@ -13,13 +13,17 @@ from effortbook.operators.frames import spread, stack
 from effortbook.operators.joins import lookup
 from effortbook.storage.scratch import materialize
 
+EMPLOYEE_CONTEXT = ("team", "upper_unit", "exit_date")
 
-def short_days(worklogs: DataFrame, holidays: DataFrame, first_day: date, last_day: date) -> DataFrame:
+
+def short_days(
+    worklogs: DataFrame, holidays: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """The working days of a range on which an employee logged less than expected.
 
     Employees are the authors of `worklogs`, under each name they used, until their exit date.
     """
-    person = ["author_id", "author_name", "team", "upper_unit", "exit_date"]
+    person = ["author_id", "author_name", *EMPLOYEE_CONTEXT]
     logged = materialize(
         worklogs.where("author_id IS NOT NULL")
         .groupBy(*person, "trx_date")
@@ -86,7 +90,9 @@ def team_capacity(
                AS capacity""",
         )
     )
-    by_name = worklogs.groupBy("author_name", "period").agg(*named(seconds="sum(time_spent_seconds)"))
+    by_name = worklogs.groupBy("author_name", "period").agg(
+        *named(seconds="sum(time_spent_seconds)")
+    )
     logged = lookup(by_name, members, {"author_name": "user_name"}, ["team"], "inner")
     return (
         stack([employed, logged])

@@ -53,7 +53,9 @@ def job_health(runs: DataFrame, today: date) -> DataFrame:
         *named(
             last_duration=f"last_micros / {MICROS_PER_SECOND}",
             avg_duration=f"try_divide(total_micros, timed_runs * {MICROS_PER_SECOND})",
-            is_long_running=flag(f"last_micros * timed_runs > {LONG_RUNNING_FACTOR} * total_micros"),
+            is_long_running=flag(
+                f"last_micros * timed_runs > {LONG_RUNNING_FACTOR} * total_micros"
+            ),
             recent_failures="recent_failures",
             schedule_class="""
                 CASE WHEN contains(schedule, '@daily') OR contains(schedule, '0 0 *') THEN 'daily'

@@ -21,7 +21,9 @@ def run_health_report(
     return write_report(Store(spark, store_dir), runs, today)
 
 
-def run_health_summary(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def run_health_summary(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """The number of failed, late and long-running jobs, per schedule class and in all."""
     return health_summary(job_health(DeliveryFolder(spark, data_dir).read("job_runs"), today))
 

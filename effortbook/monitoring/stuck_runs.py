@@ -90,7 +90,9 @@ def _running_ranges(runs: DataFrame, first_check: int | None, last_check: int) -
     """The first and last check that find each run running."""
     earliest = "NULL" if first_check is None else first_check
     return (
-        runs.where("started_at IS NOT NULL AND (completed_at IS NOT NULL OR lower(status) = 'running')")
+        runs.where(
+            "started_at IS NOT NULL AND (completed_at IS NOT NULL OR lower(status) = 'running')"
+        )
         .select(
             "run_id", "job_name", "job_kind",
             *named(
@@ -115,17 +117,23 @@ def _expectation_ranges(runs: DataFrame, running: DataFrame, last_check: int) ->
         "lower(status) = 'completed' AND started_at IS NOT NULL AND completed_at IS NOT NULL"
     ).select(
         "job_name", "run_id",
-        *named(first=_check_from("completed_at"), duration=micros_between("started_at", "completed_at")),
+        *named(
+            first=_check_from("completed_at"), duration=micros_between("started_at", "completed_at")
+        ),
     )
     # A row without a run opens the range in which a job has no history yet.
     openings = running.groupBy("job_name").agg(*named(first="min(first)"))
-    events = stack([first_rows(completions, ["job_name", "first"], "run_id DESC", HISTORY_RUNS), openings])
+    events = stack(
+        [first_rows(completions, ["job_name", "first"], "run_id DESC", HISTORY_RUNS), openings]
+    )
 
     in_order = "PARTITION BY job_name ORDER BY first, run_id"
     before = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     columns = events.columns
-    events = spread(events, "job_name").selectExpr("*", "run_id AS passed", "duration AS passed_duration")
+    events = spread(events, "job_name").selectExpr(
+        "*", "run_id AS passed", "duration AS passed_duration"
+    )
     for _ in range(HISTORY_RUNS):
         events = events.selectExpr(
             "*",
@@ -154,10 +162,14 @@ def _stuck_ranges(running: DataFrame, expectations: DataFrame) -> DataFrame:
         return ranges.selectExpr("*", f"explode({days}) AS day")
 
     history = ["first AS valid_from", "last AS valid_to", "history_runs", "history_total"]
-    defaults = " ".join(f"WHEN '{kind}' THEN {minutes}" for kind, minutes in DEFAULT_MINUTES.items())
+    defaults = " ".join(
+        f"WHEN '{kind}' THEN {minutes}" for kind, minutes in DEFAULT_MINUTES.items()
+    )
     default = f"CASE job_kind {defaults} ELSE {OTHER_DEFAULT_MINUTES} END * {MINUTE}L"
     has_history = f"history_runs >= {MIN_HISTORY_RUNS}"
-    stuck_from = ceil_div(f"started + {ceil_div(f'{STUCK_FACTOR} * total', 'runs')}", str(CHECK_INTERVAL))
+    stuck_from = ceil_div(
+        f"started + {ceil_div(f'{STUCK_FACTOR} * total', 'runs')}", str(CHECK_INTERVAL)
+    )
     return (
         lookup(by_day(running), by_day(expectations), ["job_name", "day"], history, "inner")
         .select(

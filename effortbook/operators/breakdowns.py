@@ -19,6 +19,8 @@ def by_breakdown(rows: DataFrame, breakdowns: Mapping[str, str]) -> DataFrame:
     labels = array_of(record(breakdown=literal(name), member=by) for name, by in groupings.items())
     labelled = rows.selectExpr(f"inline({labels})", "*").where("member IS NOT NULL")
     empty_total = small_frame(
-        rows.sparkSession, [{"breakdown": "total", "member": "all"}], "breakdown string, member string"
+        rows.sparkSession, [
+            {"breakdown": "total", "member": "all"}
+        ], "breakdown string, member string"
     )
     return stack([labelled, empty_total])

@@ -8,6 +8,7 @@ Contractions", 2018).
 """
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,34 +16,26 @@ from pyspark.sql import DataFrame
 
 from effortbook.functions.sql import named
 from effortbook.operators.joins import lookup
-from effortbook.storage.scratch import materialize, materialize_observing
+from effortbook.storage.scratch import Scratch
 
 # How many edges a task holds in memory and merges at a time.
 EDGES_PER_CHUNK = 2_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """Each `node` of the undirected edges (`a`, `b`) with a `component` that is one of its nodes."""
-    merge = _chunk_merger(edges_per_chunk)
-    levels = []
-    while True:
-        seed = len(levels)
-        ends = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
-        ranked = ends.sortWithinPartitions("a").selectExpr(
-            "a", "b", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank"
-        )
-        groups = materialize(ranked.mapInArrow(merge, "node bigint, label bigint"))
-        level, counts = materialize_observing(
-            groups.groupBy("node").agg(
-                *named(
-                    component=f"min_by(label, xxhash64(label, {seed}))",
-                    is_shared="min(label) != max(label)",
-                )
-            ),
-            shared="count_if(is_shared)",
+    """Each `node` of the undirected edges (`a`, `b`) and its `component`, named by a member."""
+    scratch, levels = Scratch(edges.sparkSession), []
+    for seed in count():
+        groups = scratch.materialize(_local_groups(edges, seed, edges_per_chunk))
+        chosen = groups.groupBy("node").agg(
+            *named(
+                component=f"min_by(label, xxhash64(label, {seed}))",
+                is_shared="min(label) != max(label)",
+            )
         )
+        level, found = scratch.materialize_observing(chosen, any_shared="any(is_shared)")
         levels.append(level.drop("is_shared"))
-        if not counts["shared"]:
+        if not found["any_shared"]:
             break
         edges = (
             lookup(groups, level.where("is_shared"), "node", ["component"], "inner")
@@ -53,18 +46,32 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
     components = levels.pop()
     for level in reversed(levels):
-        components = lookup(level, components, {"component": "node"}, ["component AS merged"]).selectExpr(
-            "node", "coalesce(merged, component) AS component"
-        )
+        merged = lookup(level, components, {"component": "node"}, ["component AS merged_into"])
+        components = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
     return components
 
 
+def _local_groups(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """Each `node` with the `label` of its group, once for every chunk of edges that has it."""
+    return (
+        edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+        .hint("rebalance", "a")
+        .sortWithinPartitions("a")
+        .selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank")
+        .mapInArrow(_chunk_merger(edges_per_chunk), "node bigint, label bigint")
+    )
+
+
 def _chunk_merger(edges_per_chunk: int) -> Callable:
     """The function that tasks run. It is nested so that executors need not import this package."""
 
     def label_nodes(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-        a, b, a_rank, b_rank = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
-        nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+        a, b, a_rank, b_rank = (
+            column.to_numpy() for column in pa.Table.from_batches(chunk).columns
+        )
+        nodes, first, ends = np.unique(
+            np.concatenate([a, b]), return_index=True, return_inverse=True
+        )
         by_rank = np.argsort(np.concatenate([a_rank, b_rank])[first], kind="stable")
         nodes, (left, right) = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
         leader = np.arange(len(nodes))

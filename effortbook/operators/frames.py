@@ -13,7 +13,9 @@ from effortbook.functions.sql import named
 def small_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A few rows, such as a run log, as a constant in the plan that needs no Python worker."""
     document = F.lit(json.dumps(rows, default=str))
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(document, f"array<struct<{schema}>>")))
+    return spark.range(0, 1, 1, 1).select(
+        F.inline(F.from_json(document, f"array<struct<{schema}>>"))
+    )
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

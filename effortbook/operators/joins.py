@@ -62,4 +62,6 @@ def salted_join(
     dealt = many.withColumn("_salt", F.expr(f"pmod(hash({salt_by}), {salts})"))
     repeated = few.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     salted_keys = [*keys, "_salt"]
-    return spread(dealt, *salted_keys).join(spread(repeated, *salted_keys), salted_keys).drop("_salt")
+    # Spark's size estimate overlooks the repetition, so it must not choose to broadcast.
+    repeated = spread(repeated, *salted_keys).hint("merge")
+    return spread(dealt, *salted_keys).join(repeated, salted_keys).drop("_salt")

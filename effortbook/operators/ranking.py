@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from effortbook.storage.scratch import materialize
 
 
-def top(rows: DataFrame, order: Sequence[Column], count: int, position: str = "position") -> DataFrame:
+def top(
+    rows: DataFrame, order: Sequence[Column], count: int, position: str = "position"
+) -> DataFrame:
     """The first `count` rows, numbered from 1. Each task passes on only its own first `count`."""
     first = rows.orderBy(*order).limit(count)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias(position), "*")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from effortbook.functions.sql import named, record
 from effortbook.operators.frames import small_frame, stack
 from effortbook.operators.joins import lookup
-from effortbook.storage.scratch import materialize, materialize_observing
+from effortbook.storage.scratch import Scratch, iterate, materialize
 
 # A node with more edges than this is a hub. A set of hubs is the bits of one bigint, so only that
 # many are treated apart; paths run through any others as through ordinary nodes.
@@ -30,7 +30,7 @@ def upstream_summary(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFram
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, node, 1, source, 0) AS (node, is_incoming)")
-    degrees, found = materialize_observing(
+    degrees, found = Scratch(edges.sparkSession).materialize_observing(
         ends.groupBy("node").agg(*named(direct="sum(is_incoming)", degree="count(*)")),
         greatest_degree="coalesce(max(degree), 0)",
     )
@@ -55,20 +55,21 @@ def _shortest_paths(paths: DataFrame, not_through: list[int]) -> DataFrame:
 
     A shortest path longer than all those known is one of the longest known followed by another.
     """
-    length = 1
-    while True:
-        longest = paths.where((F.col("distance") == length) & ~F.col("node").isin(not_through))
+
+    def double(known: DataFrame, passes: int) -> DataFrame:
+        longest = known.where((F.col("distance") == 2**passes) & ~F.col("node").isin(not_through))
         onward = ["node AS end", "distance AS rest"]
-        extended = lookup(longest, paths, {"node": "source"}, onward, "inner").selectExpr(
+        extended = lookup(longest, known, {"node": "source"}, onward, "inner").selectExpr(
             "source", "end AS node", "distance + rest AS distance"
         )
-        length *= 2
-        paths, found = materialize_observing(
-            stack([paths, extended]).groupBy("source", "node").agg(*named(distance="min(distance)")),
-            longest=f"count_if(distance = {length})",
+        return (
+            stack([known, extended])
+            .groupBy("source", "node")
+            .agg(*named(distance="min(distance)"))
+            .selectExpr("*", f"distance = {2 ** (passes + 1)} AS is_longest")
         )
-        if not found["longest"]:
-            return paths
+
+    return iterate(paths, double, go_on="is_longest").drop("is_longest")
 
 
 def _summarize(paths: DataFrame, counted: str = "true") -> DataFrame:
@@ -128,8 +129,12 @@ def _before_each_hub(into_hubs: DataFrame, hubs: list[int]) -> DataFrame:
 
     This graph has at most `MAX_HUBS` nodes, so it is solved in memory.
     """
-    links = into_hubs.where(F.col("source").isin(hubs)).select("source", "node", "distance").collect()
-    nearest = {row.node: tuple(row.nearest) for row in _summarize(into_hubs).collect() if row.nearest}
+    links = (
+        into_hubs.where(F.col("source").isin(hubs)).select("source", "node", "distance").collect()
+    )
+    nearest = {
+        row.node: tuple(row.nearest) for row in _summarize(into_hubs).collect() if row.nearest
+    }
     before = {hub: 1 << place for place, hub in enumerate(hubs)}
     for _ in hubs:
         for source, hub, distance in links:

@@ -21,7 +21,9 @@ def running_total(rows: DataFrame, group: str, order_id: str, value: str, name:
     offsets = (
         blocked.groupBy(group, "_block")
         .agg(*named(_sum=f"sum({value})"))
-        .withColumn("_offset", F.expr(f"sum(_sum) OVER (PARTITION BY {group} ORDER BY _block) - _sum"))
+        .withColumn(
+            "_offset", F.expr(f"sum(_sum) OVER (PARTITION BY {group} ORDER BY _block) - _sum")
+        )
     )
     within = f"sum({value}) OVER (PARTITION BY {group}, _block ORDER BY {order_id})"
     return (

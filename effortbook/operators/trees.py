@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from effortbook.functions.sql import flag, named
 from effortbook.operators.joins import lookup
-from effortbook.storage.scratch import materialize, materialize_observing
+from effortbook.storage.scratch import iterate, materialize
 
 
 def roll_up(nodes: DataFrame) -> DataFrame:
@@ -25,12 +25,7 @@ def roll_up(nodes: DataFrame) -> DataFrame:
         "id AS least_passed", "bigint(NULL) AS cycle",
         "1L AS size", "value AS amount",
     )
-    unsettled = True
-    while unsettled:
-        climbing, counts = materialize_observing(
-            _double(climbing), unsettled="count_if(NOT at_root AND cycle IS NULL)"
-        )
-        unsettled = counts["unsettled"] > 0
+    climbing = iterate(climbing, lambda rows, _: _double(rows), "NOT at_root AND cycle IS NULL")
 
     # Every pointer now rests on a root or a cycle, whose nodes have their whole component below.
     anchor = "coalesce(cycle, ancestor)"
@@ -43,7 +38,9 @@ def roll_up(nodes: DataFrame) -> DataFrame:
         "coalesce(members, 0) AS descendants",
         "value + coalesce(members_value, 0) AS subtree_value",
     )
-    cycle_nodes = climbing.where("cycle IS NOT NULL").selectExpr("ancestor AS id", "cycle").distinct()
+    cycle_nodes = (
+        climbing.where("cycle IS NOT NULL").selectExpr("ancestor AS id", "cycle").distinct()
+    )
     cycle_totals = lookup(cycle_nodes, components, {"cycle": "anchor"}, totals)
     others = lookup(climbing, cycle_totals, "id", totals).selectExpr(
         "id", "value",
@@ -68,6 +65,7 @@ def _double(climbing: DataFrame) -> DataFrame:
         *named(size_below="try_sum(size)", amount_below="try_sum(amount)")
     )
     pointer = "struct(ancestor, distance, at_root, least_passed, cycle) AS next"
+    met_again = "IF(least_passed = next.least_passed, least_passed, NULL)"
     rows = lookup(climbing, handed_up, {"id": "ancestor"}, ["size_below", "amount_below"])
     return lookup(rows, climbing, {"ancestor": "id"}, [pointer]).select(
         "id", "value",
@@ -76,7 +74,7 @@ def _double(climbing: DataFrame) -> DataFrame:
             distance="distance + coalesce(next.distance, 0)",
             at_root=f"next IS NULL OR {flag('next.at_root')}",
             least_passed="least(least_passed, next.least_passed)",
-            cycle="coalesce(cycle, next.cycle, IF(least_passed = next.least_passed, least_passed, NULL))",
+            cycle=f"coalesce(cycle, next.cycle, {met_again})",
             size="try_add(size, coalesce(size_below, 0))",
             amount="try_add(amount, coalesce(amount_below, 0))",
         ),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from effortbook.core.facts import as_bookings
 from effortbook.core.snapshots import PERIOD, SNAPSHOTS, snapshot_table
 from effortbook.marts import pool_method
 from effortbook.plans.models import Models
@@ -29,7 +30,7 @@ def allocate_from_snapshots(store: Store, adjustments: DataFrame) -> DataFrame:
         return snapshot_table(store, name).read().where(f"{PERIOD} LIKE '{pool_method.YEAR}-%'")
 
     ledger = pool_method.effort_ledger(
-        year_of("snapshot_worklogs"),
+        as_bookings(year_of("snapshot_worklogs")),
         year_of("snapshot_projects").withColumnRenamed(PERIOD, "period"),
         pool_method.SPLIT_GRAIN,
         project_keys=["period", "project_id"],

@@ -1,8 +1,8 @@
 """Every model of the warehouse and what it is built from."""
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import date
-from functools import partial, wraps
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+from functools import cache, partial, wraps
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,14 @@ from effortbook.operators.joins import lookup
 from effortbook.settings import ACCOUNTING_START, REPORTING_DAY
 from effortbook.sources.deliveries import DeliveryFolder, current, since_first_match
 from effortbook.staging import custom_fields, issues, lists, people, projects
+from effortbook.storage.folders import Folder
 from effortbook.storage.scratch import materialize
+from effortbook.storage.tables import Store
 from effortbook.threads import map_concurrently
 
+# Every job of a warehouse appends to this table, so its folder marks a warehouse.
+RUN_LOG = "run_log"
+
 
 def model(build: Callable[["Models"], DataFrame]) -> property:
     """Makes a method a model: read from storage if it is stored, and otherwise built only once."""
@@ -27,8 +32,8 @@ def model(build: Callable[["Models"], DataFrame]) -> property:
     def rows(models: "Models") -> DataFrame:
         with models._locks[name]:
             if name not in models._built:
-                read_stored = models.stored.get(name)
-                models._built[name] = read_stored() if read_stored else build(models)
+                stored = models.stored(name)
+                models._built[name] = build(models) if stored is None else stored
         return models._built[name]
 
     return property(rows)
@@ -37,9 +42,9 @@ def model(build: Callable[["Models"], DataFrame]) -> property:
 class Models:
     """The models as of one day, each a DataFrame attribute.
 
-    `source` gives the flat deliveries of a table by name. `stored` maps the names of models that
-    exist as tables to functions that read them. The same definitions thus serve a one-off query
-    over the deliveries, which becomes one plan, and the warehouse, which stores each step.
+    `source` gives the flat deliveries of a table by name, and `stored` the rows of a model that
+    exists as a table, or None. The same definitions thus serve a one-off query over deliveries, the
+    jobs that store each layer, and queries over what those stored.
     """
 
     def __init__(
@@ -47,20 +52,32 @@ class Models:
         spark: SparkSession,
         source: Callable[[str], DataFrame],
         today: date,
-        stored: Mapping[str, Callable[[], DataFrame]] | None = None,
+        stored: Callable[[str], DataFrame | None] = lambda name: None,
     ):
         self.spark = spark
-        self.source = source
+        self.source = cache(source)
         self.today = today
-        self.stored = stored or {}
+        self.stored = cache(stored)
         self._built: dict[str, DataFrame] = {}
         self._locks = {name: Lock() for name in self.names()}
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> "Models":
-        """The models of all the deliveries in a folder."""
+        """The models of a folder that holds either tables of deliveries or a warehouse."""
+        if Folder(spark, data_dir).contains(RUN_LOG):
+            return cls.of_warehouse(Store(spark, data_dir), today)
         return cls(spark, DeliveryFolder(spark, data_dir).read, today)
 
+    @classmethod
+    def of_warehouse(cls, store: Store, today: date) -> "Models":
+        """The models of a warehouse: read where they are stored, and computed otherwise."""
+
+        def stored(name: str) -> DataFrame | None:
+            table = store.table(name)
+            return table.read() if table.exists() else None
+
+        return cls(store.spark, lambda source: store.table(f"raw_{source}").read(), today, stored)
+
     @classmethod
     def as_they_were(cls, spark: SparkSession, data_dir: str, day: date) -> "Models":
         """The models that a run on an earlier day built from what had been loaded by then."""
@@ -140,12 +157,16 @@ class Models:
 
     @model
     def issues_with_epic(self):
-        if "issue_hierarchy" in self.stored:
+        if self.stored("issue_hierarchy") is not None:
             return lookup(self.work_issues, self.issue_hierarchy, "issue_id", ["epic_id"])
         return issues.with_epic(self.work_issues)
 
     # Core layer
 
+    @model
+    def dim_calc_period(self):
+        return calendar.period_dimension(self.accounting_periods, self.today)
+
     @model
     def dim_calendar(self):
         return calendar.calendar_dimension(
@@ -176,7 +197,7 @@ class Models:
 
     @model
     def fact_worklogs(self):
-        return self.worklogs(*facts.CONTEXT_COLUMNS)
+        return self.worklogs(*facts.CONTEXT_COLUMNS).selectExpr(*facts.WORKLOG_COLUMNS)
 
     @model
     def fact_issues(self):
@@ -210,13 +231,17 @@ class Models:
 
     @model
     def missing_effort(self):
-        worklogs = self.worklogs("team", "upper_unit", "exit_date", since=ACCOUNTING_START)
-        return timesheets.short_days(worklogs, self.source("holidays"), ACCOUNTING_START, self.today)
+        booked = self.bookings(
+            *timesheets.EMPLOYEE_CONTEXT,
+            per=["author_id", "author_name", "trx_date"],
+            since=ACCOUNTING_START,
+        )
+        return timesheets.short_days(booked, self.source("holidays"), ACCOUNTING_START, self.today)
 
     @model
     def ratio_effort_base(self):
-        worklogs = self._worklogs_of_year(ratio_method.YEAR, *ratio_method.WORKLOG_CONTEXT)
-        return ratio_method.effort_base(worklogs, self.stage_projects, self.accounting_periods)
+        booked = self._year_of(ratio_method.YEAR, *ratio_method.WORKLOG_CONTEXT)
+        return ratio_method.effort_base(booked, self.stage_projects, self.accounting_periods)
 
     @model
     def ratio_pool_shares(self):
@@ -233,7 +258,9 @@ class Models:
 
     @model
     def distributed_efforts_all(self):
-        return finance.all_methods(*self._together("distributed_efforts_2025", "distributed_efforts_2026"))
+        return finance.all_methods(
+            *self._together("distributed_efforts_2025", "distributed_efforts_2026")
+        )
 
     @model
     def financial_dashboard_2025(self):
@@ -257,23 +284,25 @@ class Models:
     # Parts of models
 
     def worklogs(self, *context: str, since: date | None = None) -> DataFrame:
-        """The worklog fact with only the looked-up columns `context`, optionally from a day on.
-
-        A recent day spares most of the earlier history from being read.
-        """
-        if "fact_worklogs" in self.stored:
-            fact = self.fact_worklogs.select(facts.worklog_columns(context))
-        else:
-            dated = facts.dated_worklogs(self._raw_worklogs_covering(since), self.today)
-            fact = facts.worklog_fact(dated, partial(getattr, self), context)
-        if since is None:
-            return fact
-        return fact.where(f"trx_date >= {day_literal(since)} AND period >= '{period_code(since)}'")
-
-    def effort_ledger(self, *grain: str) -> DataFrame:
-        """The pool method's ledger, detailed by the given columns of the worklog fact."""
-        worklogs = self._worklogs_of_year(pool_method.YEAR, *pool_method.WORKLOG_CONTEXT, *grain)
-        return pool_method.effort_ledger(worklogs, self.stage_projects, grain)
+        """The worklog fact with only the looked-up columns `context`, optionally from a day on."""
+        fact = self.stored("fact_worklogs")
+        if fact is None:
+            return facts.with_context(self._dated_worklogs(since), partial(getattr, self), context)
+        return _from_day(fact, since).drop(*set(facts.CONTEXT_COLUMNS) - set(context))
+
+    def bookings(
+        self, *context: str, per: Sequence[str] = (), since: date | None = None
+    ) -> DataFrame:
+        """Like `worklogs`, for results that only add them up by period, `context` and `per`."""
+        if "worklog_id" in per or self.stored("fact_worklogs") is not None:
+            return facts.as_bookings(self.worklogs(*context, since=since))
+        summed = facts.bookings(self._dated_worklogs(since), context, per)
+        return facts.with_context(summed, partial(getattr, self), context)
+
+    def effort_ledger(self, *context: str, per: Sequence[str] = ()) -> DataFrame:
+        """The pool method's ledger, detailed by further columns of the worklog fact."""
+        booked = self._year_of(pool_method.YEAR, *pool_method.WORKLOG_CONTEXT, *context, per=per)
+        return pool_method.effort_ledger(booked, self.stage_projects, [*context, *per])
 
     def snapshot_run(self) -> snapshots.SnapshotRun:
         """The periods that a snapshot taken on this day covers and locks."""
@@ -283,16 +312,28 @@ class Models:
         """Independent models that each store intermediate rows, built side by side."""
         return map_concurrently(self.spark, partial(getattr, self), names)
 
-    def _raw_worklogs_covering(self, since: date | None) -> DataFrame:
-        if since is None or "raw_worklogs" in self.stored:
-            return self.raw_worklogs
-        recent = since_first_match(self.source("worklogs"), f"started >= {midnight(since)}")
-        return current("worklogs", recent)
+    def _dated_worklogs(self, since: date | None) -> DataFrame:
+        """The worklogs that count. A recent first day spares most deliveries from being read."""
+        if since is None or self.stored("raw_worklogs") is not None:
+            worklogs = self.raw_worklogs
+        else:
+            tomorrow = self.today + timedelta(days=1)
+            in_range = f"started >= {midnight(since)} AND started < {midnight(tomorrow)}"
+            worklogs = current("worklogs", since_first_match(self.source("worklogs"), in_range))
+        return _from_day(facts.dated_worklogs(worklogs, self.today), since)
 
-    def _worklogs_of_year(self, year: int, *context: str) -> DataFrame:
-        return self.worklogs(*context, since=date(year, 1, 1)).where(f"period <= '{year}-12'")
+    def _year_of(self, year: int, *context: str, per: Sequence[str] = ()) -> DataFrame:
+        booked = self.bookings(*context, per=per, since=date(year, 1, 1))
+        return booked.where(f"period <= '{year}-12'")
 
     def _finance_year(self, reported: DataFrame, year: int) -> DataFrame:
         return finance.finance_year(
             reported, self.operation_effort_variance, self.stage_projects, year
         )
+
+
+def _from_day(worklogs: DataFrame, since: date | None) -> DataFrame:
+    if since is None:
+        return worklogs
+    # The condition on the period lets a stored fact skip whole partitions.
+    return worklogs.where(f"trx_date >= {day_literal(since)} AND period >= '{period_code(since)}'")

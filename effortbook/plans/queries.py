@@ -36,11 +36,15 @@ def quick_core_refresh(
 ) -> DataFrame:
     """The rows that today's quick refresh adds, deletes and changes after the run on `last_run`."""
     store = Store(spark, store_dir)
-    warehouse.quick_refresh(store, DeliveryFolder(spark, data_dir, loaded_before=last_run), last_run)
+    warehouse.quick_refresh(
+        store, DeliveryFolder(spark, data_dir, loaded_before=last_run), last_run
+    )
     before = {name: store.table(name).read() for name in WATCHED_COLUMNS}
     warehouse.quick_refresh(store, DeliveryFolder(spark, data_dir, loaded_from=last_run), today)
     return stack(
-        count_changes(before[name], store.table(name).read(), key, watched).selectExpr(f"'{name}' AS table_name", "*")
+        count_changes(before[name], store.table(name).read(), key, watched).selectExpr(
+            f"'{name}' AS table_name", "*"
+        )
         for name, (key, watched) in WATCHED_COLUMNS.items()
     )
 

@@ -16,7 +16,7 @@ from effortbook.core import snapshots
 from effortbook.functions.sql import literal, named
 from effortbook.loads.raw import raw_table
 from effortbook.operators.frames import small_frame, stack
-from effortbook.plans.models import Models
+from effortbook.plans.models import RUN_LOG, Models
 from effortbook.plans.steps import LOG_SCHEMA, Steps
 from effortbook.quality.key_tests import run_key_tests
 from effortbook.sources.deliveries import RECORD_IDS, DeliveryFolder, Feed, current
@@ -29,7 +29,9 @@ ALL_SOURCES = (*TRACKER_SOURCES, "calc_periods", "holidays", "month_sheets")
 # The tables that users of the warehouse query, by layer.
 LAYERS = {
     "raw": ("raw_projects", "raw_accounts", "raw_issues", "raw_worklogs"),
-    "staging": ("stage_projects", "stage_users", "stage_issues", "stage_custom_fields", "issue_hierarchy"),
+    "staging": (
+        "stage_projects", "stage_users", "stage_issues", "stage_custom_fields", "issue_hierarchy",
+    ),
     "core": (
         "dim_calendar", "dim_hr", "dim_users", "dim_projects", "dim_issues", "fact_worklogs",
         "fact_project_budget", "map_issue_links", "map_issue_subtasks",
@@ -43,7 +45,6 @@ SHARED_MODELS = ("effort_adjustments", "distributed_efforts_2025", "distributed_
 QUICK_TABLES = ("dim_projects", "dim_users", "dim_issues", "fact_worklogs")
 
 KEY_TEST_RESULTS = "key_test_results"
-RUN_LOG = "run_log"
 
 _PARTITION_COLUMNS = {"fact_worklogs": "period"}
 
@@ -83,7 +84,9 @@ def rebuild(store: Store, today: date, raw: DeliveryFolder | None = None) -> Non
 def table_sizes(store: Store) -> DataFrame:
     """The rows stored in each table of each layer."""
     return stack(
-        store.table(name).read().agg(*named(table_name=literal(name), layer=literal(layer), row_count="count(*)"))
+        store.table(name).read().agg(
+            *named(table_name=literal(name), layer=literal(layer), row_count="count(*)")
+        )
         for layer, names in LAYERS.items()
         for name in names
     )
@@ -141,7 +144,12 @@ class WarehouseRun:
         """Brings the open periods of the named snapshots up to date."""
         for name in names:
             model, take = snapshots.SNAPSHOTS[name]
-            self._derive(name, snapshots.snapshot_table(self._store, name), partial(_snapshot_input, model), take)
+            self._derive(
+                name,
+                snapshots.snapshot_table(self._store, name),
+                partial(_snapshot_input, model),
+                take,
+            )
 
     def test_keys(self) -> None:
         """Stores the results of the key tests. A failing test is a result, not a failed step."""
@@ -157,7 +165,9 @@ class WarehouseRun:
         for name in names:
             getattr(models, name).createOrReplaceTempView(name)
 
-    def _derive(self, name: str, table: Table, prepare: Callable[[Models], tuple], write: Callable) -> None:
+    def _derive(
+        self, name: str, table: Table, prepare: Callable[[Models], tuple], write: Callable
+    ) -> None:
         """Starts a step that calls `write(table, *prepare(models))` unless its inputs are the same."""
         earlier = self._steps.started()
 
@@ -198,15 +208,11 @@ class WarehouseRun:
             inputs[name] = None
             return self._raw.read(name)
 
-        stored = earlier if self._raw else [*LAYERS["raw"], *earlier]
-        return Models(self._store.spark, source, self._today, {name: partial(read, name) for name in stored})
-
+        def stored(name: str) -> DataFrame | None:
+            is_stored = name in earlier or (self._raw is None and name in LAYERS["raw"])
+            return read(name) if is_stored else None
 
-def stored_models(store: Store, today: date) -> Models:
-    """The models of a warehouse for querying: read where they are stored, computed otherwise."""
-    tables = {name: store.table(name) for name in Models.names()}
-    stored = {name: table.read for name, table in tables.items() if table.exists()}
-    return Models(store.spark, lambda source: raw_table(store, source).read(), today, stored)
+        return Models(self._store.spark, source, self._today, stored)
 
 
 def _load_source(source: str, feed: Feed, replace: bool, table: Table) -> None:

@@ -81,7 +81,9 @@ def implausible_efforts(efforts: DataFrame) -> DataFrame:
                   AND final_effort - {GROWTH_LIMIT} * raw_effort > {TOLERANCE}
              THEN 'over_150_percent' END"""
     return (
-        efforts.selectExpr("*", "dev_effort + support_effort + app_effort + infra_effort AS component_sum")
+        efforts.selectExpr(
+            "*", "dev_effort + support_effort + app_effort + infra_effort AS component_sum"
+        )
         .selectExpr(
             "period", "project_id", "row_kind", f"{error_type} AS error_type",
             "raw_effort", "final_effort", "component_sum",
@@ -102,7 +104,9 @@ def layer_count_mismatches(
     layers = stack([
         per_month(deliveries, raw_rows="count(*)", raw_ids="count(DISTINCT worklog_id)"),
         per_month(staged, staging_rows="count(*)"),
-        fact.where(f"trx_date >= {day_literal(since)}").groupBy("period").agg(*named(core_rows="count(*)")),
+        fact.where(f"trx_date >= {day_literal(since)}").groupBy("period").agg(
+            *named(core_rows="count(*)")
+        ),
     ])
     return (
         layers.groupBy("period")
@@ -121,7 +125,9 @@ def layer_count_mismatches(
     )
 
 
-def effort_on_unknown_projects(worklogs: DataFrame, issues: DataFrame, projects: DataFrame) -> DataFrame:
+def effort_on_unknown_projects(
+    worklogs: DataFrame, issues: DataFrame, projects: DataFrame
+) -> DataFrame:
     """Monthly effort whose project is missing from the project master, or is not known at all."""
     per_issue = worklogs.groupBy("period", "issue_id").agg(
         *named(worklogs="count(*)", seconds="sum(time_spent_seconds)")
@@ -140,7 +146,10 @@ def effort_on_unknown_projects(worklogs: DataFrame, issues: DataFrame, projects:
 def project_mismatches(stored_worklogs: DataFrame, issues: DataFrame) -> DataFrame:
     """Issues with effort that have no project now, or another one than their stored worklogs."""
     booked = stored_worklogs.groupBy("issue_id").agg(
-        *named(worklog_project_id="max(project_id)", person_days=person_days(total("time_spent_seconds")))
+        *named(
+            worklog_project_id="max(project_id)",
+            person_days=person_days(total("time_spent_seconds")),
+        )
     )
     return (
         lookup(booked, issues, "issue_id", ["issue_key", "project_id AS issue_project_id"], "inner")
@@ -172,10 +181,14 @@ FRESHNESS_RULES = (
 )
 
 
-def freshness(rule: FreshnessRule, rows: DataFrame, loads: DataFrame | None, today: date) -> DataFrame:
+def freshness(
+    rule: FreshnessRule, rows: DataFrame, loads: DataFrame | None, today: date
+) -> DataFrame:
     """One row with the size and age of a table, and the reason why it is stale if it is."""
     facts = rows.agg(
-        *named(row_count="count(*)", last_transaction=f"max({rule.transaction_date or 'date(NULL)'})")
+        *named(
+            row_count="count(*)", last_transaction=f"max({rule.transaction_date or 'date(NULL)'})"
+        )
     )
     if loads is None:
         facts = facts.selectExpr("*", "timestamp(NULL) AS last_load")

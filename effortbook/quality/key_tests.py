@@ -29,7 +29,9 @@ DECLARED_KEYS = (
 )
 
 
-def run_key_tests(rows_of: Callable[[str], DataFrame], keys: Iterable[Key] = DECLARED_KEYS) -> DataFrame:
+def run_key_tests(
+    rows_of: Callable[[str], DataFrame], keys: Iterable[Key] = DECLARED_KEYS
+) -> DataFrame:
     """One row per test with its failures: rows with a null, or key values that are repeated."""
     return stack(_results(rows_of(key.model), key) for key in keys).selectExpr(
         "*", "IF(failures = 0, 'PASS', 'FAIL') AS status"
@@ -40,7 +42,9 @@ def _results(rows: DataFrame, key: Key) -> DataFrame:
     def result(columns: str, test: str, failures: str) -> str:
         return record(column_name=literal(columns), test_name=literal(test), failures=failures)
 
-    results = [result(column, "not_null", total("count", f"{column} IS NULL")) for column in key.columns]
+    results = [
+        result(column, "not_null", total("count", f"{column} IS NULL")) for column in key.columns
+    ]
     if len(key.columns) == 1:
         [column] = key.columns
         results.append(result(column, "unique", f"count_if(count > 1 AND {column} IS NOT NULL)"))

@@ -27,27 +27,37 @@ def check_project_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFram
     return _suite(spark, data_dir).check_project_duplicate_keys()
 
 
-def check_negative_worklogs(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def check_negative_worklogs(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Worklogs with negative time."""
     return _suite(spark, data_dir, today).check_negative_worklogs()
 
 
-def check_effort_components(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def check_effort_components(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Rows of the 2026 effort mart that are negative, do not add up, or grew suspiciously."""
     return _suite(spark, data_dir, today).check_effort_components()
 
 
-def check_layer_row_counts(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def check_layer_row_counts(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Months whose worklog counts differ between the raw, staging and core layers."""
     return _suite(spark, data_dir, today).check_layer_row_counts()
 
 
-def check_projects_not_in_master(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def check_projects_not_in_master(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Monthly effort booked on projects that the project master lacks."""
     return _suite(spark, data_dir, today).check_projects_not_in_master()
 
 
-def check_issue_project_mismatch(spark: SparkSession, data_dir: str, booked_on: date = BOOKED_ON) -> DataFrame:
+def check_issue_project_mismatch(
+    spark: SparkSession, data_dir: str, booked_on: date = BOOKED_ON
+) -> DataFrame:
     """Issues with effort that have no project, or another than the fact of `booked_on` shows."""
     return _suite(spark, data_dir, booked_on=booked_on).check_issue_project_mismatch()
 
@@ -68,7 +78,9 @@ def checks_summary(
     return _suite(spark, data_dir, today, booked_on).run(Store(spark, store_dir))
 
 
-def data_validation_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def data_validation_report(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """A verdict on the loaded data, stored with the missing projects that have the most issues."""
     return validation.validate(Store(spark, store_dir), Models.over(spark, data_dir))
 
@@ -79,12 +91,16 @@ def missing_project_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.missing_projects(models.raw_issues, models.raw_projects)
 
 
-def data_quality_dashboard(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def data_quality_dashboard(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Counts of gaps in master data and bookings."""
     models = Models.over(spark, data_dir, today)
     forms = staff_forms(models.source("hr_records"))
-    worklogs = models.worklogs("issue_key", "capex_opex")
-    return gap_counts(models.stage_projects, models.stage_users, forms, models.work_issues, worklogs)
+    worklogs = models.bookings("issue_key", "capex_opex")
+    return gap_counts(
+        models.stage_projects, models.stage_users, forms, models.work_issues, worklogs
+    )
 
 
 def orphan_worklog_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +109,16 @@ def orphan_worklog_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.orphan_rankings(models.raw_worklogs, models.raw_issues)
 
 
-def issue_id_gaps(spark: SparkSession, data_dir: str, above: int = 50, count: int = 20) -> DataFrame:
+def issue_id_gaps(
+    spark: SparkSession, data_dir: str, above: int = 50, count: int = 20
+) -> DataFrame:
     """The largest holes in the sequence of issue ids, which can be signs of lost loads."""
     return largest_gaps(Models.over(spark, data_dir).source("issues"), "issue_id", above, count)
 
 
-def _suite(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY, booked_on: date = BOOKED_ON) -> CheckSuite:
-    return CheckSuite(Models.over(spark, data_dir, today), Models.as_they_were(spark, data_dir, booked_on))
+def _suite(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY, booked_on: date = BOOKED_ON
+) -> CheckSuite:
+    return CheckSuite(
+        Models.over(spark, data_dir, today), Models.as_they_were(spark, data_dir, booked_on)
+    )

@@ -57,7 +57,7 @@ class CheckSuite:
         return checks.implausible_efforts(self.models.distributed_efforts_2026)
 
     def check_issue_project_mismatch(self) -> DataFrame:
-        on_record = self.booked.worklogs("project_id", since=ACCOUNTING_START)
+        on_record = self.booked.bookings("project_id", since=ACCOUNTING_START)
         return checks.project_mismatches(on_record, self.models.work_issues)
 
     def check_freshness(self) -> DataFrame:
@@ -77,9 +77,13 @@ class CheckSuite:
 
         def count_offenders(name: str) -> DataFrame:
             rows, severity = getattr(self, name)(), SEVERITIES[name]
-            offenders = store.save(name, rows if severity else rows.where("stale_reason IS NOT NULL"))
+            offenders = store.save(
+                name, rows if severity else rows.where("stale_reason IS NOT NULL")
+            )
             return offenders.select(
-                *named(check_name=literal(name), severity=literal(severity) if severity else "severity")
+                *named(
+                    check_name=literal(name), severity=literal(severity) if severity else "severity"
+                )
             )
 
         summary = (

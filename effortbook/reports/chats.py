@@ -14,7 +14,9 @@ def newest_sessions(messages: DataFrame, count: int = 30) -> DataFrame:
     The sessions are chosen from the ids alone, so that no other session's text is shuffled.
     """
     newest = messages.select("conv_id").distinct().orderBy(F.desc("conv_id")).limit(count)
-    first_question = "min(struct(turn IS NULL, turn, text)) FILTER (WHERE role = 'user' AND text IS NOT NULL)"
+    first_question = (
+        "min(struct(turn IS NULL, turn, text)) FILTER (WHERE role = 'user' AND text IS NOT NULL)"
+    )
     return (
         messages.join(F.broadcast(newest), "conv_id", "left_semi")
         .groupBy("conv_id")

@@ -11,14 +11,18 @@ from effortbook.operators.joins import lookup
 from effortbook.operators.ranking import top, with_top_rank
 from effortbook.reports.filters import EVERYTHING, Selection
 
-STEPS = ("raw_effort", "team_share", "distributed_effort", "final_effort", "capex_effort", "opex_effort")
+STEPS = (
+    "raw_effort", "team_share", "distributed_effort", "final_effort", "capex_effort", "opex_effort",
+)
 PROJECT_BREAKDOWNS = ("it_domain", "category", "customer", "product", "tribe")
 
 # Efforts are ranked at this precision, so that floating-point noise cannot break a tie.
 RANKING_DECIMALS = 6
 
 
-def effort_overview(efforts: DataFrame, projects: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+def effort_overview(
+    efforts: DataFrame, projects: DataFrame, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The steps of the allocation in total, by month and by each project attribute."""
     rows = lookup(efforts, projects, "project_id", ["project_name", *PROJECT_BREAKDOWNS])
     selected = rows.where(selection.condition(day="date(concat(period, '-01'))"))
@@ -32,8 +36,14 @@ def project_totals(efforts: DataFrame, projects: DataFrame, ranked: int = 20) ->
     """Each project's final effort by cost class and sourcing, with the largest ranked."""
     measures = ["final_effort", *SPLITS]
     attributes = ["project_name", "customer", "category"]
-    sums = efforts.where("project_id IS NOT NULL").groupBy("project_id").agg(*named(**totals(*measures)))
-    rows = lookup(sums, projects, "project_id", attributes).select("project_id", *attributes, *measures)
+    sums = (
+        efforts.where("project_id IS NOT NULL")
+        .groupBy("project_id")
+        .agg(*named(**totals(*measures)))
+    )
+    rows = lookup(sums, projects, "project_id", attributes).select(
+        "project_id", *attributes, *measures
+    )
     order = [F.round("final_effort", RANKING_DECIMALS).desc(), F.asc("project_id")]
     return with_top_rank(rows, "project_id", order, ranked)
 

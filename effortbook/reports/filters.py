@@ -23,7 +23,9 @@ class Selection:
 
     def condition(self, day: str = "trx_date") -> Column:
         """Whether a row, dated by the expression `day`, is selected."""
-        tests = [F.col(column) == value for column, value in self.values.items() if value is not None]
+        tests = [
+            F.col(column) == value for column, value in self.values.items() if value is not None
+        ]
         if self.first_day:
             tests.append(F.expr(day) >= self.first_day)
         if self.last_day:

@@ -20,14 +20,13 @@ IN_BACKLOG = "NOT is_subtask AND issue_type != 'Epic'"
 ESTIMATED_TYPES = ("Story", "Task")
 
 
-def type_inventory(worklogs: DataFrame, cost_classes: DataFrame) -> DataFrame:
+def type_inventory(bookings: DataFrame, cost_classes: DataFrame) -> DataFrame:
     """Worklogs and hours per issue type, as spelled on the issues, that has a classification."""
-    measures = {"worklogs": "count(*)", "total_hours": hours(total("time_spent_seconds"))}
+    measures = {"worklogs": total("worklogs"), "total_hours": hours(total("time_spent_seconds"))}
     classification = ["title", "capex_opex", "type_category", "is_active"]
-    booked = worklogs.groupBy("issue_type").agg(*named(**measures))
-    return lookup(booked, cost_classes, {"lower(issue_type)": "type_key"}, classification, "inner").select(
-        "issue_type", *classification, *measures
-    )
+    types = bookings.groupBy("issue_type").agg(*named(**measures))
+    types = lookup(types, cost_classes, {"lower(issue_type)": "type_key"}, classification, "inner")
+    return types.select("issue_type", *classification, *measures)
 
 
 def backlog_trend(issues: DataFrame, worklogs: DataFrame, since: date) -> DataFrame:
@@ -44,7 +43,10 @@ def backlog_trend(issues: DataFrame, worklogs: DataFrame, since: date) -> DataFr
         )
     )
     logged = worklogs.groupBy("period").agg(
-        *named(hours_logged=hours(total("time_spent_seconds")), issues_worked="count(DISTINCT issue_key)")
+        *named(
+            hours_logged=hours(total("time_spent_seconds")),
+            issues_worked="count(DISTINCT issue_key)",
+        )
     )
     months = stack([created, logged])
     return months.groupBy("period").agg(*named(**totals(*months.drop("period").columns)))
@@ -86,13 +88,21 @@ def stalled_by_assignee(issues: DataFrame, recent_worklogs: DataFrame) -> DataFr
     """Per assignee, the estimated issues in progress on which no time was logged recently."""
     estimated = (
         issues.where("status_category = 'In Progress'")
-        .select("issue_id", "assignee_id", "assignee_name", *named(points=story_points("custom_fields")))
+        .select(
+            "issue_id", "assignee_id", "assignee_name", *named(points=story_points("custom_fields"))
+        )
         .where("points > 0")
     )
     return (
         unmatched(estimated, recent_worklogs.select("issue_id").distinct(), "issue_id")
         .groupBy("assignee_id")
-        .agg(*named(assignee_name="max(assignee_name)", stalled_issues="count(*)", stalled_points="sum(points)"))
+        .agg(
+            *named(
+                assignee_name="max(assignee_name)",
+                stalled_issues="count(*)",
+                stalled_points="sum(points)",
+            )
+        )
     )
 
 

@@ -53,7 +53,9 @@ def health_scores(issues: DataFrame, today: date) -> DataFrame:
 def portfolio_table(figures: DataFrame, projects: DataFrame) -> DataFrame:
     """Each project of the project dimension with its attributes, progress and hours per issue."""
     attributes = ["project_name", "customer", "it_domain", "open_closed"]
-    bands = " ".join(f"WHEN completion_pct >= {pct} THEN '{band}'" for band, pct in PROGRESS_BANDS.items())
+    bands = " ".join(
+        f"WHEN completion_pct >= {pct} THEN '{band}'" for band, pct in PROGRESS_BANDS.items()
+    )
     return lookup(figures, projects, "project_id", attributes).select(
         "project_id", "project_key", "project_name", "customer", "it_domain", "tribe", "open_closed",
         *named(project_health=f"CASE {bands} ELSE 'Behind Schedule' END"),
@@ -65,7 +67,9 @@ def portfolio_table(figures: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def project_master(figures: DataFrame, projects: DataFrame, current_projects: DataFrame) -> DataFrame:
+def project_master(
+    figures: DataFrame, projects: DataFrame, current_projects: DataFrame
+) -> DataFrame:
     """Each project with its master data, its issues by status, its hours and its last load."""
     attributes = [
         "project_name", "category", "customer", "it_domain", "product", "business_line",
@@ -83,7 +87,9 @@ def project_master(figures: DataFrame, projects: DataFrame, current_projects: Da
 def status_counts(figures: DataFrame, projects: DataFrame) -> DataFrame:
     """Project counts and mean completion in total, by status and by domain."""
     rows = lookup(figures, projects, "project_id", ["open_closed", "it_domain"])
-    breakdowns = {"status": "coalesce(open_closed, 'Unknown')", "it_domain": "coalesce(it_domain, 'Unknown')"}
+    breakdowns = {
+        "status": "coalesce(open_closed, 'Unknown')", "it_domain": "coalesce(it_domain, 'Unknown')",
+    }
     return by_breakdown(rows, breakdowns).groupBy("breakdown", "member").agg(
         *named(
             projects="count(project_id)",
@@ -106,11 +112,13 @@ def headline_figures(
     )
 
 
-def recent_activity(projects: DataFrame, worklogs: DataFrame, today: date, idle_days: int = 30) -> DataFrame:
+def recent_activity(
+    projects: DataFrame, bookings: DataFrame, today: date, idle_days: int = 30
+) -> DataFrame:
     """Each project's last booking and hours this month, and whether it has been idle."""
-    booked = worklogs.groupBy("project_id").agg(
+    booked = bookings.groupBy("project_id").agg(
         *named(
-            last_activity="max(trx_date)",
+            last_activity="max(last_day)",
             seconds=total("time_spent_seconds", f"period = '{period_code(today)}'"),
         )
     )

@@ -34,7 +34,9 @@ def timesheet_dashboard(
     return people.timesheet_overview(Models.over(spark, data_dir, today).missing_effort, selections)
 
 
-def missing_effort_by_week(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def missing_effort_by_week(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Each person's missing effort per month, laid out by week of the month."""
     return people.missing_by_week(Models.over(spark, data_dir, today).missing_effort)
 
@@ -47,13 +49,17 @@ def effort_dashboard(
     return effort.effort_overview(models.distributed_efforts_2026, models.stage_projects, selection)
 
 
-def project_financial_summary(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def project_financial_summary(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Each project's 2026 effort by cost class and sourcing, with the twenty largest ranked."""
     models = Models.over(spark, data_dir, today)
     return effort.project_totals(models.distributed_efforts_2026, models.stage_projects)
 
 
-def distribution_detail(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def distribution_detail(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """The 500 newest and largest rows of the 2026 distribution, with each step's amount."""
     models = Models.over(spark, data_dir, today)
     return effort.largest_recent_rows(models.distributed_efforts_2026, models.stage_projects)
@@ -79,7 +85,9 @@ def project_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user with their team, managers, sourcing, status and hours."""
     models = Models.over(spark, data_dir)
-    return people.directory(models.stage_users, staff_forms(models.source("hr_records")), models.dim_users)
+    return people.directory(
+        models.stage_users, staff_forms(models.source("hr_records")), models.dim_users
+    )
 
 
 def portfolio_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +100,9 @@ def home_kpi_tiles(spark: SparkSession, data_dir: str, today: date = REPORTING_D
     """The four headline figures: projects, open issues, this month's effort and the last load."""
     models = Models.over(spark, data_dir, today)
     this_month = models.worklogs(since=today.replace(day=1))
-    return portfolio.headline_figures(models.raw_projects, models.work_issues, this_month, models.source("worklogs"))
+    return portfolio.headline_figures(
+        models.raw_projects, models.work_issues, this_month, models.source("worklogs")
+    )
 
 
 def export_worklog_analysis(
@@ -100,26 +110,36 @@ def export_worklog_analysis(
 ) -> DataFrame:
     """Exports the worklog analysis dataset as CSV files and returns what reads back from them."""
     models = Models.over(spark, data_dir, today)
-    dataset = exports.worklog_analysis(models.worklogs(*exports.WORKLOG_CONTEXT), models.work_issues)
+    dataset = exports.worklog_analysis(
+        models.worklogs(*exports.WORKLOG_CONTEXT), models.work_issues
+    )
     return exports.export_csv(Store(spark, store_dir), "worklog_analysis", dataset).read()
 
 
-def issue_type_inventory(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def issue_type_inventory(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Worklogs and hours per classified issue type."""
     models = Models.over(spark, data_dir, today)
-    return issues.type_inventory(models.worklogs("issue_type"), models.cost_classes)
+    return issues.type_inventory(models.bookings("issue_type"), models.cost_classes)
 
 
-def monthly_backlog_trend(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def monthly_backlog_trend(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Twelve months of issues created and resolved, backlog growth and logged hours."""
     models, since = Models.over(spark, data_dir, today), a_year_before(today)
-    return issues.backlog_trend(models.work_issues, models.worklogs("issue_key", since=since), since)
+    return issues.backlog_trend(
+        models.work_issues, models.bookings("issue_key", since=since), since
+    )
 
 
-def unworked_open_issues(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def unworked_open_issues(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Open issues older than a week on which nobody has logged time."""
     models = Models.over(spark, data_dir, today)
-    return issues.unworked(models.work_issues, models.worklogs("issue_key"), today)
+    return issues.unworked(models.work_issues, models.bookings("issue_key"), today)
 
 
 def stalled_issues_by_assignee(
@@ -127,15 +147,21 @@ def stalled_issues_by_assignee(
 ) -> DataFrame:
     """Per assignee, the issues and story points in progress without a worklog in the last days."""
     models = Models.over(spark, data_dir, today)
-    return issues.stalled_by_assignee(models.work_issues, models.worklogs(since=today - timedelta(days=idle_days)))
+    return issues.stalled_by_assignee(
+        models.work_issues, models.worklogs(since=today - timedelta(days=idle_days))
+    )
 
 
-def unestimated_open_issues(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def unestimated_open_issues(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Open stories and tasks that have no story points."""
     return issues.unestimated(Models.over(spark, data_dir).work_issues, today)
 
 
-def oldest_open_issues(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def oldest_open_issues(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """The twenty issues that have been open longest."""
     return issues.longest_open(Models.over(spark, data_dir).work_issues, today)
 
@@ -145,13 +171,19 @@ def epic_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.progress(Models.over(spark, data_dir).issues_with_epic)
 
 
-def weekly_workload(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY, weeks: int = 12) -> DataFrame:
+def weekly_workload(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY, weeks: int = 12
+) -> DataFrame:
     """Hours per person and week over the last weeks."""
     models = Models.over(spark, data_dir, today)
-    return people.hours_per_week(models.worklogs(since=today - timedelta(weeks=weeks)), models.raw_accounts)
+    return people.hours_per_week(
+        models.worklogs(since=today - timedelta(weeks=weeks)), models.raw_accounts
+    )
 
 
-def monthly_workload_bands(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def monthly_workload_bands(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """Who is over- or under-allocated this month, and the ten busiest people."""
     models = Models.over(spark, data_dir, today)
     return people.workload_bands(models.worklogs(since=today.replace(day=1)), models.raw_accounts)
@@ -160,7 +192,7 @@ def monthly_workload_bands(spark: SparkSession, data_dir: str, today: date = REP
 def project_activity(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Each project's hours this month and last booking, flagging those idle for 30 days."""
     models = Models.over(spark, data_dir, today)
-    return portfolio.recent_activity(models.raw_projects, models.worklogs("project_id"), today)
+    return portfolio.recent_activity(models.raw_projects, models.bookings("project_id"), today)
 
 
 def project_velocity(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:

@@ -10,7 +10,9 @@ from effortbook.plans.models import Models
 MAX_ANSWER_ROWS = 100
 
 # Parts of a query that run arbitrary code: calls into the JVM, and scripts as transformations.
-_RUNS_CODE = re.compile(r"\b(?:(?:try_)?reflect|java_method)`?\s*\(|\busing\s*r?['\"]", re.IGNORECASE)
+_RUNS_CODE = re.compile(
+    r"\b(?:(?:try_)?reflect|java_method)`?\s*\(|\busing\s*r?['\"]", re.IGNORECASE
+)
 
 
 def answer(models: Models, question: str, max_rows: int = MAX_ANSWER_ROWS) -> DataFrame:
@@ -29,6 +31,9 @@ def answer(models: Models, question: str, max_rows: int = MAX_ANSWER_ROWS) -> Da
     definitions = [f"{name} AS (SELECT * FROM {{{name}}})" for name in tables]
     scope = f"WITH {', '.join(definitions)}" if tables else ""
     try:
-        return models.spark.sql(f"SELECT * FROM ({scope} SELECT * FROM (\n{body}\n))", **tables).limit(max_rows)
+        return (
+            models.spark.sql(f"SELECT * FROM ({scope} SELECT * FROM (\n{body}\n))", **tables)
+            .limit(max_rows)
+        )
     except ParseException as error:
         raise ValueError(f"A question must be one SELECT statement: {error}") from error

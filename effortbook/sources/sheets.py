@@ -17,7 +17,9 @@ def sheet_months(lines: DataFrame, sheet: str) -> DataFrame:
     """Twelve rows per line of a sheet, empty months included, with a column per measure."""
     measures = SHEET_CELLS[sheet]
     cells = ", ".join(
-        ", ".join([str(number), *(without_nan(cell.format(month=month)) for cell in measures.values())])
+        ", ".join(
+            [str(number), *(without_nan(cell.format(month=month)) for cell in measures.values())]
+        )
         for number, month in enumerate(MONTHS, start=1)
     )
     return (

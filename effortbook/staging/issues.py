@@ -74,7 +74,9 @@ def _with_ancestors(issues: DataFrame, epic_columns: list[str]) -> DataFrame:
 
     Every level looks up the same struct, so that Spark builds the index of parents only once.
     """
-    as_epic = f"IF({one_of('lower(issue_type)', EPIC_TYPES)}, struct({', '.join(epic_columns)}), NULL)"
+    as_epic = (
+        f"IF({one_of('lower(issue_type)', EPIC_TYPES)}, struct({', '.join(epic_columns)}), NULL)"
+    )
     parents = by_key(issues, f"struct(issue_id, parent_key, {as_epic} AS epic) AS node")
     levels = [f"level{level}" for level in range(1, HIERARCHY_LEVELS + 1)]
     next_key = "parent_key"

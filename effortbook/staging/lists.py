@@ -54,7 +54,10 @@ def risk_register(list_items: DataFrame) -> DataFrame:
     is_risk = "list_name = 'project_risks'"
     related = (
         items.where("list_name != 'project_inventory'")
-        .select("list_name", *named(title=field("Title"), status=field("RiskStatus"), team=field("Team")))
+        .select(
+            "list_name",
+            *named(title=field("Title"), status=field("RiskStatus"), team=field("Team")),
+        )
         .groupBy("title")
         .agg(
             *named(
@@ -66,7 +69,9 @@ def risk_register(list_items: DataFrame) -> DataFrame:
         )
     )
     return lookup(
-        inventory, related, {"project_code": "title"}, ["risks", "open_risks", "team", "in_registry"]
+        inventory, related, {"project_code": "title"}, [
+            "risks", "open_risks", "team", "in_registry",
+        ]
     ).fillna({"risks": 0, "open_risks": 0, "in_registry": False})
 
 

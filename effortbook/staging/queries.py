@@ -36,7 +36,9 @@ def stage_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_hierarchy(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Five levels of ancestors and the nearest epic of every work issue, as stored."""
-    return Store(spark, store_dir).save("issue_hierarchy", Models.over(spark, data_dir).issue_hierarchy)
+    return Store(spark, store_dir).save(
+        "issue_hierarchy", Models.over(spark, data_dir).issue_hierarchy
+    )
 
 
 def project_risk_register(spark: SparkSession, data_dir: str) -> DataFrame:

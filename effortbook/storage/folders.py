@@ -43,13 +43,19 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def make_temporary_child(self, prefix: str) -> str:
-        """The path of a new, empty folder that is removed when this application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        child = self._child(name)
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return f"{self.path}/{name}"
-
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new, empty folder under `parent` that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/effortbook-{uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Deletes the folder and what was written into it."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

@@ -1,7 +1,7 @@
 """Merging rows into a stored table by key.
 
-In a partitioned table only the partitions that gain or lose a row are rewritten; of the others
-only the key columns are read.
+Only the partitions in which a row is replaced or deleted are rewritten. Rows that are new to any
+other partition are added beside its files.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from effortbook.functions.sql import identifier
 from effortbook.operators.frames import stack
-from effortbook.storage.scratch import materialize_observing
+from effortbook.storage.scratch import Scratch
 from effortbook.storage.tables import Table
 
 
@@ -84,27 +84,34 @@ def _apply(
 ) -> None:
     """Applies changes: `_leaves` marks a stored row's partition, `_arrives` a row to add."""
     version = table.version()
-    changes, markers = materialize_observing(
-        changes,
-        losing="collect_set(_leaves)",
-        gaining=f"collect_set(IF(_arrives, {_partition_marker(version.partition_by)}, NULL))",
+    columns = set(changes.columns) - {"_leaves", "_arrives"}
+    drops_columns = mode is SchemaChange.SYNC and not columns >= set(version.columns)
+    changes_definition = (
+        drops_columns
+        or not columns <= set(version.columns)
+        or version.properties | properties != version.properties
     )
-    touched = {marker["value"] for marker in markers["losing"] + markers["gaining"]}
-    arrivals = changes.where("_arrives").drop("_leaves", "_arrives")
-    adds_columns = not set(arrivals.columns) <= set(version.columns)
-    drops_columns = mode is SchemaChange.SYNC and not set(version.columns) <= set(arrivals.columns)
-    sets_properties = any(version.properties.get(name) != value for name, value in properties.items())
-    if not (touched or adds_columns or drops_columns or sets_properties):
-        return
-    if version.partition_by and not drops_columns:
-        merged = _merged(table.read(touched), changes, arrivals, keys, mode)
-        table.replace_partitions(merged, touched, **properties)
-    else:
-        table.replace(_merged(table.read(), changes, arrivals, keys, mode), **properties)
+    with Scratch(table.spark) as scratch:
+        changes, found = scratch.materialize_observing(
+            changes, rows="count(*)", losing="collect_set(_leaves)"
+        )
+        if not (found["rows"] or changes_definition):
+            return
+        arrivals = changes.where("_arrives").drop("_leaves", "_arrives")
+        losing = {marker["value"] for marker in found["losing"]}
+        if drops_columns:
+            table.replace(_merged(table.read(), changes, arrivals, keys, mode), **properties)
+        else:
+            merged = _merged(table.read(losing), changes, arrivals, keys, mode)
+            table.replace_partitions(merged, losing, **properties)
 
 
 def _merged(
-    stored: DataFrame, changed: DataFrame, arrivals: DataFrame, keys: Sequence[str], mode: SchemaChange
+    stored: DataFrame,
+    changed: DataFrame,
+    arrivals: DataFrame,
+    keys: Sequence[str],
+    mode: SchemaChange,
 ) -> DataFrame:
     untouched = stored.join(changed.select(*keys), list(keys), "left_anti")
     columns = arrivals.columns if mode is SchemaChange.SYNC else stored.columns + arrivals.columns

@@ -2,36 +2,68 @@
 
 import json
 import tempfile
+from collections.abc import Callable
+from itertools import count
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from effortbook.functions.sql import named, record
-from effortbook.storage.folders import Folder
+from effortbook.storage.folders import TemporaryFolder
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that every executor can reach and that lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).make_temporary_child("effortbook")
+class Scratch(TemporaryFolder):
+    """A folder for intermediate rows that every executor can reach.
+
+    It lasts as long as the application, or only for a `with` block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, _shared_folder(spark))
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self.remove()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Computes `rows` once and reads them back from this folder.
+
+        The copy survives the loss of executors and cuts the lineage. As Parquet it is compressed,
+        is read column by column, and tells Spark its true size for choosing a join strategy.
+        """
+        path = f"{self.path}/{uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def materialize_observing(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+        """Like `materialize`, and computes a few small aggregates of the rows in the same pass."""
+        observation = Observation()
+        summary = f"to_json({record(**aggregates)}, map('ignoreNullFields', 'false'))"
+        stored = self.materialize(rows.observe(observation, *named(summary=summary)))
+        return stored, json.loads(observation.get["summary"])
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Computes `rows` once and reads them back from shared storage.
+    """`rows`, computed once and kept in scratch space until the application ends."""
+    return Scratch(rows.sparkSession).materialize(rows)
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], go_on: str) -> DataFrame:
+    """Applies `step` to the state and the number of earlier passes while any row meets `go_on`.
 
-    The copy survives the loss of executors and cuts the lineage. As Parquet it is compressed, is
-    read column by column, and tells Spark its true size when it chooses a join strategy.
+    Each pass is stored, and removed once the next one is.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_observing(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and computes a few small aggregates of the rows in the same pass."""
-    observation = Observation()
-    summary = f"to_json({record(**aggregates)}, map('ignoreNullFields', 'false'))"
-    stored = materialize(rows.observe(observation, *named(summary=summary)))
-    return stored, json.loads(observation.get["summary"])
+    previous = None
+    for passes in count():
+        scratch = Scratch(state.sparkSession)
+        state, found = scratch.materialize_observing(step(state, passes), go_on=f"any({go_on})")
+        if previous:
+            previous.remove()
+        if not found["go_on"]:
+            return state
+        previous = scratch
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -22,9 +22,9 @@ from pyspark.sql.types import StructType
 from effortbook.functions.sql import identifier
 from effortbook.storage.folders import Folder
 from effortbook.storage.formats import PARQUET, FileFormat
-from effortbook.storage.scratch import scratch_folder
+from effortbook.storage.scratch import Scratch
 
-# Values of the partition column as text; None stands for null.
+# Values of the partition column as text. None stands for null, or for an unpartitioned table.
 Partitions = Collection[str | None]
 
 _WRITE_PREFIX = "write_id=w"
@@ -152,7 +152,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = str(path).rstrip("/") if path else scratch_folder(spark)
+        self.path = str(path).rstrip("/") if path else Scratch(spark).path
 
     def table(
         self, name: str, partition_by: str | None = None, file_format: FileFormat = PARQUET
@@ -168,5 +168,6 @@ class Store:
 
 
 def _partition_of(folder: str) -> str | None:
-    value = unquote(folder.rpartition("=")[2])
-    return None if value == _NULL_PARTITION else value
+    _, _, partition = folder.partition("/")
+    value = unquote(partition.partition("=")[2])
+    return None if value in ("", _NULL_PARTITION) else value

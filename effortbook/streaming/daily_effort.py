@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from effortbook.functions.dates import days_between, period_of, utc_day
 from effortbook.functions.numbers import person_days, totals
 from effortbook.functions.sql import named
-from effortbook.operators.frames import stack
 from effortbook.operators.joins import matched, unmatched
 from effortbook.operators.latest import first_rows
-from effortbook.storage.scratch import materialize_observing
-from effortbook.storage.tables import Store, Table
+from effortbook.storage.scratch import Scratch
+from effortbook.storage.tables import Store
 from effortbook.streaming.runner import lacks_batch, start
+from effortbook.threads import concurrently
 
 LATENESS_DAYS = 30
 
@@ -27,18 +27,22 @@ ARCHIVE_TABLE = "daily_effort_archive"
 
 
 def track_daily_effort(
-    deliveries: DataFrame, store: Store, every: str | None = None, lateness_days: int = LATENESS_DAYS
+    deliveries: DataFrame,
+    store: Store,
+    every: str | None = None,
+    lateness_days: int = LATENESS_DAYS,
 ) -> StreamingQuery:
     """Keeps the daily totals up to date with the deliveries that come within the lateness limit."""
-    timely = deliveries.where(
-        f"{days_between('started', 'loaded_at')} BETWEEN 0 AND {lateness_days}"
-    ).select(
+    lateness = days_between("started", "loaded_at")
+    timely = deliveries.where(f"{lateness} BETWEEN 0 AND {lateness_days}").select(
         "worklog_id", "loaded_at", "author_id",
         *named(work_day=utc_day("started"), seconds="coalesce(time_spent_seconds, 0)"),
     )
 
     def write(tables: Store, batch: DataFrame, batch_id: int) -> None:
-        count_batch(tables, batch, batch_id, lateness_days)
+        if lacks_batch(tables.table(OPEN_TABLE), batch_id):
+            with Scratch(tables.spark) as scratch:
+                _count_batch(tables, scratch, batch, batch_id, lateness_days)
 
     return start(timely, store, "track_daily_effort", write, every)
 
@@ -50,56 +54,65 @@ def daily_totals(store: Store) -> DataFrame:
     )
 
 
-def count_batch(store: Store, batch: DataFrame, batch_id: int, lateness_days: int) -> None:
+def _count_batch(
+    store: Store, scratch: Scratch, batch: DataFrame, batch_id: int, lateness_days: int
+) -> None:
     """Counts a batch of timely deliveries.
 
-    The totals are written first and the working state last, each marked with the batch, so a
-    replay after a stop does exactly the writes that are left.
+    Every write is marked with the batch and the working state is written last, so a replay after
+    a stop does exactly the writes that are left.
     """
-    state, archive = store.table(OPEN_TABLE), store.table(ARCHIVE_TABLE)
-    if not lacks_batch(state, batch_id):
-        return
-    arrivals, seen = materialize_observing(
+    arrivals, seen = scratch.materialize_observing(
         _latest_entries(batch),
         least_id="min(worklog_id)",
         first_open_day=f"string(date_sub({utc_day('max(loaded_at)')}, {lateness_days}))",
     )
-    held = state.read() if state.exists() else arrivals.where("false")
-    archived_through = archive.properties().get("greatest_id")
-    if None not in (archived_through, seen["least_id"]) and seen["least_id"] <= archived_through:
-        strays = unmatched(arrivals.where(f"worklog_id <= {archived_through}"), held, "worklog_id")
-        candidates = archive.read().where(f"worklog_id >= {seen['least_id']}")
-        held = held.unionByName(_latest_entries(matched(candidates, strays, "worklog_id")))
-
-    is_closed = f"work_day < DATE '{seen['first_open_day']}'" if seen["first_open_day"] else "false"
-    entries, found = materialize_observing(
-        _with_weights(held, arrivals),
+    first_open_day = seen["first_open_day"]
+    is_closed = f"work_day < DATE '{first_open_day}'" if first_open_day else "false"
+    entries, found = scratch.materialize_observing(
+        _with_weights(_counted_before(store, arrivals, seen["least_id"]), arrivals),
         periods=f"collect_set(IF(weight != 0, {period_of('work_day')}, NULL))",
         greatest_closed_id=f"max(IF(counts AND {is_closed}, worklog_id, NULL))",
     )
-    _add_to_totals(store.table(TOTALS_TABLE, "period"), entries, found["periods"], batch_id)
     counted = entries.where("counts").select(*batch.columns)
-    if lacks_batch(archive, batch_id):
-        ids = [value for value in (archived_through, found["greatest_closed_id"]) if value is not None]
-        archive.append(counted.where(is_closed), batch_id=batch_id, greatest_id=max(ids, default=None))
-    state.replace(counted.where(f"NOT {is_closed}"), batch_id=batch_id)
+    concurrently(
+        store.spark,
+        lambda: _add_to_totals(store, entries, found["periods"], batch_id),
+        lambda: _archive(store, counted.where(is_closed), found["greatest_closed_id"], batch_id),
+    )
+    store.table(OPEN_TABLE).replace(counted.where(f"NOT {is_closed}"), batch_id=batch_id)
 
 
 def _latest_entries(entries: DataFrame) -> DataFrame:
     return first_rows(entries, ["worklog_id"], "loaded_at DESC")
 
 
+def _counted_before(store: Store, arrivals: DataFrame, least_id: int | None) -> DataFrame:
+    """The working state, and the archived entries of any arrivals that it does not hold."""
+    state, archive = store.table(OPEN_TABLE), store.table(ARCHIVE_TABLE)
+    held = state.read() if state.exists() else arrivals.where("false")
+    greatest_archived = archive.properties().get("greatest_id")
+    if least_id is None or greatest_archived is None or least_id > greatest_archived:
+        return held
+    overlap = f"worklog_id BETWEEN {least_id} AND {greatest_archived}"
+    strays = unmatched(arrivals.where(overlap), held, "worklog_id")
+    archived = matched(archive.read().where(overlap), strays, "worklog_id")
+    return held.unionByName(_latest_entries(archived))
+
+
 def _with_weights(held: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Old and new entries, with whether each `counts` now and what that adds: 1, 0 or -1."""
     rank = "row_number() OVER (PARTITION BY worklog_id ORDER BY loaded_at DESC, counted DESC)"
     return (
-        stack([held.selectExpr("*", "true AS counted"), arrivals.selectExpr("*", "false AS counted")])
+        held.selectExpr("*", "true AS counted")
+        .unionByName(arrivals.selectExpr("*", "false AS counted"))
         .selectExpr("*", f"{rank} = 1 AS counts")
         .selectExpr("*", "bigint(counts) - bigint(counted) AS weight")
     )
 
 
-def _add_to_totals(table: Table, entries: DataFrame, periods: list[str], batch_id: int) -> None:
+def _add_to_totals(store: Store, entries: DataFrame, periods: list[str], batch_id: int) -> None:
+    table = store.table(TOTALS_TABLE, partition_by="period")
     if not lacks_batch(table, batch_id):
         return
     changes = entries.where("weight != 0").select(
@@ -107,5 +120,16 @@ def _add_to_totals(table: Table, entries: DataFrame, periods: list[str], batch_i
         *named(period=period_of("work_day"), worklogs="weight", seconds="weight * seconds"),
     )
     rows = changes.unionByName(table.read(periods)) if table.exists() else changes
-    days = rows.groupBy("author_id", "work_day", "period").agg(*named(**totals("worklogs", "seconds")))
-    table.replace_partitions(days.where("worklogs > 0"), periods, batch_id=batch_id)
+    days = (
+        rows.groupBy("author_id", "work_day", "period")
+        .agg(*named(**totals("worklogs", "seconds")))
+        .where("worklogs > 0")
+    )
+    table.replace_partitions(days, periods, batch_id=batch_id)
+
+
+def _archive(store: Store, closed: DataFrame, greatest_id: int | None, batch_id: int) -> None:
+    archive = store.table(ARCHIVE_TABLE)
+    if lacks_batch(archive, batch_id):
+        ids = {archive.properties().get("greatest_id"), greatest_id} - {None}
+        archive.append(closed, batch_id=batch_id, greatest_id=max(ids, default=None))

@@ -19,12 +19,16 @@ QUARANTINE_TABLE = "quarantined_worklogs"
 CHANGE_FEED_TABLE = "worklog_versions"
 
 
-def upsert_worklogs(deliveries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def upsert_worklogs(
+    deliveries: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keeps the raw worklog table current. Only a later delivery replaces a row, so neither the
     order of the batches nor a replay makes a difference."""
 
     def write(tables: Store, batch: DataFrame, _batch_id: int) -> None:
-        upsert(raw_table(tables, "worklogs"), current("worklogs", batch), ["worklog_id"], "loaded_at")
+        upsert(
+            raw_table(tables, "worklogs"), current("worklogs", batch), ["worklog_id"], "loaded_at"
+        )
 
     return start(deliveries, store, "upsert_worklogs", write, every)
 
@@ -37,7 +41,9 @@ def quarantine_late_worklogs(
         deliveries.selectExpr("*", f"{utc_period('started')} AS period")
         # There is one period per month.
         .join(F.broadcast(accounting_periods), "period", "left")
-        .select("*", *named(is_late=flag("is_locked AND (lock_date IS NULL OR lock_date < loaded_at)")))
+        .select(
+            "*", *named(is_late=flag("is_locked AND (lock_date IS NULL OR lock_date < loaded_at)"))
+        )
         .drop("is_locked", "lock_date")
     )
 
@@ -82,7 +88,9 @@ def publish_change_feed(
     """
     recent = deliveries.where(f"{days_between('updated', 'loaded_at')} <= {lookback_days}")
     # A version stamped in the future must not move the watermark past versions still to come.
-    clocked = recent.where("updated <= loaded_at").withWatermark("updated", f"{lookback_days} days 1 hour")
+    clocked = recent.where("updated <= loaded_at").withWatermark(
+        "updated", f"{lookback_days} days 1 hour"
+    )
     carried = ["issue_id", "started", "time_spent_seconds"]
     new_versions = (
         clocked.unionByName(recent.where("updated > loaded_at"))

@@ -15,19 +15,25 @@ PREVIEW_ROWS = 50
 def store_sheets(store: Store, name: str, sheets: DataFrame) -> DataFrame:
     """Stores parsed sheets as the table `name`, and why any were rejected as `name`_rejected."""
     stored = store.save(name, sheets)
-    rejected = stored.where("rejection IS NOT NULL").select("upload_id", "sheet_number", "rejection")
+    rejected = stored.where("rejection IS NOT NULL").select(
+        "upload_id", "sheet_number", "rejection"
+    )
     store.save(f"{name}_rejected", rejected)
     return stored
 
 
 def sheet_as_table(sheets: DataFrame, upload_id: int, sheet_number: int = 1) -> DataFrame:
     """One parsed sheet as a table of text columns. Repeated column names are numbered."""
-    sheet = sheets.where((F.col("upload_id") == upload_id) & (F.col("sheet_number") == sheet_number))
+    sheet = sheets.where(
+        (F.col("upload_id") == upload_id) & (F.col("sheet_number") == sheet_number)
+    )
     header = sheet.select("columns", "rejection").first()
     if header is None:
         raise LookupError(f"Upload {upload_id} has no sheet {sheet_number}")
     if header.rejection:
-        raise ValueError(f"Sheet {sheet_number} of upload {upload_id} was rejected: {header.rejection}")
+        raise ValueError(
+            f"Sheet {sheet_number} of upload {upload_id} was rejected: {header.rejection}"
+        )
     cells = {}
     for index, name in enumerate(header.columns):
         # A cleaned name never has two underscores in a row, so the numbered name is free.

@@ -61,7 +61,9 @@ def parse_csv_uploads(uploads: DataFrame) -> DataFrame:
     lines = keep("regexp_extract_all(content, line_pattern, 0)", lambda line: f"{line} != ''")
     fields = let(
         "(field_pattern)",
-        lambda regex: each(lines, lambda line: f"regexp_extract_all(concat(delimiter, {line}), {regex}, 1)"),
+        lambda regex: each(
+            lines, lambda line: f"regexp_extract_all(concat(delimiter, {line}), {regex}, 1)"
+        ),
     )
     # An unclosed quote swallows the rest of the file, so only the very last field can have one.
     unclosed = literal(rf'\A"{_QUOTED_TEXT}\z')
@@ -95,7 +97,9 @@ def parse_json_uploads(uploads: DataFrame) -> DataFrame:
         return f"exists(objects, object -> coalesce(left(object[{name}], 1) IN ('{{', '['), false))"
 
     def cell(json: str) -> str:
-        return let(json_text.as_text(json), lambda text: f"IF({text} = '{NOT_A_NUMBER}', NULL, {text})")
+        return let(
+            json_text.as_text(json), lambda text: f"IF({text} = '{NOT_A_NUMBER}', NULL, {text})"
+        )
 
     document = json_text.well_formed("get(sheets, 0).content")
     objects = each(f"coalesce({json_text.elements('document')}, array(document))", cells)
@@ -103,7 +107,9 @@ def parse_json_uploads(uploads: DataFrame) -> DataFrame:
     return (
         uploads.where(f"{FILE_TYPE} = 'json'")
         .selectExpr("upload_id", f"explode(array({document})) AS document")
-        .selectExpr("upload_id", "document IS NULL AS is_malformed", f"explode(array({objects})) AS objects")
+        .selectExpr(
+            "upload_id", "document IS NULL AS is_malformed", f"explode(array({objects})) AS objects"
+        )
         .selectExpr("*", f"explode(array({columns})) AS columns")
         .select(
             "upload_id",
@@ -115,7 +121,9 @@ def parse_json_uploads(uploads: DataFrame) -> DataFrame:
                          WHEN columns IS NULL THEN 'neither an object nor an array of objects' END""",
                 columns="columns",
                 json_columns=each("columns", is_nested),
-                records=each("objects", lambda row: each("columns", lambda name: cell(f"{row}[{name}]"))),
+                records=each(
+                    "objects", lambda row: each("columns", lambda name: cell(f"{row}[{name}]"))
+                ),
             ),
         )
     )
@@ -126,7 +134,9 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
     identity = ["upload_id", "sheet_number", "table_suffix"]
     return (
         sheets.where("rejection IS NULL")
-        .selectExpr(*identity, "columns", "json_columns", "posexplode(records) AS (row_index, cells)")
+        .selectExpr(
+            *identity, "columns", "json_columns", "posexplode(records) AS (row_index, cells)"
+        )
         .selectExpr("*", "posexplode(columns) AS (column_index, column_name)")
         .selectExpr(
             *identity,

@@ -19,11 +19,15 @@ def upload_csv_files(spark: SparkSession, data_dir: str, store_dir: str | None =
     )
 
 
-def upload_json_files(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def upload_json_files(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Every cell of the uploaded JSON files, with nested values kept as JSON text."""
     uploads = spread(DeliveryFolder(spark, data_dir).read("uploads"), "upload_id")
     sheets = store_sheets(Store(spark, store_dir), "json_sheets", parse_json_uploads(uploads))
-    return sheet_cells(sheets).select("upload_id", "record_number", "column_name", "cell_value", "is_json_column")
+    return sheet_cells(sheets).select(
+        "upload_id", "record_number", "column_name", "cell_value", "is_json_column"
+    )
 
 
 def upload_versions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -16,13 +16,17 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Asserts equal columns, types and rows, in any row order and up to floating-point noise."""
-    actual, expected = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected))
+    actual, expected = (
+        rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected)
+    )
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     actual, expected = _sorted(actual), _sorted(expected)

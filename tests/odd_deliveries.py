@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from effortbook.sources.flatten import flatten
 from effortbook.sources.schemas import MONTHS, SCHEMAS, SHEET_CELLS
 
-PROJECT_KEYS = ["DESK", "ESC", "OPS", "OPS", "INF", "SEC", "APP", "AA", "AA", "BB", "CC", "DD", None]
-ISSUE_KEYS = [f"{key}-{number}" for key in ("ADM", "OPS", "AA") for number in range(1, 30)] + ["LOOSE"]
+PROJECT_KEYS = [
+    "DESK", "ESC", "OPS", "OPS", "INF", "SEC", "APP", "AA", "AA", "BB", "CC", "DD", None,
+]
+ISSUE_KEYS = [
+    f"{key}-{number}" for key in ("ADM", "OPS", "AA") for number in range(1, 30)
+] + ["LOOSE"]
 ISSUE_TYPES = [
     "Story", "story", "Task", "Bug", "Epic", "EPIK", "Budget", "Day Off", "User Support",
     "Operation & L1 Support", "Second Level Support (L2)", "Çalışan",
@@ -62,7 +66,9 @@ def deliveries(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return flatten(name, payloads(spark, name, rows))
 
 
-def worklog(worklog_id: int, loaded: str, started: str | None = None, seconds=3600, **others) -> dict:
+def worklog(
+    worklog_id: int, loaded: str, started: str | None = None, seconds=3600, **others
+) -> dict:
     """One delivery of a worklog."""
     return {
         "worklog_id": worklog_id,
@@ -78,7 +84,9 @@ def worklog(worklog_id: int, loaded: str, started: str | None = None, seconds=36
 def issue(issue_id: int, loaded: str = "2026-01-10", **others) -> dict:
     """One delivery of an issue."""
     times = dict.fromkeys(["loaded_at", "created", "updated"], instant(loaded))
-    return {"issue_id": issue_id, "issue_key": f"AA-{issue_id}", "issue_type": "Task", **times, **others}
+    return {
+        "issue_id": issue_id, "issue_key": f"AA-{issue_id}", "issue_type": "Task", **times, **others
+    }
 
 
 def write_deliveries(folder: Path, **tables: list[dict]) -> str:
@@ -120,7 +128,9 @@ class _OddRows(Random):
         return self.maybe({"account_id": self.pick("abcdez"), "display_name": self.pick(NAMES)})
 
     def document(self, fields: dict):
-        text = _compact({key: self.choice(values) for key, values in fields.items() if self.random() < 0.8})
+        text = _compact(
+            {key: self.choice(values) for key, values in fields.items() if self.random() < 0.8}
+        )
         return self.pick([text] * 12 + [text[:-1], f"{text} x", "[1]", "", "null"])
 
     def delivered(self, column: str, ids, make) -> list[dict]:
@@ -141,7 +151,9 @@ class _OddRows(Random):
                 "author": self.person(),
                 "update_author": self.person(),
                 "started": self.pick([self.time(), loaded_at - lag]),
-                "time_spent_seconds": self.pick([0, 18, -18, 900, -3600, 3600, 14400, 28799, 28800, 10**6]),
+                "time_spent_seconds": self.pick(
+                    [0, 18, -18, 900, -3600, 3600, 14400, 28799, 28800, 10**6]
+                ),
                 "created": self.time(),
                 "updated": self.choice([loaded_at - lag, instant("2026-05-25"), self.time()]),
             }
@@ -152,11 +164,17 @@ class _OddRows(Random):
         def link():
             key = self.choice(ISSUE_KEYS)
             ends = self.choice([(key, None), (None, key), (key, "AA-1"), (None, None)])
-            link_type = self.pick(["Blocks", "Blocks", "Blocks", "Relates", "Duplicate", "Bütçe", "Bütçe"])
+            link_type = self.pick(
+                ["Blocks", "Blocks", "Blocks", "Relates", "Duplicate", "Bütçe", "Bütçe"]
+            )
             return dict(zip(["link_type", "outward_key", "inward_key"], [link_type, *ends]))
 
         def make(*_):
-            paragraph = {"content": [{"text": self.pick([" a ", 'q"\\', ""])}, {"text": self.choice(["ü", 7])}]}
+            paragraph = {
+                "content": [
+                    {"text": self.pick([" a ", 'q"\\', ""])}, {"text": self.choice(["ü", 7])},
+                ]
+            }
             content = [[paragraph], [paragraph, {}, paragraph, paragraph], ["loose", paragraph], []]
             return {
                 "issue_key": self.choice(ISSUE_KEYS + [f"NEW-{self.randrange(9)}"] * 15),
@@ -181,17 +199,24 @@ class _OddRows(Random):
                 "labels": self.some(lambda: self.choice(["ui", " [x] ", '"', ""]), 3),
                 "custom_fields": self.document({
                     "customfield_10000": ["{}", {"name": "hidden"}],
-                    "customfield_10020": [[], [{"id": 1, "name": "S1"}, {"id": 2.25}, None], ["x"], " NULL "],
+                    "customfield_10020": [
+                        [], [{"id": 1, "name": "S1"}, {"id": 2.25}, None], ["x"], " NULL ",
+                    ],
                     "customfield_10037": [3, 2.5, "8", "?", None, -1, [5]],
                     "customfield_10100": [{"content": self.choice(content)}, "plain"],
                     "customfield_10126": [[{"accountId": "a"}, {"accountId": ""}], {"name": "one"}],
                     "customfield_10129": [[{"id": "7", "value": "P"}], "[]"],
                     "customfield_10306": [{"value": "R"}, {"id": "1"}, '{"value":"text"}'],
-                    "customfield_9": [{"name": None, "displayName": "D"}, {"k": [1, {}]}, True, [1]],
+                    "customfield_9": [
+                        {"name": None, "displayName": "D"}, {"k": [1, {}]}, True, [1],
+                    ],
                 }),
                 "links": self.some(link, 4),
                 "subtasks": self.some(
-                    lambda: {"subtask_key": self.pick(ISSUE_KEYS), "status_name": self.pick(["Done", "Open"])}, 3
+                    lambda: {
+                        "subtask_key": self.pick(ISSUE_KEYS),
+                        "status_name": self.pick(["Done", "Open"]),
+                    }, 3
                 ),
                 "budget": self.maybe({
                     "person_days": self.pick([0.0, 2.5, 40.0, float("nan")]),
@@ -214,8 +239,14 @@ class _OddRows(Random):
             "pp-Customer": ["Acme", "Birch"],
             "PP-Product": ["ignored"],
             None: ["no key"],
-            **{f"pp-{pool} Distribution Effort": receives for pool in ("L1", "ITOPS", "Application Management")},
-            **{f"pp-Subject to {pool} Distribution": subject for pool in ("L1", "ITOPS", "App Management")},
+            **{
+                f"pp-{pool} Distribution Effort": receives
+                for pool in ("L1", "ITOPS", "Application Management")
+            },
+            **{
+                f"pp-Subject to {pool} Distribution": subject
+                for pool in ("L1", "ITOPS", "App Management")
+            },
         }
 
         def make(project_id, _):
@@ -223,9 +254,14 @@ class _OddRows(Random):
             return {
                 "project_key": PROJECT_KEYS[project_id],
                 "project_name": self.pick(NAMES),
-                "category": self.pick(["Customer", "Customer", "Product", "Maintenance & CRs", "Board"]),
+                "category": self.pick(
+                    ["Customer", "Customer", "Product", "Maintenance & CRs", "Board"]
+                ),
                 "properties": self.maybe(
-                    [self.maybe({"prop_key": key, "prop_value": self.pick(values[key])}) for key in keys]
+                    [
+                        self.maybe({"prop_key": key, "prop_value": self.pick(values[key])})
+                        for key in keys
+                    ]
                 ),
             }
 
@@ -233,7 +269,11 @@ class _OddRows(Random):
 
     def accounts(self):
         def make(*_):
-            return {"display_name": self.pick(NAMES), "email": self.pick(EMAILS), "active": self.pick([True, False])}
+            return {
+                "display_name": self.pick(NAMES),
+                "email": self.pick(EMAILS),
+                "active": self.pick([True, False]),
+            }
 
         return self.delivered("account_id", "abcdefg", make)
 
@@ -278,7 +318,12 @@ class _OddRows(Random):
 
     def list_items(self):
         def make(_, loaded_at):
-            people = [{"Email": "a@example.com"}, {"Email": "", "Title": "T"}, {"LookupValue": 4}, {"x": 1}]
+            people = [
+                {"Email": "a@example.com"},
+                {"Email": "", "Title": "T"},
+                {"LookupValue": 4},
+                {"x": 1},
+            ]
             fields = {
                 "Title": ["AA", "BB", None],
                 "__etag": [1],
@@ -290,8 +335,14 @@ class _OddRows(Random):
                 "Owner": [*people, people, [], [[1], None]],
                 "Old field" if loaded_at.year < 2026 else "New.`field`": ["x", None],
             }
-            names = ["project_inventory"] * 3 + ["project_risks", "team_map", "project_registry", "../a b"]
-            return {"list_name": self.choice(names), "modified": loaded_at, "item_fields": self.document(fields)}
+            names = ["project_inventory"] * 3 + [
+                "project_risks", "team_map", "project_registry", "../a b",
+            ]
+            return {
+                "list_name": self.choice(names),
+                "modified": loaded_at,
+                "item_fields": self.document(fields),
+            }
 
         return self.delivered("item_id", range(60), make)
 
@@ -299,10 +350,14 @@ class _OddRows(Random):
         def sheet(is_json):
             if is_json:
                 fields = {"A b": [1.5, "nan"], "a-B": [" x ", None], "#": [{"k": [1]}, "{}", ""]}
-                content = self.choice([self.document(fields), f"[{self.document(fields)},{{}}]", "[]"])
+                content = self.choice(
+                    [self.document(fields), f"[{self.document(fields)},{{}}]", "[]"]
+                )
             else:
                 pieces = ["a", " B ", ",", ",", ";", "\n", "\r\n", '"', '"q,""\n"', "nan", "ç"]
-                content = self.choice(["", "\ufeff\n"]) + "Id,;#;x,Né e,\n" + "".join(self.choices(pieces, k=14))
+                content = self.choice(["", "\ufeff\n"]) + "Id,;#;x,Né e,\n" + "".join(
+                    self.choices(pieces, k=14)
+                )
             return {"sheet_name": self.pick(["Q1 (draft)", "!"]), "content": self.maybe(content)}
 
         names = ["a.csv", "b.v2.XLSX", "c.JSON", "c.json", "csv", "d."]
@@ -322,27 +377,39 @@ class _OddRows(Random):
 
     def job_runs(self):
         def run(run_id):
-            start = instant("2026-06-26") + timedelta(minutes=25 * run_id + self.choice([0, 0, 3.5]))
+            start = instant("2026-06-26") + timedelta(
+                minutes=25 * run_id + self.choice([0, 0, 3.5])
+            )
             return {
                 "run_id": run_id,
                 "job_name": self.choice(["often"] * 6 + ["sometimes", f"rare{run_id // 20}"]),
                 "job_kind": self.pick(["worklogs", "daily", "initial", "lists"]),
-                "schedule": self.pick(["@daily", "@hourly", "@weekly", "0 0 * * *", "10 * * * *", "5 4 * * *"]),
-                "status": self.choice(["completed"] * 6 + ["COMPLETED", "FAILED", "Running", "cancelled"]),
+                "schedule": self.pick(
+                    ["@daily", "@hourly", "@weekly", "0 0 * * *", "10 * * * *", "5 4 * * *"]
+                ),
+                "status": self.choice(
+                    ["completed"] * 6 + ["COMPLETED", "FAILED", "Running", "cancelled"]
+                ),
                 "created_at": start,
                 "started_at": self.maybe(start),
-                "completed_at": self.maybe(start + timedelta(minutes=self.choice([-5, 0, 5, 10, 10, 20, 95, 1700]))),
+                "completed_at": self.maybe(
+                    start + timedelta(minutes=self.choice([-5, 0, 5, 10, 10, 20, 95, 1700]))
+                ),
             }
 
         return [run(run_id) for run_id in range(232)]
 
     def issue_types(self):
-        titles = ["STORY", "Story", "Task", "Bug ", "Epic", "User Support", "Operation & L1 Support", None]
+        titles = [
+            "STORY", "Story", "Task", "Bug ", "Epic", "User Support", "Operation & L1 Support", None
+        ]
         return [
             {
                 "type_id": type_id,
                 "title": title,
-                "capex_opex": [None, "Capitalized", "Expensed", "Capitalized", "expensed"][type_id % 5],
+                "capex_opex": [
+                    None, "Capitalized", "Expensed", "Capitalized", "expensed",
+                ][type_id % 5],
                 "type_category": self.pick(["Development", "Support"]),
                 "active": self.pick(["Evet", "YES", "No"]),
             }
@@ -363,7 +430,12 @@ class _OddRows(Random):
     def holidays(self):
         days = {date(2025, 1, 1): 0.0, date(2026, 5, 20): 0.5, date(2026, 5, 31): 1.0}
         return [
-            {"holiday_date": day, "holiday_name": f"Feast {day}", "holiday_type": "Feast", "expected_days": expected}
+            {
+                "holiday_date": day,
+                "holiday_name": f"Feast {day}",
+                "holiday_type": "Feast",
+                "expected_days": expected,
+            }
             for day, expected in days.items()
         ]
 

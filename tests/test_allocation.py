@@ -11,7 +11,12 @@ from tests.odd_deliveries import instant, issue, worklog, write_deliveries
 # Per project id: its key, category, properties and the person-days logged in a month.
 EXAMPLE = {
     1: ("ONE", "Customer", {"Tribe": "North", "L1 Distribution Effort": "Yes"}, 6),
-    2: ("TWO", "Customer", {"Tribe": "North", "L1 Distribution Effort": "yes", "Open.Closed": "closed"}, 2),
+    2: (
+        "TWO",
+        "Customer",
+        {"Tribe": "North", "L1 Distribution Effort": "yes", "Open.Closed": "closed"},
+        2,
+    ),
     3: ("TEAM", "Board", {"Tribe": "North"}, 4),
     4: ("DESK", "Internal", {"Tribe": "South", "Subject to L1 Distribution": "Yes"}, 8),
 }
@@ -27,7 +32,10 @@ def example_dir(tmp_path_factory):
                 "loaded_at": instant("2025-01-01"),
                 "project_key": key,
                 "category": category,
-                "properties": [{"prop_key": f"pp-{name}", "prop_value": value} for name, value in properties.items()],
+                "properties": [
+                    {"prop_key": f"pp-{name}", "prop_value": value}
+                    for name, value in properties.items()
+                ],
             }
             for project_id, (key, category, properties, _) in EXAMPLE.items()
         ],
@@ -37,7 +45,15 @@ def example_dir(tmp_path_factory):
             for first_id, day in [(10, "2025-03-03"), (20, "2025-09-01"), (30, "2026-02-02")]
             for project_id, (*_, days) in EXAMPLE.items()
         ],
-        month_sheets=[{"row_id": 1, "sheet": "adjustment", "sheet_year": 2026, "project_id": 2, "feb_adjusted": 5.0}],
+        month_sheets=[
+            {
+                "row_id": 1,
+                "sheet": "adjustment",
+                "sheet_year": 2026,
+                "project_id": 2,
+                "feb_adjusted": 5.0,
+            }
+        ],
     )
 
 
@@ -64,7 +80,9 @@ def test_the_ratio_method_by_hand(spark, example_dir):
 
 @pytest.mark.parametrize(("targets", "expected"), [("true", [0, 5, 3]), ("false", [6, 2, 0])])
 def test_donors_and_targets_can_be_chosen(spark, example_dir, targets, expected):
-    mart = queries.distributed_efforts_2025(spark, example_dir, donors="project_key = 'ONE'", targets=targets)
+    mart = queries.distributed_efforts_2025(
+        spark, example_dir, donors="project_key = 'ONE'", targets=targets
+    )
     assert rows_of(mart, "project_id", "distributed_adjusted") == list(zip([1, 2, 4], expected))
 
 

@@ -28,7 +28,10 @@ def random_json(random: Random, depth: int) -> str:
     scalars = ["1.50", "-0", "1E+3", "12345678.0", "true", "null", '""', r'"ç\/"', r'"]}\\\",:"']
     if depth == 0 or random.random() < 0.15:
         return random.choice(scalars)
-    parts = [random_json(random, depth - 1), *random.choices(scalars + ["[ ]", "{}"], k=random.randint(0, 2))]
+    parts = [
+        random_json(random, depth - 1),
+        *random.choices(scalars + ["[ ]", "{}"], k=random.randint(0, 2)),
+    ]
     random.shuffle(parts)
     gap = random.choice(["", " ", "\n\t"])
     if random.random() < 0.5:
@@ -40,7 +43,10 @@ def test_parts_of_json_come_back_as_written_at_any_depth(spark):
     random = Random(7)
     lists = [[random_json(random, depth) for _ in range(depth % 4)] for depth in [*range(40)] * 4]
     arrays = [f" [ {' , '.join(parts)}\r\n] " for parts in lists]
-    objects = ["{" + ",".join(f' "n\\u00e7{at}" : {part}' for at, part in enumerate(parts)) + "}" for parts in lists]
+    objects = [
+        "{" + ",".join(f' "n\\u00e7{at}" : {part}' for at, part in enumerate(parts)) + "}"
+        for parts in lists
+    ]
     document = json_text.well_formed("x")
 
     assert evaluate(spark, json_text.elements(document), arrays) == lists
@@ -98,7 +104,9 @@ def test_story_points_must_be_written_as_plain_decimals(spark):
 
 def test_halves_are_rounded_away_from_zero(spark):
     seconds = [*range(-7218, 7219, 9), 10**12 + 18]
-    exact = [float((Decimal(value) / 3600).quantize(Decimal("0.01"), ROUND_HALF_UP)) for value in seconds]
+    exact = [
+        float((Decimal(value) / 3600).quantize(Decimal("0.01"), ROUND_HALF_UP)) for value in seconds
+    ]
     assert evaluate(spark, rounded_ratio("x", "3600", 2), seconds) == exact
     assert evaluate(spark, rounded_ratio("1", "x", 2), [0, None]) == [None, None]
 
@@ -109,7 +117,9 @@ def test_division_rounds_up_on_both_sides_of_zero(spark):
 
 
 def test_days_and_periods_are_utc(spark):
-    instants = [instant("2026-01-01"), instant("2025-12-31 23:59:59.999999"), instant("1969-12-31 23:00")]
+    instants = [
+        instant("2026-01-01"), instant("2025-12-31 23:59:59.999999"), instant("1969-12-31 23:00"),
+    ]
     assert evaluate(spark, utc_day("x"), instants) == [moment.date() for moment in instants]
     assert evaluate(spark, utc_period("x"), instants) == ["2026-01", "2025-12", "1969-12"]
 

@@ -14,7 +14,9 @@ from tests.comparison import rows_of
 
 
 def frame(spark, rows, *columns):
-    return spark.createDataFrame(pa.table([list(values) for values in zip(*rows)], names=list(columns)))
+    return spark.createDataFrame(
+        pa.table([list(values) for values in zip(*rows)], names=list(columns))
+    )
 
 
 def neighbours(edges) -> dict:
@@ -51,11 +53,15 @@ def test_roll_up_of_trees_deep_chains_and_cycles(spark):
         total = values[node] + sum(values[other] for other in below)
         return node, values[node], root, chain.get(root), node in ancestors[node], len(below), total
 
-    nodes = frame(spark, [(node, parents[node], values[node]) for node in parents], "id", "parent", "value")
+    nodes = frame(
+        spark, [(node, parents[node], values[node]) for node in parents], "id", "parent", "value"
+    )
     assert rows_of(roll_up(nodes)) == [expected(node) for node in sorted(parents)]
 
 
-@pytest.mark.parametrize("hub_degree", [1, 4, 1000], ids=["more hubs than bits", "some hubs", "no hubs"])
+@pytest.mark.parametrize(
+    "hub_degree", [1, 4, 1000], ids=["more hubs than bits", "some hubs", "no hubs"]
+)
 def test_upstream_summary(spark, hub_degree):
     random = Random(13)
     edges = {tuple(random.sample(range(110), 2)) for _ in range(150)}
@@ -64,9 +70,13 @@ def test_upstream_summary(spark, hub_degree):
 
     def expected(node):
         upstream = distances(before, node)
-        origins = [(distance, source) for source, distance in upstream.items() if source not in before]
+        origins = [
+            (distance, source) for source, distance in upstream.items() if source not in before
+        ]
         distance, origin = min(origins, default=(None, None))
-        return node, len(before[node]), len(upstream.keys() - {node}), node in upstream, origin, distance
+        return node, len(before[node]), len(
+            upstream.keys() - {node}
+        ), node in upstream, origin, distance
 
     summary = upstream_summary(frame(spark, edges, "source", "node"), hub_degree)
     assert rows_of(summary) == [expected(node) for node in sorted(before)]
@@ -74,7 +84,9 @@ def test_upstream_summary(spark, hub_degree):
 
 def test_a_hub_does_not_pair_its_two_sides(spark):
     """Pairing them would take ten billion rows."""
-    edges = spark.range(1, 200_001).selectExpr("IF(id % 2 = 0, id, 0) AS source", "IF(id % 2 = 0, 0, id) AS node")
+    edges = spark.range(1, 200_001).selectExpr(
+        "IF(id % 2 = 0, id, 0) AS source", "IF(id % 2 = 0, 0, id) AS node"
+    )
     summary = upstream_summary(edges).groupBy("upstream", "origin", "distance").count()
     assert rows_of(summary) == [(100_000, 2, 1, 1), (100_001, 2, 2, 100_000)]
 

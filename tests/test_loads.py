@@ -30,7 +30,9 @@ def test_landed_json_reads_back_as_delivered(spark, odd_dir, tmp_path, name):
 def test_only_complete_new_batches_are_pending(spark, tmp_path):
     zone = LandingZone(spark, str(tmp_path))
     for number in (1, 2):
-        zone.land("worklogs", f"day{number}", payloads(spark, "worklogs", [worklog(number, "2026-01-01")]))
+        zone.land(
+            "worklogs", f"day{number}", payloads(spark, "worklogs", [worklog(number, "2026-01-01")])
+        )
     unfinished = tmp_path / "worklogs" / "day3"
     unfinished.mkdir()
     (unfinished / "part.json").write_text('{"worklog_id": 3, "loaded')
@@ -53,7 +55,9 @@ def test_skipping_old_loads_keeps_the_deliveries_that_supersede_a_match(spark):
     ])
     needed = since_first_match(rows, "year(started) = 2026")
     assert needed.count() == 3
-    assert rows_of(current("worklogs", needed).where("year(started) = 2026"), "worklog_id") == [(3,)]
+    assert rows_of(
+        current("worklogs", needed).where("year(started) = 2026"), "worklog_id"
+    ) == [(3,)]
 
 
 def test_a_full_issue_load_replaces_the_table_with_current_issues(spark, store):
@@ -61,23 +65,35 @@ def test_a_full_issue_load_replaces_the_table_with_current_issues(spark, store):
     raw.load_all_issues(table, deliveries(spark, "issues", [issue(9)]))
     delivered = [issue(1), issue(1, "2026-02-01", summary="new"), issue(2, "2023-12-31 23:59")]
     raw.load_all_issues(table, deliveries(spark, "issues", delivered * 2))
-    assert rows_of(table.read(), "issue_id", "summary", "is_subtask", "status_name") == [(1, "new", False, None)]
+    assert rows_of(
+        table.read(), "issue_id", "summary", "is_subtask", "status_name"
+    ) == [(1, "new", False, None)]
 
 
 def test_the_daily_issue_load_merges_recent_updates_by_key(spark, store):
     table = raw_table(store, "issues")
     raw.merge_recent_issues(table, deliveries(spark, "issues", [issue(1), issue(2)]), TODAY, 365)
-    batch = deliveries(spark, "issues", [issue(1, "2026-05-01", issue_key="BB-1"), issue(3, "2026-04-30 23:59")])
+    batch = deliveries(
+        spark, "issues", [issue(1, "2026-05-01", issue_key="BB-1"), issue(3, "2026-04-30 23:59")]
+    )
     for _ in range(2):
         raw.merge_recent_issues(table, batch, TODAY)
-        assert rows_of(table.read(), "issue_key", "issue_id") == [("AA-1", 1), ("AA-2", 2), ("BB-1", 1)]
+        assert rows_of(table.read(), "issue_key", "issue_id") == [
+            ("AA-1", 1), ("AA-2", 2), ("BB-1", 1),
+        ]
 
 
 def test_the_daily_worklog_load_replaces_whole_rows(spark, store):
     table = raw_table(store, "worklogs")
-    table.replace(deliveries(spark, "worklogs", [worklog(1, "2026-01-01"), worklog(2, "2026-01-01")]))
+    table.replace(
+        deliveries(spark, "worklogs", [worklog(1, "2026-01-01"), worklog(2, "2026-01-01")])
+    )
     before = table.read()
-    batch = [worklog(1, "2026-05-31", seconds=None), worklog(2, "2026-05-30", seconds=5), worklog(3, "2026-06-02")]
+    batch = [
+        worklog(1, "2026-05-31", seconds=None),
+        worklog(2, "2026-05-30", seconds=5),
+        worklog(3, "2026-06-02"),
+    ]
     raw.merge_recent_worklogs(table, deliveries(spark, "worklogs", batch), TODAY)
     merged = raw.merge_actions(before, table.read(), "worklog_id")
     assert rows_of(merged, "worklog_id", "time_spent_seconds", "action") == [
@@ -113,10 +129,15 @@ def test_a_stopped_backfill_resumes_without_doubling_a_worklog(spark, store, mon
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "append", lose_the_cluster)
-        backfill.backfill(table, deliveries(spark, "worklogs", delivered), JANUARY, slices_per_commit=2)
+        backfill.backfill(
+            table, deliveries(spark, "worklogs", delivered), JANUARY, slices_per_commit=2
+        )
     assert table.properties()["slices_done"] == 2
 
-    delivered += [worklog(2, "2026-02-01", started="2026-01-16"), worklog(50, "2026-02-01", started="2026-01-03")]
+    delivered += [
+        worklog(2, "2026-02-01", started="2026-01-16"),
+        worklog(50, "2026-02-01", started="2026-01-03"),
+    ]
     backfill.backfill(table, deliveries(spark, "worklogs", delivered), JANUARY, slices_per_commit=2)
     assert rows_of(table.read(), "worklog_id") == [(1,), (2,), (5,), (6,), (17,)]
     assert rows_of(backfill.manifest(table.read(), JANUARY), "day(slice_end)", "worklogs", "worklogs_so_far") == [
@@ -127,12 +148,18 @@ def test_a_stopped_backfill_resumes_without_doubling_a_worklog(spark, store, mon
 def test_missing_issues_are_fetched_once(spark, store):
     table = raw_table(store, "issues")
     table.replace(deliveries(spark, "issues", [issue(1)]))
-    issues = deliveries(spark, "issues", [issue(1, links=[{"inward_key": "AA-2"}, None]), issue(2), issue(3)])
+    issues = deliveries(
+        spark, "issues", [issue(1, links=[{"inward_key": "AA-2"}, None]), issue(2), issue(3)]
+    )
     keys = ["AA-2", "GONE-1", "", None]
-    worklogs = deliveries(spark, "worklogs", [worklog(1, "2026-01-01", issue_key=key) for key in keys])
+    worklogs = deliveries(
+        spark, "worklogs", [worklog(1, "2026-01-01", issue_key=key) for key in keys]
+    )
 
     not_found = ("GONE-1", 1, None, "not_found")
-    assert rows_of(repairs.fetch_missing_issues(table, worklogs, issues)) == [("AA-2", 2, 2, "fetched"), not_found]
+    assert rows_of(repairs.fetch_missing_issues(table, worklogs, issues)) == [
+        ("AA-2", 2, 2, "fetched"), not_found,
+    ]
     assert rows_of(repairs.fetch_missing_issues(table, worklogs, issues)) == [not_found]
     assert rows_of(table.read(), "issue_key") == [("AA-1",), ("AA-2",)]
 
@@ -141,9 +168,13 @@ def test_a_list_item_that_breaks_is_reported_and_loses_its_values(spark, store):
     def item(item_id, fields):
         return {"item_id": item_id, "list_name": "risks", "item_fields": fields}
 
-    lists.load_lists(store, deliveries(spark, "list_items", [item(1, '{"A":1}'), item(2, '{"A":[2]}')]))
+    lists.load_lists(
+        store, deliveries(spark, "list_items", [item(1, '{"A":1}'), item(2, '{"A":[2]}')])
+    )
     lists.load_lists(store, deliveries(spark, "list_items", [item(1, '{"A":')]))
-    assert rows_of(lists.list_table(store, "risks").read(), "item_id", "fields.field_value") == [(1, None), (2, ["2"])]
+    assert rows_of(
+        lists.list_table(store, "risks").read(), "item_id", "fields.field_value"
+    ) == [(1, None), (2, ["2"])]
     assert rows_of(store.table("unparsed_list_items").read(), "item_id") == [(1,)]
 
 
@@ -161,7 +192,9 @@ def test_sheet_columns_become_monthly_rows(spark, odd_dir, build, statement):
 
 
 def test_a_sheet_is_loaded_from_csv_only_under_the_declared_header(store, tmp_path):
-    header = "row_id,sheet,sheet_year,project_id,project_name," + ",".join(f"{month}_adjusted" for month in MONTHS)
+    header = "row_id,sheet,sheet_year,project_id,project_name," + ",".join(
+        f"{month}_adjusted" for month in MONTHS
+    )
     line = '1,adjustment,2026,7,"A, ""B""",0,-2.5' + "," * 10
     (tmp_path / "good.csv").write_text(f"{header}\r\n{line}\r\n", newline="")
     (tmp_path / "swapped.csv").write_text(f"{header.replace('jan_', 'dec_')}\n{line}\n")

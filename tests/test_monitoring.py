@@ -17,11 +17,19 @@ MINUTE = timedelta(minutes=1)
 def alerts_of(run: dict, job_runs: list[dict]):
     if not run["started_at"] or not (run["completed_at"] or run["status"].lower() == "running"):
         return
-    completed = [other for other in job_runs if other["status"].lower() == "completed" and other["started_at"] and other["completed_at"]]
+    completed = [
+        other
+        for other in job_runs
+        if other["status"].lower() == "completed" and other["started_at"] and other["completed_at"]
+    ]
     default = {"worklogs": 60, "daily": 45, "initial": 180}.get(run["job_kind"], 30) * MINUTE
     check = NOW - (NOW - run["started_at"]) // (10 * MINUTE) * 10 * MINUTE
     while check <= NOW and check < (run["completed_at"] or NOW + MINUTE):
-        history = [other["completed_at"] - other["started_at"] for other in completed if other["completed_at"] <= check][-10:]
+        history = [
+            other["completed_at"] - other["started_at"]
+            for other in completed
+            if other["completed_at"] <= check
+        ][-10:]
         expected = sum(history, timedelta()) / len(history) if len(history) >= 3 else default
         running = check - run["started_at"]
         if running >= 2 * expected:
@@ -30,7 +38,9 @@ def alerts_of(run: dict, job_runs: list[dict]):
                 "checked_at": check,
                 "job_name": run["job_name"],
                 "running_minutes": running / MINUTE,
-                "expected_minutes": sum(history, timedelta()) / (len(history) * MINUTE) if len(history) >= 3 else default / MINUTE,
+                "expected_minutes": sum(history, timedelta()) / (
+                    len(history) * MINUTE
+                ) if len(history) >= 3 else default / MINUTE,
             }
         check += timedelta(hours=24) if running >= 2 * expected else 10 * MINUTE
 
@@ -40,7 +50,9 @@ def expected_alerts(folder: str) -> pa.Table:
     return pa.Table.from_pylist([
         alert
         for run in runs
-        for alert in alerts_of(run, [other for other in runs if other["job_name"] == run["job_name"]])
+        for alert in alerts_of(
+            run, [other for other in runs if other["job_name"] == run["job_name"]]
+        )
     ])
 
 

@@ -34,7 +34,9 @@ def test_lookup_splits_a_hot_key_between_aggregates_on_that_key(spark, configure
     facts = spark.range(0, 90_000, 1, 8).selectExpr(
         f"IF(id % 3 = 0, {hot_key}, 10 + id % 5000) AS key", "sha1(string(id)) AS payload"
     )
-    dimension = latest(spark.range(12_000).selectExpr("id % 6000 AS key", "id AS version"), ["key"], "version")
+    dimension = latest(
+        spark.range(12_000).selectExpr("id % 6000 AS key", "id AS version"), ["key"], "version"
+    )
     per_key = lookup(facts, dimension, "key", ["version"]).groupBy("key").agg(
         F.count("payload").alias("rows"), F.max("payload"), F.max("version")
     )
@@ -47,7 +49,9 @@ def test_lookup_matches_nulls_only_on_request(spark):
     rows = spark.sql("SELECT * FROM VALUES (1), (NULL) AS t(key)")
     table = spark.sql("SELECT * FROM VALUES (1, 'one'), (NULL, 'none') AS t(key, name)")
     assert rows_of(lookup(rows, table, "key", ["name"])) == [(1, "one"), (None, None)]
-    assert rows_of(lookup(rows, table, "key", ["name"], null_safe=True)) == [(1, "one"), (None, "none")]
+    assert rows_of(lookup(rows, table, "key", ["name"], null_safe=True)) == [
+        (1, "one"), (None, "none"),
+    ]
 
 
 def test_salted_join_spreads_a_single_key_over_all_tasks(spark, configure):
@@ -57,13 +61,17 @@ def test_salted_join_spreads_a_single_key_over_all_tasks(spark, configure):
     joined = salted_join(many, few, ["key"], "receiver")
     pairs = rows_of(joined, "receiver", "source", "spark_partition_id()")
 
-    assert [pair[:2] for pair in pairs] == [(receiver, source) for receiver in range(2000) for source in range(3)]
+    assert [pair[:2] for pair in pairs] == [
+        (receiver, source) for receiver in range(2000) for source in range(3)
+    ]
     assert len({task for *_, task in pairs}) == 8
 
 
 def test_copies_are_thinned_out_before_the_shuffle(spark, capsys):
     copies = spark.range(0, 1000, 1, 4).selectExpr("id % 2 AS key", "id AS version")
-    below_shuffle = plan_of(first_rows(copies, ["key"], "version DESC"), capsys).split("Exchange")[1]
+    below_shuffle = (
+        plan_of(first_rows(copies, ["key"], "version DESC"), capsys).split("Exchange")[1]
+    )
     assert "Partial" in below_shuffle
 
 
@@ -78,19 +86,47 @@ def test_unused_lookups_and_columns_are_not_read(spark, sample_dir, capsys):
 def test_running_total_across_blocks_of_ids(spark):
     random = Random(3)
     ids = sorted(random.sample(range(-300_000, 300_000), 400))
-    rows = [{"id": row_id, "name": random.choice(["a", "a", "b", None]), "amount": random.randint(-3, 9)} for row_id in ids]
+    rows = [
+        {
+            "id": row_id,
+            "name": random.choice(["a", "a", "b", None]),
+            "amount": random.randint(-3, 9),
+        }
+        for row_id in ids
+    ]
     expected = [
-        (row["id"], sum(earlier["amount"] for earlier in rows[: at + 1] if earlier["name"] == row["name"]))
+        (
+            row["id"],
+            sum(earlier["amount"] for earlier in rows[: at + 1] if earlier["name"] == row["name"]),
+        )
         for at, row in enumerate(rows)
     ]
-    totals = running_total(spark.createDataFrame(pa.Table.from_pylist(rows)), "name", "id", "amount", "total")
+    totals = running_total(
+        spark.createDataFrame(pa.Table.from_pylist(rows)), "name", "id", "amount", "total"
+    )
     assert rows_of(totals, "id", "total") == expected
 
 
 @pytest.mark.parametrize("count", [3, 1000])
 def test_largest_gaps_within_and_between_blocks(spark, count):
     random = Random(5)
-    ids = [0, 51, 103, 155, 65_535, 65_536, -(2**50), 2**61, *random.choices(range(200, 200_000), k=300)]
-    gaps = sorted((low - high + 1, low, high) for low, high in pairwise(sorted(ids)) if high - low > 51)
-    found = largest_gaps(spark.createDataFrame(pa.table({"id": ids * 2})), "id", above=50, count=count)
-    assert rows_of(found) == [(at, low, high, -size) for at, (size, low, high) in enumerate(gaps[:count], 1)]
+    ids = [
+        0,
+        51,
+        103,
+        155,
+        65_535,
+        65_536,
+        -(2**50),
+        2**61,
+        *random.choices(range(200, 200_000), k=300),
+    ]
+    gaps = sorted(
+        (low - high + 1, low, high) for low, high in pairwise(sorted(ids)) if high - low > 51
+    )
+    found = largest_gaps(
+        spark.createDataFrame(pa.table({"id": ids * 2})), "id", above=50, count=count
+    )
+    assert rows_of(found) == [
+        (at, low, high, -size) for at, (size, low, high) in enumerate(gaps[:count], 1)
+    ]

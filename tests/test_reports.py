@@ -22,14 +22,28 @@ def test_timesheet_filters_combine_and_unset_ones_keep_all(spark, odd_dir):
         "chosen": Selection(last_day=date(2025, 3, 3), values={"author_name": "Ada", "team": None}),
         "nobody": Selection(values={"team": "it's no team"}),
     }
-    totals = queries.timesheet_dashboard(spark, odd_dir, selections=selections).where("breakdown = 'total'")
-    missing = total_of("missing_days", "missing_effort", "author_name = 'Ada' AND trx_date <= '2025-03-03'", odd_dir)
-    assert rows_of(totals, "selection", "missing_days", "employees") == [("chosen", missing, 1), ("nobody", 0, 0)]
+    totals = (
+        queries.timesheet_dashboard(spark, odd_dir, selections=selections)
+        .where("breakdown = 'total'")
+    )
+    missing = total_of(
+        "missing_days",
+        "missing_effort",
+        "author_name = 'Ada' AND trx_date <= '2025-03-03'",
+        odd_dir,
+    )
+    assert rows_of(totals, "selection", "missing_days", "employees") == [
+        ("chosen", missing, 1), ("nobody", 0, 0),
+    ]
 
 
 def test_the_effort_dashboard_can_be_narrowed_to_a_quarter(spark, odd_dir):
-    dashboard = queries.effort_dashboard(spark, odd_dir, selection=quarter_to_date(date(2026, 5, 2)))
-    effort = total_of("final_effort", "distributed_efforts_2026", "period IN ('2026-04', '2026-05')", odd_dir)
+    dashboard = queries.effort_dashboard(
+        spark, odd_dir, selection=quarter_to_date(date(2026, 5, 2))
+    )
+    effort = total_of(
+        "final_effort", "distributed_efforts_2026", "period IN ('2026-04', '2026-05')", odd_dir
+    )
     assert rows_of(dashboard.where("breakdown = 'total'"), "final_effort") == [(effort,)]
 
 

@@ -13,12 +13,18 @@ def test_open_periods_follow_the_source_and_locked_ones_stay(spark, store):
 
     def take(day: int, locked: set[str], rows: str) -> None:
         fact = spark.sql(f"SELECT * FROM VALUES {rows} AS t(worklog_id, period, seconds)")
-        take_worklog_snapshot(table, fact, SnapshotRun(date(2026, 3, day), PERIODS, frozenset(locked)))
+        take_worklog_snapshot(
+            table, fact, SnapshotRun(date(2026, 3, day), PERIODS, frozenset(locked))
+        )
 
     def january_folders() -> list[str]:
         return [folder for folder in table.data_folders() if folder.endswith("2026-01")]
 
-    take(1, {"2026-01"}, "(1, '2026-01', 10), (2, '2026-02', 20), (3, '2026-02', 30), (4, '2026-02', 40)")
+    take(
+        1,
+        {"2026-01"},
+        "(1, '2026-01', 10), (2, '2026-02', 20), (3, '2026-02', 30), (4, '2026-02', 40)",
+    )
     frozen = january_folders()
 
     # Worklogs 1 and 3 vanish, 2 is edited, 4 moves, 5 comes late, and January is reopened.

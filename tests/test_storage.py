@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from effortbook.storage.formats import CSV
 from effortbook.storage.merging import SchemaChange, synchronize, upsert
-from effortbook.storage.scratch import materialize, scratch_folder
+from effortbook.storage.scratch import Scratch, materialize
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -31,7 +31,9 @@ def folder_of(table, part: str) -> list[str]:
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     before = rows_of(table.read())
-    broken = spark.range(10).selectExpr("int(id)", "'a' AS part", "IF(id < 9, 1, raise_error('lost')) AS version")
+    broken = spark.range(10).selectExpr(
+        "int(id)", "'a' AS part", "IF(id < 9, 1, raise_error('lost')) AS version"
+    )
     with pytest.raises(PySparkException):
         table.replace(broken, note="second")
     assert rows_of(table.read()) == before
@@ -60,7 +62,9 @@ def test_a_missing_table_cannot_be_read(store):
 def test_upsert_moves_rows_and_rewrites_only_their_partitions(table, values):
     untouched = folder_of(table, "a")
     upsert(table, values("(2, 'c', 2), (3, 'd', 0), (5, 'd', 1)"), ["id"])
-    assert rows_of(table.read()) == [(1, "a", 1), (2, "c", 2), (3, "d", 0), (4, "c", 1), (5, "d", 1)]
+    assert rows_of(table.read()) == [
+        (1, "a", 1), (2, "c", 2), (3, "d", 0), (4, "c", 1), (5, "d", 1),
+    ]
     assert folder_of(table, "a") == untouched
 
 
@@ -72,10 +76,18 @@ def test_upsert_of_nothing_newer_writes_nothing(table, values):
 
 @pytest.mark.parametrize(
     ("mode", "expected"),
-    [(SchemaChange.APPEND, [(1, "a", None, "x"), (4, "c", 1, None)]), (SchemaChange.SYNC, [(1, "a", "x"), (4, "c", None)])],
+    [
+        (SchemaChange.APPEND, [(1, "a", None, "x"), (4, "c", 1, None)]),
+        (SchemaChange.SYNC, [(1, "a", "x"), (4, "c", None)]),
+    ],
 )
 def test_upsert_with_changed_columns(spark, table, mode, expected):
-    upsert(table, spark.sql("SELECT 1 AS id, 'a' AS part, 'x' AS `new.one`"), ["id"], on_schema_change=mode)
+    upsert(
+        table,
+        spark.sql("SELECT 1 AS id, 'a' AS part, 'x' AS `new.one`"),
+        ["id"],
+        on_schema_change=mode,
+    )
     assert rows_of(table.read().where("id IN (1, 4)")) == expected
 
 
@@ -96,14 +108,33 @@ def test_synchronize_upserts_deletes_and_then_has_nothing_to_do(table, values):
 
 
 def test_csv_reads_back_without_loss(spark, store):
-    texts = [None, "", " ", ' "a", b ', '""', "line\nbreak", "crlf\r\n", "\r", "back\\", "\\N", "#x", "null", "確認😀", "\0"]
-    rows = spark.createDataFrame(pa.table({"first": texts, "number": [at / 7 for at in range(len(texts))], "last": texts}))
+    texts = [
+        None,
+        "",
+        " ",
+        ' "a", b ',
+        '""',
+        "line\nbreak",
+        "crlf\r\n",
+        "\r",
+        "back\\",
+        "\\N",
+        "#x",
+        "null",
+        "確認😀",
+        "\0",
+    ]
+    rows = spark.createDataFrame(
+        pa.table({"first": texts, "number": [at / 7 for at in range(len(texts))], "last": texts})
+    )
     export = store.table("export", file_format=CSV)
     export.replace(rows.limit(1))
     export.replace(rows)
     assert_same_rows(export.read(), rows)
     [folder] = export.data_folders()
-    assert all(path.read_text().startswith("first,number,last\n") for path in Path(folder).glob("*.csv"))
+    assert all(
+        path.read_text().startswith("first,number,last\n") for path in Path(folder).glob("*.csv")
+    )
 
 
 def test_intermediate_rows_go_to_the_checkpoint_folder(spark):
@@ -115,4 +146,4 @@ def test_intermediate_rows_go_to_the_checkpoint_folder(spark):
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+        Scratch(SimpleNamespace(conf={}, sparkContext=context))

@@ -15,9 +15,17 @@ from tests.comparison import rows_of
 from tests.odd_deliveries import deliveries
 
 
-def upload(upload_id: int, content: str | None = None, file_name: str = "plan.csv", **others) -> dict:
+def upload(
+    upload_id: int, content: str | None = None, file_name: str = "plan.csv", **others
+) -> dict:
     sheets = [{"content": content}]
-    return {"upload_id": upload_id, "dataset": "plan", "file_name": file_name, "sheets": sheets, **others}
+    return {
+        "upload_id": upload_id,
+        "dataset": "plan",
+        "file_name": file_name,
+        "sheets": sheets,
+        **others,
+    }
 
 
 def cleaned(name: str | None) -> str:
@@ -56,16 +64,23 @@ def test_csv_cells_match_pythons_reader(spark, request, data):
 
 def test_any_character_can_be_the_delimiter(spark):
     marks = "|\t^]\\-.& 😀"
-    uploads = [upload(at, f'a{mark}b\n"1{mark}"{mark}2', csv_delimiter=mark) for at, mark in enumerate(marks)]
+    uploads = [
+        upload(at, f'a{mark}b\n"1{mark}"{mark}2', csv_delimiter=mark)
+        for at, mark in enumerate(marks)
+    ]
     sheets = parse_uploads(deliveries(spark, "uploads", uploads))
-    assert rows_of(sheets, "upload_id", "records") == [(at, [[f"1{mark}", "2"]]) for at, mark in enumerate(marks)]
+    assert rows_of(sheets, "upload_id", "records") == [
+        (at, [[f"1{mark}", "2"]]) for at, mark in enumerate(marks)
+    ]
 
 
 def test_long_files_and_cells_are_read_whole(spark):
     cell = 'a "long", \n cell ' * 50_000
     text = "x\n" + "1\n" * 50_000 + '"' + cell.replace('"', '""') + '"'
     document = json.dumps([{"x": 1}] * 50_000 + [{"x": cell}])
-    sheets = parse_uploads(deliveries(spark, "uploads", [upload(1, text), upload(2, document, "plan.json")]))
+    sheets = parse_uploads(
+        deliveries(spark, "uploads", [upload(1, text), upload(2, document, "plan.json")])
+    )
     assert rows_of(sheets, "size(records)", "element_at(records, -1)") == [(50_001, [cell])] * 2
 
 
@@ -81,7 +96,9 @@ def test_sheets_read_back_as_tables_or_are_rejected_with_a_reason(spark, store):
     ]
     sheets = store_sheets(store, "sheets", parse_uploads(deliveries(spark, "uploads", uploads)))
 
-    assert sheet_as_table(sheets, 1).toArrow().to_pylist() == [{"key": "A", "col": None, "col__3": None}]
+    assert sheet_as_table(sheets, 1).toArrow().to_pylist() == [
+        {"key": "A", "col": None, "col__3": None}
+    ]
     assert rows_of(sheet_as_table(sheets, 2), "cost", "tags") == [("1.50", None), (None, '[ "a" ]')]
     assert rows_of(store.table("sheets_rejected").read(), "upload_id", "rejection") == [
         (3, "record longer than the header"),
@@ -103,7 +120,13 @@ def test_versions_are_published_rolled_back_and_never_doubled(spark, store):
     assert rows_of(spark.sql("SELECT n FROM plan")) == [("two",)]
     assert rows_of(archive.read("plan", version=3)) == [("three",)]
 
-    archive.submit(deliveries(spark, "uploads", [*requests, upload(4, restore_version=1), upload(5, restore_version=4)]))
+    archive.submit(
+        deliveries(
+            spark,
+            "uploads",
+            [*requests, upload(4, restore_version=1), upload(5, restore_version=4)],
+        )
+    )
     assert rows_of(archive.registry(), "version", "status", "is_published") == [
         (1, "active", True), (2, "archived", False), (3, "archived", False),
     ]

@@ -38,7 +38,12 @@ def zone(spark, tmp_path_factory):
 def first_build(spark, sample_dir, zone, tmp_path_factory):
     """The warehouse as of the first day, and the folders of its frozen worklog snapshots."""
     store = Store(spark, str(tmp_path_factory.mktemp("warehouse")))
-    land(zone, "first", DeliveryFolder(spark, sample_dir, loaded_before=FIRST_DAY), warehouse.ALL_SOURCES)
+    land(
+        zone,
+        "first",
+        DeliveryFolder(spark, sample_dir, loaded_before=FIRST_DAY),
+        warehouse.ALL_SOURCES,
+    )
     warehouse.initial_load(store, zone, FIRST_DAY)
     snapshot = store.table("snapshot_worklogs")
     frozen = tuple(frozen_periods(snapshot))
@@ -76,7 +81,9 @@ def test_running_again_changes_no_table(refreshed, zone, job):
     assert set(last_run(refreshed).values()) == {"unchanged"}
 
 
-def test_a_failed_step_stops_its_dependents_and_the_next_run_resumes(spark, odd_dir, store, tmp_path):
+def test_a_failed_step_stops_its_dependents_and_the_next_run_resumes(
+    spark, odd_dir, store, tmp_path
+):
     zone = LandingZone(spark, str(tmp_path / "landing"))
     land(zone, "first", DeliveryFolder(spark, odd_dir), warehouse.TRACKER_SOURCES)
     broken = tmp_path / "landing" / "worklogs" / "second"
@@ -87,14 +94,18 @@ def test_a_failed_step_stops_its_dependents_and_the_next_run_resumes(spark, odd_
     with pytest.raises(StepFailed, match="raw_worklogs"):
         warehouse.quick_refresh(store, zone, TODAY)
     statuses = last_run(store)
-    assert [statuses[step] for step in ("raw_worklogs", "fact_worklogs", "dim_issues")] == ["failed", "skipped", "written"]
+    assert [statuses[step] for step in ("raw_worklogs", "fact_worklogs", "dim_issues")] == [
+        "failed", "skipped", "written",
+    ]
     assert not store.table("fact_worklogs").exists()
 
     (broken / "part.json").write_text("")
     warehouse.quick_refresh(store, zone, TODAY)
     statuses = last_run(store)
     assert [statuses[step] for step in ("fact_worklogs", "dim_issues")] == ["written", "unchanged"]
-    assert_same_rows(store.table("fact_worklogs").read(), run_sql(statements()["fact_worklogs"], odd_dir))
+    assert_same_rows(
+        store.table("fact_worklogs").read(), run_sql(statements()["fact_worklogs"], odd_dir)
+    )
     assert not store.table("missing_effort").exists()
 
 
@@ -108,7 +119,9 @@ def test_a_failed_step_stops_its_dependents_and_the_next_run_resumes(spark, odd_
         (["job-health", "--data", "{data}"], 0, "hourly"),
     ],
 )
-def test_commands_report_on_the_warehouse(refreshed, sample_dir, capsys, arguments, status, printed):
+def test_commands_report_on_the_warehouse(
+    refreshed, sample_dir, capsys, arguments, status, printed
+):
     arguments = [argument.format(data=sample_dir) for argument in arguments]
     assert main([*arguments, "--warehouse", refreshed.path, "--today", str(TODAY)]) == status
     assert printed in capsys.readouterr().out
@@ -118,4 +131,6 @@ def test_the_reload_command_applies_all_its_filters(spark, sample_dir, store):
     filters = ["--project", "OPS", "DESK", "--since", "2026-01-01"]
     assert main(["reload-issues", "--warehouse", store.path, "--data", sample_dir, *filters]) == 0
     loaded = store.table("raw_issues").read()
-    assert set(rows_of(loaded, "project_key", "year(created_month)")) == {("OPS", 2026), ("DESK", 2026)}
+    assert set(rows_of(loaded, "project_key", "year(created_month)")) == {
+        ("OPS", 2026), ("DESK", 2026),
+    }

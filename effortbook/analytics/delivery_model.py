@@ -112,7 +112,7 @@ class DeliveryModel:
         )
 
     def errors(self, predictions: DataFrame) -> DataFrame:
-        """One row with the mean absolute log error of the model and of always guessing the median."""
+        """One row with the mean absolute log error of the model and of guessing the median."""
         return predictions.agg(
             *named(
                 scored_issues="count(actual_days)",

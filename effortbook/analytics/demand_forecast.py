@@ -33,7 +33,7 @@ REPLAYS = 6
 
 @dataclass(frozen=True)
 class Timeline:
-    """Consecutive periods with their working days: `known` to learn from, then those to forecast."""
+    """Consecutive periods with their working days: `known` to learn from, then the future."""
 
     periods: list[str]
     working_days: list[float]
@@ -54,14 +54,14 @@ class Timeline:
         return len(self.periods) - self.known
 
 
-def forecast_demand(worklogs: DataFrame, timeline: Timeline) -> DataFrame:
-    """Per project with a history and coming period: the forecast, the last known and actual effort."""
+def forecast_demand(bookings: DataFrame, timeline: Timeline) -> DataFrame:
+    """Per known project and coming period: the forecast, the last known and the actual effort."""
     periods, known = timeline.periods, timeline.known
     monthly = [
         person_days(total("time_spent_seconds", f"period = '{period}'")) for period in periods
     ]
     series = materialize(
-        worklogs.where(f"project_id IS NOT NULL AND {one_of('period', periods)}")
+        bookings.where(f"project_id IS NOT NULL AND {one_of('period', periods)}")
         .groupBy("project_id")
         .agg(*named(efforts=array_of(monthly), has_history=f"any(period < '{periods[known]}')"))
         .where("has_history")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from effortbook.core.bridges import BLOCKS, BUDGET_LINK
+from effortbook.core.bridges import BUDGET_LINK
 from effortbook.core.dimensions import logged_time
 from effortbook.functions.sql import literal, named
 from effortbook.operators.components import connected_components
@@ -28,9 +28,7 @@ def subtree_effort(issues: DataFrame, worklogs: DataFrame) -> DataFrame:
 
 def blocker_chains(issues: DataFrame, links: DataFrame) -> DataFrame:
     """For each blocked open issue, the open issues that must finish first and where to start."""
-    blocking = links.where(
-        f"link_type = {literal(BLOCKS)} AND is_active_blocker AND source_issue_id != target_issue_id"
-    )
+    blocking = links.where("is_active_blocker AND source_issue_id != target_issue_id")
     edges = matched(blocking, issues.where("is_open"), {"source_issue_id": "issue_id"}).selectExpr(
         "IF(direction = 'outward', source_issue_id, target_issue_id) AS source",
         "IF(direction = 'outward', target_issue_id, source_issue_id) AS node",
@@ -42,12 +40,13 @@ def blocker_chains(issues: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def link_clusters(issues: DataFrame, links: DataFrame) -> DataFrame:
-    """Each linked issue with its cluster: all that chains of links, budgets aside, connect it to."""
+    """Each linked issue with its cluster: all that links, budgets aside, connect it to."""
     ties = links.where(
         f"link_type != {literal(BUDGET_LINK)} AND source_issue_id != target_issue_id"
     )
     edges = matched(ties, issues, {"source_issue_id": "issue_id"}).selectExpr(
-        "least(source_issue_id, target_issue_id) AS a", "greatest(source_issue_id, target_issue_id) AS b"
+        "least(source_issue_id, target_issue_id) AS a",
+        "greatest(source_issue_id, target_issue_id) AS b",
     )
     members = connected_components(edges.distinct()).withColumnRenamed("node", "issue_id")
     figures = {

@@ -64,7 +64,7 @@ def predict_delivery_days(
         2026, 1, 1
     )
 ) -> DataFrame:
-    """Predicted days to deliver each issue created from a day on, learned from those done before."""
+    """Predicted delivery days of the issues created from a day on, learned from earlier ones."""
     store = Store(spark, store_dir)
     features = materialize(delivery_features(Models.over(spark, data_dir).work_issues))
     DeliveryModel.train(features.where(f"resolved < {midnight(trained_on)}")).save(store)

@@ -3,7 +3,8 @@ WITH weeks AS (
            coalesce(sum(time_spent_seconds), 0)::DOUBLE AS seconds
     FROM fact_worklogs WHERE author_id IS NOT NULL AND trx_date < DATE '2026-06-29' GROUP BY ALL
 ), habits AS (
-    SELECT author_id, median(seconds) AS usual, mad(seconds) AS spread FROM weeks GROUP BY ALL HAVING count(*) >= 8
+    SELECT author_id, median(seconds) AS usual, mad(seconds) AS spread FROM weeks GROUP BY ALL
+    HAVING count(*) >= 8
 )
 SELECT author_id, week_start, seconds / 3600 AS hours, usual / 3600 AS usual_hours,
        spread / 3600 AS spread_hours, IF(seconds > usual, 'high', 'low') AS direction

@@ -5,7 +5,8 @@ WITH RECURSIVE edges AS (
     WHERE link_type = 'Blocks' AND source_issue_id <> target_issue_id AND target_status <> 'Done'
       AND source_issue_id IN (SELECT issue_id FROM open_issues)
 ), reach(blocker, issue_id) AS (
-    SELECT * FROM edges UNION SELECT r.blocker, e.issue_id FROM reach r JOIN edges e ON e.blocker = r.issue_id
+    SELECT * FROM edges UNION SELECT r.blocker, e.issue_id
+    FROM reach r JOIN edges e ON e.blocker = r.issue_id
 ), walks(origin, issue_id, steps) AS (
     SELECT *, 1 FROM edges WHERE blocker NOT IN (SELECT issue_id FROM edges)
     UNION

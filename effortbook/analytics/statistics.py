@@ -50,7 +50,7 @@ def active_people(bookings: DataFrame) -> DataFrame:
 
 
 def lead_times(issues: DataFrame) -> DataFrame:
-    """Quantiles of the days from creation to resolution, and missed due dates, by type and priority."""
+    """Quantiles of the days to resolution, and missed due dates, by type and priority."""
     fractions = ", ".join(map(str, LEAD_TIME_QUANTILES.values()))
     lead_time = days_between("created", "resolved")
     return (

@@ -168,8 +168,12 @@ def stream(store: Store, args: Namespace) -> None:
     """Process landed worklogs as a stream."""
     deliveries = LandingZone(store.spark, args.landing).stream("worklogs")
     if args.job == "quarantine":
-        periods = Models.of_warehouse(store, args.today).accounting_periods
-        query = worklogs.quarantine_late_worklogs(deliveries, periods, store, args.every)
+        query = worklogs.quarantine_late_worklogs(
+            deliveries,
+            store,
+            lambda: Models.of_warehouse(store, args.today).accounting_periods,
+            args.every,
+        )
     elif args.job == "daily-effort":
         query = daily_effort.track_daily_effort(deliveries, store, args.every)
     elif args.job == "change-feed":

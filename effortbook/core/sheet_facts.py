@@ -62,7 +62,7 @@ def load_adjustments(store: Store, csv_path: str) -> DataFrame:
 
 
 def load_capex_ratios(store: Store, csv_path: str) -> DataFrame:
-    """Replaces the stored ratio fact with the filled months of a CSV sheet; returns all its months."""
+    """Replaces the stored ratio fact with a CSV sheet's filled months, and returns all months."""
     months = capex_ratio_months(read_sheet(store.spark, csv_path, "capex_ratio"))
     store.save("capex_ratios", months.where("has_ratio"))
     return months

@@ -1,5 +1,6 @@
 SELECT p.project_id, p.project_key, p.tribe, i.*,
-       coalesce(round(completed_issues * 10000 / nullif(total_issues, 0)) / 100, 0) AS completion_pct,
+       coalesce(round(completed_issues * 10000 / nullif(total_issues, 0)) / 100, 0)
+           AS completion_pct,
        w.*
 FROM stage_projects p,
 LATERAL (

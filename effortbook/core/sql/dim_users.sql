@@ -1,8 +1,10 @@
 SELECT user_id, full_name, team, unit, is_active, a.*,
-       round(completed_issues * 10000 / nullif(assigned_issues, 0)) / 100 AS completion_pct, r.*, w.*
+       round(completed_issues * 10000 / nullif(assigned_issues, 0)) / 100 AS completion_pct, r.*,
+       w.*
 FROM stage_users,
 LATERAL (
-    SELECT count(*) AS assigned_issues, count(*) FILTER (status.category = 'Done') AS completed_issues,
+    SELECT count(*) AS assigned_issues, count(*) FILTER (status.category = 'Done')
+        AS completed_issues,
            count(*) FILTER (status.category = 'In Progress') AS in_progress_issues,
            count(*) FILTER (status.category = 'To Do') AS todo_issues
     FROM work_issues WHERE assignee.account_id = user_id

@@ -6,7 +6,8 @@ WITH RECURSIVE seen AS (
     SELECT today, issue_id, 0 AS level, issue_id AS ancestor, issue_type, parent_key FROM seen
     UNION ALL
     SELECT c.today, c.issue_id, c.level + 1, p.issue_id, p.issue_type, p.parent_key
-    FROM chain c JOIN parents p ON p.today = c.today AND p.issue_key = c.parent_key WHERE c.level < 5
+    FROM chain c JOIN parents p ON p.today = c.today AND p.issue_key = c.parent_key
+    WHERE c.level < 5
 ), epics AS (
     SELECT today, issue_id, min_by(ancestor, level) AS epic_id
     FROM chain WHERE lower(issue_type) IN ('epic', 'epik') GROUP BY ALL

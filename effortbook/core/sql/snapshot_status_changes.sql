@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(loaded)), max(loaded), INTERVAL 1 MONTH)) AS m
+    SELECT unnest(generate_series(date_trunc('month', min(loaded)), max(loaded), INTERVAL 1 MONTH))
+        AS m
     FROM (SELECT timezone('UTC', loaded_at) AS loaded FROM issues)
 ), month_ends AS (
     SELECT m, issue_id, issue_key, status

@@ -73,6 +73,11 @@ def let(value: str, body: Callable[[str], str]) -> str:
     return f"{each(f'array({value})', body)}[0]"
 
 
+def computed_once(value: str) -> str:
+    """A costly value for a `select`, which Spark will not copy into the filters that follow."""
+    return f"explode(array({value}))"
+
+
 def last_per_key(entries: str, key: str) -> str:
     """Of an array of structs, the last for each value of the field `key`, in their order."""
 

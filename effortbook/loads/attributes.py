@@ -69,4 +69,5 @@ def _item_text(value: str) -> str:
         )
 
     unset = literal(r'\A(?:""|false|-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?)\z')
-    return f"IF({value} RLIKE {unset}, NULL, {json_text.as_text(let(json_text.members(value), label))})"
+    text = json_text.as_text(let(json_text.members(value), label))
+    return f"IF({value} RLIKE {unset}, NULL, {text})"

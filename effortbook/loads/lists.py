@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.functions import json_text
-from effortbook.functions.sql import each, keep, last_per_key, let, named, record
+from effortbook.functions.sql import computed_once, each, keep, last_per_key, let, named, record
 from effortbook.operators.frames import stack
 from effortbook.operators.latest import latest
 from effortbook.storage.merging import upsert
@@ -38,31 +38,26 @@ def load_lists(store: Store, items: DataFrame) -> DataFrame:
 
 def list_table(store: Store, list_name: str) -> Table:
     """The raw table of a list. A name that would not do for a folder is replaced by its digest."""
-    is_safe = re.fullmatch(r"[a-z0-9_]{1,64}", list_name)
-    return store.table(
-        f"raw_list_{list_name if is_safe else sha256(list_name.encode()).hexdigest()}"
-    )
+    if not re.fullmatch(r"[a-z0-9_]{1,64}", list_name):
+        list_name = sha256(list_name.encode()).hexdigest()
+    return store.table(f"raw_list_{list_name}")
 
 
 def wide_items(deliveries: DataFrame) -> DataFrame:
     """Each item's latest readable delivery, with a text column for every key that any item has."""
-    document = json_text.well_formed("item_fields")
-    readable = deliveries.selectExpr(
-        "item_id", "loaded_at", f"explode(array({document})) AS document"
-    )
+    document = computed_once(json_text.well_formed("item_fields"))
+    documents = deliveries.selectExpr("item_id", "loaded_at", f"{document} AS document")
+    readable = latest(documents.where(json_text.is_object("document")), ["item_id"], "loaded_at")
     cells = each(
         _public(json_text.members("document")),
         lambda field: record(key=f"lower({field}.key)", value=json_text.as_text(f"{field}.value")),
     )
     items = materialize(
-        latest(readable.where(json_text.is_object("document")), ["item_id"], "loaded_at").select(
-            "item_id", *named(cells=f"map_from_entries({last_per_key(cells, 'key')})")
-        )
+        readable.select("item_id", *named(cells=f"map_from_entries({last_per_key(cells, 'key')})"))
     )
     keys = items.selectExpr("explode(map_keys(cells)) AS key").where("key != 'item_id'").distinct()
-    return items.select(
-        "item_id", *(F.col("cells")[key].alias(key) for [key] in sorted(keys.collect()))
-    )
+    columns = [F.col("cells")[key].alias(key) for [key] in sorted(keys.collect())]
+    return items.select("item_id", *columns)
 
 
 def _public(members: str) -> str:

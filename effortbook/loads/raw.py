@@ -114,8 +114,10 @@ def reload(
         [RECORD_IDS[name]],
     )
     counts = ", ".join(f"count_if(asked[{index}])" for index in range(len(requests)))
-    report = batch.selectExpr(f"array({counts}) AS counts").selectExpr("posexplode(counts)").selectExpr(
-        f"'{name}' AS source", "pos + 1 AS request", "col AS rows_loaded"
+    report = (
+        batch.selectExpr(f"array({counts}) AS counts")
+        .selectExpr("posexplode(counts) AS (index, rows_loaded)")
+        .selectExpr(f"'{name}' AS source", "index + 1 AS request", "rows_loaded")
     )
     store.table("reload_log").append(report)
     return report

@@ -8,7 +8,8 @@ WITH entries AS (
     QUALIFY place = max(place) OVER (PARTITION BY project_id, entry.prop_key)
 )
 SELECT project_id, 'proj_' || project_id AS record_id, project_key,
-       count(prop_key)::INT AS property_count, (count(prop_key) - count(prop_value))::INT AS null_values,
+       count(prop_key)::INT AS property_count, (count(prop_key) - count(prop_value))::INT
+           AS null_values,
        '{' || string_agg(to_json(prop_key) || ':' || coalesce(to_json(prop_value), 'null'), ','
                          ORDER BY place) || '}' AS packed
 FROM current_projects LEFT JOIN entries USING (project_id)

@@ -4,7 +4,8 @@ WITH batches AS (
     FROM list_items WHERE list_name = 'project_inventory' AND json_type(fields) = 'OBJECT'
     QUALIFY row_number() OVER (PARTITION BY item_id, batch ORDER BY loaded_at DESC) = 1
 ), profile AS (
-    SELECT lower(f.key) AS column_name, count(*) FILTER (is_stored AND f.type <> 'NULL') AS filled_rows,
+    SELECT lower(f.key) AS column_name, count(*) FILTER (is_stored AND f.type <> 'NULL')
+        AS filled_rows,
            min(batch) = 2 AS is_new, max(batch) AS last_batch
     FROM (SELECT *, batch = max(batch) OVER (PARTITION BY item_id) AS is_stored FROM batches),
          json_each(fields) f

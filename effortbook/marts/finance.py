@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from effortbook.functions.numbers import TOLERANCE, is_nonzero, ratio
 from effortbook.functions.sql import named
-from effortbook.marts import pool_method, ratio_method
+from effortbook.marts import ratio_method
 from effortbook.operators.joins import lookup
 from effortbook.operators.latest import latest
 
@@ -75,7 +75,7 @@ def pool_method_finance(efforts: DataFrame) -> DataFrame:
 
 
 def finance_year(
-    reported: DataFrame, operations: DataFrame, projects: DataFrame, year: int = pool_method.YEAR
+    reported: DataFrame, operations: DataFrame, projects: DataFrame, year: int
 ) -> DataFrame:
     """A year's reported effort and its planned and actual operation hours, by project."""
     allocated = reported.selectExpr(

@@ -134,7 +134,7 @@ def normalize_team_effort(ledger: DataFrame) -> DataFrame:
 
 
 def receiver_weights(ledger: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Each receiver's share of a pool, per period and the columns `within`; null if all have none."""
+    """Each receiver's share of a pool, per period and the columns `within`, by its effort."""
     cell = ["period", "pool", *within]
     shares = normalize_team_effort(ledger).selectExpr(
         "period", "explode(receives) AS pool", *within, "project_id", "dev_effort"

@@ -91,15 +91,17 @@ def distributed_efforts_2025(
 ) -> DataFrame:
     """Final effort per project and month of 2025, stored by half-year.
 
-    In the second half, rows that meet the condition `donors` hand their support effort to `targets`.
+    From July, rows that meet the condition `donors` hand their support effort to `targets`.
     """
     shares = Models.over(spark, data_dir, today).ratio_pool_shares
     mart = ratio_method.distribute_effort(shares, donors, targets).selectExpr(
         "*", f"IF({ratio_method.IN_SECOND_HALF}, 2, 1) AS half_year"
     )
-    return Store(spark, store_dir).save("distributed_efforts_2025", mart, partition_by="half_year").select(
+    stored = Store(spark, store_dir).save("distributed_efforts_2025", mart, "half_year")
+    return stored.select(
         *ROW_KEY, "logged", "team_share", "distributed_effort", "final_effort", "capex_effort",
-        "opex_effort", "distributed_adjusted", "final_adjusted", "inhouse_effort", "outsource_effort",
+        "opex_effort", "distributed_adjusted", "final_adjusted", "inhouse_effort",
+        "outsource_effort",
     )
 
 

@@ -77,7 +77,8 @@ def effort_base(bookings: DataFrame, projects: DataFrame, periods: DataFrame) ->
                      WHEN NOT issue_type <=> {literal(USER_SUPPORT)} THEN 'ops_other'
                      WHEN {SHOWS_USER_SUPPORT} THEN 'ops_support' ELSE 'main' END""",
             is_outsourced="row_kind = 'main' AND lower(sourcing) = 'outsource'",
-            cost_class=f"IF(row_kind != 'main' AND {IN_SECOND_HALF}, 'expensed', lower(capex_opex))",
+            is_always_expense=f"row_kind != 'main' AND {IN_SECOND_HALF}",
+            cost_class="IF(is_always_expense, 'expensed', lower(capex_opex))",
         ),
     )
 
@@ -106,7 +107,7 @@ def effort_base(bookings: DataFrame, projects: DataFrame, periods: DataFrame) ->
 
 
 def share_out(base: DataFrame) -> DataFrame:
-    """The base rows other than team work, with their share of team work and of each support total."""
+    """The base rows other than team work, with their share of that and of each support total."""
 
     def rate(amount: str, sources: str, receivers: str) -> str:
         return ratio(total(amount, sources), total("logged", receivers), otherwise="0")

@@ -26,4 +26,5 @@ WITH entries AS (
 )
 SELECT s.*, amount IS NOT NULL AS has_adjustment, coalesce(amount, final_effort) AS final_adjusted
 FROM sums s
-LEFT JOIN effort_overrides o ON o.period = s.period AND o.project_id = s.project_id AND row_kind = 'base'
+LEFT JOIN effort_overrides o ON o.period = s.period AND o.project_id = s.project_id
+    AND row_kind = 'base'

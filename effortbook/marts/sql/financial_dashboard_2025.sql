@@ -11,11 +11,13 @@ WITH ratios AS (
            CASE WHEN NOT is_short THEN 1 WHEN abs(support + app + infra) <= 1e-9 THEN 0
                ELSE operations_total / (support + app + infra) END AS factor
     FROM ratio_effort_rows e
-    LEFT JOIN effort_overrides o ON row_kind = 'main' AND o.period = e.period AND o.project_id = e.project_id
+    LEFT JOIN effort_overrides o ON row_kind = 'main' AND o.period = e.period
+        AND o.project_id = e.project_id
     LEFT JOIN ratios r ON row_kind = 'main' AND r.period = e.period AND r.project_id = e.project_id
 )
 SELECT period, project_id, row_kind, reported_effort, amount IS NOT NULL AS has_adjustment,
        reported_effort * ratio_capex AS capex_effort, reported_effort - capex_effort AS opex_effort,
        operations_total, reported_effort - operations_total AS dev_effort,
-       support * factor AS support_effort, app * factor AS app_effort, infra * factor AS infra_effort
+       support * factor AS support_effort, app * factor AS app_effort,
+       infra * factor AS infra_effort
 FROM parts

@@ -16,7 +16,8 @@ SELECT *, of_tribe * sum(logged - own) OVER (PARTITION BY period, tribe) AS team
        of_served * sum(IF(project_key = 'DESK', logged, 0)) OVER m AS l1_share,
        of_served * sum(IF(project_key = 'ESC', logged, 0)) OVER m AS l2_share,
        of_secured * sum(IF(project_key = 'SEC', logged, 0)) OVER m AS infosec_share,
-       of_hosted * sum(IF(project_key IN ('INF', 'OPS'), logged - user_support, 0)) OVER m AS infra_share,
+       of_hosted * sum(IF(project_key IN ('INF', 'OPS'), logged - user_support, 0)) OVER m
+           AS infra_share,
        of_hosted * sum(IF(project_key = 'APP', logged, 0)) OVER m AS app_share
 FROM fractions WINDOW m AS (PARTITION BY period)
 QUALIFY kind IS DISTINCT FROM 'Board'

@@ -7,46 +7,54 @@ from pyspark.sql import functions as F
 
 from effortbook.core.calendar import working_calendar
 from effortbook.functions.dates import day_literal, month_start, period_of
-from effortbook.functions.numbers import SECONDS_PER_PERSON_DAY, percentage, person_days, ratio, total
+from effortbook.functions.numbers import (
+    SECONDS_PER_PERSON_DAY, percentage, person_days, ratio, total, totals,
+)
 from effortbook.functions.sql import named
 from effortbook.operators.frames import spread, stack
 from effortbook.operators.joins import lookup
 from effortbook.storage.scratch import materialize
 
+# What the report needs to know of an employee besides their id and name.
 EMPLOYEE_CONTEXT = ("team", "upper_unit", "exit_date")
 
 
+def logged_days(worklogs: DataFrame) -> DataFrame:
+    """The time that each author logged per name and day, stored for the steps that follow."""
+    return materialize(
+        worklogs.where("author_id IS NOT NULL")
+        .groupBy("author_id", "author_name", "trx_date")
+        .agg(*named(seconds=total("time_spent_seconds")))
+    )
+
+
+def employees(logged: DataFrame) -> DataFrame:
+    """Everyone who logged time, under each name that they used."""
+    return logged.select("author_id", "author_name").distinct()
+
+
 def short_days(
-    worklogs: DataFrame, holidays: DataFrame, first_day: date, last_day: date
+    staff: DataFrame, logged: DataFrame, holidays: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
-    """The working days of a range on which an employee logged less than expected.
+    """The working days of a range, until their exit, on which employees logged less than expected.
 
-    Employees are the authors of `worklogs`, under each name they used, until their exit date.
+    Employees meet their logged time by month, and only then is each month unfolded into its days,
+    so the largest intermediate result is never shuffled.
     """
-    person = ["author_id", "author_name", *EMPLOYEE_CONTEXT]
-    logged = materialize(
-        worklogs.where("author_id IS NOT NULL")
-        .groupBy(*person, "trx_date")
-        .agg(*named(seconds=total("time_spent_seconds")))
+    monthly = (
+        logged.groupBy("author_id", "trx_date")
+        .agg(*named(**totals("seconds")))
+        .groupBy("author_id", *named(period=period_of("trx_date")))
+        .agg(*named(seconds_on="map_from_entries(collect_list(struct(trx_date, seconds)))"))
     )
-    days_employed = f"sequence({day_literal(first_day)}, final_day)"
-    employee_days = (
-        spread(logged.select(*person).distinct(), "author_id", "author_name")
-        .selectExpr("*", f"least(exit_date, {day_literal(last_day)}) AS final_day")
-        .where(f"final_day >= {day_literal(first_day)}")
-        .selectExpr("*", f"explode({days_employed}) AS trx_date")
-    )
-    working_days = (
-        working_calendar(holidays, first_day, last_day)
-        .where("expected_days > 0")
-        .selectExpr("calendar_date AS trx_date", "period", "expected_days")
-    )
-    daily = logged.groupBy("author_id", "trx_date").agg(*named(seconds="sum(seconds)"))
-    # The calendar has one row per day.
-    expected = employee_days.join(F.broadcast(working_days), "trx_date")
+    staff = spread(staff, "author_id", "author_name").selectExpr("*", "date(NULL) AS start_date")
+    months = _months_employed(staff, first_day, last_day)
+    months = lookup(months, monthly, ["author_id", "period"], ["seconds_on"])
     return (
-        lookup(expected, daily, ["author_id", "trx_date"], ["seconds"])
-        .fillna({"seconds": 0})
+        _with_calendar(months, holidays, first_day, last_day)
+        .selectExpr("*", "inline(days) AS (trx_date, expected_days)")
+        .where("expected_days > 0 AND trx_date BETWEEN since AND through")
+        .selectExpr("*", "coalesce(seconds_on[trx_date], 0) AS seconds")
         .select(
             "author_id", "author_name", "trx_date", "period", "team", "upper_unit", "expected_days",
             *named(
@@ -64,35 +72,14 @@ def team_capacity(
 ) -> DataFrame:
     """Per team and month, the person-days that its members were employed for and logged."""
     members = staff.where("team != ''")
-    months = (
-        working_calendar(holidays, first_day, last_day)
-        .groupBy("period")
-        .agg(*named(days="collect_list(struct(calendar_date, expected_days))"))
-    )
-    employed = (
-        members.selectExpr(
-            "team",
-            f"greatest(start_date, {day_literal(first_day)}) AS since",
-            f"least(exit_date, {day_literal(last_day)}) AS through",
-        )
-        .where("since <= through")
-        .selectExpr(
-            "*", f"explode(sequence({month_start('since')}, through, INTERVAL 1 MONTH)) AS month"
-        )
-        .withColumn("period", F.expr(period_of("month")))
-        # The calendar has one row per month.
-        .join(F.broadcast(months), "period")
-        .selectExpr(
-            "team",
-            "period",
-            """aggregate(days, 0D, (so_far, day) -> so_far
-                   + IF(day.calendar_date BETWEEN since AND through, day.expected_days, 0))
-               AS capacity""",
-        )
-    )
-    by_name = worklogs.groupBy("author_name", "period").agg(
-        *named(seconds="sum(time_spent_seconds)")
+    capacity = """
+        aggregate(days, 0D, (so_far, day) ->
+            so_far + IF(day.calendar_date BETWEEN since AND through, day.expected_days, 0))"""
+    months = _months_employed(members, first_day, last_day)
+    employed = _with_calendar(months, holidays, first_day, last_day).select(
+        "team", "period", *named(capacity=capacity)
     )
+    by_name = worklogs.groupBy("author_name", "period").agg(*named(**totals("time_spent_seconds")))
     logged = lookup(by_name, members, {"author_name": "user_name"}, ["team"], "inner")
     return (
         stack([employed, logged])
@@ -101,8 +88,35 @@ def team_capacity(
             *named(
                 headcount="count(capacity)",
                 capacity_days=total("capacity"),
-                logged_days=person_days(total("seconds")),
+                logged_days=person_days(total("time_spent_seconds")),
             )
         )
         .select("*", *named(utilization_pct=ratio("100 * logged_days", "capacity_days")))
     )
+
+
+def _months_employed(staff: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """One row per person and period of the range that they were employed `since` and `through`."""
+    return (
+        staff.selectExpr(
+            "*",
+            f"greatest(start_date, {day_literal(first_day)}) AS since",
+            f"least(exit_date, {day_literal(last_day)}) AS through",
+        )
+        .where("since <= through")
+        .selectExpr("*", f"explode(sequence({month_start('since')}, through, INTERVAL 1 MONTH))")
+        .selectExpr("* EXCEPT (col)", f"{period_of('col')} AS period")
+    )
+
+
+def _with_calendar(
+    months: DataFrame, holidays: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
+    """Adds the `days` of each row's period, with the person-days expected on each."""
+    calendar = (
+        working_calendar(holidays, first_day, last_day)
+        .groupBy("period")
+        .agg(*named(days="sort_array(collect_list(struct(calendar_date, expected_days)))"))
+    )
+    # The calendar has one row per month.
+    return months.join(F.broadcast(calendar), "period")

@@ -29,9 +29,12 @@ def run_health_summary(
 
 
 def stuck_run_alerts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = START_OF_REPORTING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    now: datetime = START_OF_REPORTING_DAY,
 ) -> DataFrame:
-    """All alerts sent until now on runs that took twice their expected time, one per run and day."""
+    """The alerts so far on runs that took twice their expected time, one per run and day."""
     alerts = Store(spark, store_dir).table(ALERTS_TABLE)
     monitor(alerts, DeliveryFolder(spark, data_dir).read("job_runs"), now)
     return alerts.read()

@@ -12,7 +12,8 @@ SELECT job_name, status AS last_status, created_at AS last_run_at,
            WHEN schedule LIKE '%@hourly%' OR schedule LIKE '%0 *%' THEN 'hourly' ELSE 'other'
        END AS schedule_class,
        coalesce((epoch(DATE '2026-06-30') - epoch(created_at)) / 3600
-           > CASE schedule WHEN '@hourly' THEN 2 WHEN '@daily' THEN 24 WHEN '@weekly' THEN 168 END, false)
+           > CASE schedule WHEN '@hourly' THEN 2 WHEN '@daily' THEN 24 WHEN '@weekly' THEN 168 END,
+           false)
            AS is_late
 FROM recent WINDOW job AS (PARTITION BY job_name)
 QUALIFY age = 1

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from effortbook.functions.sql import array_of, literal, record
-from effortbook.operators.frames import small_frame, stack
+from effortbook.operators.frames import stack
 
 
 def by_breakdown(rows: DataFrame, breakdowns: Mapping[str, str]) -> DataFrame:
@@ -18,9 +18,5 @@ def by_breakdown(rows: DataFrame, breakdowns: Mapping[str, str]) -> DataFrame:
     groupings = {"total": "'all'", **breakdowns}
     labels = array_of(record(breakdown=literal(name), member=by) for name, by in groupings.items())
     labelled = rows.selectExpr(f"inline({labels})", "*").where("member IS NOT NULL")
-    empty_total = small_frame(
-        rows.sparkSession, [
-            {"breakdown": "total", "member": "all"}
-        ], "breakdown string, member string"
-    )
+    empty_total = rows.sparkSession.sql("SELECT 'total' AS breakdown, 'all' AS member")
     return stack([labelled, empty_total])

@@ -6,21 +6,25 @@ from effortbook.core.facts import as_bookings
 from effortbook.core.snapshots import PERIOD, SNAPSHOTS, snapshot_table
 from effortbook.marts import pool_method
 from effortbook.plans.models import Models
-from effortbook.storage.tables import Store
+from effortbook.storage.tables import Store, Table
 from effortbook.threads import map_concurrently
 
 CLOSED_MART = "closed_efforts_2026"
 
 
-def snapshot_for_close(store: Store, models: Models) -> None:
-    """Brings the worklog and project snapshots up to the day of `models`."""
-    run = models.snapshot_run()
+def take_snapshot(name: str, table: Table, models: Models, **properties) -> None:
+    """Brings the named snapshot up to the day of `models`."""
+    model, take = SNAPSHOTS[name]
+    take(table, getattr(models, model), models.snapshot_run(), **properties)
 
-    def take(name: str) -> None:
-        model, take_snapshot = SNAPSHOTS[name]
-        take_snapshot(snapshot_table(store, name), getattr(models, model), run)
 
-    map_concurrently(store.spark, take, ["snapshot_worklogs", "snapshot_projects"])
+def snapshot_for_close(store: Store, models: Models) -> None:
+    """Takes the two snapshots that effort is allocated from."""
+    map_concurrently(
+        store.spark,
+        lambda name: take_snapshot(name, snapshot_table(store, name), models),
+        ["snapshot_worklogs", "snapshot_projects"],
+    )
 
 
 def allocate_from_snapshots(store: Store, adjustments: DataFrame) -> DataFrame:

@@ -231,12 +231,10 @@ class Models:
 
     @model
     def missing_effort(self):
-        booked = self.bookings(
-            *timesheets.EMPLOYEE_CONTEXT,
-            per=["author_id", "author_name", "trx_date"],
-            since=ACCOUNTING_START,
-        )
-        return timesheets.short_days(booked, self.source("holidays"), ACCOUNTING_START, self.today)
+        logged = timesheets.logged_days(self.worklogs(since=ACCOUNTING_START))
+        staff = self._with_context(timesheets.employees(logged), timesheets.EMPLOYEE_CONTEXT)
+        holidays = self.source("holidays")
+        return timesheets.short_days(staff, logged, holidays, ACCOUNTING_START, self.today)
 
     @model
     def ratio_effort_base(self):
@@ -287,7 +285,7 @@ class Models:
         """The worklog fact with only the looked-up columns `context`, optionally from a day on."""
         fact = self.stored("fact_worklogs")
         if fact is None:
-            return facts.with_context(self._dated_worklogs(since), partial(getattr, self), context)
+            return self._with_context(self._dated_worklogs(since), context)
         return _from_day(fact, since).drop(*set(facts.CONTEXT_COLUMNS) - set(context))
 
     def bookings(
@@ -297,7 +295,7 @@ class Models:
         if "worklog_id" in per or self.stored("fact_worklogs") is not None:
             return facts.as_bookings(self.worklogs(*context, since=since))
         summed = facts.bookings(self._dated_worklogs(since), context, per)
-        return facts.with_context(summed, partial(getattr, self), context)
+        return self._with_context(summed, context)
 
     def effort_ledger(self, *context: str, per: Sequence[str] = ()) -> DataFrame:
         """The pool method's ledger, detailed by further columns of the worklog fact."""
@@ -322,6 +320,9 @@ class Models:
             worklogs = current("worklogs", since_first_match(self.source("worklogs"), in_range))
         return _from_day(facts.dated_worklogs(worklogs, self.today), since)
 
+    def _with_context(self, rows: DataFrame, context: Sequence[str]) -> DataFrame:
+        return facts.with_context(rows, partial(getattr, self), context)
+
     def _year_of(self, year: int, *context: str, per: Sequence[str] = ()) -> DataFrame:
         booked = self.bookings(*context, per=per, since=date(year, 1, 1))
         return booked.where(f"period <= '{year}-12'")

@@ -16,6 +16,7 @@ from effortbook.core import snapshots
 from effortbook.functions.sql import literal, named
 from effortbook.loads.raw import raw_table
 from effortbook.operators.frames import small_frame, stack
+from effortbook.plans.closing import take_snapshot
 from effortbook.plans.models import RUN_LOG, Models
 from effortbook.plans.steps import LOG_SCHEMA, Steps
 from effortbook.quality.key_tests import run_key_tests
@@ -42,7 +43,11 @@ LAYERS = {
 # Stored as well, since several tables or tests read them.
 SHARED_MODELS = ("effort_adjustments", "distributed_efforts_2025", "distributed_efforts_2026")
 
-QUICK_TABLES = ("dim_projects", "dim_users", "dim_issues", "fact_worklogs")
+# The main dimensions and fact, and the staging tables that they are built from.
+QUICK_TABLES = (
+    "stage_projects", "stage_users", "issue_hierarchy",
+    "dim_projects", "dim_users", "dim_issues", "fact_worklogs",
+)
 
 KEY_TEST_RESULTS = "key_test_results"
 
@@ -101,14 +106,20 @@ def _load_and_build_all(store: Store, job: str, feed: Feed, today: date, replace
 
 
 class WarehouseRun:
-    """One run of a job. Its methods start steps; leaving the `with` block waits for them, appends
-    them to the run log and raises `StepFailed` if any did not complete.
+    """One run of a job, whose methods start its steps.
 
     A step reads the tables of the steps started before it, and computes any other model itself.
+    Leaving the `with` block waits for the steps, appends them to the run log and raises
+    `StepFailed` if any did not complete.
     """
 
     def __init__(
-        self, store: Store, job: str, today: date, raw: DeliveryFolder | None = None, force: bool = False
+        self,
+        store: Store,
+        job: str,
+        today: date,
+        raw: DeliveryFolder | None = None,
+        force: bool = False,
     ):
         self._store = store
         self._today = today
@@ -129,7 +140,7 @@ class WarehouseRun:
             self._steps.raise_first_failure()
 
     def load(self, feed: Feed, sources: Iterable[str], replace: bool = False) -> None:
-        """Merges each source's new deliveries into its raw table, or replaces it with all of them."""
+        """Merges each source's new deliveries into its raw table, or replaces that with all."""
         for source in sources:
             update = partial(_load_source, source, feed, replace)
             self._steps.start(f"raw_{source}", raw_table(self._store, source), update)
@@ -138,26 +149,17 @@ class WarehouseRun:
         """Stores the named models as tables."""
         for name in sorted(names, key=Models.names().index):
             table = self._store.table(name, _PARTITION_COLUMNS.get(name))
-            self._derive(name, table, partial(_model_rows, name), Table.replace)
+            self._derive(name, table, partial(_write_model, name))
 
-    def take_snapshots(self, names: Iterable[str] = tuple(snapshots.SNAPSHOTS)) -> None:
-        """Brings the open periods of the named snapshots up to date."""
-        for name in names:
-            model, take = snapshots.SNAPSHOTS[name]
-            self._derive(
-                name,
-                snapshots.snapshot_table(self._store, name),
-                partial(_snapshot_input, model),
-                take,
-            )
+    def take_snapshots(self) -> None:
+        """Brings the open periods of every snapshot up to date."""
+        for name in snapshots.SNAPSHOTS:
+            table = snapshots.snapshot_table(self._store, name)
+            self._derive(name, table, partial(take_snapshot, name))
 
     def test_keys(self) -> None:
         """Stores the results of the key tests. A failing test is a result, not a failed step."""
-
-        def results(models: Models) -> tuple[DataFrame]:
-            return (run_key_tests(partial(getattr, models)),)
-
-        self._derive(KEY_TEST_RESULTS, self._store.table(KEY_TEST_RESULTS), results, Table.replace)
+        self._derive(KEY_TEST_RESULTS, self._store.table(KEY_TEST_RESULTS), _write_key_tests)
 
     def create_views(self, names: Iterable[str]) -> None:
         """Makes the named models views of the session."""
@@ -165,20 +167,15 @@ class WarehouseRun:
         for name in names:
             getattr(models, name).createOrReplaceTempView(name)
 
-    def _derive(
-        self, name: str, table: Table, prepare: Callable[[Models], tuple], write: Callable
-    ) -> None:
-        """Starts a step that calls `write(table, *prepare(models))` unless its inputs are the same."""
+    def _derive(self, name: str, table: Table, write: Callable[..., None]) -> None:
+        """Starts a step that calls `write(table, models, **lineage)` if an input has changed."""
         earlier = self._steps.started()
 
         def update(table: Table) -> None:
-            if not self._force and self._is_up_to_date(table, earlier):
-                return
-            inputs = {}
-            arguments = prepare(self._models(earlier, inputs))
-            for dimension in set(_DIMENSIONS_OF.get(name, ())) & set(earlier):
-                self._steps.output(dimension)
-            write(table, *arguments, built_for=str(self._today), built_from=inputs)
+            if self._force or not self._is_up_to_date(table, earlier):
+                inputs = {}
+                models = self._models(earlier, inputs)
+                write(table, models, built_for=str(self._today), built_from=inputs)
 
         self._steps.start(name, table, update)
 
@@ -228,9 +225,13 @@ def _load_source(source: str, feed: Feed, replace: bool, table: Table) -> None:
         upsert(table, rows, [RECORD_IDS[source]], newer_by="loaded_at", batches=batches)
 
 
-def _model_rows(name: str, models: Models) -> tuple[DataFrame]:
-    return (getattr(models, name),)
+def _write_model(name: str, table: Table, models: Models, **lineage) -> None:
+    rows = getattr(models, name)
+    for dimension in _DIMENSIONS_OF.get(name, ()):
+        # Asking for a stored table waits until its step has written it.
+        models.stored(dimension)
+    table.replace(rows, **lineage)
 
 
-def _snapshot_input(model: str, models: Models) -> tuple[DataFrame, snapshots.SnapshotRun]:
-    return getattr(models, model), models.snapshot_run()
+def _write_key_tests(table: Table, models: Models, **lineage) -> None:
+    table.replace(run_key_tests(partial(getattr, models)), **lineage)

@@ -143,9 +143,9 @@ def effort_on_unknown_projects(
     )
 
 
-def project_mismatches(stored_worklogs: DataFrame, issues: DataFrame) -> DataFrame:
+def project_mismatches(stored_bookings: DataFrame, issues: DataFrame) -> DataFrame:
     """Issues with effort that have no project now, or another one than their stored worklogs."""
-    booked = stored_worklogs.groupBy("issue_id").agg(
+    booked = stored_bookings.groupBy("issue_id").agg(
         *named(
             worklog_project_id="max(project_id)",
             person_days=person_days(total("time_spent_seconds")),
@@ -156,7 +156,8 @@ def project_mismatches(stored_worklogs: DataFrame, issues: DataFrame) -> DataFra
         .selectExpr(
             "issue_id", "issue_key", "issue_project_id", "worklog_project_id", "person_days",
             """CASE WHEN issue_project_id IS NULL THEN 'no_project'
-                    WHEN issue_project_id != worklog_project_id THEN 'mismatch' END AS error_type""",
+                    WHEN issue_project_id != worklog_project_id THEN 'mismatch'
+               END AS error_type""",
         )
         .where("error_type IS NOT NULL")
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from effortbook.functions.numbers import total
 from effortbook.functions.sql import named
 from effortbook.functions.text import is_empty
 from effortbook.operators.frames import stack
@@ -10,13 +11,16 @@ from effortbook.storage.scratch import materialize
 
 
 def gap_counts(
-    projects: DataFrame, users: DataFrame, staff_forms: DataFrame, issues: DataFrame, worklogs: DataFrame
+    projects: DataFrame,
+    users: DataFrame,
+    staff_forms: DataFrame,
+    issues: DataFrame,
+    bookings: DataFrame,
 ) -> DataFrame:
-    """One row per kind of gap with the number of projects, users, worklogs or issues that have it."""
+    """One row per kind of gap with how many projects, users, worklogs or issues have it."""
     managed = lookup(users, staff_forms, {"hr_record_id": "record_id"}, ["manager_director"])
-    booked = materialize(
-        worklogs.groupBy("issue_key").agg(*named(unclassified="count_if(capex_opex IS NULL)"))
-    )
+    unclassified = total("worklogs", where="capex_opex IS NULL")
+    booked = materialize(bookings.groupBy("issue_key").agg(*named(unclassified=unclassified)))
     unworked = unmatched(issues.where("is_open AND NOT is_subtask"), booked, "issue_key")
     return stack([
         _as_rows(
@@ -32,7 +36,7 @@ def gap_counts(
             users_without_team_or_name="count_if(team IS NULL OR display_name IS NULL)",
             users_without_manager=f"count_if({is_empty('manager_director')})",
         ),
-        _as_rows(booked, worklogs_without_capex_opex="coalesce(sum(unclassified), 0)"),
+        _as_rows(booked, worklogs_without_capex_opex=total("unclassified")),
         _as_rows(unworked, open_issues_without_worklogs="count(DISTINCT issue_key)"),
     ])
 

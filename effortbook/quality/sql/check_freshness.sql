@@ -1,8 +1,10 @@
 WITH ages(table_name, threshold_days, severity, row_count, last_transaction, last_load) AS (
-    SELECT 'fact_worklogs', 2, 'Critical', count(*), max(trx_date), (SELECT max(loaded_at) FROM worklogs)
+    SELECT 'fact_worklogs', 2, 'Critical', count(*), max(trx_date),
+           (SELECT max(loaded_at) FROM worklogs)
     FROM fact_worklogs
     UNION ALL
-    SELECT 'dim_issues', 2, 'Critical', count(*), NULL, (SELECT max(loaded_at) FROM issues) FROM dim_issues
+    SELECT 'dim_issues', 2, 'Critical', count(*), NULL, (SELECT max(loaded_at) FROM issues)
+    FROM dim_issues
     UNION ALL
     SELECT 'dim_projects', 7, 'Warning', count(*), NULL, (SELECT max(loaded_at) FROM projects)
     FROM dim_projects

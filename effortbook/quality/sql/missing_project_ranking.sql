@@ -1,4 +1,5 @@
-SELECT (row_number() OVER (ORDER BY count(*) DESC, project_id NULLS LAST))::INT AS position, project_id,
+SELECT (row_number() OVER (ORDER BY count(*) DESC, project_id NULLS LAST))::INT AS position,
+       project_id,
        max(project_key) AS project_key, max(project_name) AS project_name, count(*) AS issues
 FROM current_issues ANTI JOIN projects USING (project_id)
 GROUP BY project_id QUALIFY position <= 20

@@ -75,19 +75,16 @@ class CheckSuite:
     def run(self, store: Store) -> DataFrame:
         """Stores each check's offending rows under its name, and a summary of the failed checks."""
 
-        def count_offenders(name: str) -> DataFrame:
-            rows, severity = getattr(self, name)(), SEVERITIES[name]
-            offenders = store.save(
-                name, rows if severity else rows.where("stale_reason IS NOT NULL")
-            )
-            return offenders.select(
-                *named(
-                    check_name=literal(name), severity=literal(severity) if severity else "severity"
-                )
-            )
+        def offenders_of(name: str) -> DataFrame:
+            rows = getattr(self, name)()
+            if SEVERITIES[name]:
+                rows = rows.select("*", *named(severity=literal(SEVERITIES[name])))
+            else:
+                rows = rows.where("stale_reason IS NOT NULL")
+            return store.save(name, rows).select(*named(check_name=literal(name)), "severity")
 
         summary = (
-            stack(map_concurrently(store.spark, count_offenders, SEVERITIES))
+            stack(map_concurrently(store.spark, offenders_of, SEVERITIES))
             .groupBy("check_name", "severity")
             .agg(*named(error_count="count(*)", status="concat('FAIL - ', upper(severity))"))
         )

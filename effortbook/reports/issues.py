@@ -29,7 +29,7 @@ def type_inventory(bookings: DataFrame, cost_classes: DataFrame) -> DataFrame:
     return types.select("issue_type", *classification, *measures)
 
 
-def backlog_trend(issues: DataFrame, worklogs: DataFrame, since: date) -> DataFrame:
+def backlog_trend(issues: DataFrame, bookings: DataFrame, since: date) -> DataFrame:
     """Per month, the backlog issues created from a day on, those of them now done, and the work."""
     created = (
         issues.where(f"{IN_BACKLOG} AND created >= {midnight(since)}")
@@ -42,7 +42,7 @@ def backlog_trend(issues: DataFrame, worklogs: DataFrame, since: date) -> DataFr
             )
         )
     )
-    logged = worklogs.groupBy("period").agg(
+    logged = bookings.groupBy("period").agg(
         *named(
             hours_logged=hours(total("time_spent_seconds")),
             issues_worked="count(DISTINCT issue_key)",
@@ -52,12 +52,12 @@ def backlog_trend(issues: DataFrame, worklogs: DataFrame, since: date) -> DataFr
     return months.groupBy("period").agg(*named(**totals(*months.drop("period").columns)))
 
 
-def unworked(issues: DataFrame, worklogs: DataFrame, today: date, grace_days: int = 7) -> DataFrame:
+def unworked(issues: DataFrame, bookings: DataFrame, today: date, grace_days: int = 7) -> DataFrame:
     """Open backlog issues past their first days whose key is on no worklog."""
     waiting = issues.where(
         f"is_open AND {IN_BACKLOG} AND created < {midnight(today - timedelta(days=grace_days))}"
     )
-    return unmatched(waiting, worklogs.select("issue_key").distinct(), "issue_key").selectExpr(
+    return unmatched(waiting, bookings.select("issue_key").distinct(), "issue_key").selectExpr(
         "issue_id", "issue_key", "project_key", "issue_type", "assignee_name", _age_days(today)
     )
 
@@ -108,9 +108,8 @@ def stalled_by_assignee(issues: DataFrame, recent_worklogs: DataFrame) -> DataFr
 
 def unestimated(issues: DataFrame, today: date) -> DataFrame:
     """Open stories and tasks without story points."""
-    return issues.where(
-        f"is_open AND {one_of('issue_type', ESTIMATED_TYPES)} AND {story_points('custom_fields')} IS NULL"
-    ).selectExpr(
+    to_estimate = issues.where(f"is_open AND {one_of('issue_type', ESTIMATED_TYPES)}")
+    return to_estimate.where(f"{story_points('custom_fields')} IS NULL").selectExpr(
         "issue_id", "issue_key", "project_key", "issue_type", "status_name", "assignee_name",
         _age_days(today),
     )

@@ -36,9 +36,8 @@ def timesheet_overview(short_days: DataFrame, selections: Mapping[str, Selection
     """
     # The row that stands in for an empty total has no date and belongs to every selection.
     names = [
-        F.when(
-            choice.condition() | F.isnull("trx_date"), name
-        ) for name, choice in selections.items()
+        F.when(choice.condition() | F.isnull("trx_date"), name)
+        for name, choice in selections.items()
     ]
     sums = {
         **totals("expected_days"),

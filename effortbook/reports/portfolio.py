@@ -22,11 +22,12 @@ PROGRESS_BANDS = {"On Track": 80, "At Risk": 50}
 
 
 def health_scores(issues: DataFrame, today: date) -> DataFrame:
-    """A score per project key: up to 50 for completion, 25 for young issues, 25 for ongoing work."""
+    """A score per project key: up to 50 for completion, 25 for young issues, 25 for activity."""
     age = days_between("created", midnight(today))
     blocks = keep("links.link_type", lambda link_type: f"{link_type} = '{BLOCKS}'")
     age_points = " ".join(
-        f"WHEN avg_age_days < {days} - {TOLERANCE} THEN {points}" for days, points in AGE_POINTS.items()
+        f"WHEN avg_age_days < {days} - {TOLERANCE} THEN {points}"
+        for days, points in AGE_POINTS.items()
     )
     return (
         issues.groupBy("project_key")
@@ -57,7 +58,8 @@ def portfolio_table(figures: DataFrame, projects: DataFrame) -> DataFrame:
         f"WHEN completion_pct >= {pct} THEN '{band}'" for band, pct in PROGRESS_BANDS.items()
     )
     return lookup(figures, projects, "project_id", attributes).select(
-        "project_id", "project_key", "project_name", "customer", "it_domain", "tribe", "open_closed",
+        "project_id", "project_key", "project_name", "customer", "it_domain", "tribe",
+        "open_closed",
         *named(project_health=f"CASE {bands} ELSE 'Behind Schedule' END"),
         "total_issues", "completed_issues", "completion_pct", "total_hours",
         *named(

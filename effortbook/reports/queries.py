@@ -24,7 +24,10 @@ EXAMPLE_QUESTION = """
 
 
 def timesheet_dashboard(
-    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY, selections: Mapping[str, Selection] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    today: date = REPORTING_DAY,
+    selections: Mapping[str, Selection] | None = None,
 ) -> DataFrame:
     """Timesheet figures in total and by day, team, division and person, for each selection.
 
@@ -42,7 +45,10 @@ def missing_effort_by_week(
 
 
 def effort_dashboard(
-    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY, selection: Selection = EVERYTHING
+    spark: SparkSession,
+    data_dir: str,
+    today: date = REPORTING_DAY,
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
     """The 2026 effort in total and by month, domain, category, customer, product and tribe."""
     models = Models.over(spark, data_dir, today)

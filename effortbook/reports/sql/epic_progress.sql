@@ -1,5 +1,6 @@
 WITH labelled AS (
-    SELECT 'epic' AS breakdown, * FROM work_issues JOIN issue_hierarchy USING (issue_id) WHERE epic_id IS NOT NULL
+    SELECT 'epic' AS breakdown, * FROM work_issues JOIN issue_hierarchy USING (issue_id)
+    WHERE epic_id IS NOT NULL
     UNION ALL BY NAME SELECT 'status' AS breakdown, status.name AS status_name, * FROM work_issues
 )
 SELECT breakdown, project_key, epic_id, status_name, count(*) AS total_issues,

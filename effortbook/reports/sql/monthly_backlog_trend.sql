@@ -6,5 +6,6 @@ WITH entries AS (
 SELECT strftime(day, '%Y-%m') AS period, count(issue_id) AS issues_created,
        count(*) FILTER (category = 'Done') AS issues_resolved,
        issues_created - issues_resolved AS backlog_delta,
-       coalesce(sum(time_spent_seconds), 0) / 3600 AS hours_logged, count(DISTINCT issue_key) AS issues_worked
+       coalesce(sum(time_spent_seconds), 0) / 3600 AS hours_logged,
+       count(DISTINCT issue_key) AS issues_worked
 FROM entries WHERE day >= DATE '2025-06-30' GROUP BY period

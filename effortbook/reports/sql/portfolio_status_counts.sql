@@ -5,7 +5,8 @@ WITH labelled AS (
     FROM dim_projects JOIN stage_projects p USING (project_id)
     UNION ALL BY NAME SELECT 'total' AS breakdown, 'all' AS member
 )
-SELECT breakdown, member, count(project_id) AS projects, count(DISTINCT project_key) AS project_keys,
+SELECT breakdown, member, count(project_id) AS projects,
+       count(DISTINCT project_key) AS project_keys,
        count(DISTINCT project_key) FILTER (open_closed = 'open') AS open_keys,
        avg(completion_pct) AS avg_completion_pct
 FROM labelled GROUP BY ALL

@@ -1,4 +1,5 @@
-SELECT project_key, count(*) AS total_issues, count(*) FILTER (status.category = 'Done') AS done_issues,
+SELECT project_key, count(*) AS total_issues, count(*) FILTER (status.category = 'Done')
+    AS done_issues,
        count(*) FILTER (status.category = 'In Progress') AS in_progress_issues,
        count(*) FILTER (issue_type = 'Bug') AS bug_count,
        count(*) FILTER (priority IN ('Highest', 'High')) AS urgent_count,

@@ -1,9 +1,12 @@
 WITH selected AS (
-    SELECT selection, m.* FROM (VALUES ('all', DATE '2025-01-01'), ('quarter', DATE '2026-04-01')) s(selection, since)
+    SELECT selection, m.* FROM (VALUES ('all', DATE '2025-01-01'),
+           ('quarter', DATE '2026-04-01')) s(selection, since)
     LEFT JOIN missing_effort m ON trx_date >= since
 ), labelled AS (
-    SELECT *, unnest(['total', 'day', 'team', 'upper_unit', 'employee', 'team_period']) AS breakdown,
-           unnest(['all', trx_date::VARCHAR, team, upper_unit, author_name, period || '/' || team]) AS member
+    SELECT *, unnest(['total', 'day', 'team', 'upper_unit', 'employee', 'team_period'])
+        AS breakdown,
+           unnest(['all', trx_date::VARCHAR, team, upper_unit, author_name, period || '/' || team])
+               AS member
     FROM selected
 )
 SELECT selection, breakdown, member, coalesce(sum(expected_days), 0) AS expected_days,

@@ -45,11 +45,12 @@ def custom_field_rows(issues: DataFrame) -> DataFrame:
             items=f"IF({one_of('field_name', LIST_LABELS)}, {_list_items('value')}, NULL)",
         ),
     )
+    ids = joined("items.id", ", ")
     return unpacked.select(
         "issue_id", "field_id", "field_name", "is_null_value",
         *named(
             field_value=_readable_value(),
-            value_ids=f"IF({one_of('field_name', LISTS_WITH_IDS)}, {joined('items.id', ', ')}, NULL)",
+            value_ids=f"IF({one_of('field_name', LISTS_WITH_IDS)}, {ids}, NULL)",
         ),
     )
 
@@ -84,7 +85,8 @@ def _readable_value() -> str:
         return f"IF(field_name = 'Record Type', {labels['value']}, {best})"
 
     lists = " ".join(
-        f"WHEN field_name = {literal(name)} AND items IS NOT NULL THEN {joined(f'items.{label}', ', ')}"
+        f"WHEN field_name = {literal(name)} AND items IS NOT NULL"
+        f" THEN {joined(f'items.{label}', ', ')}"
         for name, label in LIST_LABELS.items()
     )
     criteria = joined(f"flatten(array_compact({node_texts('value')}))", " ")

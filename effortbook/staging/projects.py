@@ -109,6 +109,7 @@ def _cleaned(value: str) -> str:
         lambda word: f"""
             CASE WHEN {one_of(word, NULL_WORDS)} THEN NULL
                  WHEN {one_of(word, BOOLEAN_WORDS)} THEN {word}
-                 WHEN contains({word}, '{{') THEN coalesce({json_text.leading_string(value)}, {value})
+                 WHEN contains({word}, '{{')
+                 THEN coalesce({json_text.leading_string(value)}, {value})
                  ELSE {value} END""",
     )

@@ -4,8 +4,10 @@ WITH entries AS (
            regexp_replace(entry.prop_key, '^pp-', '') AS bare,
            coalesce(lower(trim(entry.prop_value, ' ')), '') AS word,
            json_extract(try_cast(entry.prop_value AS JSON), '$.*')[1] AS first_member
-    FROM (SELECT *, unnest(properties) AS entry, generate_subscripts(properties, 1) AS place FROM projects)
-    QUALIFY row_number() OVER (PARTITION BY project_id, loaded_at, entry.prop_key ORDER BY place DESC) = 1
+    FROM (SELECT *, unnest(properties) AS entry, generate_subscripts(properties, 1) AS place
+        FROM projects)
+    QUALIFY row_number() OVER (PARTITION BY project_id, loaded_at,
+        entry.prop_key ORDER BY place DESC) = 1
 )
 SELECT project_id, loaded_at, prop_key,
        CASE WHEN lower(bare) IN ('businessline', 'business line') THEN 'Business Line'

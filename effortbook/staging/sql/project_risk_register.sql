@@ -2,7 +2,8 @@ WITH items AS (
     SELECT *, fields ->> 'Title' AS title, fields ->> 'Escalation' AS level FROM current_list_items
 )
 SELECT i.item_id, i.title AS project_code, i.fields ->> 'Progress' AS progress,
-       CASE i.fields ->> 'ExecutiveDashboard' WHEN '1' THEN true WHEN '0' THEN false END AS is_executive,
+       CASE i.fields ->> 'ExecutiveDashboard' WHEN '1' THEN true WHEN '0' THEN false END
+           AS is_executive,
        CASE i.fields ->> 'Strategic' WHEN '1' THEN true WHEN '0' THEN false END AS is_strategic,
        IF(try_cast(i.level AS DOUBLE) % 1 = 0, try_cast(i.level AS INT), NULL) AS escalation,
        count(*) FILTER (o.list_name = 'project_risks') AS risks,

@@ -14,7 +14,8 @@ SELECT today, project_id, project_key, project_name, category, a['Tribe'] AS tri
        a['Business Line'] AS business_line, a['IT Domain'] AS it_domain, a['Hosting'] AS hosting,
        a['Financial Code'] AS financial_code,
        a['Financial Report Display'] AS financial_report_display, a['ID'] AS portfolio_id,
-       a['Open.Closed'] AS open_closed, a['DevOps.ProjectSelectedDeploymentApps'] AS deployment_apps,
+       a['Open.Closed'] AS open_closed, a['DevOps.ProjectSelectedDeploymentApps']
+           AS deployment_apps,
        a['L1 Distribution Effort'] AS receives_l1, a['L2 Distribution Effort'] AS receives_l2,
        a['Application Management Distribution Effort'] AS receives_app,
        a['ITOPS Distribution Effort'] AS receives_itops,

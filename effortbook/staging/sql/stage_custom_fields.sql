@@ -21,7 +21,8 @@ SELECT issue_id, field_id,
            WHEN number = '10129' AND kind = 'ARRAY'
                THEN list_aggr(v ->> '$[*].value', 'string_agg', ', ')
            WHEN number = '10306' AND kind = 'OBJECT' THEN v ->> 'value'
-           WHEN kind = 'OBJECT' THEN coalesce(v ->> 'name', v ->> 'displayName', v ->> 'value', text)
+           WHEN kind = 'OBJECT' THEN coalesce(v ->> 'name', v ->> 'displayName', v ->> 'value',
+               text)
            ELSE text
        END AS field_value,
        CASE WHEN number IN ('10020', '10129') AND kind = 'ARRAY'

@@ -5,4 +5,5 @@ SELECT a.account_id AS user_id, a.display_name, a.email,
        h.unit, h.upper_unit, h.sourcing, h.exit_date
 FROM current_accounts a
 LEFT JOIN hr_records h ON lower(a.email) = lower(h.email) AND trim(h.email, ' ') <> ''
-QUALIFY row_number() OVER (PARTITION BY a.account_id ORDER BY h.created_at DESC, h.record_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY a.account_id ORDER BY h.created_at DESC,
+    h.record_id DESC) = 1

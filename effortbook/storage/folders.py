@@ -48,7 +48,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new, empty folder under `parent` that is removed when the application ends, if not before."""
+    """A new, empty folder under `parent`, removed at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/effortbook-{uuid4().hex}")

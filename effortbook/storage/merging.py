@@ -93,9 +93,9 @@ def _apply(
     )
     with Scratch(table.spark) as scratch:
         changes, found = scratch.materialize_observing(
-            changes, rows="count(*)", losing="collect_set(_leaves)"
+            changes, count="count(*)", losing="collect_set(_leaves)"
         )
-        if not (found["rows"] or changes_definition):
+        if not (found["count"] or changes_definition):
             return
         arrivals = changes.where("_arrives").drop("_leaves", "_arrives")
         losing = {marker["value"] for marker in found["losing"]}

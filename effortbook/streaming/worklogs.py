@@ -1,5 +1,7 @@
 """Keeping worklog tables current as deliveries arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,36 +24,41 @@ CHANGE_FEED_TABLE = "worklog_versions"
 def upsert_worklogs(
     deliveries: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keeps the raw worklog table current. Only a later delivery replaces a row, so neither the
-    order of the batches nor a replay makes a difference."""
+    """Keeps the raw worklog table current.
+
+    Only a later delivery replaces a row, so neither the order of batches nor a replay matters.
+    """
 
     def write(tables: Store, batch: DataFrame, _batch_id: int) -> None:
-        upsert(
-            raw_table(tables, "worklogs"), current("worklogs", batch), ["worklog_id"], "loaded_at"
-        )
+        table = raw_table(tables, "worklogs")
+        upsert(table, current("worklogs", batch), ["worklog_id"], newer_by="loaded_at")
 
     return start(deliveries, store, "upsert_worklogs", write, every)
 
 
 def quarantine_late_worklogs(
-    deliveries: DataFrame, accounting_periods: DataFrame, store: Store, every: str | None = None
+    deliveries: DataFrame,
+    store: Store,
+    accounting_periods: Callable[[], DataFrame],
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Upserts deliveries, except that those loaded after their period was locked are set aside."""
-    judged = (
-        deliveries.selectExpr("*", f"{utc_period('started')} AS period")
-        # There is one period per month.
-        .join(F.broadcast(accounting_periods), "period", "left")
-        .select(
-            "*", *named(is_late=flag("is_locked AND (lock_date IS NULL OR lock_date < loaded_at)"))
-        )
-        .drop("is_locked", "lock_date")
-    )
+    """Upserts deliveries, except that those loaded after their period was locked are set aside.
+
+    The periods are read anew for each batch, so a running stream sees months being locked.
+    """
+    is_late = flag("is_locked AND (lock_date IS NULL OR lock_date < loaded_at)")
+    delivery = ["worklog_id", "loaded_at"]
 
     def write(tables: Store, batch: DataFrame, _batch_id: int) -> None:
-        delivery = ["worklog_id", "loaded_at"]
-        timely = current("worklogs", batch.where("NOT is_late").drop("is_late"))
-        late = batch.where("is_late").drop("is_late").dropDuplicates(delivery)
-        late = late.selectExpr("*", f"{utc_period('loaded_at')} AS load_period")
+        dated = batch.selectExpr("*", f"{utc_period('started')} AS period")
+        # There is one period per month.
+        judged = dated.join(F.broadcast(accounting_periods()), "period", "left")
+        timely = current("worklogs", judged.where(f"NOT {is_late}").selectExpr(*dated.columns))
+        late = (
+            judged.where(is_late)
+            .selectExpr(*dated.columns, f"{utc_period('loaded_at')} AS load_period")
+            .dropDuplicates(delivery)
+        )
         accepted = tables.table(ACCEPTED_TABLE, partition_by="period")
         quarantine = tables.table(QUARANTINE_TABLE, partition_by="load_period")
         concurrently(
@@ -60,7 +67,7 @@ def quarantine_late_worklogs(
             lambda: upsert(quarantine, late, delivery, newer_by="loaded_at"),
         )
 
-    return start(judged, store, "quarantine_late_worklogs", write, every)
+    return start(deliveries, store, "quarantine_late_worklogs", write, every)
 
 
 def routed_deliveries(store: Store) -> DataFrame:

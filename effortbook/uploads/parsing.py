@@ -11,13 +11,15 @@ why the sheet cannot be used, or null).
 from pyspark.sql import DataFrame
 
 from effortbook.functions import json_text
-from effortbook.functions.sql import each, keep, last_per_key, let, literal, named, record
+from effortbook.functions.sql import (
+    computed_once, each, flag, last_per_key, let, literal, named, one_of, record,
+)
 from effortbook.functions.text import column_name, snake_case
 
 FILE_TYPE = "IF(contains(file_name, '.'), lower(substring_index(file_name, '.', -1)), 'unknown')"
 
 # A workbook's sheets arrive as CSV text.
-CSV_FILE_TYPES = "('csv', 'xlsx')"
+CSV_FILE_TYPES = ("csv", "xlsx")
 
 # What spreadsheet exports write into a cell without a value.
 NOT_A_NUMBER = "nan"
@@ -27,6 +29,8 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _DELIMITER = "<delimiter>"
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?(?:[^{_DELIMITER}\r\n]++|\r(?!\n))*+'
 
+_SHEET_KEY = ("upload_id", "sheet_number", "table_suffix")
+
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """The sheets of all uploads of a known file type."""
@@ -34,46 +38,32 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def parse_csv_uploads(uploads: DataFrame) -> DataFrame:
-    """The sheets of CSV files and workbooks. A record may be shorter than the header, not longer."""
-
-    def pattern(template: str) -> str:
-        return rf"replace({literal(template)}, '{_DELIMITER}', concat('\\Q', delimiter, '\\E'))"
-
+    """The sheets of CSV files and workbooks. No record may be longer than its header."""
+    suffix = f"concat('__', {snake_case('sheet.sheet_name')})"
     sheets = (
-        uploads.where(f"{FILE_TYPE} IN {CSV_FILE_TYPES}")
+        uploads.where(one_of(FILE_TYPE, CSV_FILE_TYPES))
         .selectExpr(
             "upload_id",
             "IF(length(csv_delimiter) = 1, csv_delimiter, ',') AS delimiter",
             "size(sheets) > 1 AS is_one_of_several",
             "posexplode(sheets) AS (place, sheet)",
         )
-        .select(
-            "upload_id", "delimiter",
-            *named(
-                sheet_number="place + 1",
-                table_suffix=f"IF(is_one_of_several, concat('__', {snake_case('sheet.sheet_name')}), '')",
-                content=f"regexp_replace(coalesce(sheet.content, ''), {literal(_BYTE_ORDER_MARK)}, '')",
-                line_pattern=pattern(f"{_FIELD}(?:{_DELIMITER}{_FIELD})*+"),
-                field_pattern=pattern(f"{_DELIMITER}({_FIELD})"),
-            ),
+        .selectExpr(
+            "upload_id",
+            "place + 1 AS sheet_number",
+            f"IF(is_one_of_several, {suffix}, '') AS table_suffix",
+            f"{computed_once(_csv_lines('sheet.content'))} AS lines",
         )
     )
-    lines = keep("regexp_extract_all(content, line_pattern, 0)", lambda line: f"{line} != ''")
-    fields = let(
-        "(field_pattern)",
-        lambda regex: each(
-            lines, lambda line: f"regexp_extract_all(concat(delimiter, {line}), {regex}, 1)"
-        ),
-    )
     # An unclosed quote swallows the rest of the file, so only the very last field can have one.
+    last_field = "element_at(element_at(lines, -1), -1)"
     unclosed = literal(rf'\A"{_QUOTED_TEXT}\z')
-    identity = ["upload_id", "sheet_number", "table_suffix"]
-    return sheets.selectExpr(*identity, f"explode(array({fields})) AS lines").select(
-        *identity,
+    return sheets.select(
+        *_SHEET_KEY,
         *named(
             rejection=f"""
                 CASE WHEN size(lines) = 0 THEN 'no header'
-                     WHEN element_at(element_at(lines, -1), -1) RLIKE {unclosed} THEN 'unclosed quote'
+                     WHEN {last_field} RLIKE {unclosed} THEN 'unclosed quote'
                      WHEN exists(lines, line -> size(line) > size(lines[0]))
                      THEN 'record longer than the header' END""",
             columns=each("get(lines, 0)", lambda field: column_name(_unquoted(field))),
@@ -85,45 +75,33 @@ def parse_csv_uploads(uploads: DataFrame) -> DataFrame:
 
 def parse_json_uploads(uploads: DataFrame) -> DataFrame:
     """The one sheet of each JSON file, which must be an object or an array of objects."""
-
-    def cells(json_object: str) -> str:
-        cleaned = each(
-            json_text.members(json_object),
-            lambda pair: record(key=column_name(f"{pair}.key"), value=f"{pair}.value"),
-        )
-        return f"map_from_entries({last_per_key(cleaned, 'key')})"
+    document = json_text.well_formed("get(sheets, 0).content")
+    objects = each(f"coalesce({json_text.elements('document')}, array(document))", _json_cells)
+    columns = "array_distinct(flatten(transform(objects, object -> map_keys(object))))"
+    rejection = """
+        CASE WHEN is_malformed THEN 'malformed JSON'
+             WHEN columns IS NULL THEN 'neither an object nor an array of objects' END"""
 
     def is_nested(name: str) -> str:
-        return f"exists(objects, object -> coalesce(left(object[{name}], 1) IN ('{{', '['), false))"
+        return flag(f"exists(objects, object -> left(object[{name}], 1) IN ('{{', '['))")
 
-    def cell(json: str) -> str:
-        return let(
-            json_text.as_text(json), lambda text: f"IF({text} = '{NOT_A_NUMBER}', NULL, {text})"
-        )
+    def aligned(cells: str) -> str:
+        return each("columns", lambda name: _json_cell(f"{cells}[{name}]"))
 
-    document = json_text.well_formed("get(sheets, 0).content")
-    objects = each(f"coalesce({json_text.elements('document')}, array(document))", cells)
-    columns = f"array_distinct(flatten({each('objects', lambda json_object: f'map_keys({json_object})')}))"
     return (
         uploads.where(f"{FILE_TYPE} = 'json'")
-        .selectExpr("upload_id", f"explode(array({document})) AS document")
-        .selectExpr(
-            "upload_id", "document IS NULL AS is_malformed", f"explode(array({objects})) AS objects"
-        )
-        .selectExpr("*", f"explode(array({columns})) AS columns")
+        .select("upload_id", *named(document=computed_once(document)))
+        .select("*", *named(is_malformed="document IS NULL", objects=computed_once(objects)))
+        .select("*", *named(columns=computed_once(columns)))
         .select(
             "upload_id",
             *named(
                 sheet_number="1",
                 table_suffix="''",
-                rejection="""
-                    CASE WHEN is_malformed THEN 'malformed JSON'
-                         WHEN columns IS NULL THEN 'neither an object nor an array of objects' END""",
+                rejection=rejection,
                 columns="columns",
                 json_columns=each("columns", is_nested),
-                records=each(
-                    "objects", lambda row: each("columns", lambda name: cell(f"{row}[{name}]"))
-                ),
+                records=each("objects", aligned),
             ),
         )
     )
@@ -131,15 +109,12 @@ def parse_json_uploads(uploads: DataFrame) -> DataFrame:
 
 def sheet_cells(sheets: DataFrame) -> DataFrame:
     """One row per cell of the accepted sheets; a short record is padded with nulls."""
-    identity = ["upload_id", "sheet_number", "table_suffix"]
     return (
         sheets.where("rejection IS NULL")
-        .selectExpr(
-            *identity, "columns", "json_columns", "posexplode(records) AS (row_index, cells)"
-        )
+        .selectExpr("*", "posexplode(records) AS (row_index, cells)")
         .selectExpr("*", "posexplode(columns) AS (column_index, column_name)")
         .selectExpr(
-            *identity,
+            *_SHEET_KEY,
             "row_index + 1 AS record_number",
             "column_index + 1 AS column_number",
             "column_name",
@@ -149,11 +124,46 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
     )
 
 
+def _csv_lines(content: str) -> str:
+    """The fields, still quoted, of each non-empty line of text split by the row's `delimiter`."""
+
+    def pattern(template: str) -> str:
+        return rf"replace({literal(template)}, '{_DELIMITER}', concat('\\Q', delimiter, '\\E'))"
+
+    text = f"regexp_replace(coalesce({content}, ''), {literal(_BYTE_ORDER_MARK)}, '')"
+    line_pattern = pattern(f"{_FIELD}(?:{_DELIMITER}{_FIELD})*+")
+    lines = f"array_remove(regexp_extract_all({text}, {line_pattern}, 0), '')"
+    return let(
+        pattern(f"{_DELIMITER}({_FIELD})"),
+        lambda field_pattern: each(
+            lines, lambda line: f"regexp_extract_all(concat(delimiter, {line}), {field_pattern}, 1)"
+        ),
+    )
+
+
 def _unquoted(field: str) -> str:
     parts = literal(rf'(?s)\A"({_QUOTED_TEXT})"?(.*)')
     inside = f"""replace(regexp_extract({field}, {parts}, 1), '""', '"')"""
-    return f"""IF(startswith({field}, '"'), concat({inside}, regexp_extract({field}, {parts}, 2)), {field})"""
+    after = f"regexp_extract({field}, {parts}, 2)"
+    return f"""IF(startswith({field}, '"'), concat({inside}, {after}), {field})"""
 
 
 def _csv_cell(field: str) -> str:
-    return let(_unquoted(field), lambda text: f"IF({text} IN ('', '{NOT_A_NUMBER}'), NULL, {text})")
+    return _null_if_among(_unquoted(field), ["", NOT_A_NUMBER])
+
+
+def _json_cells(json: str) -> str:
+    """A map from an object's cleaned keys to its values; null for any other value."""
+    cleaned = each(
+        json_text.members(json),
+        lambda pair: record(key=column_name(f"{pair}.key"), value=f"{pair}.value"),
+    )
+    return f"map_from_entries({last_per_key(cleaned, 'key')})"
+
+
+def _json_cell(json: str) -> str:
+    return _null_if_among(json_text.as_text(json), [NOT_A_NUMBER])
+
+
+def _null_if_among(text: str, markers: list[str]) -> str:
+    return let(text, lambda value: f"IF({one_of(value, markers)}, NULL, {value})")

@@ -7,7 +7,8 @@ WITH files AS (
     FROM files WHERE len([1 FOR o IN objects IF json_type(o) = 'OBJECT']) = len(objects)
 ), cells AS (
     SELECT upload_id, record_number, f.type, nullif(f.value ->> '$', 'nan') AS cell_value,
-           coalesce(nullif(trim(regexp_replace(lower(f.key), '[^a-z0-9]+', '_', 'g'), '_'), ''), 'col')
+           coalesce(nullif(trim(regexp_replace(lower(f.key), '[^a-z0-9]+', '_', 'g'), '_'), ''),
+               'col')
                AS column_name
     FROM records, json_each(item) f
     QUALIFY f.id = max(f.id) OVER (PARTITION BY upload_id, record_number, column_name)
@@ -16,4 +17,5 @@ WITH files AS (
     FROM cells GROUP BY ALL
 )
 SELECT upload_id, record_number, column_name, cell_value, is_json_column
-FROM records JOIN headers USING (upload_id) LEFT JOIN cells USING (upload_id, record_number, column_name)
+FROM records JOIN headers USING (upload_id)
+LEFT JOIN cells USING (upload_id, record_number, column_name)

@@ -16,9 +16,7 @@ from effortbook.sources.schemas import MONTHS, SCHEMAS, SHEET_CELLS
 PROJECT_KEYS = [
     "DESK", "ESC", "OPS", "OPS", "INF", "SEC", "APP", "AA", "AA", "BB", "CC", "DD", None,
 ]
-ISSUE_KEYS = [
-    f"{key}-{number}" for key in ("ADM", "OPS", "AA") for number in range(1, 30)
-] + ["LOOSE"]
+ISSUE_KEYS = [*(f"{key}-{n}" for key in ("ADM", "OPS", "AA") for n in range(1, 30)), "LOOSE"]
 ISSUE_TYPES = [
     "Story", "story", "Task", "Bug", "Epic", "EPIK", "Budget", "Day Off", "User Support",
     "Operation & L1 Support", "Second Level Support (L2)", "Çalışan",
@@ -35,9 +33,9 @@ STATUSES = [
 
 # Instants on and beside the limits that the jobs apply.
 BOUNDARIES = [
-    "2023-12-31", "2024-01-01", "2025-01-01", "2025-06-30", "2025-07-01", "2025-08-01", "2026-01-01",
-    "2026-03-01", "2026-04-07", "2026-05-01", "2026-05-04", "2026-05-20", "2026-05-31", "2026-06-01",
-    "2026-06-23", "2026-06-29", "2026-06-30", "2026-07-01",
+    "2023-12-31", "2024-01-01", "2025-01-01", "2025-06-30", "2025-07-01", "2025-08-01",
+    "2026-01-01", "2026-03-01", "2026-04-07", "2026-05-01", "2026-05-04", "2026-05-20",
+    "2026-05-31", "2026-06-01", "2026-06-23", "2026-06-29", "2026-06-30", "2026-07-01",
 ]
 
 
@@ -216,7 +214,8 @@ class _OddRows(Random):
                     lambda: {
                         "subtask_key": self.pick(ISSUE_KEYS),
                         "status_name": self.pick(["Done", "Open"]),
-                    }, 3
+                    },
+                    3,
                 ),
                 "budget": self.maybe({
                     "person_days": self.pick([0.0, 2.5, 40.0, float("nan")]),

@@ -59,7 +59,8 @@ def example_dir(tmp_path_factory):
 
 def test_the_pool_method_by_hand(spark, example_dir):
     mart = queries.distributed_efforts_2026(spark, example_dir)
-    assert rows_of(mart, "project_id", "row_kind", "team_share", "final_effort", "final_adjusted") == [
+    columns = ["project_id", "row_kind", "team_share", "final_effort", "final_adjusted"]
+    assert rows_of(mart, *columns) == [
         (1, "L1", 0, 6, 6),
         (1, "base", 3, 9, 9),
         (2, "L1", 0, 2, 2),
@@ -69,9 +70,10 @@ def test_the_pool_method_by_hand(spark, example_dir):
 
 
 def test_the_ratio_method_by_hand(spark, example_dir):
-    """March is not locked and does not count; in September the closed project hands on its share."""
+    """March is open and does not count; in September the closed project hands on its share."""
     mart = queries.distributed_efforts_2025(spark, example_dir)
-    assert rows_of(mart, "period", "project_id", "team_share", "distributed_effort", "final_adjusted") == [
+    columns = ["period", "project_id", "team_share", "distributed_effort", "final_adjusted"]
+    assert rows_of(mart, *columns) == [
         ("2025-09", 1, 3, 6, 17),
         ("2025-09", 2, 1, 2, 3),
         ("2025-09", 4, 0, 0, 8),

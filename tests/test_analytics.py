@@ -28,9 +28,8 @@ def paired(rows, statement: str, folder: str, *keys: str) -> list[tuple[dict, di
 
 def test_distinct_counts_are_within_five_percent(spark, folder):
     rows = queries.approx_active_people(spark, folder)
-    for estimated, exact in paired(
-        rows, "exact_active_people", folder, "grain", "tribe", "period", "worklogs"
-    ):
+    keys = ["grain", "tribe", "period", "worklogs"]
+    for estimated, exact in paired(rows, "exact_active_people", folder, *keys):
         for column in ("people", "issues"):
             assert estimated[column] == pytest.approx(exact[column], rel=0.05, abs=2)
 
@@ -71,7 +70,9 @@ def test_the_forecast_is_not_negative_and_ignores_the_months_that_it_is_for(spar
         [f"2026-0{month}" for month in range(1, 9)], [20.0, 0.0, *[21.0] * 6], known=6
     )
     worklogs = spark.range(400).selectExpr(
-        "id % 25 AS project_id", "concat('2026-0', id % 8 + 1) AS period", "hash(id) % 90000 AS time_spent_seconds"
+        "id % 25 AS project_id",
+        "concat('2026-0', id % 8 + 1) AS period",
+        "hash(id) % 90000 AS time_spent_seconds",
     )
     with_future = forecast_demand(worklogs, timeline).drop("actual_days")
     without = forecast_demand(worklogs.where("period < '2026-07'"), timeline).drop("actual_days")

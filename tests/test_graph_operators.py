@@ -74,9 +74,8 @@ def test_upstream_summary(spark, hub_degree):
             (distance, source) for source, distance in upstream.items() if source not in before
         ]
         distance, origin = min(origins, default=(None, None))
-        return node, len(before[node]), len(
-            upstream.keys() - {node}
-        ), node in upstream, origin, distance
+        others = len(upstream.keys() - {node})
+        return node, len(before[node]), others, node in upstream, origin, distance
 
     summary = upstream_summary(frame(spark, edges, "source", "node"), hub_degree)
     assert rows_of(summary) == [expected(node) for node in sorted(before)]

@@ -140,7 +140,8 @@ def test_a_stopped_backfill_resumes_without_doubling_a_worklog(spark, store, mon
     ]
     backfill.backfill(table, deliveries(spark, "worklogs", delivered), JANUARY, slices_per_commit=2)
     assert rows_of(table.read(), "worklog_id") == [(1,), (2,), (5,), (6,), (17,)]
-    assert rows_of(backfill.manifest(table.read(), JANUARY), "day(slice_end)", "worklogs", "worklogs_so_far") == [
+    manifest = backfill.manifest(table.read(), JANUARY)
+    assert rows_of(manifest, "day(slice_end)", "worklogs", "worklogs_so_far") == [
         (6, 2, 2), (11, 1, 3), (16, 0, 3), (18, 2, 5),
     ]
 

@@ -1,6 +1,6 @@
 """Alerts on stuck runs against a monitor that makes every single check."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,46 +14,42 @@ NOW = instant("2026-06-30")
 MINUTE = timedelta(minutes=1)
 
 
-def alerts_of(run: dict, job_runs: list[dict]):
+def expected_minutes(run: dict, job_runs: list[dict], check: datetime) -> float:
+    history = [
+        other["completed_at"] - other["started_at"]
+        for other in job_runs
+        if other["status"].lower() == "completed" and other["started_at"]
+        if other["completed_at"] and other["completed_at"] <= check
+    ][-10:]
+    if len(history) < 3:
+        return {"worklogs": 60.0, "daily": 45.0, "initial": 180.0}.get(run["job_kind"], 30.0)
+    return sum(history, timedelta()) / (len(history) * MINUTE)
+
+
+def alerts_of(run: dict, runs: list[dict]):
     if not run["started_at"] or not (run["completed_at"] or run["status"].lower() == "running"):
         return
-    completed = [
-        other
-        for other in job_runs
-        if other["status"].lower() == "completed" and other["started_at"] and other["completed_at"]
-    ]
-    default = {"worklogs": 60, "daily": 45, "initial": 180}.get(run["job_kind"], 30) * MINUTE
+    job_runs = [other for other in runs if other["job_name"] == run["job_name"]]
     check = NOW - (NOW - run["started_at"]) // (10 * MINUTE) * 10 * MINUTE
     while check <= NOW and check < (run["completed_at"] or NOW + MINUTE):
-        history = [
-            other["completed_at"] - other["started_at"]
-            for other in completed
-            if other["completed_at"] <= check
-        ][-10:]
-        expected = sum(history, timedelta()) / len(history) if len(history) >= 3 else default
-        running = check - run["started_at"]
-        if running >= 2 * expected:
-            yield {
-                "run_id": run["run_id"],
-                "checked_at": check,
-                "job_name": run["job_name"],
-                "running_minutes": running / MINUTE,
-                "expected_minutes": sum(history, timedelta()) / (
-                    len(history) * MINUTE
-                ) if len(history) >= 3 else default / MINUTE,
-            }
-        check += timedelta(hours=24) if running >= 2 * expected else 10 * MINUTE
+        running = (check - run["started_at"]) / MINUTE
+        expected = expected_minutes(run, job_runs, check)
+        if running < 2 * expected:
+            check += 10 * MINUTE
+            continue
+        yield {
+            "run_id": run["run_id"],
+            "checked_at": check,
+            "job_name": run["job_name"],
+            "running_minutes": running,
+            "expected_minutes": expected,
+        }
+        check += timedelta(hours=24)
 
 
 def expected_alerts(folder: str) -> pa.Table:
     runs = pq.read_table(f"{folder}/job_runs.parquet").sort_by("run_id").to_pylist()
-    return pa.Table.from_pylist([
-        alert
-        for run in runs
-        for alert in alerts_of(
-            run, [other for other in runs if other["job_name"] == run["job_name"]]
-        )
-    ])
+    return pa.Table.from_pylist([alert for run in runs for alert in alerts_of(run, runs)])
 
 
 @pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])

@@ -33,7 +33,7 @@ def cleaned(name: str | None) -> str:
 
 
 def csv_cells(request: dict):
-    """The cells of an upload by Python's CSV reader. An unclosed quote swallows the added last line."""
+    """An upload's cells by Python's CSV reader. An unclosed quote swallows the added last line."""
     sheets = [sheet or {} for sheet in request["sheets"] or []]
     delimiter = request["csv_delimiter"] if len(request["csv_delimiter"] or "") == 1 else ","
     for sheet_number, sheet in enumerate(sheets, 1):
@@ -130,7 +130,8 @@ def test_versions_are_published_rolled_back_and_never_doubled(spark, store):
     assert rows_of(archive.registry(), "version", "status", "is_published") == [
         (1, "active", True), (2, "archived", False), (3, "archived", False),
     ]
-    assert rows_of(archive.previews(), "version", "record_number", "columns_json", "cells_json") == [
+    previews = archive.previews()
+    assert rows_of(previews, "version", "record_number", "columns_json", "cells_json") == [
         (1, number + 1, '["n","m"]', f'["{number}",null]') for number in range(50)
     ]
     with pytest.raises(LookupError):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from effortbook.functions.numbers import is_nonzero, ratio
-from effortbook.functions.sql import named
+from effortbook.functions.sql import first_match, literal, named
 from effortbook.sources.sheets import read_sheet, sheet_months
 from effortbook.storage.tables import Store
 
@@ -34,9 +34,11 @@ def capex_ratio_months(lines: DataFrame) -> DataFrame:
 def operation_effort_fact(lines: DataFrame) -> DataFrame:
     """Planned and actual hours of operation per month, with the overrun graded."""
     overrun = ratio("actual - planned", "planned")
-    grades = " ".join(
-        f"WHEN {overrun} <= {limit}D THEN '{grade}'" for grade, limit in OVERRUN_GRADES.items()
-    )
+    grades = {
+        f"{overrun} IS NULL": "'Incomplete Data'",
+        "actual <= planned": "'On Track'",
+        **{f"{overrun} <= {limit}D": literal(grade) for grade, limit in OVERRUN_GRADES.items()},
+    }
     return (
         sheet_months(lines, "operation")
         .where("coalesce(planned, actual) IS NOT NULL")
@@ -45,10 +47,7 @@ def operation_effort_fact(lines: DataFrame) -> DataFrame:
             *named(
                 variance_hours="actual - planned",
                 variance_pct=f"100 * {overrun}",
-                indicator=f"""
-                    CASE WHEN {overrun} IS NULL THEN 'Incomplete Data'
-                         WHEN actual <= planned THEN 'On Track'
-                         {grades} ELSE 'Significant Overrun' END""",
+                indicator=first_match(grades, otherwise="'Significant Overrun'"),
             ),
         )
     )

@@ -4,8 +4,10 @@ A snapshot is partitioned by period, and a run writes only the periods that are
 files of a frozen period are never touched again.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Set
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -52,11 +54,12 @@ def snapshot_table(store: Store, name: str) -> Table:
 
 
 def frozen_periods(table: Table) -> set[str]:
-    """The periods that hold locked rows."""
+    """The periods that hold locked rows. Those that an earlier run found so are not read again."""
     if not table.exists():
         return set()
-    locked = table.read().where("is_period_locked").select(PERIOD).distinct()
-    return {period for [period] in locked.collect()}
+    known = set(table.properties().get("frozen_periods", []))
+    locked = table.read().where(f"is_period_locked AND NOT {_in_periods(PERIOD, known)}")
+    return known | {period for [period] in locked.select(PERIOD).distinct().collect()}
 
 
 def take_worklog_snapshot(table: Table, fact: DataFrame, run: SnapshotRun, **properties) -> None:
@@ -64,32 +67,36 @@ def take_worklog_snapshot(table: Table, fact: DataFrame, run: SnapshotRun, **pro
 
     A worklog that was moved to another month has not vanished, so it stands in both.
     """
-    periods = run.periods - frozen_periods(table)
-    rows = fact.selectExpr(f"period AS {PERIOD}", "*").where(_in_periods("period", periods))
-    _upsert_periods(table, rows, "worklog_id", periods, run, properties, survivors=fact)
+
+    def rows_for(periods: Set[str]) -> DataFrame:
+        return fact.where(_in_periods("period", periods)).selectExpr(f"period AS {PERIOD}", "*")
+
+    _upsert_open_periods(table, rows_for, "worklog_id", run, properties, survivors=fact)
 
 
 def take_issue_snapshot(table: Table, issues: DataFrame, run: SnapshotRun, **properties) -> None:
     """Upserts issues into the periods since their creation; later runs touch recent ones only."""
-    periods = run.periods - frozen_periods(table)
     if table.exists():
         oldest = period_code(run.today, -ISSUE_REFRESH_MONTHS)
-        periods = frozenset(period for period in periods if period >= oldest)
+        run = replace(run, periods=frozenset(period for period in run.periods if period >= oldest))
     states = issues.selectExpr(
         "issue_id", "project_id", "status_name", "assignee_id",
         f"{utc_period('created')} AS first_period",
     )
-    rows = _in_each_period(states, "issue_id", periods).where(f"first_period <= {PERIOD}")
-    _upsert_periods(table, rows.drop("first_period"), "issue_id", periods, run, properties)
+
+    def rows_for(periods: Set[str]) -> DataFrame:
+        rows = _in_each_period(states, "issue_id", periods)
+        return rows.where(f"first_period <= {PERIOD}").drop("first_period")
+
+    _upsert_open_periods(table, rows_for, "issue_id", run, properties)
 
 
 def take_project_snapshot(
     table: Table, projects: DataFrame, run: SnapshotRun, **properties
 ) -> None:
     """Upserts all projects into every period that is not frozen."""
-    periods = run.periods - frozen_periods(table)
-    rows = _in_each_period(projects, "project_id", periods)
-    _upsert_periods(table, rows, "project_id", periods, run, properties)
+    rows_for = partial(_in_each_period, projects, "project_id")
+    _upsert_open_periods(table, rows_for, "project_id", run, properties)
 
 
 # Each snapshot with the model that it is taken of and the function that takes it.
@@ -127,30 +134,32 @@ def status_changes(issue_deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _in_periods(period: str, periods: frozenset[str]) -> str:
+def _in_periods(period: str, periods: Set[str]) -> str:
     return one_of(period, sorted(periods)) if periods else "false"
 
 
-def _in_each_period(rows: DataFrame, key: str, periods: frozenset[str]) -> DataFrame:
+def _in_each_period(rows: DataFrame, key: str, periods: Set[str]) -> DataFrame:
     months = f"CAST({array_of(map(literal, sorted(periods)))} AS array<string>)"
     return spread(rows, key).selectExpr(f"explode({months}) AS {PERIOD}", "*")
 
 
-def _upsert_periods(
+def _upsert_open_periods(
     table: Table,
-    rows: DataFrame,
+    rows_for: Callable[[Set[str]], DataFrame],
     key: str,
-    periods: frozenset[str],
     run: SnapshotRun,
     properties: dict,
     survivors: DataFrame | None = None,
 ) -> None:
-    """Rewrites `periods` with `rows` upserted. Stored keys absent from `survivors` are deleted.
+    """Upserts rows into the periods that are not frozen, deleting keys absent from `survivors`.
 
     Runs are numbered by their day, so a repeated run writes the same markers again.
     """
     run_days = list(dict.fromkeys([*table.properties().get("run_days", []), str(run.today)]))
     number = run_days.index(str(run.today)) + 1
+    frozen = frozen_periods(table)
+    periods = run.periods - frozen
+    rows = rows_for(periods)
     values = [column for column in rows.columns if column not in (PERIOD, key)]
     rows = rows.selectExpr(
         PERIOD, key,
@@ -164,7 +173,9 @@ def _upsert_periods(
         if survivors is not None:
             stored = matched(stored, survivors, key)
         rows = _keeping_first_run(stored, rows, [PERIOD, key])
-    table.replace_partitions(rows, periods, run_days=run_days, **properties)
+    table.replace_partitions(
+        rows, periods, run_days=run_days, frozen_periods=sorted(frozen), **properties
+    )
 
 
 def _keeping_first_run(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:

@@ -40,12 +40,21 @@ def flag(condition: str) -> str:
     return f"coalesce({condition}, false)"
 
 
-def translate(value: str, mapping: Mapping[str, str], otherwise: str = "NULL") -> str:
-    """The string that `mapping` holds for `value`, or the expression `otherwise`."""
-    entries = ", ".join(f"{literal(old)}, {literal(new)}" for old, new in mapping.items())
+def translate(value: str, mapping: Mapping[str, str | int], otherwise: object = "NULL") -> str:
+    """The string or number that `mapping` holds for `value`, or the expression `otherwise`."""
+    entries = ", ".join(
+        f"{literal(old)}, {literal(new) if isinstance(new, str) else new}"
+        for old, new in mapping.items()
+    )
     return f"coalesce(map({entries})[{value}], {otherwise})"
 
 
+def first_match(cases: Mapping[str, object], otherwise: object = "NULL") -> str:
+    """The expression of the first condition in `cases` that holds."""
+    branches = " ".join(f"WHEN {condition} THEN {value}" for condition, value in cases.items())
+    return f"CASE {branches} ELSE {otherwise} END"
+
+
 def record(**fields: str) -> str:
     """A struct with one field per keyword."""
     return f"named_struct({', '.join(f'{literal(name)}, {sql}' for name, sql in fields.items())})"

@@ -50,15 +50,15 @@ def backfill(
     """
     done = _slices_done_before(table, slicing)
     commit_number = f"(slice_number - {done + 1}) DIV {slices_per_commit} AS commit_number"
+    pending = (
+        slicing.assign(current("worklogs", deliveries))
+        .where(f"slice_number > {done}")
+        .selectExpr("* EXCEPT (slice_number)", commit_number)
+    )
     with Scratch(table.spark) as scratch:
-        pending = Table(table.spark, scratch.path, partition_by="commit_number")
-        pending.replace(
-            slicing.assign(current("worklogs", deliveries))
-            .where(f"slice_number > {done}")
-            .selectExpr("* EXCEPT (slice_number)", commit_number)
-        )
+        pending = scratch.materialize(pending, partition_by="commit_number")
         for number, first in enumerate(range(done, slicing.count, slices_per_commit)):
-            rows = pending.read([str(number)]).drop("commit_number")
+            rows = pending.where(f"commit_number = {number}").drop("commit_number")
             reached = min(first + slices_per_commit, slicing.count)
             progress = {"backfill": repr(slicing), "slices_done": reached}
             if first == 0:

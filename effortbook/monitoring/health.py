@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from effortbook.functions.dates import MICROS_PER_SECOND, micros_between, midnight
-from effortbook.functions.sql import flag, named
+from effortbook.functions.numbers import hours
+from effortbook.functions.sql import flag, named, translate
 from effortbook.operators.latest import first_rows
 from effortbook.storage.tables import Store
 
@@ -43,11 +44,8 @@ def job_health(runs: DataFrame, today: date) -> DataFrame:
             recent_failures="count_if(lower(status) = 'failed')",
         )
     )
-    overdue_after = " ".join(
-        f"WHEN '{schedule}' THEN {max(hours, GRACE_HOURS) * 3600 * MICROS_PER_SECOND}"
-        for schedule, hours in SCHEDULE_HOURS.items()
-    )
-    idle = micros_between("last_run_at", midnight(today))
+    idle_hours = hours(f"{micros_between('last_run_at', midnight(today))} / {MICROS_PER_SECOND}")
+    interval = translate("schedule", SCHEDULE_HOURS)
     return jobs.select(
         "job_name", "last_status", "last_run_at",
         *named(
@@ -61,7 +59,7 @@ def job_health(runs: DataFrame, today: date) -> DataFrame:
                 CASE WHEN contains(schedule, '@daily') OR contains(schedule, '0 0 *') THEN 'daily'
                      WHEN contains(schedule, '@hourly') OR contains(schedule, '0 *') THEN 'hourly'
                      ELSE 'other' END""",
-            is_late=flag(f"{idle} > CASE schedule {overdue_after} END"),
+            is_late=flag(f"{idle_hours} > {interval} AND {idle_hours} > {GRACE_HOURS}"),
         ),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from effortbook.functions.dates import MICROS_PER_SECOND, micros_between
 from effortbook.functions.numbers import ceil_div
-from effortbook.functions.sql import named, record
+from effortbook.functions.sql import named, record, translate
 from effortbook.operators.frames import spread, stack
 from effortbook.operators.joins import lookup
 from effortbook.operators.latest import first_rows
@@ -162,10 +162,7 @@ def _stuck_ranges(running: DataFrame, expectations: DataFrame) -> DataFrame:
         return ranges.selectExpr("*", f"explode({days}) AS day")
 
     history = ["first AS valid_from", "last AS valid_to", "history_runs", "history_total"]
-    defaults = " ".join(
-        f"WHEN '{kind}' THEN {minutes}" for kind, minutes in DEFAULT_MINUTES.items()
-    )
-    default = f"CASE job_kind {defaults} ELSE {OTHER_DEFAULT_MINUTES} END * {MINUTE}L"
+    default = f"{translate('job_kind', DEFAULT_MINUTES, OTHER_DEFAULT_MINUTES)} * {MINUTE}L"
     has_history = f"history_runs >= {MIN_HISTORY_RUNS}"
     stuck_from = ceil_div(
         f"started + {ceil_div(f'{STUCK_FACTOR} * total', 'runs')}", str(CHECK_INTERVAL)

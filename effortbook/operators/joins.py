@@ -26,7 +26,7 @@ def lookup(
     Spark broadcasts `table` when it measures it as small, and otherwise splits the partitions of
     hot keys, nulls included. It can split them only if the join reads two shuffles of its own and
     no later step relies on their layout, which fails as soon as `table` was just aggregated by
-    the key. Matching on the keys' hash as well gives the join a layout that nothing else shares.
+    the key. One more key, which is always 1, gives the join a layout that nothing else shares.
     """
     if isinstance(on, str):
         on = [on]
@@ -36,9 +36,10 @@ def lookup(
         *(f"{key} AS {alias}" for key, alias in zip(pairs.values(), aliases)), *columns
     )
     equals = "<=>" if null_safe else "="
-    conditions = [f"{key} {equals} {alias}" for key, alias in zip(pairs, aliases)]
-    conditions.append(f"hash({', '.join(pairs)}) = hash({', '.join(aliases)})")
-    return rows.join(keyed, F.expr(" AND ".join(conditions)), how).drop(*aliases)
+    matches = list(zip(pairs, aliases))
+    matches.append(tuple(map(_always_one, matches[0])))
+    condition = " AND ".join(f"{ours} {equals} {theirs}" for ours, theirs in matches)
+    return rows.join(keyed, F.expr(condition), how).drop(*aliases)
 
 
 def matched(rows: DataFrame, table: DataFrame, on: JoinKeys) -> DataFrame:
@@ -65,3 +66,8 @@ def salted_join(
     # Spark's size estimate overlooks the repetition, so it must not choose to broadcast.
     repeated = spread(repeated, *salted_keys).hint("merge")
     return spread(dealt, *salted_keys).join(repeated, salted_keys).drop("_salt")
+
+
+def _always_one(key: str) -> str:
+    """1 for a key of any type, in a form that the optimizer does not fold to a constant."""
+    return f"array_position(array({key}), {key})"

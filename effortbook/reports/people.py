@@ -9,12 +9,12 @@ from effortbook.functions.dates import week_start
 from effortbook.functions.numbers import hours, ratio, total, totals
 from effortbook.functions.sql import named
 from effortbook.operators.breakdowns import by_breakdown
+from effortbook.operators.frames import small_frame, stack
 from effortbook.operators.joins import lookup
 from effortbook.operators.ranking import with_top_rank
 from effortbook.reports.filters import Selection
 
-TIMESHEET_BREAKDOWNS = {
-    "day": "string(trx_date)",
+MONTHLY_BREAKDOWNS = {
     "team": "team",
     "upper_unit": "upper_unit",
     "employee": "author_name",
@@ -32,34 +32,42 @@ UNDER_HOURS = 80
 def timesheet_overview(short_days: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
     """Timesheet figures for each named selection, in total and by day, team, division and person.
 
-    The days are read once and summed per person first, which also counts the people.
+    People are counted by summing per person first. All breakdowns but that by day start from each
+    person's monthly sums, so the days are not repeated for each of them.
     """
-    # The row that stands in for an empty total has no date and belongs to every selection.
-    names = [
-        F.when(choice.condition() | F.isnull("trx_date"), name)
-        for name, choice in selections.items()
-    ]
-    sums = {
-        **totals("expected_days"),
-        "weekday_expected": total("expected_days", "weekday(trx_date) < 5"),
-        **totals("actual_days", "missing_days"),
-    }
-    per_person = {
-        "pct_sum": "sum(entry_pct)", "days": "count(entry_pct)", "best": "max(actual_days)",
-    }
-    return (
-        by_breakdown(short_days, TIMESHEET_BREAKDOWNS)
-        .withColumn("selection", F.explode(F.array(*names)))
+    names = [F.when(choice.condition(), name) for name, choice in selections.items()]
+    days = (
+        short_days.withColumn("selection", F.explode(F.array(*names)))
         .where("selection IS NOT NULL")
+        .selectExpr(
+            "*",
+            "IF(weekday(trx_date) < 5, expected_days, 0) AS weekday_expected",
+            "1 AS days",
+            "int(actual_days > 0) AS days_worked",
+        )
+    )
+    shown = ["expected_days", "weekday_expected", "actual_days", "missing_days"]
+    sums = named(**totals(*shown, "entry_pct", "days", "days_worked"))
+    months = days.groupBy("selection", "author_name", "team", "upper_unit", "period").agg(*sums)
+    # A selection without any days still has its total.
+    every_selection = small_frame(
+        days.sparkSession, [{"selection": name} for name in selections], "selection string"
+    )
+    labelled = stack([
+        days.selectExpr("*", "'day' AS breakdown", "string(trx_date) AS member"),
+        by_breakdown(stack([months, every_selection]), MONTHLY_BREAKDOWNS),
+    ])
+    return (
+        labelled.where("selection IS NOT NULL")
         .groupBy("selection", "breakdown", "member", "author_name")
-        .agg(*named(**sums, **per_person))
+        .agg(*sums)
         .groupBy("selection", "breakdown", "member")
         .agg(
             *named(
-                **totals(*sums),
-                avg_entry_pct=ratio("sum(pct_sum)", "sum(days)"),
+                **totals(*shown),
+                avg_entry_pct=ratio("sum(entry_pct)", "sum(days)"),
                 employees="count(author_name)",
-                active_employees="count(author_name) FILTER (WHERE best > 0)",
+                active_employees="count(author_name) FILTER (WHERE days_worked > 0)",
             )
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from effortbook.core.bridges import BLOCKS
 from effortbook.functions.dates import day_literal, days_between, midnight, period_code
 from effortbook.functions.numbers import TOLERANCE, hours, person_days, ratio, total
-from effortbook.functions.sql import keep, named
+from effortbook.functions.sql import first_match, keep, literal, named
 from effortbook.operators.breakdowns import by_breakdown
 from effortbook.operators.frames import side_by_side
 from effortbook.operators.joins import lookup
@@ -25,9 +25,9 @@ def health_scores(issues: DataFrame, today: date) -> DataFrame:
     """A score per project key: up to 50 for completion, 25 for young issues, 25 for activity."""
     age = days_between("created", midnight(today))
     blocks = keep("links.link_type", lambda link_type: f"{link_type} = '{BLOCKS}'")
-    age_points = " ".join(
-        f"WHEN avg_age_days < {days} - {TOLERANCE} THEN {points}"
-        for days, points in AGE_POINTS.items()
+    age_points = first_match(
+        {f"avg_age_days < {days} - {TOLERANCE}": points for days, points in AGE_POINTS.items()},
+        otherwise=OLD_AGE_POINTS,
     )
     return (
         issues.groupBy("project_key")
@@ -45,7 +45,7 @@ def health_scores(issues: DataFrame, today: date) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"""50 * done_issues / total_issues + CASE {age_points} ELSE {OLD_AGE_POINTS} END
+            f"""50 * done_issues / total_issues + {age_points}
                 + IF(in_progress_issues > 0, 25, 0) AS health_score""",
         )
     )
@@ -54,13 +54,11 @@ def health_scores(issues: DataFrame, today: date) -> DataFrame:
 def portfolio_table(figures: DataFrame, projects: DataFrame) -> DataFrame:
     """Each project of the project dimension with its attributes, progress and hours per issue."""
     attributes = ["project_name", "customer", "it_domain", "open_closed"]
-    bands = " ".join(
-        f"WHEN completion_pct >= {pct} THEN '{band}'" for band, pct in PROGRESS_BANDS.items()
-    )
+    bands = {f"completion_pct >= {pct}": literal(band) for band, pct in PROGRESS_BANDS.items()}
     return lookup(figures, projects, "project_id", attributes).select(
         "project_id", "project_key", "project_name", "customer", "it_domain", "tribe",
         "open_closed",
-        *named(project_health=f"CASE {bands} ELSE 'Behind Schedule' END"),
+        *named(project_health=first_match(bands, otherwise="'Behind Schedule'")),
         "total_issues", "completed_issues", "completion_pct", "total_hours",
         *named(
             hours_per_issue=ratio("total_hours", "total_issues"),

@@ -47,7 +47,9 @@ def upsert(
         f"{_partition_marker(version.partition_by)} AS _leaves",
         f"{newer_by or 'NULL'} AS _stored_order",
     )
-    changes = batch.join(stored, list(keys), "left")
+    # A left join cannot broadcast its left side. The semi join can, so for a small batch the
+    # stored keys are only scanned and not shuffled.
+    changes = batch.join(stored.join(batch, list(keys), "left_semi"), list(keys), "left")
     if newer_by:
         changes = changes.where(f"_leaves IS NULL OR {newer_by} > _stored_order")
     changes = changes.selectExpr(*map(identifier, batch.columns), "_leaves", "true AS _arrives")

@@ -27,14 +27,14 @@ class Scratch(TemporaryFolder):
     def __exit__(self, error_type, error, traceback) -> None:
         self.remove()
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Computes `rows` once and reads them back from this folder.
 
         The copy survives the loss of executors and cuts the lineage. As Parquet it is compressed,
         is read column by column, and tells Spark its true size for choosing a join strategy.
         """
         path = f"{self.path}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def materialize_observing(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:

@@ -45,9 +45,9 @@ def test_lookup_splits_a_hot_key_between_aggregates_on_that_key(spark, configure
     assert "skew=true" in plan_of(per_key, capsys)
 
 
-def test_lookup_matches_nulls_only_on_request(spark):
+def test_lookup_widens_key_types_and_matches_nulls_only_on_request(spark):
     rows = spark.sql("SELECT * FROM VALUES (1), (NULL) AS t(key)")
-    table = spark.sql("SELECT * FROM VALUES (1, 'one'), (NULL, 'none') AS t(key, name)")
+    table = spark.sql("SELECT * FROM VALUES (1L, 'one'), (NULL, 'none') AS t(key, name)")
     assert rows_of(lookup(rows, table, "key", ["name"])) == [(1, "one"), (None, None)]
     assert rows_of(lookup(rows, table, "key", ["name"], null_safe=True)) == [
         (1, "one"), (None, "none"),

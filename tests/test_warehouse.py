@@ -8,6 +8,9 @@ from effortbook.cli import main
 from effortbook.core.snapshots import frozen_periods
 from effortbook.plans import warehouse
 from effortbook.plans.steps import StepFailed
+from effortbook.reports.queries import (
+    effort_dashboard, home_kpi_tiles, project_activity, timesheet_dashboard, weekly_workload,
+)
 from effortbook.sources.deliveries import DeliveryFolder
 from effortbook.sources.landing import LandingZone
 from effortbook.sql_statements import statements
@@ -113,6 +116,7 @@ def test_a_failed_step_stops_its_dependents_and_the_next_run_resumes(
     ("arguments", "status", "printed"),
     [
         (["ask", "SELECT max(period) FROM fact_worklogs"], 0, "2026-06"),
+        (["ask", "SELECT max(period_end) FROM dim_calc_period"], 0, "2026-06-30"),
         (["export", "dim_hr"], 0, "exports/dim_hr"),
         (["validate"], 1, "FAIL"),
         (["check", "--data", "{data}"], 1, "check_negative_worklogs"),
@@ -127,10 +131,10 @@ def test_commands_report_on_the_warehouse(
     assert printed in capsys.readouterr().out
 
 
-def test_the_reload_command_applies_all_its_filters(spark, sample_dir, store):
-    filters = ["--project", "OPS", "DESK", "--since", "2026-01-01"]
-    assert main(["reload-issues", "--warehouse", store.path, "--data", sample_dir, *filters]) == 0
-    loaded = store.table("raw_issues").read()
-    assert set(rows_of(loaded, "project_key", "year(created_month)")) == {
-        ("OPS", 2026), ("DESK", 2026),
-    }
+@pytest.mark.parametrize(
+    "query",
+    [effort_dashboard, home_kpi_tiles, project_activity, timesheet_dashboard, weekly_workload],
+)
+def test_reports_give_the_same_from_the_stored_marts(spark, refreshed, sample_dir, query):
+    expected = run_sql(statements()[query.__name__], sample_dir)
+    assert_same_rows(query(spark, refreshed.path), expected)

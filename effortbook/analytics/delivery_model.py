@@ -73,10 +73,9 @@ class DeliveryModel:
         [median_days] = finished.selectExpr("percentile_approx(actual_days, 0.5)").first()
         if median_days is None:
             return cls(None, finished.selectExpr("project_id", "0D AS project_effect"), 1.0)
-        regression = (
-            LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(_vectorized(finished))
-        )
-        effects = regression.transform(_vectorized(finished)).groupBy("project_id").agg(
+        examples = _vectorized(finished)
+        regression = LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(examples)
+        effects = regression.transform(examples).groupBy("project_id").agg(
             *named(project_effect=f"sum(label - prediction) / (count(*) + {PROJECT_PRIOR_ISSUES})")
         )
         return cls(regression, effects, median_days)

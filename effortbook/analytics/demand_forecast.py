@@ -1,35 +1,40 @@
 """Forecasting the effort of each project for the coming months.
 
-A project's pace, its effort per working day, is smoothed exponentially and carried forward over
-the working days ahead. Work on a project comes in bursts, so the pace that is most often right lies
-below the mean, and the forecast is damped. How much to smooth and damp is chosen for all projects
-together, by replaying forecasts from the last months of the history.
+A project's pace, its effort per working day, is carried forward over the working days ahead. Work
+comes in bursts, which would inflate a mean, so the pace is the median of the past months, weighted
+towards recent ones. It is capped at their weighted mean, which falls sooner when work tails off.
+How fast old months lose weight is chosen for all projects together, by replaying forecasts within
+the history.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import product, starmap
-from math import inf
-from operator import mul
+from itertools import product
 
 from pyspark.sql import DataFrame
 
 from effortbook.core.calendar import working_calendar
 from effortbook.functions.dates import period_code, period_start
 from effortbook.functions.numbers import person_days, total
-from effortbook.functions.sql import array_of, literal, named, one_of, record
+from effortbook.functions.sql import array_of, computed_once, literal, named, one_of, record
 from effortbook.operators.frames import spread
 from effortbook.storage.scratch import materialize
 
-# The candidates: the weight of a month relative to the next, and the factor on the smoothed pace.
-DECAYS = (0.4, 0.5, 0.6, 0.7, 0.8)
-DAMPINGS = (0.8, 0.85, 0.9, 0.95, 1.0)
-DEFAULT_SMOOTHING = (0.6, 0.9)
+# The candidates for the weight of a month relative to the next.
+DECAYS = (0.7, 0.8, 0.9)
+DEFAULT_DECAY = 0.8
 
 # From how many earlier months forecasts are replayed to choose among the candidates.
 REPLAYS = 6
 
+# Both take `past`, the months' paces in ascending order with weights that add up to 1.
+_WEIGHTED_MEAN = "aggregate(past, 0D, (mean, month) -> mean + month.weight * month.pace)"
+_WEIGHTED_MEDIAN = """
+    aggregate(past, named_struct('pace', 0D, 'weight', 0D), (below, month) ->
+        IF(below.weight >= 0.5, below,
+           named_struct('pace', month.pace, 'weight', below.weight + month.weight))).pace"""
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -53,6 +58,11 @@ class Timeline:
         """The number of periods to forecast."""
         return len(self.periods) - self.known
 
+    def weights(self, known: int, decay: float) -> list[float]:
+        """The shares of the first `known` periods, by their working days and their age."""
+        weights = [self.working_days[month] * decay ** (known - month) for month in range(known)]
+        return [weight / (sum(weights) or 1) for weight in weights]
+
 
 def forecast_demand(bookings: DataFrame, timeline: Timeline) -> DataFrame:
     """Per known project and coming period: the forecast, the last known and the actual effort."""
@@ -66,11 +76,10 @@ def forecast_demand(bookings: DataFrame, timeline: Timeline) -> DataFrame:
         .agg(*named(efforts=array_of(monthly), has_history=f"any(period < '{periods[known]}')"))
         .where("has_history")
     )
-    decay, damping = _best_smoothing(series, timeline)
-    return _undamped_forecasts(series, timeline, [known], [decay]).selectExpr(
+    return _forecasts(series, timeline, [known], [_best_decay(series, timeline)]).selectExpr(
         "project_id",
-        f"{array_of(map(literal, periods))}[month] AS period",
-        f"{damping} * undamped AS forecast_days",
+        f"{array_of(map(literal, periods))}[ahead] AS period",
+        "forecast_days",
         "efforts[known - 1] AS baseline_days",
         "actual_days",
     )
@@ -87,45 +96,40 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _best_smoothing(series: DataFrame, timeline: Timeline) -> tuple[float, float]:
+def _best_decay(series: DataFrame, timeline: Timeline) -> float:
     """The candidate whose forecasts of known months were closest."""
     origins = range(1, timeline.known - timeline.horizon + 1)[-REPLAYS:]
     if not origins:
-        return DEFAULT_SMOOTHING
-    errors = array_of(
-        f"round(sum(abs({damping} * undamped - actual_days)), 6)" for damping in DAMPINGS
+        return DEFAULT_DECAY
+    best = (
+        _forecasts(spread(series, "project_id"), timeline, origins, DECAYS)
+        .groupBy("decay")
+        .agg(*named(error="round(sum(abs(forecast_days - actual_days)), 6)"))
+        .orderBy("error", "decay")
+        .first()
     )
-    replays = _undamped_forecasts(spread(series, "project_id"), timeline, origins, DECAYS)
-    scores = {
-        (row.decay, damping): error
-        for row in replays.groupBy("decay").agg(*named(errors=errors)).collect()
-        for damping, error in zip(DAMPINGS, row.errors)
-    }
-    return min(sorted(scores), key=scores.get, default=DEFAULT_SMOOTHING)
+    return best.decay if best else DEFAULT_DECAY
 
 
-def _undamped_forecasts(
+def _forecasts(
     series: DataFrame, timeline: Timeline, origins: Sequence[int], decays: Sequence[float]
 ) -> DataFrame:
-    """One row per decay, number of `known` months and later `month`, for each series."""
-    days = timeline.working_days
-
-    def smoothing(known: int, decay: float) -> str:
-        """The weights of the months whose weighted sum is the smoothed pace."""
-        recency = [
-            decay ** (known - month) if month < known else 0 for month in range(timeline.known)
-        ]
-        working_days = sum(map(mul, recency, days)) or inf
-        weights = array_of(f"{weight / working_days}D" for weight in recency)
-        return record(known=str(known), decay=f"{decay}D", weights=weights)
-
-    pace = " + ".join(f"weights[{month}] * efforts[{month}]" for month in range(timeline.known))
-    return (
-        series.selectExpr("*", f"inline({array_of(starmap(smoothing, product(origins, decays)))})")
-        .selectExpr("*", f"explode(sequence(known, known + {timeline.horizon - 1})) AS month")
-        .selectExpr(
-            "*",
-            f"greatest({pace}, 0) * {array_of(f'{count}D' for count in days)}[month] AS undamped",
-            "efforts[month] AS actual_days",
+    """For each series, one row per decay, number of `known` months and month `ahead`."""
+    days = array_of(f"{count}D" for count in timeline.working_days)
+    settings = array_of(
+        record(
+            known=str(known),
+            decay=f"{decay}D",
+            weights=array_of(f"{weight}D" for weight in timeline.weights(known, decay)),
         )
+        for known, decay in product(origins, decays)
+    )
+    month = record(pace=f"coalesce(try_divide(efforts[at], {days}[at]), 0)", weight="weight")
+    pace = f"greatest(least({_WEIGHTED_MEDIAN}, {_WEIGHTED_MEAN}), 0)"
+    return (
+        series.selectExpr("*", f"inline({settings})")
+        .selectExpr("*", f"sort_array(transform(weights, (weight, at) -> {month})) AS past")
+        .selectExpr("*", f"{computed_once(pace)} AS pace")
+        .selectExpr("*", f"explode(sequence(known, known + {timeline.horizon - 1})) AS ahead")
+        .selectExpr("*", f"pace * {days}[ahead] AS forecast_days", "efforts[ahead] AS actual_days")
     )

@@ -4,9 +4,11 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from inspect import signature
 
 from pyspark.sql import DataFrame
 
+from effortbook.catalog import QUERIES
 from effortbook.core import sheet_facts
 from effortbook.loads import backfill, lists, raw, repairs
 from effortbook.monitoring import health, stuck_runs
@@ -45,10 +47,14 @@ _SHEET_LOADS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Runs one command. The exit status is 1 if it found the data at fault, else 0."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("effortbook").setLevel(logging.INFO)
-    found_faults = args.run(Store(get_session(), args.warehouse), args)
+    try:
+        found_faults = args.run(Store(get_session(), args.warehouse), args)
+    except questions.RefusedQuestion as refusal:
+        parser.error(str(refusal))
     return 1 if found_faults else 0
 
 
@@ -189,6 +195,14 @@ def ask(store: Store, args: Namespace) -> None:
     answer.show(args.max_rows, truncate=False)
 
 
+def report(store: Store, args: Namespace) -> None:
+    """Write the result of a query as CSV files and print their folder."""
+    query = QUERIES[args.query]
+    settings = {"today": args.today} if "today" in signature(query).parameters else {}
+    rows = query(store.spark, args.data or store.path, **settings)
+    print(*exports.export_csv(store, f"reports/{args.query}", rows).data_folders())
+
+
 def export(store: Store, args: Namespace) -> None:
     """Write a model as CSV files and print their folder."""
     rows = getattr(Models.of_warehouse(store, args.today), args.model)
@@ -277,5 +291,9 @@ def _parser() -> ArgumentParser:
     options.add_argument("sql")
     options.add_argument("--max-rows", type=int, default=questions.MAX_ANSWER_ROWS)
 
+    options = command(report)
+    options.add_argument("query", choices=QUERIES, metavar="query", help="one of: %(choices)s")
+    options.add_argument("--data", help="folder of deliveries to read instead of the warehouse")
+
     command(export).add_argument("model", choices=Models.names(), metavar="model")
     return parser

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from effortbook.functions.dates import day_literal, days_between, midnight
-from effortbook.functions.numbers import SECONDS_PER_HOUR, percentage, rounded_ratio, zero_filled
+from effortbook.functions.numbers import (
+    SECONDS_PER_HOUR, percentage, rounded_ratio, totals, zero_filled,
+)
 from effortbook.functions.sql import flag, keep, named, one_of
 from effortbook.operators.frames import small_frame, stack
 from effortbook.operators.joins import lookup
@@ -95,7 +97,7 @@ def project_dimension(projects: DataFrame, issues: DataFrame, worklogs: DataFram
     logged = (
         lookup(logged_time(worklogs, "issue_key"), owners, "issue_key", ["project_key"], "inner")
         .groupBy("project_key")
-        .agg(*named(**{column: f"sum({column})" for column in _LOGGED}))
+        .agg(*named(**totals(*_LOGGED)))
     )
     projects = lookup(projects, figures, "project_key", [*counts, *times])
     return lookup(projects, logged, "project_key", _LOGGED).select(

@@ -87,10 +87,13 @@ def elements(json: str) -> str:
     return let(json, lambda value: f"IF({is_array(value)}, {_parts(value)}, NULL)")
 
 
-def leaves(array: str) -> str:
+def leaves(json: str) -> str:
     """The elements of an array, with each nested array replaced by its own elements."""
-    parts = let(array, lambda value: _parts_by_token(value, open_arrays=True))
-    return keep(parts, lambda part: f"{part} != ''")
+    flattened = let(json, lambda value: f"array_remove({_parts_by_token(value, ',:[]')}, '')")
+    return let(
+        elements(json),
+        lambda items: f"IF(array_size({keep(items, is_array)}) > 0, {flattened}, {items})",
+    )
 
 
 def members(json: str) -> str:
@@ -160,8 +163,8 @@ def _parts(container: str) -> str:
     )
 
 
-def _parts_by_token(container: str, open_arrays: bool = False) -> str:
-    separators = ",:[]" if open_arrays else ",:"
+def _parts_by_token(container: str, separators: str = ",:") -> str:
+    """Like `_parts` at any depth, by counting the brackets that are open at each separator."""
     inside = f"substr({container}, 2, length({container}) - 2)"
     token = rf'(?s){_STRING}|[^"\[\]{{}},:]++|.'
     closed = f"array_append(_cut.parts, btrim(_cut.part, {_WHITE_SPACE}))"

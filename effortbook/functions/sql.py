@@ -15,7 +15,10 @@ _variable_numbers = count()
 
 
 def named(**expressions: str) -> list[Column]:
-    """One column per keyword, for `select` and `agg`."""
+    """One column per keyword, for `select` and `agg`.
+
+    In a `select`, an expression may use an earlier keyword unless the input has such a column.
+    """
     return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]
 
 

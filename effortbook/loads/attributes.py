@@ -64,9 +64,8 @@ def _form_text(value: str) -> str:
 
 def _item_text(value: str) -> str:
     def label(pairs: str) -> str:
-        return (
-            f"coalesce({', '.join(json_text.member(pairs, key) for key in FORM_LABELS)}, {value})"
-        )
+        labels = ", ".join(json_text.member(pairs, key) for key in FORM_LABELS)
+        return f"coalesce({labels}, {value})"
 
     unset = literal(r'\A(?:""|false|-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?)\z')
     text = json_text.as_text(let(json_text.members(value), label))

@@ -12,7 +12,7 @@ from effortbook.marts.finance import ROW_KEY
 from effortbook.plans.models import Models
 from effortbook.settings import ACCOUNTING_START, REPORTING_DAY
 from effortbook.storage.tables import Store
-from effortbook.threads import map_concurrently
+from effortbook.threads import concurrently
 
 
 def team_effort_normalization(
@@ -125,10 +125,10 @@ def financial_dashboard_all(
 ) -> DataFrame:
     """Reported effort and operation hours of both years: a table per year under one view."""
     store, models = Store(spark, store_dir), Models.over(spark, data_dir, today)
-    earlier, later = map_concurrently(
-        spark, lambda name: store.save(name, getattr(models, name)), [
-            "finance_2025", "finance_2026",
-        ]
+    earlier, later = concurrently(
+        spark,
+        lambda: store.save("finance_2025", models.finance_2025),
+        lambda: store.save("finance_2026", models.finance_2026),
     )
     both_years = earlier.unionByName(later)
     both_years.createOrReplaceTempView("financial_dashboard_all")

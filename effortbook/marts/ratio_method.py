@@ -66,9 +66,8 @@ def effort_base(bookings: DataFrame, projects: DataFrame, periods: DataFrame) ->
         *named(seconds=total("time_spent_seconds"))
     )
     # There is one period per month.
-    cells = cells.join(F.broadcast(periods), "period", "left").where(
-        f"is_locked OR {IN_SECOND_HALF}"
-    )
+    cells = cells.join(F.broadcast(periods), "period", "left")
+    cells = cells.where(f"is_locked OR {IN_SECOND_HALF}")
     cells = lookup(cells, projects, "project_id", PROJECT_ATTRIBUTES).select(
         "*",
         *named(

@@ -297,9 +297,11 @@ class Models:
         summed = facts.bookings(self._dated_worklogs(since), context, per)
         return self._with_context(summed, context)
 
-    def effort_ledger(self, *context: str, per: Sequence[str] = ()) -> DataFrame:
-        """The pool method's ledger, detailed by further columns of the worklog fact."""
-        booked = self._year_of(pool_method.YEAR, *pool_method.WORKLOG_CONTEXT, *context, per=per)
+    def effort_ledger(
+        self, *context: str, per: Sequence[str] = (), year: int = pool_method.YEAR
+    ) -> DataFrame:
+        """The pool method's ledger of a year, detailed by further columns of the worklog fact."""
+        booked = self._year_of(year, *pool_method.WORKLOG_CONTEXT, *context, per=per)
         return pool_method.effort_ledger(booked, self.stage_projects, [*context, *per])
 
     def snapshot_run(self) -> snapshots.SnapshotRun:

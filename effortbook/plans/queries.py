@@ -81,12 +81,3 @@ def month_end_close(
         "period", "project_id", F.col("period").isin(frozen).alias("is_frozen"),
         "closed_effort", "live_effort",
     )
-
-
-def booked_effort_movement(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Worklogs and person-days per month and project in two states of the worklog fact."""
-    return compare_totals(
-        {"before": before, "after": after},
-        ["period", "project_id"],
-        {"worklogs_{}": "1", "person_days_{}": "person_days"},
-    )

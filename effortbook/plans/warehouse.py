@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from effortbook.core import snapshots
 from effortbook.functions.sql import literal, named
 from effortbook.loads.raw import raw_table
+from effortbook.operators.changes import compare_totals
 from effortbook.operators.frames import small_frame, stack
 from effortbook.plans.closing import take_snapshot
 from effortbook.plans.models import RUN_LOG, Models
@@ -23,6 +24,7 @@ from effortbook.quality.key_tests import run_key_tests
 from effortbook.sources.deliveries import RECORD_IDS, DeliveryFolder, Feed, current
 from effortbook.storage.merging import upsert
 from effortbook.storage.tables import Store, Table
+from effortbook.threads import map_concurrently
 
 TRACKER_SOURCES = ("projects", "accounts", "issues", "worklogs", "hr_records", "issue_types")
 ALL_SOURCES = (*TRACKER_SOURCES, "calc_periods", "holidays", "month_sheets")
@@ -88,12 +90,23 @@ def rebuild(store: Store, today: date, raw: DeliveryFolder | None = None) -> Non
 
 def table_sizes(store: Store) -> DataFrame:
     """The rows stored in each table of each layer."""
-    return stack(
-        store.table(name).read().agg(
-            *named(table_name=literal(name), layer=literal(layer), row_count="count(*)")
-        )
-        for layer, names in LAYERS.items()
-        for name in names
+    tables = [{"table_name": name, "layer": layer} for layer in LAYERS for name in LAYERS[layer]]
+
+    def marked_rows(table: dict[str, str]) -> DataFrame:
+        labels = {column: literal(value) for column, value in table.items()}
+        return store.table(table["table_name"]).read().select(*named(**labels, is_row="true"))
+
+    empty_groups = small_frame(store.spark, tables, "table_name string, layer string")
+    rows = stack([*map_concurrently(store.spark, marked_rows, tables), empty_groups])
+    return rows.groupBy("table_name", "layer").agg(*named(row_count="count(is_row)"))
+
+
+def booked_effort_movement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Worklogs and person-days per month and project in two states of the worklog fact."""
+    return compare_totals(
+        {"before": before, "after": after},
+        ["period", "project_id"],
+        {"worklogs_{}": "1", "person_days_{}": "person_days"},
     )
 
 

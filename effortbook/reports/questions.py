@@ -15,6 +15,10 @@ _RUNS_CODE = re.compile(
 )
 
 
+class RefusedQuestion(ValueError):
+    """A question is not a single, plain query."""
+
+
 def answer(models: Models, question: str, max_rows: int = MAX_ANSWER_ROWS) -> DataFrame:
     """The first rows of a SELECT in which the models are tables under their names.
 
@@ -22,7 +26,7 @@ def answer(models: Models, question: str, max_rows: int = MAX_ANSWER_ROWS) -> Da
     settings. That guards against mistakes; access to files is for the cluster to restrict.
     """
     if _RUNS_CODE.search(question):
-        raise ValueError("A question may not run scripts or call into the JVM.")
+        raise RefusedQuestion("A question may not run scripts or call into the JVM.")
     words = set(re.findall(r"\w+", question.lower()))
     tables = {name: getattr(models, name) for name in Models.names() if name in words}
     body = question.strip().rstrip(";")
@@ -36,4 +40,5 @@ def answer(models: Models, question: str, max_rows: int = MAX_ANSWER_ROWS) -> Da
             .limit(max_rows)
         )
     except ParseException as error:
-        raise ValueError(f"A question must be one SELECT statement: {error}") from error
+        reason = str(error).strip().splitlines()[0]
+        raise RefusedQuestion(f"A question must be one SELECT statement. {reason}") from error

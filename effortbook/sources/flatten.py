@@ -37,6 +37,7 @@ def flatten_issues(payloads: DataFrame) -> DataFrame:
         *_person("assignee"), *_person("reporter"), *_person("creator"),
         "created", "updated", "resolved", "due_date", "estimate_seconds",
         "description", "labels", "custom_fields", "links", "subtasks",
+        "to_json(labels) AS labels_json",
         f"{without_nan('budget.person_days')} AS budget_person_days",
         "budget.project_choice",
         "budget.budget_year",

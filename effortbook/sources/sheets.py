@@ -16,17 +16,15 @@ def read_sheet(spark: SparkSession, path: str, sheet: str) -> DataFrame:
 def sheet_months(lines: DataFrame, sheet: str) -> DataFrame:
     """Twelve rows per line of a sheet, empty months included, with a column per measure."""
     measures = SHEET_CELLS[sheet]
-    cells = ", ".join(
-        ", ".join(
-            [str(number), *(without_nan(cell.format(month=month)) for cell in measures.values())]
-        )
-        for number, month in enumerate(MONTHS, start=1)
-    )
+    cells = []
+    for number, month in enumerate(MONTHS, start=1):
+        cells.append(str(number))
+        cells.extend(without_nan(pattern.format(month=month)) for pattern in measures.values())
     return (
         lines.where(f"sheet = {literal(sheet)}")
         .selectExpr(
             "row_id", "sheet_year", "project_id", "project_name",
-            f"stack({len(MONTHS)}, {cells}) AS (month_num, {', '.join(measures)})",
+            f"stack({len(MONTHS)}, {', '.join(cells)}) AS (month_num, {', '.join(measures)})",
         )
         .selectExpr(
             "row_id",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from effortbook.functions import json_text
-from effortbook.functions.sql import flag, let, literal, named, one_of
+from effortbook.functions.sql import computed_once, flag, let, literal, named, one_of
 from effortbook.operators.joins import lookup
 from effortbook.operators.latest import latest
 
@@ -37,10 +37,8 @@ def risk_register(list_items: DataFrame) -> DataFrame:
     def switch(key: str) -> str:
         return f"CASE {field(key)} WHEN '1' THEN true WHEN '0' THEN false END"
 
-    fields = json_text.members(json_text.well_formed("item_fields"))
-    items = list_items.selectExpr(
-        "item_id", "list_name", f"explode(array_compact(array({fields}))) AS fields"
-    )
+    fields = computed_once(json_text.members(json_text.well_formed("item_fields")))
+    items = list_items.select("*", *named(fields=fields)).where("fields IS NOT NULL")
     inventory = items.where("list_name = 'project_inventory'").select(
         "item_id",
         *named(
@@ -68,11 +66,9 @@ def risk_register(list_items: DataFrame) -> DataFrame:
             )
         )
     )
-    return lookup(
-        inventory, related, {"project_code": "title"}, [
-            "risks", "open_risks", "team", "in_registry",
-        ]
-    ).fillna({"risks": 0, "open_risks": 0, "in_registry": False})
+    defaults = {"risks": 0, "open_risks": 0, "in_registry": False}
+    found = ["risks", "open_risks", "team", "in_registry"]
+    return lookup(inventory, related, {"project_code": "title"}, found).fillna(defaults)
 
 
 def _whole_number(text: str) -> str:

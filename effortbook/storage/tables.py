@@ -11,6 +11,7 @@ Nothing is changed or deleted in place. A table may have one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -69,12 +70,14 @@ class Table:
 
     def version(self) -> Version:
         """The current state."""
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version()
+        number = self._latest_number()
+        if not number:
+            return Version()
+        return Version(**json.loads(self._versions.read_text(_version_file(number))))
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return self.version().number > 0
+        return self._has_version(1)
 
     def properties(self) -> dict:
         """What the writes so far have recorded."""
@@ -118,12 +121,30 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded or failed writes, for a retention job to clear between runs."""
-        in_use = {folder.split("/")[0] for folder in self.version().folders}
-        return [
-            f"{self.path}/{name}"
-            for name in Folder(self.spark, self.path).names()
-            if name.startswith(_WRITE_PREFIX) and name not in in_use
-        ]
+        in_use = set(self.version().folders)
+        live_writes = {folder.partition("/")[0] for folder in in_use}
+        names = Folder(self.spark, self.path).names()
+        folders = {name for name in names if name.startswith(_WRITE_PREFIX)} - live_writes
+        for write in live_writes:
+            folders.update(self._partition_folders(write))
+        return [f"{self.path}/{folder}" for folder in sorted(folders - in_use)]
+
+    def _has_version(self, number: int) -> bool:
+        return self._versions.contains(_version_file(number))
+
+    def _latest_number(self) -> int:
+        """Found by bisection, since a table that a stream writes has too many versions to list."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        missing = bisect_left(
+            range(beyond), True, beyond // 2 + 1, key=lambda number: not self._has_version(number)
+        )
+        return missing - 1
+
+    def _partition_folders(self, write: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/{write}").names()
+        return [f"{write}/{name}" for name in names if "=" in name]
 
     def _write(self, rows: DataFrame, last: Version, kept: list[str], properties: dict) -> None:
         partition_by = last.partition_by if kept else self._partition_by or last.partition_by
@@ -133,7 +154,7 @@ class Table:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             writer = self._format.writer(rows.hint("rebalance", partition_by))
             writer.partitionBy(partition_by).save(path)
-            written = [f"{name}/{part}" for part in Folder(self.spark, path).names() if "=" in part]
+            written = self._partition_folders(name)
         else:
             self._format.writer(rows).save(path)
             written = [name]
@@ -144,7 +165,7 @@ class Table:
             folders=kept + written,
             properties={**last.properties, **properties},
         )
-        self._versions.publish_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
+        self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
 
 class Store:
@@ -167,6 +188,10 @@ class Store:
         return table.read()
 
 
+def _version_file(number: int) -> str:
+    return f"{number:08d}.json"
+
+
 def _partition_of(folder: str) -> str | None:
     _, _, partition = folder.partition("/")
     value = unquote(partition.partition("=")[2])

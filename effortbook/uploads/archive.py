@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.functions.sql import identifier, named
-from effortbook.operators.joins import lookup, unmatched
+from effortbook.operators.joins import lookup, matched, unmatched
 from effortbook.storage.tables import Store
 from effortbook.uploads.parsing import parse_uploads
 from effortbook.uploads.versions import version_registry, with_file_facts
@@ -75,7 +75,7 @@ class UploadArchive:
     def previews(self, rows: int = PREVIEW_ROWS) -> DataFrame:
         """The first records of every accepted sheet of each dataset's active version."""
         active = self.registry().where("status = 'active'")
-        uploads = lookup(self._requests.read(), active, "upload_id", how="left_semi")
+        uploads = matched(self._requests.read(), active, "upload_id")
         records = parse_uploads(uploads).where("rejection IS NULL").selectExpr(
             "upload_id", "sheet_number", "columns",
             f"posexplode(slice(records, 1, {rows})) AS (row_index, cells)",

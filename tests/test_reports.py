@@ -7,7 +7,7 @@ import pytest
 from effortbook.plans.models import Models
 from effortbook.reports import queries
 from effortbook.reports.filters import Selection, quarter_to_date
-from effortbook.reports.questions import answer
+from effortbook.reports.questions import RefusedQuestion, answer
 from effortbook.sql_statements import statements
 from tests.comparison import rows_of, run_sql
 
@@ -67,5 +67,5 @@ def test_an_answer_keeps_its_order_and_is_capped(spark, odd_dir):
     ],
 )
 def test_only_plain_queries_are_answered(spark, odd_dir, question):
-    with pytest.raises(ValueError):
+    with pytest.raises(RefusedQuestion):
         answer(Models.over(spark, odd_dir), question)

@@ -66,6 +66,13 @@ def test_upsert_moves_rows_and_rewrites_only_their_partitions(table, values):
         (1, "a", 1), (2, "c", 2), (3, "d", 0), (4, "c", 1), (5, "d", 1),
     ]
     assert folder_of(table, "a") == untouched
+    assert len(table.obsolete_folders()) == 2
+
+
+def test_every_write_is_the_next_version(table, values):
+    for number in range(2, 11):
+        table.append(values(f"(9, 'a', {number})"))
+        assert table.version().number == number
 
 
 def test_upsert_of_nothing_newer_writes_nothing(table, values):

@@ -118,6 +118,7 @@ def test_a_failed_step_stops_its_dependents_and_the_next_run_resumes(
         (["ask", "SELECT max(period) FROM fact_worklogs"], 0, "2026-06"),
         (["ask", "SELECT max(period_end) FROM dim_calc_period"], 0, "2026-06-30"),
         (["export", "dim_hr"], 0, "exports/dim_hr"),
+        (["report", "oldest_open_issues"], 0, "reports/oldest_open_issues"),
         (["validate"], 1, "FAIL"),
         (["check", "--data", "{data}"], 1, "check_negative_worklogs"),
         (["job-health", "--data", "{data}"], 0, "hourly"),

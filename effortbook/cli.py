@@ -17,7 +17,7 @@ from effortbook.plans.models import Models
 from effortbook.quality import validation
 from effortbook.quality.suite import CheckSuite
 from effortbook.reports import exports, questions
-from effortbook.session import get_session
+from effortbook.session import get_session, local_session
 from effortbook.settings import HISTORY_START
 from effortbook.sources.deliveries import DeliveryFolder, current
 from effortbook.sources.landing import LandingZone
@@ -51,8 +51,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("effortbook").setLevel(logging.INFO)
+    spark = local_session(args.local) if args.local else get_session()
     try:
-        found_faults = args.run(Store(get_session(), args.warehouse), args)
+        found_faults = args.run(Store(spark, args.warehouse), args)
     except questions.RefusedQuestion as refusal:
         parser.error(str(refusal))
     return 1 if found_faults else 0
@@ -246,6 +247,7 @@ def _parser() -> ArgumentParser:
         options.add_argument(
             "--today", type=date.fromisoformat, default=now.date(), help="day to run for"
         )
+        options.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         if reads_deliveries:
             source = options.add_mutually_exclusive_group(required=True)
             source.add_argument("--landing", help="folder of JSON batches: <table>/<batch>/")

@@ -171,7 +171,8 @@ def _upsert_open_periods(
     if table.exists():
         stored = table.read(periods)
         if survivors is not None:
-            stored = matched(stored, survivors, key)
+            # Ids compress so well that Spark would take even millions for few enough to broadcast.
+            stored = matched(stored, survivors.hint("merge"), key)
         rows = _keeping_first_run(stored, rows, [PERIOD, key])
     table.replace_partitions(
         rows, periods, run_days=run_days, frozen_periods=sorted(frozen), **properties

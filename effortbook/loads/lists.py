@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.functions import json_text
-from effortbook.functions.sql import computed_once, each, keep, last_per_key, let, named, record
+from effortbook.functions.sql import computed_once, each, keep, last_per_key, named, record
 from effortbook.operators.frames import stack
 from effortbook.operators.latest import latest
+from effortbook.staging.lists import plain_value
 from effortbook.storage.merging import upsert
 from effortbook.storage.scratch import materialize
 from effortbook.storage.tables import Store, Table
@@ -70,21 +71,9 @@ def _with_plain_values(items: DataFrame) -> DataFrame:
         return each(
             values,
             lambda value, at: record(
-                field_name=f"{field}.key", position=at, field_value=_plain(value)
+                field_name=f"{field}.key", position=at, field_value=plain_value(value)
             ),
         )
 
     fields = each(_public(json_text.object_members("item_fields")), plain_values)
     return items.select("item_id", "list_name", "loaded_at", *named(fields=f"flatten({fields})"))
-
-
-def _plain(value: str) -> str:
-    """A person as their email or else their name, a lookup as what it shows, the rest as text."""
-
-    def shown(pairs: str) -> str:
-        email = json_text.member(pairs, "Email")
-        return f"""
-            CASE WHEN {email} IN ('null', '""') THEN {json_text.member(pairs, "Title")}
-                 ELSE coalesce({email}, {json_text.member(pairs, "LookupValue")}, {value}) END"""
-
-    return json_text.as_text(let(json_text.members(value), shown))

@@ -42,9 +42,12 @@ def short_days(
     so the largest intermediate result is never shuffled.
     """
     monthly = (
-        logged.groupBy("author_id", "trx_date")
+        logged.select("*", *named(period=period_of("trx_date")))
+        # The rows are daily sums already, so an author's month is small. One shuffle serves both.
+        .repartition("author_id", "period")
+        .groupBy("author_id", "period", "trx_date")
         .agg(*named(**totals("seconds")))
-        .groupBy("author_id", *named(period=period_of("trx_date")))
+        .groupBy("author_id", "period")
         .agg(*named(seconds_on="map_from_entries(collect_list(struct(trx_date, seconds)))"))
     )
     staff = spread(staff, "author_id", "author_name").selectExpr("*", "date(NULL) AS start_date")

@@ -109,6 +109,13 @@ def orphan_worklog_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.orphan_rankings(models.raw_worklogs, models.raw_issues)
 
 
+def id_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range of issue and worklog ids and the share of each that was never delivered."""
+    models = Models.over(spark, data_dir)
+    of_issues = validation.id_usage("issues", models.raw_issues, "issue_id")
+    return of_issues.unionByName(validation.id_usage("worklogs", models.raw_worklogs, "worklog_id"))
+
+
 def issue_id_gaps(
     spark: SparkSession, data_dir: str, above: int = 50, count: int = 20
 ) -> DataFrame:

@@ -132,6 +132,29 @@ def recent_activity(
     )
 
 
+def month_status(projects: DataFrame, issues: DataFrame, month_bookings: DataFrame) -> DataFrame:
+    """Each project worked on in a month, with its issues, hours and how people share them."""
+    worked = (
+        month_bookings.groupBy("project_id", "author_id")
+        .agg(*named(seconds=total("time_spent_seconds")))
+        .groupBy("project_id")
+        .agg(
+            *named(
+                hours_this_month=hours("sum(seconds)"),
+                people="count(author_id)",
+                busiest_person_pct=ratio("100 * max(seconds)", "sum(seconds)"),
+            )
+        )
+    )
+    counts = {"total_issues": "count(*)", "open_issues": "count_if(is_open)"}
+    rows = lookup(worked, projects, "project_id", ["project_key", "project_name"], "inner")
+    rows = lookup(rows, issues.groupBy("project_id").agg(*named(**counts)), "project_id", [*counts])
+    return rows.select(
+        "project_id", "project_key", "project_name", *counts, "hours_this_month", "people",
+        "busiest_person_pct",
+    )
+
+
 def velocity(issues: DataFrame, today: date, weeks: int = 8) -> DataFrame:
     """The story points that each project completed over the last full weeks, and per week."""
     end = today - timedelta(days=today.weekday())

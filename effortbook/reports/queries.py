@@ -201,6 +201,15 @@ def project_activity(spark: SparkSession, data_dir: str, today: date = REPORTING
     return portfolio.recent_activity(models.raw_projects, models.bookings("project_id"), today)
 
 
+def active_project_status(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
+    """One line per project worked on this month: issues, hours, and how evenly work is shared."""
+    models = Models.over(spark, data_dir, today)
+    booked = models.bookings("project_id", per=["author_id"], since=today.replace(day=1))
+    return portfolio.month_status(models.raw_projects, models.work_issues, booked)
+
+
 def project_velocity(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """The story points that each project completed per week over the last eight full weeks."""
     return portfolio.velocity(Models.over(spark, data_dir).work_issues, today)

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Spark sessions with the settings that the jobs are tuned for."""
 
 from collections.abc import Mapping
 
@@ -8,18 +8,39 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide a hot key without this.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A month of worklog versions does not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy encoding, this one has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The steps of a warehouse run generate far more classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
+# On one machine, data is small: split it finely enough to use every core, and keep overhead low.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
-def get_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """The running session, or a new one. Without `master`, spark-submit decides where it runs."""
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one wherever spark-submit places it."""
     builder = SparkSession.builder.appName("effortbook")
-    if master:
-        builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, for trying things out and for small portfolios."""
+    size = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return get_session({**LOCAL_SETTINGS, **size, **(settings or {})})

@@ -28,47 +28,71 @@ def accounting_periods(calc_periods: DataFrame) -> DataFrame:
     )
 
 
-def risk_register(list_items: DataFrame) -> DataFrame:
-    """The typed project inventory, with each project's risks, team and registration."""
+def plain_value(value: str) -> str:
+    """A person as their email or else their name, a lookup as what it shows, the rest as text."""
 
-    def field(key: str) -> str:
-        return json_text.member_text("fields", key)
+    def shown(pairs: str) -> str:
+        email = json_text.member(pairs, "Email")
+        return f"""
+            CASE WHEN {email} IN ('null', '""') THEN {json_text.member(pairs, "Title")}
+                 ELSE coalesce({email}, {json_text.member(pairs, "LookupValue")}, {value}) END"""
 
-    def switch(key: str) -> str:
-        return f"CASE {field(key)} WHEN '1' THEN true WHEN '0' THEN false END"
+    return json_text.as_text(let(json_text.members(value), shown))
 
-    fields = computed_once(json_text.members(json_text.well_formed("item_fields")))
-    items = list_items.select("*", *named(fields=fields)).where("fields IS NOT NULL")
-    inventory = items.where("list_name = 'project_inventory'").select(
+
+def project_risks(list_items: DataFrame) -> DataFrame:
+    """Each recorded risk with its project, status and owner."""
+    return _with_fields(list_items.where("list_name = 'project_risks'")).select(
         "item_id",
         *named(
-            project_code=field("Title"),
-            progress=field("Progress"),
-            is_executive=switch("ExecutiveDashboard"),
-            is_strategic=switch("Strategic"),
-            escalation=let(field("Escalation"), _whole_number),
+            project_code=_field("Title"),
+            project_name=let(json_text.member("fields", "Project"), plain_value),
+            risk=_field("Risk"),
+            risk_status=_field("RiskStatus"),
+            owner=let(json_text.member("fields", "Owner"), plain_value),
         ),
+        "modified",
     )
-    is_risk = "list_name = 'project_risks'"
-    related = (
-        items.where("list_name != 'project_inventory'")
-        .select(
-            "list_name",
-            *named(title=field("Title"), status=field("RiskStatus"), team=field("Team")),
-        )
-        .groupBy("title")
-        .agg(
-            *named(
-                risks=f"count_if({is_risk})",
-                open_risks=f"count_if({is_risk} AND status = 'Open')",
-                team="max(IF(list_name = 'team_map', team, NULL))",
-                in_registry="any(list_name = 'project_registry')",
-            )
-        )
+
+
+def risk_register(list_items: DataFrame) -> DataFrame:
+    """The typed project inventory, with each project's risks, team and registration."""
+    inventory = _with_fields(list_items.where("list_name = 'project_inventory'")).select(
+        "item_id",
+        *named(
+            project_code=_field("Title"),
+            progress=_field("Progress"),
+            is_executive=_switch("ExecutiveDashboard"),
+            is_strategic=_switch("Strategic"),
+            escalation=let(_field("Escalation"), _whole_number),
+        ),
+    )
+    others = _with_fields(list_items.where("list_name != 'project_inventory'")).select(
+        "list_name", *named(title=_field("Title"), status=_field("RiskStatus"), team=_field("Team"))
     )
-    defaults = {"risks": 0, "open_risks": 0, "in_registry": False}
-    found = ["risks", "open_risks", "team", "in_registry"]
-    return lookup(inventory, related, {"project_code": "title"}, found).fillna(defaults)
+    figures = {
+        "risks": "count_if(list_name = 'project_risks')",
+        "open_risks": "count_if(list_name = 'project_risks' AND status = 'Open')",
+        "team": "max(IF(list_name = 'team_map', team, NULL))",
+        "in_registry": "any(list_name = 'project_registry')",
+    }
+    related = others.groupBy("title").agg(*named(**figures))
+    register = lookup(inventory, related, {"project_code": "title"}, list(figures))
+    return register.fillna({"risks": 0, "open_risks": 0, "in_registry": False})
+
+
+def _with_fields(items: DataFrame) -> DataFrame:
+    """The items that are JSON objects, with their members as `fields`."""
+    fields = computed_once(json_text.members(json_text.well_formed("item_fields")))
+    return items.select("*", *named(fields=fields)).where("fields IS NOT NULL")
+
+
+def _field(key: str) -> str:
+    return json_text.member_text("fields", key)
+
+
+def _switch(key: str) -> str:
+    return f"CASE {_field(key)} WHEN '1' THEN true WHEN '0' THEN false END"
 
 
 def _whole_number(text: str) -> str:

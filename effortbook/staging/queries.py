@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.plans.models import Models
 from effortbook.sources.deliveries import DeliveryFolder
-from effortbook.staging.lists import risk_register
+from effortbook.staging.lists import project_risks, risk_register
 from effortbook.staging.projects import property_rows
 from effortbook.storage.tables import Store
 
@@ -44,3 +44,8 @@ def issue_hierarchy(spark: SparkSession, data_dir: str, store_dir: str | None =
 def project_risk_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept project inventory, with each project's risks, team and registration."""
     return risk_register(DeliveryFolder(spark, data_dir).current("list_items"))
+
+
+def stage_project_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every risk of the hand-kept risk list, with its project, status and owner."""
+    return project_risks(DeliveryFolder(spark, data_dir).current("list_items"))

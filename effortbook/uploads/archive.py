@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from effortbook.functions.numbers import total, zero_filled
 from effortbook.functions.sql import identifier, named
-from effortbook.operators.joins import lookup, matched, unmatched
+from effortbook.operators.joins import lookup, unmatched
 from effortbook.storage.tables import Store
 from effortbook.uploads.parsing import parse_uploads
 from effortbook.uploads.versions import version_registry, with_file_facts
@@ -72,17 +73,34 @@ class UploadArchive:
         """Makes the published version readable in SQL under the dataset's name."""
         self.read(dataset).createOrReplaceTempView(identifier(dataset))
 
+    def catalog(self) -> DataFrame:
+        """Each dataset's active version, with who uploaded it when and how many records it has."""
+        uploads = self._active_uploads()
+        sizes = parse_uploads(uploads).groupBy("upload_id").agg(
+            *named(
+                records=total("array_size(records)", where="rejection IS NULL"),
+                rejected_sheets="count(rejection)",
+            )
+        )
+        return lookup(uploads, sizes, "upload_id", ["records", "rejected_sheets"]).select(
+            "dataset", "version", "file_type", "uploaded_at", "uploaded_by",
+            *named(**zero_filled("records", "rejected_sheets")),
+        )
+
     def previews(self, rows: int = PREVIEW_ROWS) -> DataFrame:
         """The first records of every accepted sheet of each dataset's active version."""
-        active = self.registry().where("status = 'active'")
-        uploads = matched(self._requests.read(), active, "upload_id")
+        uploads = self._active_uploads()
         records = parse_uploads(uploads).where("rejection IS NULL").selectExpr(
             "upload_id", "sheet_number", "columns",
             f"posexplode(slice(records, 1, {rows})) AS (row_index, cells)",
         )
-        return lookup(records, active, "upload_id", ["dataset", "version"]).selectExpr(
+        return lookup(records, uploads, "upload_id", ["dataset", "version"]).selectExpr(
             "dataset", "version", "sheet_number",
             "row_index + 1 AS record_number",
             "to_json(columns) AS columns_json",
             "to_json(transform(columns, (name, index) -> get(cells, index))) AS cells_json",
         )
+
+    def _active_uploads(self) -> DataFrame:
+        active = self.registry().where("status = 'active'")
+        return lookup(self._requests.read(), active, "upload_id", ["version"], "inner")

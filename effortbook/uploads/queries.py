@@ -35,6 +35,11 @@ def upload_versions(spark: SparkSession, data_dir: str, store_dir: str | None =
     return _archive(spark, data_dir, store_dir).registry()
 
 
+def upload_catalog(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each dataset's active version, with who uploaded it when and how many records it has."""
+    return _archive(spark, data_dir, store_dir).catalog()
+
+
 def upload_previews(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The first fifty records of every sheet of each dataset's active version."""
     return _archive(spark, data_dir, store_dir).previews()

@@ -5,21 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from effortbook.session import get_session
+from effortbook.session import local_session
 from effortbook.storage.tables import Store
 from tests.odd_deliveries import write_deliveries, write_odd_deliveries
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-        "spark.ui.showConsoleProgress": "false",
-        # Far from UTC, so that any dependence on the session's time zone shows.
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    session = get_session("local[*]", settings)
+    # The time zone is far from UTC, so that any dependence on it shows.
+    session = local_session(8, {"spark.sql.session.timeZone": "America/Los_Angeles"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

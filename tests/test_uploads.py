@@ -134,5 +134,9 @@ def test_versions_are_published_rolled_back_and_never_doubled(spark, store):
     assert rows_of(previews, "version", "record_number", "columns_json", "cells_json") == [
         (1, number + 1, '["n","m"]', f'["{number}",null]') for number in range(50)
     ]
+    assert rows_of(archive.catalog(), "version", "records", "rejected_sheets") == [(1, 80, 0)]
+
+    archive.submit(deliveries(spark, "uploads", [upload(6, 'n\n"open')]))
+    assert rows_of(archive.catalog(), "version", "records", "rejected_sheets") == [(4, 0, 1)]
     with pytest.raises(LookupError):
         archive.read("unknown")

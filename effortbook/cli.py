@@ -21,6 +21,7 @@ from effortbook.session import get_session, local_session
 from effortbook.settings import HISTORY_START
 from effortbook.sources.deliveries import DeliveryFolder, current
 from effortbook.sources.landing import LandingZone
+from effortbook.sources.sheets import read_sheet
 from effortbook.storage.tables import Store
 from effortbook.streaming import daily_effort, worklogs
 from effortbook.uploads.archive import UploadArchive
@@ -137,7 +138,8 @@ def load_lists(store: Store, args: Namespace) -> None:
 
 
 def load_sheet(store: Store, args: Namespace) -> None:
-    """Replace the fact of a finance sheet with the content of a CSV file."""
+    """Replace a finance sheet, raw lines and monthly fact, with the content of a CSV file."""
+    raw.replace_sheet_lines(store, args.sheet, read_sheet(store.spark, args.csv, args.sheet))
     _SHEET_LOADS[args.sheet](store, args.csv)
 
 

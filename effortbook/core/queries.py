@@ -99,7 +99,7 @@ def snapshot_worklogs(
         fact = models.worklogs("project_id", "tribe").select(
             "worklog_id", "period", "project_id", "tribe", "time_spent_seconds"
         )
-        snapshots.take_worklog_snapshot(table, fact, models.snapshot_run())
+        snapshots.take_worklog_snapshot(table, fact, models.worklogs(), models.snapshot_run())
     return table.read().drop("period")
 
 

@@ -62,16 +62,19 @@ def frozen_periods(table: Table) -> set[str]:
     return known | {period for [period] in locked.select(PERIOD).distinct().collect()}
 
 
-def take_worklog_snapshot(table: Table, fact: DataFrame, run: SnapshotRun, **properties) -> None:
+def take_worklog_snapshot(
+    table: Table, fact: DataFrame, fact_ids: DataFrame, run: SnapshotRun, **properties
+) -> None:
     """Upserts worklogs into their own period, and deletes from open periods those that vanished.
 
-    A worklog that was moved to another month has not vanished, so it stands in both.
+    `fact` is read only for the open periods; `fact_ids` has the `worklog_id` of all its rows. A
+    worklog that was moved to another month has not vanished, so it stands in both.
     """
 
     def rows_for(periods: Set[str]) -> DataFrame:
         return fact.where(_in_periods("period", periods)).selectExpr(f"period AS {PERIOD}", "*")
 
-    _upsert_open_periods(table, rows_for, "worklog_id", run, properties, survivors=fact)
+    _upsert_open_periods(table, rows_for, "worklog_id", run, properties, survivors=fact_ids)
 
 
 def take_issue_snapshot(table: Table, issues: DataFrame, run: SnapshotRun, **properties) -> None:
@@ -99,14 +102,6 @@ def take_project_snapshot(
     _upsert_open_periods(table, rows_for, "project_id", run, properties)
 
 
-# Each snapshot with the model that it is taken of and the function that takes it.
-SNAPSHOTS = {
-    "snapshot_worklogs": ("fact_worklogs", take_worklog_snapshot),
-    "snapshot_issues": ("work_issues", take_issue_snapshot),
-    "snapshot_projects": ("project_states", take_project_snapshot),
-}
-
-
 def status_changes(issue_deliveries: DataFrame) -> DataFrame:
     """The issues whose status at a month's end differs from that a month earlier.
 

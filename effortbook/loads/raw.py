@@ -1,4 +1,4 @@
-"""Loading issues and worklogs into their raw tables: in full, daily, or on request."""
+"""Loading issues, worklogs and sheets into their raw tables: in full, daily, or on request."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.functions.dates import midnight
+from effortbook.operators.frames import small_frame, stack
 from effortbook.operators.latest import first_rows
 from effortbook.settings import HISTORY_START
-from effortbook.sources.deliveries import RECORD_IDS, current
+from effortbook.sources.deliveries import LARGE_TABLES, RECORD_IDS, current
 from effortbook.sources.flatten import CREATED_MONTH
+from effortbook.sources.schemas import SCHEMAS
 from effortbook.storage.merging import upsert
 from effortbook.storage.scratch import materialize
 from effortbook.storage.tables import Store, Table
@@ -28,7 +30,7 @@ _REQUEST_DATES = {"issues": "created", "worklogs": "started"}
 
 def raw_table(store: Store, name: str) -> Table:
     """The raw table of a source. The two large ones are partitioned by month of creation."""
-    return store.table(f"raw_{name}", CREATED_MONTH if name in ("issues", "worklogs") else None)
+    return store.table(f"raw_{name}", CREATED_MONTH if name in LARGE_TABLES else None)
 
 
 def issues_by_key_table(store: Store) -> Table:
@@ -123,5 +125,13 @@ def reload(
     return report
 
 
+def replace_sheet_lines(store: Store, sheet: str, lines: DataFrame) -> None:
+    """Puts the lines of one finance sheet in place of that sheet's in the raw table of all."""
+    table = raw_table(store, "month_sheets")
+    none_yet = small_frame(store.spark, [], SCHEMAS["month_sheets"])
+    stored = table.read() if table.exists() else none_yet
+    table.replace(stack([stored.where(F.col("sheet") != sheet), lines]))
+
+
 def _updated_within(deliveries: DataFrame, today: date, days: int) -> DataFrame:
     return deliveries.where(f"updated >= {midnight(today - timedelta(days=days))}")

@@ -12,7 +12,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key, the row with the greatest `order`. Rows that tie must be copies of each other.
 
     The result is an aggregate, so Spark knows that the keys are unique and drops a left join to
-    it whenever a query uses none of its columns. Use it for anything that is looked up.
+    it whenever a query uses none of its columns. For wide rows, `first_rows` is faster.
     """
     values = {
         column: f"max_by({identifier(column)}, {order})"

@@ -3,19 +3,31 @@
 from pyspark.sql import DataFrame
 
 from effortbook.core.facts import as_bookings
-from effortbook.core.snapshots import PERIOD, SNAPSHOTS, snapshot_table
+from effortbook.core.snapshots import (
+    PERIOD, snapshot_table, take_issue_snapshot, take_project_snapshot, take_worklog_snapshot,
+)
 from effortbook.marts import pool_method
 from effortbook.plans.models import Models
 from effortbook.storage.tables import Store, Table
 from effortbook.threads import map_concurrently
 
+WORKLOG_SNAPSHOT = "snapshot_worklogs"
+ISSUE_SNAPSHOT = "snapshot_issues"
+PROJECT_SNAPSHOT = "snapshot_projects"
+SNAPSHOTS = (WORKLOG_SNAPSHOT, ISSUE_SNAPSHOT, PROJECT_SNAPSHOT)
+
 CLOSED_MART = "closed_efforts_2026"
 
 
 def take_snapshot(name: str, table: Table, models: Models, **properties) -> None:
     """Brings the named snapshot up to the day of `models`."""
-    model, take = SNAPSHOTS[name]
-    take(table, getattr(models, model), models.snapshot_run(), **properties)
+    run = models.snapshot_run()
+    if name == WORKLOG_SNAPSHOT:
+        take_worklog_snapshot(table, models.fact_worklogs, models.worklogs(), run, **properties)
+    elif name == ISSUE_SNAPSHOT:
+        take_issue_snapshot(table, models.work_issues, run, **properties)
+    else:
+        take_project_snapshot(table, models.project_states, run, **properties)
 
 
 def snapshot_for_close(store: Store, models: Models) -> None:
@@ -23,7 +35,7 @@ def snapshot_for_close(store: Store, models: Models) -> None:
     map_concurrently(
         store.spark,
         lambda name: take_snapshot(name, snapshot_table(store, name), models),
-        ["snapshot_worklogs", "snapshot_projects"],
+        [WORKLOG_SNAPSHOT, PROJECT_SNAPSHOT],
     )
 
 
@@ -34,8 +46,8 @@ def allocate_from_snapshots(store: Store, adjustments: DataFrame) -> DataFrame:
         return snapshot_table(store, name).read().where(f"{PERIOD} LIKE '{pool_method.YEAR}-%'")
 
     ledger = pool_method.effort_ledger(
-        as_bookings(year_of("snapshot_worklogs")),
-        year_of("snapshot_projects").withColumnRenamed(PERIOD, "period"),
+        as_bookings(year_of(WORKLOG_SNAPSHOT)),
+        year_of(PROJECT_SNAPSHOT).withColumnRenamed(PERIOD, "period"),
         pool_method.SPLIT_GRAIN,
         project_keys=["period", "project_id"],
     )

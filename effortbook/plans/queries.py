@@ -75,7 +75,7 @@ def month_end_close(
         lambda: closing.snapshot_for_close(store, Models.as_they_were(spark, data_dir, first_run)),
         lambda: models.distributed_efforts_2026,
     )
-    frozen = frozen_periods(snapshot_table(store, "snapshot_worklogs"))
+    frozen = frozen_periods(snapshot_table(store, closing.WORKLOG_SNAPSHOT))
     states = {"closed": closing.close_months(store, models), "live": live}
     return compare_totals(states, ["period", "project_id"], {"{}_effort": "final_effort"}).select(
         "period", "project_id", F.col("period").isin(frozen).alias("is_frozen"),

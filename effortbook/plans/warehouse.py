@@ -12,12 +12,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from effortbook.core import snapshots
+from effortbook.core.snapshots import snapshot_table
 from effortbook.functions.sql import literal, named
 from effortbook.loads.raw import raw_table
 from effortbook.operators.changes import compare_totals
 from effortbook.operators.frames import small_frame, stack
-from effortbook.plans.closing import take_snapshot
+from effortbook.plans.closing import SNAPSHOTS, take_snapshot
 from effortbook.plans.models import RUN_LOG, Models
 from effortbook.plans.steps import LOG_SCHEMA, Steps
 from effortbook.quality.key_tests import run_key_tests
@@ -166,8 +166,8 @@ class WarehouseRun:
 
     def take_snapshots(self) -> None:
         """Brings the open periods of every snapshot up to date."""
-        for name in snapshots.SNAPSHOTS:
-            table = snapshots.snapshot_table(self._store, name)
+        for name in SNAPSHOTS:
+            table = snapshot_table(self._store, name)
             self._derive(name, table, partial(take_snapshot, name))
 
     def test_keys(self) -> None:

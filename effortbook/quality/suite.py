@@ -62,15 +62,15 @@ class CheckSuite:
 
     def check_freshness(self) -> DataFrame:
         models = self.models
-        return stack(
-            checks.freshness(
-                rule,
-                getattr(models, rule.table_name),
-                models.source(rule.source) if rule.source else None,
-                models.today,
-            )
-            for rule in checks.FRESHNESS_RULES
-        )
+
+        def measure(rule: checks.FreshnessRule) -> DataFrame:
+            # The worklog fact has the same size and dates without its lookups.
+            is_fact = rule.table_name == "fact_worklogs"
+            rows = models.worklogs() if is_fact else getattr(models, rule.table_name)
+            loads = models.source(rule.source) if rule.source else None
+            return checks.freshness(rule, rows, loads, models.today)
+
+        return stack(map(measure, checks.FRESHNESS_RULES))
 
     def run(self, store: Store) -> DataFrame:
         """Stores each check's offending rows under its name, and a summary of the failed checks."""

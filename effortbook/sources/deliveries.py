@@ -22,6 +22,7 @@ RECORD_IDS = {
     "worklogs": "worklog_id",
     "list_items": "item_id",
 }
+LARGE_TABLES = ("issues", "worklogs")
 
 
 class Arrival(NamedTuple):
@@ -73,9 +74,8 @@ def current(name: str, deliveries: DataFrame) -> DataFrame:
     """Per record of the named table, its latest delivery; copies count once."""
     if name not in RECORD_IDS:
         return deliveries
-    if name == "worklogs":
-        # Nothing looks worklogs up, and ranking is quicker than aggregating their text columns.
-        return first_rows(deliveries, ["worklog_id"], "loaded_at DESC")
+    if name in LARGE_TABLES:
+        return first_rows(deliveries, [RECORD_IDS[name]], "loaded_at DESC")
     return latest(deliveries, [RECORD_IDS[name]], "loaded_at")
 
 

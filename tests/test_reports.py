@@ -1,9 +1,11 @@
 """Dashboard filters and free-form questions."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from effortbook.catalog import QUERIES
 from effortbook.plans.models import Models
 from effortbook.reports import queries
 from effortbook.reports.filters import Selection, quarter_to_date
@@ -69,3 +71,8 @@ def test_an_answer_keeps_its_order_and_is_capped(spark, odd_dir):
 def test_only_plain_queries_are_answered(spark, odd_dir, question):
     with pytest.raises(RefusedQuestion):
         answer(Models.over(spark, odd_dir), question)
+
+
+def test_every_query_is_listed_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []

@@ -14,7 +14,7 @@ def test_open_periods_follow_the_source_and_locked_ones_stay(spark, store):
     def take(day: int, locked: set[str], rows: str) -> None:
         fact = spark.sql(f"SELECT * FROM VALUES {rows} AS t(worklog_id, period, seconds)")
         take_worklog_snapshot(
-            table, fact, SnapshotRun(date(2026, 3, day), PERIODS, frozenset(locked))
+            table, fact, fact, SnapshotRun(date(2026, 3, day), PERIODS, frozenset(locked))
         )
 
     def january_folders() -> list[str]:

@@ -32,12 +32,20 @@ class Folder:
         finally:
             stream.close()
 
+    def uri(self, name: str) -> str:
+        """The full address of an entry, file system included."""
+        return self._files.makeQualified(self._child(name)).toString()
+
     def publish_text(self, name: str, text: str) -> None:
+        """Adds a small UTF-8 file as `publish` does."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Adds a small file that readers see either whole or not at all."""
         draft, final = self._child(f".draft-{uuid4().hex}"), self._child(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):

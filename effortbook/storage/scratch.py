@@ -67,11 +67,11 @@ def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], go_on
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session within one process may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="effortbook-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"

@@ -34,7 +34,7 @@ class Fingerprinter:
 
     def fingerprint(self, text: str) -> str:
         """The packed bits of the expression `text`, as an array of bigint."""
-        words = keep(rf"split(lower(coalesce({text}, '')), '\\s+')", lambda word: f"{word} != ''")
+        words = rf"array_remove(split(lower(coalesce({text}, '')), '\\s+'), '')"
         hashes = let(each(words, lambda word: f"xxhash64({word})"), self._shingle_hashes)
         return let(let(self._bin_minima(hashes), self._densified), self._packed)
 

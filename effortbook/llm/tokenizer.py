@@ -31,7 +31,7 @@ _WORD_PRETOKENIZERS = [
 ]
 
 _MARKS = ".,;:!?)\"%&*#$"
-_LATIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ſ]+[{_MARKS}]*$"
+_LATIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
 
 # The library's result objects take some hundred bytes per token.
 _BYTES_PER_CALL = 1 << 17

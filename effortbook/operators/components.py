@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """Each `node` of the undirected edges (`a`, `b`) and its `component`, named by a member."""
     scratch, levels = Scratch(edges.sparkSession), []
     for seed in count():
-        groups = scratch.materialize(_local_groups(edges, seed, edges_per_chunk))
+        edges, size = scratch.materialize_observing(edges, edges="count(*)")
+        tasks = 1 + 2 * size["edges"] // edges_per_chunk
+        groups = scratch.materialize(_local_groups(edges, seed, tasks, edges_per_chunk))
         chosen = groups.groupBy("node").agg(
             *named(
                 component=f"min_by(label, xxhash64(label, {seed}))",
@@ -51,11 +53,15 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return components
 
 
-def _local_groups(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
-    """Each `node` with the `label` of its group, once for every chunk of edges that has it."""
+def _local_groups(edges: DataFrame, seed: int, tasks: int, edges_per_chunk: int) -> DataFrame:
+    """Each `node` with the `label` of its group, once for every chunk of edges that has it.
+
+    Full chunks contract the most, so there are no more `tasks` than it takes to fill them.
+    """
     return (
         edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
         .hint("rebalance", "a")
+        .coalesce(tasks)
         .sortWithinPartitions("a")
         .selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank")
         .mapInArrow(_chunk_merger(edges_per_chunk), "node bigint, label bigint")

@@ -82,16 +82,17 @@ def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Exactly one unchanged row of each class of `similar_documents`: the one with the least id."""
-    surplus = _stored_for_join(
+    surplus, found = Scratch(docs.sparkSession).materialize_observing(
         _classes(docs, join)
         .where("n_links > 0")
         .groupBy("row")
         .agg(*named(leads="any(row = leader)", times="count(*)"))
         .where("times > 1 OR NOT leads"),
-        Scratch(docs.sparkSession),
+        count="count(*)",
     )
     key = spare_name(docs)
-    keyed, keys = docs.withColumn(key, F.expr(_ROW)), surplus.withColumnRenamed("row", key)
+    keyed = docs.withColumn(key, F.expr(_ROW))
+    keys = _broadcast_if_few(surplus.withColumnRenamed("row", key), found["count"])
     repeated_leaders = keyed.join(keys.where("leads"), key, "left_semi").dropDuplicates([key])
     return keyed.join(keys, key, "left_anti").union(repeated_leaders).drop(key)
 
@@ -110,14 +111,14 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
             .agg(*named(first="min(row)", copies="count(*)"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        members = scratch.materialize(_group_members(items))
-        wanted = _stored_for_join(members.selectExpr("first AS row", "node").distinct(), scratch)
+        members, found = scratch.materialize_observing(_group_members(items), count="count(*)")
+        wanted = _broadcast_if_few(members.select("row"), found["count"])
         sets = with_computed(
-            texts.join(wanted, "row").select("node", "text").distinct(),
+            texts.join(wanted, "row", "left_semi").distinct(),
             partial(_ngram_sets, join.words),
             "ngrams array<bigint>",
         )
-        tiles = _tiles(members, join.block_rows).join(sets.drop("text"), "node")
+        tiles = _tiles(members, join.block_rows).join(sets.drop("text"), "row")
 
         def verify(tile: pa.Table) -> pa.Table:
             return _verify(tile, join.threshold)
@@ -143,7 +144,7 @@ def _group_members(items: DataFrame) -> DataFrame:
         lookup(entries, shared, "bucket", ["group"], "inner")
         .groupBy("group", "node")
         .agg(*named(group_bands="collect_list(band)"))
-        .join(items.drop("digest"), "node")
+        .join(items.drop("digest").withColumnRenamed("first", "row"), "node")
     )
 
 
@@ -160,18 +161,13 @@ def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
             "concat_ws(' ', group, least(block, other), greatest(block, other)) AS tile",
             "block <= other AS is_left",
             "block >= other AS is_right",
-            "node",
-            "copies",
-            "bands",
-            "group_bands",
+            "row", "node", "copies", "bands", "group_bands",
         )
     )
 
 
-def _stored_for_join(keys: DataFrame, scratch: Scratch) -> DataFrame:
-    """Narrow rows, stored, and marked for broadcast if they have been counted as few."""
-    stored, found = scratch.materialize_observing(keys, keys="count(*)")
-    return F.broadcast(stored) if found["keys"] <= _BROADCAST_ROWS else stored
+def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(keys) if count <= _BROADCAST_ROWS else keys
 
 
 def _ngrams(texts: pa.StringArray, length: int) -> tuple[np.ndarray, np.ndarray]:

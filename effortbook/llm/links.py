@@ -52,7 +52,7 @@ def linked_classes(items: DataFrame, tallies: DataFrame, scratch: Scratch) -> Da
     least. The leader is the least `first` among the items connected with it.
     """
     tallies = scratch.materialize(tallies)
-    edges = tallies.where("node != peer").selectExpr("node AS a", "peer AS b").distinct()
+    edges = tallies.where("node != peer").selectExpr("node AS a", "peer AS b")
     found = (
         tallies.unionByName(connected_components(edges), allowMissingColumns=True)
         .groupBy("node")

@@ -1,10 +1,11 @@
 """Dealing rows into consecutive ranges of ids, for work that follows the order of all rows."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from effortbook.functions.sql import array_of
+from effortbook.functions.sql import array_of, named
 
 _LEAST_ROWS_PER_RANGE = 128
 _SAMPLED_IDS_PER_RANGE = 200
@@ -29,6 +30,18 @@ def range_starts(rows: DataFrame, id_column: str, ranges: int | None = None) ->
     return sorted({sample[len(sample) * part // ranges] for part in range(ranges)})
 
 
+def partition_starts(rows: DataFrame, id_column: str) -> list[int] | None:
+    """The least id of each partition, ascending, if the partitions already are ranges of ids."""
+    spans = rows.select(id_column, *named(part="spark_partition_id()")).groupBy("part").agg(
+        *named(low=f"min({id_column})", high=f"max({id_column})", nulls=f"any({id_column} IS NULL)")
+    ).collect()
+    if any(span.nulls for span in spans):
+        return None
+    spans.sort(key=lambda span: span.low)
+    are_apart = all(before.high < after.low for before, after in pairwise(spans))
+    return [span.low for span in spans] if are_apart else None
+
+
 def range_number(value: str, starts: Sequence[int]) -> str:
     """The place of the last of `starts` not above `value`, by bisection; 0 for null."""
     if len(starts) < 2:

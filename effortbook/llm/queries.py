@@ -47,7 +47,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 def language_mixture(docs: DataFrame) -> tuple[mixing.DomainModel, DataFrame, mixing.Mixture]:
     """The language classifier, every document's posteriors, and the rates for `DOMAIN_WEIGHTS`."""
     model = mixing.fit_domains(docs, docs.select("doc_id", DOMAIN), DOMAIN)
-    memberships = materialize(mixing.with_domains(docs.select("doc_id", "text"), model).drop("text"))
+    classified = mixing.with_domains(docs.select("doc_id", "text"), model)
+    memberships = materialize(classified.drop("text"))
     return model, memberships, mixing.fit_mixture(memberships, model.domains, DOMAIN_WEIGHTS)
 
 
@@ -90,7 +91,8 @@ def token_file_checksums(
     """Writes the token files, to `path` or scratch space, and reads back where each document is."""
     path = path or Scratch(spark).path
     encoder = TextEncoder(vocabulary_path(WORD_TOKENIZER, tokenizer_dir))
-    token_files.write_tokens(read_table(spark, data_dir, "documents"), path, encoder, END_ID)
+    docs = read_table(spark, data_dir, "documents")
+    token_files.write_tokens(docs, path, encoder, END_ID, token_files.OrcLayout(follow_input=True))
     return token_files.with_checksums(token_files.read_tokens(spark, path)).drop("token_ids")
 
 

@@ -2,8 +2,8 @@
 
 `documents/` has one file per shard, a range of ids. ORC keeps the token ids of a stripe as one
 run-length encoded integer stream, so stripes are read in parallel, and its row indexes and Bloom
-filters on `doc_id` let a lookup skip all but a few rows. `shards/` is written last and holds how
-many ids precede each shard, so no task ever needs the order of the whole corpus.
+filters on `doc_id` let a lookup skip all but a few rows. `shards/` is written last and lists the
+files in order, with how many ids precede each, so no task ever needs the order of the whole corpus.
 """
 
 import zlib
@@ -18,20 +18,25 @@ from pyspark.sql import functions as F
 from effortbook.functions.sql import named
 from effortbook.llm import arrays
 from effortbook.llm.columns import TEXT
-from effortbook.llm.id_ranges import range_number, range_starts
+from effortbook.llm.id_ranges import partition_starts, range_number, range_starts
 from effortbook.llm.tokenizer import TextEncoder
 from effortbook.llm.word_cache import CACHED_SLICE_BYTES
 from effortbook.llm.workers import prepare_workers, with_computed
 
 _DOCUMENTS = "doc_id bigint, shard int, shard_offset bigint, n_tokens bigint, token_ids array<int>"
-_SHARDS = "shard int, documents bigint, tokens bigint, shard_start bigint"
+_SHARDS = "shard int, file string, documents bigint, tokens bigint, shard_start bigint"
 
 
 @dataclass(frozen=True)
 class OrcLayout:
-    """How the files are cut and indexed. Without `shards`, there is one per shuffle partition."""
+    """How the files are cut and indexed. Without `shards`, there is one per shuffle partition.
+
+    With `follow_input`, partitions that already are ranges of ids become the shards, and no text is
+    shuffled. That is for a plain scan of files, whose partitions are the same on every read.
+    """
 
     shards: int | None = None
+    follow_input: bool = False
     stripe_bytes: int = 16 << 20
     index_stride: int = 1_000
     bloom_false_positives: float = 0.01
@@ -80,20 +85,24 @@ def write_tokens(
                 )
                 done, written = done + len(texts), written + len(ids)
 
-    starts = range_starts(docs, "doc_id", layout.shards)
+    given = partition_starts(docs, "doc_id") if layout.follow_input else None
+    starts = given or range_starts(docs, "doc_id", layout.shards)
     shard = range_number("doc_id", starts)
+    rows = docs.select(*named(doc_id="CAST(doc_id AS bigint)", shard=shard, text=TEXT))
+    if not given:
+        rows = rows.repartitionById(max(len(starts), 1), "shard")
     (
-        docs.select(*named(doc_id="CAST(doc_id AS bigint)", shard=shard, text=TEXT))
-        .repartitionById(max(len(starts), 1), "shard")
-        .sortWithinPartitions("doc_id", "text")
+        rows.sortWithinPartitions("doc_id", "text")
         .mapInArrow(encode, _DOCUMENTS)
         .write.options(**layout.options())
         .orc(f"{path}/documents")
     )
+    its_file = "IF(min(file) = max(file), min(file), raise_error('The input changed partitions.'))"
     (
         _documents(spark, path)
+        .selectExpr("shard", "n_tokens", "_metadata.file_name AS file")
         .groupBy("shard")
-        .agg(*named(documents="count(*)", tokens="sum(n_tokens)"))
+        .agg(*named(file=its_file, documents="count(*)", tokens="sum(n_tokens)"))
         .withColumn("shard_start", F.expr("sum(tokens) OVER (ORDER BY shard) - tokens"))
         .write.orc(f"{path}/shards")
     )

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from effortbook.llm import arrays
 from effortbook.llm.word_cache import WordCache
@@ -32,9 +33,12 @@ _WORD_PRETOKENIZERS = [
 
 _MARKS = ".,;:!?)\"%&*#$"
 _LATIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
+_LATIN_STEM = "^[a-zß-öø-ÿ]+$"
+_WORD_END = "</w>"
 
 # The library's result objects take some hundred bytes per token.
-_BYTES_PER_CALL = 1 << 17
+_BYTES_PER_CALL = 1 << 15
+_STEMS_PER_LINE = 128
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -54,13 +58,15 @@ class TextEncoder:
         self._is_word_level = (
             (steps["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRETOKENIZERS
+            and steps["model"].get("end_of_word_suffix") == _WORD_END
+            and all(byte + _WORD_END in steps["model"]["vocab"] for byte in ByteLevel.alphabet())
             and all(_is_tag(token["content"]) for token in steps["added_tokens"])
         )
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text."""
         if not self._is_word_level:
-            return self._ask_library(texts)
+            return _library_ids(self._tokenizer, texts)
         split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
         halves = self._cache.lookup(_stems_and_marks(words.dictionary))
@@ -76,16 +82,42 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _stem_tokenizer(self) -> Tokenizer:
+        """The same model without the steps that leave lower-case Latin letters as they are."""
+        tokenizer = Tokenizer(self._tokenizer.model)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        tokenizer.pre_tokenizer = Sequence([WhitespaceSplit(), as_bytes])
+        return tokenizer
+
+    @cached_property
+    def _word_ends(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab().items()
+        return np.array([number for token, number in vocabulary if token.endswith(_WORD_END)])
+
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._ask_library)
+        return WordCache(self._encode_words)
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """Stems go to the library in lines, which is cheaper; their last ids tell them apart."""
+        is_stem = pc.match_substring_regex(words, _LATIN_STEM).to_numpy(zero_copy_only=False)
+        stems = words.filter(is_stem)
+        cuts = pa.array([*range(0, len(stems), _STEMS_PER_LINE), len(stems)], pa.int32())
+        lines = pc.binary_join(pa.ListArray.from_arrays(cuts, stems), " ")
+        ids = arrays.flat(_library_ids(self._stem_tokenizer, lines))
+        of_stems = arrays.as_lists(ids, np.flatnonzero(np.r_[True, np.isin(ids, self._word_ends)]))
+        of_others = _library_ids(self._tokenizer, words.filter(~is_stem))
+        places = np.where(is_stem, np.cumsum(is_stem), len(stems) + np.cumsum(~is_stem)) - 1
+        return pa.concat_arrays([of_stems, of_others]).take(places)
+
 
-    def _ask_library(self, texts: pa.StringArray) -> pa.ListArray:
-        parts = []
-        for part in arrays.chunks(texts, _BYTES_PER_CALL):
-            encoded = self._tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encoded], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
+def _library_ids(tokenizer: Tokenizer, texts: pa.StringArray) -> pa.ListArray:
+    parts = []
+    for part in arrays.chunks(texts, _BYTES_PER_CALL):
+        encoded = tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
+        parts.append(pa.array([each.ids for each in encoded], pa.list_(pa.int32())))
+    return pa.concat_arrays(parts)
 
 
 def _is_tag(content: str) -> bool:
@@ -96,7 +128,7 @@ def _stems_and_marks(words: pa.StringArray) -> pa.StringArray:
     """Two strings per word with the same ids as the word: "Word," gives "word" and ","."""
     is_latin = pc.match_substring_regex(words, _LATIN_WORD)
     stems = pc.if_else(is_latin, pc.ascii_rtrim(words, _MARKS), words)
-    data, offsets = arrays.as_bytes(pc.if_else(is_latin, pc.ascii_lower(words), words))
+    data, offsets = arrays.as_bytes(pc.if_else(is_latin, pc.utf8_lower(words), words))
     cuts = np.repeat(offsets, 2)[:-1]
     cuts[1::2] += pc.binary_length(stems).to_numpy()
     return arrays.from_bytes(data, cuts, pa.string())

@@ -72,11 +72,12 @@ def test_counts_equal_the_unigram_encoder(texts, model_content):
 
 def test_pieces_and_counts_of_odd_rows(spark):
     content = vocabulary_path(queries.PIECE_MODEL).read_bytes()
-    codec, counter = PieceCodec(PieceModel(content)), UnigramCounter(PieceModel(as_unigram(content)))
+    codec = PieceCodec(PieceModel(content))
+    counter = UnigramCounter(PieceModel(as_unigram(content)))
     merging, best = (SentencePieceProcessor(model_proto=m) for m in (content, as_unigram(content)))
     expected = [
-        (doc_id, ids := merging.encode(text or ""), merging.decode(ids), len(best.encode(text or "")))
-        for doc_id, text in ODD_ROWS
+        (doc_id, ids := merging.encode(text), merging.decode(ids), len(best.encode(text)))
+        for doc_id, text in [(doc_id, text or "") for doc_id, text in ODD_ROWS]
     ]
     for docs, wanted in [(odd_documents(spark), in_order(expected)), (documents(spark, []), [])]:
         rows = piece_codec.decode_pieces(piece_codec.encode_pieces(docs, codec), codec)
@@ -107,8 +108,8 @@ def test_a_full_cache_forgets_rare_words_and_stays_right():
 def test_token_files_hold_every_row_in_order(spark, tmp_path, texts, capsys):
     path, source = str(tmp_path / "tokens"), vocabulary_path(queries.WORD_TOKENIZER)
     rows = [*ODD_ROWS, *zip(random.Random(11).sample(range(10, 10**12), 600), texts)]
-    layout = token_files.OrcLayout(shards=4)
-    token_files.write_tokens(with_clashes(documents(spark, rows)), path, TextEncoder(source), 2, layout)
+    docs, layout = with_clashes(documents(spark, rows)), token_files.OrcLayout(shards=4)
+    token_files.write_tokens(docs, path, TextEncoder(source), 2, layout)
 
     library = Tokenizer.from_file(str(source))
     rows.sort(key=lambda row: (row[0] is not None, row[0], row[1] or ""))
@@ -121,12 +122,22 @@ def test_token_files_hold_every_row_in_order(spark, tmp_path, texts, capsys):
     assert rows_of(token_files.with_checksums(stored)) == in_order(expected)
 
     files = [orc.ORCFile(name) for name in sorted(tmp_path.glob("tokens/documents/*.orc"))]
-    assert len(files) == 4 and {(f.file_version, f.row_index_stride) for f in files} == {("0.12", 1000)}
+    assert [(file.file_version, file.row_index_stride) for file in files] == [("0.12", 1000)] * 4
     assert [own for file in files for own in file.read()["token_ids"].to_pylist()] == ids
     stored.where("doc_id = 6").explain("formatted")
     assert "EqualTo(doc_id,6)" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("files", [[(8, 7, 9), (2, 1, 3)], [(1, 5, 9), (2, 5, 8)], [(1,), (None,)]])
+def test_starts_follow_the_ids_whether_or_not_the_input_files_do(spark, tmp_path, files):
+    for ids in files:
+        rows = documents(spark, [(doc_id, "a b") for doc_id in ids])
+        rows.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    ordered = sorted(sum(files, ()), key=lambda doc_id: doc_id or 0)
+    found = rows_of(queries.token_file_checksums(spark, str(tmp_path)), "start", "doc_id")
+    assert found == [(3 * place, doc_id) for place, doc_id in enumerate(ordered)]
+
+
 def test_an_empty_table_gives_empty_token_files(spark, tmp_path):
     encoder = TextEncoder(vocabulary_path(queries.WORD_TOKENIZER))
     token_files.write_tokens(documents(spark, []), str(tmp_path), encoder, 2)

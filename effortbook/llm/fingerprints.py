@@ -65,10 +65,10 @@ class Fingerprinter:
         fillers = f"sequence({top}L, {(1 << _HASH_BITS) - 1}L, {top + 1}L)"
 
         def firsts(ordered: str) -> str:
-            return keep(
-                ordered,
-                lambda x, at: f"{at} = 0 OR shiftright({x} ^ get({ordered}, {at} - 1), {shift}) > 0",
-            )
+            def opens_bin(value: str, at: str) -> str:
+                return f"{at} = 0 OR shiftright({value} ^ get({ordered}, {at} - 1), {shift}) > 0"
+
+            return keep(ordered, opens_bin)
 
         minima = let(f"sort_array(concat({hashes}, {fillers}))", firsts)
         return each(minima, lambda x: f"IF(({x} & {top}L) = {top}L, NULL, {x})")
@@ -108,9 +108,9 @@ def with_fingerprints(
 ) -> DataFrame:
     """Adds, or replaces, the column `name` with the fingerprint of each whole `text`.
 
-    Words are lower-cased and end at ASCII white space. A text shorter than a shingle is one shingle,
-    so null, empty and blank texts share one fingerprint. Each row is handled on its own: equal
-    texts get equal fingerprints, and repeated rows and other columns stay as they are.
+    Words are lower-cased and end at ASCII white space. A text shorter than a shingle is one
+    shingle, so null, empty and blank texts share one fingerprint. Each row is handled on its own:
+    equal texts get equal fingerprints, and repeated rows and other columns stay as they are.
     """
     return docs.withColumn(name, F.expr(fingerprinter.fingerprint(identifier(text))))
 

@@ -78,7 +78,8 @@ def similar_vectors(
         axes = _principal_axes(items, min(found["length"], _MOST_COMPONENTS), grid_axes)
         epsilon = sqrt(2 - 2 * threshold + _SLACK)
         sequence, blocks = _grid_order(items, axes, epsilon, block_rows, scratch)
-        pairs = near_blocks(_boxes(sequence, axes.shape[1], scratch), blocks, axes.shape[1], epsilon)
+        boxes = _boxes(sequence, axes.shape[1], scratch)
+        pairs = near_blocks(boxes, blocks, axes.shape[1], epsilon)
         sides = pairs.selectExpr("*", "explode(array_distinct(array(a, b))) AS block")
         tiles = sides.join(sequence, ["space", "block"])
 

@@ -150,7 +150,8 @@ def _group_members(items: DataFrame) -> DataFrame:
 
 def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
     """Each member once for every `tile`, a pair of its group's blocks, that includes its own."""
-    blocks = f"least(count(*), ceil(greatest(count(*) / {block_rows}, sum(size) / {_BLOCK_NGRAMS})))"
+    needed = f"greatest(count(*) / {block_rows}, sum(size) / {_BLOCK_NGRAMS})"
+    blocks = f"least(count(*), ceil({needed}))"
     large = members.groupBy("group").agg(*named(blocks=blocks)).where("blocks > 1")
     return (
         lookup(members, large, "group", ["blocks"])

@@ -81,7 +81,7 @@ def with_grades(docs: DataFrame, model: GradeModel, least_grade: float) -> DataF
 def keep_graded(
     docs: DataFrame, model: GradeModel, least_grade: float, least_probability: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose chance of `least_grade` or better is `least_probability` or more."""
+    """The rows, unchanged, whose chance of `least_grade` or better reaches `least_probability`."""
     tail = spare_name(docs)
     graded = with_computed(docs, partial(model.tail, least_grade=least_grade), f"{tail} double")
     return graded.where(graded[tail] >= least_probability).drop(tail)

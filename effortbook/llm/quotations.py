@@ -32,8 +32,8 @@ def link_replies(messages: DataFrame, scope: str | None = None) -> DataFrame:
     A quoted paragraph or line belongs to the first message that has it as own text, whatever its
     case, punctuation and wrapping. The parent is the earlier message found at the shallowest quote
     level, so a reply to a lost message hangs on the one before; ties go to the most quoted
-    characters, then to the latest. With `scope`, a column such as a mailing list, only messages that
-    agree in it are linked.
+    characters, then to the latest. With `scope`, a column such as a mailing list, only messages
+    that agree in it are linked.
 
     Messages are ordered by `sent_at` and `message_id`, nulls first. Repeated rows count once, and
     rows that differ are separate messages even under one id. A null text is empty, and a message

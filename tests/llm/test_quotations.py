@@ -10,7 +10,7 @@ PLACE = ("message_id", "parent_id", "thread_id", "conversation_id", "turn", "tex
 
 THREAD = [
     (50, 1, "ann", "How do I bake\na rye loaf?\n\nThanks"),
-    (40, 2, "bob", "On Monday, Ann wrote:\r\n> HOW do I\r\n> bake a rye loaf\r\n\r\nUse a starter."),
+    (40, 2, "bob", "On Monday Ann wrote:\r\n> HOW do I\r\n> bake a rye loaf\r\n\r\nUse a starter."),
     (30, 3, "ann", "Which one?\n\n> Use a starter.\n>\n> > How do I bake a rye loaf?"),
     (20, 4, "cy", "Hello\n> a rye loaf?\nBuy one."),
     (10, 5, "di", "> This message was lost.\n>> Which one?\nAny will do."),

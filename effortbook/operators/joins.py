@@ -9,6 +9,21 @@ from effortbook.operators.frames import spread
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
+# Salts reach tasks by their hash, so it takes several per core to keep all cores busy.
+_SALTS_PER_CORE = 8
+
+
+def attach(
+    rows: DataFrame, table: DataFrame, on: JoinKeys, columns: Sequence[str] = (), how: str = "left"
+) -> DataFrame:
+    """`rows` joined to `table`, of which only the expressions `columns` are added.
+
+    `on` names the key columns that both sides share, or maps expressions on `rows` to expressions
+    on `table`. This is for keys that cannot be hot, such as unique or already summed ones: a side
+    that is laid out by the key is not shuffled again.
+    """
+    return _join(rows, table, on, columns, how, "=", splittable=False)
+
 
 def lookup(
     rows: DataFrame,
@@ -18,28 +33,14 @@ def lookup(
     how: str = "left",
     null_safe: bool = False,
 ) -> DataFrame:
-    """`rows` joined to `table`, of which only the expressions `columns` are added.
-
-    `on` names the key columns that both sides share, or maps expressions on `rows` to
-    expressions on `table`.
+    """Like `attach`, for keys of which one may hold a large share of `rows`.
 
     Spark broadcasts `table` when it measures it as small, and otherwise splits the partitions of
     hot keys, nulls included. It can split them only if the join reads two shuffles of its own and
     no later step relies on their layout, which fails as soon as `table` was just aggregated by
     the key. One more key, which is always 1, gives the join a layout that nothing else shares.
     """
-    if isinstance(on, str):
-        on = [on]
-    pairs = dict(on) if isinstance(on, Mapping) else {key: key for key in on}
-    aliases = [f"_key{number}" for number in range(len(pairs))]
-    keyed = table.selectExpr(
-        *(f"{key} AS {alias}" for key, alias in zip(pairs.values(), aliases)), *columns
-    )
-    equals = "<=>" if null_safe else "="
-    matches = list(zip(pairs, aliases))
-    matches.append(tuple(map(_always_one, matches[0])))
-    condition = " AND ".join(f"{ours} {equals} {theirs}" for ours, theirs in matches)
-    return rows.join(keyed, F.expr(condition), how).drop(*aliases)
+    return _join(rows, table, on, columns, how, "<=>" if null_safe else "=", splittable=True)
 
 
 def matched(rows: DataFrame, table: DataFrame, on: JoinKeys) -> DataFrame:
@@ -52,14 +53,14 @@ def unmatched(rows: DataFrame, table: DataFrame, on: JoinKeys) -> DataFrame:
     return lookup(rows, table, on, how="left_anti")
 
 
-def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], salt_by: str, salts: int = 64
-) -> DataFrame:
+def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
     """An inner join on keys with few distinct values, whose output outgrows its inputs.
 
     Spark judges skew by input size and would give each key to one task. Here each key's rows of
-    `many` are dealt into `salts` parts by the column `salt_by`, and `few` is repeated per part.
+    `many` are dealt by the column `salt_by` into several parts for each core of the cluster, and
+    `few` is repeated per part.
     """
+    salts = _SALTS_PER_CORE * many.sparkSession.sparkContext.defaultParallelism
     dealt = many.withColumn("_salt", F.expr(f"pmod(hash({salt_by}), {salts})"))
     repeated = few.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     salted_keys = [*keys, "_salt"]
@@ -68,6 +69,29 @@ def salted_join(
     return spread(dealt, *salted_keys).join(repeated, salted_keys).drop("_salt")
 
 
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: JoinKeys,
+    columns: Sequence[str],
+    how: str,
+    equals: str,
+    splittable: bool,
+) -> DataFrame:
+    if isinstance(on, str):
+        on = [on]
+    pairs = dict(on) if isinstance(on, Mapping) else {key: key for key in on}
+    aliases = [f"_key{number}" for number in range(len(pairs))]
+    keyed = table.selectExpr(
+        *(f"{key} AS {alias}" for key, alias in zip(pairs.values(), aliases)), *columns
+    )
+    matches = list(zip(pairs, aliases))
+    if splittable:
+        matches.append(tuple(map(_always_one, matches[0])))
+    condition = " AND ".join(f"{ours} {equals} {theirs}" for ours, theirs in matches)
+    return rows.join(keyed, F.expr(condition), how).drop(*aliases)
+
+
 def _always_one(key: str) -> str:
     """1 for a key of any type, in a form that the optimizer does not fold to a constant."""
     return f"array_position(array({key}), {key})"

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from effortbook.storage.scratch import materialize
-
 
 def top(
     rows: DataFrame, order: Sequence[Column], count: int, position: str = "position"
@@ -18,6 +16,5 @@ def top(
 
 def with_top_rank(rows: DataFrame, key: str, order: Sequence[Column], count: int) -> DataFrame:
     """All rows, with `top_rank` numbering the first `count` of them and null on the rest."""
-    rows = materialize(rows)
     leaders = top(rows, order, count, "top_rank").select(key, "top_rank")
     return rows.join(F.broadcast(leaders), key, "left")

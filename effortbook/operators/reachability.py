@@ -1,166 +1,139 @@
 """What lies upstream of each node of a directed graph that may contain cycles.
 
-Paths are found by doubling, so chains of n edges take about log2(n) passes. A hub, a node with
-very many edges, would pair everything before it with everything behind it. Paths therefore end at
-the largest hubs, and what lies before a hub is counted once for all the nodes behind it.
+A node with a single outgoing edge can only lead where that edge leads. Following such edges ends at
+a *head*: a node with none or several, or the least node of a cycle. The nodes that end at one head
+are its *basin*. Basins do not overlap, and whatever a head reaches, its whole basin reaches. So a
+node's count is a sum of basin sizes, and only heads are ever paired with the nodes behind them.
+
+Chains, funnels and plain cycles thus take rows in proportion to their length, and log2 of it in
+passes. What remains is one row for each branching node and each node that it reaches.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from effortbook.functions.sql import named, record
-from effortbook.operators.frames import small_frame, stack
-from effortbook.operators.joins import lookup
-from effortbook.storage.scratch import Scratch, iterate, materialize
-
-# A node with more edges than this is a hub. A set of hubs is the bits of one bigint, so only that
-# many are treated apart; paths run through any others as through ordinary nodes.
-HUB_DEGREE = 100
-MAX_HUBS = 63
 
-_ORIGIN = record(distance="distance", id="source")
+from effortbook.functions.numbers import total
+from effortbook.functions.sql import flag, named, record
+from effortbook.operators.frames import stack
+from effortbook.operators.joins import attach, lookup, matched
+from effortbook.operators.trees import roll_up
+from effortbook.storage.scratch import iterate, materialize
 
 
-def upstream_summary(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
+def upstream_summary(edges: DataFrame) -> DataFrame:
     """One row per `node` that one of the distinct edges (`source`, `node`) leads to.
 
     `direct` counts those edges and `upstream` the other nodes that reach it. `in_cycle` says if it
     reaches itself. `origin` is the nearest upstream node that no edge leads to, the least on ties,
     and `distance` the edges from there.
     """
-    edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, node, 1, source, 0) AS (node, is_incoming)")
-    degrees, found = Scratch(edges.sparkSession).materialize_observing(
-        ends.groupBy("node").agg(*named(direct="sum(is_incoming)", degree="count(*)")),
-        greatest_degree="coalesce(max(degree), 0)",
-    )
-    hubs = _largest_hubs(degrees, hub_degree) if found["greatest_degree"] > hub_degree else []
-
-    paths = _shortest_paths(edges.selectExpr("source", "node", "1 AS distance"), not_through=hubs)
-    paths = lookup(paths, degrees.where("direct = 0"), {"source": "node"}, ["true AS from_origin"])
-    summary = _summarize_across_hubs(paths, hubs) if hubs else _summarize(paths)
-    return lookup(summary, degrees, "node", ["direct"]).selectExpr(
-        "node", "direct", "reached_by - int(in_cycle) AS upstream", "in_cycle",
-        "nearest.id AS origin", "nearest.distance",
+    nodes, paths = basins_and_paths(edges)
+    heads = nodes.groupBy("head").agg(
+        *named(size="count(*)", entry="min(IF(node = head, nearest, NULL))")
     )
-
-
-def _largest_hubs(degrees: DataFrame, hub_degree: int) -> list[int]:
-    passable = degrees.where(f"degree > {hub_degree} AND direct BETWEEN 1 AND degree - 1")
-    return [row.node for row in passable.orderBy(F.desc("degree"), "node").take(MAX_HUBS)]
-
-
-def _shortest_paths(paths: DataFrame, not_through: list[int]) -> DataFrame:
-    """Extends single edges to the shortest path between any two nodes, a node and itself included.
-
-    A shortest path longer than all those known is one of the longest known followed by another.
-    """
-
-    def double(known: DataFrame, passes: int) -> DataFrame:
-        longest = known.where((F.col("distance") == 2**passes) & ~F.col("node").isin(not_through))
-        onward = ["node AS end", "distance AS rest"]
-        extended = lookup(longest, known, {"node": "source"}, onward, "inner").selectExpr(
-            "source", "end AS node", "distance + rest AS distance"
-        )
-        return (
-            stack([known, extended])
-            .groupBy("source", "node")
-            .agg(*named(distance="min(distance)"))
-            .selectExpr("*", f"distance = {2 ** (passes + 1)} AS is_longest")
-        )
-
-    return iterate(paths, double, go_on="is_longest").drop("is_longest")
-
-
-def _summarize(paths: DataFrame, counted: str = "true") -> DataFrame:
-    return paths.groupBy("node").agg(
+    through = record(distance="entry.distance + distance", origin="entry.origin")
+    paths = lookup(paths, heads, {"source": "head"}, ["size", "entry"], "inner")
+    beyond = lookup(paths, nodes, "node", ["head"], "inner").groupBy("node").agg(
         *named(
-            reached_by=f"count_if({counted})",
-            in_cycle="any(source = node)",
-            nearest=f"min(IF(from_origin, {_ORIGIN}, NULL))",
+            in_basins=total("size"),
+            returns="any(source = head)",
+            farther=f"min(IF(entry IS NULL, NULL, {through}))",
         )
     )
+    found = attach(nodes.where("direct > 0"), beyond, "node", ["in_basins", "returns", "farther"])
+    return found.select(
+        "node",
+        "direct",
+        *named(
+            # A node that its own head reaches is counted within that head's basin.
+            upstream="coalesce(in_basins, 0) + IF(returns, -1, descendants)",
+            in_cycle=flag("returns"),
+            origin="least(nearest, farther).origin",
+            distance="int(least(nearest, farther).distance)",
+        ),
+    )
 
 
-def _summarize_across_hubs(paths: DataFrame, hubs: list[int]) -> DataFrame:
-    """Like `_summarize`, for paths that stop at hubs.
+def basins_and_paths(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes, and the shortest `distance` from each head, as `source`, to each `node` behind it.
 
-    A source reaches a node across hubs exactly if one of the hubs that it `feeds` directly is among
-    those that the node lies `behind`.
+    A node has its `head`, and from within its basin its `descendants` and `nearest` origin.
     """
-    paths = materialize(paths)
-    hub_list = f"array({', '.join(f'{hub}L' for hub in hubs)})"
-
-    def bit(hub: str) -> str:
-        return f"shiftleft(1L, int(array_position({hub_list}, {hub})) - 1)"
-
-    into_hubs = paths.where(F.col("node").isin(hubs))
-    feeders = into_hubs.groupBy("source").agg(*named(feeds=f"bit_or({bit('node')})"))
-    # There is one row per hub.
-    before_hubs = F.broadcast(_before_each_hub(into_hubs, hubs))
-    followers = materialize(
-        paths.join(before_hubs, "source")
-        .groupBy("node")
-        .agg(
-            *named(
-                behind="bit_or(hubs_before)",
-                nearest_across="min(IF(origin IS NULL, NULL,"
-                f" {record(distance='distance + origin_distance', id='origin')}))",
-            )
+    edges = materialize(edges)
+    ends = edges.selectExpr("stack(2, source, node, node, NULL) AS (node, next)")
+    degrees = materialize(
+        ends.groupBy("node").agg(
+            *named(direct="count_if(next IS NULL)", next="IF(count(next) = 1, max(next), NULL)")
         )
     )
-    counts = _count_feeders(followers.select("behind").distinct(), feeders, len(hubs))
-    followers = lookup(followers, counts, "behind", ["across"])
-
-    paths = lookup(lookup(paths, feeders, "source", ["feeds"]), followers, "node", ["behind"])
-    crosses = "coalesce(feeds & behind, 0) != 0"
-    summary = _summarize(paths, counted=f"NOT {crosses}")
-    summary = lookup(summary, followers, "node", ["behind", "across", "nearest_across"])
-    return lookup(summary, feeders, {"node": "source"}, ["feeds"]).selectExpr(
-        "node",
-        "reached_by + coalesce(across, 0) AS reached_by",
-        f"in_cycle OR {crosses} AS in_cycle",
-        "least(nearest, nearest_across) AS nearest",
+    basins = roll_up(degrees.selectExpr("node AS id", "next AS parent", "0L AS value"))
+    nodes = materialize(
+        attach(degrees, basins, {"node": "id"}, ["anchor AS head", "descendants"], "inner")
     )
+    flows = _flow_to_heads(nodes, edges)
+    origins = flows.where("source IS NULL").selectExpr("node", "best AS nearest")
+    nodes = attach(nodes, origins, "node", ["nearest"])
 
+    steps = flows.where("source IS NOT NULL").selectExpr("source", "node", "best.distance")
+    forks = steps.select("source").distinct()
+    between_heads = _shortest_paths(matched(steps, forks, {"node": "source"}))
+    paths = stack([steps, _extended(between_heads, steps)])
+    return nodes, paths.groupBy("source", "node").agg(*named(distance="min(distance)"))
 
-def _before_each_hub(into_hubs: DataFrame, hubs: list[int]) -> DataFrame:
-    """Per hub as `source`: the hubs that reach it, itself included, and its nearest origin.
 
-    This graph has at most `MAX_HUBS` nodes, so it is solved in memory.
+def _flow_to_heads(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per `node`, the `best` distance from each head that leads straight into its basin, and, with
+    a null `source`, from the origins in that basin.
+
+    Each node points down its basin, twice as far after every pass, and hands on what it knows.
+    """
+    unknown = "bigint(NULL)"
+    start = stack([
+        nodes.where("node != head").selectExpr("node", "next AS jump", "1L AS length"),
+        nodes.where("direct = 0").selectExpr(
+            "node", f"{unknown} AS source", f"{record(distance='0L', origin='node')} AS best"
+        ),
+        matched(edges, nodes.where("node = head"), {"source": "node"}).selectExpr(
+            "node", "source", f"{record(distance='1L', origin=unknown)} AS best"
+        ),
+    ])
+
+    def hand_on(state: DataFrame, _: int) -> DataFrame:
+        pointers, onward = state.where("jump IS NOT NULL"), ["jump AS target", "length AS step"]
+        moved = lookup(state, pointers, {"coalesce(jump, node)": "node"}, onward, "inner")
+        further = record(distance="best.distance + step", origin="best.origin")
+        known = stack([
+            state.where("jump IS NULL"),
+            moved.where("jump IS NULL").select("source", *named(node="target", best=further)),
+        ])
+        longer = named(jump="target", length="length + step")
+        return stack([
+            known.groupBy("node", "source").agg(*named(best="min(best)")),
+            moved.where("jump IS NOT NULL").select("node", *longer),
+        ])
+
+    return iterate(materialize(start), hand_on, go_on="jump IS NOT NULL")
+
+
+def _shortest_paths(steps: DataFrame) -> DataFrame:
+    """Extends single steps to the shortest path between any two nodes, a node and itself included.
+
+    A shortest path of more steps than all those known is one with the most followed by another.
     """
-    links = (
-        into_hubs.where(F.col("source").isin(hubs)).select("source", "node", "distance").collect()
-    )
-    nearest = {
-        row.node: tuple(row.nearest) for row in _summarize(into_hubs).collect() if row.nearest
-    }
-    before = {hub: 1 << place for place, hub in enumerate(hubs)}
-    for _ in hubs:
-        for source, hub, distance in links:
-            before[hub] |= before[source]
-            if source in nearest:
-                via_source = (nearest[source][0] + distance, nearest[source][1])
-                nearest[hub] = min(nearest.get(hub, via_source), via_source)
-    columns = ("source", "hubs_before", "origin_distance", "origin")
-    return small_frame(
-        into_hubs.sparkSession,
-        [dict(zip(columns, (hub, before[hub], *nearest.get(hub, ())))) for hub in hubs],
-        "source bigint, hubs_before bigint, origin_distance int, origin bigint",
-    )
 
+    def double(known: DataFrame, passes: int) -> DataFrame:
+        longer = _extended(known.where(f"hops = {1 << passes}"), known, ("distance", "hops"))
+        return (
+            stack([known, longer])
+            .groupBy("source", "node")
+            .agg(*named(best="min(struct(distance, hops))"))
+            .selectExpr("source", "node", "best.*", f"best.hops = {2 << passes} AS is_longest")
+        )
 
-def _count_feeders(hub_sets: DataFrame, feeders: DataFrame, hub_count: int) -> DataFrame:
-    """Per set of hubs `behind`, the sources that feed any of them, each counted at the first."""
+    return iterate(materialize(steps.selectExpr("*", "1L AS hops")), double, go_on="is_longest")
 
-    def per_hub(rows: DataFrame, hub_set: str) -> DataFrame:
-        bits = f"transform(sequence(0, {hub_count - 1}), place -> shiftleft(1L, place))"
-        return rows.selectExpr("*", f"explode({bits}) AS hub").where(f"{hub_set} & hub != 0")
 
-    groups = per_hub(feeders.groupBy("feeds").count(), "feeds")
-    return (
-        lookup(per_hub(hub_sets, "behind"), groups, "hub", ["feeds", "count"], "inner")
-        .where("feeds & behind & (hub - 1) = 0")
-        .groupBy("behind")
-        .agg(*named(across="sum(count)"))
+def _extended(paths: DataFrame, onward: DataFrame, sums: tuple = ("distance",)) -> DataFrame:
+    rest = [f"struct(node, {', '.join(sums)}) AS rest"]
+    return lookup(paths, onward, {"node": "source"}, rest, "inner").selectExpr(
+        "source", "rest.node", *(f"{name} + rest.{name} AS {name}" for name in sums)
     )

@@ -16,7 +16,8 @@ def roll_up(nodes: DataFrame) -> DataFrame:
 
     `nodes` has a unique `id`, a `parent` that is null or another row's id, and a whole-number
     `value`. The result adds `root` and `depth`, both null if the chain of parents never ends;
-    `in_cycle`; the number of `descendants`; and `subtree_value`, which includes the node's own.
+    `in_cycle`; the number of `descendants`; `subtree_value`, which includes the node's own; and
+    `anchor`, the root or else the least id of the cycle in which the chain ends.
     """
     nodes = materialize(nodes)
     climbing = nodes.where("parent IS NOT NULL").selectExpr(
@@ -37,6 +38,7 @@ def roll_up(nodes: DataFrame) -> DataFrame:
         "id", "value", "id AS root", "0 AS depth", "false AS in_cycle",
         "coalesce(members, 0) AS descendants",
         "value + coalesce(members_value, 0) AS subtree_value",
+        "id AS anchor",
     )
     cycle_nodes = (
         climbing.where("cycle IS NOT NULL").selectExpr("ancestor AS id", "cycle").distinct()
@@ -49,6 +51,7 @@ def roll_up(nodes: DataFrame) -> DataFrame:
         "members IS NOT NULL AS in_cycle",
         "coalesce(members, size) - 1 AS descendants",
         "coalesce(members_value, amount) AS subtree_value",
+        f"{anchor} AS anchor",
     )
     return roots.unionByName(others)
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from effortbook.operators.components import connected_components
-from effortbook.operators.reachability import upstream_summary
+from effortbook.operators.reachability import basins_and_paths, upstream_summary
 from effortbook.operators.trees import roll_up
 from tests.comparison import rows_of
 
@@ -51,7 +51,9 @@ def test_roll_up_of_trees_deep_chains_and_cycles(spark):
         root = next((member for member in chain if parents[member] is None), None)
         below = [other for other in parents if other != node and node in ancestors[other]]
         total = values[node] + sum(values[other] for other in below)
-        return node, values[node], root, chain.get(root), node in ancestors[node], len(below), total
+        anchor = min((member for member in chain if member in ancestors[member]), default=root)
+        place = root, chain.get(root), node in ancestors[node]
+        return node, values[node], *place, len(below), total, anchor
 
     nodes = frame(
         spark, [(node, parents[node], values[node]) for node in parents], "id", "parent", "value"
@@ -59,13 +61,12 @@ def test_roll_up_of_trees_deep_chains_and_cycles(spark):
     assert rows_of(roll_up(nodes)) == [expected(node) for node in sorted(parents)]
 
 
-@pytest.mark.parametrize(
-    "hub_degree", [1, 4, 1000], ids=["more hubs than bits", "some hubs", "no hubs"]
-)
-def test_upstream_summary(spark, hub_degree):
+@pytest.mark.parametrize("random_edges", [90, 150, 400])
+def test_upstream_summary(spark, random_edges):
     random = Random(13)
-    edges = {tuple(random.sample(range(110), 2)) for _ in range(150)}
+    edges = {tuple(random.sample(range(110), 2)) for _ in range(random_edges)}
     edges |= {*pairwise(range(200, 220)), (219, 5), (300, 301), (301, 300), (301, 302)}
+    edges |= {*pairwise([*range(400, 423), 411]), (7, 405), (7, 415), (500, 420)}
     before = neighbours((node, source) for source, node in edges)
 
     def expected(node):
@@ -77,7 +78,7 @@ def test_upstream_summary(spark, hub_degree):
         others = len(upstream.keys() - {node})
         return node, len(before[node]), others, node in upstream, origin, distance
 
-    summary = upstream_summary(frame(spark, edges, "source", "node"), hub_degree)
+    summary = upstream_summary(frame(spark, edges, "source", "node"))
     assert rows_of(summary) == [expected(node) for node in sorted(before)]
 
 
@@ -90,6 +91,20 @@ def test_a_hub_does_not_pair_its_two_sides(spark):
     assert rows_of(summary) == [(100_000, 2, 1, 1), (100_001, 2, 2, 100_000)]
 
 
+CHAIN = list(pairwise(range(1000)))
+HOURGLASS = [
+    edge
+    for leaf in range(100, 1700)
+    for edge in pairwise([-leaf, -1 - leaf % 40, 0, 1 + leaf % 40, leaf])
+]
+
+
+@pytest.mark.parametrize("edges", [CHAIN, HOURGLASS], ids=["chain", "hourglass"])
+def test_paths_do_not_outnumber_the_edges(spark, edges):
+    _, paths = basins_and_paths(frame(spark, set(edges), "source", "node"))
+    assert paths.count() <= len(set(edges))
+
+
 def test_connected_components_across_tasks_and_chunks(spark, configure):
     configure({
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

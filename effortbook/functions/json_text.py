@@ -24,7 +24,8 @@ _KEEPS_ITS_SPELLING = r'["tfn]|[0-9]{1,7}(?:\.[0-9])?\s*[,}]'
 
 _END_KEY = "end of document"
 
-# Parts nested up to this depth are cut out by one match. Deeper ones are found token by token.
+# Parts nested up to this depth are cut out by one match. Deeper ones are found token by token,
+# which gives the same parts in a few times the work.
 _MATCHED_DEPTH = 12
 
 
@@ -89,7 +90,7 @@ def elements(json: str) -> str:
 
 def leaves(json: str) -> str:
     """The elements of an array, with each nested array replaced by its own elements."""
-    flattened = let(json, lambda value: f"array_remove({_parts_by_token(value, ',:[]')}, '')")
+    flattened = let(json, lambda value: _parts_by_token(value, "{", "}"))
     return let(
         elements(json),
         lambda items: f"IF(array_size({keep(items, is_array)}) > 0, {flattened}, {items})",
@@ -163,20 +164,33 @@ def _parts(container: str) -> str:
     )
 
 
-def _parts_by_token(container: str, separators: str = ",:") -> str:
-    """Like `_parts` at any depth, by counting the brackets that are open at each separator."""
+def _parts_by_token(container: str, opening: str = "[{", closing: str = "]}") -> str:
+    """Like `_parts` at any depth. Brackets other than the given ones only separate parts.
+
+    Values begin and end at numbered events. If the k-th beginning is event 2k, as many values have
+    ended as had begun, so it is that of a part; likewise if the k-th end is event 2k + 1. That
+    needs no running count, so the work is linear.
+    """
     inside = f"substr({container}, 2, length({container}) - 2)"
-    token = rf'(?s){_STRING}|[^"\[\]{{}},:]++|.'
-    closed = f"array_append(_cut.parts, btrim(_cut.part, {_WHITE_SPACE}))"
-    start = record(parts="CAST(array() AS array<string>)", part="''", depth="0")
-    begin_part = record(parts=closed, part="''", depth="0")
-    extend_part = record(
-        parts="_cut.parts",
-        part="concat(_cut.part, _token)",
-        depth="_cut.depth + int(_token IN ('[', '{')) - int(_token IN (']', '}'))",
-    )
-    return (
-        f"aggregate(regexp_extract_all({inside}, {literal(token)}, 0), {start}, (_cut, _token) ->"
-        f" IF(_cut.depth = 0 AND {one_of('_token', separators)}, {begin_part}, {extend_part}),"
-        f" _cut -> {closed})"
-    )
+    token = rf"(?s){_STRING}|[\w.+-]++|\s++|."
+    is_scalar = literal(r'\A["\w-]')
+
+    def events(text: str, at: str) -> str:
+        return f"""
+            CASE WHEN {one_of(text, opening)} THEN array({at} + 1)
+                 WHEN {one_of(text, closing)} THEN array(-{at} - 1)
+                 WHEN {text} RLIKE {is_scalar} THEN array({at} + 1, -{at} - 1) ELSE array() END"""
+
+    def cut(tokens: str) -> str:
+        def outermost(numbered: str, sign: str, lag: int) -> str:
+            of_kind = keep(numbered, lambda event: f"{event}.token {sign} 0")
+            return keep(of_kind, lambda event, k: f"{event}.number = 2 * {k} + {lag}") + ".token"
+
+        def parts(numbered: str) -> str:
+            text = f"(_first, _last) -> array_join(slice({tokens}, _first, 1 - _last - _first), '')"
+            return f"zip_with({outermost(numbered, '>', 0)}, {outermost(numbered, '<', 1)}, {text})"
+
+        in_order = f"flatten({each(tokens, events)})"
+        return let(each(in_order, lambda at, number: record(token=at, number=number)), parts)
+
+    return let(f"regexp_extract_all({inside}, {literal(token)}, 0)", cut)

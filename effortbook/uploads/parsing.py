@@ -1,7 +1,7 @@
 """Parsing uploaded files into sheets of text.
 
 The files arrive as values in a table, each with a header and delimiter of its own, so Spark's file
-readers do not apply. Each is parsed within its row, in the JVM and without a shuffle.
+readers do not apply. Each is parsed within its row, without a shuffle.
 
 A parsed sheet is one row of `upload_id`, `sheet_number`, `table_suffix`, `columns`, `json_columns`
 (whether each column holds nested values), `records` (arrays of cells) and `rejection` (the reason
@@ -15,6 +15,7 @@ from effortbook.functions.sql import (
     computed_once, each, flag, last_per_key, let, literal, named, one_of, record,
 )
 from effortbook.functions.text import column_name, snake_case
+from effortbook.uploads.json_files import cut_into_records
 
 FILE_TYPE = "IF(contains(file_name, '.'), lower(substring_index(file_name, '.', -1)), 'unknown')"
 
@@ -75,8 +76,7 @@ def parse_csv_uploads(uploads: DataFrame) -> DataFrame:
 
 def parse_json_uploads(uploads: DataFrame) -> DataFrame:
     """The one sheet of each JSON file, which must be an object or an array of objects."""
-    document = json_text.well_formed("get(sheets, 0).content")
-    objects = each(f"coalesce({json_text.elements('document')}, array(document))", _json_cells)
+    objects = each("file.objects", _json_cells)
     columns = "array_distinct(flatten(transform(objects, object -> map_keys(object))))"
     rejection = """
         CASE WHEN is_malformed THEN 'malformed JSON'
@@ -90,8 +90,8 @@ def parse_json_uploads(uploads: DataFrame) -> DataFrame:
 
     return (
         uploads.where(f"{FILE_TYPE} = 'json'")
-        .select("upload_id", *named(document=computed_once(document)))
-        .select("*", *named(is_malformed="document IS NULL", objects=computed_once(objects)))
+        .select("upload_id", cut_into_records("get(sheets, 0).content").alias("file"))
+        .select("upload_id", "file.is_malformed", *named(objects=computed_once(objects)))
         .select("*", *named(columns=computed_once(columns)))
         .select(
             "upload_id",
@@ -152,11 +152,11 @@ def _csv_cell(field: str) -> str:
     return _null_if_among(_unquoted(field), ["", NOT_A_NUMBER])
 
 
-def _json_cells(json: str) -> str:
-    """A map from an object's cleaned keys to its values; null for any other value."""
+def _json_cells(members: str) -> str:
+    """A map from an object's cleaned keys to its values."""
     cleaned = each(
-        json_text.members(json),
-        lambda pair: record(key=column_name(f"{pair}.key"), value=f"{pair}.value"),
+        members,
+        lambda at: record(key=column_name(json_text.as_text(f"{at}.key")), value=f"{at}.value"),
     )
     return f"map_from_entries({last_per_key(cleaned, 'key')})"
 

@@ -14,6 +14,7 @@ from effortbook.functions.sql import literal
 from effortbook.functions.text import column_name
 from effortbook.staging.custom_fields import story_points
 from effortbook.staging.rich_text import node_texts
+from tests.comparison import rows_of
 from tests.odd_deliveries import instant
 
 
@@ -137,3 +138,10 @@ def test_headers_become_column_names(spark):
 def test_any_text_can_be_a_literal(spark):
     text = "it's \\' ${env:HOME} \n`\""
     assert evaluate(spark, literal(text), [0]) == [text]
+
+
+def test_a_long_array_with_a_deep_element_is_cut_in_linear_time(spark):
+    deep = "[" * 40 + '"]" , -1.50' + "]" * 40
+    text = f"concat('[', repeat('{{}}, 2,', 20000), '{deep} ]')"
+    parts = spark.range(1).selectExpr(f"explode(array({json_text.elements(text)})) AS parts")
+    assert rows_of(parts, "size(parts)", "slice(parts, -3, 3)") == [(40_001, ["{}", "2", deep])]

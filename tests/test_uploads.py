@@ -140,3 +140,11 @@ def test_versions_are_published_rolled_back_and_never_doubled(spark, store):
     assert rows_of(archive.catalog(), "version", "records", "rejected_sheets") == [(4, 0, 1)]
     with pytest.raises(LookupError):
         archive.read("unknown")
+
+
+def test_one_deep_value_does_not_stall_a_long_json_file(spark):
+    deep = "[" * 13 + "1.50" + "]" * 13
+    content = "[" + '{"a": 1},' * 16_000 + f'{{"a": {deep}}}]'
+    file = {"upload_id": 1, "file_name": "long.json", "sheets": [{"content": content}]}
+    sheets = parse_uploads(deliveries(spark, "uploads", [file]))
+    assert rows_of(sheets, "size(records)", "element_at(records, -1)") == [(16_001, [deep])]

@@ -25,9 +25,6 @@ from effortbook.storage.scratch import materialize
 DECAYS = (0.7, 0.8, 0.9)
 DEFAULT_DECAY = 0.8
 
-# From how many earlier months forecasts are replayed to choose among the candidates.
-REPLAYS = 6
-
 # Both take `past`, the months' paces in ascending order with weights that add up to 1.
 _WEIGHTED_MEAN = "aggregate(past, 0D, (mean, month) -> mean + month.weight * month.pace)"
 _WEIGHTED_MEDIAN = """
@@ -98,7 +95,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 def _best_decay(series: DataFrame, timeline: Timeline) -> float:
     """The candidate whose forecasts of known months were closest."""
-    origins = range(1, timeline.known - timeline.horizon + 1)[-REPLAYS:]
+    origins = range(1, timeline.known - timeline.horizon + 1)
     if not origins:
         return DEFAULT_DECAY
     best = (

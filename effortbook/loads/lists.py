@@ -1,23 +1,27 @@
 """Loading the hand-kept lists, whose items are JSON objects with fields that come and go."""
 
-import re
-from hashlib import sha256
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.functions import json_text
 from effortbook.functions.sql import computed_once, each, keep, last_per_key, named, record
-from effortbook.operators.frames import stack
+from effortbook.operators.frames import small_frame, stack
 from effortbook.operators.latest import latest
 from effortbook.staging.lists import plain_value
 from effortbook.storage.merging import upsert
-from effortbook.storage.scratch import materialize
+from effortbook.storage.scratch import Scratch, materialize
 from effortbook.storage.tables import Store, Table
 from effortbook.threads import map_concurrently
 
 INTERNAL_PREFIX = "__"
 
+# Each list becomes a table and each key a column. More than these are a fault in the delivery.
+MAX_LISTS, MAX_COLUMNS = 1_000, 10_000
+
+# The table of a list. A name unfit for a folder, or taken by the table of all items, is hashed.
+_IS_FIT = r"list_name RLIKE '\\A[a-z0-9_]{1,64}\\z' AND list_name != 'items'"
+_TABLE_NAME = f"concat('raw_list_', IF({_IS_FIT}, list_name, sha2(list_name, 256)))"
+
 
 def load_lists(store: Store, items: DataFrame) -> DataFrame:
     """Merges current items into one raw table per list, and returns those tables together.
@@ -25,23 +29,26 @@ def load_lists(store: Store, items: DataFrame) -> DataFrame:
     An item holds its plain values in the array `fields`. That is null if the item cannot be parsed,
     and such items are listed in the table `unparsed_list_items`.
     """
-    parsed = materialize(_with_plain_values(items))
-    store.save("unparsed_list_items", parsed.where("fields IS NULL").drop("fields"))
+    plain = _with_plain_values(items)
+    with Scratch(store.spark) as scratch:
+        listed = plain.withColumn("list_table", F.expr(_TABLE_NAME))
+        parsed = scratch.materialize(listed, partition_by="list_table")
+        unparsed = parsed.where("fields IS NULL").drop("fields", "list_table")
+        store.save("unparsed_list_items", unparsed)
 
-    def merge_list(name: str) -> DataFrame:
-        table = list_table(store, name)
-        upsert(table, parsed.where(F.col("list_name") == name), ["item_id"])
-        return table.read()
+        def merge_list(name: str) -> DataFrame:
+            own = parsed.where(F.col("list_table") == name).drop("list_table")
+            upsert(store.table(name), own, ["item_id"])
+            return store.table(name).read()
 
-    names = [name for [name] in parsed.select("list_name").distinct().collect()]
-    return stack(map_concurrently(store.spark, merge_list, names) or [parsed])
+        names = _names(parsed.select("list_table"), MAX_LISTS, "lists")
+        return stack(map_concurrently(store.spark, merge_list, names) or [plain])
 
 
 def list_table(store: Store, list_name: str) -> Table:
-    """The raw table of a list. A name that would not do for a folder is replaced by its digest."""
-    if not re.fullmatch(r"[a-z0-9_]{1,64}", list_name):
-        list_name = sha256(list_name.encode()).hexdigest()
-    return store.table(f"raw_list_{list_name}")
+    """The raw table of a list."""
+    one_list = small_frame(store.spark, [{"list_name": list_name}], "list_name string")
+    return store.table(one_list.selectExpr(_TABLE_NAME).first()[0])
 
 
 def wide_items(deliveries: DataFrame) -> DataFrame:
@@ -56,11 +63,19 @@ def wide_items(deliveries: DataFrame) -> DataFrame:
     items = materialize(
         readable.select("item_id", *named(cells=f"map_from_entries({last_per_key(cells, 'key')})"))
     )
-    keys = items.selectExpr("explode(map_keys(cells)) AS key").where("key != 'item_id'").distinct()
-    columns = [F.col("cells")[key].alias(key) for [key] in sorted(keys.collect())]
+    keys = items.selectExpr("explode(map_keys(cells)) AS key").where("key != 'item_id'")
+    columns = [F.col("cells")[key].alias(key) for key in _names(keys, MAX_COLUMNS, "keys")]
     return items.select("item_id", *columns)
 
 
+def _names(column: DataFrame, most: int, what: str) -> list[str]:
+    """The different values of a column in order. Too many are an error, and never left out."""
+    names = sorted(name for [name] in column.distinct().take(most + 1))
+    if len(names) > most:
+        raise ValueError(f"The list items have over {most} different {what}.")
+    return names
+
+
 def _public(members: str) -> str:
     return keep(members, lambda field: f"NOT startswith({field}.key, '{INTERNAL_PREFIX}')")
 

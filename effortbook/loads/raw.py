@@ -13,11 +13,11 @@ from effortbook.functions.dates import midnight
 from effortbook.operators.frames import small_frame, stack
 from effortbook.operators.latest import first_rows
 from effortbook.settings import HISTORY_START
-from effortbook.sources.deliveries import LARGE_TABLES, RECORD_IDS, current
+from effortbook.sources.deliveries import LARGE_TABLES, RECORD_IDS, Feed, current
 from effortbook.sources.flatten import CREATED_MONTH
 from effortbook.sources.schemas import SCHEMAS
 from effortbook.storage.merging import upsert
-from effortbook.storage.scratch import materialize
+from effortbook.storage.scratch import Scratch, materialize
 from effortbook.storage.tables import Store, Table
 
 # How many days back a daily load looks for changed records.
@@ -65,6 +65,24 @@ def merge_recent_worklogs(
     upsert(table, batch, ["worklog_id"])
 
 
+def merge_pending(store: Store, feed: Feed, name: str, today: date, lookback_days: int) -> None:
+    """The daily load of 'issues' or 'worklogs', from the batches that it has not read before.
+
+    Issues go both to their table by key and to the raw table that the models are built from.
+    """
+    table, progress = raw_table(store, name), f"batches_within_{lookback_days}_days"
+    read_before = table.properties().get(progress, [])
+    if (arrival := feed.pending(name, read_before)) is None:
+        return
+    with Scratch(store.spark) as scratch:
+        recent = scratch.materialize(_updated_within(arrival.rows, today, lookback_days))
+        if name == "issues":
+            by_key = issues_by_key_table(store)
+            upsert(by_key, issues_per_key(recent), ["issue_key"], newer_by="loaded_at")
+        batches = {progress: sorted(read_before + arrival.batches)}
+        upsert(table, current(name, recent), [RECORD_IDS[name]], newer_by="loaded_at", **batches)
+
+
 def merge_actions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """A raw table after a merge, with each row's `action`: 'inserted', 'replaced' or 'kept'."""
     earlier_loads = before.selectExpr(key, "loaded_at AS loaded_before")

@@ -11,6 +11,7 @@ from effortbook.functions.dates import midnight
 from effortbook.operators.latest import first_rows, latest
 from effortbook.sources.flatten import flatten
 from effortbook.sources.schemas import SCHEMAS
+from effortbook.storage.folders import Folder
 from effortbook.storage.formats import PARQUET
 
 # The tables whose records come again when they change, with the column that identifies a record.
@@ -25,6 +26,10 @@ RECORD_IDS = {
 LARGE_TABLES = ("issues", "worklogs")
 
 
+class NeedsDeliveries(LookupError):
+    """A result needs deliveries that the folder, such as that of a warehouse, does not hold."""
+
+
 class Arrival(NamedTuple):
     """Flat deliveries, and the names of the batches that brought them."""
 
@@ -50,7 +55,7 @@ class DeliveryFolder:
 
     def payloads(self, name: str) -> DataFrame:
         """A table as it was delivered."""
-        rows = PARQUET.reader(self.spark, SCHEMAS[name]).load(f"{self.path}/{name}.parquet")
+        rows = PARQUET.reader(self.spark, SCHEMAS[name]).load(self._path_of(name))
         if name in RECORD_IDS and self.loaded_from:
             rows = rows.where(f"loaded_at >= {midnight(self.loaded_from)}")
         if name in RECORD_IDS and self.loaded_before:
@@ -65,9 +70,18 @@ class DeliveryFolder:
         """A table's current records."""
         return current(name, self.read(name))
 
-    def pending(self, name: str, loaded_batches: Collection[str]) -> Arrival:
-        """The whole window. It has no batches; a merge skips the deliveries it already holds."""
-        return Arrival(self.read(name), [])
+    def pending(self, name: str, loaded_batches: Collection[str]) -> Arrival | None:
+        """The whole window as one batch, named after its files, unless that has been loaded."""
+        files = self.spark.read.load(self._path_of(name), "binaryFile", recursiveFileLookup=True)
+        [digest] = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+        window = f" {self.loaded_from}..{self.loaded_before}" if name in RECORD_IDS else ""
+        batch = f"files {digest}{window}"
+        return None if batch in loaded_batches else Arrival(self.read(name), [batch])
+
+    def _path_of(self, name: str) -> str:
+        if not Folder(self.spark, self.path).contains(f"{name}.parquet"):
+            raise NeedsDeliveries(f"This needs the deliveries of {name}, which {self.path} lacks.")
+        return f"{self.path}/{name}.parquet"
 
 
 def current(name: str, deliveries: DataFrame) -> DataFrame:

@@ -42,14 +42,19 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Adds a small file that readers see either whole or not at all."""
-        draft, final = self._child(f".draft-{uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Gives an entry a name that no other has."""
+        target = self._child(new_name)
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
 
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")

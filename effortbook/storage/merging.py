@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from effortbook.functions.sql import identifier
 from effortbook.operators.frames import stack
@@ -42,29 +43,47 @@ def upsert(
     if not (version.partition_by or newer_by):
         table.replace(_merged(table.read(), batch, batch, keys, on_schema_change), **properties)
         return
-    stored = table.read().selectExpr(
-        *keys,
-        f"{_partition_marker(version.partition_by)} AS _leaves",
-        f"{newer_by or 'NULL'} AS _stored_order",
-    )
-    # A left join cannot broadcast its left side. The semi join can, so for a small batch the
-    # stored keys are only scanned and not shuffled.
-    changes = batch.join(stored.join(batch, list(keys), "left_semi"), list(keys), "left")
-    if newer_by:
-        changes = changes.where(f"_leaves IS NULL OR {newer_by} > _stored_order")
-    changes = changes.selectExpr(*map(identifier, batch.columns), "_leaves", "true AS _arrives")
-    _apply(table, changes, keys, on_schema_change, properties)
+    with Scratch(table.spark) as scratch:
+        batch, span = scratch.materialize_observing(
+            batch, least=f"min({keys[0]})", greatest=f"max({keys[0]})"
+        )
+        # Files whose statistics lie outside the batch's range of keys are not read.
+        in_range = F.col(keys[0]).between(span["least"], span["greatest"])
+        stored = table.read().where(in_range).selectExpr(
+            *keys,
+            f"{_partition_marker(version.partition_by)} AS _leaves",
+            f"{newer_by or 'NULL'} AS _stored_order",
+        )
+        # A left join cannot broadcast its left side. The semi join can, so for a small batch the
+        # stored keys are only scanned and not shuffled.
+        changes = batch.join(stored.join(batch, list(keys), "left_semi"), list(keys), "left")
+        if newer_by:
+            changes = changes.where(f"_leaves IS NULL OR {newer_by} > _stored_order")
+        changes = changes.selectExpr(*map(identifier, batch.columns), "_leaves", "true AS _arrives")
+        _apply(table, changes, keys, on_schema_change, properties)
 
 
-def synchronize(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
-    """Upserts the rows of `source` that differ from the stored ones, and deletes those it lacks."""
+def synchronize(
+    table: Table,
+    source: DataFrame,
+    keys: Sequence[str],
+    within: DataFrame | None = None,
+    **properties,
+) -> None:
+    """Upserts the rows of `source` that differ from the stored ones, and deletes those it lacks.
+
+    With `within`, `source` speaks only for the keys listed there, and other rows stay as they are.
+    """
     version = table.version()
     if not version.number or table.read().dtypes != source.dtypes:
-        table.replace(source)
+        if within is not None:
+            raise ValueError(f"{table.path} has other columns than the rows to merge; rebuild it.")
+        table.replace(source, **properties)
         return
     columns = list(map(identifier, source.columns))
     row = f"struct({', '.join(columns)})"
-    stored = table.read().selectExpr(
+    stored = table.read() if within is None else table.read().join(within, list(keys), "left_semi")
+    stored = stored.selectExpr(
         *keys, f"{_partition_marker(version.partition_by)} AS _leaves", f"{row} AS _stored_row"
     )
     changes = (
@@ -73,7 +92,7 @@ def synchronize(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
         .where(f"_arrives IS NULL OR NOT {row} <=> _stored_row")
         .selectExpr(*columns, "_leaves", "_arrives")
     )
-    _apply(table, changes, keys, SchemaChange.SYNC, {})
+    _apply(table, changes, keys, SchemaChange.SYNC, properties)
 
 
 def _partition_marker(partition_by: str | None) -> str:
@@ -88,16 +107,14 @@ def _apply(
     version = table.version()
     columns = set(changes.columns) - {"_leaves", "_arrives"}
     drops_columns = mode is SchemaChange.SYNC and not columns >= set(version.columns)
-    changes_definition = (
-        drops_columns
-        or not columns <= set(version.columns)
-        or version.properties | properties != version.properties
-    )
+    changes_columns = drops_columns or not columns <= set(version.columns)
     with Scratch(table.spark) as scratch:
         changes, found = scratch.materialize_observing(
             changes, count="count(*)", losing="collect_set(_leaves)"
         )
-        if not (found["count"] or changes_definition):
+        if not (found["count"] or changes_columns):
+            if version.properties | properties != version.properties:
+                table.record(**properties)
             return
         arrivals = changes.where("_arrives").drop("_leaves", "_arrives")
         losing = {marker["value"] for marker in found["losing"]}

@@ -48,6 +48,15 @@ class Version:
         return [column["name"] for column in self.schema.get("fields", [])]
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Folders that have been written but that no version names yet."""
+
+    schema: dict
+    partition_by: str | None
+    folders: tuple[str, ...] = ()
+
+
 class Table:
     """A table in a folder, optionally partitioned by one column.
 
@@ -68,9 +77,9 @@ class Table:
         self._format = file_format
         self._versions = Folder(spark, f"{self.path}/_versions")
 
-    def version(self) -> Version:
-        """The current state."""
-        number = self._latest_number()
+    def version(self, number: int | None = None) -> Version:
+        """The current state, or an earlier one by its number."""
+        number = number or self._latest_number()
         if not number:
             return Version()
         return Version(**json.loads(self._versions.read_text(_version_file(number))))
@@ -83,32 +92,47 @@ class Table:
         """What the writes so far have recorded."""
         return self.version().properties
 
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The rows as they are now, of all partitions or some. Later writes do not affect them."""
-        version = self.version()
-        if not version.number:
+    def read(self, partitions: Partitions | None = None, version: int | None = None) -> DataFrame:
+        """The rows of all partitions or some, now or in a `version`. Later writes do not show."""
+        state = self.version(version)
+        if not state.number:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in version.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        reader = self._format.reader(self.spark, schema)
-        if not (version.partition_by and paths):
-            return reader.load(paths)
-        rows = reader.option("basePath", self.path).load(paths)
-        return rows.selectExpr(*map(identifier, schema.names))
-
-    def replace(self, rows: DataFrame, **properties) -> None:
+        if partitions is None:
+            return self._read(state, state.folders)
+        return self._read(state, [at for at in state.folders if _partition_of(at) in partitions])
+
+    def can_read(self, version: int | None) -> bool:
+        """Whether a version exists and none of its files has been cleared away."""
+        if not (version and self._has_version(version)):
+            return False
+        superseded = set(self.version(version).folders) - set(self.version().folders)
+        return all(map(Folder(self.spark, self.path).contains, superseded))
+
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that only `version` has, and of those that were added since."""
+        old, new = self.version(version), self.version()
+        gone, added = set(old.folders) - set(new.folders), set(new.folders) - set(old.folders)
+        return self._read(old, sorted(gone)), self._read(new, sorted(added))
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Writes `rows` without adding them to the table. Drafts may be written side by side."""
+        return self._draft(rows, self._partition_by or self.version().partition_by)
+
+    def replace(self, rows: DataFrame | Draft, **properties) -> None:
         """Makes `rows` the table's whole content."""
         self._write(rows, self.version(), [], properties)
 
-    def append(self, rows: DataFrame, **properties) -> None:
+    def append(self, rows: DataFrame | Draft, **properties) -> None:
         """Adds `rows`, creating the table if it is missing."""
         version = self.version()
         self._write(rows, version, version.folders, properties)
 
+    def record(self, **properties) -> None:
+        """Changes only the properties of an existing table."""
+        version = self.version()
+        nothing = Draft(version.schema, version.partition_by)
+        self._write(nothing, version, version.folders, properties)
+
     def replace_partitions(self, rows: DataFrame, partitions: Partitions, **properties) -> None:
         """Puts `rows` in place of the given partitions. The files of all others stay."""
         version = self.version()
@@ -146,23 +170,35 @@ class Table:
         names = Folder(self.spark, f"{self.path}/{write}").names()
         return [f"{write}/{name}" for name in names if "=" in name]
 
-    def _write(self, rows: DataFrame, last: Version, kept: list[str], properties: dict) -> None:
-        partition_by = last.partition_by if kept else self._partition_by or last.partition_by
+    def _read(self, version: Version, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        reader = self._format.reader(self.spark, schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not (version.partition_by and paths):
+            return reader.load(paths)
+        rows = reader.option("basePath", self.path).load(paths)
+        return rows.selectExpr(*map(identifier, schema.names))
+
+    def _draft(self, rows: DataFrame, partition_by: str | None) -> Draft:
         name = f"{_WRITE_PREFIX}{uuid4().hex}"
-        path = f"{self.path}/{name}"
-        if partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            writer = self._format.writer(rows.hint("rebalance", partition_by))
-            writer.partitionBy(partition_by).save(path)
-            written = self._partition_folders(name)
-        else:
-            self._format.writer(rows).save(path)
-            written = [name]
+        if not partition_by:
+            self._format.writer(rows).save(f"{self.path}/{name}")
+            return Draft(rows.schema.jsonValue(), None, (name,))
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        writer = self._format.writer(rows.hint("rebalance", partition_by))
+        writer.partitionBy(partition_by).save(f"{self.path}/{name}")
+        return Draft(rows.schema.jsonValue(), partition_by, tuple(self._partition_folders(name)))
+
+    def _write(
+        self, rows: DataFrame | Draft, last: Version, kept: list[str], properties: dict
+    ) -> None:
+        partition_by = last.partition_by if kept else self._partition_by or last.partition_by
+        draft = rows if isinstance(rows, Draft) else self._draft(rows, partition_by)
         version = Version(
             number=last.number + 1,
-            schema=rows.schema.jsonValue(),
-            partition_by=partition_by,
-            folders=kept + written,
+            schema=draft.schema,
+            partition_by=draft.partition_by,
+            folders=[*kept, *draft.folders],
             properties={**last.properties, **properties},
         )
         self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))

@@ -2,8 +2,8 @@
 
 Spark's streaming aggregates cannot take a row back, so the working state is a table: the entries
 counted on days that are still within the lateness limit. Entries of older days leave it for an
-append-only archive. That is read only if a batch holds an id that may be in it, which takes an
-edit that moves an old worklog to a recent day.
+append-only archive. Only an edit that moves an old worklog to a recent day needs that, and then
+only the block of its id is read.
 """
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,9 @@ TOTALS_TABLE = "daily_effort"
 OPEN_TABLE = "daily_effort_open_entries"
 ARCHIVE_TABLE = "daily_effort_archive"
 
+# The archive's partitions: runs of about a million ids, dealt in turn to at most 4,096 folders.
+_ID_BLOCK = "pmod(shiftright(worklog_id, 20), 4096)"
+
 
 def track_daily_effort(
     deliveries: DataFrame,
@@ -96,8 +99,9 @@ def _counted_before(store: Store, arrivals: DataFrame, least_id: int | None) ->
         return held
     overlap = f"worklog_id BETWEEN {least_id} AND {greatest_archived}"
     strays = unmatched(arrivals.where(overlap), held, "worklog_id")
-    archived = matched(archive.read().where(overlap), strays, "worklog_id")
-    return held.unionByName(_latest_entries(archived))
+    [blocks] = strays.selectExpr(f"collect_set(string({_ID_BLOCK}))").first()
+    archived = matched(archive.read(blocks).where(overlap), strays, "worklog_id")
+    return held.unionByName(_latest_entries(archived).drop("id_block"))
 
 
 def _with_weights(held: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -129,7 +133,8 @@ def _add_to_totals(store: Store, entries: DataFrame, periods: list[str], batch_i
 
 
 def _archive(store: Store, closed: DataFrame, greatest_id: int | None, batch_id: int) -> None:
-    archive = store.table(ARCHIVE_TABLE)
-    if lacks_batch(archive, batch_id):
-        ids = {archive.properties().get("greatest_id"), greatest_id} - {None}
-        archive.append(closed, batch_id=batch_id, greatest_id=max(ids, default=None))
+    archive = store.table(ARCHIVE_TABLE, partition_by="id_block")
+    if greatest_id is not None and lacks_batch(archive, batch_id):
+        greatest_id = max(archive.properties().get("greatest_id", greatest_id), greatest_id)
+        entries = closed.select("*", *named(id_block=_ID_BLOCK))
+        archive.append(entries, batch_id=batch_id, greatest_id=greatest_id)

@@ -1,7 +1,7 @@
 """The command line, with one command per job of the warehouse."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from inspect import signature
@@ -12,16 +12,18 @@ from effortbook.catalog import QUERIES
 from effortbook.core import sheet_facts
 from effortbook.loads import backfill, lists, raw, repairs
 from effortbook.monitoring import health, stuck_runs
-from effortbook.plans import closing, warehouse
+from effortbook.plans import closing, healing, warehouse
 from effortbook.plans.models import Models
-from effortbook.quality import validation
+from effortbook.quality import key_tests, validation
 from effortbook.quality.suite import CheckSuite
 from effortbook.reports import exports, questions
+from effortbook.reports.filters import EVERYTHING, Selection
 from effortbook.session import get_session, local_session
 from effortbook.settings import HISTORY_START
-from effortbook.sources.deliveries import DeliveryFolder, current
+from effortbook.sources.deliveries import DeliveryFolder, NeedsDeliveries, current
 from effortbook.sources.landing import LandingZone
 from effortbook.sources.sheets import read_sheet
+from effortbook.storage.folders import Folder
 from effortbook.storage.tables import Store
 from effortbook.streaming import daily_effort, worklogs
 from effortbook.uploads.archive import UploadArchive
@@ -55,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = local_session(args.local) if args.local else get_session()
     try:
         found_faults = args.run(Store(spark, args.warehouse), args)
-    except questions.RefusedQuestion as refusal:
+    except (questions.RefusedQuestion, NeedsDeliveries, ArgumentTypeError) as refusal:
         parser.error(str(refusal))
     return 1 if found_faults else 0
 
@@ -76,6 +78,34 @@ def quick_refresh(store: Store, args: Namespace) -> None:
     warehouse.quick_refresh(store, _feed(store, args), args.today)
 
 
+def merge_models(store: Store, args: Namespace) -> None:
+    """Merge new deliveries into only the issue dimension and the worklog fact."""
+    warehouse.merge_models(store, _feed(store, args), args.today)
+
+
+def list_refresh(store: Store, args: Namespace) -> None:
+    """Merge the hand-kept lists, replace the finance sheets and publish both as models."""
+    warehouse.list_refresh(store, _feed(store, args), args.today)
+
+
+def check_keys(store: Store, args: Namespace) -> bool:
+    """Run every declared key test on the stored models."""
+    return _show(key_tests.check_stored_keys(store), fault="status = 'FAIL'")
+
+
+def heal(store: Store, args: Namespace) -> None:
+    """Fetch missing issues, fill in worklog keys, refresh the models and show what that gained."""
+    _show(healing.heal(store, current("issues", _feed(store, args).read("issues")), args.today))
+
+
+def obsolete_folders(store: Store, args: Namespace) -> None:
+    """Print the folders of superseded writes, which may be cleared while no job is running."""
+    for table in map(store.table, Folder(store.spark, store.path).names()):
+        if table.exists():
+            for folder in table.obsolete_folders():
+                print(folder)
+
+
 def rebuild(store: Store, args: Namespace) -> bool:
     """Rebuild the core and mart tables from the raw tables and test their keys."""
     warehouse.rebuild(store, args.today)
@@ -90,20 +120,18 @@ def close_months(store: Store, args: Namespace) -> None:
 def backfill_worklogs(store: Store, args: Namespace) -> None:
     """Replace the raw worklogs slice by slice, or resume a backfill that was stopped."""
     table, slicing = raw.raw_table(store, "worklogs"), backfill.Slicing(args.since, args.today)
-    backfill.backfill(table, _feed(store, args).read("worklogs"), slicing)
+    backfill.backfill(table, _feed(store, args).read("worklogs"), slicing, args.slices_per_commit)
     store.save("backfill_manifest", backfill.manifest(table.read(), slicing))
 
 
 def merge_issues(store: Store, args: Namespace) -> None:
-    """Merge recently updated issues into the table of issues by key."""
-    table, deliveries = raw.issues_by_key_table(store), _feed(store, args).read("issues")
-    raw.merge_recent_issues(table, deliveries, args.today, args.lookback_days)
+    """Merge recently updated issues from new batches into the raw tables."""
+    raw.merge_pending(store, _feed(store, args), "issues", args.today, args.lookback_days)
 
 
 def merge_worklogs(store: Store, args: Namespace) -> None:
-    """Merge recently updated worklogs into the raw table."""
-    table, deliveries = raw.raw_table(store, "worklogs"), _feed(store, args).read("worklogs")
-    raw.merge_recent_worklogs(table, deliveries, args.today, args.lookback_days)
+    """Merge recently updated worklogs from new batches into the raw table."""
+    raw.merge_pending(store, _feed(store, args), "worklogs", args.today, args.lookback_days)
 
 
 def reload_issues(store: Store, args: Namespace) -> None:
@@ -117,11 +145,9 @@ def reload_worklogs(store: Store, args: Namespace) -> None:
 
 
 def fetch_missing_issues(store: Store, args: Namespace) -> None:
-    """Fetch the issues that are mentioned but missing from the table of issues by key."""
+    """Fetch the issues that are mentioned but missing from the raw tables."""
     delivered = Models(store.spark, _feed(store, args).read, args.today)
-    outcomes = repairs.fetch_missing_issues(
-        raw.issues_by_key_table(store), delivered.raw_worklogs, delivered.raw_issues
-    )
+    outcomes = repairs.fetch_into_warehouse(store, delivered.raw_worklogs, delivered.raw_issues)
     _show(outcomes.groupBy("outcome").count())
 
 
@@ -195,21 +221,30 @@ def stream(store: Store, args: Namespace) -> None:
 def ask(store: Store, args: Namespace) -> None:
     """Answer a read-only SQL question over the models."""
     answer = questions.answer(Models.of_warehouse(store, args.today), args.sql, args.max_rows)
-    answer.show(args.max_rows, truncate=False)
+    answer.rows.show(args.max_rows, truncate=False)
+    if answer.is_cut:
+        print(f"The answer has more than {args.max_rows} rows; see --max-rows.")
 
 
 def report(store: Store, args: Namespace) -> None:
     """Write the result of a query as CSV files and print their folder."""
     query = QUERIES[args.query]
-    settings = {"today": args.today} if "today" in signature(query).parameters else {}
+    accepted = signature(query).parameters
+    offered = {"today": args.today}
+    selection = Selection(args.since, args.until, dict(args.where))
+    if selection != EVERYTHING:
+        if not accepted.keys() & {"selection", "selections"}:
+            raise ArgumentTypeError(f"{args.query} takes no filters.")
+        offered |= {"selection": selection, "selections": {"selected": selection}}
+    settings = {name: value for name, value in offered.items() if name in accepted}
     rows = query(store.spark, args.data or store.path, **settings)
-    print(*exports.export_csv(store, f"reports/{args.query}", rows).data_folders())
+    print(exports.export_csv(rows, f"{store.path}/reports", args.query))
 
 
 def export(store: Store, args: Namespace) -> None:
     """Write a model as CSV files and print their folder."""
     rows = getattr(Models.of_warehouse(store, args.today), args.model)
-    print(*exports.export_csv(store, f"exports/{args.model}", rows).data_folders())
+    print(exports.export_csv(rows, f"{store.path}/exports", args.model))
 
 
 def _reload(name: str, store: Store, args: Namespace) -> None:
@@ -256,9 +291,9 @@ def _parser() -> ArgumentParser:
             source.add_argument("--data", help="folder of deliveries: <table>.parquet")
         return options
 
-    for run in (initial_load, daily_refresh, quick_refresh):
+    for run in (initial_load, daily_refresh, quick_refresh, merge_models, list_refresh, heal):
         command(run, reads_deliveries=True)
-    for run in (rebuild, close_months, validate, repair_worklog_keys):
+    for run in (rebuild, close_months, validate, check_keys, repair_worklog_keys, obsolete_folders):
         command(run)
     for run in (fetch_missing_issues, load_lists, load_uploads, check, job_health):
         command(run, reads_deliveries=True)
@@ -271,6 +306,7 @@ def _parser() -> ArgumentParser:
 
     options = command(backfill_worklogs, reads_deliveries=True)
     options.add_argument("--since", type=date.fromisoformat, default=HISTORY_START)
+    options.add_argument("--slices-per-commit", type=int, default=1)
 
     for run, name in [(reload_issues, "issues"), (reload_worklogs, "worklogs")]:
         options = command(run, reads_deliveries=True)
@@ -298,6 +334,12 @@ def _parser() -> ArgumentParser:
     options = command(report)
     options.add_argument("query", choices=QUERIES, metavar="query", help="one of: %(choices)s")
     options.add_argument("--data", help="folder of deliveries to read instead of the warehouse")
+    options.add_argument("--since", type=date.fromisoformat, help="first day")
+    options.add_argument("--until", type=date.fromisoformat, help="last day")
+    options.add_argument(
+        "--where", nargs=2, action="append", default=[], metavar=("COLUMN", "VALUE"),
+        help="required value, such as of period, project_key, team, author_name or issue_type",
+    )
 
     command(export).add_argument("model", choices=Models.names(), metavar="model")
     return parser

@@ -14,12 +14,11 @@ CALENDAR_START = date(2020, 1, 1)
 
 def period_dimension(periods: DataFrame, today: date) -> DataFrame:
     """The accounting periods through this month, with their first and last day and their lock."""
-    return periods.where(f"period <= {literal(period_code(today))}").selectExpr(
-        "period",
+    is_month = f"period RLIKE {literal(r'\A[0-9]{4}-(0[1-9]|1[0-2])\z')}"
+    return periods.where(f"{is_month} AND period <= {literal(period_code(today))}").selectExpr(
+        "period", "period_name", "is_locked", "lock_date",
         "try_cast(concat(period, '-01') AS date) AS period_start",
         "last_day(period_start) AS period_end",
-        "is_locked",
-        "lock_date",
     )
 
 

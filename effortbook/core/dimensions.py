@@ -8,10 +8,11 @@ from effortbook.functions.dates import day_literal, days_between, midnight
 from effortbook.functions.numbers import (
     SECONDS_PER_HOUR, percentage, rounded_ratio, totals, zero_filled,
 )
-from effortbook.functions.sql import flag, keep, named, one_of
+from effortbook.functions.sql import flag, named, one_of
 from effortbook.operators.frames import small_frame, stack
-from effortbook.operators.joins import lookup
+from effortbook.operators.joins import attach, lookup
 from effortbook.operators.latest import latest
+from effortbook.sources.flatten import CREATED_MONTH
 from effortbook.staging.issues import by_key
 
 # Staff statuses in lower case, in English and Turkish.
@@ -21,6 +22,18 @@ INACTIVE_STATUSES = ("inactive", "inaktif", "ınaktif")
 # The name that the tracker gives to every closed account: "former user".
 FORMER_USER = "Eski kullanıcı"
 
+ISSUE_COUNTS = {
+    name: f"coalesce(array_size({entries}), 0L)"
+    for name, entries in {
+        "total_links": "links",
+        "blocks_count": "filter(links.link_type, kind -> kind = 'Blocks')",
+        "duplicates_count": "filter(links.link_type, kind -> kind = 'Duplicate')",
+        "relates_count": "filter(links.link_type, kind -> kind = 'Relates')",
+        "total_subtasks": "subtasks",
+        "completed_subtasks": "filter(subtasks.status_name, status -> status = 'Done')",
+        "open_subtasks": "filter(subtasks.status_name, status -> status != 'Done')",
+    }.items()
+}
 _STATUS_COUNTS = {
     "completed_issues": "count_if(status_category = 'Done')",
     "in_progress_issues": "count_if(status_category = 'In Progress')",
@@ -70,8 +83,8 @@ def user_dimension(users: DataFrame, issues: DataFrame, worklogs: DataFrame) ->
         **_STATUS_COUNTS,
         "reported_issues": "count_if(NOT is_assignee)",
     }
-    users = lookup(users, roles.groupBy("user_id").agg(*named(**counts)), "user_id", list(counts))
-    users = lookup(users, logged_time(worklogs, "author_id"), {"user_id": "author_id"}, _LOGGED)
+    users = attach(users, roles.groupBy("user_id").agg(*named(**counts)), "user_id", list(counts))
+    users = attach(users, logged_time(worklogs, "author_id"), {"user_id": "author_id"}, _LOGGED)
     return users.select(
         "user_id", "full_name", "team", "unit", "is_active",
         *named(
@@ -95,12 +108,12 @@ def project_dimension(projects: DataFrame, issues: DataFrame, worklogs: DataFram
     figures = issues.groupBy("project_key").agg(*named(**counts, **times))
     owners = by_key(issues, "project_key")
     logged = (
-        lookup(logged_time(worklogs, "issue_key"), owners, "issue_key", ["project_key"], "inner")
+        attach(logged_time(worklogs, "issue_key"), owners, "issue_key", ["project_key"], "inner")
         .groupBy("project_key")
         .agg(*named(**totals(*_LOGGED)))
     )
-    projects = lookup(projects, figures, "project_key", [*counts, *times])
-    return lookup(projects, logged, "project_key", _LOGGED).select(
+    projects = attach(projects, figures, "project_key", [*counts, *times])
+    return attach(projects, logged, "project_key", _LOGGED).select(
         "project_id", "project_key", "tribe",
         *named(**zero_filled(*counts)),
         *times,
@@ -112,30 +125,39 @@ def project_dimension(projects: DataFrame, issues: DataFrame, worklogs: DataFram
     )
 
 
-def issue_dimension(issues_with_epic: DataFrame, cost_classes: DataFrame, today: date) -> DataFrame:
+def ageless_issues(issues_with_epic: DataFrame, cost_classes: DataFrame, today: date) -> DataFrame:
+    """The issue dimension as it is stored: with the time of creation in place of the age.
+
+    The age would change every row every day. `with_age` gives the dimension as it is read.
+    """
+    classified = with_cost_class(issues_with_epic, cost_classes)
+    return with_progress(classified, day_literal(today)).select(
+        "issue_id", "issue_key", "project_id", "status_name", "epic_id", "capex_opex",
+        "type_category", *ISSUE_COUNTS, "subtask_completion_pct", "created", "resolution_days",
+        "is_overdue", CREATED_MONTH,
+    )
+
+
+def with_age(ageless: DataFrame, today: date) -> DataFrame:
     """Each issue with its cost class, link counts, subtask progress, age and overdue flag."""
+    age = f"{days_between('created', midnight(today))} AS age_days"
+    columns = ageless.drop(CREATED_MONTH).columns
+    return ageless.selectExpr(*(age if column == "created" else column for column in columns))
 
-    def count(values: str, test: str) -> str:
-        return f"coalesce(array_size({keep(values, lambda value: f'{value} {test}')}), 0L)"
 
-    counts = {
-        "total_links": "coalesce(array_size(links), 0L)",
-        "blocks_count": count("links.link_type", "= 'Blocks'"),
-        "duplicates_count": count("links.link_type", "= 'Duplicate'"),
-        "relates_count": count("links.link_type", "= 'Relates'"),
-        "total_subtasks": "coalesce(array_size(subtasks), 0L)",
-        "completed_subtasks": count("subtasks.status_name", "= 'Done'"),
-        "open_subtasks": count("subtasks.status_name", "!= 'Done'"),
-    }
+def with_cost_class(issues: DataFrame, cost_classes: DataFrame) -> DataFrame:
+    """Issues with the `capex_opex` and `type_category` of their type."""
     by_type = {"lower(issue_type)": "type_key"}
-    classified = lookup(issues_with_epic, cost_classes, by_type, ["capex_opex", "type_category"])
-    return classified.select("*", *named(**counts)).select(
-        "issue_id", "issue_key", "project_id", "status_name", "epic_id", "capex_opex",
-        "type_category", *counts,
+    return lookup(issues, cost_classes, by_type, ["capex_opex", "type_category"])
+
+
+def with_progress(issues: DataFrame, day: str) -> DataFrame:
+    """Issues with their link and subtask counts, days to resolution, and if overdue on `day`."""
+    return issues.select("*", *named(**ISSUE_COUNTS)).select(
+        "*",
         *named(
             subtask_completion_pct=percentage("completed_subtasks", "total_subtasks"),
-            age_days=days_between("created", midnight(today)),
             resolution_days=days_between("created", "resolved"),
-            is_overdue=flag(f"is_open AND due_date < {day_literal(today)}"),
+            is_overdue=flag(f"is_open AND due_date < {day}"),
         ),
     )

@@ -10,7 +10,7 @@ from effortbook.core.dimensions import logged_time
 from effortbook.functions.dates import day_literal, period_of, utc_day, utc_period
 from effortbook.functions.numbers import SECONDS_PER_HOUR, person_days, rounded_ratio, zero_filled
 from effortbook.functions.sql import named, translate
-from effortbook.operators.joins import lookup
+from effortbook.operators.joins import attach, lookup
 from effortbook.storage.merging import upsert
 from effortbook.storage.tables import Table
 
@@ -26,6 +26,7 @@ _ISSUE_CONTEXT = (
     "customer",
 )
 CONTEXT_COLUMNS = (*_ISSUE_CONTEXT, "team", "unit", "sourcing", "upper_unit", "exit_date")
+DETAIL_CONTEXT = ("issue_key", "issue_type", "capex_opex", "team", "unit", "sourcing")
 
 # Each model that is looked up, with the keys of the join and the columns that it gives.
 _ISSUE_LOOKUPS = {
@@ -90,27 +91,40 @@ def with_context(
     `model` gives a model by name, and is asked only for those that are needed. Whatever follows
     from the issue is joined on the issue side first, so that the worklogs meet it once.
     """
-
-    def with_lookups(base: DataFrame, lookups: dict) -> DataFrame:
-        for name, (on, columns) in lookups.items():
-            if wanted := [column for column in columns if column in context]:
-                base = lookup(base, model(name), on, wanted)
-        return base
-
     if from_issue := [column for column in _ISSUE_CONTEXT if column in context]:
-        issues = model("issues_with_epic" if "epic_id" in context else "work_issues")
-        rows = lookup(rows, with_lookups(issues, _ISSUE_LOOKUPS), "issue_id", from_issue)
+        rows = lookup(rows, _described_issues(model, context), "issue_id", from_issue)
     if "issue_key" in context:
         rows = rows.withColumn("issue_key", F.coalesce("own_key", "issue_key"))
-    return with_lookups(rows.drop("own_key"), _AUTHOR_LOOKUPS)
+    return _with_lookups(rows.drop("own_key"), _AUTHOR_LOOKUPS, model, context)
+
+
+def descriptions(model: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    """For each column of a worklog that is looked up, its values with all that they give."""
+    issues = _described_issues(model, CONTEXT_COLUMNS)
+    found = {"issue_id": issues.select("issue_id", *_ISSUE_CONTEXT)}
+    for name, (on, columns) in _AUTHOR_LOOKUPS.items():
+        [(ours, theirs)] = on.items()
+        found[ours] = model(name).selectExpr(f"{theirs} AS {ours}", *columns)
+    return found
+
+
+def worklog_details(worklogs: DataFrame, issues: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Worklogs with `DETAIL_CONTEXT` as people read them: with their project and epic by name."""
+    named_issues = attach(issues, hierarchy, "issue_id", ["epic_name"])
+    names = ["project_key", "project_name", "epic_name"]
+    return lookup(worklogs, named_issues, "issue_id", names).select(
+        "worklog_id", "trx_date", "period", "project_key", "project_name", "issue_key",
+        "issue_type", "capex_opex", "epic_name", "author_name", "team", "unit", "sourcing", "hours",
+        "person_days",
+    )
 
 
 def issue_fact(issues_with_epic: DataFrame, projects: DataFrame, worklogs: DataFrame) -> DataFrame:
     """Each issue with its tribe, its epic and the time logged on it."""
     logged = ["total_worklogs", "total_seconds"]
-    issues = lookup(issues_with_epic, projects, "project_id", ["tribe"])
-    return lookup(issues, logged_time(worklogs, "issue_id"), "issue_id", logged).select(
-        "issue_id",
+    issues = attach(issues_with_epic, logged_time(worklogs, "issue_id"), "issue_id", logged)
+    return lookup(issues, projects, "project_id", ["tribe"]).select(
+        "issue_id", "issue_key",
         *named(period=utc_period("created")),
         "updated", "status_category", "is_done", "tribe", "epic_id",
         *named(**zero_filled(*logged)),
@@ -138,3 +152,17 @@ def budget_fact(current_issues: DataFrame, projects: DataFrame) -> DataFrame:
         "issue_id", "project_id", "issue_key", "budget_year", "budget_status", "project_choice",
         "budget_person_days", "tribe", "customer",
     )
+
+
+def _described_issues(model: Callable[[str], DataFrame], context: Collection[str]) -> DataFrame:
+    issues = model("issues_with_epic" if "epic_id" in context else "work_issues")
+    return _with_lookups(issues, _ISSUE_LOOKUPS, model, context)
+
+
+def _with_lookups(
+    rows: DataFrame, lookups: dict, model: Callable[[str], DataFrame], context: Collection[str]
+) -> DataFrame:
+    for name, (on, columns) in lookups.items():
+        if wanted := [column for column in columns if column in context]:
+            rows = lookup(rows, model(name), on, wanted)
+    return rows

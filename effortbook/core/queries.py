@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effortbook.core import bridges, snapshots
+from effortbook.core import bridges, dimensions, history, snapshots
 from effortbook.core.facts import refresh_issue_fact
 from effortbook.plans.models import Models
 from effortbook.settings import FIRST_SNAPSHOT_DAY, REPORTING_DAY
@@ -21,6 +21,14 @@ def dim_calendar(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
     return Models.over(spark, data_dir, today).dim_calendar
 
 
+def dim_calc_period(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORTING_DAY
+) -> DataFrame:
+    """The accounting months up to the current one, with their dates and locks, as stored."""
+    periods = Models.over(spark, data_dir, today).dim_calc_period
+    return Store(spark, store_dir).save("dim_calc_period", periods)
+
+
 def dim_hr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best staff record per user name, and a stand-in for closed accounts."""
     return Models.over(spark, data_dir).dim_hr
@@ -40,9 +48,10 @@ def dim_issues(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORTING_DAY
 ) -> DataFrame:
     """Each issue with its cost class, epic, links, subtasks and age, upserted into its table."""
-    table = Store(spark, store_dir).table("dim_issues")
-    upsert(table, Models.over(spark, data_dir, today).dim_issues, ["issue_id"])
-    return table.read()
+    table, models = Store(spark, store_dir).table("dim_issues"), Models.over(spark, data_dir, today)
+    rows = dimensions.ageless_issues(models.issues_with_epic, models.cost_classes, today)
+    upsert(table, rows, ["issue_id"])
+    return dimensions.with_age(table.read(), today)
 
 
 def fact_issues(
@@ -55,7 +64,7 @@ def fact_issues(
     table = Store(spark, store_dir).table("fact_issues", partition_by="period")
     for run, models in enumerate(Models.replay(spark, data_dir, run_days), start=1):
         refresh_issue_fact(table, models.fact_issues, run)
-    return table.read()
+    return table.read().drop("issue_key")
 
 
 def fact_worklogs(
@@ -134,4 +143,20 @@ def snapshot_projects(
 
 def snapshot_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issues whose status changed from one month's end to the next."""
-    return snapshots.status_changes(Models.over(spark, data_dir).source("issues"))
+    return snapshots.status_changes(Models.over(spark, data_dir).history("issues"))
+
+
+def issue_month_end_history(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORTING_DAY
+) -> DataFrame:
+    """Every issue, fully described, as it stood at each month's end; stored by period."""
+    models = Models.over(spark, data_dir, today)
+    periods = [period for [period] in models.dim_calc_period.select("period").collect()]
+    states = history.month_end_states(models.history("issues"), models.cost_classes, periods, today)
+    return Store(spark, store_dir).save("issue_month_end_history", states, partition_by="period")
+
+
+def issue_cycle_times(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+    """When each issue was started and finished, how long it waited and ran, and its reopenings."""
+    models = Models.over(spark, data_dir, today)
+    return history.cycle_times(models.work_issues, models.history("issues"), today)

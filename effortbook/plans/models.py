@@ -11,18 +11,30 @@ from effortbook.core import bridges, calendar, dimensions, facts, sheet_facts, s
 from effortbook.functions.dates import day_literal, midnight, period_code
 from effortbook.marts import finance, pool_method, ratio_method, timesheets
 from effortbook.operators.frames import stack
-from effortbook.operators.joins import lookup
+from effortbook.operators.joins import attach
 from effortbook.settings import ACCOUNTING_START, REPORTING_DAY
-from effortbook.sources.deliveries import DeliveryFolder, current, since_first_match
+from effortbook.sources.deliveries import (
+    DeliveryFolder, NeedsDeliveries, current, since_first_match,
+)
 from effortbook.staging import custom_fields, issues, lists, people, projects
 from effortbook.storage.folders import Folder
 from effortbook.storage.scratch import materialize
 from effortbook.storage.tables import Store
 from effortbook.threads import map_concurrently
+from effortbook.uploads import budgets, versions
 
 # Every job of a warehouse appends to this table, so its folder marks a warehouse.
 RUN_LOG = "run_log"
 
+# The stored models whose rows are the same whatever the day.
+DATELESS = frozenset({
+    "stage_projects", "stage_project_properties", "stage_users", "stage_issues",
+    "stage_custom_fields", "issue_hierarchy", "dim_hr", "dim_users", "dim_projects",
+    "fact_project_budget", "map_issue_links", "map_issue_subtasks", "effort_adjustments",
+    "capex_ratios", "operation_effort_variance", "issue_types", "calc_periods",
+    "rejected_list_items", *lists.TYPED_LISTS,
+})
+
 
 def model(build: Callable[["Models"], DataFrame]) -> property:
     """Makes a method a model: read from storage if it is stored, and otherwise built only once."""
@@ -44,7 +56,8 @@ class Models:
 
     `source` gives the flat deliveries of a table by name, and `stored` the rows of a model that
     exists as a table, or None. The same definitions thus serve a one-off query over deliveries, the
-    jobs that store each layer, and queries over what those stored.
+    jobs that store each layer, and queries over what those stored. Without `has_history`, `source`
+    gives only the latest delivery of each record.
     """
 
     def __init__(
@@ -53,11 +66,13 @@ class Models:
         source: Callable[[str], DataFrame],
         today: date,
         stored: Callable[[str], DataFrame | None] = lambda name: None,
+        has_history: bool = True,
     ):
         self.spark = spark
         self.source = cache(source)
         self.today = today
-        self.stored = cache(stored)
+        self._stored = cache(stored)
+        self._has_history = has_history
         self._built: dict[str, DataFrame] = {}
         self._locks = {name: Lock() for name in self.names()}
 
@@ -70,17 +85,32 @@ class Models:
 
     @classmethod
     def of_warehouse(cls, store: Store, today: date) -> "Models":
-        """The models of a warehouse: read where they are stored, and computed otherwise."""
+        """The models of a warehouse: read where they are stored for `today`, else computed."""
+
+        def source(name: str) -> DataFrame:
+            table = store.table(f"raw_{name}")
+            if not table.exists():
+                raise NeedsDeliveries(f"No {name} have been loaded into {store.path}.")
+            return table.read()
 
         def stored(name: str) -> DataFrame | None:
             table = store.table(name)
-            return table.read() if table.exists() else None
+            if not table.exists():
+                return None
+            built_for = table.properties().get("built_for", str(today))
+            if name in DATELESS or built_for == str(today):
+                return table.read()
+            if name == "fact_worklogs" and built_for > str(today):
+                return table.read().where(f"trx_date <= {day_literal(today)}")
+            return None
 
-        return cls(store.spark, lambda source: store.table(f"raw_{source}").read(), today, stored)
+        return cls(store.spark, source, today, stored, has_history=False)
 
     @classmethod
     def as_they_were(cls, spark: SparkSession, data_dir: str, day: date) -> "Models":
         """The models that a run on an earlier day built from what had been loaded by then."""
+        if Folder(spark, data_dir).contains(RUN_LOG):
+            raise NeedsDeliveries(f"Only the deliveries can tell what had been loaded by {day}.")
         return cls(spark, DeliveryFolder(spark, data_dir, loaded_before=day).read, day)
 
     @classmethod
@@ -95,6 +125,21 @@ class Models:
         """The names of all models, each after those that it is built from."""
         return [name for name, value in vars(Models).items() if isinstance(value, property)]
 
+    def stored(self, name: str) -> DataFrame | None:
+        """The rows of a model that exists as a table, else None."""
+        rows = self._stored(name)
+        if name == "dim_issues" and rows is not None:
+            return dimensions.with_age(rows, self.today)
+        return rows
+
+    def history(self, name: str) -> DataFrame:
+        """Every delivery of a source, including those that later ones have superseded."""
+        if not self._has_history:
+            raise NeedsDeliveries(
+                f"This needs every delivery of {name}; a warehouse keeps only the latest."
+            )
+        return self.source(name)
+
     # Raw layer
 
     @model
@@ -113,6 +158,10 @@ class Models:
     def raw_worklogs(self):
         return current("worklogs", self.source("worklogs"))
 
+    @model
+    def raw_list_items(self):
+        return current("list_items", self.source("list_items"))
+
     @model
     def raw_issue_links(self):
         return bridges.link_entries(self.raw_issues)
@@ -123,6 +172,41 @@ class Models:
 
     # Staging layer
 
+    @model
+    def issue_types(self):
+        return self.source("issue_types")
+
+    @model
+    def calc_periods(self):
+        return self.source("calc_periods")
+
+    @model
+    def project_inventory(self):
+        return lists.typed_list(self.raw_list_items, "project_inventory")
+
+    @model
+    def project_risks(self):
+        return lists.typed_list(self.raw_list_items, "project_risks")
+
+    @model
+    def project_registry(self):
+        return lists.typed_list(self.raw_list_items, "project_registry")
+
+    @model
+    def team_map(self):
+        return lists.typed_list(self.raw_list_items, "team_map")
+
+    @model
+    def rejected_list_items(self):
+        return lists.rejected_items(self.raw_list_items)
+
+    @model
+    def upload_budget_lines(self):
+        requests = self.stored("upload_requests")
+        if requests is None:
+            requests = versions.with_file_facts(self.source("uploads"))
+        return budgets.budget_lines(requests, versions.version_registry(requests))
+
     @model
     def accounting_periods(self):
         return lists.accounting_periods(self.source("calc_periods"))
@@ -135,6 +219,10 @@ class Models:
     def stage_projects(self):
         return projects.project_attributes(self.raw_projects)
 
+    @model
+    def stage_project_properties(self):
+        return projects.property_rows(self.raw_projects)
+
     @model
     def stage_users(self):
         return people.users_with_staff_records(self.raw_accounts, self.source("hr_records"))
@@ -158,14 +246,15 @@ class Models:
     @model
     def issues_with_epic(self):
         if self.stored("issue_hierarchy") is not None:
-            return lookup(self.work_issues, self.issue_hierarchy, "issue_id", ["epic_id"])
+            return attach(self.work_issues, self.issue_hierarchy, "issue_id", ["epic_id"])
         return issues.with_epic(self.work_issues)
 
     # Core layer
 
     @model
     def dim_calc_period(self):
-        return calendar.period_dimension(self.accounting_periods, self.today)
+        periods = lists.accounting_periods(self.source("calc_periods"), "title AS period_name")
+        return calendar.period_dimension(periods, self.today)
 
     @model
     def dim_calendar(self):
@@ -189,16 +278,22 @@ class Models:
 
     @model
     def project_states(self):
-        return lookup(self.stage_projects, self.dim_projects, "project_id", ["total_issues"])
+        return attach(self.stage_projects, self.dim_projects, "project_id", ["total_issues"])
 
     @model
     def dim_issues(self):
-        return dimensions.issue_dimension(self.issues_with_epic, self.cost_classes, self.today)
+        rows = dimensions.ageless_issues(self.issues_with_epic, self.cost_classes, self.today)
+        return dimensions.with_age(rows, self.today)
 
     @model
     def fact_worklogs(self):
         return self.worklogs(*facts.CONTEXT_COLUMNS).selectExpr(*facts.WORKLOG_COLUMNS)
 
+    @model
+    def worklog_details(self):
+        worklogs = self.worklogs(*facts.DETAIL_CONTEXT)
+        return facts.worklog_details(worklogs, self.work_issues, self.issue_hierarchy)
+
     @model
     def fact_issues(self):
         return facts.issue_fact(self.issues_with_epic, self.stage_projects, self.raw_worklogs)

@@ -3,21 +3,29 @@
 Tables go to `store_dir`, or to scratch space without one.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effortbook.core.queries import fact_issues
 from effortbook.core.snapshots import frozen_periods, snapshot_table
+from effortbook.functions.sql import literal, named
+from effortbook.loads.queries import load_hr_records
 from effortbook.operators.changes import compare_totals, count_changes
-from effortbook.operators.frames import stack
+from effortbook.operators.frames import side_by_side, stack
 from effortbook.plans import closing, warehouse
 from effortbook.plans.models import Models
+from effortbook.quality.key_tests import check_stored_keys
 from effortbook.settings import FIRST_SNAPSHOT_DAY, REPORTING_DAY
 from effortbook.sources.deliveries import DeliveryFolder
+from effortbook.staging.lists import TYPED_LISTS
 from effortbook.storage.tables import Store
 from effortbook.threads import concurrently
 
+MERGE_DAYS = (date(2026, 6, 1), date(2026, 6, 2), date(2026, 6, 29), REPORTING_DAY)
+
 # The key of each table of the quick refresh, and the column whose changes are counted.
 WATCHED_COLUMNS = {
     "dim_projects": ("project_id", "total_worklogs"),
@@ -49,6 +57,80 @@ def quick_core_refresh(
     )
 
 
+def incremental_model_merge(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    run_days: Sequence[date] = MERGE_DAYS,
+) -> DataFrame:
+    """The change log of the issue dimension and the worklog fact after runs on the given days.
+
+    The first run builds them. Each later one reads only what was loaded since the one before.
+    """
+    store, cuts = Store(spark, store_dir), [None, *run_days[:-1], None]
+    for day, since, until in zip(run_days, cuts, cuts[1:]):
+        warehouse.merge_models(store, DeliveryFolder(spark, data_dir, since, until), day)
+    return store.table(warehouse.CHANGE_LOG).read()
+
+
+def daily_list_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    last_run: date = date(2026, 1, 1),
+    today: date = REPORTING_DAY,
+) -> DataFrame:
+    """The rows that today's list job adds, removes, reloads and rejects since `last_run`."""
+    store = Store(spark, store_dir)
+    warehouse.list_refresh(store, DeliveryFolder(spark, data_dir, loaded_before=last_run), last_run)
+    before = {name: store.table(name).read() for name in warehouse.LIST_MODELS}
+    warehouse.list_refresh(store, DeliveryFolder(spark, data_dir, loaded_from=last_run), today)
+    rejected = store.table("rejected_list_items").read()
+
+    def figures(name: str) -> DataFrame:
+        after = store.table(name).read()
+        if name in TYPED_LISTS:
+            return side_by_side(
+                count_changes(before[name], after, "item_id", "loaded_at"),
+                rejected.agg(*named(rejected=f"count_if(list_name = {literal(name)})")),
+            )
+        return side_by_side(
+            before[name].agg(*named(rows_before="count(*)")),
+            after.agg(*named(rows_after="count(*)")),
+        )
+
+    report = stack(figures(name).select(*named(model=literal(name)), "*") for name in before)
+    return report.withColumnsRenamed({"deleted": "removed", "changed": "reloaded"}).fillna(0)
+
+
+def warehouse_key_tests(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORTING_DAY
+) -> DataFrame:
+    """The results of all declared key tests, on a warehouse built from the deliveries."""
+    store, feed = Store(spark, store_dir), DeliveryFolder(spark, data_dir)
+    replayed = Models.replay(spark, data_dir, (FIRST_SNAPSHOT_DAY, today))
+
+    def build() -> None:
+        with warehouse.WarehouseRun(store, "key_tests", today) as run:
+            run.load(feed, {*warehouse.ALL_SOURCES, *warehouse.LIST_SOURCES})
+            layers = (*warehouse.LAYERS["staging"], *warehouse.LAYERS["core"])
+            run.build([*layers, *warehouse.LIST_MODELS, "stage_project_properties"])
+
+    def snapshot() -> None:
+        name = closing.WORKLOG_SNAPSHOT
+        for models in replayed:
+            closing.take_snapshot(name, snapshot_table(store, name), models)
+
+    concurrently(
+        spark,
+        build,
+        snapshot,
+        lambda: fact_issues(spark, data_dir, store.path),
+        lambda: load_hr_records(spark, data_dir, store.path),
+    )
+    return check_stored_keys(store)
+
+
 def rebuild_and_test_models(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORTING_DAY
 ) -> DataFrame:

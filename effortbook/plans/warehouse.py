@@ -2,7 +2,8 @@
 
 Every table records the day and the versions of the tables that it was built from. A step whose
 table is already built from the same ones does nothing, so a job can simply be run again, whether
-it finished or was stopped.
+it finished or was stopped. A refresh merges the issue dimension and the worklog fact, and logs
+what changed in them; it builds the other tables again if an input, or a day they need, has changed.
 """
 
 from collections.abc import Callable, Iterable
@@ -12,22 +13,28 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from effortbook.core.dimensions import ageless_issues
 from effortbook.core.snapshots import snapshot_table
+from effortbook.functions.dates import day_literal
 from effortbook.functions.sql import literal, named
 from effortbook.loads.raw import raw_table
-from effortbook.operators.changes import compare_totals
+from effortbook.operators.changes import change_log, compare_totals
 from effortbook.operators.frames import small_frame, stack
 from effortbook.plans.closing import SNAPSHOTS, take_snapshot
-from effortbook.plans.models import RUN_LOG, Models
+from effortbook.plans.increments import Increment
+from effortbook.plans.models import DATELESS, RUN_LOG, Models
 from effortbook.plans.steps import LOG_SCHEMA, Steps
 from effortbook.quality.key_tests import run_key_tests
 from effortbook.sources.deliveries import RECORD_IDS, DeliveryFolder, Feed, current
+from effortbook.sources.flatten import CREATED_MONTH
+from effortbook.staging.lists import TYPED_LISTS
 from effortbook.storage.merging import upsert
 from effortbook.storage.tables import Store, Table
 from effortbook.threads import map_concurrently
 
 TRACKER_SOURCES = ("projects", "accounts", "issues", "worklogs", "hr_records", "issue_types")
 ALL_SOURCES = (*TRACKER_SOURCES, "calc_periods", "holidays", "month_sheets")
+LIST_SOURCES = ("list_items", "issue_types", "calc_periods", "month_sheets")
 
 # The tables that users of the warehouse query, by layer.
 LAYERS = {
@@ -51,9 +58,20 @@ QUICK_TABLES = (
     "dim_projects", "dim_users", "dim_issues", "fact_worklogs",
 )
 
+LIST_MODELS = (
+    *TYPED_LISTS, "issue_types", "calc_periods",
+    "effort_adjustments", "capex_ratios", "operation_effort_variance",
+)
+
 KEY_TEST_RESULTS = "key_test_results"
+CHANGE_LOG = "change_log"
 
-_PARTITION_COLUMNS = {"fact_worklogs": "period"}
+# The models that a refresh merges, each with its key and how it is merged.
+_MERGED = {
+    "dim_issues": ("issue_id", Increment.merge_issues),
+    "fact_worklogs": ("worklog_id", Increment.merge_worklogs),
+}
+_PARTITION_COLUMNS = {"dim_issues": CREATED_MONTH, "fact_worklogs": "period"}
 
 # A fact is published after its dimensions, so that it never refers to rows that they lack.
 _DIMENSIONS_OF = {"fact_worklogs": ("dim_projects", "dim_users", "dim_issues")}
@@ -74,6 +92,27 @@ def quick_refresh(store: Store, feed: Feed, today: date) -> None:
     with WarehouseRun(store, "quick_refresh", today) as run:
         run.load(feed, TRACKER_SOURCES)
         run.build(QUICK_TABLES)
+        run.log_changes()
+
+
+def merge_models(store: Store, feed: Feed | None, today: date) -> None:
+    """Carries new deliveries, or without a feed only what has changed in the raw tables, through
+    to the issue dimension and the worklog fact.
+    """
+    with WarehouseRun(store, "merge_models", today) as run:
+        run.load(feed, TRACKER_SOURCES)
+        run.build(["stage_projects", "stage_users", "issue_hierarchy", *_MERGED])
+        run.log_changes()
+
+
+def list_refresh(store: Store, feed: Feed, today: date) -> None:
+    """Merges the hand-kept lists, replaces the finance sheets, and stores both as typed models.
+
+    Items that cannot be read are left out of those and listed in `rejected_list_items`.
+    """
+    with WarehouseRun(store, "list_refresh", today) as run:
+        run.load(feed, LIST_SOURCES)
+        run.build([*LIST_MODELS, "rejected_list_items"])
 
 
 def rebuild(store: Store, today: date, raw: DeliveryFolder | None = None) -> None:
@@ -83,7 +122,7 @@ def rebuild(store: Store, today: date, raw: DeliveryFolder | None = None) -> Non
     stored but become views of the session.
     """
     with WarehouseRun(store, "rebuild", today, raw=raw, force=True) as run:
-        run.build([*LAYERS["core"], *SHARED_MODELS, *LAYERS["mart"]])
+        run.build([*LAYERS["core"], *SHARED_MODELS, *LAYERS["mart"]], replace=True)
         run.test_keys()
         run.create_views(LAYERS["staging"])
 
@@ -113,7 +152,8 @@ def booked_effort_movement(before: DataFrame, after: DataFrame) -> DataFrame:
 def _load_and_build_all(store: Store, job: str, feed: Feed, today: date, replace: bool) -> None:
     with WarehouseRun(store, job, today) as run:
         run.load(feed, ALL_SOURCES, replace)
-        run.build([*LAYERS["staging"], *LAYERS["core"], *SHARED_MODELS, *LAYERS["mart"]])
+        run.build([*LAYERS["staging"], *LAYERS["core"], *SHARED_MODELS, *LAYERS["mart"]], replace)
+        run.log_changes()
         run.take_snapshots()
         run.test_keys()
 
@@ -152,17 +192,29 @@ class WarehouseRun:
         if error is None:
             self._steps.raise_first_failure()
 
-    def load(self, feed: Feed, sources: Iterable[str], replace: bool = False) -> None:
+    def load(self, feed: Feed | None, sources: Iterable[str], replace: bool = False) -> None:
         """Merges each source's new deliveries into its raw table, or replaces that with all."""
         for source in sources:
             update = partial(_load_source, source, feed, replace)
             self._steps.start(f"raw_{source}", raw_table(self._store, source), update)
 
-    def build(self, names: Iterable[str]) -> None:
-        """Stores the named models as tables."""
+    def build(self, names: Iterable[str], replace: bool = False) -> None:
+        """Stores the named models as tables; with `replace`, none of them by a merge."""
         for name in sorted(names, key=Models.names().index):
             table = self._store.table(name, _PARTITION_COLUMNS.get(name))
-            self._derive(name, table, partial(_write_model, name))
+            self._derive(name, table, partial(self._write_model, name, replace))
+
+    def log_changes(self) -> None:
+        """Adds to the change log how the merged models differ from when they were last logged."""
+
+        def update(log: Table) -> None:
+            logged = log.properties().get("logged", {})
+            versions = {name: self._steps.output(name).version for name in _MERGED}
+            if logged != versions:
+                entries = stack(self._changes(name, logged.get(name)) for name in _MERGED)
+                log.append(entries, logged=versions)
+
+        self._steps.start(CHANGE_LOG, self._store.table(CHANGE_LOG, "run_date"), update)
 
     def take_snapshots(self) -> None:
         """Brings the open periods of every snapshot up to date."""
@@ -180,21 +232,48 @@ class WarehouseRun:
         for name in names:
             getattr(models, name).createOrReplaceTempView(name)
 
+    def _write_model(
+        self, name: str, replace: bool, table: Table, models: Models, **lineage
+    ) -> None:
+        for dimension in _DIMENSIONS_OF.get(name, ()):
+            # Asking for a stored table waits until its step has written it.
+            models.stored(dimension)
+        merges = name in _MERGED and not replace
+        if merges and (increment := Increment.since_last_build(self._store, table, models)):
+            _, merge = _MERGED[name]
+            merge(increment, table, **lineage)
+        elif name == "dim_issues":
+            rows = ageless_issues(models.issues_with_epic, models.cost_classes, models.today)
+            table.replace(rows, **lineage)
+        else:
+            table.replace(getattr(models, name), **lineage)
+
+    def _changes(self, name: str, since: int | None) -> DataFrame:
+        """The log entries of a model. There are none if the version `since` cannot be read."""
+        table, (key, _) = self._store.table(name), _MERGED[name]
+        now = table.version()
+        if not (table.can_read(since) and table.version(since).columns == now.columns):
+            since = now.number
+        states = (rows.drop("created", CREATED_MONTH) for rows in table.changes_since(since))
+        labels = named(run_date=day_literal(self._today), model=literal(name))
+        return change_log(*states, key).select(*labels, "*")
+
     def _derive(self, name: str, table: Table, write: Callable[..., None]) -> None:
         """Starts a step that calls `write(table, models, **lineage)` if an input has changed."""
         earlier = self._steps.started()
 
         def update(table: Table) -> None:
-            if self._force or not self._is_up_to_date(table, earlier):
+            if self._force or not self._is_up_to_date(name, table, earlier):
                 inputs = {}
                 models = self._models(earlier, inputs)
                 write(table, models, built_for=str(self._today), built_from=inputs)
 
         self._steps.start(name, table, update)
 
-    def _is_up_to_date(self, table: Table, earlier: list[str]) -> bool:
+    def _is_up_to_date(self, name: str, table: Table, earlier: list[str]) -> bool:
         recorded = table.properties()
-        if recorded.get("built_for") != str(self._today) or not recorded["built_from"]:
+        suits_the_day = name in DATELESS or recorded.get("built_for") == str(self._today)
+        if not (suits_the_day and recorded.get("built_from")):
             return False
         return all(
             step in earlier and self._steps.output(step).version == version
@@ -225,9 +304,9 @@ class WarehouseRun:
         return Models(self._store.spark, source, self._today, stored)
 
 
-def _load_source(source: str, feed: Feed, replace: bool, table: Table) -> None:
+def _load_source(source: str, feed: Feed | None, replace: bool, table: Table) -> None:
     loaded = table.properties().get("batches", [])
-    arrival = feed.pending(source, [] if replace else loaded)
+    arrival = feed and feed.pending(source, [] if replace else loaded)
     if arrival is None or (loaded and arrival.batches == loaded):
         return
     rows = current(source, arrival.rows)
@@ -238,13 +317,5 @@ def _load_source(source: str, feed: Feed, replace: bool, table: Table) -> None:
         upsert(table, rows, [RECORD_IDS[source]], newer_by="loaded_at", batches=batches)
 
 
-def _write_model(name: str, table: Table, models: Models, **lineage) -> None:
-    rows = getattr(models, name)
-    for dimension in _DIMENSIONS_OF.get(name, ()):
-        # Asking for a stored table waits until its step has written it.
-        models.stored(dimension)
-    table.replace(rows, **lineage)
-
-
 def _write_key_tests(table: Table, models: Models, **lineage) -> None:
-    table.replace(run_key_tests(partial(getattr, models)), **lineage)
+    table.replace(run_key_tests(partial(getattr, models)).drop("rows_tested"), **lineage)

@@ -1,5 +1,6 @@
 """Declared tests of the keys of models."""
 
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -8,29 +9,75 @@ from pyspark.sql import DataFrame
 from effortbook.functions.numbers import total
 from effortbook.functions.sql import array_of, literal, named, record
 from effortbook.operators.frames import stack
+from effortbook.staging.lists import TYPED_LISTS
+from effortbook.storage.tables import Store
+
+logger = logging.getLogger(__name__)
+
+STORED_RESULTS = "stored_key_test_results"
 
 
 @dataclass(frozen=True)
 class Key:
-    """Columns of a model that must each be filled and together be unique."""
+    """Columns of a model that must be filled and together be unique.
+
+    Those of a `combination` are tested for nulls one by one, and in it null equals null.
+    """
 
     model: str
     columns: tuple[str, ...]
+    combination: bool = False
 
 
-DECLARED_KEYS = (
+# These are tested in every run of the warehouse.
+MAIN_KEYS = (
     Key("stage_issues", ("issue_id",)),
     Key("stage_issues", ("issue_key",)),
     Key("dim_projects", ("project_id",)),
     Key("dim_users", ("user_id",)),
     Key("fact_worklogs", ("worklog_id",)),
     Key("fact_project_budget", ("issue_id",)),
-    Key("effort_adjustments", ("period", "project_id")),
+    Key("effort_adjustments", ("period", "project_id"), combination=True),
+)
+DECLARED_KEYS = (
+    *MAIN_KEYS,
+    Key("stage_projects", ("project_id",)),
+    Key("stage_project_properties", ("project_id", "prop_key")),
+    Key("stage_users", ("user_id",)),
+    Key("stage_custom_fields", ("issue_id", "field_id")),
+    Key("load_hr_records", ("record_id",)),
+    Key("issue_types", ("type_id",)),
+    *(Key(name, ("item_id",)) for name in TYPED_LISTS),
+    Key("dim_hr", ("user_name",)),
+    Key("dim_calendar", ("calendar_date",)),
+    Key("dim_issues", ("issue_id",)),
+    Key("dim_issues", ("issue_key",)),
+    Key("fact_issues", ("issue_id",)),
+    Key("fact_issues", ("issue_key",)),
+    Key("fact_project_budget", ("issue_key",)),
+    Key("snapshot_worklogs", ("snapshot_period", "worklog_id")),
+    Key("map_issue_links", ("source_issue_id", "position")),
+    Key("map_issue_subtasks", ("parent_issue_id", "position")),
 )
 
+_TABLE_NAMES = {"load_hr_records": "raw_staff_forms"}
+
+
+def check_stored_keys(store: Store) -> DataFrame:
+    """Runs the declared tests on those models that the warehouse holds, and stores the results."""
+    models = {key.model for key in DECLARED_KEYS}
+    tables = {name: store.table(_TABLE_NAMES.get(name, name)) for name in models}
+    keys = [key for key in DECLARED_KEYS if tables[key.model].exists()]
+    if not keys:
+        raise FileNotFoundError(f"{store.path} holds no model to test.")
+    results = store.save(STORED_RESULTS, run_key_tests(lambda name: tables[name].read(), keys))
+    counts = results.selectExpr("count_if(status = 'PASS')", "count_if(status = 'FAIL')").first()
+    logger.info("%d key tests passed and %d failed", *counts)
+    return results
+
 
 def run_key_tests(
-    rows_of: Callable[[str], DataFrame], keys: Iterable[Key] = DECLARED_KEYS
+    rows_of: Callable[[str], DataFrame], keys: Iterable[Key] = MAIN_KEYS
 ) -> DataFrame:
     """One row per test with its failures: rows with a null, or key values that are repeated."""
     return stack(_results(rows_of(key.model), key) for key in keys).selectExpr(
@@ -40,16 +87,24 @@ def run_key_tests(
 
 def _results(rows: DataFrame, key: Key) -> DataFrame:
     def result(columns: str, test: str, failures: str) -> str:
-        return record(column_name=literal(columns), test_name=literal(test), failures=failures)
-
-    results = [
-        result(column, "not_null", total("count", f"{column} IS NULL")) for column in key.columns
-    ]
-    if len(key.columns) == 1:
-        [column] = key.columns
-        results.append(result(column, "unique", f"count_if(count > 1 AND {column} IS NOT NULL)"))
+        return record(
+            column_name=literal(columns),
+            test_name=literal(test),
+            rows_tested=total("count"),
+            failures=failures,
+        )
+
+    together = ",".join(key.columns)
+    nulls = {column: f"{column} IS NULL" for column in key.columns}
+    if key.combination:
+        results = [result(name, "not_null", total("count", test)) for name, test in nulls.items()]
+        results.append(result(together, "unique_combination", "count_if(count > 1)"))
     else:
-        results.append(result(",".join(key.columns), "unique_combination", "count_if(count > 1)"))
+        has_null = " OR ".join(nulls.values())
+        results = [
+            result(together, "not_null", total("count", has_null)),
+            result(together, "unique", f"count_if(count > 1 AND NOT ({has_null}))"),
+        ]
     return (
         rows.groupBy(*key.columns)
         .count()

@@ -3,12 +3,24 @@
 from pyspark.sql import DataFrame
 
 from effortbook.functions.numbers import total
-from effortbook.functions.sql import named
+from effortbook.functions.sql import array_of, literal, named
 from effortbook.functions.text import is_empty
 from effortbook.operators.frames import stack
 from effortbook.operators.joins import lookup, unmatched
 from effortbook.storage.scratch import materialize
 
+PROJECT_GAPS = {
+    "projects_without_name_or_key": "project_name IS NULL OR project_key IS NULL",
+    "projects_without_customer": is_empty("customer"),
+    "projects_without_it_domain": is_empty("it_domain"),
+    "projects_without_financial_code": is_empty("financial_code"),
+}
+USER_GAPS = {
+    "users_without_team": is_empty("team"),
+    "users_without_team_or_name": "team IS NULL OR display_name IS NULL",
+    "users_without_manager": is_empty("manager_director"),
+}
+
 
 def gap_counts(
     projects: DataFrame,
@@ -18,28 +30,36 @@ def gap_counts(
     bookings: DataFrame,
 ) -> DataFrame:
     """One row per kind of gap with how many projects, users, worklogs or issues have it."""
-    managed = lookup(users, staff_forms, {"hr_record_id": "record_id"}, ["manager_director"])
+    managed = _with_manager(users, staff_forms)
     unclassified = total("worklogs", where="capex_opex IS NULL")
     booked = materialize(bookings.groupBy("issue_key").agg(*named(unclassified=unclassified)))
     unworked = unmatched(issues.where("is_open AND NOT is_subtask"), booked, "issue_key")
     return stack([
-        _as_rows(
-            projects,
-            projects_without_name_or_key="count_if(project_name IS NULL OR project_key IS NULL)",
-            projects_without_customer=f"count_if({is_empty('customer')})",
-            projects_without_it_domain=f"count_if({is_empty('it_domain')})",
-            projects_without_financial_code=f"count_if({is_empty('financial_code')})",
-        ),
-        _as_rows(
-            managed,
-            users_without_team=f"count_if({is_empty('team')})",
-            users_without_team_or_name="count_if(team IS NULL OR display_name IS NULL)",
-            users_without_manager=f"count_if({is_empty('manager_director')})",
-        ),
+        _as_rows(projects, **{name: f"count_if({gap})" for name, gap in PROJECT_GAPS.items()}),
+        _as_rows(managed, **{name: f"count_if({gap})" for name, gap in USER_GAPS.items()}),
         _as_rows(booked, worklogs_without_capex_opex=total("unclassified")),
         _as_rows(unworked, open_issues_without_worklogs="count(DISTINCT issue_key)"),
     ])
 
 
+def offenders(projects: DataFrame, users: DataFrame, staff_forms: DataFrame) -> DataFrame:
+    """The projects and users behind `gap_counts`, each once per kind of gap that it has."""
+
+    def failing(rows: DataFrame, gaps: dict[str, str], *columns: str) -> DataFrame:
+        failed = array_of(f"IF({gap}, {literal(name)}, NULL)" for name, gap in gaps.items())
+        return rows.selectExpr(f"explode(array_compact({failed})) AS check_name", *columns)
+
+    of_project = ("project_key", "project_name")
+    of_user = ("display_name", "email", "is_active", "hr_record_id")
+    return stack([
+        failing(projects, PROJECT_GAPS, "project_id", *of_project),
+        failing(_with_manager(users, staff_forms), USER_GAPS, "user_id", *of_user),
+    ]).select("check_name", "project_id", "user_id", *of_project, *of_user)
+
+
+def _with_manager(users: DataFrame, staff_forms: DataFrame) -> DataFrame:
+    return lookup(users, staff_forms, {"hr_record_id": "record_id"}, ["manager_director"])
+
+
 def _as_rows(rows: DataFrame, **counts: str) -> DataFrame:
     return rows.agg(*named(**counts)).unpivot([], list(counts), "check_name", "offenders")

@@ -8,7 +8,7 @@ from effortbook.loads.attributes import staff_forms
 from effortbook.operators.sequences import largest_gaps
 from effortbook.plans.models import Models
 from effortbook.quality import validation
-from effortbook.quality.master_data import gap_counts
+from effortbook.quality.master_data import gap_counts, offenders
 from effortbook.quality.suite import CheckSuite
 from effortbook.settings import REPORTING_DAY
 from effortbook.storage.tables import Store
@@ -103,6 +103,13 @@ def data_quality_dashboard(
     )
 
 
+def master_data_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every project and user behind the counts of gaps in master data."""
+    models = Models.over(spark, data_dir)
+    forms = staff_forms(models.source("hr_records"))
+    return offenders(models.stage_projects, models.stage_users, forms)
+
+
 def orphan_worklog_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worklogs whose issue is missing, ranked by project, issue, author and month."""
     models = Models.over(spark, data_dir)
@@ -124,8 +131,8 @@ def issue_id_gaps(
 
 
 def _suite(
-    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY, booked_on: date = BOOKED_ON
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY, booked_on: date | None = None
 ) -> CheckSuite:
-    return CheckSuite(
-        Models.over(spark, data_dir, today), Models.as_they_were(spark, data_dir, booked_on)
-    )
+    models = Models.over(spark, data_dir, today)
+    booked = Models.as_they_were(spark, data_dir, booked_on) if booked_on else models
+    return CheckSuite(models, booked)

@@ -36,7 +36,7 @@ class CheckSuite:
         return checks.incomplete_projects(self.models.stage_projects)
 
     def check_project_duplicate_keys(self) -> DataFrame:
-        return checks.duplicate_projects(self.models.source("projects"))
+        return checks.duplicate_projects(self.models.history("projects"))
 
     def check_negative_worklogs(self) -> DataFrame:
         return checks.negative_worklogs(self.models.worklogs("issue_key", "project_id"))
@@ -44,7 +44,7 @@ class CheckSuite:
     def check_layer_row_counts(self) -> DataFrame:
         models = self.models
         return checks.layer_count_mismatches(
-            models.source("worklogs"), models.raw_worklogs, models.worklogs(), ACCOUNTING_START
+            models.history("worklogs"), models.raw_worklogs, models.worklogs(), ACCOUNTING_START
         )
 
     def check_projects_not_in_master(self) -> DataFrame:

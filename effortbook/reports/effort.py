@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortbook.functions.numbers import totals
-from effortbook.functions.sql import named
-from effortbook.marts.pool_method import SPLITS
+from effortbook.functions.numbers import person_days, total, totals, zero_filled
+from effortbook.functions.sql import literal, named
+from effortbook.marts.pool_method import NO_TRIBE, SPLITS
 from effortbook.operators.breakdowns import by_breakdown
-from effortbook.operators.joins import lookup
+from effortbook.operators.joins import attach, lookup
 from effortbook.operators.ranking import top, with_top_rank
 from effortbook.reports.filters import EVERYTHING, Selection
 
@@ -24,14 +24,43 @@ def effort_overview(
     efforts: DataFrame, projects: DataFrame, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """The steps of the allocation in total, by month and by each project attribute."""
-    rows = lookup(efforts, projects, "project_id", ["project_name", *PROJECT_BREAKDOWNS])
-    selected = rows.where(selection.condition(day="date(concat(period, '-01'))"))
+    selected = _selected(efforts, projects, selection)
     breakdowns = {column: column for column in ("period", *PROJECT_BREAKDOWNS)}
     return by_breakdown(selected, breakdowns).groupBy("breakdown", "member").agg(
         *named(**totals(*STEPS), projects="count(DISTINCT project_id)")
     )
 
 
+def select_efforts(efforts: DataFrame, projects: DataFrame, selection: Selection) -> DataFrame:
+    """The rows of the mart whose month and project attributes are selected."""
+    if selection == EVERYTHING:
+        return efforts
+    return _selected(efforts, projects, selection).select(*efforts.columns)
+
+
+def tribe_steps(ledger: DataFrame, efforts: DataFrame, projects: DataFrame) -> DataFrame:
+    """Each tribe's effort per month, from what it logged to what it is finally charged."""
+    logged = ledger.groupBy("period", "tribe").agg(
+        *named(
+            logged=person_days(total("seconds")),
+            team_effort=person_days(total("seconds", where="is_team_work")),
+            tribe_effort=person_days(total("seconds", where="NOT is_team_work")),
+            source_effort=person_days(total("seconds", where="is_source")),
+        )
+    )
+    steps = ["team_share", "distributed_effort", "final_effort", "final_adjusted"]
+    charged = (
+        lookup(efforts, projects, "project_id", ["tribe"])
+        .groupBy("period", *named(tribe=f"coalesce(tribe, {literal(NO_TRIBE)})"))
+        .agg(*named(**totals(*steps)))
+    )
+    return (
+        attach(logged, charged, ["period", "tribe"], steps)
+        .select(*logged.columns, *named(**zero_filled(*steps)))
+        .selectExpr("*", "final_effort - logged AS net_gain")
+    )
+
+
 def project_totals(efforts: DataFrame, projects: DataFrame, ranked: int = 20) -> DataFrame:
     """Each project's final effort by cost class and sourcing, with the largest ranked."""
     measures = ["final_effort", *SPLITS]
@@ -60,3 +89,9 @@ def largest_recent_rows(efforts: DataFrame, projects: DataFrame, count: int = 50
     return lookup(top(efforts, order, count), projects, "project_id", attributes).select(
         "position", "period", "project_id", "row_kind", *attributes, *STEPS
     )
+
+
+def _selected(efforts: DataFrame, projects: DataFrame, selection: Selection) -> DataFrame:
+    attributes = ["project_key", "project_name", *PROJECT_BREAKDOWNS]
+    rows = lookup(efforts, projects, "project_id", attributes)
+    return rows.where(selection.condition(day="date(concat(period, '-01'))"))

@@ -1,11 +1,13 @@
 """Datasets for analysis in other tools."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
 from effortbook.functions.dates import month_start
 from effortbook.operators.joins import lookup
+from effortbook.storage.folders import Folder
 from effortbook.storage.formats import CSV
-from effortbook.storage.tables import Store, Table
 
 WORKLOG_CONTEXT = ("issue_key", "issue_type", "capex_opex", "epic_id", "team", "sourcing")
 
@@ -19,11 +21,15 @@ def worklog_analysis(worklogs: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
-def export_csv(store: Store, name: str, rows: DataFrame) -> Table:
-    """Writes rows as CSV files with a header, in place of any earlier export of that name.
+def export_csv(rows: DataFrame, parent: str, name: str) -> str:
+    """Writes rows as CSV files with a header to the folder `name` in `parent`, and gives its path.
 
-    The table's `data_folders` say where the files are, and `read` gives the rows back unchanged.
+    The folder holds only this export, so any tool can read it. It is put in place when complete. An
+    earlier export is not deleted but set aside under a name that begins with "_superseded".
     """
-    table = store.table(name, file_format=CSV)
-    table.replace(rows)
-    return table
+    folder, mark = Folder(rows.sparkSession, parent), f"{name}-{uuid4().hex}"
+    CSV.writer(rows).save(f"{folder.path}/_draft-{mark}")
+    if folder.contains(name):
+        folder.rename(name, f"_superseded-{mark}")
+    folder.rename(f"_draft-{mark}", name)
+    return f"{folder.path}/{name}"

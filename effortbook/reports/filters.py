@@ -1,12 +1,12 @@
 """The optional filters of dashboards."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,16 @@ EVERYTHING = Selection()
 def quarter_to_date(today: date) -> Selection:
     """The days of this quarter through today."""
     return Selection(date(today.year, today.month - (today.month - 1) % 3, 1), today)
+
+
+def by_selection(rows: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
+    """Each row once for every `selection` that keeps it, in one pass over the rows."""
+    names = [F.when(selection.condition(), name) for name, selection in selections.items()]
+    return rows.select(F.explode(F.array_compact(F.array(*names))).alias("selection"), "*")
+
+
+def narrowed_to_busiest(rows: DataFrame, selection: Selection, column: str) -> Selection | None:
+    """`selection` for only the commonest non-empty value of `column` in it, the least on ties."""
+    counts = rows.where(selection.condition() & (F.col(column) != "")).groupBy(column).count()
+    busiest = counts.orderBy(F.desc("count"), column).first()
+    return busiest and replace(selection, values={**selection.values, column: busiest[0]})

@@ -1,18 +1,27 @@
 """The dashboards and reports over a folder of deliveries."""
 
+import logging
 from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effortbook.functions.dates import a_year_before
+from effortbook.functions.dates import a_year_before, period_code
 from effortbook.loads.attributes import staff_forms
 from effortbook.plans.models import Models
-from effortbook.reports import chats, effort, exports, issues, people, portfolio, questions
-from effortbook.reports.filters import EVERYTHING, Selection, quarter_to_date
+from effortbook.reports import chats, effort, exports, issues, people, portfolio, questions, sprints
+from effortbook.reports.filters import (
+    EVERYTHING, Selection, by_selection, narrowed_to_busiest, quarter_to_date,
+)
 from effortbook.settings import REPORTING_DAY
+from effortbook.storage.formats import CSV
+from effortbook.storage.scratch import materialize
 from effortbook.storage.tables import Store
 
+logger = logging.getLogger(__name__)
+
+SERVICE_DESK = "DESK"
+
 EXAMPLE_QUESTION = """
     SELECT w.tribe, p.it_domain, count(DISTINCT w.author_id) AS people,
            sum(w.time_spent_seconds) / 3600 AS hours
@@ -20,6 +29,7 @@ EXAMPLE_QUESTION = """
     WHERE w.capex_opex = 'Capitalized'
     GROUP BY w.tribe, p.it_domain
     ORDER BY hours DESC, w.tribe NULLS LAST, p.it_domain NULLS LAST
+    LIMIT 50
 """
 
 
@@ -38,10 +48,14 @@ def timesheet_dashboard(
 
 
 def missing_effort_by_week(
-    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    today: date = REPORTING_DAY,
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
     """Each person's missing effort per month, laid out by week of the month."""
-    return people.missing_by_week(Models.over(spark, data_dir, today).missing_effort)
+    short_days = Models.over(spark, data_dir, today).missing_effort
+    return people.missing_by_week(short_days.where(selection.condition()))
 
 
 def effort_dashboard(
@@ -55,20 +69,63 @@ def effort_dashboard(
     return effort.effort_overview(models.distributed_efforts_2026, models.stage_projects, selection)
 
 
-def project_financial_summary(
+def tribe_effort_steps(
     spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
+    """Each tribe's 2026 effort per month, from logged to final."""
+    models = Models.over(spark, data_dir, today)
+    return effort.tribe_steps(
+        models.effort_ledger(), models.distributed_efforts_2026, models.stage_projects
+    )
+
+
+def project_financial_summary(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = REPORTING_DAY,
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
     """Each project's 2026 effort by cost class and sourcing, with the twenty largest ranked."""
     models = Models.over(spark, data_dir, today)
-    return effort.project_totals(models.distributed_efforts_2026, models.stage_projects)
+    rows = effort.select_efforts(models.distributed_efforts_2026, models.stage_projects, selection)
+    return effort.project_totals(rows, models.stage_projects)
 
 
 def distribution_detail(
-    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    today: date = REPORTING_DAY,
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
     """The 500 newest and largest rows of the 2026 distribution, with each step's amount."""
     models = Models.over(spark, data_dir, today)
-    return effort.largest_recent_rows(models.distributed_efforts_2026, models.stage_projects)
+    rows = effort.select_efforts(models.distributed_efforts_2026, models.stage_projects, selection)
+    return effort.largest_recent_rows(rows, models.stage_projects)
+
+
+def worklog_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = REPORTING_DAY,
+    selections: Mapping[str, Selection] | None = None,
+) -> DataFrame:
+    """Worklogs with their project, epic and organization, once for each selection that keeps them.
+
+    Unless others are given, the selections are all worklogs, the service desk's in this quarter,
+    the stories of the busiest team, and last month's of the busiest person.
+    """
+    details = Models.over(spark, data_dir, today).worklog_details
+    if not selections:
+        details = materialize(details)
+        quarter, stories = quarter_to_date(today), Selection(values={"issue_type": "Story"})
+        last_month = Selection(values={"period": period_code(today, -1)})
+        selections = {
+            "all": EVERYTHING,
+            "project_quarter": Selection(quarter.first_day, today, {"project_key": SERVICE_DESK}),
+            "team_stories": narrowed_to_busiest(details, stories, "team"),
+            "person_month": narrowed_to_busiest(details, last_month, "author_name"),
+        }
+    return by_selection(details, {name: chosen for name, chosen in selections.items() if chosen})
 
 
 def project_health(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
@@ -119,7 +176,8 @@ def export_worklog_analysis(
     dataset = exports.worklog_analysis(
         models.worklogs(*exports.WORKLOG_CONTEXT), models.work_issues
     )
-    return exports.export_csv(Store(spark, store_dir), "worklog_analysis", dataset).read()
+    path = exports.export_csv(dataset, Store(spark, store_dir).path, "worklog_analysis")
+    return CSV.reader(spark, dataset.schema).load(path)
 
 
 def issue_type_inventory(
@@ -215,6 +273,11 @@ def project_velocity(spark: SparkSession, data_dir: str, today: date = REPORTING
     return portfolio.velocity(Models.over(spark, data_dir).work_issues, today)
 
 
+def sprint_burndown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Story points committed, completed, carried over and remaining, per project and sprint."""
+    return sprints.burndown(Models.over(spark, data_dir).work_issues)
+
+
 def recent_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty newest assistant sessions, with a title and their number of messages."""
     return chats.newest_sessions(Models.over(spark, data_dir).source("conversations"))
@@ -227,5 +290,11 @@ def adhoc_sql_question(
     question: str = EXAMPLE_QUESTION,
     max_rows: int = questions.MAX_ANSWER_ROWS,
 ) -> DataFrame:
-    """The answer to a read-only SQL question; by default, capitalized hours by tribe and domain."""
-    return questions.answer(Models.over(spark, data_dir, today), question, max_rows)
+    """The answer to a read-only SQL question; a warning is logged if it has over `max_rows` rows.
+
+    By default it asks for the fifty pairs of tribe and domain with the most capitalized hours.
+    """
+    answer = questions.answer(Models.over(spark, data_dir, today), question, max_rows)
+    if answer.is_cut:
+        logger.warning("The answer has more rows than the %d returned.", max_rows)
+    return answer.rows

@@ -1,44 +1,81 @@
 """Free-form SQL questions over the models."""
 
+import json
 import re
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.errors import ParseException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from effortbook.plans.models import Models
 
 MAX_ANSWER_ROWS = 100
 
-# Parts of a query that run arbitrary code: calls into the JVM, and scripts as transformations.
-_RUNS_CODE = re.compile(
-    r"\b(?:(?:try_)?reflect|java_method)`?\s*\(|\busing\s*r?['\"]", re.IGNORECASE
-)
+# The nodes of an analyzed plan that run arbitrary code.
+_RUNS_CODE = re.compile(r"Reflect|ScriptTransformation|UD[AT]?F")
+
+# The leaves of an analyzed plan that make rows without reading anything.
+_READS_NOTHING = {"CTERelationRef", "LocalRelation", "OneRowRelation", "Range", "UnionLoopRef"}
+_EXPRESSIONS = "org.apache.spark.sql.catalyst.expressions."
 
 
 class RefusedQuestion(ValueError):
-    """A question is not a single, plain query."""
+    """A question is not a single, plain query of the models."""
+
+
+class Answer(NamedTuple):
+    """The first rows of an answer, and whether it has more."""
 
+    rows: DataFrame
+    is_cut: bool
 
-def answer(models: Models, question: str, max_rows: int = MAX_ANSWER_ROWS) -> DataFrame:
+
+def answer(models: Models, question: str, max_rows: int = MAX_ANSWER_ROWS) -> Answer:
     """The first rows of a SELECT in which the models are tables under their names.
 
     The question runs as a subquery, where Spark's parser accepts nothing that writes or changes
-    settings. That guards against mistakes; access to files is for the cluster to restrict.
+    settings. It is first analyzed over stand-ins for the models, so that any file, table or foreign
+    code in that plan is the question's own, however it was spelled, and gets it refused.
     """
-    if _RUNS_CODE.search(question):
-        raise RefusedQuestion("A question may not run scripts or call into the JVM.")
     words = set(re.findall(r"\w+", question.lower()))
     tables = {name: getattr(models, name) for name in Models.names() if name in words}
+    stand_ins = {name: _stand_in(rows) for name, rows in tables.items()}
+    plan = _query(models.spark, question, stand_ins)._jdf.queryExecution().analyzed()
+    json.loads(plan.toJSON(), object_hook=_inspect)
+
+    query = _query(models.spark, question, tables)
+    first = query.limit(max_rows + 1).collect()
+    rows = models.spark.createDataFrame(first[:max_rows], query.schema)
+    return Answer(rows, is_cut=len(first) > max_rows)
+
+
+def _query(spark: SparkSession, question: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     body = question.strip().rstrip(";")
     if tables:
         body = body.replace("{", "{{").replace("}", "}}")
     definitions = [f"{name} AS (SELECT * FROM {{{name}}})" for name in tables]
     scope = f"WITH {', '.join(definitions)}" if tables else ""
     try:
-        return (
-            models.spark.sql(f"SELECT * FROM ({scope} SELECT * FROM (\n{body}\n))", **tables)
-            .limit(max_rows)
-        )
+        return spark.sql(f"SELECT * FROM ({scope} SELECT * FROM (\n{body}\n))", **tables)
     except ParseException as error:
         reason = str(error).strip().splitlines()[0]
         raise RefusedQuestion(f"A question must be one SELECT statement. {reason}") from error
+
+
+def _stand_in(rows: DataFrame) -> DataFrame:
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
+    return rows.sparkSession.range(0).select(*columns)
+
+
+def _inspect(node: dict) -> None:
+    """Refuses a node of a plan, given as JSON, that runs code or reads data."""
+    if "num-children" not in node:
+        return
+    kind = node["class"].rpartition(".")[2].rstrip("$")
+    if _RUNS_CODE.search(kind):
+        raise RefusedQuestion("A question may not run scripts or call into the JVM or Python.")
+    is_relation = not (node["num-children"] or node["class"].startswith(_EXPRESSIONS))
+    if is_relation and kind not in _READS_NOTHING:
+        raise RefusedQuestion("A question may read only the models.")

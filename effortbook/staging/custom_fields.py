@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from effortbook.functions import json_text
-from effortbook.functions.sql import each, let, literal, named, one_of, record, translate
+from effortbook.functions.sql import each, keep, let, literal, named, one_of, record, translate
 from effortbook.functions.text import joined
 from effortbook.staging.rich_text import node_texts
 
@@ -67,6 +67,21 @@ def story_points(custom_fields: str) -> str:
     )
 
 
+def sprints(custom_fields: str) -> str:
+    """The `id` and `name` of each entry of an issue's sprint list whose id is a plain number."""
+    fields = json_text.members(json_text.well_formed(custom_fields))
+    entries = json_text.elements(json_text.member(fields, FIELD_IDS["Sprint"]))
+    digits = literal(r"\A[0-9]{1,18}\z")
+    found = each(
+        each(entries, json_text.members),
+        lambda pairs: record(
+            id=f"try_cast(regexp_extract({json_text.member(pairs, 'id')}, {digits}, 0) AS bigint)",
+            name=json_text.member_text(pairs, "name"),
+        ),
+    )
+    return keep(found, lambda sprint: f"{sprint}.id IS NOT NULL")
+
+
 def _list_items(json: str) -> str:
     """The id and the possible labels of each object in a list; null if the value is no list."""
     keys = ["id", *LIST_LABELS.values()]

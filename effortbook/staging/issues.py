@@ -1,11 +1,14 @@
 """Work issues and their place in the issue tree."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
-from effortbook.functions.sql import array_of, flag, let, literal, named, one_of
-from effortbook.operators.joins import lookup
+from effortbook.functions.sql import array_of, flag, let, literal, named, one_of, record
+from effortbook.operators.joins import attach, lookup
 from effortbook.operators.latest import latest
 from effortbook.staging.rich_text import node_texts
+from effortbook.storage.scratch import materialize
 
 # Staff records are kept in the tracker too, as issues of the type "employee" (Turkish).
 STAFF_RECORD_TYPE = "çalışan"
@@ -53,14 +56,14 @@ def issue_texts(issues: DataFrame) -> DataFrame:
 
 def with_epic(issues: DataFrame) -> DataFrame:
     """Issues with `epic_id`, the nearest epic among themselves and their ancestors."""
-    return _with_ancestors(issues, ["issue_id"]).selectExpr("*", "epic.issue_id AS epic_id").drop(
+    return with_ancestors(issues, ["issue_id"]).selectExpr("*", "epic.issue_id AS epic_id").drop(
         "ancestors", "epic"
     )
 
 
 def hierarchy(issues: DataFrame) -> DataFrame:
     """Each issue's ancestors level by level, and its nearest epic. A cycle simply repeats."""
-    return _with_ancestors(issues, ["issue_id", "issue_key", "summary"]).selectExpr(
+    return with_ancestors(issues, ["issue_id", "issue_key", "summary"]).selectExpr(
         "issue_id",
         *(f"ancestors[{level}] AS l{level + 1}_issue_id" for level in range(HIERARCHY_LEVELS)),
         "epic.issue_id AS epic_id",
@@ -69,22 +72,33 @@ def hierarchy(issues: DataFrame) -> DataFrame:
     )
 
 
-def _with_ancestors(issues: DataFrame, epic_columns: list[str]) -> DataFrame:
+def with_ancestors(issues: DataFrame, epic_columns: list[str]) -> DataFrame:
     """Adds the ids of the `ancestors` and a struct of the nearest `epic`'s columns.
 
-    Every level looks up the same struct, so that Spark builds the index of parents only once.
+    The climb is made once per parent, on a narrow stored copy, and its result is joined to the
+    issues once. A row with no parent to seek goes by a key of its own, so that null is no hot key.
     """
     as_epic = (
         f"IF({one_of('lower(issue_type)', EPIC_TYPES)}, struct({', '.join(epic_columns)}), NULL)"
     )
-    parents = by_key(issues, f"struct(issue_id, parent_key, {as_epic} AS epic) AS node")
+    node = f"struct(issue_id, parent_key, {as_epic} AS epic) AS node"
+    nodes = materialize(issues.selectExpr("issue_key", "issue_id", node))
+    index = by_key(nodes.where("issue_key IS NOT NULL"), "node")
+
+    lines = nodes.selectExpr("node.parent_key AS start").dropna().distinct()
+    lines = attach(lines, index, {"start": "issue_key"}, ["node AS level1"], "inner")
     levels = [f"level{level}" for level in range(1, HIERARCHY_LEVELS + 1)]
-    next_key = "parent_key"
-    for level in levels:
-        issues = lookup(issues, parents, {next_key: "issue_key"}, [f"node AS {level}"])
-        next_key = f"{level}.parent_key"
-    return issues.selectExpr(
-        f"* EXCEPT ({', '.join(levels)})",
-        f"{array_of(f'{level}.issue_id' for level in levels)} AS ancestors",
-        f"coalesce({as_epic}, {', '.join(f'{level}.epic' for level in levels)}) AS epic",
+    for below, level in pairwise(levels):
+        wanted = f"{below}.parent_key"
+        lines = lookup(lines, index, {f"coalesce({wanted}, start)": "issue_key"}, ["node"])
+        lines = lines.selectExpr("* EXCEPT (node)", f"IF({wanted} IS NULL, NULL, node) AS {level}")
+    line = record(
+        ancestors=array_of(f"{level}.issue_id" for level in levels),
+        epic=f"coalesce({', '.join(f'{level}.epic' for level in levels)})",
+    )
+    by_parent = {"coalesce(parent_key, string(issue_id))": "start"}
+    return lookup(issues, lines, by_parent, [f"{line} AS line"]).selectExpr(
+        "* EXCEPT (line)",
+        "IF(parent_key IS NULL, NULL, line.ancestors) AS ancestors",
+        f"coalesce({as_epic}, IF(parent_key IS NULL, NULL, line.epic)) AS epic",
     )

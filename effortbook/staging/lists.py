@@ -1,9 +1,11 @@
-"""The hand-kept lists: issue types, accounting periods and the project inventory."""
+"""The hand-kept lists: issue types, accounting periods and the lists about projects."""
 
 from pyspark.sql import DataFrame
 
 from effortbook.functions import json_text
-from effortbook.functions.sql import computed_once, flag, let, literal, named, one_of
+from effortbook.functions.sql import computed_once, each, flag, let, literal, named, one_of
+from effortbook.functions.text import joined
+from effortbook.operators.frames import stack
 from effortbook.operators.joins import lookup
 from effortbook.operators.latest import latest
 
@@ -11,6 +13,8 @@ from effortbook.operators.latest import latest
 YES_WORDS = ("evet", "yes")
 LOCKED_FLAG = "Evet"
 
+TYPED_LISTS = ("project_inventory", "project_risks", "project_registry", "team_map")
+
 
 def cost_classes(issue_types: DataFrame) -> DataFrame:
     """The classification of each issue type, under its title in lower case as `type_key`."""
@@ -21,10 +25,11 @@ def cost_classes(issue_types: DataFrame) -> DataFrame:
     return latest(types, ["type_key"], "type_id")
 
 
-def accounting_periods(calc_periods: DataFrame) -> DataFrame:
-    """Each accounting month with its lock."""
+def accounting_periods(calc_periods: DataFrame, *columns: str) -> DataFrame:
+    """Each accounting month with its lock, and any further expressions."""
     return calc_periods.selectExpr(
-        "period_code AS period", f"lock_flag <=> {literal(LOCKED_FLAG)} AS is_locked", "lock_date"
+        "period_code AS period", f"lock_flag <=> {literal(LOCKED_FLAG)} AS is_locked", "lock_date",
+        *columns,
     )
 
 
@@ -40,51 +45,89 @@ def plain_value(value: str) -> str:
     return json_text.as_text(let(json_text.members(value), shown))
 
 
-def project_risks(list_items: DataFrame) -> DataFrame:
-    """Each recorded risk with its project, status and owner."""
-    return _with_fields(list_items.where("list_name = 'project_risks'")).select(
-        "item_id",
-        *named(
-            project_code=_field("Title"),
-            project_name=let(json_text.member("fields", "Project"), plain_value),
-            risk=_field("Risk"),
-            risk_status=_field("RiskStatus"),
-            owner=let(json_text.member("fields", "Owner"), plain_value),
-        ),
-        "modified",
+def typed_list(list_items: DataFrame, name: str) -> DataFrame:
+    """The items of one of the `TYPED_LISTS` that are JSON objects, with a column per field."""
+    items = _with_fields(list_items.where(f"list_name = {literal(name)}"))
+    return items.where("fields IS NOT NULL").select(
+        "item_id", *named(project_code=_field("Title"), **_typed_fields()[name]),
+        "modified", "loaded_at",
     )
 
 
-def risk_register(list_items: DataFrame) -> DataFrame:
+def rejected_items(list_items: DataFrame) -> DataFrame:
+    """The items of the `TYPED_LISTS` that are no JSON objects."""
+    items = _with_fields(list_items.where(one_of("list_name", TYPED_LISTS)))
+    return items.where("fields IS NULL").drop("fields")
+
+
+def risk_register(
+    inventory: DataFrame, risks: DataFrame, registry: DataFrame, teams: DataFrame
+) -> DataFrame:
     """The typed project inventory, with each project's risks, team and registration."""
-    inventory = _with_fields(list_items.where("list_name = 'project_inventory'")).select(
-        "item_id",
-        *named(
-            project_code=_field("Title"),
-            progress=_field("Progress"),
-            is_executive=_switch("ExecutiveDashboard"),
-            is_strategic=_switch("Strategic"),
-            escalation=let(_field("Escalation"), _whole_number),
-        ),
-    )
-    others = _with_fields(list_items.where("list_name != 'project_inventory'")).select(
-        "list_name", *named(title=_field("Title"), status=_field("RiskStatus"), team=_field("Team"))
-    )
     figures = {
-        "risks": "count_if(list_name = 'project_risks')",
-        "open_risks": "count_if(list_name = 'project_risks' AND status = 'Open')",
-        "team": "max(IF(list_name = 'team_map', team, NULL))",
-        "in_registry": "any(list_name = 'project_registry')",
+        "risks": "count(is_open)",
+        "open_risks": "count_if(is_open)",
+        "team": "max(team)",
+        "in_registry": "any(is_registered)",
     }
-    related = others.groupBy("title").agg(*named(**figures))
-    register = lookup(inventory, related, {"project_code": "title"}, list(figures))
+    related = stack([
+        risks.selectExpr("project_code", "risk_status <=> 'Open' AS is_open"),
+        teams.select("project_code", "team"),
+        registry.selectExpr("project_code", "true AS is_registered"),
+    ]).groupBy("project_code").agg(*named(**figures))
+    projects = inventory.drop("manager", "modified", "loaded_at")
+    register = lookup(projects, related, "project_code", list(figures))
     return register.fillna({"risks": 0, "open_risks": 0, "in_registry": False})
 
 
+def registered_projects(registry: DataFrame, projects: DataFrame) -> DataFrame:
+    """Each registry item with the attributes of the newest project that has its code as key."""
+    attributes = [
+        "project_id", "category", "customer", "it_domain", "tribe", "product_group", "product",
+        "hosting", "business_line",
+    ]
+    by_key = latest(projects.select("project_key", *attributes), ["project_key"], "project_id")
+    return lookup(registry, by_key, {"project_code": "project_key"}, attributes).select(
+        "item_id", "project_code", "modified", "domains", "is_archived", "folder_path", *attributes
+    )
+
+
+def _typed_fields() -> dict[str, dict[str, str]]:
+    def plain(key: str) -> str:
+        return let(json_text.member("fields", key), plain_value)
+
+    def within(value: str, key: str) -> str:
+        return json_text.member_text(json_text.members(value), key)
+
+    domains = json_text.elements(json_text.member("fields", "Domains"))
+    archived = json_text.member("fields", "Archived")
+    return {
+        "project_inventory": {
+            "progress": _field("Progress"),
+            "is_executive": _switch("ExecutiveDashboard"),
+            "is_strategic": _switch("Strategic"),
+            "escalation": let(_field("Escalation"), _whole_number),
+            "manager": plain("Manager"),
+        },
+        "project_risks": {
+            "project_name": plain("Project"),
+            "risk": _field("Risk"),
+            "risk_status": _field("RiskStatus"),
+            "owner": plain("Owner"),
+        },
+        "project_registry": {
+            "domains": joined(each(domains, lambda entry: within(entry, "LookupValue")), ", "),
+            "is_archived": f"CASE {archived} WHEN 'true' THEN true WHEN 'false' THEN false END",
+            "folder_path": within(json_text.member("fields", "Folder"), "Path"),
+        },
+        "team_map": {"team": _field("Team"), "team_name": plain("Team")},
+    }
+
+
 def _with_fields(items: DataFrame) -> DataFrame:
-    """The items that are JSON objects, with their members as `fields`."""
+    """Items with their members as `fields`, null unless they are JSON objects."""
     fields = computed_once(json_text.members(json_text.well_formed("item_fields")))
-    return items.select("*", *named(fields=fields)).where("fields IS NOT NULL")
+    return items.select("*", *named(fields=fields))
 
 
 def _field(key: str) -> str:

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.plans.models import Models
-from effortbook.sources.deliveries import DeliveryFolder
-from effortbook.staging.lists import project_risks, risk_register
-from effortbook.staging.projects import property_rows
+from effortbook.staging.lists import registered_projects, risk_register
 from effortbook.storage.tables import Store
 
 
@@ -21,7 +19,7 @@ def stage_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_project_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's portfolio properties, with standard names and cleaned values."""
-    return property_rows(Models.over(spark, data_dir).raw_projects)
+    return Models.over(spark, data_dir).stage_project_properties
 
 
 def stage_projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +41,18 @@ def issue_hierarchy(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def project_risk_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept project inventory, with each project's risks, team and registration."""
-    return risk_register(DeliveryFolder(spark, data_dir).current("list_items"))
+    models = Models.over(spark, data_dir)
+    return risk_register(
+        models.project_inventory, models.project_risks, models.project_registry, models.team_map
+    )
 
 
 def stage_project_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every risk of the hand-kept risk list, with its project, status and owner."""
-    return project_risks(DeliveryFolder(spark, data_dir).current("list_items"))
+    return Models.over(spark, data_dir).project_risks.drop("loaded_at")
+
+
+def stage_project_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept project registry, with the portfolio attributes of each item's project."""
+    models = Models.over(spark, data_dir)
+    return registered_projects(models.project_registry, models.stage_projects)

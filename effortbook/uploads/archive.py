@@ -7,6 +7,7 @@ from effortbook.functions.numbers import total, zero_filled
 from effortbook.functions.sql import identifier, named
 from effortbook.operators.joins import lookup, unmatched
 from effortbook.storage.tables import Store
+from effortbook.uploads.budgets import budget_lines
 from effortbook.uploads.parsing import parse_uploads
 from effortbook.uploads.versions import version_registry, with_file_facts
 
@@ -73,6 +74,10 @@ class UploadArchive:
         """Makes the published version readable in SQL under the dataset's name."""
         self.read(dataset).createOrReplaceTempView(identifier(dataset))
 
+    def budget_lines(self) -> DataFrame:
+        """The records of the versions that are published now, as typed budget lines."""
+        return budget_lines(self._requests.read(), self.registry())
+
     def catalog(self) -> DataFrame:
         """Each dataset's active version, with who uploaded it when and how many records it has."""
         uploads = self._active_uploads()

@@ -1,11 +1,17 @@
 """The uploads in a folder of deliveries, stored in `store_dir` or in scratch space without one."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.operators.frames import spread
+from effortbook.plans.models import Models
+from effortbook.settings import REPORTING_DAY
 from effortbook.sources.deliveries import DeliveryFolder
 from effortbook.storage.tables import Store
+from effortbook.threads import concurrently
 from effortbook.uploads.archive import UploadArchive, store_sheets
+from effortbook.uploads.budgets import budgets_against_effort
 from effortbook.uploads.parsing import parse_csv_uploads, parse_json_uploads, sheet_cells
 
 
@@ -45,6 +51,17 @@ def upload_previews(spark: SparkSession, data_dir: str, store_dir: str | None =
     return _archive(spark, data_dir, store_dir).previews()
 
 
+def upload_cross_analysis(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORTING_DAY
+) -> DataFrame:
+    """The budgets in each dataset's published version against their projects' allocated effort."""
+    models = Models.over(spark, data_dir, today)
+    archive, efforts = concurrently(
+        spark, lambda: _archive(spark, data_dir, store_dir), lambda: models.distributed_efforts_all
+    )
+    return budgets_against_effort(archive.budget_lines(), models.raw_projects, efforts)
+
+
 def _archive(spark: SparkSession, data_dir: str, store_dir: str | None) -> UploadArchive:
     archive = UploadArchive(Store(spark, store_dir))
     archive.submit(DeliveryFolder(spark, data_dir).read("uploads"))

@@ -8,12 +8,17 @@ import pytest
 from effortbook.session import local_session
 from effortbook.storage.tables import Store
 from tests.odd_deliveries import write_deliveries, write_odd_deliveries
+from tests.small_portfolio import write_small_portfolio
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # The time zone is far from UTC, so that any dependence on it shows.
-    session = local_session(8, {"spark.sql.session.timeZone": "America/Los_Angeles"})
+    settings = {
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+    }
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -21,6 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic deliveries of about two thousand issues."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -30,6 +37,12 @@ def odd_dir(tmp_path_factory) -> str:
     return write_odd_deliveries(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def small_dir(tmp_path_factory) -> str:
+    """A handful of deliveries whose results can be worked out by hand."""
+    return write_small_portfolio(tmp_path_factory.mktemp("small"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """Every table, without rows."""

@@ -53,8 +53,28 @@ def test_an_answer_keeps_its_order_and_is_capped(spark, odd_dir):
     question = """
         WITH known AS (SELECT project_id FROM RAW_PROJECTS)
         SELECT project_id, '{braces}' FROM known ORDER BY project_id DESC; """
-    rows = answer(Models.over(spark, odd_dir), question, max_rows=2).collect()
-    assert rows == [(12, "{braces}"), (11, "{braces}")]
+    rows, is_cut = answer(Models.over(spark, odd_dir), question, max_rows=2)
+    assert rows.collect() == [(12, "{braces}"), (11, "{braces}")] and is_cut
+
+
+def test_harmless_text_is_not_mistaken_for_code(spark, small_dir):
+    question = """
+        SELECT team, rank() OVER (ORDER BY team) FROM team_map
+        WHERE team NOT LIKE '%using' AND team NOT IN (SELECT 'reflect(' FROM VALUES (1))"""
+    rows, is_cut = answer(Models.over(spark, small_dir), question, max_rows=1)
+    assert rows.collect() == [("New", 1)] and not is_cut
+
+
+def test_a_new_export_takes_the_place_of_the_last(spark, small_dir, tmp_path):
+    for _ in range(2):
+        queries.export_worklog_analysis(spark, small_dir, str(tmp_path))
+    assert spark.read.csv(str(tmp_path / "worklog_analysis"), header=True).count() == 6
+
+
+@pytest.mark.parametrize("query", [queries.project_financial_summary, queries.distribution_detail])
+def test_effort_reports_can_be_narrowed_to_a_tribe(spark, small_dir, query):
+    rows = query(spark, small_dir, selection=Selection(values={"tribe": "West"}))
+    assert rows_of(rows, "project_id", "final_effort") == [(20, 1)]
 
 
 @pytest.mark.parametrize(
@@ -65,12 +85,15 @@ def test_an_answer_keeps_its_order_and_is_capped(spark, odd_dir):
         "WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY 'out' USING csv SELECT * FROM one",
         "SELECT 1; SELECT 2",
         "SELECT reflect('java.lang.System', 'gc')",
+        "SELECT reflect/**/('java.lang.Math', 'abs', -3)",
+        "SELECT (SELECT IDENTIFIER('try_' || 'reflect')('java.lang.Math', 'abs', -3))",
         "SELECT TRANSFORM(1) USING 'cat'",
+        "SELECT 1 FROM dim_hr WHERE EXISTS (SELECT 1 FROM parquet.`{folder}/accounts.parquet`)",
     ],
 )
 def test_only_plain_queries_are_answered(spark, odd_dir, question):
     with pytest.raises(RefusedQuestion):
-        answer(Models.over(spark, odd_dir), question)
+        answer(Models.over(spark, odd_dir), question.format(folder=odd_dir))
 
 
 def test_every_query_is_listed_in_the_guide():

@@ -1,17 +1,21 @@
 """The warehouse jobs and their command line. The broken batch is made up for the tests."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from inspect import signature
 
 import pytest
 
+from effortbook.catalog import QUERIES
 from effortbook.cli import main
 from effortbook.core.snapshots import frozen_periods
 from effortbook.plans import warehouse
+from effortbook.plans.models import Models
 from effortbook.plans.steps import StepFailed
 from effortbook.reports.queries import (
     effort_dashboard, home_kpi_tiles, project_activity, timesheet_dashboard, weekly_workload,
 )
-from effortbook.sources.deliveries import DeliveryFolder
+from effortbook.sources.deliveries import DeliveryFolder, NeedsDeliveries
 from effortbook.sources.landing import LandingZone
 from effortbook.sql_statements import statements
 from effortbook.storage.tables import Store
@@ -64,7 +68,8 @@ def refreshed(spark, sample_dir, zone, first_build):
 
 @pytest.mark.parametrize("name", DERIVED_TABLES)
 def test_a_refreshed_table_equals_a_fresh_build(refreshed, sample_dir, name):
-    assert_same_rows(refreshed.table(name).read(), run_sql(statements()[name], sample_dir))
+    stored = Models.of_warehouse(refreshed, TODAY).stored(name)
+    assert_same_rows(stored, run_sql(statements()[name], sample_dir))
 
 
 def test_the_refresh_stores_its_key_tests(refreshed, sample_dir):
@@ -119,6 +124,9 @@ def test_a_failed_step_stops_its_dependents_and_the_next_run_resumes(
         (["ask", "SELECT max(period_end) FROM dim_calc_period"], 0, "2026-06-30"),
         (["export", "dim_hr"], 0, "exports/dim_hr"),
         (["report", "oldest_open_issues"], 0, "reports/oldest_open_issues"),
+        (["report", "missing_effort_by_week", "--where", "team", "x"], 0, "by_week"),
+        (["ask", "SELECT * FROM dim_hr", "--max-rows", "1"], 0, "has more than 1 rows"),
+        (["obsolete-folders"], 0, "fact_worklogs/write_id="),
         (["validate"], 1, "FAIL"),
         (["check", "--data", "{data}"], 1, "check_negative_worklogs"),
         (["job-health", "--data", "{data}"], 0, "hourly"),
@@ -139,3 +147,34 @@ def test_commands_report_on_the_warehouse(
 def test_reports_give_the_same_from_the_stored_marts(spark, refreshed, sample_dir, query):
     expected = run_sql(statements()[query.__name__], sample_dir)
     assert_same_rows(query(spark, refreshed.path), expected)
+
+
+def test_reading_queries_agree_on_a_warehouse_or_are_refused(spark, refreshed, sample_dir):
+    """Those that take a day are asked for an earlier one than the warehouse was built for."""
+    warehouse.list_refresh(refreshed, DeliveryFolder(spark, sample_dir), TODAY)
+
+    def outcome(name: str) -> str:
+        query = QUERIES[name]
+        day = {"today": date(2026, 3, 31)} if "today" in signature(query).parameters else {}
+        try:
+            assert_same_rows(query(spark, refreshed.path, **day), query(spark, sample_dir, **day))
+        except NeedsDeliveries:
+            return "refused"
+        except AssertionError as difference:
+            return str(difference)
+        return "same"
+
+    readers = [
+        name
+        for name, query in QUERIES.items()
+        if "store_dir" not in signature(query).parameters and not name.startswith("approx")
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        outcomes = dict(zip(readers, pool.map(outcome, readers)))
+    need_deliveries = [
+        "check_issue_project_mismatch", "check_layer_row_counts", "check_project_duplicate_keys",
+        "issue_cycle_times", "recent_chat_sessions", "run_health_summary",
+        "snapshot_status_changes",
+    ]
+    others = {name: found for name, found in outcomes.items() if found != "same"}
+    assert others == dict.fromkeys(need_deliveries, "refused")

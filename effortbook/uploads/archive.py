@@ -8,15 +8,15 @@ from effortbook.functions.sql import identifier, named
 from effortbook.operators.joins import lookup, unmatched
 from effortbook.storage.tables import Store
 from effortbook.uploads.budgets import budget_lines
-from effortbook.uploads.parsing import parse_uploads
+from effortbook.uploads.parsing import parse_uploads, sheet_records
 from effortbook.uploads.versions import version_registry, with_file_facts
 
 PREVIEW_ROWS = 50
 
 
 def store_sheets(store: Store, name: str, sheets: DataFrame) -> DataFrame:
-    """Stores parsed sheets as the table `name`, and why any were rejected as `name`_rejected."""
-    stored = store.save(name, sheets)
+    """Stores the `sheet_records` as the table `name`, and the rejections as `name`_rejected."""
+    stored = store.save(name, sheet_records(sheets))
     rejected = stored.where("rejection IS NOT NULL").select(
         "upload_id", "sheet_number", "rejection"
     )
@@ -24,9 +24,9 @@ def store_sheets(store: Store, name: str, sheets: DataFrame) -> DataFrame:
     return stored
 
 
-def sheet_as_table(sheets: DataFrame, upload_id: int, sheet_number: int = 1) -> DataFrame:
-    """One parsed sheet as a table of text columns. Repeated column names are numbered."""
-    sheet = sheets.where(
+def sheet_as_table(records: DataFrame, upload_id: int, sheet_number: int = 1) -> DataFrame:
+    """One sheet of `sheet_records` as a table of text columns. Repeated names are numbered."""
+    sheet = records.where(
         (F.col("upload_id") == upload_id) & (F.col("sheet_number") == sheet_number)
     )
     header = sheet.select("columns", "rejection").first()
@@ -40,7 +40,7 @@ def sheet_as_table(sheets: DataFrame, upload_id: int, sheet_number: int = 1) ->
     for index, name in enumerate(header.columns):
         # A cleaned name never has two underscores in a row, so the numbered name is free.
         cells[f"{name}__{index + 1}" if name in cells else name] = f"get(cells, {index})"
-    return sheet.selectExpr("explode(records) AS cells").select(*named(**cells))
+    return sheet.where("row_index IS NOT NULL").select(*named(**cells))
 
 
 class UploadArchive:
@@ -68,7 +68,7 @@ class UploadArchive:
         if entry is None:
             raise LookupError(f"Dataset {dataset!r} has no version {version or 'published'}")
         upload = self._requests.read().where(F.col("upload_id") == entry.upload_id)
-        return sheet_as_table(parse_uploads(upload), entry.upload_id, sheet_number)
+        return sheet_as_table(sheet_records(parse_uploads(upload)), entry.upload_id, sheet_number)
 
     def create_view(self, dataset: str) -> None:
         """Makes the published version readable in SQL under the dataset's name."""

@@ -107,11 +107,18 @@ def parse_json_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def sheet_cells(sheets: DataFrame) -> DataFrame:
-    """One row per cell of the accepted sheets; a short record is padded with nulls."""
+def sheet_records(sheets: DataFrame) -> DataFrame:
+    """One row per record, with its `row_index` and `cells`; null for a rejected or empty sheet."""
+    accepted = "IF(rejection IS NULL, records, NULL)"
+    return sheets.selectExpr(
+        "* EXCEPT (records)", f"posexplode_outer({accepted}) AS (row_index, cells)"
+    )
+
+
+def sheet_cells(records: DataFrame) -> DataFrame:
+    """One row per cell of `sheet_records`; a short record is padded with nulls."""
     return (
-        sheets.where("rejection IS NULL")
-        .selectExpr("*", "posexplode(records) AS (row_index, cells)")
+        records.where("row_index IS NOT NULL")
         .selectExpr("*", "posexplode(columns) AS (column_index, column_name)")
         .selectExpr(
             *_SHEET_KEY,

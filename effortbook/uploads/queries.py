@@ -18,8 +18,8 @@ from effortbook.uploads.parsing import parse_csv_uploads, parse_json_uploads, sh
 def upload_csv_files(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every cell of the uploaded CSV files and workbook sheets, under a clean column name."""
     uploads = spread(DeliveryFolder(spark, data_dir).read("uploads"), "upload_id")
-    sheets = store_sheets(Store(spark, store_dir), "csv_sheets", parse_csv_uploads(uploads))
-    return sheet_cells(sheets).select(
+    records = store_sheets(Store(spark, store_dir), "csv_sheets", parse_csv_uploads(uploads))
+    return sheet_cells(records).select(
         "upload_id", "sheet_number", "record_number", "column_number", "table_suffix",
         "column_name", "cell_value",
     )
@@ -30,8 +30,8 @@ def upload_json_files(
 ) -> DataFrame:
     """Every cell of the uploaded JSON files, with nested values kept as JSON text."""
     uploads = spread(DeliveryFolder(spark, data_dir).read("uploads"), "upload_id")
-    sheets = store_sheets(Store(spark, store_dir), "json_sheets", parse_json_uploads(uploads))
-    return sheet_cells(sheets).select(
+    records = store_sheets(Store(spark, store_dir), "json_sheets", parse_json_uploads(uploads))
+    return sheet_cells(records).select(
         "upload_id", "record_number", "column_name", "cell_value", "is_json_column"
     )
 

@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from effortbook.functions.sql import array_of, flag, let, literal, named, one_of, record
-from effortbook.operators.joins import attach, lookup
+from effortbook.operators.joins import lookup
 from effortbook.operators.latest import latest
 from effortbook.staging.rich_text import node_texts
 from effortbook.storage.scratch import materialize
@@ -75,18 +75,21 @@ def hierarchy(issues: DataFrame) -> DataFrame:
 def with_ancestors(issues: DataFrame, epic_columns: list[str]) -> DataFrame:
     """Adds the ids of the `ancestors` and a struct of the nearest `epic`'s columns.
 
-    The climb is made once per parent, on a narrow stored copy, and its result is joined to the
-    issues once. A row with no parent to seek goes by a key of its own, so that null is no hot key.
+    The climb is made within a narrow stored table of only the parents, and its result is joined
+    to the issues once. A row with no parent to seek goes by its own key, so null is no hot key.
     """
     as_epic = (
         f"IF({one_of('lower(issue_type)', EPIC_TYPES)}, struct({', '.join(epic_columns)}), NULL)"
     )
-    node = f"struct(issue_id, parent_key, {as_epic} AS epic) AS node"
-    nodes = materialize(issues.selectExpr("issue_key", "issue_id", node))
-    index = by_key(nodes.where("issue_key IS NOT NULL"), "node")
-
-    lines = nodes.selectExpr("node.parent_key AS start").dropna().distinct()
-    lines = attach(lines, index, {"start": "issue_key"}, ["node AS level1"], "inner")
+    node = f"struct(issue_id, parent_key, {as_epic} AS epic)"
+    index = materialize(
+        issues.selectExpr(f"stack(2, issue_key, {node}, parent_key, NULL) AS (issue_key, node)")
+        .where("issue_key IS NOT NULL")
+        .groupBy("issue_key")
+        .agg(*named(node="max_by(node, node.issue_id)", is_parent="any(node IS NULL)"))
+        .where("is_parent AND node IS NOT NULL")
+    )
+    lines = index.selectExpr("issue_key AS start", "node AS level1")
     levels = [f"level{level}" for level in range(1, HIERARCHY_LEVELS + 1)]
     for below, level in pairwise(levels):
         wanted = f"{below}.parent_key"

@@ -130,3 +130,10 @@ def test_largest_gaps_within_and_between_blocks(spark, count):
     assert rows_of(found) == [
         (at, low, high, -size) for at, (size, low, high) in enumerate(gaps[:count], 1)
     ]
+
+
+@pytest.mark.parametrize(("model", "most"), [("dim_projects", 10), ("fact_worklogs", 27)])
+def test_shuffles_when_nothing_can_be_broadcast(spark, odd_dir, configure, capsys, model, most):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    plan = plan_of(getattr(Models.over(spark, odd_dir), model), capsys)
+    assert plan.count("- Exchange ") <= most

@@ -54,15 +54,20 @@ def merge_recent_issues(
     table: Table, deliveries: DataFrame, today: date, lookback_days: int = ISSUE_LOOKBACK_DAYS
 ) -> None:
     """Upserts recently updated issues by key, so an issue that moved keeps its old row too."""
-    upsert(table, issues_per_key(_updated_within(deliveries, today, lookback_days)), ["issue_key"])
+    batch = issues_per_key(_updated_within(deliveries, today, lookback_days))
+    upsert(table, batch, ["issue_key"], newer_by="loaded_at")
 
 
 def merge_recent_worklogs(
-    table: Table, deliveries: DataFrame, today: date, lookback_days: int = WORKLOG_LOOKBACK_DAYS
+    table: Table,
+    deliveries: DataFrame,
+    today: date,
+    lookback_days: int = WORKLOG_LOOKBACK_DAYS,
+    **properties,
 ) -> None:
     """Upserts recently updated worklogs by id."""
     batch = current("worklogs", _updated_within(deliveries, today, lookback_days))
-    upsert(table, batch, ["worklog_id"])
+    upsert(table, batch, ["worklog_id"], newer_by="loaded_at", **properties)
 
 
 def merge_pending(store: Store, feed: Feed, name: str, today: date, lookback_days: int) -> None:
@@ -74,13 +79,14 @@ def merge_pending(store: Store, feed: Feed, name: str, today: date, lookback_day
     read_before = table.properties().get(progress, [])
     if (arrival := feed.pending(name, read_before)) is None:
         return
+    batches = {progress: sorted(read_before + arrival.batches)}
+    if name == "worklogs":
+        merge_recent_worklogs(table, arrival.rows, today, lookback_days, **batches)
+        return
     with Scratch(store.spark) as scratch:
         recent = scratch.materialize(_updated_within(arrival.rows, today, lookback_days))
-        if name == "issues":
-            by_key = issues_by_key_table(store)
-            upsert(by_key, issues_per_key(recent), ["issue_key"], newer_by="loaded_at")
-        batches = {progress: sorted(read_before + arrival.batches)}
-        upsert(table, current(name, recent), [RECORD_IDS[name]], newer_by="loaded_at", **batches)
+        merge_recent_issues(issues_by_key_table(store), recent, today, lookback_days)
+        upsert(table, current("issues", recent), ["issue_id"], newer_by="loaded_at", **batches)
 
 
 def merge_actions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

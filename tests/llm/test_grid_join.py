@@ -2,12 +2,16 @@
 
 from math import inf, nan
 
+import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from effortbook.llm.grid_join import near_blocks, similar_vectors
-from tests.comparison import rows_of
+from effortbook.llm.queries import near_duplicate_embeddings
+from effortbook.sql_statements import statements
+from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import classes_by_brute_force, frame, with_clashes
 
 
@@ -32,6 +36,18 @@ def test_links_and_components_equal_brute_force(spark, block_rows):
     assert found.where("kept != (vec_id = component_id)").isEmpty()
 
 
+def test_the_query_matches_its_statement(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(40, 64))[rng.integers(40, size=300)] + rng.normal(0, 0.3, (300, 64))
+    embedding = pa.array([*points.tolist(), None, [0] * 64, [nan] * 64], pa.list_(pa.float32()))
+    table = pa.table({"vec_id": range(303), "embedding": embedding, "label": np.arange(303) % 2})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    with duckdb.connect() as connection:
+        connection.register("embeddings", table)
+        expected = connection.sql(statements()["near_duplicate_embeddings"]).to_arrow_table()
+    assert_same_rows(near_duplicate_embeddings(spark, str(tmp_path)), expected)
+
+
 def test_only_near_blocks_are_paired(spark):
     boxes = spark.range(2000).selectExpr(
         "0 AS space", "id AS block", "array(id * 1D) AS low", "array(id + 0.9D) AS high"

@@ -52,4 +52,5 @@ def labelled_sample(
         .toArrow()
         .sort_by("doc_id")
     )
+    pa.default_memory_pool().release_unused()
     return sample["text"].cast(pa.string()).combine_chunks(), sample["label"].to_pylist()

@@ -40,6 +40,8 @@ class WordCache:
         values = self._values.take(slots).take(coded.indices)
         if self._words.nbytes > self._capacity:
             self._forget_rare_half()
+        # Arrow would otherwise keep the memory of every array that the cache has outgrown.
+        pa.default_memory_pool().release_unused()
         return values
 
     def _forget_rare_half(self) -> None:

@@ -64,7 +64,8 @@ def with_computed(
         for part in chunks(values, slice_size):
             arrays = [pa.array(a, field.type) for a, field in zip(shared.value(part), fields)]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(parts)
+        pa.default_memory_pool().release_unused()
+        return parts[0] if len(parts) == 1 else pa.concat_arrays(parts)
 
     # The mark keeps Spark from running the function again for each filter on its result.
     once = F.arrow_udf(computed, schema).asNondeterministic()

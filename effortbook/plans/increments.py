@@ -75,10 +75,12 @@ class Increment:
         start, end = (midnight(day + timedelta(days=1)) for day in days)
         old, new = (facts.descriptions(partial(getattr, each)) for each in (self.before, after))
         with Scratch(table.spark) as scratch:
-            differences = [changed_keys(old[key], new[key], key) for key in new]
+            # Descriptions that come from the very same files need no comparing.
+            keys = [key for key in new if not new[key].sameSemantics(old[key])]
+            differences = [changed_keys(old[key], new[key], key) for key in keys]
             changed = map_concurrently(table.spark, scratch.materialize, differences)
             worklogs, reasons = after.raw_worklogs, [f"started >= {start} AND started < {end}"]
-            for key, values in zip(new, changed):
+            for key, values in zip(keys, changed):
                 worklogs = lookup(worklogs, values, key, [f"true AS changed_{key}"])
                 reasons.append(f"changed_{key}")
             edited = (facts.dated_worklogs(rows, days[1]) for rows in self._rewritten("worklogs"))

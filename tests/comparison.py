@@ -1,5 +1,6 @@
 """Holding a Spark result to the SQL statement of what it should be."""
 
+from datetime import date
 from math import isclose
 from pathlib import Path
 
@@ -7,19 +8,25 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from effortbook.settings import REPORTING_DAY
 from effortbook.sources.schemas import SCHEMAS
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """The result of a statement over the tables in a folder, computed by DuckDB."""
+def run_sql(statement: str, data_dir: str, as_of: date | None = None) -> pa.Table:
+    """The result of a statement over the tables in a folder, computed by DuckDB.
+
+    With `as_of`, it is that of a run on that day, which sees only what was loaded before.
+    """
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(
-                str(path / "*.parquet" if path.is_dir() else path)
-            ).create_view(name)
-        return connection.sql(statement).to_arrow_table()
+            rows = connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path))
+            if as_of and "loaded_at" in rows.columns:
+                rows = rows.filter(f"loaded_at < '{as_of}'")
+            rows.create_view(name)
+        dated = statement.replace(str(REPORTING_DAY), str(as_of or REPORTING_DAY))
+        return connection.sql(dated).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

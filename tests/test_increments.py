@@ -26,9 +26,14 @@ def test_merged_models_of_odd_rows_equal_a_fresh_build(spark, odd_dir, store):
     earlier = DeliveryFolder(spark, odd_dir, loaded_before=FIRST_DAY)
     warehouse.merge_models(store, earlier, FIRST_DAY)
     warehouse.merge_models(store, DeliveryFolder(spark, odd_dir, loaded_from=FIRST_DAY), TODAY)
-    for name in ("dim_issues", "fact_worklogs"):
-        stored = Models.of_warehouse(store, TODAY).stored(name)
-        assert_same_rows(stored, run_sql(statements()[name], odd_dir))
+    for name, key in [("dim_issues", "issue_id"), ("fact_worklogs", "worklog_id")]:
+        builds = [run_sql(statements()[name], odd_dir, day) for day in (FIRST_DAY, None)]
+        assert_same_rows(Models.of_warehouse(store, TODAY).stored(name), builds[1])
+
+        old, new = ({row[key]: row | {"age_days": 0} for row in b.to_pylist()} for b in builds)
+        logged = store.table(warehouse.CHANGE_LOG).read().where(f"model = '{name}'")
+        differing = [(row_id,) for row_id in old | new if old.get(row_id) != new.get(row_id)]
+        assert rows_of(logged, "row_id") == sorted(differing)
 
 
 def test_a_stopped_refresh_resumes_spares_old_periods_and_then_rests(

@@ -9,6 +9,9 @@
 
 No bucket is capped and no pair is stored. Exact link counts still take work in the square of the
 number of different texts that share a bucket; it is done as matrix products, spread over tasks.
+Dropping duplicates needs only the classes. There each block is first compared within itself and
+with the leader, and items that this connects to the leader are never compared with each other, so a
+crowd of near copies takes work in proportion to its size.
 """
 
 from dataclasses import dataclass
@@ -21,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from effortbook.functions.numbers import total
 from effortbook.functions.sql import named, record
 from effortbook.llm import arrays
 from effortbook.llm.columns import spare_name
@@ -28,7 +32,7 @@ from effortbook.llm.links import TALLY_SCHEMA, LinkTally, linked_classes
 from effortbook.llm.words import split_words
 from effortbook.llm.workers import with_computed
 from effortbook.operators.frames import spread
-from effortbook.operators.joins import lookup
+from effortbook.operators.joins import attach, lookup
 from effortbook.storage.scratch import Scratch, materialize
 
 # Tells rows apart even where ids are null or repeated, and orders them by id, nulls last.
@@ -75,7 +79,7 @@ def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     other. Repeated rows are linked and get equal results. A null id comes after all others, and is
     the `class_id` only of a class without any id. Other columns are ignored.
     """
-    return _classes(docs, join).selectExpr(
+    return _classes(docs, join, every_link=True).selectExpr(
         "row.doc_id", "leader.doc_id AS class_id", "n_links", "row = leader AS kept"
     )
 
@@ -83,7 +87,7 @@ def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Exactly one unchanged row of each class of `similar_documents`: the one with the least id."""
     surplus, found = Scratch(docs.sparkSession).materialize_observing(
-        _classes(docs, join)
+        _classes(docs, join, every_link=False)
         .where("n_links > 0")
         .groupBy("row")
         .agg(*named(leads="any(row = leader)", times="count(*)"))
@@ -97,8 +101,11 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return keyed.join(keys, key, "left_anti").union(repeated_leaders).drop(key)
 
 
-def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The key of every `row`, its `n_links`, and the key of its class's `leader`."""
+def _classes(docs: DataFrame, join: JaccardJoin, every_link: bool) -> DataFrame:
+    """The key of every `row`, its `n_links`, and the key of its class's `leader`.
+
+    Without `every_link`, `n_links` only tells whether there are any.
+    """
     texts = docs.selectExpr(f"{_ROW} AS row", "text")
     sketch = partial(_sketch, join.words, *join.banding())
     with Scratch(docs.sparkSession) as scratch:
@@ -117,13 +124,12 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
             texts.join(wanted, "row", "left_semi").distinct(),
             partial(_ngram_sets, join.words),
             "ngrams array<bigint>",
-        )
-        tiles = _tiles(members, join.block_rows).join(sets.drop("text"), "row")
-
-        def verify(tile: pa.Table) -> pa.Table:
-            return _verify(tile, join.threshold)
-
-        tallies = spread(tiles, "tile").groupBy("tile").applyInArrow(verify, TALLY_SCHEMA)
+        ).drop("text")
+        if every_link:
+            blocked = _in_blocks(members, join.block_rows)
+            tallies = _compare(_block_pairs(blocked), sets, join.threshold)
+        else:
+            tallies = _connecting_links(members, scratch.materialize(sets), join, scratch)
         classes = linked_classes(items, tallies, scratch)
         return materialize(
             lookup(sketches, classes, "digest", ["leader", "n_links"]).selectExpr(
@@ -148,25 +154,67 @@ def _group_members(items: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
-    """Each member once for every `tile`, a pair of its group's blocks, that includes its own."""
-    needed = f"greatest(count(*) / {block_rows}, sum(size) / {_BLOCK_NGRAMS})"
-    blocks = f"least(count(*), ceil({needed}))"
-    large = members.groupBy("group").agg(*named(blocks=blocks)).where("blocks > 1")
-    return (
-        lookup(members, large, "group", ["blocks"])
-        .fillna({"blocks": 1})
-        .withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .selectExpr(
-            "concat_ws(' ', group, least(block, other), greatest(block, other)) AS tile",
-            "block <= other AS is_left",
-            "block >= other AS is_right",
-            "row", "node", "copies", "bands", "group_bands",
-        )
+def _in_blocks(members: DataFrame, block_rows: int, settled: str = "false") -> DataFrame:
+    """Adds each member's `block`, and how many of the group's blocks it must `meet`, from 0 on.
+
+    Members that are `settled` have the last blocks, and need not meet each other.
+    """
+
+    def blocks(condition: str) -> str:
+        rows, ngrams = f"count_if({condition})", total("size", where=condition)
+        return f"least({rows}, ceil(greatest({rows} / {block_rows}, {ngrams} / {_BLOCK_NGRAMS})))"
+
+    counts = {"open": blocks(f"NOT ({settled})"), "closed": blocks(settled)}
+    sizes = members.groupBy("group").agg(*named(**counts))
+    return lookup(members, sizes, "group", list(counts), "inner").select(
+        *members.columns,
+        *named(
+            block=f"IF({settled}, open + pmod(hash(node), closed), pmod(hash(node), open))",
+            meet=f"IF({settled}, open, open + closed)",
+        ),
     )
 
 
+def _block_pairs(blocked: DataFrame) -> DataFrame:
+    """Each member once for every `other` block that it must meet."""
+    return blocked.where("meet > 0").withColumn("other", F.expr("explode(sequence(0, meet - 1))"))
+
+
+def _connecting_links(
+    members: DataFrame, sets: DataFrame, join: JaccardJoin, scratch: Scratch
+) -> DataFrame:
+    """Tallies of enough links to connect every class. A link may be found in several groups."""
+    members = members.withColumn("group_bands", F.expr("sequence(0, size(bands) - 1)"))
+    blocked = scratch.materialize(_in_blocks(members, join.block_rows))
+    with_leader = blocked.withColumn(
+        "block", F.expr("explode(IF(node = group, sequence(0, meet - 1), array(block)))")
+    )
+    first = scratch.materialize(
+        _compare(with_leader.withColumn("other", F.col("block")), sets, join.threshold)
+    )
+    crowded = blocked.where("meet > 1").select(*members.columns)
+    connected = first.select("node", "peer").distinct()
+    crowded = attach(crowded, connected, {"node": "node", "group": "peer"}, ["peer"])
+    rest = _block_pairs(_in_blocks(crowded, join.block_rows, settled="peer IS NOT NULL"))
+    return first.union(_compare(rest, sets, join.threshold))
+
+
+def _compare(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The tallies of the tiles in which each member's `block` meets an `other`."""
+    tiles = placed.selectExpr(
+        "concat_ws(' ', group, least(block, other), greatest(block, other)) AS tile",
+        "block <= other AS is_left",
+        "block >= other AS is_right",
+        "row", "node", "copies", "bands", "group_bands",
+    )
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify(tile, threshold)
+
+    filled = lookup(tiles, sets, "row", ["ngrams"], "inner").drop("row")
+    return spread(filled, "tile").groupBy("tile").applyInArrow(verify, TALLY_SCHEMA)
+
+
 def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= _BROADCAST_ROWS else keys
 

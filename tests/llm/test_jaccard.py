@@ -49,6 +49,26 @@ def test_links_and_classes_equal_brute_force(spark, monkeypatch, block_rows):
     assert found.where("kept != (doc_id = class_id)").isEmpty()
 
 
+@pytest.mark.parametrize("block_rows", [16, 3])
+def test_dropping_keeps_the_least_id_of_each_class_of_the_full_join(spark, block_rows):
+    rows = edited_copies()
+    kept = jaccard.drop_near_duplicates(documents(spark, rows), JaccardJoin(block_rows=block_rows))
+    assert rows_of(kept) == sorted({rows[leader] for _, _, leader in brute_force(rows)})
+
+
+def test_a_crowd_of_near_copies_is_dropped_without_pairing_its_blocks(spark, monkeypatch):
+    def counted_pairs(blocked):
+        pairs = block_pairs(blocked)
+        paired.append(pairs.count())
+        return pairs
+
+    block_pairs, paired = jaccard._block_pairs, []
+    monkeypatch.setattr(jaccard, "_block_pairs", counted_pairs)
+    text = prose(random.Random(5), 100)
+    crowd = documents(spark, [(number, f"{text} {number}") for number in range(5000)])
+    assert rows_of(jaccard.drop_near_duplicates(crowd), "doc_id") == [(0,)] and paired == [0]
+
+
 @pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.9999), (0.5, 0.9), (1.0, 0.99)])
 def test_the_banding_reaches_the_recall_and_no_band_is_spare(threshold, recall):
     bands, rows = JaccardJoin(threshold=threshold, recall=recall).banding()

@@ -29,7 +29,7 @@ from effortbook.functions.sql import named, record
 from effortbook.llm import arrays
 from effortbook.llm.columns import spare_name
 from effortbook.llm.links import TALLY_SCHEMA, LinkTally, linked_classes
-from effortbook.llm.words import split_words
+from effortbook.llm.words import min_hashes, ngram_hashes
 from effortbook.llm.workers import with_computed
 from effortbook.operators.frames import spread
 from effortbook.operators.joins import attach, lookup
@@ -219,29 +219,13 @@ def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= _BROADCAST_ROWS else keys
 
 
-def _ngrams(texts: pa.StringArray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of each text's n-grams, at least one per text, and their offsets."""
-    words = split_words(pc.utf8_lower(texts))
-    starts = words.offsets[:-1] + length * np.arange(len(texts))
-    padded = np.zeros(len(words.hashes) + length * (len(texts) + 1), np.uint64)
-    padded[arrays.runs(starts, words.counts)] = words.hashes
-    rolled = np.zeros(len(padded) - length, np.uint64)
-    for place in range(length):
-        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + padded[place : place + len(rolled)]
-    counts = np.maximum(words.counts - length + 1, 1)
-    return arrays.scramble(rolled[arrays.runs(starts, counts)]), arrays.offsets_of(counts)
-
-
 def _sketch(length: int, bands: int, rows: int, texts: pa.StringArray) -> tuple:
     """Each text's 128-bit digest of its n-grams, their number, and its band hashes."""
-    ngrams, offsets = _ngrams(texts, length)
+    ngrams, offsets = ngram_hashes(texts, length)
     halves = [arrays.sums(values, offsets) for values in (ngrams, arrays.scramble(ngrams))]
     digests = np.column_stack(halves).view(np.uint8).ravel()
 
-    # Multiplying by an odd number permutes the odd 32-bit numbers.
-    values = ngrams.astype(np.uint32) | 1
-    factors = arrays.scramble(np.arange(1, bands * rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    signatures = np.stack([np.minimum.reduceat(values * odd, offsets[:-1]) for odd in factors])
+    signatures = min_hashes(ngrams, offsets, bands * rows)
     hashes = arrays.scramble(np.arange(1, bands + 1, dtype=np.uint64))[:, None]
     for minima in signatures.reshape(rows, bands, len(texts)):
         hashes = arrays.scramble(hashes + minima)
@@ -253,7 +237,7 @@ def _sketch(length: int, bands: int, rows: int, texts: pa.StringArray) -> tuple:
 
 
 def _ngram_sets(length: int, texts: pa.StringArray) -> tuple[pa.ListArray]:
-    ngrams, offsets = _ngrams(texts, length)
+    ngrams, offsets = ngram_hashes(texts, length)
     for start, end in zip(offsets, offsets[1:]):
         ngrams[start:end].sort()
     is_new = arrays.run_heads(ngrams)

@@ -60,7 +60,9 @@ def minimize(
     for _ in range(steps):
         move = -_newton_step(gradient, history)
         while (promised := -float(gradient @ move)) > 1e-12:
-            new_value, new_gradient = objective(point + move)
+            # A move that is far too long gives an infinite value, and is halved like any other.
+            with np.errstate(all="ignore"):
+                new_value, new_gradient = objective(point + move)
             if new_value <= value - 1e-4 * promised:
                 break
             move /= 2

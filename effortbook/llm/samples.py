@@ -2,12 +2,16 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortbook.functions.sql import named
+from effortbook.llm.arrays import chunks
 from effortbook.llm.columns import TEXT
+from effortbook.llm.words import min_hashes, ngram_hashes
+from effortbook.llm.workers import SLICE_BYTES
 from effortbook.operators.joins import lookup
 
 
@@ -27,7 +31,7 @@ def labelled_sample(
     Documents are drawn by a hash of their id, so the sample does not depend on the partitioning.
     With `balanced`, each value gets about the same number while it has documents left. Null ids
     and labels are not drawn, nor is a text that would take over a tenth of the bytes. Of several
-    labels or texts under one id, the greatest counts.
+    labels or texts under one id, the greatest counts. The sample is `without_copies`.
     """
     known = (
         labels.selectExpr("doc_id", f"{label} AS label")
@@ -53,4 +57,20 @@ def labelled_sample(
         .sort_by("doc_id")
     )
     pa.default_memory_pool().release_unused()
-    return sample["text"].cast(pa.string()).combine_chunks(), sample["label"].to_pylist()
+    texts = sample["text"].cast(pa.string()).combine_chunks()
+    return without_copies(texts, sample["label"].to_pylist())
+
+
+def without_copies(texts: pa.StringArray, labels: list) -> tuple[pa.StringArray, list]:
+    """Leaves out each text that nearly repeats an earlier one with its label.
+
+    A crowd of copies would otherwise teach a model that every word of their text tells the label.
+    """
+    seen, kept = set(), []
+    signatures = [min_hashes(*ngram_hashes(part, 5), 18).T for part in chunks(texts, SLICE_BYTES)]
+    for place, signature in enumerate(np.concatenate(signatures)):
+        bands = {(labels[place], band.tobytes()) for band in signature.reshape(6, 3)}
+        if seen.isdisjoint(bands):
+            kept.append(place)
+        seen |= bands
+    return texts.take(pa.array(kept, pa.int64())), [labels[place] for place in kept]

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from effortbook.llm.arrays import as_bytes, scramble
+from effortbook.llm.arrays import as_bytes, offsets_of, runs, scramble
 
 WHITE_SPACE = string.whitespace
 SPACE_AND_PUNCTUATION = string.whitespace + string.punctuation
@@ -44,6 +44,27 @@ def split_words(texts: pa.StringArray, separators: str = WHITE_SPACE) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, text_starts), _hashes(data, starts))
 
 
+def ngram_hashes(texts: pa.StringArray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of each text's lower-case word n-grams, at least one, and their offsets."""
+    words = split_words(pc.utf8_lower(texts))
+    starts = words.offsets[:-1] + length * np.arange(len(texts))
+    padded = np.zeros(len(words.hashes) + length * (len(texts) + 1), np.uint64)
+    padded[runs(starts, words.counts)] = words.hashes
+    rolled = np.zeros(len(padded) - length, np.uint64)
+    for place in range(length):
+        rolled = rolled * np.uint64(_BASE) + padded[place : place + len(rolled)]
+    counts = np.maximum(words.counts - length + 1, 1)
+    return scramble(rolled[runs(starts, counts)]), offsets_of(counts)
+
+
+def min_hashes(ngrams: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` permutations, a row with every text's least n-gram."""
+    # Multiplying by an odd number permutes the odd 32-bit numbers.
+    values = ngrams.astype(np.uint32) | 1
+    factors = scramble(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    return np.stack([np.minimum.reduceat(values * odd, offsets[:-1]) for odd in factors])
+
+
 def _hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Each word as a polynomial in its bytes, rescaled so that its position does not matter."""
     powers = np.full(len(data), _BASE, np.uint64)

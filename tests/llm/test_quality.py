@@ -69,6 +69,13 @@ def test_the_sample_keeps_to_its_bounds_and_can_be_balanced(rated):
     assert 27_000 < sum(len(text.encode()) for text in texts.to_pylist()) <= 30_000
 
 
+def test_a_crowd_of_near_copies_counts_once_in_the_sample(spark):
+    rng = random.Random(2)
+    crowd, others = prose(rng, 200), [prose(rng, 200) for _ in range(20)]
+    docs = documents(spark, enumerate([*others, *(f"{crowd} {n}" for n in range(100))]))
+    assert labelled_sample(docs, docs, "1", SampleBound())[0].to_pylist() == [*others, f"{crowd} 0"]
+
+
 def test_odd_rows_are_all_graded_and_blank_ones_lowest(spark, model):
     docs = odd_documents(spark)
     graded = quality.with_grades(docs, model, 2)

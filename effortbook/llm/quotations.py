@@ -1,9 +1,10 @@
 """Rebuilding conversations from messages that quote each other, as in mail and forums.
 
 Nothing says which message answers which, except that a reply repeats passages of it behind ">"
-marks. Passages are normalised and hashed, so only hashes are shuffled, and each hash is reduced to
-its first author before the join: a passage that a million messages share is still one row.
-Everything is DataFrame and SQL functions.
+marks. Texts and passages are normalised and hashed, alone and together with what their author
+quoted, which tells the authors of equal words apart. Only hashes are shuffled, and each is reduced
+to one row before the join, even if a million messages share it. Everything is DataFrame and SQL
+functions.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from effortbook.functions.sql import each, keep, let, literal, named, record
 from effortbook.llm.columns import TEXT
-from effortbook.operators.joins import lookup
+from effortbook.operators.joins import attach, lookup
 from effortbook.storage.scratch import Scratch, iterate, materialize
 
 CHAT_TEMPLATE = "<|%s|>\n%s<|end|>\n"
@@ -29,11 +30,13 @@ def link_replies(messages: DataFrame, scope: str | None = None) -> DataFrame:
     (the replies since then) and `conversation_id`. A message's first reply goes on with its
     conversation; any later reply opens one of its own, named by that reply.
 
-    A quoted paragraph or line belongs to the first message that has it as own text, whatever its
-    case, punctuation and wrapping. The parent is the earlier message found at the shallowest quote
-    level, so a reply to a lost message hangs on the one before; ties go to the most quoted
-    characters, then to the latest. With `scope`, a column such as a mailing list, only messages
-    that agree in it are linked.
+    A quotation matches a message's own text, or a paragraph or line of it, whatever its case,
+    punctuation and wrapping. The parent is the earlier message found at the shallowest quote level,
+    so a reply to a lost message hangs on the one before. Of several, it is the one whose own
+    quotations agree deepest with the nested ones, then one that is quoted whole, then the one with
+    the rarest passages, the most characters of those, and the latest. Only where the best match
+    still has several authors is the first of them taken. With `scope`, a column such as a mailing
+    list, only messages that agree in it are linked.
 
     Messages are ordered by `sent_at` and `message_id`, nulls first. Repeated rows count once, and
     rows that differ are separate messages even under one id. A null text is empty, and a message
@@ -123,18 +126,34 @@ def paragraphs(text: str) -> str:
     )
 
 
+def _normalised(paragraph: str) -> str:
+    lines = each(f"{paragraph}.lines", lambda x: f"regexp_replace(lower({x}), {_NOT_A_WORD}, '')")
+    return record(level=f"{paragraph}.level", lines=lines)
+
+
+def _hashed(level: str, text: str) -> str:
+    return record(level=level, hash=f"xxhash64(scope, {text})", size=f"length({text})")
+
+
 def _passages(paragraph: str) -> str:
     """The `level`, `hash` and `size` of a paragraph as a whole and of each of its lines."""
-    lines = each(f"{paragraph}.lines", lambda x: f"regexp_replace(lower({x}), {_NOT_A_WORD}, '')")
-    texts = let(lines, lambda found: f"array_append({found}, array_join({found}, ''))")
+    texts = f"array_append({paragraph}.lines, array_join({paragraph}.lines, ''))"
     return each(
         keep(f"array_distinct({texts})", lambda text: f"{text} != ''"),
-        lambda text: record(
-            level=f"{paragraph}.level", hash=f"xxhash64(scope, {text})", size=f"length({text})"
-        ),
+        lambda text: _hashed(f"{paragraph}.level", text),
     )
 
 
+def _layers(normalised: str) -> str:
+    """The `level`, `hash` and `size` of all the text of each quote level, the shallowest first."""
+
+    def layer(level: str) -> str:
+        found = keep(normalised, lambda paragraph: f"{paragraph}.level = {level}")
+        return let(f"array_join(flatten({found}.lines), '')", lambda text: _hashed(level, text))
+
+    return each(f"sort_array(array_distinct({normalised}.level))", layer)
+
+
 def _placed(messages: DataFrame, scope: str | None) -> tuple[DataFrame, DataFrame]:
     """Each message's `node`, `role` and own `text`; and the same with its place in its thread."""
     own_paragraphs = each(
@@ -147,6 +166,7 @@ def _placed(messages: DataFrame, scope: str | None) -> tuple[DataFrame, DataFram
         )
         .distinct()
         .withColumn("paragraphs", F.expr(paragraphs("text")))
+        .withColumn("normalised", F.expr(each("paragraphs", _normalised)))
         .select(
             "role",
             *named(
@@ -154,27 +174,76 @@ def _placed(messages: DataFrame, scope: str | None) -> tuple[DataFrame, DataFram
                     sent_at="sent_at", message_id="message_id", rest="xxhash64(role, text, scope)"
                 ),
                 text=f"array_join({own_paragraphs}, '\\n\\n')",
-                passages=f"flatten({each('paragraphs', _passages)})",
+                passages=f"flatten({each('normalised', _passages)})",
+                layers=_layers("normalised"),
             ),
         )
     )
-    own = parsed.drop("passages")
+    own = parsed.drop("passages", "layers")
     with Scratch(messages.sparkSession) as scratch:
-        places = _places(parsed.select("node"), scratch.materialize(_parents(parsed)), scratch)
+        parents = scratch.materialize(_parents(parsed, scratch))
+        places = _places(parsed.select("node"), parents, scratch)
     return own, own.join(places, "node")
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
+def _parents(parsed: DataFrame, scratch: Scratch) -> DataFrame:
     """The `parent` of each `node` that has one. It is always earlier, so there are no cycles."""
-    passages = parsed.selectExpr("node", "inline(passages)")
-    originals = passages.where("level = 0").groupBy("hash", "size").agg(*named(parent="min(node)"))
-    quotes = lookup(passages.where("level > 0"), originals, ["hash", "size"], ["parent"], "inner")
+    by_text = scratch.materialize(_candidates(_text_keys(parsed)))
+    # No passage outranks such a match, so the passages that these replies quote are not looked up.
+    settled = by_text.where("level = 1 AND depth = 1")
+    marked = attach(parsed, settled, "node", ["true AS settled"])
+    by_passage = _candidates(_passage_keys(marked).where("level = 0 OR settled IS NULL"))
     return (
-        quotes.where("parent < node")
-        .groupBy("node", "parent", "level")
-        .agg(*named(quoted="sum(size)"))
+        by_text.withColumn("whole", F.lit(True))
+        .unionByName(by_passage.withColumn("whole", F.lit(False)))
         .groupBy("node")
-        .agg(*named(parent="max(struct(-level, quoted, parent)).parent"))
+        .agg(*named(parent="max(struct(-level, depth, whole, -uses, quoted, parent)).parent"))
+    )
+
+
+def _text_keys(parsed: DataFrame) -> DataFrame:
+    """A `key` for the whole text of each `level` together with the `depth` levels nested in it.
+
+    That nothing more is nested counts as one more level. The texts of deeper levels matter only
+    where a message was lost; they take one nested level, so that the keys grow linearly.
+    """
+    deepest = "IF(layer.level <= 1, size(layers) - at, 1)"
+    return (
+        parsed.selectExpr("node", "layers", "posexplode(layers) AS (at, layer)")
+        .where("layer.size > 0")
+        .withColumn("depth", F.expr(f"explode(sequence(0, {deepest}))"))
+        .withColumn("key", F.expr("xxhash64(slice(layers.hash, at + 1, depth + 1), depth)"))
+        .select("node", "layer.level", "layer.size", "depth", "key")
+    )
+
+
+def _passage_keys(parsed: DataFrame) -> DataFrame:
+    """A `key` for each passage alone, at `depth` 0, and with the level nested in it, at 1."""
+    nested = keep("layers", lambda layer: f"{layer}.level > level")
+    return (
+        parsed.selectExpr("*", "inline(passages)")
+        .withColumn("nested", F.expr(f"get({nested}, 0).hash"))
+        .withColumn("depth", F.expr("explode(sequence(0, int(nested IS NOT NULL)))"))
+        .withColumn("key", F.expr("IF(depth = 0, hash, xxhash64(hash, nested))"))
+    )
+
+
+def _candidates(keys: DataFrame) -> DataFrame:
+    """How much each `node` has `quoted` of an earlier `parent`, by `level`, `depth` and `uses`.
+
+    `uses` is 1 for a key with one author, and otherwise how often it was written.
+    """
+    originals = (
+        keys.where("level = 0")
+        .groupBy("key", "size")
+        .agg(*named(parent="min(node)", uses="IF(min(node) = max(node), 1, count(*))"))
+    )
+    quotes = keys.where("level > 0").select("node", "level", "depth", "key", "size")
+    return (
+        lookup(quotes, originals, ["key", "size"], ["parent", "uses"], "inner")
+        .where("parent < node")
+        .groupBy("node", "parent", "level", "depth", "uses")
+        .agg(*named(quoted="sum(size)"))
     )
 
 

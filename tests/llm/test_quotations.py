@@ -50,6 +50,39 @@ def test_a_scope_keeps_equal_passages_apart(spark):
     assert rows_of(linked, "message_id", "parent_id") == [(1, None), (2, None), (3, 2)]
 
 
+def parents_of(spark, texts: dict[int, str]) -> dict[int, int]:
+    linked = link_replies(messages(spark, [(n, n, "a", text) for n, text in texts.items()]))
+    return dict(rows_of(linked.where("turn > 0"), "message_id", "parent_id"))
+
+
+def test_nested_quotations_tell_the_authors_of_a_stock_answer_apart(spark):
+    # Made-up chats that share their answers.
+    texts = {
+        1: "Is it rye?",
+        2: "Is it wheat?",
+        3: "> Is it rye?\nYes.\nOf course.",
+        4: "> Is it wheat?\nYes.\nOf course.",
+        5: "Sure?\n> Yes. Of course.\n>> Is it rye?",
+        6: "Sure?\n> Yes. Of course.\n>> Is it\n>> wheat?",
+        7: "Quite.\n> Sure?\n>> Yes. Of course.\n>>> Is it wheat?",
+        8: "Why?\n> Of course.\n>> Is it wheat?",
+        9: "To which of them?\n> Yes. Of course.",
+    }
+    assert parents_of(spark, texts) == {3: 1, 4: 2, 5: 3, 6: 4, 7: 6, 8: 4, 9: 3}
+
+
+def test_a_shared_signature_does_not_outvote_the_parent(spark):
+    # Made-up mail with a signature that is longer than the rest.
+    signature = "Sent from the little bakery at the far end of the long street"
+    texts = {
+        1: f"Rye is in.\n\n{signature}",
+        2: f"Oats are out.\n\nSorry.\n\n{signature}",
+        3: f"A pity.\n> Oats are out.\n>\n> Sorry.\n>\n> {signature}",
+        4: f"Until when?\n> Oats are out.\n>\n> {signature}",
+    }
+    assert parents_of(spark, texts) == {3: 2, 4: 2}
+
+
 def test_odd_rows(spark):
     rows = [
         (None, None, None, "nameless"),

@@ -7,12 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortbook.functions.sql import named
-from effortbook.llm.arrays import chunks
+from effortbook.functions.sql import named, record
+from effortbook.llm.arrays import row_lists, scramble
 from effortbook.llm.columns import TEXT
 from effortbook.llm.words import min_hashes, ngram_hashes
-from effortbook.llm.workers import SLICE_BYTES
+from effortbook.llm.workers import with_computed
 from effortbook.operators.joins import lookup
+from effortbook.storage.scratch import Scratch
+
+_BANDS, _BAND_ROWS = 6, 3
 
 
 @dataclass(frozen=True)
@@ -28,49 +31,86 @@ def labelled_sample(
 ) -> tuple[pa.StringArray, list]:
     """Whole texts and their values of `label`, an expression on `labels`, joined by `doc_id`.
 
-    Documents are drawn by a hash of their id, so the sample does not depend on the partitioning.
-    With `balanced`, each value gets about the same number while it has documents left. Null ids
-    and labels are not drawn, nor is a text that would take over a tenth of the bytes. Of several
-    labels or texts under one id, the greatest counts. The sample is `without_copies`.
+    Copies and near copies are left out first, so they use up none of the `bound`. The others are
+    drawn by a hash of their id, so the sample does not depend on the partitioning. With `balanced`,
+    each value gets about the same number while it has documents left. Null ids and labels are not
+    drawn, nor is a text that would take over a tenth of the bytes. Of several labels under one id
+    the greatest counts, and of several texts the longest.
     """
+    texts = docs.selectExpr("doc_id", f"{TEXT} AS text", f"xxhash64({TEXT}) AS digest")
     known = (
         labels.selectExpr("doc_id", f"{label} AS label")
         .dropna()
         .groupBy("doc_id")
         .agg(*named(label="max(label)"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .withColumn("draw", F.expr("CAST(shiftrightunsigned(xxhash64(doc_id), 11) AS double)"))
-    )
-    if balanced:
-        sizes = known.groupBy("label").agg(*named(peers="count(*)"))
-        known = lookup(known, sizes, "label", ["peers"]).withColumn("draw", F.expr("draw * peers"))
-    drawn = known.select("doc_id", "label", "draw").orderBy("draw", "doc_id").limit(bound.rows)
-    sample = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
-        .groupBy("doc_id", "label", "draw")
-        .agg(*named(text=f"max({TEXT})"))
-        .where(f"octet_length(text) <= {bound.text_bytes // 10}")
-        .withColumn("so_far", F.expr("sum(octet_length(text)) OVER (ORDER BY draw, doc_id)"))
-        .where(f"so_far <= {bound.text_bytes}")
-        .toArrow()
-        .sort_by("doc_id")
+        .join(_signatures(texts), "doc_id")
+        .where(f"size <= {bound.text_bytes // 10}")
     )
+    with Scratch(docs.sparkSession) as scratch:
+        drawn = _draw(scratch.materialize(_without_copies(known)), bound, balanced)
+        sample = (
+            texts.join(F.broadcast(drawn), ["doc_id", "digest"])
+            .groupBy("doc_id", "label")
+            .agg(*named(text="max(text)"))
+            .toArrow()
+            .sort_by("doc_id")
+        )
     pa.default_memory_pool().release_unused()
-    texts = sample["text"].cast(pa.string()).combine_chunks()
-    return without_copies(texts, sample["label"].to_pylist())
+    return sample["text"].cast(pa.string()).combine_chunks(), sample["label"].to_pylist()
+
+
+def _signatures(texts: DataFrame) -> DataFrame:
+    """Per `doc_id` its text's `size`, `digest` and `bands`, which are shuffled in its place."""
+    signature = record(size="octet_length(text)", digest="digest", bands="bands")
+    return (
+        with_computed(texts, _bands, "bands array<bigint>")
+        .select("doc_id", *named(signature=signature))
+        .groupBy("doc_id")
+        .agg(*named(longest="max(signature)"))
+        .select("doc_id", "longest.*")
+    )
 
 
-def without_copies(texts: pa.StringArray, labels: list) -> tuple[pa.StringArray, list]:
-    """Leaves out each text that nearly repeats an earlier one with its label.
+def _bands(texts: pa.StringArray) -> tuple[pa.ListArray]:
+    """One hash for each MinHash band of each text. Near copies are likely to share one."""
+    signatures = min_hashes(*ngram_hashes(texts, 5), _BANDS * _BAND_ROWS).T
+    bands = np.zeros((len(texts), _BANDS), np.uint64)
+    for row in range(_BAND_ROWS):
+        bands = scramble(bands + signatures[:, row::_BAND_ROWS])
+    return (row_lists(bands.view(np.int64)),)
+
+
+def _without_copies(known: DataFrame) -> DataFrame:
+    """The documents that, among those with their label, are the first in each of their bands.
 
     A crowd of copies would otherwise teach a model that every word of their text tells the label.
     """
-    seen, kept = set(), []
-    signatures = [min_hashes(*ngram_hashes(part, 5), 18).T for part in chunks(texts, SLICE_BYTES)]
-    for place, signature in enumerate(np.concatenate(signatures)):
-        bands = {(labels[place], band.tobytes()) for band in signature.reshape(6, 3)}
-        if seen.isdisjoint(bands):
-            kept.append(place)
-        seen |= bands
-    return texts.take(pa.array(kept, pa.int64())), [labels[place] for place in kept]
+    return (
+        known.selectExpr("*", "posexplode(bands) AS (place, band)")
+        .groupBy("label", "place", "band")
+        .agg(
+            *named(
+                doc_id="min(doc_id)", size="min_by(size, doc_id)", digest="min_by(digest, doc_id)"
+            )
+        )
+        .groupBy("doc_id", "label", "size", "digest")
+        .agg(*named(first_in="count(*)"))
+        .where(f"first_in = {_BANDS}")
+        .drop("first_in")
+    )
+
+
+def _draw(known: DataFrame, bound: SampleBound, balanced: bool) -> DataFrame:
+    """The `doc_id`, `digest` and `label` of as many documents as fit the `bound`."""
+    draw = "CAST(shiftrightunsigned(xxhash64(doc_id), 11) AS double)"
+    if balanced:
+        sizes = known.groupBy("label").agg(*named(peers="count(*)"))
+        known, draw = lookup(known, sizes, "label", ["peers"]), f"{draw} * peers"
+    return (
+        known.withColumn("draw", F.expr(draw))
+        .orderBy("draw", "doc_id")
+        .limit(bound.rows)
+        .withColumn("so_far", F.expr("sum(size) OVER (ORDER BY draw, doc_id)"))
+        .where(f"so_far <= {bound.text_bytes}")
+        .select("doc_id", "digest", "label")
+    )

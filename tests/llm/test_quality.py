@@ -76,6 +76,16 @@ def test_a_crowd_of_near_copies_counts_once_in_the_sample(spark):
     assert labelled_sample(docs, docs, "1", SampleBound())[0].to_pylist() == [*others, f"{crowd} 0"]
 
 
+def test_copies_use_up_neither_the_rows_nor_the_bytes_of_the_sample(spark):
+    rng = random.Random(3)
+    crowd, others = prose(rng, 300), [prose(rng, 100) for _ in range(40)]
+    docs = documents(spark, enumerate([*others, *(f"{crowd} {n % 50}" for n in range(400))]))
+    bound = SampleBound(rows=41, text_bytes=50_000)
+    for balanced in (False, True):
+        texts, _ = labelled_sample(docs, docs, "doc_id >= 20", bound, balanced)
+        assert texts.to_pylist() == [*others, f"{crowd} 0"]
+
+
 def test_odd_rows_are_all_graded_and_blank_ones_lowest(spark, model):
     docs = odd_documents(spark)
     graded = quality.with_grades(docs, model, 2)

@@ -25,9 +25,8 @@ from effortbook.llm.samples import SampleBound, labelled_sample
 from effortbook.llm.words import split_words
 from effortbook.llm.workers import with_computed
 
-# Some tokens of the scarcest domain lie in documents of the others and are thinned with them, so a
-# budget that counted on all of them could not be met.
-_HEADROOM = 0.9
+# An error that changes by less than this share of itself has come to rest.
+_AT_REST = 0.01
 
 
 @dataclass(frozen=True)
@@ -62,6 +61,11 @@ class Mixture:
     targets: np.ndarray
     totals: np.ndarray
 
+    @property
+    def miss(self) -> float:
+        """The furthest that a total is from its target, in tokens."""
+        return abs(self.totals - self.targets).max(initial=0)
+
     def rates(self, posteriors: pa.ListArray) -> tuple[np.ndarray]:
         """The rate of each document: every step's momentum and gradient, then its projection."""
         shares = flat(posteriors).reshape(len(posteriors), len(self.targets))
@@ -117,11 +121,15 @@ def fit_mixture(
     """Rates from 0 to `max_rate` that share `token_budget` among the domains by `weights`.
 
     `memberships` has the `n_tokens` and `posteriors` of all documents and is read once per pass,
-    so it should be stored. The default budget is the size of the corpus, or less if a domain would
-    nearly run out. A domain without a weight has the target 0, and the weight of a domain
+    so it should be stored. A domain without a weight has the target 0, and the weight of a domain
     without tokens goes to the others. If no weighted domain has tokens, as in an empty table, no
-    rate is changed from 1. The fit ends when no total is off by more than `tolerance` of the
-    budget, or after `max_passes`.
+    rate is changed from 1. The fit to a budget ends when no total is off by more than `tolerance`
+    of it, or after `max_passes`.
+
+    The default budget is the size of the corpus, or all that the scarcest domain allows. Some of
+    that domain's tokens lie in documents of the others and are thinned with them, so the fit may
+    miss. Only then is the budget lowered, to what that domain reached, and only for as long as
+    the error in the shares falls faster than the budget.
     """
     if max_rate <= 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("max_rate must be positive, and no weight may be negative.")
@@ -132,24 +140,23 @@ def fit_mixture(
         rate = min(1.0, max_rate)
         return Mixture(rate, max_rate, (), zeros, supply * rate)
     shares = shares / shares.sum()
-    if token_budget is None:
-        most = max_rate * (supply[shares > 0] / shares[shares > 0]).min()
-        token_budget = min(supply.sum(), _HEADROOM * most)
-
-    first_rate = min(token_budget / supply.sum(), max_rate)
-    mixture = Mixture(first_rate, max_rate, (), shares * token_budget, supply * first_rate)
-    # With each domain's error divided by its supply, a step of length 1 never overshoots.
-    scale = 1 / np.where(supply > 0, supply, np.inf)
-    error = earlier = mixture.totals - mixture.targets
-    streak = 0
-    while len(mixture.steps) < max_passes and abs(error).max() > tolerance * token_budget:
-        # Nesterov's momentum, restarted whenever the squared error has not fallen.
-        streak = streak + 1 if scale @ error**2 < scale @ earlier**2 else 0
-        momentum = max(streak - 1, 0) / (streak + 2)
-        excess = scale * (error + momentum * (error - earlier))
-        mixture = replace(mixture, steps=(*mixture.steps, (excess, momentum)))
-        mixture = replace(mixture, totals=_expected_tokens(memberships, mixture))
-        error, earlier = mixture.totals - mixture.targets, error
+    weighted = shares > 0
+    most = min(supply.sum(), max_rate * (supply[weighted] / shares[weighted]).min())
+    budget = most if token_budget is None else token_budget
+
+    first_rate = min(budget / supply.sum(), max_rate)
+    mixture = Mixture(first_rate, max_rate, (), shares * budget, supply * first_rate)
+    descend = partial(_descend, memberships, supply, tolerance, max_passes)
+    if token_budget is not None:
+        return descend(mixture)
+
+    mixture = descend(mixture, _AT_REST)
+    while mixture.miss > tolerance * budget:
+        reached = (mixture.totals[weighted] / shares[weighted]).min()
+        lower = descend(replace(mixture, targets=shares * reached), _AT_REST)
+        if lower.miss >= (1 - _AT_REST) * mixture.miss * (reached / budget) ** 2:
+            break
+        mixture, budget = lower, reached
     return mixture
 
 
@@ -184,6 +191,34 @@ def softmax_loss(
     return loss, np.column_stack([by_weight, slopes.sum(axis=1)]).ravel()
 
 
+def _descend(
+    memberships: DataFrame,
+    supply: np.ndarray,
+    tolerance: float,
+    max_passes: int,
+    mixture: Mixture,
+    at_rest: float = 0.0,
+) -> Mixture:
+    """`mixture` with more steps, until it meets its targets or its squared error is `at_rest`."""
+    # With each domain's error divided by its supply, a step of length 1 never overshoots.
+    scale = 1 / np.where(supply > 0, supply, np.inf)
+    error = earlier = mixture.totals - mixture.targets
+    streak = 0
+    for passes in range(max_passes):
+        now, before = scale @ error**2, scale @ earlier**2
+        is_resting = passes > 0 and abs(now - before) < at_rest * before
+        if is_resting or mixture.miss <= tolerance * mixture.targets.sum():
+            break
+        # Nesterov's momentum, restarted whenever the squared error has not fallen.
+        streak = streak + 1 if now < before else 0
+        momentum = max(streak - 1, 0) / (streak + 2)
+        excess = scale * (error + momentum * (error - earlier))
+        mixture = replace(mixture, steps=(*mixture.steps, (excess, momentum)))
+        mixture = replace(mixture, totals=_expected_tokens(memberships, mixture))
+        error, earlier = mixture.totals - mixture.targets, error
+    return mixture
+
+
 def _expected_tokens(memberships: DataFrame, mixture: Mixture) -> np.ndarray:
     if not len(mixture.targets):
         return np.zeros(0)

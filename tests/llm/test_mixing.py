@@ -63,6 +63,21 @@ def test_unreachable_targets_give_the_least_squares_rates(spark):
     assert reached == pytest.approx((error**2 / supply).sum(), rel=0.01)
 
 
+def test_a_corpus_that_has_the_shares_is_kept_whole(spark):
+    memberships, tokens, shares = soft_memberships(spark)
+    mixture = mixing.fit_mixture(memberships, DOMAINS, dict(zip(DOMAINS, tokens @ shares)))
+    assert rows_of(mixing.with_rates(memberships, mixture), "copies") == [(1,)] * len(tokens)
+
+
+def test_the_default_budget_is_lowered_only_to_what_can_be_met(spark):
+    # All of the first document and an eighth of the second give 112.5 tokens to each domain.
+    shares = row_lists(np.array([[1.0, 0.0], [0.1, 0.9]]))
+    memberships = spark.createDataFrame(pa.table({"n_tokens": [100, 1000], "posteriors": shares}))
+    mixture = mixing.fit_mixture(memberships.coalesce(1), DOMAINS[:2], {"east": 1, "north": 1})
+    assert mixture.totals == pytest.approx([112.5, 112.5], rel=0.005)
+    assert mixture.totals == pytest.approx(mixture.targets, rel=0.002)
+
+
 def test_the_mixed_corpus_has_the_shares_and_no_repeats(docs, model):
     mixture = mixing.fit_mixture(mixing.with_domains(docs, model), DOMAINS, WEIGHTS | {"west": 9})
     mixed = rows_of(mixing.mix(docs, model, mixture), "doc_id", "truth")

@@ -1,13 +1,16 @@
 """The corpus operators with their production settings, on a folder of Parquet tables.
 
 The tables are `documents` (doc_id, text, lang, ...), `labels` (doc_id, quality, toxic), which
-covers some of the documents, and `embeddings` (vec_id, embedding, label).
+covers some of the documents, `embeddings` (vec_id, embedding, label) and `benchmark` (item_id,
+text).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.functions.sql import named
-from effortbook.llm import grid_join, jaccard, mixing, quality, token_files, toxicity
+from effortbook.llm import (
+    grid_join, jaccard, lexical_search, mixing, quality, quality_rules, token_files, toxicity,
+)
 from effortbook.llm.piece_codec import PieceCodec, round_trip_pieces
 from effortbook.llm.pieces import PieceModel
 from effortbook.llm.token_counts import UnigramCounter, as_unigram, with_token_counts
@@ -123,3 +126,16 @@ def piece_round_trips(
 ) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
     return piece_digests(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents with the highest BM25 score for each benchmark item."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(docs, items)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether the rules keep it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = quality_rules.fit_rule_model(docs, labels)
+    return quality_rules.with_verdicts(docs.select("doc_id", "text"), model).drop("text")

@@ -15,19 +15,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from effortbook.llm.arrays import as_bytes, chunks, offsets_of, owners, sums
+from effortbook.llm.arrays import as_bytes, chunks, offsets_of, owners, run_heads, sums
 from effortbook.llm.linear import minimize
 from effortbook.llm.words import split_words
 from effortbook.llm.workers import SLICE_BYTES
 
-WORD_ORDERS, CHARACTER_ORDERS = (1, 2), (1, 2, 3)
+WORD_ORDERS, CHARACTER_ORDERS = range(1, 3), range(1, 4)
 FOLDS = 3
 
-_BUCKET_BITS = 17
+_BUCKET_BITS = 16
 BUCKETS = 1 << _BUCKET_BITS
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_PENALTY, _STEPS = 3e-4, 40
+_PENALTY, _STEPS = 3e-4, 30
 
 
 @dataclass(frozen=True)
@@ -71,23 +71,25 @@ def fit_ngram_model(texts: pa.StringArray, labels: Sequence[int]) -> NgramModel:
 def ngram_buckets(texts: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order, the bucket of the n-gram that ends at every word or character, and offsets.
 
-    At the start of a text an n-gram is cut short; it never reaches into the text before.
+    At the start of a text an n-gram is cut short; it never reaches into the text before. All pairs
+    of one word twice share a bucket, so that stammering is recognized in words never seen.
     """
     words = split_words(texts)
-    yield from _rolled(words.hashes.astype(np.uint32), words.offsets, WORD_ORDERS)
+    singles, (pairs, _) = _rolled(words.hashes.astype(np.uint32), words.offsets, WORD_ORDERS)
+    pairs[~(run_heads(words.hashes) | run_heads(owners(words.offsets)))] = 0
+    yield from (singles, (pairs, words.offsets))
     wide = as_bytes(texts)[0].tobytes().decode().encode("utf-32-le")
     offsets = offsets_of(pc.utf8_length(texts).to_numpy())
     yield from _rolled(np.frombuffer(wide, "<u4"), offsets, CHARACTER_ORDERS)
 
 
 def _rolled(
-    symbols: np.ndarray, offsets: np.ndarray, orders: Sequence[int]
+    symbols: np.ndarray, offsets: np.ndarray, orders: range
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     before = np.zeros(len(symbols) + 1, np.uint32)
-    for order in range(1, max(orders) + 1):
+    for order in orders:
         hashes = (before[:-1] + symbols + np.uint32(order << 24)) * _MULTIPLIER
-        if order in orders:
-            yield hashes >> (32 - _BUCKET_BITS), offsets
+        yield hashes >> (32 - _BUCKET_BITS), offsets
         before[1:] = hashes
         before[offsets] = 0
 
@@ -103,7 +105,7 @@ class _Fold:
         self._slices = [_sparse_rows(part) for part in chunks(texts, SLICE_BYTES)]
 
     def log_odds(self, point: np.ndarray) -> np.ndarray:
-        parts = [sums(point[buckets] * shares, cuts) for buckets, shares, cuts in self._slices]
+        parts = [sums(point.take(buckets) * shares, cuts) for buckets, shares, cuts in self._slices]
         return np.concatenate(parts) + point[-1]
 
     def loss(self, point: np.ndarray) -> tuple[float, np.ndarray]:

@@ -27,7 +27,7 @@ _BUCKET_BITS = 16
 BUCKETS = 1 << _BUCKET_BITS
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_PENALTY, _STEPS = 3e-4, 30
+_PENALTY, _STEPS = 0.03, 30
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from effortbook.functions.dates import days_between
 from effortbook.functions.numbers import person_days
 from effortbook.functions.sql import named
 from effortbook.operators.joins import lookup
-from effortbook.staging.custom_fields import story_points
+from effortbook.staging.custom_fields import with_story_points
 from effortbook.storage.tables import Store
 
 FEATURES = ("kind", "urgency", "known_sizes", "log_estimate", "log_points", "log_points_alone")
@@ -35,14 +35,13 @@ _MODEL_TABLE = "delivery_model"
 
 def delivery_features(issues: DataFrame) -> DataFrame:
     """Each issue with the model's inputs, and its `actual_days` if it has been resolved."""
-    sized = issues.select(
-        "issue_id", "project_id", "created", "resolved",
+    sized = with_story_points(issues).select(
+        "issue_id", "project_id", "created", "resolved", "points",
         *named(
             actual_days=f"IF(resolved > created, {days_between('created', 'resolved')}, NULL)",
             kind="lower(issue_type)",
             urgency="coalesce(priority, '')",
             estimate=f"IF(estimate_seconds > 0, {person_days('estimate_seconds')}, NULL)",
-            points=story_points("custom_fields"),
         ),
     )
     return sized.select(

@@ -4,8 +4,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from effortbook.functions import json_text
-from effortbook.functions.sql import each, keep, last_per_key, let, literal, named, one_of
+from effortbook.functions.json_values import (
+    DOCUMENT, WRITTEN_KEYS, Json, with_document, with_texts,
+)
+from effortbook.functions.sql import first_match, keep, last_per_key, let, named, one_of
 from effortbook.functions.text import joined
 from effortbook.staging.custom_fields import FIELD_NAMES
 
@@ -18,19 +20,26 @@ def pack_custom_fields(
     issues: DataFrame, field_ids: Iterable[str] = tuple(FIELD_NAMES)
 ) -> DataFrame:
     """One record per issue with its selected, non-null custom fields as a JSON object."""
-    fields = keep(
-        json_text.object_members("custom_fields"),
-        lambda field: f"{one_of(f'{field}.key', field_ids)} AND {field}.value != 'null'",
+    selected = keep(WRITTEN_KEYS, lambda key: one_of(key, field_ids))
+    filled = let(
+        DOCUMENT.cast("map<string, variant>"),
+        lambda fields: keep(
+            f"reverse(array_distinct(reverse({selected})))",
+            lambda key: f"NOT is_variant_null({fields}[{key}])",
+        ),
+    )
+    written = DOCUMENT.members(
+        "keys", lambda value, key: f"""concat('"', {key}, '":', {value.source})"""
     )
-    written = each("fields", lambda field: f"""concat('"', {field}.key, '":', {field}.value)""")
-    return issues.select("issue_id", "issue_key", *named(fields=fields)).select(
+    documents = with_document(issues, "custom_fields").select("*", *named(keys=filled))
+    return with_texts(documents, packed=f"'{{' || {joined(written, ',')} || '}}'").select(
         "issue_id",
         *named(
             record_id="concat('issue_', issue_key)",
-            field_count="coalesce(array_size(fields), 0)",
-            field_ids=joined("sort_array(fields.key)", ","),
-            packed=f"concat('{{', {joined(written, ',')}, '}}')",
+            field_count="coalesce(array_size(keys), 0)",
+            field_ids=joined("sort_array(keys)", ","),
         ),
+        "packed",
     )
 
 
@@ -50,23 +59,18 @@ def pack_properties(projects: DataFrame) -> DataFrame:
 
 def staff_forms(hr_records: DataFrame) -> DataFrame:
     """Staff records with each form value as text, be it a scalar, an object or a list."""
-    form = json_text.members(json_text.well_formed("form_fields"))
-    texts = {field: let(json_text.member("form", field), _form_text) for field in FORM_FIELDS}
-    own = ["record_id", "user_name", "email"]
-    return hr_records.select(*own, *named(form=form)).select(*own, *named(**texts))
-
+    texts = {field: _form_text(DOCUMENT[field]) for field in FORM_FIELDS}
+    forms = with_texts(with_document(hr_records, "form_fields"), **texts)
+    return forms.select("record_id", "user_name", "email", *FORM_FIELDS)
 
-def _form_text(value: str) -> str:
-    items = each(json_text.leaves(value), _item_text)
-    as_list = joined(keep(items, lambda text: f"{text} != ''"), ", ")
-    return f"IF({json_text.is_array(value)}, {as_list}, {_item_text(value)})"
 
+def _form_text(value: Json) -> str:
+    as_list = joined(keep(value.each_leaf(_item_text), lambda text: f"{text} != ''"), ", ")
+    return f"IF({value.is_array}, {as_list}, {_item_text(value)})"
 
-def _item_text(value: str) -> str:
-    def label(pairs: str) -> str:
-        labels = ", ".join(json_text.member(pairs, key) for key in FORM_LABELS)
-        return f"coalesce({labels}, {value})"
 
-    unset = literal(r'\A(?:""|false|-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?)\z')
-    text = json_text.as_text(let(json_text.members(value), label))
-    return f"IF({value} RLIKE {unset}, NULL, {text})"
+def _item_text(value: Json) -> str:
+    is_zero_or_false = f"{value.cast('double')} = 0"
+    is_unset = f"IF({value.kind} = 'STRING', {value.cast('string')} = '', {is_zero_or_false})"
+    labels = {value[key].exists: value[key].text for key in FORM_LABELS}
+    return first_match({**labels, is_unset: "NULL"}, otherwise=value.text)

@@ -1,10 +1,14 @@
 """Loading the hand-kept lists, whose items are JSON objects with fields that come and go."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortbook.functions import json_text
-from effortbook.functions.sql import computed_once, each, keep, last_per_key, named, record
+from effortbook.functions.json_values import (
+    DOCUMENT, WRITTEN_KEYS, Json, with_document, with_texts,
+)
+from effortbook.functions.sql import each, keep, last_per_key, named, record
 from effortbook.operators.frames import small_frame, stack
 from effortbook.operators.latest import latest
 from effortbook.staging.lists import plain_value
@@ -53,15 +57,13 @@ def list_table(store: Store, list_name: str) -> Table:
 
 def wide_items(deliveries: DataFrame) -> DataFrame:
     """Each item's latest readable delivery, with a text column for every key that any item has."""
-    document = computed_once(json_text.well_formed("item_fields"))
-    documents = deliveries.selectExpr("item_id", "loaded_at", f"{document} AS document")
-    readable = latest(documents.where(json_text.is_object("document")), ["item_id"], "loaded_at")
-    cells = each(
-        _public(json_text.members("document")),
-        lambda field: record(key=f"lower({field}.key)", value=json_text.as_text(f"{field}.value")),
-    )
+    objects = with_document(deliveries, "item_fields").where(DOCUMENT.is_object)
+    readable = latest(objects.select(*deliveries.columns), ["item_id"], "loaded_at")
+    cells = each("keys", lambda key, at: record(key=f"lower({key})", value=f"texts[{at}]"))
     items = materialize(
-        readable.select("item_id", *named(cells=f"map_from_entries({last_per_key(cells, 'key')})"))
+        _with_fields(readable, lambda value: value.text).select(
+            "item_id", *named(cells=f"map_from_entries({last_per_key(cells, 'key')})")
+        )
     )
     keys = items.selectExpr("explode(map_keys(cells)) AS key").where("key != 'item_id'")
     columns = [F.col("cells")[key].alias(key) for key in _names(keys, MAX_COLUMNS, "keys")]
@@ -76,19 +78,29 @@ def _names(column: DataFrame, most: int, what: str) -> list[str]:
     return names
 
 
-def _public(members: str) -> str:
-    return keep(members, lambda field: f"NOT startswith({field}.key, '{INTERNAL_PREFIX}')")
+def _with_fields(items: DataFrame, shown: Callable[[Json], str]) -> DataFrame:
+    """Items with the `keys` that are not internal and the `texts` that their values are `shown` as.
+
+    Both are null unless the item is a JSON object.
+    """
+    public = keep(WRITTEN_KEYS, lambda key: f"NOT startswith({key}, '{INTERNAL_PREFIX}')")
+    keyed = with_document(items, "item_fields").select(
+        "*", *named(keys=f"reverse(array_distinct(reverse({public})))")
+    )
+    return with_texts(keyed, texts=DOCUMENT.members("keys", lambda value, _: shown(value)))
 
 
 def _with_plain_values(items: DataFrame) -> DataFrame:
-    def plain_values(field: str) -> str:
-        values = f"coalesce({json_text.elements(f'{field}.value')}, array({field}.value))"
-        return each(
-            values,
-            lambda value, at: record(
-                field_name=f"{field}.key", position=at, field_value=plain_value(value)
-            ),
-        )
-
-    fields = each(_public(json_text.object_members("item_fields")), plain_values)
-    return items.select("item_id", "list_name", "loaded_at", *named(fields=f"flatten({fields})"))
+    def plain_values(value: Json) -> str:
+        return f"coalesce({value.each(plain_value)}, array({plain_value(value)}))"
+
+    fields = each(
+        "keys",
+        lambda key, place: each(
+            f"texts[{place}]",
+            lambda text, at: record(field_name=key, position=at, field_value=text),
+        ),
+    )
+    return _with_fields(items, plain_values).select(
+        "item_id", "list_name", "loaded_at", *named(fields=f"flatten({fields})")
+    )

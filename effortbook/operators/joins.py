@@ -85,11 +85,11 @@ def _join(
     keyed = table.selectExpr(
         *(f"{key} AS {alias}" for key, alias in zip(pairs.values(), aliases)), *columns
     )
-    matches = list(zip(pairs, aliases))
+    matches = [f"{ours} {equals} {theirs}" for ours, theirs in zip(pairs, aliases)]
     if splittable:
-        matches.append(tuple(map(_always_one, matches[0])))
-    condition = " AND ".join(f"{ours} {equals} {theirs}" for ours, theirs in matches)
-    return rows.join(keyed, F.expr(condition), how).drop(*aliases)
+        # From a plain equality Spark would infer a filter that every row passes.
+        matches.append(f"{_always_one(next(iter(pairs)))} <=> {_always_one(aliases[0])}")
+    return rows.join(keyed, F.expr(" AND ".join(matches)), how).drop(*aliases)
 
 
 def _always_one(key: str) -> str:

@@ -11,7 +11,7 @@ from effortbook.functions.sql import named, one_of
 from effortbook.operators.frames import stack
 from effortbook.operators.joins import lookup, unmatched
 from effortbook.operators.ranking import top
-from effortbook.staging.custom_fields import story_points
+from effortbook.staging.custom_fields import with_story_points
 
 # The backlog is made of issues that are neither part of another nor a container of others.
 IN_BACKLOG = "NOT is_subtask AND issue_type != 'Epic'"
@@ -86,13 +86,8 @@ def progress(issues_with_epic: DataFrame) -> DataFrame:
 
 def stalled_by_assignee(issues: DataFrame, recent_worklogs: DataFrame) -> DataFrame:
     """Per assignee, the estimated issues in progress on which no time was logged recently."""
-    estimated = (
-        issues.where("status_category = 'In Progress'")
-        .select(
-            "issue_id", "assignee_id", "assignee_name", *named(points=story_points("custom_fields"))
-        )
-        .where("points > 0")
-    )
+    in_progress = issues.where("status_category = 'In Progress'")
+    estimated = with_story_points(in_progress).where("points > 0")
     return (
         unmatched(estimated, recent_worklogs.select("issue_id").distinct(), "issue_id")
         .groupBy("assignee_id")
@@ -109,7 +104,7 @@ def stalled_by_assignee(issues: DataFrame, recent_worklogs: DataFrame) -> DataFr
 def unestimated(issues: DataFrame, today: date) -> DataFrame:
     """Open stories and tasks without story points."""
     to_estimate = issues.where(f"is_open AND {one_of('issue_type', ESTIMATED_TYPES)}")
-    return to_estimate.where(f"{story_points('custom_fields')} IS NULL").selectExpr(
+    return with_story_points(to_estimate).where("points IS NULL").selectExpr(
         "issue_id", "issue_key", "project_key", "issue_type", "status_name", "assignee_name",
         _age_days(today),
     )

@@ -11,7 +11,7 @@ from effortbook.functions.sql import first_match, keep, literal, named
 from effortbook.operators.breakdowns import by_breakdown
 from effortbook.operators.frames import side_by_side
 from effortbook.operators.joins import lookup
-from effortbook.staging.custom_fields import story_points
+from effortbook.staging.custom_fields import with_story_points
 
 # Points of the health score for a mean issue age below so many days, and for any greater age.
 AGE_POINTS = {30: 25, 60: 15, 90: 10}
@@ -159,9 +159,9 @@ def velocity(issues: DataFrame, today: date, weeks: int = 8) -> DataFrame:
     """The story points that each project completed over the last full weeks, and per week."""
     end = today - timedelta(days=today.weekday())
     start = end - timedelta(weeks=weeks)
+    done = issues.where(f"is_done AND resolved >= {midnight(start)} AND resolved < {midnight(end)}")
     return (
-        issues.where(f"is_done AND resolved >= {midnight(start)} AND resolved < {midnight(end)}")
-        .select("project_id", *named(points=story_points("custom_fields")))
+        with_story_points(done)
         .groupBy("project_id")
         .agg(
             *named(

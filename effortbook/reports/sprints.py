@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from effortbook.functions.numbers import total
-from effortbook.functions.sql import computed_once, keep, named
-from effortbook.staging.custom_fields import sprints, story_points
+from effortbook.functions.sql import keep, named
+from effortbook.staging.custom_fields import with_sprints
 
 
 def burndown(issues: DataFrame) -> DataFrame:
@@ -15,9 +15,7 @@ def burndown(issues: DataFrame) -> DataFrame:
     """
     namings = keep("sprints", lambda sprint: f"{sprint}.id = sprint_id")
     commitments = (
-        issues.select("*", *named(sprints=computed_once(sprints("custom_fields"))))
-        .where("size(sprints) > 0")
-        .select("*", *named(points=computed_once(story_points("custom_fields"))))
+        with_sprints(issues)
         .selectExpr("*", "explode(array_distinct(sprints.id)) AS sprint_id")
         .select(
             "project_id", "sprint_id", "points",

@@ -1,9 +1,12 @@
 """The custom fields of issues as named rows with a readable value."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from effortbook.functions import json_text
-from effortbook.functions.sql import each, keep, let, literal, named, one_of, record, translate
+from effortbook.functions.json_values import (
+    DOCUMENT, MEMBER, with_document, with_members, with_texts,
+)
+from effortbook.functions.sql import each, keep, literal, named, one_of, record, translate
 from effortbook.functions.text import joined
 from effortbook.staging.rich_text import node_texts
 
@@ -28,86 +31,66 @@ LISTS_WITH_IDS = ("Sprint", "Product Choice")
 # The members that can show any other object, best first.
 OBJECT_LABELS = ("name", "displayName", "value")
 
+# Values, trimmed and in lower case, that mean no value.
+NULL_WORDS = ("", "[]", "null")
+
 
 def custom_field_rows(issues: DataFrame) -> DataFrame:
     """One row per issue and custom field. Malformed JSON gives no rows."""
-    fields = issues.selectExpr(
-        "issue_id", f"inline({json_text.object_members('custom_fields')}) AS (field_id, value)"
-    )
-    empty_array = literal(r"\A\[\s*\]")
-    unpacked = fields.select(
+    documents = with_document(issues.select("issue_id", "custom_fields"), "custom_fields")
+    fields = with_members(documents).select(
         "*",
         *named(
-            field_name=translate("field_id", FIELD_NAMES, otherwise="field_id"),
-            text=json_text.as_text("value"),
-            is_null_value=f"""text IS NULL OR value RLIKE {empty_array}
-                OR ({json_text.is_string("value")} AND lower(trim(text)) IN ('', '[]', 'null'))""",
-            items=f"IF({one_of('field_name', LIST_LABELS)}, {_list_items('value')}, NULL)",
+            field_name=translate("key", FIELD_NAMES, otherwise="key"),
+            is_null_value=one_of(f"lower(trim(coalesce({MEMBER.cast('string')}, '')))", NULL_WORDS),
         ),
     )
-    ids = joined("items.id", ", ")
-    return unpacked.select(
-        "issue_id", "field_id", "field_name", "is_null_value",
-        *named(
-            field_value=_readable_value(),
-            value_ids=f"IF({one_of('field_name', LISTS_WITH_IDS)}, {ids}, NULL)",
-        ),
+    ids = f"IF({one_of('field_name', LISTS_WITH_IDS)}, {_listed('id')}, NULL)"
+    return with_texts(fields, field_value=_readable_value(), value_ids=ids).selectExpr(
+        "issue_id", "key AS field_id", "field_name", "is_null_value", "field_value", "value_ids"
     )
 
 
-def story_points(custom_fields: str) -> str:
-    """An issue's story points if they are written as a plain decimal number, else null."""
-    key = FIELD_IDS["Story Points"]
-    regular = json_text.typed(custom_fields, f"struct<{key} string>", [key])
-    irregular = json_text.member_text(json_text.members(json_text.well_formed(custom_fields)), key)
-    decimal = literal(r"\A[0-9]+(\.[0-9]+)?\z")
-    return let(
-        f"coalesce({regular}, {record(**{key: irregular})}).{key}",
-        lambda text: f"IF({text} RLIKE {decimal}, try_cast({text} AS double), NULL)",
-    )
+def with_story_points(issues: DataFrame) -> DataFrame:
+    """Issues with their `points`, null unless those are written as a plain decimal number."""
+    return _with_points(issues)
 
 
-def sprints(custom_fields: str) -> str:
-    """The `id` and `name` of each entry of an issue's sprint list whose id is a plain number."""
-    fields = json_text.members(json_text.well_formed(custom_fields))
-    entries = json_text.elements(json_text.member(fields, FIELD_IDS["Sprint"]))
-    digits = literal(r"\A[0-9]{1,18}\z")
-    found = each(
-        each(entries, json_text.members),
-        lambda pairs: record(
-            id=f"try_cast(regexp_extract({json_text.member(pairs, 'id')}, {digits}, 0) AS bigint)",
-            name=json_text.member_text(pairs, "name"),
-        ),
+def with_sprints(issues: DataFrame) -> DataFrame:
+    """Issues with their `points`, and the `sprints` (id, name) whose id is a plain number."""
+    entries = DOCUMENT[FIELD_IDS["Sprint"]].each(
+        lambda entry: record(
+            id=f"IF({entry['id'].kind} = 'BIGINT', {entry['id'].text}, NULL)",
+            name=entry["name"].text,
+        )
     )
-    return keep(found, lambda sprint: f"{sprint}.id IS NOT NULL")
+    numbered = keep("sprints", lambda sprint: f"{sprint}.id RLIKE {literal(r'\A[0-9]{1,18}\z')}")
+    typed = each(numbered, lambda sprint: record(id=f"bigint({sprint}.id)", name=f"{sprint}.name"))
+    return _with_points(issues, sprints=entries).withColumn("sprints", F.expr(typed))
 
 
-def _list_items(json: str) -> str:
-    """The id and the possible labels of each object in a list; null if the value is no list."""
-    keys = ["id", *LIST_LABELS.values()]
-    shape = f"array<struct<{', '.join(f'{key} string' for key in keys)}>>"
-    irregular = each(
-        each(json_text.elements(json), json_text.members),
-        lambda pairs: record(**{key: json_text.member_text(pairs, key) for key in keys}),
-    )
-    return f"coalesce({json_text.typed(json, shape, keys)}, {irregular})"
+def _with_points(issues: DataFrame, **texts: str) -> DataFrame:
+    written = DOCUMENT[FIELD_IDS["Story Points"]].text
+    is_decimal = f"points RLIKE {literal(r'\A[0-9]+(\.[0-9]+)?\z')}"
+    rows = with_texts(with_document(issues, "custom_fields"), points=written, **texts)
+    return rows.withColumn("points", F.expr(f"IF({is_decimal}, try_cast(points AS double), NULL)"))
 
 
-def _readable_value() -> str:
-    def object_label(pairs: str) -> str:
-        labels = {label: json_text.member_text(pairs, label) for label in OBJECT_LABELS}
-        best = f"coalesce({', '.join(labels.values())}, value)"
-        return f"IF(field_name = 'Record Type', {labels['value']}, {best})"
+def _listed(key: str) -> str:
+    """One member of each object in a field's list, joined."""
+    return joined(MEMBER.each(lambda item: item[key].text), ", ")
 
+
+def _readable_value() -> str:
     lists = " ".join(
-        f"WHEN field_name = {literal(name)} AND items IS NOT NULL"
-        f" THEN {joined(f'items.{label}', ', ')}"
+        f"WHEN field_name = {literal(name)} AND {MEMBER.is_array} THEN {_listed(label)}"
         for name, label in LIST_LABELS.items()
     )
-    criteria = joined(f"flatten(array_compact({node_texts('value')}))", " ")
+    criteria = joined(f"flatten(array_compact({node_texts(MEMBER)}))", " ")
+    labels = ", ".join(MEMBER[label].text for label in OBJECT_LABELS)
     return f"""
         CASE WHEN is_null_value OR field_name = 'Development' THEN NULL
              {lists}
-             WHEN NOT {json_text.is_object("value")} THEN text
-             WHEN field_name = 'Acceptance Criteria' THEN {criteria}
-             ELSE {let(json_text.members("value"), object_label)} END"""
+             WHEN field_name = 'Acceptance Criteria' AND {MEMBER.is_object} THEN {criteria}
+             WHEN field_name = 'Record Type' AND {MEMBER.is_object} THEN {MEMBER["value"].text}
+             ELSE coalesce(IF({MEMBER.is_object}, coalesce({labels}), NULL), {MEMBER.text}) END"""

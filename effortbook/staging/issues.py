@@ -4,11 +4,11 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from effortbook.functions.sql import array_of, flag, let, literal, named, one_of, record
+from effortbook.functions.json_values import DOCUMENT, with_document, with_texts
+from effortbook.functions.sql import array_of, flag, literal, named, one_of, record
 from effortbook.operators.joins import lookup
 from effortbook.operators.latest import latest
-from effortbook.staging.rich_text import node_texts
-from effortbook.storage.scratch import materialize
+from effortbook.staging.rich_text import node_text
 
 # Staff records are kept in the tracker too, as issues of the type "employee" (Turkish).
 STAFF_RECORD_TYPE = "çalışan"
@@ -17,6 +17,7 @@ IS_WORK_ISSUE = f"lower(issue_type) != {literal(STAFF_RECORD_TYPE)}"
 # The type of an epic in lower case, in English and Turkish.
 EPIC_TYPES = ("epic", "epik")
 HIERARCHY_LEVELS = 5
+ANCESTOR_COLUMNS = tuple(f"l{level + 1}_issue_id" for level in range(HIERARCHY_LEVELS))
 
 # The (paragraph, node) places of a description that make up its plain text.
 DESCRIPTION_NODES = ((0, 0), (0, 1), (1, 0), (1, 1), (2, 0))
@@ -24,7 +25,7 @@ DESCRIPTION_NODES = ((0, 0), (0, 1), (1, 0), (1, 1), (2, 0))
 
 def work_issues(current_issues: DataFrame) -> DataFrame:
     """The issues that stand for work. One without a status is neither open nor done."""
-    return current_issues.where(IS_WORK_ISSUE).select(
+    return current_issues.where(f"issue_id IS NOT NULL AND {IS_WORK_ISSUE}").select(
         "*",
         *named(is_open=flag("status_category != 'Done'"), is_done=flag("status_category = 'Done'")),
     )
@@ -37,35 +38,27 @@ def by_key(issues: DataFrame, *columns: str) -> DataFrame:
 
 def issue_texts(issues: DataFrame) -> DataFrame:
     """Each issue with its description and labels as plain text, null where nothing is left."""
-
-    def join_nodes(nodes: str) -> str:
-        texts = array_of(f"get(get({nodes}, {row}), {node})" for row, node in DESCRIPTION_NODES)
-        return f"array_join({texts}, ' ', '')"
-
-    texts = named(
-        description=let(node_texts("description"), join_nodes),
-        labels="""translate(array_join(labels, ', '), '[]"', '')""",
-    )
-    kept = ["issue_id", "issue_key", "issue_type", "project_id", "created", "status_category"]
-    return issues.select(*kept, *texts).selectExpr(
-        *kept,
-        "nullif(trim(description), '') AS description_text",
-        "nullif(trim(labels), '') AS labels_text",
+    nodes = array_of(node_text(DOCUMENT, *place) for place in DESCRIPTION_NODES)
+    rows = with_texts(with_document(issues, "description"), plain=f"array_join({nodes}, ' ', '')")
+    return rows.selectExpr(
+        "issue_id", "issue_key", "issue_type", "project_id", "created", "status_category",
+        "nullif(trim(plain), '') AS description_text",
+        """nullif(trim(translate(array_join(labels, ', '), '[]"', '')), '') AS labels_text""",
     )
 
 
 def with_epic(issues: DataFrame) -> DataFrame:
     """Issues with `epic_id`, the nearest epic among themselves and their ancestors."""
-    return with_ancestors(issues, ["issue_id"]).selectExpr("*", "epic.issue_id AS epic_id").drop(
-        "ancestors", "epic"
-    )
+    # With the project, the climb reads the same columns as the worklog fact and shares its shuffle.
+    placed = with_ancestors(issues, ["issue_id", "project_id"])
+    return placed.selectExpr("* EXCEPT (ancestors, epic)", "epic.issue_id AS epic_id")
 
 
 def hierarchy(issues: DataFrame) -> DataFrame:
     """Each issue's ancestors level by level, and its nearest epic. A cycle simply repeats."""
     return with_ancestors(issues, ["issue_id", "issue_key", "summary"]).selectExpr(
         "issue_id",
-        *(f"ancestors[{level}] AS l{level + 1}_issue_id" for level in range(HIERARCHY_LEVELS)),
+        *(f"ancestors[{level}] AS {column}" for level, column in enumerate(ANCESTOR_COLUMNS)),
         "epic.issue_id AS epic_id",
         "epic.issue_key AS epic_key",
         "epic.summary AS epic_name",
@@ -75,26 +68,29 @@ def hierarchy(issues: DataFrame) -> DataFrame:
 def with_ancestors(issues: DataFrame, epic_columns: list[str]) -> DataFrame:
     """Adds the ids of the `ancestors` and a struct of the nearest `epic`'s columns.
 
-    The climb is made within a narrow stored table of only the parents, and its result is joined
-    to the issues once. A row with no parent to seek goes by its own key, so null is no hot key.
+    The climb is made among only the parents, a few columns wide, and its result is joined to the
+    issues once. Spark can tell that this has one row per key, so a query that reads neither column
+    makes none of the joins. A row without a parent goes by its own key, so null is no hot key.
     """
     as_epic = (
         f"IF({one_of('lower(issue_type)', EPIC_TYPES)}, struct({', '.join(epic_columns)}), NULL)"
     )
     node = f"struct(issue_id, parent_key, {as_epic} AS epic)"
-    index = materialize(
+    parents = (
         issues.selectExpr(f"stack(2, issue_key, {node}, parent_key, NULL) AS (issue_key, node)")
         .where("issue_key IS NOT NULL")
         .groupBy("issue_key")
         .agg(*named(node="max_by(node, node.issue_id)", is_parent="any(node IS NULL)"))
         .where("is_parent AND node IS NOT NULL")
     )
-    lines = index.selectExpr("issue_key AS start", "node AS level1")
+    lines = parents.selectExpr("issue_key AS start", "node AS level1")
     levels = [f"level{level}" for level in range(1, HIERARCHY_LEVELS + 1)]
     for below, level in pairwise(levels):
         wanted = f"{below}.parent_key"
-        lines = lookup(lines, index, {f"coalesce({wanted}, start)": "issue_key"}, ["node"])
-        lines = lines.selectExpr("* EXCEPT (node)", f"IF({wanted} IS NULL, NULL, node) AS {level}")
+        lines = lookup(lines, parents, {f"coalesce({wanted}, start)": "issue_key"}, ["node"])
+        # Unlike an IF, this takes the whole node at every level, so all levels share one shuffle.
+        found = f"get(array(node), int({wanted} IS NULL))"
+        lines = lines.selectExpr("* EXCEPT (node)", f"{found} AS {level}")
     line = record(
         ancestors=array_of(f"{level}.issue_id" for level in levels),
         epic=f"coalesce({', '.join(f'{level}.epic' for level in levels)})",

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from effortbook.functions import json_text
-from effortbook.functions.sql import computed_once, each, flag, let, literal, named, one_of
+from effortbook.functions.json_values import DOCUMENT, Json, with_document, with_texts
+from effortbook.functions.sql import flag, literal, named, one_of
 from effortbook.functions.text import joined
 from effortbook.operators.frames import stack
 from effortbook.operators.joins import lookup
@@ -15,6 +15,15 @@ LOCKED_FLAG = "Evet"
 
 TYPED_LISTS = ("project_inventory", "project_risks", "project_registry", "team_map")
 
+# How the text of a field becomes a typed column.
+_SWITCH = "CASE {} WHEN '1' THEN true WHEN '0' THEN false END"
+_CONVERSIONS = {
+    "is_executive": _SWITCH,
+    "is_strategic": _SWITCH,
+    "is_archived": "boolean({})",
+    "escalation": r"try_cast(regexp_extract({}, '\\A([+-]?[0-9]+)(\\.0+)?\\z', 1) AS int)",
+}
+
 
 def cost_classes(issue_types: DataFrame) -> DataFrame:
     """The classification of each issue type, under its title in lower case as `type_key`."""
@@ -33,31 +42,29 @@ def accounting_periods(calc_periods: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def plain_value(value: str) -> str:
+def plain_value(value: Json) -> str:
     """A person as their email or else their name, a lookup as what it shows, the rest as text."""
-
-    def shown(pairs: str) -> str:
-        email = json_text.member(pairs, "Email")
-        return f"""
-            CASE WHEN {email} IN ('null', '""') THEN {json_text.member(pairs, "Title")}
-                 ELSE coalesce({email}, {json_text.member(pairs, "LookupValue")}, {value}) END"""
-
-    return json_text.as_text(let(json_text.members(value), shown))
+    email, shown = value["Email"], value["LookupValue"]
+    return f"""
+        CASE WHEN {email.cast("string")} != '' THEN {email.text}
+             WHEN {email.exists} THEN {value["Title"].text}
+             WHEN {shown.exists} THEN {shown.text} ELSE {value.text} END"""
 
 
 def typed_list(list_items: DataFrame, name: str) -> DataFrame:
     """The items of one of the `TYPED_LISTS` that are JSON objects, with a column per field."""
-    items = _with_fields(list_items.where(f"list_name = {literal(name)}"))
-    return items.where("fields IS NOT NULL").select(
-        "item_id", *named(project_code=_field("Title"), **_typed_fields()[name]),
-        "modified", "loaded_at",
+    items = with_document(list_items.where(f"list_name = {literal(name)}"), "item_fields")
+    texts = {"project_code": DOCUMENT["Title"].text, **_field_texts()[name]}
+    typed = {column: _CONVERSIONS.get(column, "{}").format(column) for column in texts}
+    return with_texts(items.where(DOCUMENT.is_object), **texts).select(
+        "item_id", *named(**typed), "modified", "loaded_at"
     )
 
 
 def rejected_items(list_items: DataFrame) -> DataFrame:
     """The items of the `TYPED_LISTS` that are no JSON objects."""
-    items = _with_fields(list_items.where(one_of("list_name", TYPED_LISTS)))
-    return items.where("fields IS NULL").drop("fields")
+    items = with_document(list_items.where(one_of("list_name", TYPED_LISTS)), "item_fields")
+    return items.where(f"NOT {DOCUMENT.is_object}").select(*list_items.columns)
 
 
 def risk_register(
@@ -92,52 +99,26 @@ def registered_projects(registry: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def _typed_fields() -> dict[str, dict[str, str]]:
-    def plain(key: str) -> str:
-        return let(json_text.member("fields", key), plain_value)
-
-    def within(value: str, key: str) -> str:
-        return json_text.member_text(json_text.members(value), key)
-
-    domains = json_text.elements(json_text.member("fields", "Domains"))
-    archived = json_text.member("fields", "Archived")
+def _field_texts() -> dict[str, dict[str, str]]:
+    item, archived = DOCUMENT, DOCUMENT["Archived"]
     return {
         "project_inventory": {
-            "progress": _field("Progress"),
-            "is_executive": _switch("ExecutiveDashboard"),
-            "is_strategic": _switch("Strategic"),
-            "escalation": let(_field("Escalation"), _whole_number),
-            "manager": plain("Manager"),
+            "progress": item["Progress"].text,
+            "is_executive": item["ExecutiveDashboard"].text,
+            "is_strategic": item["Strategic"].text,
+            "escalation": item["Escalation"].text,
+            "manager": plain_value(item["Manager"]),
         },
         "project_risks": {
-            "project_name": plain("Project"),
-            "risk": _field("Risk"),
-            "risk_status": _field("RiskStatus"),
-            "owner": plain("Owner"),
+            "project_name": plain_value(item["Project"]),
+            "risk": item["Risk"].text,
+            "risk_status": item["RiskStatus"].text,
+            "owner": plain_value(item["Owner"]),
         },
         "project_registry": {
-            "domains": joined(each(domains, lambda entry: within(entry, "LookupValue")), ", "),
-            "is_archived": f"CASE {archived} WHEN 'true' THEN true WHEN 'false' THEN false END",
-            "folder_path": within(json_text.member("fields", "Folder"), "Path"),
+            "domains": joined(item["Domains"].each(lambda entry: entry["LookupValue"].text), ", "),
+            "is_archived": f"IF({archived.kind} = 'BOOLEAN', {archived.text}, NULL)",
+            "folder_path": item["Folder"]["Path"].text,
         },
-        "team_map": {"team": _field("Team"), "team_name": plain("Team")},
+        "team_map": {"team": item["Team"].text, "team_name": plain_value(item["Team"])},
     }
-
-
-def _with_fields(items: DataFrame) -> DataFrame:
-    """Items with their members as `fields`, null unless they are JSON objects."""
-    fields = computed_once(json_text.members(json_text.well_formed("item_fields")))
-    return items.select("*", *named(fields=fields))
-
-
-def _field(key: str) -> str:
-    return json_text.member_text("fields", key)
-
-
-def _switch(key: str) -> str:
-    return f"CASE {_field(key)} WHEN '1' THEN true WHEN '0' THEN false END"
-
-
-def _whole_number(text: str) -> str:
-    pattern = literal(r"\A([+-]?[0-9]+)(\.0+)?\z")
-    return f"try_cast(regexp_extract({text}, {pattern}, 1) AS int)"

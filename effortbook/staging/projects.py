@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from effortbook.functions import json_text
+from effortbook.functions.json_values import accept_repeated_keys, leading_string
 from effortbook.functions.sql import (
     each, last_per_key, let, literal, named, one_of, record, translate,
 )
@@ -54,6 +54,7 @@ BOOLEAN_WORDS = ("true", "false")
 
 def property_rows(projects: DataFrame) -> DataFrame:
     """One row per project and portfolio property, with a standard name and a cleaned value."""
+    accept_repeated_keys(projects.sparkSession)
     word = _judged("prop_value")
     return (
         projects.selectExpr("project_id", f"inline({last_per_key('properties', 'prop_key')})")
@@ -73,6 +74,7 @@ def property_rows(projects: DataFrame) -> DataFrame:
 
 def project_attributes(projects: DataFrame) -> DataFrame:
     """One row per project with a column per attribute; the greatest value if it is given twice."""
+    accept_repeated_keys(projects.sparkSession)
     entries = each(
         last_per_key("properties", "prop_key"),
         lambda entry: record(
@@ -110,6 +112,6 @@ def _cleaned(value: str) -> str:
             CASE WHEN {one_of(word, NULL_WORDS)} THEN NULL
                  WHEN {one_of(word, BOOLEAN_WORDS)} THEN {word}
                  WHEN contains({word}, '{{')
-                 THEN coalesce({json_text.leading_string(value)}, {value})
+                 THEN coalesce({leading_string(value)}, {value})
                  ELSE {value} END""",
     )

@@ -1,23 +1,15 @@
 """The tracker's rich text: a JSON document of paragraphs, each a list of nodes."""
 
-from effortbook.functions import json_text
-from effortbook.functions.sql import each
+from effortbook.functions.json_values import Json
 
-_REGULAR_SHAPE = "struct<content array<struct<content array<struct<text string>>>>>"
 
+def node_text(document: Json, paragraph: int, node: int) -> str:
+    """The text of one node; null if there is none."""
+    return document["content"][paragraph]["content"][node]["text"].text
 
-def node_texts(text: str) -> str:
+
+def node_texts(document: Json) -> str:
     """Per paragraph of a document, the text of each node; null where a node has none."""
-    regular = json_text.typed(text, _REGULAR_SHAPE, ["text"])
-    irregular = each(
-        _content(json_text.well_formed(text)),
-        lambda paragraph: each(
-            _content(paragraph), lambda node: json_text.member_text(json_text.members(node), "text")
-        ),
+    return document["content"].each(
+        lambda paragraph: paragraph["content"].each(lambda node: node["text"].text)
     )
-    texts = each(f"{regular}.content", lambda paragraph: f"{paragraph}.content.text")
-    return f"coalesce({texts}, {irregular})"
-
-
-def _content(json: str) -> str:
-    return json_text.elements(json_text.member(json_text.members(json), "content"))

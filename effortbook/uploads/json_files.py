@@ -1,12 +1,13 @@
 """Cutting an uploaded JSON file into its records, with every key and value as it was written."""
 
 import json
-import re
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from effortbook.functions.json_spelling import parts
+
 _RESULT = "is_malformed boolean, objects array<array<struct<key string, value string>>>"
 
 
@@ -23,15 +24,6 @@ def cut_into_records(content: str) -> Column:
             raise ValueError(constant)
 
         decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse)
-        gap = re.compile(r"[ \t\r\n,:]*")
-
-        def parts(container: str) -> list[str]:
-            found, start = [], gap.match(container, 1).end()
-            while start < len(container) - 1:
-                end = decoder.raw_decode(container, start)[1]
-                found.append(container[start:end])
-                start = gap.match(container, end).end()
-            return found
 
         def members(value: str) -> list[tuple[str, str]] | None:
             if not value.startswith("{"):

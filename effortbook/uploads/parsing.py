@@ -10,7 +10,6 @@ why the sheet cannot be used, or null).
 
 from pyspark.sql import DataFrame
 
-from effortbook.functions import json_text
 from effortbook.functions.sql import (
     computed_once, each, flag, last_per_key, let, literal, named, one_of, record,
 )
@@ -163,13 +162,19 @@ def _json_cells(members: str) -> str:
     """A map from an object's cleaned keys to its values."""
     cleaned = each(
         members,
-        lambda at: record(key=column_name(json_text.as_text(f"{at}.key")), value=f"{at}.value"),
+        lambda at: record(key=column_name(_json_text(f"{at}.key")), value=f"{at}.value"),
     )
     return f"map_from_entries({last_per_key(cleaned, 'key')})"
 
 
 def _json_cell(json: str) -> str:
-    return _null_if_among(json_text.as_text(json), [NOT_A_NUMBER])
+    return _null_if_among(let(json, _json_text), [NOT_A_NUMBER])
+
+
+def _json_text(json: str) -> str:
+    """Null for JSON's null, a string decoded, and any other value as it was written."""
+    return f"""CASE WHEN startswith({json}, '"') THEN string(try_parse_json({json}))
+                    WHEN {json} != 'null' THEN {json} END"""
 
 
 def _null_if_among(text: str, markers: list[str]) -> str:

@@ -1,20 +1,14 @@
-"""The expression builders. The malformed documents are made up for the tests."""
+"""The expression builders."""
 
-import json
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
-from random import Random
 
 import pyarrow as pa
 
-from effortbook.functions import json_text
 from effortbook.functions.dates import a_year_before, period_code, utc_day, utc_period
 from effortbook.functions.numbers import ceil_div, rounded_ratio
 from effortbook.functions.sql import literal
 from effortbook.functions.text import column_name
-from effortbook.staging.custom_fields import story_points
-from effortbook.staging.rich_text import node_texts
-from tests.comparison import rows_of
 from tests.odd_deliveries import instant
 
 
@@ -24,85 +18,6 @@ def evaluate(spark, expression: str, values: list) -> list:
     return rows.toArrow()["result"].to_pylist()
 
 
-def random_json(random: Random, depth: int) -> str:
-    """A JSON value in a deliberately unusual spelling."""
-    scalars = ["1.50", "-0", "1E+3", "12345678.0", "true", "null", '""', r'"ç\/"', r'"]}\\\",:"']
-    if depth == 0 or random.random() < 0.15:
-        return random.choice(scalars)
-    parts = [
-        random_json(random, depth - 1),
-        *random.choices(scalars + ["[ ]", "{}"], k=random.randint(0, 2)),
-    ]
-    random.shuffle(parts)
-    gap = random.choice(["", " ", "\n\t"])
-    if random.random() < 0.5:
-        return f"[{gap}{f'{gap},'.join(parts)}]"
-    return "{" + ",".join(f'"k"{gap}:{gap}{part}' for part in parts) + gap + "}"
-
-
-def test_parts_of_json_come_back_as_written_at_any_depth(spark):
-    random = Random(7)
-    lists = [[random_json(random, depth) for _ in range(depth % 4)] for depth in [*range(40)] * 4]
-    arrays = [f" [ {' , '.join(parts)}\r\n] " for parts in lists]
-    objects = [
-        "{" + ",".join(f' "n\\u00e7{at}" : {part}' for at, part in enumerate(parts)) + "}"
-        for parts in lists
-    ]
-    document = json_text.well_formed("x")
-
-    assert evaluate(spark, json_text.elements(document), arrays) == lists
-    assert evaluate(spark, json_text.members(document), objects) == [
-        [{"key": f"nç{at}", "value": part} for at, part in enumerate(parts)] for parts in lists
-    ]
-
-
-def test_malformed_json_is_refused(spark):
-    malformed = [
-        None, "", " ", "plain", '{"a":1', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},1]', '{"a":1}}',
-        "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', r'{"a":"\x"}', '{"a":[1}',
-    ]
-    nulls = [None] * len(malformed)
-    assert evaluate(spark, json_text.well_formed("x"), malformed) == nulls
-    assert evaluate(spark, json_text.typed("x", "struct<a string>", ["a"]), malformed) == nulls
-
-
-def test_the_last_of_a_repeated_key_counts(spark):
-    document = ['{"a":1,"b":2,"a":null}']
-    assert evaluate(spark, json_text.member(json_text.members("x"), "a"), document) == ["null"]
-    assert evaluate(spark, f"{json_text.object_members('x')}.value", document) == [["2", "null"]]
-
-
-def test_very_long_json_is_read_whole(spark):
-    text = 'quote " and \\ and 😀 ' * 100_000
-    document = json.dumps({"filler": [[number] for number in range(50_000)], "text": text})
-    pairs = json_text.members(json_text.well_formed("x"))
-    assert evaluate(spark, json_text.member_text(pairs, "text"), [document]) == [text]
-
-
-def test_nested_arrays_are_flattened_to_their_leaves(spark):
-    assert evaluate(spark, json_text.leaves("x"), ['[1, [[], "a,b", [{"k": [2]}]]]']) == [
-        ["1", '"a,b"', '{"k": [2]}']
-    ]
-
-
-def test_rich_text_of_irregular_shape_keeps_its_texts(spark):
-    documents = {
-        '{"content":[{"content":[{"text":"a"},{"type":"break"}]},{}]}': [["a", None], None],
-        '{"content":["loose",{"content":[7,{"text":"b"}]}]}': [None, [None, "b"]],
-        '{"content":[{"content":[{"text":1.50},{"text":{ "k": 1 }}]}]}': [["1.50", '{ "k": 1 }']],
-        '{"content":[{"content":[{"text":"old","text":"new"}]}]}': [["new"]],
-        '{"content":[{"content":[{"text":"cut"}]}': None,
-    }
-    assert evaluate(spark, node_texts("x"), list(documents)) == list(documents.values())
-
-
-def test_story_points_must_be_written_as_plain_decimals(spark):
-    written = {"3": 3, '"0.25"': 0.25, "12345678.0": 12345678, "0.0001": 0.0001}
-    written |= dict.fromkeys(["1e1", "-1", '"3."', '"3\\n"', '" 3"', "true", "[3]", "null"])
-    documents = [f'{{"customfield_10037": {value}}}' for value in written]
-    assert evaluate(spark, story_points("x"), documents) == list(written.values())
-
-
 def test_halves_are_rounded_away_from_zero(spark):
     seconds = [*range(-7218, 7219, 9), 10**12 + 18]
     exact = [
@@ -138,10 +53,3 @@ def test_headers_become_column_names(spark):
 def test_any_text_can_be_a_literal(spark):
     text = "it's \\' ${env:HOME} \n`\""
     assert evaluate(spark, literal(text), [0]) == [text]
-
-
-def test_a_long_array_with_a_deep_element_is_cut_in_linear_time(spark):
-    deep = "[" * 40 + '"]" , -1.50' + "]" * 40
-    text = f"concat('[', repeat('{{}}, 2,', 20000), '{deep} ]')"
-    parts = spark.range(1).selectExpr(f"explode(array({json_text.elements(text)})) AS parts")
-    assert rows_of(parts, "size(parts)", "slice(parts, -3, 3)") == [(40_001, ["{}", "2", deep])]

@@ -11,6 +11,7 @@ from effortbook.analytics import graphs, statistics
 from effortbook.analytics.delivery_model import DeliveryModel, delivery_features
 from effortbook.analytics.demand_forecast import Timeline, forecast_demand, forecast_errors
 from effortbook.functions.dates import day_literal, midnight, period_start
+from effortbook.operators.hot_keys import frequent_values
 from effortbook.plans.models import Models
 from effortbook.settings import REPORTING_DAY
 from effortbook.storage.scratch import materialize
@@ -91,3 +92,11 @@ def forecast_effort_demand(
     forecasts = store.save("demand_forecasts", forecast_demand(worklogs, timeline))
     store.save("demand_forecast_errors", forecast_errors(forecasts))
     return forecasts
+
+
+def worklog_hot_keys(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+    """The issues, projects and authors with an outsized share of worklogs, monthly and overall."""
+    columns = ["issue_id", "project_id", "author_id", "author_name"]
+    worklogs = Models.over(spark, data_dir, today).worklogs("project_id")
+    twice = worklogs.selectExpr("explode(array(period, 'all')) AS period", *columns)
+    return frequent_values(twice, columns, by=["period"])

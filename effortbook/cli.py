@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 
 from effortbook.catalog import QUERIES
 from effortbook.core import sheet_facts
-from effortbook.loads import backfill, lists, raw, repairs
+from effortbook.loads import backfill, ledger, lists, raw, repairs
 from effortbook.monitoring import health, stuck_runs
 from effortbook.plans import closing, healing, warehouse
 from effortbook.plans.models import Models
-from effortbook.quality import key_tests, validation
+from effortbook.quality import key_tests, reference_tests, validation
 from effortbook.quality.suite import CheckSuite
-from effortbook.reports import exports, questions
+from effortbook.reports import exports, questions, statements
 from effortbook.reports.filters import EVERYTHING, Selection
 from effortbook.session import get_session, local_session
 from effortbook.settings import HISTORY_START
@@ -25,7 +25,7 @@ from effortbook.sources.landing import LandingZone
 from effortbook.sources.sheets import read_sheet
 from effortbook.storage.folders import Folder
 from effortbook.storage.tables import Store
-from effortbook.streaming import daily_effort, worklogs
+from effortbook.streaming import daily_effort, timesheet_alerts, worklogs
 from effortbook.uploads.archive import UploadArchive
 
 _SHOWN_ROWS = 100
@@ -88,9 +88,37 @@ def list_refresh(store: Store, args: Namespace) -> None:
     warehouse.list_refresh(store, _feed(store, args), args.today)
 
 
+def load_new_files(store: Store, args: Namespace) -> None:
+    """Merge the files that are new since the last call into the raw tables, and keep the ledger."""
+    _show(ledger.load_new_files(store, _feed(store, args)).orderBy("load_date", ascending=False))
+
+
+def publish(store: Store, args: Namespace) -> None:
+    """Name the tables in the catalog and in catalog.sql, and store the data dictionary."""
+    _show(warehouse.publish(store, args.prefix))
+
+
 def check_keys(store: Store, args: Namespace) -> bool:
-    """Run every declared key test on the stored models."""
-    return _show(key_tests.check_stored_keys(store), fault="status = 'FAIL'")
+    """Run every declared key test on the stored models. One that cannot run counts as a fault."""
+    return _show(key_tests.check_stored_keys(store), fault="status != 'PASS'")
+
+
+def check_references(store: Store, args: Namespace) -> bool:
+    """Test that facts and bridges refer only to rows that the dimensions have."""
+    return _show(reference_tests.check_stored_references(store), fault="status != 'PASS'")
+
+
+def statement(store: Store, args: Namespace) -> None:
+    """Write the whole time record of some issues and authors as CSV files; print their folder."""
+    fact = Models.of_warehouse(store, args.today).fact_worklogs
+    rows = statements.statements(fact, args.issue, args.author)
+    print(exports.export_csv(rows, f"{store.path}/reports", "statement"))
+
+
+def timesheet_cards(store: Store, args: Namespace) -> None:
+    """Show the timesheet figures of a range of days and some or all teams."""
+    days = Selection(args.since, args.until)
+    _show(QUERIES["timesheet_cards"](store.spark, store.path, args.today, days, args.team))
 
 
 def heal(store: Store, args: Namespace) -> None:
@@ -195,14 +223,20 @@ def job_health(store: Store, args: Namespace) -> None:
 
 def monitor_runs(store: Store, args: Namespace) -> None:
     """Record alerts on the runs that became stuck since the last call."""
-    alerts = store.table(stuck_runs.ALERTS_TABLE)
+    alerts = store.journal(stuck_runs.ALERTS_TABLE)
     stuck_runs.monitor(alerts, _feed(store, args).read("job_runs"), args.now)
 
 
 def stream(store: Store, args: Namespace) -> None:
     """Process landed worklogs as a stream."""
     deliveries = LandingZone(store.spark, args.landing).stream("worklogs")
-    if args.job == "quarantine":
+    if args.job == "alerts":
+        holidays = raw.raw_table(store, "holidays").read
+        first, query = timesheet_alerts.watch_timesheets(deliveries, store, holidays, args.every)
+        while not query.awaitTermination(timeout=10):
+            if first.exception():
+                raise first.exception()
+    elif args.job == "quarantine":
         query = worklogs.quarantine_late_worklogs(
             deliveries,
             store,
@@ -295,8 +329,19 @@ def _parser() -> ArgumentParser:
         command(run, reads_deliveries=True)
     for run in (rebuild, close_months, validate, check_keys, repair_worklog_keys, obsolete_folders):
         command(run)
-    for run in (fetch_missing_issues, load_lists, load_uploads, check, job_health):
+    for run in (fetch_missing_issues, load_lists, load_uploads, check, job_health, load_new_files):
         command(run, reads_deliveries=True)
+    command(check_references)
+    command(publish).add_argument("--prefix", default="", help="put before the names of the layers")
+
+    options = command(statement)
+    options.add_argument("--issue", type=int, nargs="+", default=[], metavar="ID")
+    options.add_argument("--author", nargs="+", default=[], metavar="ACCOUNT")
+
+    options = command(timesheet_cards)
+    options.add_argument("--since", type=date.fromisoformat, help="first day")
+    options.add_argument("--until", type=date.fromisoformat, help="last day")
+    options.add_argument("--team", nargs="+", default=[])
 
     options = command(merge_issues, reads_deliveries=True)
     options.add_argument("--lookback-days", type=int, default=raw.ISSUE_LOOKBACK_DAYS)
@@ -306,7 +351,7 @@ def _parser() -> ArgumentParser:
 
     options = command(backfill_worklogs, reads_deliveries=True)
     options.add_argument("--since", type=date.fromisoformat, default=HISTORY_START)
-    options.add_argument("--slices-per-commit", type=int, default=1)
+    options.add_argument("--slices-per-commit", type=int, default=backfill.SLICES_PER_COMMIT)
 
     for run, name in [(reload_issues, "issues"), (reload_worklogs, "worklogs")]:
         options = command(run, reads_deliveries=True)
@@ -323,7 +368,9 @@ def _parser() -> ArgumentParser:
     options.add_argument("--now", type=_instant, default=now, help="instant of the last check")
 
     options = command(stream)
-    options.add_argument("job", choices=["upsert", "quarantine", "daily-effort", "change-feed"])
+    options.add_argument(
+        "job", choices=["upsert", "quarantine", "daily-effort", "alerts", "change-feed"]
+    )
     options.add_argument("--landing", required=True, help="folder of JSON batches")
     options.add_argument("--every", help="keep running at an interval such as '5 minutes'")
 

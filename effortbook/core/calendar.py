@@ -27,12 +27,19 @@ def working_calendar(holidays: DataFrame, first_day: date, last_day: date) -> Da
     days = holidays.sparkSession.range(0, (last_day - first_day).days + 1, 1, 1).selectExpr(
         f"date_add({day_literal(first_day)}, int(id)) AS calendar_date"
     )
+    return with_expected_days(days, holidays).selectExpr(
+        "calendar_date", f"{period_of('calendar_date')} AS period", "is_weekend", "holiday_name",
+        "expected_days",
+    )
+
+
+def with_expected_days(rows: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Adds whether each `calendar_date` `is_weekend`, its `holiday_name` and `expected_days`."""
     # There is at most one holiday per date.
     special = F.broadcast(holidays.withColumnRenamed("holiday_date", "calendar_date"))
     is_weekend = "weekday(calendar_date) >= 5"
-    return days.join(special, "calendar_date", "left").selectExpr(
-        "calendar_date",
-        f"{period_of('calendar_date')} AS period",
+    return rows.join(special, "calendar_date", "left").selectExpr(
+        *rows.columns,
         f"{is_weekend} AS is_weekend",
         "holiday_name",
         f"coalesce({without_nan('expected_days')}, IF({is_weekend}, 0D, 1D)) AS expected_days",

@@ -12,7 +12,6 @@ from effortbook.functions.sql import flag, named, one_of
 from effortbook.operators.frames import small_frame, stack
 from effortbook.operators.joins import attach, lookup
 from effortbook.operators.latest import latest
-from effortbook.sources.flatten import CREATED_MONTH
 from effortbook.staging.issues import by_key
 
 # Staff statuses in lower case, in English and Turkish.
@@ -134,15 +133,19 @@ def ageless_issues(issues_with_epic: DataFrame, cost_classes: DataFrame, today:
     return with_progress(classified, day_literal(today)).select(
         "issue_id", "issue_key", "project_id", "status_name", "epic_id", "capex_opex",
         "type_category", *ISSUE_COUNTS, "subtask_completion_pct", "created", "resolution_days",
-        "is_overdue", CREATED_MONTH,
+        "is_overdue", "assignee_id", "reporter_id",
     )
 
 
 def with_age(ageless: DataFrame, today: date) -> DataFrame:
     """Each issue with its cost class, link counts, subtask progress, age and overdue flag."""
-    age = f"{days_between('created', midnight(today))} AS age_days"
-    columns = ageless.drop(CREATED_MONTH).columns
-    return ageless.selectExpr(*(age if column == "created" else column for column in columns))
+    age = f"{age_on(today)} AS age_days"
+    return ageless.selectExpr(*(age if name == "created" else name for name in ageless.columns))
+
+
+def age_on(day: date) -> str:
+    """The days from an issue's creation to the start of a day."""
+    return days_between("created", midnight(day))
 
 
 def with_cost_class(issues: DataFrame, cost_classes: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The worklog, issue and budget facts."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,8 @@ from effortbook.core.dimensions import logged_time
 from effortbook.functions.dates import day_literal, period_of, utc_day, utc_period
 from effortbook.functions.numbers import SECONDS_PER_HOUR, person_days, rounded_ratio, zero_filled
 from effortbook.functions.sql import named, translate
-from effortbook.operators.joins import attach, lookup
+from effortbook.operators.joins import attach, lookup, lookup_hot_apart
+from effortbook.storage.layout import Layout
 from effortbook.storage.merging import upsert
 from effortbook.storage.tables import Table
 
@@ -20,10 +21,21 @@ WORKLOG_COLUMNS = (
     "unit", "sourcing", "upper_unit", "exit_date", "time_spent_seconds", "hours", "person_days",
 )
 
+# A merge rewrites only the blocks of ids that change within a period, and the time record of one
+# author or issue can be looked up.
+WORKLOG_LAYOUT = Layout("period", "worklog_id", lookup_columns=("author_id", "issue_id"))
+ISSUE_LAYOUT = Layout(key="issue_id")
+
+# What the fact takes from a worklog besides its id, and the columns that it looks up by.
+DELIVERED_COLUMNS = (
+    "issue_id", "issue_key", "author_id", "author_name", "started", "time_spent_seconds",
+)
+LOOKUP_KEYS = ("issue_id", "author_id", "author_name")
+
 # The columns of the worklog fact that are looked up, through the issue or through the author.
 _ISSUE_CONTEXT = (
-    "issue_key", "issue_type", "capex_opex", "epic_id", "project_id", "category", "tribe",
-    "customer",
+    "issue_key", "issue_type", "capex_opex", "epic_id", "project_id", "project_key", "category",
+    "tribe", "customer",
 )
 CONTEXT_COLUMNS = (*_ISSUE_CONTEXT, "team", "unit", "sourcing", "upper_unit", "exit_date")
 DETAIL_CONTEXT = ("issue_key", "issue_type", "capex_opex", "team", "unit", "sourcing")
@@ -37,6 +49,10 @@ _AUTHOR_LOOKUPS = {
     "stage_users": ({"author_id": "user_id"}, ["team", "unit"]),
     "dim_hr": ({"author_name": "user_name"}, ["sourcing", "upper_unit", "exit_date"]),
 }
+LOOKED_UP = {
+    "raw_issues": ["issue_key", "issue_type", "project_id", "project_key"],
+    **{name: columns for name, (_, columns) in (_ISSUE_LOOKUPS | _AUTHOR_LOOKUPS).items()},
+}
 
 # The status of a budget request by the status category of its issue; any other is pending.
 BUDGET_STATUSES = {"Done": "Completed", "In Progress": "Active"}
@@ -84,28 +100,29 @@ def as_bookings(fact: DataFrame) -> DataFrame:
 
 
 def with_context(
-    rows: DataFrame, model: Callable[[str], DataFrame], context: Collection[str]
+    rows: DataFrame,
+    model: Callable[[str], DataFrame],
+    context: Collection[str],
+    hot_keys: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Dated worklogs or bookings with the `context` columns asked for; nulls if a lookup fails.
 
     `model` gives a model by name, and is asked only for those that are needed. Whatever follows
-    from the issue is joined on the issue side first, so that the worklogs meet it once.
+    from the issue is joined on the issue side first, so that the worklogs meet it once. For single
+    worklogs, the `hot_keys` of each of the `LOOKUP_KEYS` may be given, and are then joined apart.
     """
+
+    def join(rows: DataFrame, table: DataFrame, on: dict, columns: list[str]) -> DataFrame:
+        if hot_keys is None:
+            return lookup(rows, table, on, columns)
+        [key] = on
+        return lookup_hot_apart(rows, table, on, columns, hot_keys[key], "worklog_id")
+
     if from_issue := [column for column in _ISSUE_CONTEXT if column in context]:
-        rows = lookup(rows, _described_issues(model, context), "issue_id", from_issue)
+        rows = join(rows, _described_issues(model, context), {"issue_id": "issue_id"}, from_issue)
     if "issue_key" in context:
         rows = rows.withColumn("issue_key", F.coalesce("own_key", "issue_key"))
-    return _with_lookups(rows.drop("own_key"), _AUTHOR_LOOKUPS, model, context)
-
-
-def descriptions(model: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-    """For each column of a worklog that is looked up, its values with all that they give."""
-    issues = _described_issues(model, CONTEXT_COLUMNS)
-    found = {"issue_id": issues.select("issue_id", *_ISSUE_CONTEXT)}
-    for name, (on, columns) in _AUTHOR_LOOKUPS.items():
-        [(ours, theirs)] = on.items()
-        found[ours] = model(name).selectExpr(f"{theirs} AS {ours}", *columns)
-    return found
+    return _with_lookups(rows.drop("own_key"), _AUTHOR_LOOKUPS, model, context, join)
 
 
 def worklog_details(worklogs: DataFrame, issues: DataFrame, hierarchy: DataFrame) -> DataFrame:
@@ -124,20 +141,25 @@ def issue_fact(issues_with_epic: DataFrame, projects: DataFrame, worklogs: DataF
     logged = ["total_worklogs", "total_seconds"]
     issues = attach(issues_with_epic, logged_time(worklogs, "issue_id"), "issue_id", logged)
     return lookup(issues, projects, "project_id", ["tribe"]).select(
-        "issue_id", "issue_key",
+        "issue_id", "issue_key", "project_key",
         *named(period=utc_period("created")),
         "updated", "status_category", "is_done", "tribe", "epic_id",
         *named(**zero_filled(*logged)),
     )
 
 
-def refresh_issue_fact(table: Table, fact: DataFrame, run: int) -> None:
-    """Upserts the issues that were updated after the newest one in the stored table."""
-    if table.exists():
-        [high_water_mark] = table.read().selectExpr("unix_micros(max(updated))").first()
-        if high_water_mark is not None:
-            fact = fact.where(f"updated > timestamp_micros({high_water_mark})")
-    upsert(table, fact.selectExpr("*", f"{run} AS written_by_run"), ["issue_id"])
+def refresh_issue_fact(
+    table: Table, fact: DataFrame, run: int, replace: bool = False, **properties
+) -> None:
+    """Upserts the issues updated after the newest one in the stored table, or stores all anew."""
+    fact = fact.selectExpr("*", f"{run} AS written_by_run")
+    if replace or not table.exists():
+        table.replace(fact, **properties)
+        return
+    [high_water_mark] = table.read().selectExpr("unix_micros(max(updated))").first()
+    if high_water_mark is not None:
+        fact = fact.where(f"updated > timestamp_micros({high_water_mark})")
+    upsert(table, fact, ["issue_id"], **properties)
 
 
 def budget_fact(current_issues: DataFrame, projects: DataFrame) -> DataFrame:
@@ -146,11 +168,10 @@ def budget_fact(current_issues: DataFrame, projects: DataFrame) -> DataFrame:
         "issue_id", "issue_key", "budget_year", "project_choice", "budget_person_days",
         *named(budget_status=translate("status_category", BUDGET_STATUSES, otherwise="'Pending'")),
     )
-    return lookup(
-        requests, projects, {"project_choice": "project_name"}, ["project_id", "tribe", "customer"]
-    ).select(
+    found = ["project_id", "project_key", "tribe", "customer"]
+    return lookup(requests, projects, {"project_choice": "project_name"}, found).select(
         "issue_id", "project_id", "issue_key", "budget_year", "budget_status", "project_choice",
-        "budget_person_days", "tribe", "customer",
+        "budget_person_days", "tribe", "customer", "project_key",
     )
 
 
@@ -160,9 +181,13 @@ def _described_issues(model: Callable[[str], DataFrame], context: Collection[str
 
 
 def _with_lookups(
-    rows: DataFrame, lookups: dict, model: Callable[[str], DataFrame], context: Collection[str]
+    rows: DataFrame,
+    lookups: dict,
+    model: Callable[[str], DataFrame],
+    context: Collection[str],
+    join: Callable[..., DataFrame] = lookup,
 ) -> DataFrame:
     for name, (on, columns) in lookups.items():
         if wanted := [column for column in columns if column in context]:
-            rows = lookup(rows, model(name), on, wanted)
+            rows = join(rows, model(name), on, wanted)
     return rows

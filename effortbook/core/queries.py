@@ -8,11 +8,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effortbook.core import bridges, dimensions, history, snapshots
-from effortbook.core.facts import refresh_issue_fact
-from effortbook.plans.models import Models
+from effortbook.core import bridges, employment, history, snapshots
+from effortbook.core.facts import ISSUE_LAYOUT, refresh_issue_fact
+from effortbook.plans.models import Models, as_model
 from effortbook.settings import FIRST_SNAPSHOT_DAY, REPORTING_DAY
 from effortbook.storage.merging import upsert
+from effortbook.storage.scratch import materialize
 from effortbook.storage.tables import Store
 
 
@@ -48,10 +49,9 @@ def dim_issues(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORTING_DAY
 ) -> DataFrame:
     """Each issue with its cost class, epic, links, subtasks and age, upserted into its table."""
-    table, models = Store(spark, store_dir).table("dim_issues"), Models.over(spark, data_dir, today)
-    rows = dimensions.ageless_issues(models.issues_with_epic, models.cost_classes, today)
-    upsert(table, rows, ["issue_id"])
-    return dimensions.with_age(table.read(), today)
+    table = Store(spark, store_dir).table("dim_issues", ISSUE_LAYOUT)
+    upsert(table, Models.over(spark, data_dir, today).to_store("dim_issues"), ["issue_id"])
+    return as_model("dim_issues", table.read(), today)
 
 
 def fact_issues(
@@ -61,18 +61,28 @@ def fact_issues(
     run_days: Sequence[date] = (date(2026, 6, 1), REPORTING_DAY),
 ) -> DataFrame:
     """The issue fact after incremental runs on the given days, with the run that wrote each row."""
-    table = Store(spark, store_dir).table("fact_issues", partition_by="period")
+    table = Store(spark, store_dir).table("fact_issues", ISSUE_LAYOUT)
     for run, models in enumerate(Models.replay(spark, data_dir, run_days), start=1):
         refresh_issue_fact(table, models.fact_issues, run)
-    return table.read().drop("issue_key")
+    return table.read().drop("issue_key", "project_key")
 
 
 def fact_worklogs(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORTING_DAY
 ) -> DataFrame:
     """Each worklog with its issue, epic, project, person and effort, stored by period."""
-    fact = Models.over(spark, data_dir, today).fact_worklogs
-    return Store(spark, store_dir).save("fact_worklogs", fact, partition_by="period")
+    fact = Models.over(spark, data_dir, today).described_worklogs()
+    stored = Store(spark, store_dir).save("fact_worklogs", fact, partition_by="period")
+    return as_model("fact_worklogs", stored, today)
+
+
+def worklog_employment(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
+    """Each worklog with the team and sourcing that held on its day, or why none did."""
+    models = Models.over(spark, data_dir, today)
+    worklogs = models.worklogs().select("worklog_id", "trx_date", "author_name", "person_days")
+    return employment.place_worklogs(materialize(worklogs), models.source("hr_records"))
 
 
 def fact_project_budget(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The initial worklog load, in slices of a few days, which can be stopped and resumed."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from math import ceil
@@ -13,13 +12,15 @@ from effortbook.functions.dates import day_literal, midnight, utc_day
 from effortbook.functions.numbers import zero_filled
 from effortbook.functions.sql import named
 from effortbook.sources.deliveries import current
-from effortbook.storage.merging import synchronize
+from effortbook.storage.merging import upsert
 from effortbook.storage.scratch import Scratch
-from effortbook.storage.tables import Draft, Table
-from effortbook.threads import with_job_context
+from effortbook.storage.tables import Table
 
 logger = logging.getLogger(__name__)
 
+# About half a year of five-day slices: the most that a stop can cost.
+SLICES_PER_COMMIT = 36
+
 
 @dataclass(frozen=True)
 class Slicing:
@@ -43,12 +44,16 @@ class Slicing:
 
 
 def backfill(
-    table: Table, deliveries: DataFrame, slicing: Slicing, slices_per_commit: int = 1
+    table: Table,
+    deliveries: DataFrame,
+    slicing: Slicing,
+    slices_per_commit: int = SLICES_PER_COMMIT,
 ) -> None:
     """Replaces the table with the current worklogs of all slices, or resumes doing so.
 
-    The deliveries are read once and laid out by slice. Several slices are then written at a time,
-    and each is committed in turn, together with the number of slices that are finished.
+    The deliveries are read once and laid out by slice. The first slices replace the table and later
+    ones are merged in, each time together with the number of slices that are finished. Ids rise
+    with time, so a merge mostly adds new blocks, and a worklog that moved since a stop stays one.
     """
     done = _slices_done_before(table, slicing)
     commit_number = f"(slice_number - {done + 1}) DIV {slices_per_commit} AS commit_number"
@@ -57,26 +62,16 @@ def backfill(
         .where(f"slice_number > {done}")
         .selectExpr("* EXCEPT (slice_number)", commit_number)
     )
-    with Scratch(table.spark) as scratch, ThreadPoolExecutor() as pool:
+    with Scratch(table.spark) as scratch:
         pending = scratch.materialize(pending, partition_by="commit_number")
-        nothing = pending.where("false").drop("commit_number")
-        if done:
-            # Since the stop, a stored worklog may have been moved into an unfinished slice.
-            synchronize(table, table.read().where("false"), ["worklog_id"], within=pending)
-
-        def write(number: int) -> Draft:
-            return table.draft(pending.where(f"commit_number = {number}").drop("commit_number"))
-
-        empty, filled = table.draft(nothing), pending.select("commit_number").distinct().collect()
-        drafts = {
-            number: pool.submit(with_job_context(table.spark, write), number)
-            for [number] in sorted(filled)
-        }
         for number, first in enumerate(range(done, slicing.count, slices_per_commit)):
+            rows = pending.where(f"commit_number = {number}").drop("commit_number")
             reached = min(first + slices_per_commit, slicing.count)
-            commit = table.append if first else table.replace
-            draft = drafts[number].result() if number in drafts else empty
-            commit(draft, backfill=repr(slicing), slices_done=reached)
+            progress = {"backfill": repr(slicing), "slices_done": reached}
+            if first:
+                upsert(table, rows, ["worklog_id"], newer_by="loaded_at", **progress)
+            else:
+                table.replace(rows, **progress)
             logger.info("Backfilled %d of %d slices", reached, slicing.count)
 
 

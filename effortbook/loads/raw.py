@@ -9,13 +9,14 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effortbook.functions.dates import midnight
+from effortbook.functions.dates import midnight, month_start, utc_day
+from effortbook.loads.intake import begin_intake
 from effortbook.operators.frames import small_frame, stack
 from effortbook.operators.latest import first_rows
 from effortbook.settings import HISTORY_START
-from effortbook.sources.deliveries import LARGE_TABLES, RECORD_IDS, Feed, current
-from effortbook.sources.flatten import CREATED_MONTH
+from effortbook.sources.deliveries import RECORD_IDS, Feed, current
 from effortbook.sources.schemas import SCHEMAS
+from effortbook.storage.layout import Layout
 from effortbook.storage.merging import upsert
 from effortbook.storage.scratch import Scratch, materialize
 from effortbook.storage.tables import Store, Table
@@ -29,20 +30,21 @@ _REQUEST_DATES = {"issues": "created", "worklogs": "started"}
 
 
 def raw_table(store: Store, name: str) -> Table:
-    """The raw table of a source. The two large ones are partitioned by month of creation."""
-    return store.table(f"raw_{name}", CREATED_MONTH if name in LARGE_TABLES else None)
+    """The raw table of a source. Those that are merged are laid out by their records' ids."""
+    return store.table(f"raw_{name}", Layout(key=RECORD_IDS.get(name)))
 
 
 def issues_by_key_table(store: Store) -> Table:
     """The raw issues under every key that they were loaded with, for the loads that go by key."""
-    return store.table("raw_issues_by_key", CREATED_MONTH)
+    return store.table("raw_issues_by_key", Layout(key="issue_key"))
 
 
 def load_all_issues(
     table: Table, deliveries: DataFrame, created_from: date = HISTORY_START
 ) -> None:
-    """Replaces the table with the current issues created from a day on."""
-    table.replace(current("issues", deliveries).where(f"created >= {midnight(created_from)}"))
+    """Replaces the table with the current issues created from a day on, each with that month."""
+    issues = current("issues", deliveries).where(f"created >= {midnight(created_from)}")
+    table.replace(issues.selectExpr("*", f"{month_start(utc_day('created'))} AS slice_start"))
 
 
 def issues_per_key(deliveries: DataFrame) -> DataFrame:
@@ -75,18 +77,17 @@ def merge_pending(store: Store, feed: Feed, name: str, today: date, lookback_day
 
     Issues go both to their table by key and to the raw table that the models are built from.
     """
-    table, progress = raw_table(store, name), f"batches_within_{lookback_days}_days"
-    read_before = table.properties().get(progress, [])
-    if (arrival := feed.pending(name, read_before)) is None:
+    table = raw_table(store, name)
+    if (intake := begin_intake(table, feed, name, f"lookback_{lookback_days}")) is None:
         return
-    batches = {progress: sorted(read_before + arrival.batches)}
+    arrival, _, progress = intake
     if name == "worklogs":
-        merge_recent_worklogs(table, arrival.rows, today, lookback_days, **batches)
+        merge_recent_worklogs(table, arrival.rows, today, lookback_days, **progress)
         return
     with Scratch(store.spark) as scratch:
         recent = scratch.materialize(_updated_within(arrival.rows, today, lookback_days))
         merge_recent_issues(issues_by_key_table(store), recent, today, lookback_days)
-        upsert(table, current("issues", recent), ["issue_id"], newer_by="loaded_at", **batches)
+        upsert(table, current("issues", recent), ["issue_id"], newer_by="loaded_at", **progress)
 
 
 def merge_actions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
@@ -128,7 +129,7 @@ def reload(
 
     Every request would write the same current row, so they are served by one merge, and the column
     `last_request` numbers the last one that asked for a row. Returns the rows loaded per request,
-    which are also added to the table `reload_log`.
+    which are also added to the journal `reload_log`.
     """
     conditions = [request.condition(_REQUEST_DATES[name]) for request in requests]
     asked_for = current(name, deliveries).where(reduce(or_, conditions))
@@ -145,8 +146,7 @@ def reload(
         .selectExpr("posexplode(counts) AS (index, rows_loaded)")
         .selectExpr(f"'{name}' AS source", "index + 1 AS request", "rows_loaded")
     )
-    store.table("reload_log").append(report)
-    return report
+    return store.journal("reload_log").append(report)
 
 
 def replace_sheet_lines(store: Store, sheet: str, lines: DataFrame) -> None:

@@ -35,6 +35,6 @@ def stuck_run_alerts(
     now: datetime = START_OF_REPORTING_DAY,
 ) -> DataFrame:
     """The alerts so far on runs that took twice their expected time, one per run and day."""
-    alerts = Store(spark, store_dir).table(ALERTS_TABLE)
+    alerts = Store(spark, store_dir).journal(ALERTS_TABLE)
     monitor(alerts, DeliveryFolder(spark, data_dir).read("job_runs"), now)
     return alerts.read()

@@ -15,7 +15,7 @@ from effortbook.functions.sql import named, record, translate
 from effortbook.operators.frames import spread, stack
 from effortbook.operators.joins import lookup
 from effortbook.operators.latest import first_rows
-from effortbook.storage.tables import Table
+from effortbook.storage.journals import Journal
 
 ALERTS_TABLE = "stuck_run_alerts"
 
@@ -33,18 +33,18 @@ DEFAULT_MINUTES = {"worklogs": 60, "daily": 45, "initial": 180}
 OTHER_DEFAULT_MINUTES = 30
 
 
-def monitor(alerts: Table, runs: DataFrame, now: datetime) -> None:
-    """Makes the checks that are due since the last call and appends their alerts to the table.
+def monitor(alerts: Journal, runs: DataFrame, now: datetime) -> None:
+    """Makes the checks that are due since the last call and adds their alerts to the journal.
 
-    The last check made is recorded together with its alerts, so a restart repeats none.
+    An entry has the number of the last check made, so a restart repeats none.
     """
     last_check = int(now.timestamp()) * MICROS_PER_SECOND // CHECK_INTERVAL
-    checked = alerts.properties().get("last_check")
+    checked = max(alerts.numbers(), default=None)
     if checked is None:
-        alerts.replace(due_alerts(runs, last_check), last_check=last_check)
+        alerts.write(last_check, due_alerts(runs, last_check))
     elif checked < last_check:
         due = due_alerts(runs, last_check, first_check=checked + 1, sent=alerts.read())
-        alerts.append(due, last_check=last_check)
+        alerts.write(last_check, due)
 
 
 def due_alerts(

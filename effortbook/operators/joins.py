@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from effortbook.functions.sql import literal
 from effortbook.operators.frames import spread
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
@@ -43,6 +44,33 @@ def lookup(
     return _join(rows, table, on, columns, how, "<=>" if null_safe else "=", splittable=True)
 
 
+def lookup_hot_apart(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Mapping[str, str],
+    columns: Sequence[str],
+    hot: Sequence[str],
+    row_id: str,
+) -> DataFrame:
+    """Like `lookup` on one column that is unique in `table`, given its few `hot` values as text.
+
+    The table's rows for those are broadcast, at most one each. Only the other keys meet their rows
+    by a shuffle, in which rows with a hot or null key are dealt evenly by their `row_id`. That
+    stays balanced even where adaptive execution is off or a partition is below its threshold.
+    """
+    [(ours, theirs)] = on.items()
+    key_type = rows.schema[ours].dataType.simpleString()
+    values = ", ".join(f"CAST({literal(value)} AS {key_type})" for value in hot) or "NULL"
+    found = f"struct({', '.join(columns)})"
+    few = F.broadcast(table.where(f"{theirs} IN ({values})"))
+    lane = f"IF({ours} IS NULL OR {ours} IN ({values}), xxhash64({row_id}) | 2, 1)"
+    rows = attach(rows, few, on, [f"{found} AS _hot"])
+    rows = attach(rows, table, {**on, lane: _always_one(theirs)}, [f"{found} AS _rest"])
+    return rows.selectExpr(
+        "* EXCEPT (_hot, _rest)", *(f"coalesce(_hot, _rest).{name} AS {name}" for name in columns)
+    )
+
+
 def matched(rows: DataFrame, table: DataFrame, on: JoinKeys) -> DataFrame:
     """The rows whose key occurs in `table`."""
     return lookup(rows, table, on, how="left_semi")

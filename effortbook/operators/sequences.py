@@ -1,5 +1,7 @@
 """Operators on the order of numeric ids that need no sort of a whole table or group."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +13,30 @@ _BLOCK_BITS = 16
 _ID_BITS = 64
 
 
-def running_total(rows: DataFrame, group: str, order_id: str, value: str, name: str) -> DataFrame:
+def running_total(
+    rows: DataFrame,
+    group: str | Sequence[str],
+    order_id: str,
+    value: str,
+    name: str,
+    first_by: Sequence[str] = (),
+) -> DataFrame:
     """Adds `name`, the sum of `value` over the group's rows up to this one by a unique id.
 
-    Each block of ids is summed on its own and then raised by the total of the blocks before it,
-    so a large group is spread over many tasks.
+    Any columns `first_by` order the rows before the id does. Each block of ids is summed on its own
+    and then raised by the total of the blocks before it, so a large group is spread over many tasks.
     """
+    groups, steps = [group] if isinstance(group, str) else list(group), [*first_by, "_block"]
     blocked = rows.withColumn("_block", F.expr(f"shiftright({order_id}, {_BLOCK_BITS})"))
+    so_far = f"sum(_sum) OVER (PARTITION BY {', '.join(groups)} ORDER BY {', '.join(steps)})"
     offsets = (
-        blocked.groupBy(group, "_block")
+        blocked.groupBy(*groups, *steps)
         .agg(*named(_sum=f"sum({value})"))
-        .withColumn(
-            "_offset", F.expr(f"sum(_sum) OVER (PARTITION BY {group} ORDER BY _block) - _sum")
-        )
+        .withColumn("_offset", F.expr(f"{so_far} - _sum"))
     )
-    within = f"sum({value}) OVER (PARTITION BY {group}, _block ORDER BY {order_id})"
+    within = f"sum({value}) OVER (PARTITION BY {', '.join(groups + steps)} ORDER BY {order_id})"
     return (
-        lookup(blocked, offsets, [group, "_block"], ["_offset"], null_safe=True)
+        lookup(blocked, offsets, groups + steps, ["_offset"], null_safe=True)
         .withColumn(name, F.expr(f"_offset + {within}"))
         .drop("_block", "_offset")
     )

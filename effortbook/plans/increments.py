@@ -1,100 +1,178 @@
-"""Bringing the issue dimension and the worklog fact up to date without building them again.
+"""Bringing the hierarchy, the issue dimension and the worklog fact up to date from changed keys.
 
-A table records the versions of its inputs, so what changed since can always be worked out anew,
-also after a stop. Worklogs are compared only within the raw files that were rewritten. The rest of
-them are scanned, a few columns wide, for those whose issue or author changed, and are never sorted
-or joined to their descriptions.
+Every merge lists the keys and columns that it changed, and a table records which versions of its
+inputs it has seen. From the keys changed since then follow the rows that may differ. Only those are
+built, by the same definitions as in a full build. The large tables are scanned a few columns wide
+and joined to stored lists of keys, whose size Spark knows, so a small load shuffles none of them.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable
 from datetime import date, timedelta
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from effortbook.core import dimensions, facts
+from effortbook.core import facts
 from effortbook.functions.dates import midnight
-from effortbook.operators.changes import changed_keys
+from effortbook.functions.sql import array_of, literal
 from effortbook.operators.frames import stack
-from effortbook.operators.joins import attach, lookup
+from effortbook.operators.joins import lookup, matched
 from effortbook.plans.models import Models
-from effortbook.storage.merging import synchronize
+from effortbook.staging.issues import TREE_COLUMNS
+from effortbook.storage.merging import changed_keys, has_columns_of, synchronize
 from effortbook.storage.scratch import Scratch
 from effortbook.storage.tables import Store, Table
-from effortbook.threads import map_concurrently
 
+logger = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class Increment:
-    """The models `before`, on the `versions` of tables that a table was built from, and `after`."""
+# The models that a refresh merges, each with its key.
+MERGED_MODELS = {
+    "stage_projects": "project_id",
+    "stage_users": "user_id",
+    "dim_hr": "user_name",
+    "issue_hierarchy": "issue_id",
+    "dim_issues": "issue_id",
+    "fact_worklogs": "worklog_id",
+}
+_KEYS = {**MERGED_MODELS, "raw_issues": "issue_id", "raw_worklogs": "worklog_id"}
 
-    store: Store
-    versions: Mapping[str, int]
-    before: Models
-    after: Models
 
-    @classmethod
-    def since_last_build(cls, store: Store, table: Table, after: Models) -> "Increment | None":
-        """What lies between a table's last build and now; None if its inputs are gone."""
-        recorded = table.properties()
-        versions = recorded.get("built_from")
-        if not versions or not all(store.table(name).can_read(versions[name]) for name in versions):
-            return None
+def refresh(store: Store, name: str, table: Table, models: Models, **lineage) -> None:
+    """Merges into one of the `MERGED_MODELS` what differs from `models`.
+
+    The small ones are built whole and compared with their table. So is a large one if an input was
+    replaced rather than merged, so that its own changes are known all the same.
+    """
+    keys, version = [MERGED_MODELS[name]], table.version()
+    with Scratch(store.spark) as scratch:
+        part = _Increment(store, table, models, scratch).affected_part(name)
+        if part and has_columns_of(version, part.rows):
+            synchronize(table, part.rows, keys, part.keys, models.today, **lineage)
+            return
+    rows = models.to_store(name)
+    if not has_columns_of(version, rows):
+        logger.warning("%s has other columns than before, so its changes cannot be logged.", name)
+    synchronize(table, rows, keys, run_date=models.today, **lineage)
+
+
+class _Part(NamedTuple):
+    """The keys whose rows may differ, and rows that include theirs as they should now be."""
 
-        def as_it_was(name: str) -> DataFrame | None:
-            return store.table(name).read(version=versions[name]) if name in versions else None
+    keys: DataFrame
+    rows: DataFrame
 
-        day = date.fromisoformat(recorded["built_for"])
-        before = Models(store.spark, lambda source: as_it_was(f"raw_{source}"), day, as_it_was)
-        return cls(store, versions, before, after)
 
-    def merge_issues(self, table: Table, **lineage) -> None:
-        """Merges the issues that changed, got another epic or cost class, or became overdue."""
-        after, (earlier, later) = self.after, sorted([self.before.today, self.after.today])
+class _UnknownChanges(LookupError):
+    """An input has changed in a way that left no list of keys."""
 
-        def inherited(models: Models) -> DataFrame:
-            issues = dimensions.with_cost_class(models.issues_with_epic, models.cost_classes)
-            return issues.select("issue_id", "epic_id", "capex_opex", "type_category")
 
-        redelivered = (rows.select("issue_id", "loaded_at") for rows in self._rewritten("issues"))
+class _Increment:
+    """What lies between a table's last build and the present `models`."""
+
+    def __init__(self, store: Store, table: Table, models: Models, scratch: Scratch):
+        recorded = table.properties()
+        self._store, self._table, self._models = store, table, models
+        self._keep: Callable[[DataFrame], DataFrame] = scratch.materialize
+        self._seen = recorded.get("built_from", {})
+        built_for = date.fromisoformat(recorded.get("built_for", str(models.today)))
+        self._days = sorted([built_for, models.today])
+
+    def affected_part(self, name: str) -> _Part | None:
+        """The part of a model to merge; None if that is all of it."""
+        finders = {
+            "issue_hierarchy": self._moved_issues,
+            "dim_issues": self._changed_issues,
+            "fact_worklogs": self._changed_worklogs,
+        }
+        try:
+            return finders[name]() if name in finders else None
+        except _UnknownChanges as reason:
+            logger.info("All of %s is compared, since %s was not merged.", name, reason)
+            return None
+
+    def _moved_issues(self) -> _Part:
+        """The issues whose place in the tree changed, and those that seek their old or new key.
+
+        A new line of ancestors follows stored lines but for its steps from a changed issue. So it
+        lies among the keys of the stored lines that start at, or lead to, such a step.
+        """
+        changed = self._changed("raw_issues", *TREE_COLUMNS)
+        issues, stored = self._models.work_issues, self._table.read()
+        states = stack([issues.select("issue_id", "issue_key", "parent_key"), stored])
+        steps = self._keep(
+            matched(states, changed, "issue_id")
+            .selectExpr("stack(2, issue_key, true, parent_key, false) AS (key, is_changed)")
+            .distinct()
+        )
+        lines = stored.selectExpr("issue_id", "array(issue_key) || sought_keys AS keys")
+        visits = lines.selectExpr("*", "posexplode(keys) AS (level, key)")
+        near = self._keep(
+            lookup(visits, steps, "key", ["is_changed"], "inner").where("level = 0 OR is_changed")
+        )
+        keys = stack([steps, near.selectExpr("explode(keys) AS key")])
+        around = matched(issues.select("issue_id", *TREE_COLUMNS), keys, {"issue_key": "key"})
+        models = self._models.with_tables(work_issues=self._keep(around))
+        return _Part(stack([changed, near.where("level > 0")]), models.to_store("issue_hierarchy"))
+
+    def _changed_issues(self) -> _Part:
+        """The issues that changed, got another epic or became overdue."""
+        self._require_unchanged("issue_types")
+        earlier, later = self._days
         affected = stack([
-            changed_keys(*redelivered, "issue_id"),
-            changed_keys(inherited(self.before), inherited(after), "issue_id"),
-            after.raw_issues.where(f"due_date >= '{earlier}' AND due_date < '{later}'"),
+            self._changed("raw_issues"),
+            self._models.raw_issues.where(f"due_date >= '{earlier}' AND due_date < '{later}'"),
         ])
-        with Scratch(table.spark) as scratch:
-            ids = scratch.materialize(affected.select("issue_id").distinct())
-            issues = attach(after.issues_with_epic, ids, "issue_id", how="left_semi")
-            rows = dimensions.ageless_issues(issues, after.cost_classes, after.today)
-            synchronize(table, rows, ["issue_id"], within=ids, **lineage)
-
-    def merge_worklogs(self, table: Table, **lineage) -> None:
-        """Merges the worklogs that changed, whose description changed, or whose day has come."""
-        after, days = self.after, sorted([self.before.today, self.after.today])
-        start, end = (midnight(day + timedelta(days=1)) for day in days)
-        old, new = (facts.descriptions(partial(getattr, each)) for each in (self.before, after))
-        with Scratch(table.spark) as scratch:
-            # Descriptions that come from the very same files need no comparing.
-            keys = [key for key in new if not new[key].sameSemantics(old[key])]
-            differences = [changed_keys(old[key], new[key], key) for key in keys]
-            changed = map_concurrently(table.spark, scratch.materialize, differences)
-            worklogs, reasons = after.raw_worklogs, [f"started >= {start} AND started < {end}"]
-            for key, values in zip(keys, changed):
-                worklogs = lookup(worklogs, values, key, [f"true AS changed_{key}"])
-                reasons.append(f"changed_{key}")
-            edited = (facts.dated_worklogs(rows, days[1]) for rows in self._rewritten("worklogs"))
-            redescribed = worklogs.where(" OR ".join(reasons))
-            affected = stack([redescribed, changed_keys(*edited, "worklog_id")])
-            ids = scratch.materialize(affected.select("worklog_id").distinct())
-
-            dated = facts.dated_worklogs(
-                attach(after.raw_worklogs, ids, "worklog_id", how="left_semi"), after.today
-            )
-            rows = facts.with_context(dated, partial(getattr, after), facts.CONTEXT_COLUMNS)
-            synchronize(table, rows.select(*facts.WORKLOG_COLUMNS), ["worklog_id"], ids, **lineage)
-
-    def _rewritten(self, source: str) -> tuple[DataFrame, DataFrame]:
-        # Asking for the source waits until this run has loaded it.
-        self.after.source(source)
-        return self.store.table(f"raw_{source}").changes_since(self.versions[f"raw_{source}"])
+        own = self._keep(affected.select("issue_id"))
+        ids = stack([own, self._changed("issue_hierarchy", "epic_id")])
+        return _Part(ids, self._of_issues(ids).to_store("dim_issues"))
+
+    def _changed_worklogs(self) -> _Part:
+        """The worklogs that changed, whose description changed, or whose day has come."""
+        self._require_unchanged("issue_types")
+        projects = self._changed("stage_projects", *facts.LOOKED_UP["stage_projects"])
+        in_projects = matched(self._models.raw_issues, projects, "project_id").select("issue_id")
+        changes = {
+            "worklog_id": self._changed("raw_worklogs", *facts.DELIVERED_COLUMNS),
+            "author_id": self._changed("stage_users", *facts.LOOKED_UP["stage_users"]),
+            "author_name": self._changed("dim_hr", *facts.LOOKED_UP["dim_hr"]),
+            "issue_id": stack([
+                self._keep(in_projects),
+                self._changed("raw_issues", *facts.LOOKED_UP["raw_issues"]),
+                self._changed("issue_hierarchy", "epic_id"),
+            ]),
+        }
+        start, end = (midnight(day + timedelta(days=1)) for day in self._days)
+        worklogs, reasons = self._models.raw_worklogs, [f"started >= {start} AND started < {end}"]
+        for column, keys in changes.items():
+            mark = f"changed_{column}"
+            worklogs = lookup(worklogs, keys.toDF(column).distinct(), column, [f"true AS {mark}"])
+            reasons.append(mark)
+        affected = self._keep(
+            worklogs.where(" OR ".join(reasons)).select("worklog_id", *facts.DELIVERED_COLUMNS)
+        )
+        models = self._of_issues(affected, raw_worklogs=affected)
+        return _Part(affected, models.described_worklogs())
+
+    def _of_issues(self, ids: DataFrame, **tables: DataFrame) -> Models:
+        for name in ("raw_issues", "issue_hierarchy"):
+            tables[name] = matched(getattr(self._models, name), ids, "issue_id")
+        return self._models.with_tables(**tables)
+
+    def _changed(self, name: str, *columns: str) -> DataFrame:
+        """The keys of an input that came or went, or changed; if given, in one of `columns`."""
+        # Asking for a stored table waits until its step has written it.
+        is_known = self._models.stored(name) is not None and self._seen.get(name)
+        changes = is_known and changed_keys(self._store.table(name), _KEYS[name], self._seen[name])
+        if not changes:
+            raise _UnknownChanges(name)
+        if columns:
+            watched = array_of(map(literal, columns))
+            changes = changes.where(f"coalesce(arrays_overlap(changed_columns, {watched}), true)")
+        return changes.select(_KEYS[name])
+
+    def _require_unchanged(self, source: str) -> None:
+        self._models.source(source)
+        name = f"raw_{source}"
+        if self._store.table(name).version().number != self._seen.get(name):
+            raise _UnknownChanges(name)

@@ -1,6 +1,6 @@
 """Every model of the warehouse and what it is built from."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from functools import cache, partial, wraps
 from threading import Lock
@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.core import bridges, calendar, dimensions, facts, sheet_facts, snapshots
 from effortbook.functions.dates import day_literal, midnight, period_code
-from effortbook.marts import finance, pool_method, ratio_method, timesheets
+from effortbook.loads.attributes import staff_forms
+from effortbook.marts import finance, pool_method, ratio_method, timesheet_summary, timesheets
 from effortbook.operators.frames import stack
+from effortbook.operators.hot_keys import hot_keys
 from effortbook.operators.joins import attach
 from effortbook.settings import ACCOUNTING_START, REPORTING_DAY
 from effortbook.sources.deliveries import (
@@ -23,7 +25,7 @@ from effortbook.storage.tables import Store
 from effortbook.threads import map_concurrently
 from effortbook.uploads import budgets, versions
 
-# Every job of a warehouse appends to this table, so its folder marks a warehouse.
+# Every job of a warehouse appends to this journal, so its folder marks a warehouse.
 RUN_LOG = "run_log"
 
 # The stored models whose rows are the same whatever the day.
@@ -32,9 +34,24 @@ DATELESS = frozenset({
     "stage_custom_fields", "issue_hierarchy", "dim_hr", "dim_users", "dim_projects",
     "fact_project_budget", "map_issue_links", "map_issue_subtasks", "effort_adjustments",
     "capex_ratios", "operation_effort_variance", "issue_types", "calc_periods",
-    "rejected_list_items", *lists.TYPED_LISTS,
+    "rejected_list_items", "raw_staff_forms", *lists.TYPED_LISTS,
 })
 
+# What a table stores beyond the columns of its model, for merges and for the tests of references.
+_FURTHER_COLUMNS = {
+    "issue_hierarchy": ("issue_key", "sought_keys"),
+    "dim_issues": ("assignee_id", "reporter_id"),
+    "fact_worklogs": ("project_key",),
+    "fact_issues": ("written_by_run",),
+    "fact_project_budget": ("project_key",),
+}
+
+
+def as_model(name: str, stored: DataFrame, today: date) -> DataFrame:
+    """A model's rows on a day, from those that its table stores."""
+    rows = stored.drop(*_FURTHER_COLUMNS[name]) if name in _FURTHER_COLUMNS else stored
+    return dimensions.with_age(rows, today) if name == "dim_issues" else rows
+
 
 def model(build: Callable[["Models"], DataFrame]) -> property:
     """Makes a method a model: read from storage if it is stored, and otherwise built only once."""
@@ -96,7 +113,7 @@ class Models:
         def stored(name: str) -> DataFrame | None:
             table = store.table(name)
             if not table.exists():
-                return None
+                return store.journal(name).read() if store.journal(name).has(1) else None
             built_for = table.properties().get("built_for", str(today))
             if name in DATELESS or built_for == str(today):
                 return table.read()
@@ -128,9 +145,29 @@ class Models:
     def stored(self, name: str) -> DataFrame | None:
         """The rows of a model that exists as a table, else None."""
         rows = self._stored(name)
-        if name == "dim_issues" and rows is not None:
-            return dimensions.with_age(rows, self.today)
-        return rows
+        return None if rows is None else as_model(name, rows, self.today)
+
+    def to_store(self, name: str) -> DataFrame:
+        """The rows of a model's table. For the worklog fact, this first looks for hot keys."""
+        match name:
+            case "issue_hierarchy":
+                return issues.hierarchy(self.work_issues)
+            case "dim_issues":
+                described = self.issues_with_epic
+                return dimensions.ageless_issues(described, self.cost_classes, self.today)
+            case "fact_worklogs":
+                return self.described_worklogs(hot_keys(self.source("worklogs"), facts.LOOKUP_KEYS))
+            case "fact_project_budget":
+                return facts.budget_fact(self.raw_issues, self.stage_projects)
+        return getattr(self, name)
+
+    def with_tables(self, **tables: DataFrame) -> "Models":
+        """The models that follow if the given rows stand in for some of these."""
+
+        def stored(name: str) -> DataFrame | None:
+            return tables[name] if name in tables else self._stored(name)
+
+        return Models(self.spark, self.source, self.today, stored, self._has_history)
 
     def history(self, name: str) -> DataFrame:
         """Every delivery of a source, including those that later ones have superseded."""
@@ -170,6 +207,10 @@ class Models:
     def raw_issue_subtasks(self):
         return bridges.subtask_entries(self.raw_issues)
 
+    @model
+    def raw_staff_forms(self):
+        return staff_forms(self.source("hr_records"))
+
     # Staging layer
 
     @model
@@ -241,7 +282,7 @@ class Models:
 
     @model
     def issue_hierarchy(self):
-        return issues.hierarchy(self.work_issues)
+        return self._unstored("issue_hierarchy")
 
     @model
     def issues_with_epic(self):
@@ -282,12 +323,11 @@ class Models:
 
     @model
     def dim_issues(self):
-        rows = dimensions.ageless_issues(self.issues_with_epic, self.cost_classes, self.today)
-        return dimensions.with_age(rows, self.today)
+        return self._unstored("dim_issues")
 
     @model
     def fact_worklogs(self):
-        return self.worklogs(*facts.CONTEXT_COLUMNS).selectExpr(*facts.WORKLOG_COLUMNS)
+        return as_model("fact_worklogs", self.described_worklogs(), self.today)
 
     @model
     def worklog_details(self):
@@ -300,7 +340,7 @@ class Models:
 
     @model
     def fact_project_budget(self):
-        return facts.budget_fact(self.raw_issues, self.stage_projects)
+        return self._unstored("fact_project_budget")
 
     @model
     def map_issue_links(self):
@@ -331,6 +371,11 @@ class Models:
         holidays = self.source("holidays")
         return timesheets.short_days(staff, logged, holidays, ACCOUNTING_START, self.today)
 
+    @model
+    def timesheet_summary(self):
+        short_days = self.stored("missing_effort") or materialize(self.missing_effort)
+        return timesheet_summary.summarize(short_days)
+
     @model
     def ratio_effort_base(self):
         booked = self._year_of(ratio_method.YEAR, *ratio_method.WORKLOG_CONTEXT)
@@ -376,9 +421,17 @@ class Models:
 
     # Parts of models
 
+    def described_worklogs(self, hot: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+        """The worklog fact with all that it stores, optionally joining `hot` keys apart."""
+        rows = self._stored("fact_worklogs")
+        if rows is None:
+            dated = self._dated_worklogs(since=None)
+            rows = facts.with_context(dated, partial(getattr, self), facts.CONTEXT_COLUMNS, hot)
+        return rows.selectExpr(*facts.WORKLOG_COLUMNS, *_FURTHER_COLUMNS["fact_worklogs"])
+
     def worklogs(self, *context: str, since: date | None = None) -> DataFrame:
         """The worklog fact with only the looked-up columns `context`, optionally from a day on."""
-        fact = self.stored("fact_worklogs")
+        fact = self._stored("fact_worklogs")
         if fact is None:
             return self._with_context(self._dated_worklogs(since), context)
         return _from_day(fact, since).drop(*set(facts.CONTEXT_COLUMNS) - set(context))
@@ -387,7 +440,7 @@ class Models:
         self, *context: str, per: Sequence[str] = (), since: date | None = None
     ) -> DataFrame:
         """Like `worklogs`, for results that only add them up by period, `context` and `per`."""
-        if "worklog_id" in per or self.stored("fact_worklogs") is not None:
+        if "worklog_id" in per or self._stored("fact_worklogs") is not None:
             return facts.as_bookings(self.worklogs(*context, since=since))
         summed = facts.bookings(self._dated_worklogs(since), context, per)
         return self._with_context(summed, context)
@@ -403,6 +456,9 @@ class Models:
         """The periods that a snapshot taken on this day covers and locks."""
         return snapshots.SnapshotRun.on(self.today, self.accounting_periods)
 
+    def _unstored(self, name: str) -> DataFrame:
+        return as_model(name, self.to_store(name), self.today)
+
     def _together(self, *names: str) -> list[DataFrame]:
         """Independent models that each store intermediate rows, built side by side."""
         return map_concurrently(self.spark, partial(getattr, self), names)

@@ -3,7 +3,7 @@
 Tables go to `store_dir`, or to scratch space without one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from effortbook.core.queries import fact_issues
 from effortbook.core.snapshots import frozen_periods, snapshot_table
 from effortbook.functions.sql import literal, named
-from effortbook.loads.queries import load_hr_records
 from effortbook.operators.changes import compare_totals, count_changes
 from effortbook.operators.frames import side_by_side, stack
 from effortbook.plans import closing, warehouse
 from effortbook.plans.models import Models
 from effortbook.quality.key_tests import check_stored_keys
+from effortbook.quality.reference_tests import check_stored_references
 from effortbook.settings import FIRST_SNAPSHOT_DAY, REPORTING_DAY
 from effortbook.sources.deliveries import DeliveryFolder
 from effortbook.staging.lists import TYPED_LISTS
@@ -70,7 +70,7 @@ def incremental_model_merge(
     store, cuts = Store(spark, store_dir), [None, *run_days[:-1], None]
     for day, since, until in zip(run_days, cuts, cuts[1:]):
         warehouse.merge_models(store, DeliveryFolder(spark, data_dir, since, until), day)
-    return store.table(warehouse.CHANGE_LOG).read()
+    return warehouse.change_log(store)
 
 
 def daily_list_refresh(
@@ -107,28 +107,34 @@ def warehouse_key_tests(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORTING_DAY
 ) -> DataFrame:
     """The results of all declared key tests, on a warehouse built from the deliveries."""
-    store, feed = Store(spark, store_dir), DeliveryFolder(spark, data_dir)
-    replayed = Models.replay(spark, data_dir, (FIRST_SNAPSHOT_DAY, today))
+    layers = (*warehouse.LAYERS["staging"], *warehouse.LAYERS["core"], *warehouse.LIST_MODELS)
+    names = [*layers, "stage_project_properties", "raw_staff_forms"]
+    return check_stored_keys(_with_history(Store(spark, store_dir), data_dir, names, today))
 
-    def build() -> None:
-        with warehouse.WarehouseRun(store, "key_tests", today) as run:
-            run.load(feed, {*warehouse.ALL_SOURCES, *warehouse.LIST_SOURCES})
-            layers = (*warehouse.LAYERS["staging"], *warehouse.LAYERS["core"])
-            run.build([*layers, *warehouse.LIST_MODELS, "stage_project_properties"])
 
-    def snapshot() -> None:
-        name = closing.WORKLOG_SNAPSHOT
-        for models in replayed:
-            closing.take_snapshot(name, snapshot_table(store, name), models)
+def warehouse_foreign_key_tests(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORTING_DAY
+) -> DataFrame:
+    """The results of testing all declared references, on a warehouse built from the deliveries."""
+    names = {*warehouse.QUICK_TABLES, *warehouse.LAYERS["core"]}
+    return check_stored_references(_with_history(Store(spark, store_dir), data_dir, names, today))
 
-    concurrently(
-        spark,
-        build,
-        snapshot,
-        lambda: fact_issues(spark, data_dir, store.path),
-        lambda: load_hr_records(spark, data_dir, store.path),
-    )
-    return check_stored_keys(store)
+
+def publish_warehouse_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    first_run: date = date(2026, 6, 1),
+    today: date = REPORTING_DAY,
+    prefix: str = "",
+) -> DataFrame:
+    """The data dictionary of a warehouse that was published on `first_run` and refreshed today."""
+    store = Store(spark, store_dir)
+    earlier = DeliveryFolder(spark, data_dir, loaded_before=first_run)
+    warehouse.initial_load(store, earlier, first_run)
+    warehouse.publish(store, prefix)
+    warehouse.daily_refresh(store, DeliveryFolder(spark, data_dir, loaded_from=first_run), today)
+    return warehouse.publish(store, prefix)
 
 
 def rebuild_and_test_models(
@@ -163,3 +169,21 @@ def month_end_close(
         "period", "project_id", F.col("period").isin(frozen).alias("is_frozen"),
         "closed_effort", "live_effort",
     )
+
+
+def _with_history(store: Store, data_dir: str, names: Iterable[str], today: date) -> Store:
+    """Stores the named models, and by replaying their runs the two that remember earlier states."""
+
+    def build() -> None:
+        with warehouse.WarehouseRun(store, "tests", today) as run:
+            feed = DeliveryFolder(store.spark, data_dir)
+            run.load(feed, {*warehouse.ALL_SOURCES, *warehouse.LIST_SOURCES})
+            run.build(names)
+
+    def snapshot() -> None:
+        name = closing.WORKLOG_SNAPSHOT
+        for models in Models.replay(store.spark, data_dir, (FIRST_SNAPSHOT_DAY, today)):
+            closing.take_snapshot(name, snapshot_table(store, name), models)
+
+    concurrently(store.spark, build, snapshot, lambda: fact_issues(store.spark, data_dir, store.path))
+    return store

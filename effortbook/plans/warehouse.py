@@ -2,10 +2,11 @@
 
 Every table records the day and the versions of the tables that it was built from. A step whose
 table is already built from the same ones does nothing, so a job can simply be run again, whether
-it finished or was stopped. A refresh merges the issue dimension and the worklog fact, and logs
-what changed in them; it builds the other tables again if an input, or a day they need, has changed.
+it finished or was stopped. A refresh merges the issue dimension, the worklog fact and the tables
+that they look up; it builds the others again if an input, or a day they need, has changed.
 """
 
+import logging
 from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
@@ -13,25 +14,28 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from effortbook.core.dimensions import ageless_issues
+from effortbook.core.facts import ISSUE_LAYOUT, WORKLOG_LAYOUT, refresh_issue_fact
 from effortbook.core.snapshots import snapshot_table
-from effortbook.functions.dates import day_literal
-from effortbook.functions.sql import literal, named
+from effortbook.functions.sql import array_of, literal, named
+from effortbook.loads.intake import begin_intake
 from effortbook.loads.raw import raw_table
-from effortbook.operators.changes import change_log, compare_totals
+from effortbook.operators.changes import compare_totals
 from effortbook.operators.frames import small_frame, stack
+from effortbook.plans import publishing
 from effortbook.plans.closing import SNAPSHOTS, take_snapshot
-from effortbook.plans.increments import Increment
-from effortbook.plans.models import DATELESS, RUN_LOG, Models
+from effortbook.plans.increments import MERGED_MODELS, refresh
+from effortbook.plans.models import DATELESS, RUN_LOG, Models, as_model
 from effortbook.plans.steps import LOG_SCHEMA, Steps
 from effortbook.quality.key_tests import run_key_tests
+from effortbook.settings import REPORTING_DAY
 from effortbook.sources.deliveries import RECORD_IDS, DeliveryFolder, Feed, current
-from effortbook.sources.flatten import CREATED_MONTH
 from effortbook.staging.lists import TYPED_LISTS
-from effortbook.storage.merging import upsert
+from effortbook.storage.merging import CHANGE_SCHEMA, change_journal, upsert
 from effortbook.storage.tables import Store, Table
 from effortbook.threads import map_concurrently
 
+logger = logging.getLogger(__name__)
+
 TRACKER_SOURCES = ("projects", "accounts", "issues", "worklogs", "hr_records", "issue_types")
 ALL_SOURCES = (*TRACKER_SOURCES, "calc_periods", "holidays", "month_sheets")
 LIST_SOURCES = ("list_items", "issue_types", "calc_periods", "month_sheets")
@@ -52,11 +56,11 @@ LAYERS = {
 # Stored as well, since several tables or tests read them.
 SHARED_MODELS = ("effort_adjustments", "distributed_efforts_2025", "distributed_efforts_2026")
 
-# The main dimensions and fact, and the staging tables that they are built from.
-QUICK_TABLES = (
-    "stage_projects", "stage_users", "issue_hierarchy",
-    "dim_projects", "dim_users", "dim_issues", "fact_worklogs",
-)
+# Stored for dashboards and key tests, though no other table is built from them.
+DETAIL_MODELS = ("raw_staff_forms", "stage_project_properties", "fact_issues", "timesheet_summary")
+
+# The main dimensions and fact, and the tables that they are built from.
+QUICK_TABLES = (*MERGED_MODELS, "dim_projects", "dim_users")
 
 LIST_MODELS = (
     *TYPED_LISTS, "issue_types", "calc_periods",
@@ -64,14 +68,14 @@ LIST_MODELS = (
 )
 
 KEY_TEST_RESULTS = "key_test_results"
-CHANGE_LOG = "change_log"
 
-# The models that a refresh merges, each with its key and how it is merged.
-_MERGED = {
-    "dim_issues": ("issue_id", Increment.merge_issues),
-    "fact_worklogs": ("worklog_id", Increment.merge_worklogs),
+# The models whose changes make up the change log.
+LOGGED_MODELS = ("dim_issues", "fact_worklogs")
+
+_LAYOUTS = {
+    **dict.fromkeys(["issue_hierarchy", "dim_issues", "fact_issues"], ISSUE_LAYOUT),
+    "fact_worklogs": WORKLOG_LAYOUT,
 }
-_PARTITION_COLUMNS = {"dim_issues": CREATED_MONTH, "fact_worklogs": "period"}
 
 # A fact is published after its dimensions, so that it never refers to rows that they lack.
 _DIMENSIONS_OF = {"fact_worklogs": ("dim_projects", "dim_users", "dim_issues")}
@@ -92,7 +96,6 @@ def quick_refresh(store: Store, feed: Feed, today: date) -> None:
     with WarehouseRun(store, "quick_refresh", today) as run:
         run.load(feed, TRACKER_SOURCES)
         run.build(QUICK_TABLES)
-        run.log_changes()
 
 
 def merge_models(store: Store, feed: Feed | None, today: date) -> None:
@@ -101,8 +104,7 @@ def merge_models(store: Store, feed: Feed | None, today: date) -> None:
     """
     with WarehouseRun(store, "merge_models", today) as run:
         run.load(feed, TRACKER_SOURCES)
-        run.build(["stage_projects", "stage_users", "issue_hierarchy", *_MERGED])
-        run.log_changes()
+        run.build(MERGED_MODELS)
 
 
 def list_refresh(store: Store, feed: Feed, today: date) -> None:
@@ -127,6 +129,12 @@ def rebuild(store: Store, today: date, raw: DeliveryFolder | None = None) -> Non
         run.create_views(LAYERS["staging"])
 
 
+def publish(store: Store, prefix: str = "") -> DataFrame:
+    """Names the staging, core and mart tables in the catalog, and returns their data dictionary."""
+    layers = {layer: names for layer, names in LAYERS.items() if layer != "raw"}
+    return publishing.publish(store, layers, prefix)
+
+
 def table_sizes(store: Store) -> DataFrame:
     """The rows stored in each table of each layer."""
     tables = [{"table_name": name, "layer": layer} for layer in LAYERS for name in LAYERS[layer]]
@@ -140,6 +148,27 @@ def table_sizes(store: Store) -> DataFrame:
     return rows.groupBy("table_name", "layer").agg(*named(row_count="count(is_row)"))
 
 
+def change_log(store: Store) -> DataFrame:
+    """Each row of the `LOGGED_MODELS` that a run inserted, deleted or updated, by their journals.
+
+    A warning names any version after a table's first that was built whole, and so has no entry.
+    """
+
+    def entries(name: str) -> DataFrame:
+        table, key = store.table(name), MERGED_MODELS[name]
+        journal, versions = change_journal(table), set(range(2, table.version().number + 1))
+        logged = versions.intersection(journal.numbers())
+        if gaps := sorted(versions - logged):
+            logger.warning("The change log lacks the versions %s of %s.", gaps, name)
+        shown = array_of(map(literal, as_model(name, table.read(), REPORTING_DAY).columns))
+        return journal.read(logged, f"{key} bigint, {CHANGE_SCHEMA}").selectExpr(
+            "run_date", f"'{name}' AS model", f"{key} AS row_id", "action",
+            f"array_join(array_intersect(changed_columns, {shown}), ',') AS changed_columns",
+        )
+
+    return stack(map(entries, LOGGED_MODELS)).where("NOT changed_columns <=> ''")
+
+
 def booked_effort_movement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Worklogs and person-days per month and project in two states of the worklog fact."""
     return compare_totals(
@@ -152,8 +181,8 @@ def booked_effort_movement(before: DataFrame, after: DataFrame) -> DataFrame:
 def _load_and_build_all(store: Store, job: str, feed: Feed, today: date, replace: bool) -> None:
     with WarehouseRun(store, job, today) as run:
         run.load(feed, ALL_SOURCES, replace)
-        run.build([*LAYERS["staging"], *LAYERS["core"], *SHARED_MODELS, *LAYERS["mart"]], replace)
-        run.log_changes()
+        layers = (*LAYERS["staging"], *LAYERS["core"], *LAYERS["mart"])
+        run.build([*layers, *SHARED_MODELS, *DETAIL_MODELS], replace)
         run.take_snapshots()
         run.test_keys()
 
@@ -162,8 +191,8 @@ class WarehouseRun:
     """One run of a job, whose methods start its steps.
 
     A step reads the tables of the steps started before it, and computes any other model itself.
-    Leaving the `with` block waits for the steps, appends them to the run log and raises
-    `StepFailed` if any did not complete.
+    Leaving the `with` block waits for the steps, appends them to the run log, moves any published
+    names on, and raises `StepFailed` if a step did not complete.
     """
 
     def __init__(
@@ -188,7 +217,8 @@ class WarehouseRun:
         self._steps.wait()
         entries = [self._identity | entry for entry in self._steps.log]
         schema = f"run_id string, job string, today date, {LOG_SCHEMA}"
-        self._store.table(RUN_LOG).append(small_frame(self._store.spark, entries, schema))
+        self._store.journal(RUN_LOG).append(small_frame(self._store.spark, entries, schema))
+        publishing.keep_names_current(self._store)
         if error is None:
             self._steps.raise_first_failure()
 
@@ -201,21 +231,11 @@ class WarehouseRun:
     def build(self, names: Iterable[str], replace: bool = False) -> None:
         """Stores the named models as tables; with `replace`, none of them by a merge."""
         for name in sorted(names, key=Models.names().index):
-            table = self._store.table(name, _PARTITION_COLUMNS.get(name))
+            awaited = set(_DIMENSIONS_OF.get(name, ())).intersection(self._steps.started())
+            ready = partial(self._wait_for, awaited)
+            table = self._store.table(name, _LAYOUTS.get(name), ready=ready)
             self._derive(name, table, partial(self._write_model, name, replace))
 
-    def log_changes(self) -> None:
-        """Adds to the change log how the merged models differ from when they were last logged."""
-
-        def update(log: Table) -> None:
-            logged = log.properties().get("logged", {})
-            versions = {name: self._steps.output(name).version for name in _MERGED}
-            if logged != versions:
-                entries = stack(self._changes(name, logged.get(name)) for name in _MERGED)
-                log.append(entries, logged=versions)
-
-        self._steps.start(CHANGE_LOG, self._store.table(CHANGE_LOG, "run_date"), update)
-
     def take_snapshots(self) -> None:
         """Brings the open periods of every snapshot up to date."""
         for name in SNAPSHOTS:
@@ -235,28 +255,17 @@ class WarehouseRun:
     def _write_model(
         self, name: str, replace: bool, table: Table, models: Models, **lineage
     ) -> None:
-        for dimension in _DIMENSIONS_OF.get(name, ()):
-            # Asking for a stored table waits until its step has written it.
-            models.stored(dimension)
-        merges = name in _MERGED and not replace
-        if merges and (increment := Increment.since_last_build(self._store, table, models)):
-            _, merge = _MERGED[name]
-            merge(increment, table, **lineage)
-        elif name == "dim_issues":
-            rows = ageless_issues(models.issues_with_epic, models.cost_classes, models.today)
-            table.replace(rows, **lineage)
+        if name == "fact_issues":
+            run = table.version().number + 1
+            refresh_issue_fact(table, models.fact_issues, run, replace, **lineage)
+        elif name in MERGED_MODELS and table.exists() and not replace:
+            refresh(self._store, name, table, models, **lineage)
         else:
-            table.replace(getattr(models, name), **lineage)
-
-    def _changes(self, name: str, since: int | None) -> DataFrame:
-        """The log entries of a model. There are none if the version `since` cannot be read."""
-        table, (key, _) = self._store.table(name), _MERGED[name]
-        now = table.version()
-        if not (table.can_read(since) and table.version(since).columns == now.columns):
-            since = now.number
-        states = (rows.drop("created", CREATED_MONTH) for rows in table.changes_since(since))
-        labels = named(run_date=day_literal(self._today), model=literal(name))
-        return change_log(*states, key).select(*labels, "*")
+            table.replace(models.to_store(name), **lineage)
+
+    def _wait_for(self, steps: Iterable[str]) -> None:
+        for name in steps:
+            self._steps.output(name)
 
     def _derive(self, name: str, table: Table, write: Callable[..., None]) -> None:
         """Starts a step that calls `write(table, models, **lineage)` if an input has changed."""
@@ -305,16 +314,13 @@ class WarehouseRun:
 
 
 def _load_source(source: str, feed: Feed | None, replace: bool, table: Table) -> None:
-    loaded = table.properties().get("batches", [])
-    arrival = feed and feed.pending(source, [] if replace else loaded)
-    if arrival is None or (loaded and arrival.batches == loaded):
+    if not (intake := feed and begin_intake(table, feed, source, afresh=replace)):
         return
-    rows = current(source, arrival.rows)
-    batches = arrival.batches if replace else sorted(loaded + arrival.batches)
+    rows = current(source, intake.arrival.rows)
     if replace or source not in RECORD_IDS:
-        table.replace(rows, batches=batches)
+        table.replace(rows, **intake.progress)
     else:
-        upsert(table, rows, [RECORD_IDS[source]], newer_by="loaded_at", batches=batches)
+        upsert(table, rows, [RECORD_IDS[source]], newer_by="loaded_at", **intake.progress)
 
 
 def _write_key_tests(table: Table, models: Models, **lineage) -> None:

@@ -1,6 +1,5 @@
 """Declared tests of the keys of models."""
 
-import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -9,11 +8,10 @@ from pyspark.sql import DataFrame
 from effortbook.functions.numbers import total
 from effortbook.functions.sql import array_of, literal, named, record
 from effortbook.operators.frames import stack
+from effortbook.quality.stored_models import STATUS, StoredModels
 from effortbook.staging.lists import TYPED_LISTS
 from effortbook.storage.tables import Store
 
-logger = logging.getLogger(__name__)
-
 STORED_RESULTS = "stored_key_test_results"
 
 
@@ -60,29 +58,25 @@ DECLARED_KEYS = (
     Key("map_issue_subtasks", ("parent_issue_id", "position")),
 )
 
-_TABLE_NAMES = {"load_hr_records": "raw_staff_forms"}
-
 
 def check_stored_keys(store: Store) -> DataFrame:
-    """Runs the declared tests on those models that the warehouse holds, and stores the results."""
-    models = {key.model for key in DECLARED_KEYS}
-    tables = {name: store.table(_TABLE_NAMES.get(name, name)) for name in models}
-    keys = [key for key in DECLARED_KEYS if tables[key.model].exists()]
-    if not keys:
-        raise FileNotFoundError(f"{store.path} holds no model to test.")
-    results = store.save(STORED_RESULTS, run_key_tests(lambda name: tables[name].read(), keys))
-    counts = results.selectExpr("count_if(status = 'PASS')", "count_if(status = 'FAIL')").first()
-    logger.info("%d key tests passed and %d failed", *counts)
-    return results
+    """Runs all declared tests on a warehouse and stores the results.
+
+    A test whose model is not stored has the status 'NOT RUN' and no counts.
+    """
+    models = StoredModels(store)
+    results = (
+        models.judged(_results(models.columns(key.model, *key.columns), key), key.model)
+        for key in DECLARED_KEYS
+    )
+    return models.save_results(STORED_RESULTS, results)
 
 
 def run_key_tests(
     rows_of: Callable[[str], DataFrame], keys: Iterable[Key] = MAIN_KEYS
 ) -> DataFrame:
     """One row per test with its failures: rows with a null, or key values that are repeated."""
-    return stack(_results(rows_of(key.model), key) for key in keys).selectExpr(
-        "*", "IF(failures = 0, 'PASS', 'FAIL') AS status"
-    )
+    return stack(_results(rows_of(key.model), key) for key in keys).selectExpr("*", STATUS)
 
 
 def _results(rows: DataFrame, key: Key) -> DataFrame:

@@ -27,9 +27,7 @@ def export_csv(rows: DataFrame, parent: str, name: str) -> str:
     The folder holds only this export, so any tool can read it. It is put in place when complete. An
     earlier export is not deleted but set aside under a name that begins with "_superseded".
     """
-    folder, mark = Folder(rows.sparkSession, parent), f"{name}-{uuid4().hex}"
-    CSV.writer(rows).save(f"{folder.path}/_draft-{mark}")
-    if folder.contains(name):
-        folder.rename(name, f"_superseded-{mark}")
-    folder.rename(f"_draft-{mark}", name)
+    folder, draft = Folder(rows.sparkSession, parent), f"_draft-{name}-{uuid4().hex}"
+    CSV.writer(rows).save(f"{folder.path}/{draft}")
+    folder.supersede(name, draft)
     return f"{folder.path}/{name}"

@@ -1,6 +1,6 @@
 """The optional filters of dashboards."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import reduce
@@ -21,6 +21,10 @@ class Selection:
     last_day: date | None = None
     values: Mapping[str, object] = field(default_factory=dict)
 
+    def needs_only(self, columns: Collection[str]) -> bool:
+        """Whether every required value is of one of the columns."""
+        return all(value is None or column in columns for column, value in self.values.items())
+
     def condition(self, day: str = "trx_date") -> Column:
         """Whether a row, dated by the expression `day`, is selected."""
         tests = [

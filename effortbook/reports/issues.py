@@ -62,9 +62,14 @@ def unworked(issues: DataFrame, bookings: DataFrame, today: date, grace_days: in
     )
 
 
+def oldest_open(issues: DataFrame, count: int = 20) -> DataFrame:
+    """The open issues that were created first, with their `position`."""
+    return top(issues.where("is_open"), [F.asc("created"), F.asc("issue_id")], count)
+
+
 def longest_open(issues: DataFrame, today: date, count: int = 20) -> DataFrame:
-    """The open issues that were created first."""
-    return top(issues.where("is_open"), [F.asc("created"), F.asc("issue_id")], count).selectExpr(
+    """The `oldest_open` issues with their assignee and age."""
+    return oldest_open(issues, count).selectExpr(
         "position", "issue_id", "issue_key", "project_key", "priority", "assignee_name",
         _age_days(today),
     )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from effortbook.functions.dates import week_start
 from effortbook.functions.numbers import hours, ratio, total, totals
 from effortbook.functions.sql import named
+from effortbook.marts import timesheet_summary
 from effortbook.operators.breakdowns import by_breakdown
 from effortbook.operators.frames import small_frame, stack
 from effortbook.operators.joins import lookup
 from effortbook.operators.ranking import with_top_rank
-from effortbook.reports.filters import Selection
+from effortbook.reports.filters import Selection, by_selection
 
 MONTHLY_BREAKDOWNS = {
     "team": "team",
@@ -73,6 +74,27 @@ def timesheet_overview(short_days: DataFrame, selections: Mapping[str, Selection
     )
 
 
+def summarized_overview(
+    summary: DataFrame, short_days: DataFrame, selections: Mapping[str, Selection]
+) -> DataFrame:
+    """The rows of `timesheet_overview` from the stored summary, for selections within its grain.
+
+    Only the breakdown by person reads the single days, and it needs no count of different people.
+    """
+    breakdowns = {"day": "string(trx_date)", **MONTHLY_BREAKDOWNS}
+    person = breakdowns.pop("employee")
+    people = by_selection(timesheet_summary.of_single_names(short_days), selections).selectExpr(
+        "*", "'employee' AS breakdown", f"{person} AS member"
+    )
+    every_selection = small_frame(
+        summary.sparkSession, [{"selection": name} for name in selections], "selection string"
+    )
+    groups = by_breakdown(stack([by_selection(summary, selections), every_selection]), breakdowns)
+    labelled = stack([groups, people]).where("selection IS NOT NULL AND member IS NOT NULL")
+    by = ["selection", "breakdown", "member"]
+    return timesheet_summary.figures(labelled, by).drop("short_days")
+
+
 def missing_by_week(short_days: DataFrame) -> DataFrame:
     """Missing person-days per name and month, with a column for each week of the month."""
     weeks = {

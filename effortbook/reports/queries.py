@@ -1,15 +1,22 @@
 """The dashboards and reports over a folder of deliveries."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from effortbook.core.calendar import CALENDAR_START
+from effortbook.core.facts import WORKLOG_LAYOUT
 from effortbook.functions.dates import a_year_before, period_code
 from effortbook.loads.attributes import staff_forms
+from effortbook.marts import timesheet_summary
 from effortbook.plans.models import Models
-from effortbook.reports import chats, effort, exports, issues, people, portfolio, questions, sprints
+from effortbook.reports import (
+    chats, effort, estimates, exports, flow, issues, people, portfolio, questions, sprints,
+    statements,
+)
 from effortbook.reports.filters import (
     EVERYTHING, Selection, by_selection, narrowed_to_busiest, quarter_to_date,
 )
@@ -44,7 +51,36 @@ def timesheet_dashboard(
     Unless others are given, the selections are 'all' and this 'quarter'.
     """
     selections = selections or {"all": EVERYTHING, "quarter": quarter_to_date(today)}
-    return people.timesheet_overview(Models.over(spark, data_dir, today).missing_effort, selections)
+    models = Models.over(spark, data_dir, today)
+    within_grain = all(each.needs_only(timesheet_summary.GRAIN) for each in selections.values())
+    if within_grain and (summary := models.stored("timesheet_summary")):
+        return people.summarized_overview(summary, models.missing_effort, selections)
+    return people.timesheet_overview(models.missing_effort, selections)
+
+
+def timesheet_cards(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = REPORTING_DAY,
+    selection: Selection = EVERYTHING,
+    teams: Collection[str] = (),
+) -> DataFrame:
+    """One row of timesheet figures for any range of days and some or all teams, from the summary."""
+    cells = Models.over(spark, data_dir, today).timesheet_summary.where(selection.condition())
+    return timesheet_summary.figures(cells.where(F.col("team").isin(*teams)) if teams else cells)
+
+
+def rolling_timesheet_summary(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    today: date = REPORTING_DAY,
+    windows: Sequence[int] = (7, 30),
+) -> DataFrame:
+    """Timesheet figures of each team and the company over every day's trailing week and month."""
+    models, name = Models.over(spark, data_dir, today), "timesheet_summary"
+    summary = models.stored(name) or Store(spark, store_dir).save(name, models.timesheet_summary)
+    return timesheet_summary.trailing_figures(summary, today, windows)
 
 
 def missing_effort_by_week(
@@ -128,6 +164,19 @@ def worklog_drilldown(
     return by_selection(details, {name: chosen for name, chosen in selections.items() if chosen})
 
 
+def worklog_statements(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORTING_DAY
+) -> DataFrame:
+    """The whole time record of the twenty oldest open issues and of their assignees."""
+    models, name = Models.over(spark, data_dir, today), "fact_worklogs"
+    fact = models.stored(name)
+    if fact is None:
+        fact = Store(spark, store_dir).save(name, models.to_store(name), WORKLOG_LAYOUT)
+    oldest = issues.oldest_open(models.work_issues).select("issue_id", "assignee_id").collect()
+    assignees = {issue.assignee_id for issue in oldest} - {None}
+    return statements.statements(fact, [issue.issue_id for issue in oldest], assignees)
+
+
 def project_health(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """A score from 0 to 100 for each project, by completion, issue age and ongoing work."""
     return portfolio.health_scores(Models.over(spark, data_dir).work_issues, today)
@@ -278,6 +327,19 @@ def sprint_burndown(spark: SparkSession, data_dir: str) -> DataFrame:
     return sprints.burndown(Models.over(spark, data_dir).work_issues)
 
 
+def daily_issue_flow(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+    """Each project's issues day by day: waiting, running, done, overdue, arrived and finished."""
+    return flow.daily_flow(Models.over(spark, data_dir).history("issues"), CALENDAR_START, today)
+
+
+def estimates_vs_actuals(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
+    """Estimates and story points of finished issues against the time logged, by project and type."""
+    models = Models.over(spark, data_dir, today)
+    return estimates.estimate_accuracy(models.work_issues, models.worklogs())
+
+
 def recent_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty newest assistant sessions, with a title and their number of messages."""
     return chats.newest_sessions(Models.over(spark, data_dir).source("conversations"))

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The steps of a warehouse run generate far more classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A bucketed write enters a table in the catalog for a moment; its sizes are of no use.
+    "spark.sql.hive.gatherFastStats": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -29,6 +31,7 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,6 +1,6 @@
 """Deliveries: the rows that nightly pulls bring, one for each time a record was pulled."""
 
-from collections.abc import Collection
+import re
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple, Protocol
@@ -25,23 +25,33 @@ RECORD_IDS = {
 }
 LARGE_TABLES = ("issues", "worklogs")
 
+BATCH_SCHEMA = "batch string"
+
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+
 
 class NeedsDeliveries(LookupError):
     """A result needs deliveries that the folder, such as that of a warehouse, does not hold."""
 
 
 class Arrival(NamedTuple):
-    """Flat deliveries, and the names of the batches that brought them."""
+    """A source's new deliveries as they were delivered, and the batches or files they came in."""
 
-    rows: DataFrame
+    source: str
+    payloads: DataFrame
     batches: list[str]
 
+    @property
+    def rows(self) -> DataFrame:
+        """The deliveries in flat form."""
+        return flatten(self.source, self.payloads)
+
 
 class Feed(Protocol):
     """Where a warehouse gets its deliveries."""
 
-    def pending(self, name: str, loaded_batches: Collection[str]) -> Arrival | None:
-        """What there is for a table beyond the batches loaded so far, if anything."""
+    def pending(self, name: str, loaded: DataFrame) -> Arrival | None:
+        """What there is for a table beyond each `batch` that has been `loaded`, if anything."""
 
 
 @dataclass(frozen=True)
@@ -55,12 +65,8 @@ class DeliveryFolder:
 
     def payloads(self, name: str) -> DataFrame:
         """A table as it was delivered."""
-        rows = PARQUET.reader(self.spark, SCHEMAS[name]).load(self._path_of(name))
-        if name in RECORD_IDS and self.loaded_from:
-            rows = rows.where(f"loaded_at >= {midnight(self.loaded_from)}")
-        if name in RECORD_IDS and self.loaded_before:
-            rows = rows.where(f"loaded_at < {midnight(self.loaded_before)}")
-        return rows
+        reader = PARQUET.reader(self.spark, SCHEMAS[name])
+        return self._in_window(name, reader.load(self._path_of(name)))
 
     def read(self, name: str) -> DataFrame:
         """A table's deliveries in flat form."""
@@ -70,13 +76,33 @@ class DeliveryFolder:
         """A table's current records."""
         return current(name, self.read(name))
 
-    def pending(self, name: str, loaded_batches: Collection[str]) -> Arrival | None:
-        """The whole window as one batch, named after its files, unless that has been loaded."""
+    def pending(self, name: str, loaded: DataFrame) -> Arrival | None:
+        """The deliveries in the files that have not been loaded for this window.
+
+        A file is known by its path, size and time, so one that was written anew counts as new. A
+        table that comes whole is one batch, named after all its files.
+        """
         files = self.spark.read.load(self._path_of(name), "binaryFile", recursiveFileLookup=True)
-        [digest] = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
-        window = f" {self.loaded_from}..{self.loaded_before}" if name in RECORD_IDS else ""
-        batch = f"files {digest}{window}"
-        return None if batch in loaded_batches else Arrival(self.read(name), [batch])
+        stamp = "concat_ws(' ', path, length, unix_millis(modificationTime))"
+        if name not in RECORD_IDS:
+            whole = files.selectExpr(f"concat_ws(' ', 'all', bit_xor(xxhash64({stamp}))) AS batch")
+            new = whole.join(loaded, "batch", "left_anti").collect()
+            return Arrival(name, self.payloads(name), [new[0].batch]) if new else None
+        window = f"' {self.loaded_from}..{self.loaded_before}'"
+        batches = files.selectExpr(f"{stamp} || {window} AS batch", "path")
+        new = batches.join(loaded, "batch", "left_anti").collect()
+        if not new:
+            return None
+        reader = PARQUET.reader(self.spark, SCHEMAS[name]).option("basePath", self.path)
+        rows = reader.load([_WILDCARD.sub(r"\\\g<0>", file.path) for file in new])
+        return Arrival(name, self._in_window(name, rows), [file.batch for file in new])
+
+    def _in_window(self, name: str, rows: DataFrame) -> DataFrame:
+        if name in RECORD_IDS and self.loaded_from:
+            rows = rows.where(f"loaded_at >= {midnight(self.loaded_from)}")
+        if name in RECORD_IDS and self.loaded_before:
+            rows = rows.where(f"loaded_at < {midnight(self.loaded_before)}")
+        return rows
 
     def _path_of(self, name: str) -> str:
         if not Folder(self.spark, self.path).contains(f"{name}.parquet"):

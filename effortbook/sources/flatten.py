@@ -2,13 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from effortbook.functions.dates import month_start, utc_day
 from effortbook.functions.numbers import without_nan
 
-# Stored issues and worklogs are partitioned by this column. Edits seldom reach far back and do not
-# change when a record was created, so a daily merge leaves most partitions alone.
-CREATED_MONTH = "created_month"
-
 
 def flatten(name: str, payloads: DataFrame) -> DataFrame:
     """The flat form of the named table's deliveries. Most tables are flat already."""
@@ -22,7 +17,6 @@ def flatten_worklogs(payloads: DataFrame) -> DataFrame:
         "worklog_id", "loaded_at", "issue_id", "issue_key",
         *_person("author"), *_person("update_author"),
         "started", "time_spent", "time_spent_seconds", "created", "updated", "note",
-        _created_month(),
     )
 
 
@@ -41,13 +35,8 @@ def flatten_issues(payloads: DataFrame) -> DataFrame:
         f"{without_nan('budget.person_days')} AS budget_person_days",
         "budget.project_choice",
         "budget.budget_year",
-        _created_month(),
     )
 
 
 def _person(role: str) -> tuple[str, str]:
     return f"{role}.account_id AS {role}_id", f"{role}.display_name AS {role}_name"
-
-
-def _created_month() -> str:
-    return f"{month_start(utc_day('created'))} AS {CREATED_MONTH}"

@@ -19,6 +19,9 @@ EPIC_TYPES = ("epic", "epik")
 HIERARCHY_LEVELS = 5
 ANCESTOR_COLUMNS = tuple(f"l{level + 1}_issue_id" for level in range(HIERARCHY_LEVELS))
 
+# All that an issue's place in the tree, and the name of its epic, depend on.
+TREE_COLUMNS = ("issue_key", "parent_key", "issue_type", "summary")
+
 # The (paragraph, node) places of a description that make up its plain text.
 DESCRIPTION_NODES = ((0, 0), (0, 1), (1, 0), (1, 1), (2, 0))
 
@@ -51,22 +54,27 @@ def with_epic(issues: DataFrame) -> DataFrame:
     """Issues with `epic_id`, the nearest epic among themselves and their ancestors."""
     # With the project, the climb reads the same columns as the worklog fact and shares its shuffle.
     placed = with_ancestors(issues, ["issue_id", "project_id"])
-    return placed.selectExpr("* EXCEPT (ancestors, epic)", "epic.issue_id AS epic_id")
+    return placed.selectExpr("* EXCEPT (ancestors, sought_keys, epic)", "epic.issue_id AS epic_id")
 
 
 def hierarchy(issues: DataFrame) -> DataFrame:
-    """Each issue's ancestors level by level, and its nearest epic. A cycle simply repeats."""
+    """Each issue's ancestors level by level, its nearest epic, and the keys that led to them.
+
+    A cycle simply repeats.
+    """
     return with_ancestors(issues, ["issue_id", "issue_key", "summary"]).selectExpr(
         "issue_id",
         *(f"ancestors[{level}] AS {column}" for level, column in enumerate(ANCESTOR_COLUMNS)),
         "epic.issue_id AS epic_id",
         "epic.issue_key AS epic_key",
         "epic.summary AS epic_name",
+        "issue_key",
+        "sought_keys",
     )
 
 
 def with_ancestors(issues: DataFrame, epic_columns: list[str]) -> DataFrame:
-    """Adds the ids of the `ancestors` and a struct of the nearest `epic`'s columns.
+    """Adds the ids of the `ancestors`, the `sought_keys` and the nearest `epic`'s columns.
 
     The climb is made among only the parents, a few columns wide, and its result is joined to the
     issues once. Spark can tell that this has one row per key, so a query that reads neither column
@@ -93,11 +101,14 @@ def with_ancestors(issues: DataFrame, epic_columns: list[str]) -> DataFrame:
         lines = lines.selectExpr("* EXCEPT (node)", f"{found} AS {level}")
     line = record(
         ancestors=array_of(f"{level}.issue_id" for level in levels),
+        keys=array_of(f"{level}.parent_key" for level in levels[:-1]),
         epic=f"coalesce({', '.join(f'{level}.epic' for level in levels)})",
     )
     by_parent = {"coalesce(parent_key, string(issue_id))": "start"}
     return lookup(issues, lines, by_parent, [f"{line} AS line"]).selectExpr(
         "* EXCEPT (line)",
         "IF(parent_key IS NULL, NULL, line.ancestors) AS ancestors",
+        "array_compact(array(parent_key) || IF(parent_key IS NULL OR line.keys IS NULL,"
+        " array(), line.keys)) AS sought_keys",
         f"coalesce({as_epic}, IF(parent_key IS NULL, NULL, line.epic)) AS epic",
     )

@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(self.path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -28,7 +29,7 @@ class Folder:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -56,6 +57,12 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._child(name), target):
             raise FileExistsError(f"{self.path}/{new_name} was written by another job")
 
+    def supersede(self, name: str, draft: str) -> None:
+        """Puts the entry `draft` in place of `name`, which is not deleted but set aside."""
+        if self.contains(name):
+            self.rename(name, f"_superseded-{name.replace('=', '-')}-{uuid4().hex}")
+        self.rename(draft, name)
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 

@@ -1,19 +1,30 @@
 """Merging rows into a stored table by key.
 
-Only the partitions in which a row is replaced or deleted are rewritten. Rows that are new to any
-other partition are added beside its files.
+A merge first writes the keys that it will change to the journal `<table>_changes`, and then
+rewrites the partitions that hold them. In a table laid out by key it reads only the blocks of the
+batch's keys, and only the batch is shuffled: each task joins and writes one bucket where it lies.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from effortbook.functions.sql import identifier
-from effortbook.operators.frames import stack
-from effortbook.storage.scratch import Scratch
-from effortbook.storage.tables import Table
+from effortbook.functions.dates import day_literal
+from effortbook.functions.sql import identifier, literal
+from effortbook.storage.journals import Journal
+from effortbook.storage.layout import ID_BLOCK
+from effortbook.storage.scratch import Scratch, observed
+from effortbook.storage.tables import Table, Version
+
+CHANGE_SCHEMA = "action string, changed_columns array<string>, run_date date"
+
+# The property that names the first and last version of the latest unbroken run of merges.
+_MERGES = "merges"
 
 
 class SchemaChange(Enum):
@@ -40,27 +51,10 @@ def upsert(
     if not version.number:
         table.replace(batch, **properties)
         return
-    if not (version.partition_by or newer_by):
-        table.replace(_merged(table.read(), batch, batch, keys, on_schema_change), **properties)
-        return
-    with Scratch(table.spark) as scratch:
-        batch, span = scratch.materialize_observing(
-            batch, least=f"min({keys[0]})", greatest=f"max({keys[0]})"
-        )
-        # Files whose statistics lie outside the batch's range of keys are not read.
-        in_range = F.col(keys[0]).between(span["least"], span["greatest"])
-        stored = table.read().where(in_range).selectExpr(
-            *keys,
-            f"{_partition_marker(version.partition_by)} AS _leaves",
-            f"{newer_by or 'NULL'} AS _stored_order",
-        )
-        # A left join cannot broadcast its left side. The semi join can, so for a small batch the
-        # stored keys are only scanned and not shuffled.
-        changes = batch.join(stored.join(batch, list(keys), "left_semi"), list(keys), "left")
-        if newer_by:
-            changes = changes.where(f"_leaves IS NULL OR {newer_by} > _stored_order")
-        changes = changes.selectExpr(*map(identifier, batch.columns), "_leaves", "true AS _arrives")
-        _apply(table, changes, keys, on_schema_change, properties)
+    kept = version.columns if on_schema_change is SchemaChange.APPEND else []
+    columns = list(dict.fromkeys(kept + batch.columns))
+    merge = _Merge(table, version, keys, columns, properties, newer_by=newer_by)
+    merge.run(batch.selectExpr("*", "true AS _present"))
 
 
 def synchronize(
@@ -68,70 +62,155 @@ def synchronize(
     source: DataFrame,
     keys: Sequence[str],
     within: DataFrame | None = None,
+    run_date: date | None = None,
     **properties,
 ) -> None:
     """Upserts the rows of `source` that differ from the stored ones, and deletes those it lacks.
 
     With `within`, `source` speaks only for the keys listed there, and other rows stay as they are.
+    A table that is missing or has other columns is replaced.
     """
     version = table.version()
-    if not version.number or table.read().dtypes != source.dtypes:
+    if not has_columns_of(version, source):
         if within is not None:
             raise ValueError(f"{table.path} has other columns than the rows to merge; rebuild it.")
         table.replace(source, **properties)
         return
-    columns = list(map(identifier, source.columns))
-    row = f"struct({', '.join(columns)})"
-    stored = table.read() if within is None else table.read().join(within, list(keys), "left_semi")
-    stored = stored.selectExpr(
-        *keys, f"{_partition_marker(version.partition_by)} AS _leaves", f"{row} AS _stored_row"
-    )
-    changes = (
-        source.selectExpr("*", "true AS _arrives")
-        .join(stored, list(keys), "full")
-        .where(f"_arrives IS NULL OR NOT {row} <=> _stored_row")
-        .selectExpr(*columns, "_leaves", "_arrives")
-    )
-    _apply(table, changes, keys, SchemaChange.SYNC, properties)
-
-
-def _partition_marker(partition_by: str | None) -> str:
-    """A row's partition wrapped in a struct, so that a null partition differs from no row."""
-    return f"named_struct('value', nullif(string({partition_by or 'NULL'}), ''))"
-
-
-def _apply(
-    table: Table, changes: DataFrame, keys: Sequence[str], mode: SchemaChange, properties: dict
-) -> None:
-    """Applies changes: `_leaves` marks a stored row's partition, `_arrives` a row to add."""
+    batch = source.selectExpr("*", "true AS _present")
+    if within is not None:
+        batch = within.select(*keys).distinct().join(batch, list(keys), "left")
+    merge = _Merge(table, version, keys, source.columns, properties, run_date, within is None)
+    merge.run(batch)
+
+
+def stored_rows(table: Table, wanted: DataFrame) -> DataFrame:
+    """The rows of a table laid out by key that have one of the `wanted` keys, from their blocks."""
     version = table.version()
-    columns = set(changes.columns) - {"_leaves", "_arrives"}
-    drops_columns = mode is SchemaChange.SYNC and not columns >= set(version.columns)
-    changes_columns = drops_columns or not columns <= set(version.columns)
-    with Scratch(table.spark) as scratch:
-        changes, found = scratch.materialize_observing(
-            changes, count="count(*)", losing="collect_set(_leaves)"
+    [blocks] = version.layout.with_block(wanted).selectExpr(f"collect_set({ID_BLOCK})").first()
+    return table.read(version.partitions_in(blocks)).join(wanted, version.layout.key, "left_semi")
+
+
+def has_columns_of(version: Version, rows: DataFrame) -> bool:
+    """Whether a table exists with the column names and types of `rows`."""
+    if not version.number:
+        return False
+    return StructType.fromJson(version.schema).simpleString() == rows.schema.simpleString()
+
+
+def change_journal(table: Table) -> Journal:
+    """Under the version that a merge made: its keys, each with `action` and `changed_columns`."""
+    return Journal(table.spark, f"{table.path}_changes")
+
+
+def changed_keys(table: Table, key: str, since: int) -> DataFrame | None:
+    """The journal's rows for the versions after `since`; None unless all are there."""
+    version, journal = table.version(), change_journal(table)
+    first, last = version.properties.get(_MERGES, (0, 0))
+    numbers = range(since + 1, version.number + 1)
+    if not all(first <= number <= last and journal.has(number) for number in numbers):
+        return None
+    key_type = StructType.fromJson(version.schema)[key].dataType.simpleString()
+    return journal.read(numbers, f"{key} {key_type}, {CHANGE_SCHEMA}")
+
+
+@dataclass(frozen=True)
+class _Merge:
+    """A merge that leaves the table with `columns`. A batch that `is_whole` deletes the rest."""
+
+    table: Table
+    version: Version
+    keys: Sequence[str]
+    columns: list[str]
+    properties: dict
+    run_date: date | None = None
+    is_whole: bool = False
+    newer_by: str | None = None
+
+    def run(self, batch: DataFrame) -> None:
+        """Merges a batch, in which a key to delete has a row that is not `_present`."""
+        layout, version = self.version.layout, self.version
+        # A dropped column must leave every file, or it would come back with its old values.
+        drops_columns = not set(version.columns) <= set(self.columns)
+        with Scratch(self.table.spark) as scratch:
+            batch, found = scratch.materialize_observing(
+                layout.with_block(batch), blocks=f"collect_set({ID_BLOCK if layout.key else 0})"
+            )
+            reads_all = self.is_whole or drops_columns or not layout.key
+            reached = None if reads_all else version.partitions_in(found["blocks"])
+            with self.table.bucketed(reached) as stored:
+                old, new = self._packed(stored, "_old"), self._packed(batch, "_new", "_present")
+                changes, touched = self._log_changes(old, new)
+                self._rewrite(old, new.join(changes, list(self.keys)), touched, drops_columns)
+
+    def _packed(self, rows: DataFrame, name: str, present: str = "true") -> DataFrame:
+        """The keys, and under `name` the `partition` and the `row` with the table's new columns."""
+        own = set(rows.columns)
+        row = ", ".join(
+            identifier(column) if column in own else f"NULL AS {identifier(column)}"
+            for column in self.columns
+        )
+        packed = f"struct({self.version.layout.partition} AS partition, struct({row}) AS row)"
+        keys = self.keys if name == "_new" else (f"{key} AS _old_{key}" for key in self.keys)
+        return rows.selectExpr(*keys, f"IF({present}, {packed}, NULL) AS {name}")
+
+    def _joined(self, new: DataFrame, old: DataFrame, how: str) -> DataFrame:
+        # An equality on a further key would make Spark shuffle by all of them, buckets or not.
+        same_key = (
+            f"{key} = _old_{key}"
+            if self.version.layout.key in (None, key)
+            else f"{key} <= _old_{key} AND {key} >= _old_{key}"
+            for key in self.keys
+        )
+        return new.join(old, F.expr(" AND ".join(same_key)), how)
+
+    def _log_changes(self, old: DataFrame, new: DataFrame) -> tuple[DataFrame, set[str | None]]:
+        """Writes the keys that change to the journal; returns them and their partitions."""
+        differing = ", ".join(
+            "IF(_old.row.{0} <=> _new.row.{0}, NULL, {1})".format(identifier(name), literal(name))
+            for name in sorted(self.columns)
+        )
+        order = self.newer_by
+        replaces = f"_new.row.{order} > _old.row.{order}" if order else "NOT _new.row <=> _old.row"
+        action = f"""
+            CASE WHEN _old IS NULL THEN IF(_new IS NULL, NULL, 'inserted')
+                 WHEN _new IS NULL THEN 'deleted' WHEN {replaces} THEN 'updated' END"""
+        changes, summary = observed(
+            self._joined(new, old, "full" if self.is_whole else "left")
+            .selectExpr("*", f"{action} AS action")
+            .where("action IS NOT NULL"),
+            left="collect_set(IF(_old IS NULL, NULL, array(_old.partition)))",
+            entered="collect_set(IF(_new IS NULL, NULL, array(_new.partition)))",
         )
-        if not (found["count"] or changes_columns):
-            if version.properties | properties != version.properties:
-                table.record(**properties)
+        entry = changes.selectExpr(
+            *(f"coalesce({key}, _old_{key}) AS {key}" for key in self.keys),
+            "action",
+            f"IF(action = 'updated', array_compact(array({differing})), NULL) AS changed_columns",
+            f"{day_literal(self.run_date) if self.run_date else 'date(NULL)'} AS run_date",
+        )
+        logged = change_journal(self.table).write(self.version.number + 1, entry)
+        touched = {partition for found in summary().values() for [partition] in found}
+        return logged.select(*self.keys), touched
+
+    def _rewrite(
+        self, old: DataFrame, changes: DataFrame, touched: set[str | None], everything: bool
+    ) -> None:
+        version = self.version
+        is_same = self.columns == version.columns
+        if is_same and not touched and self.properties.items() <= version.properties.items():
             return
-        arrivals = changes.where("_arrives").drop("_leaves", "_arrives")
-        losing = {marker["value"] for marker in found["losing"]}
-        if drops_columns:
-            table.replace(_merged(table.read(), changes, arrivals, keys, mode), **properties)
+        if not everything:
+            partition = F.coalesce("_old.partition", F.lit(""))
+            old = old.where(partition.isin([name or "" for name in touched]))
+        merged = (
+            self._joined(changes, old, "full")
+            .selectExpr(f"IF({self.keys[0]} IS NULL, _old.row, _new.row) AS row")
+            .where("row IS NOT NULL")
+            .select("row.*")
+        )
+        first, last = version.properties.get(_MERGES, (0, 0))
+        number = version.number + 1
+        properties = {**self.properties, _MERGES: (first if last == number - 1 else number, number)}
+        if everything:
+            self.table.replace(merged, **properties)
         else:
-            merged = _merged(table.read(losing), changes, arrivals, keys, mode)
-            table.replace_partitions(merged, losing, **properties)
-
-
-def _merged(
-    stored: DataFrame,
-    changed: DataFrame,
-    arrivals: DataFrame,
-    keys: Sequence[str],
-    mode: SchemaChange,
-) -> DataFrame:
-    untouched = stored.join(changed.select(*keys), list(keys), "left_anti")
-    columns = arrivals.columns if mode is SchemaChange.SYNC else stored.columns + arrivals.columns
-    return stack([untouched, arrivals]).selectExpr(*map(identifier, dict.fromkeys(columns)))
+            self.table.replace_partitions(merged, touched, bool(version.layout.key), **properties)

@@ -39,10 +39,16 @@ class Scratch(TemporaryFolder):
 
     def materialize_observing(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
         """Like `materialize`, and computes a few small aggregates of the rows in the same pass."""
-        observation = Observation()
-        summary = f"to_json({record(**aggregates)}, map('ignoreNullFields', 'false'))"
-        stored = self.materialize(rows.observe(observation, *named(summary=summary)))
-        return stored, json.loads(observation.get["summary"])
+        rows, summary = observed(rows, **aggregates)
+        return self.materialize(rows), summary()
+
+
+def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Callable[[], dict]]:
+    """`rows`, and a function that gives a few small aggregates of them once they are written."""
+    observation = Observation()
+    summary = f"to_json({record(**aggregates)}, map('ignoreNullFields', 'false'))"
+    watched = rows.observe(observation, *named(summary=summary))
+    return watched, lambda: json.loads(observation.get["summary"])
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,30 +2,35 @@
 
 Spark's overwrite mode empties a folder before it writes, so a failed job loses the table and no
 job can rewrite what it reads. Here every write goes to a new folder, and a small file then names
-the folders that make up the table:
+the current folder of each partition:
 
     write_id=w3fa1.../period=2026-05/part-....parquet
     _versions/00000002.json
 
-Nothing is changed or deleted in place. A table may have one writer at a time.
+Only the last such file is ever read. Nothing is changed or deleted in place, and a table may have
+one writer at a time.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from effortbook.functions.sql import identifier
+from effortbook.functions.sql import identifier, literal
 from effortbook.storage.folders import Folder
 from effortbook.storage.formats import PARQUET, FileFormat
+from effortbook.storage.journals import Journal
+from effortbook.storage.layout import ID_BLOCK, Layout
 from effortbook.storage.scratch import Scratch
 
-# Values of the partition column as text. None stands for null, or for an unpartitioned table.
+# A partition is named by the values of its columns as text, joined by "/". None stands for null,
+# or for an unpartitioned table.
 Partitions = Collection[str | None]
 
 _WRITE_PREFIX = "write_id=w"
@@ -34,11 +39,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Number 0 means that nothing was ever written."""
+    """The state of a table. Number 0 means that nothing was ever written."""
 
     number: int = 0
     schema: dict = field(default_factory=dict)
-    partition_by: str | None = None
+    layout: Layout = Layout()
     folders: list[str] = field(default_factory=list)
     properties: dict = field(default_factory=dict)
 
@@ -47,42 +52,46 @@ class Version:
         """The names of the table's columns."""
         return [column["name"] for column in self.schema.get("fields", [])]
 
+    def folders_of(self, partitions: Partitions | None) -> list[str]:
+        """The folders of all partitions or some."""
+        return [at for at in self.folders if partitions is None or _partition_of(at) in partitions]
 
-@dataclass(frozen=True)
-class Draft:
-    """Folders that have been written but that no version names yet."""
-
-    schema: dict
-    partition_by: str | None
-    folders: tuple[str, ...] = ()
+    def partitions_in(self, blocks: Collection[int]) -> set[str]:
+        """The partitions that hold the given blocks of a table laid out by key."""
+        wanted = set(map(str, blocks))
+        return {_partition_of(at) for at in self.folders if _values_of(at)[-1] in wanted}
 
 
 class Table:
-    """A table in a folder, optionally partitioned by one column.
+    """A table in a folder. The `layout` is given as such, or as the column to partition by.
 
     Every write takes keyword `properties`, which are recorded together with the data and kept
-    until they are set again. Jobs use them to know where to resume.
+    until they are set again. Jobs use them to know where to resume. A write shows only once
+    `ready` has returned, so that a table can wait for others without delaying its own work.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        partition_by: str | None = None,
+        layout: Layout | str | None = None,
         file_format: FileFormat = PARQUET,
+        ready: Callable[[], object] = lambda: None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._partition_by = partition_by
+        self._layout = Layout(layout) if isinstance(layout, str) else layout
         self._format = file_format
+        self._ready = ready
         self._versions = Folder(spark, f"{self.path}/_versions")
 
-    def version(self, number: int | None = None) -> Version:
-        """The current state, or an earlier one by its number."""
-        number = number or self._latest_number()
+    def version(self) -> Version:
+        """The current state."""
+        number = self._latest_number()
         if not number:
             return Version()
-        return Version(**json.loads(self._versions.read_text(_version_file(number))))
+        state = json.loads(self._versions.read_text(_version_file(number)))
+        return Version(**state | {"layout": Layout(**state["layout"])})
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
@@ -92,52 +101,87 @@ class Table:
         """What the writes so far have recorded."""
         return self.version().properties
 
-    def read(self, partitions: Partitions | None = None, version: int | None = None) -> DataFrame:
-        """The rows of all partitions or some, now or in a `version`. Later writes do not show."""
-        state = self.version(version)
-        if not state.number:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        if partitions is None:
-            return self._read(state, state.folders)
-        return self._read(state, [at for at in state.folders if _partition_of(at) in partitions])
-
-    def can_read(self, version: int | None) -> bool:
-        """Whether a version exists and none of its files has been cleared away."""
-        if not (version and self._has_version(version)):
-            return False
-        superseded = set(self.version(version).folders) - set(self.version().folders)
-        return all(map(Folder(self.spark, self.path).contains, superseded))
-
-    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that only `version` has, and of those that were added since."""
-        old, new = self.version(version), self.version()
-        gone, added = set(old.folders) - set(new.folders), set(new.folders) - set(old.folders)
-        return self._read(old, sorted(gone)), self._read(new, sorted(added))
-
-    def draft(self, rows: DataFrame) -> Draft:
-        """Writes `rows` without adding them to the table. Drafts may be written side by side."""
-        return self._draft(rows, self._partition_by or self.version().partition_by)
-
-    def replace(self, rows: DataFrame | Draft, **properties) -> None:
-        """Makes `rows` the table's whole content."""
-        self._write(rows, self.version(), [], properties)
-
-    def append(self, rows: DataFrame | Draft, **properties) -> None:
-        """Adds `rows`, creating the table if it is missing."""
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The rows of all partitions or some. Later writes do not show."""
         version = self.version()
-        self._write(rows, version, version.folders, properties)
+        if not version.number:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        schema = StructType.fromJson(version.schema)
+        reader = self._format.reader(self.spark, schema)
+        paths = [f"{self.path}/{folder}" for folder in version.folders_of(partitions)]
+        if not (version.layout.partition_by and paths):
+            return reader.load(paths)
+        rows = reader.option("basePath", self.path).load(paths)
+        return rows.selectExpr(*map(identifier, schema.names))
 
-    def record(self, **properties) -> None:
-        """Changes only the properties of an existing table."""
-        version = self.version()
-        nothing = Draft(version.schema, version.partition_by)
-        self._write(nothing, version, version.folders, properties)
+    @contextmanager
+    def bucketed(self, partitions: Partitions | None = None) -> Iterator[DataFrame]:
+        """Like `read`, for a `with` block, with any blocks as a column and buckets known to Spark.
+
+        Spark learns of buckets only from its catalog, so the files are entered there meanwhile.
+        """
+        if not self.version().layout.key:
+            yield self.read(partitions)
+            return
+        with self._catalog_entry() as name:
+            for statement in self.definition(name, partitions):
+                self.spark.sql(statement)
+            yield self.spark.table(name)
+
+    def definition(
+        self,
+        name: str,
+        partitions: Partitions | None = None,
+        comments: Mapping[str, str] | None = None,
+        clauses: str = "",
+    ) -> list[str]:
+        """The SQL that enters the current files in a catalog as an external table."""
+        version, root = self.version(), Folder(self.spark, self.path).uri("")
+        layout, fields = version.layout, StructType.fromJson(version.schema).toNullable().fields
+        if layout.key:
+            fields.append(StructField(ID_BLOCK, LongType()))
+            clauses += f" CLUSTERED BY ({layout.key}) INTO {layout.buckets} BUCKETS"
+        for column in fields:
+            comment = (comments or {}).get(column.name)
+            column.metadata = {"comment": comment} if comment else {}
+        create = f"CREATE TABLE {name} ({StructType(fields).toDDL()}) USING parquet {clauses}"
+        if not layout.partition_columns:
+            return [f"{create} LOCATION {literal(f'{root}/{version.folders[0]}')}"]
+
+        def located(folder: str) -> str:
+            values = (literal(value) if value else "NULL" for value in _values_of(folder))
+            partition = ", ".join(map(" = ".join, zip(layout.partition_columns, values)))
+            return f"\nPARTITION ({partition}) LOCATION {literal(f'{root}/{folder}')}"
+
+        create += f" PARTITIONED BY ({', '.join(layout.partition_columns)})"
+        create += f" LOCATION {literal(root)}"
+        added = "".join(map(located, version.folders_of(partitions)))
+        return [create, f"ALTER TABLE {name} ADD{added}"] if added else [create]
+
+    def replace(self, rows: DataFrame, **properties) -> None:
+        """Makes `rows` the table's whole content."""
+        last = self.version()
+        layout = (self._layout or last.layout).sized_for(self.spark)
+        written = self._write(layout.gather(layout.with_block(rows)), layout)
+        self._publish(last, rows.schema, layout, written, properties)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Partitions, **properties) -> None:
-        """Puts `rows` in place of the given partitions. The files of all others stay."""
-        version = self.version()
-        kept = [folder for folder in version.folders if _partition_of(folder) not in partitions]
-        self._write(rows, version, kept, properties)
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Partitions, in_buckets: bool = False, **properties
+    ) -> None:
+        """Puts `rows` in place of the given partitions. The files of all others stay.
+
+        `in_buckets` says that each task already has the rows of one bucket, and spares the shuffle.
+        """
+        last = self.version()
+        if not last.number:
+            self.replace(rows, **properties)
+            return
+        layout = last.layout
+        folders = [folder for folder in last.folders if _partition_of(folder) not in partitions]
+        if partitions:
+            placed = layout.with_block(rows)
+            folders += self._write(placed if in_buckets else layout.gather(placed), layout)
+        self._publish(last, rows.schema, layout, folders, properties)
 
     def data_folders(self) -> list[str]:
         """Where the current rows lie, for tools that read the files themselves."""
@@ -145,13 +189,16 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded or failed writes, for a retention job to clear between runs."""
-        in_use = set(self.version().folders)
-        live_writes = {folder.partition("/")[0] for folder in in_use}
-        names = Folder(self.spark, self.path).names()
-        folders = {name for name in names if name.startswith(_WRITE_PREFIX)} - live_writes
-        for write in live_writes:
-            folders.update(self._partition_folders(write))
-        return [f"{self.path}/{folder}" for folder in sorted(folders - in_use)]
+
+        def unused(path: str, in_use: list[list[str]]) -> Iterator[str]:
+            for name in Folder(self.spark, path).names():
+                below = [rest for first, *rest in in_use if first == name]
+                if "=" in name and not below:
+                    yield f"{path}/{name}"
+                elif any(below):
+                    yield from unused(f"{path}/{name}", below)
+
+        return list(unused(self.path, [folder.split("/") for folder in self.version().folders]))
 
     def _has_version(self, number: int) -> bool:
         return self._versions.contains(_version_file(number))
@@ -166,42 +213,41 @@ class Table:
         )
         return missing - 1
 
-    def _partition_folders(self, write: str) -> list[str]:
-        names = Folder(self.spark, f"{self.path}/{write}").names()
-        return [f"{write}/{name}" for name in names if "=" in name]
-
-    def _read(self, version: Version, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        reader = self._format.reader(self.spark, schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if not (version.partition_by and paths):
-            return reader.load(paths)
-        rows = reader.option("basePath", self.path).load(paths)
-        return rows.selectExpr(*map(identifier, schema.names))
-
-    def _draft(self, rows: DataFrame, partition_by: str | None) -> Draft:
-        name = f"{_WRITE_PREFIX}{uuid4().hex}"
-        if not partition_by:
-            self._format.writer(rows).save(f"{self.path}/{name}")
-            return Draft(rows.schema.jsonValue(), None, (name,))
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = self._format.writer(rows.hint("rebalance", partition_by))
-        writer.partitionBy(partition_by).save(f"{self.path}/{name}")
-        return Draft(rows.schema.jsonValue(), partition_by, tuple(self._partition_folders(name)))
-
-    def _write(
-        self, rows: DataFrame | Draft, last: Version, kept: list[str], properties: dict
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A free name for an external table. Dropping that leaves its files."""
+        name = f"effortbook_{uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _write(self, rows: DataFrame, layout: Layout) -> list[str]:
+        """Writes to a new folder and returns those of the partitions in it."""
+        folders = [f"{_WRITE_PREFIX}{uuid4().hex}"]
+        writer = self._format.writer(rows).partitionBy(layout.partition_columns)
+        writer = writer.options(path=Folder(self.spark, self.path).uri(folders[0]))
+        if layout.key:
+            writer = writer.bucketBy(layout.buckets, layout.key).options(**layout.write_options)
+            with self._catalog_entry() as name:
+                writer.sortBy(*layout.lookup_columns, layout.key).saveAsTable(name)
+        else:
+            writer.save()
+        for _ in layout.partition_columns:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in Folder(self.spark, f"{self.path}/{folder}").names()
+                if "=" in name
+            ]
+        return folders
+
+    def _publish(
+        self, last: Version, schema: StructType, layout: Layout, folders: list[str], new: dict
     ) -> None:
-        partition_by = last.partition_by if kept else self._partition_by or last.partition_by
-        draft = rows if isinstance(rows, Draft) else self._draft(rows, partition_by)
-        version = Version(
-            number=last.number + 1,
-            schema=draft.schema,
-            partition_by=draft.partition_by,
-            folders=[*kept, *draft.folders],
-            properties={**last.properties, **properties},
-        )
-        self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._ready()
+        state = Version(last.number + 1, schema.jsonValue(), layout, folders, last.properties | new)
+        self._versions.publish_text(_version_file(state.number), json.dumps(asdict(state)))
 
 
 class Store:
@@ -211,13 +257,17 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else Scratch(spark).path
 
-    def table(
-        self, name: str, partition_by: str | None = None, file_format: FileFormat = PARQUET
-    ) -> Table:
+    def table(self, name: str, partition_by: Layout | str | None = None, **options) -> Table:
         """The table of that name, whether or not it exists yet."""
-        return Table(self.spark, f"{self.path}/{name}", partition_by, file_format)
+        return Table(self.spark, f"{self.path}/{name}", partition_by, **options)
 
-    def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def journal(self, name: str) -> Journal:
+        """The journal of that name, whether or not it has entries yet."""
+        return Journal(self.spark, f"{self.path}/{name}")
+
+    def save(
+        self, name: str, rows: DataFrame, partition_by: Layout | str | None = None
+    ) -> DataFrame:
         """Replaces a table with `rows` and returns them as stored."""
         table = self.table(name, partition_by)
         table.replace(rows)
@@ -228,7 +278,10 @@ def _version_file(number: int) -> str:
     return f"{number:08d}.json"
 
 
+def _values_of(folder: str) -> list[str]:
+    values = (unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
+    return ["" if value == _NULL_PARTITION else value for value in values]
+
+
 def _partition_of(folder: str) -> str | None:
-    _, _, partition = folder.partition("/")
-    value = unquote(partition.partition("=")[2])
-    return None if value in ("", _NULL_PARTITION) else value
+    return "/".join(_values_of(folder)) or None

@@ -1,32 +1,31 @@
 """Running effort per person and day, in which an edit replaces what its worklog counted before.
 
-Spark's streaming aggregates cannot take a row back, so the working state is a table: the entries
-counted on days that are still within the lateness limit. Entries of older days leave it for an
-append-only archive. Only an edit that moves an old worklog to a recent day needs that, and then
-only the block of its id is read.
+The entries of the days within the lateness limit live in Spark's state store. Those of older days
+time out into an archive laid out by id. Only an edit that moves an old worklog to a recent day
+needs that, and then only the block of its id is read.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from effortbook.functions.dates import days_between, period_of, utc_day
+from effortbook.functions.dates import days_between, period_of
 from effortbook.functions.numbers import person_days, totals
 from effortbook.functions.sql import named
-from effortbook.operators.joins import matched, unmatched
-from effortbook.operators.latest import first_rows
+from effortbook.operators.joins import attach
+from effortbook.storage.layout import Layout
+from effortbook.storage.merging import stored_rows, upsert
 from effortbook.storage.scratch import Scratch
-from effortbook.storage.tables import Store
+from effortbook.storage.tables import Store, Table
+from effortbook.streaming.entries import follow_entries, signed_entries
 from effortbook.streaming.runner import lacks_batch, start
-from effortbook.threads import concurrently
 
 LATENESS_DAYS = 30
 
+STREAM_NAME = "track_daily_effort"
 TOTALS_TABLE = "daily_effort"
-OPEN_TABLE = "daily_effort_open_entries"
 ARCHIVE_TABLE = "daily_effort_archive"
 
-# The archive's partitions: runs of about a million ids, dealt in turn to at most 4,096 folders.
-_ID_BLOCK = "pmod(shiftright(worklog_id, 20), 4096)"
+_DAY = ["author_id", "work_day", "period"]
 
 
 def track_daily_effort(
@@ -35,19 +34,12 @@ def track_daily_effort(
     every: str | None = None,
     lateness_days: int = LATENESS_DAYS,
 ) -> StreamingQuery:
-    """Keeps the daily totals up to date with the deliveries that come within the lateness limit."""
-    lateness = days_between("started", "loaded_at")
-    timely = deliveries.where(f"{lateness} BETWEEN 0 AND {lateness_days}").select(
-        "worklog_id", "loaded_at", "author_id",
-        *named(work_day=utc_day("started"), seconds="coalesce(time_spent_seconds, 0)"),
-    )
-
-    def write(tables: Store, batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(tables.table(OPEN_TABLE), batch_id):
-            with Scratch(tables.spark) as scratch:
-                _count_batch(tables, scratch, batch, batch_id, lateness_days)
+    """Keeps the daily totals up to date with the deliveries that come within the lateness limit.
 
-    return start(timely, store, "track_daily_effort", write, every)
+    Files may arrive in any order, and more than once.
+    """
+    timely = deliveries.where(f"{days_between('started', 'loaded_at')} BETWEEN 0 AND {lateness_days}")
+    return start(follow_entries(timely, lateness_days), store, STREAM_NAME, _count_batch, every)
 
 
 def daily_totals(store: Store) -> DataFrame:
@@ -57,84 +49,44 @@ def daily_totals(store: Store) -> DataFrame:
     )
 
 
-def _count_batch(
-    store: Store, scratch: Scratch, batch: DataFrame, batch_id: int, lateness_days: int
-) -> None:
-    """Counts a batch of timely deliveries.
-
-    Every write is marked with the batch and the working state is written last, so a replay after
-    a stop does exactly the writes that are left.
-    """
-    arrivals, seen = scratch.materialize_observing(
-        _latest_entries(batch),
-        least_id="min(worklog_id)",
-        first_open_day=f"string(date_sub({utc_day('max(loaded_at)')}, {lateness_days}))",
-    )
-    first_open_day = seen["first_open_day"]
-    is_closed = f"work_day < DATE '{first_open_day}'" if first_open_day else "false"
-    entries, found = scratch.materialize_observing(
-        _with_weights(_counted_before(store, arrivals, seen["least_id"]), arrivals),
-        periods=f"collect_set(IF(weight != 0, {period_of('work_day')}, NULL))",
-        greatest_closed_id=f"max(IF(counts AND {is_closed}, worklog_id, NULL))",
-    )
-    counted = entries.where("counts").select(*batch.columns)
-    concurrently(
-        store.spark,
-        lambda: _add_to_totals(store, entries, found["periods"], batch_id),
-        lambda: _archive(store, counted.where(is_closed), found["greatest_closed_id"], batch_id),
-    )
-    store.table(OPEN_TABLE).replace(counted.where(f"NOT {is_closed}"), batch_id=batch_id)
-
-
-def _latest_entries(entries: DataFrame) -> DataFrame:
-    return first_rows(entries, ["worklog_id"], "loaded_at DESC")
-
-
-def _counted_before(store: Store, arrivals: DataFrame, least_id: int | None) -> DataFrame:
-    """The working state, and the archived entries of any arrivals that it does not hold."""
-    state, archive = store.table(OPEN_TABLE), store.table(ARCHIVE_TABLE)
-    held = state.read() if state.exists() else arrivals.where("false")
-    greatest_archived = archive.properties().get("greatest_id")
-    if least_id is None or greatest_archived is None or least_id > greatest_archived:
-        return held
-    overlap = f"worklog_id BETWEEN {least_id} AND {greatest_archived}"
-    strays = unmatched(arrivals.where(overlap), held, "worklog_id")
-    [blocks] = strays.selectExpr(f"collect_set(string({_ID_BLOCK}))").first()
-    archived = matched(archive.read(blocks).where(overlap), strays, "worklog_id")
-    return held.unionByName(_latest_entries(archived).drop("id_block"))
-
-
-def _with_weights(held: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Old and new entries, with whether each `counts` now and what that adds: 1, 0 or -1."""
-    rank = "row_number() OVER (PARTITION BY worklog_id ORDER BY loaded_at DESC, counted DESC)"
-    return (
-        held.selectExpr("*", "true AS counted")
-        .unionByName(arrivals.selectExpr("*", "false AS counted"))
-        .selectExpr("*", f"{rank} = 1 AS counts")
-        .selectExpr("*", "bigint(counts) - bigint(counted) AS weight")
+def _count_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
+    """The archive is written last, so a replay that still has to count finds it as it was."""
+    totals_table = store.table(TOTALS_TABLE, partition_by="period")
+    archive = store.table(ARCHIVE_TABLE, Layout(key="worklog_id"))
+    with Scratch(store.spark) as scratch:
+        batch, found = scratch.materialize_observing(
+            batch, any_new="any(NOT is_closed)", any_closed="any(is_closed)"
+        )
+        if (found["any_new"] or not totals_table.exists()) and lacks_batch(totals_table, batch_id):
+            steps = _after_archived(batch.where("NOT is_closed"), archive)
+            _add_to_totals(totals_table, signed_entries(steps), scratch, batch_id)
+        if found["any_closed"]:
+            closed = batch.where("is_closed").select("worklog_id", "entry.*")
+            upsert(archive, closed, ["worklog_id"], newer_by="loaded")
+
+
+def _after_archived(steps: DataFrame, archive: Table) -> DataFrame:
+    """The steps, in which a worklog's archived entry stands in for any that is older or unknown."""
+    if not archive.exists():
+        return steps
+    archived = ["struct(loaded, author_id, day, seconds) AS archived"]
+    return attach(steps, stored_rows(archive, steps), "worklog_id", archived).selectExpr(
+        "greatest(entry, archived) AS entry", "greatest(previous, archived) AS previous"
     )
 
 
-def _add_to_totals(store: Store, entries: DataFrame, periods: list[str], batch_id: int) -> None:
-    table = store.table(TOTALS_TABLE, partition_by="period")
-    if not lacks_batch(table, batch_id):
-        return
-    changes = entries.where("weight != 0").select(
-        "author_id", "work_day",
-        *named(period=period_of("work_day"), worklogs="weight", seconds="weight * seconds"),
+def _add_to_totals(table: Table, signed: DataFrame, scratch: Scratch, batch_id: int) -> None:
+    dated = signed.select(
+        "author_id",
+        *named(work_day="date_from_unix_date(day)", period=period_of("work_day")),
+        *named(worklogs="weight", seconds="weight * seconds"),
     )
-    rows = changes.unionByName(table.read(periods)) if table.exists() else changes
-    days = (
-        rows.groupBy("author_id", "work_day", "period")
-        .agg(*named(**totals("worklogs", "seconds")))
-        .where("worklogs > 0")
+    changes, found = scratch.materialize_observing(
+        _summed(dated).where("worklogs != 0 OR seconds != 0"), periods="collect_set(period)"
     )
-    table.replace_partitions(days, periods, batch_id=batch_id)
+    rows = changes.unionByName(table.read(found["periods"])) if table.exists() else changes
+    table.replace_partitions(_summed(rows).where("worklogs > 0"), found["periods"], batch_id=batch_id)
 
 
-def _archive(store: Store, closed: DataFrame, greatest_id: int | None, batch_id: int) -> None:
-    archive = store.table(ARCHIVE_TABLE, partition_by="id_block")
-    if greatest_id is not None and lacks_batch(archive, batch_id):
-        greatest_id = max(archive.properties().get("greatest_id", greatest_id), greatest_id)
-        entries = closed.select("*", *named(id_block=_ID_BLOCK))
-        archive.append(entries, batch_id=batch_id, greatest_id=greatest_id)
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_DAY).agg(*named(**totals("worklogs", "seconds")))

@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from effortbook.storage.journals import Journal
 from effortbook.storage.tables import Store, Table
 
+_END_OF_TIME = "TIMESTAMP '2200-01-01 00:00:00Z'"
+
 
 def start(
     stream: DataFrame,
@@ -36,6 +39,30 @@ def start(
     )
 
 
+def with_clock(stream: DataFrame, micros: str, keep: str = "true") -> DataFrame:
+    """The rows to `keep`, with the greatest of all instants `micros` as watermark, rounded up.
+
+    That only fires timeouts. Spark would also drop the rows that come behind the watermark, such as
+    the second half of a load, so the rows themselves carry a time that is never late.
+    """
+    ticks = stream.selectExpr(f"timestamp_micros({micros} + 999) AS clock").dropna()
+    rows = stream.where(keep).selectExpr("*", f"{_END_OF_TIME} AS clock")
+    return (
+        ticks.withWatermark("clock", "0 seconds")
+        # No tick passes this, which Spark can neither foresee nor do before reading the time.
+        .where("unix_micros(clock) < unix_micros(clock) - 1")
+        .unionByName(rows, allowMissingColumns=True)
+    )
+
+
 def lacks_batch(table: Table, batch_id: int) -> bool:
     """Whether a batch is still to be written. After a stop, Spark replays the last one."""
     return table.properties().get("batch_id", -1) < batch_id
+
+
+def write_once(journal: Journal, batch_id: int, rows: DataFrame) -> None:
+    """Writes a batch's entry. If it is there, the rows are only computed, to advance the state."""
+    if journal.has(batch_id):
+        rows.write.format("noop").mode("append").save()
+    else:
+        journal.write(batch_id, rows)

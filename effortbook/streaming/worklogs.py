@@ -11,9 +11,10 @@ from effortbook.functions.sql import flag, named
 from effortbook.loads.raw import WORKLOG_LOOKBACK_DAYS, raw_table
 from effortbook.operators.frames import stack
 from effortbook.sources.deliveries import current
+from effortbook.storage.layout import Layout
 from effortbook.storage.merging import upsert
 from effortbook.storage.tables import Store
-from effortbook.streaming.runner import lacks_batch, start
+from effortbook.streaming.runner import start, write_once
 from effortbook.threads import concurrently
 
 ACCEPTED_TABLE = "accepted_worklogs"
@@ -54,13 +55,9 @@ def quarantine_late_worklogs(
         # There is one period per month.
         judged = dated.join(F.broadcast(accounting_periods()), "period", "left")
         timely = current("worklogs", judged.where(f"NOT {is_late}").selectExpr(*dated.columns))
-        late = (
-            judged.where(is_late)
-            .selectExpr(*dated.columns, f"{utc_period('loaded_at')} AS load_period")
-            .dropDuplicates(delivery)
-        )
-        accepted = tables.table(ACCEPTED_TABLE, partition_by="period")
-        quarantine = tables.table(QUARANTINE_TABLE, partition_by="load_period")
+        late = judged.where(is_late).selectExpr(*dated.columns).dropDuplicates(delivery)
+        accepted = tables.table(ACCEPTED_TABLE, Layout(key="worklog_id"))
+        quarantine = tables.table(QUARANTINE_TABLE, Layout(key="worklog_id"))
         concurrently(
             tables.spark,
             lambda: upsert(accepted, timely, ["worklog_id"], newer_by="loaded_at"),
@@ -115,11 +112,6 @@ def publish_change_feed(
     )
 
     def write(tables: Store, batch: DataFrame, batch_id: int) -> None:
-        feed = tables.table(CHANGE_FEED_TABLE)
-        if lacks_batch(feed, batch_id):
-            feed.append(batch.withMetadata("updated", {}), batch_id=batch_id)
-        else:
-            # The state advances only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
+        write_once(tables.journal(CHANGE_FEED_TABLE), batch_id, batch.withMetadata("updated", {}))
 
     return start(new_versions, store, "publish_change_feed", write, every)

@@ -47,12 +47,12 @@ class UploadArchive:
     """Datasets whose versions can be published and rolled back."""
 
     def __init__(self, store: Store):
-        self._requests = store.table("upload_requests")
+        self._requests = store.journal("upload_requests")
         self._registry = store.table("upload_versions")
 
     def submit(self, requests: DataFrame) -> None:
         """Keeps the requests that were not seen before and brings the registry up to date."""
-        if self._requests.exists():
+        if self._requests.has(1):
             requests = unmatched(requests, self._requests.read(), "upload_id")
         self._requests.append(with_file_facts(requests))
         self._registry.replace(version_registry(self._requests.read()))

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -26,8 +27,6 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic deliveries of about two thousand issues."""
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("TEST_DATA_DIR does not name the sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

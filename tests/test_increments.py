@@ -1,18 +1,22 @@
 """Merging and repairing the stored issue dimension and worklog fact."""
 
+import logging
 from datetime import date
+from random import Random
 
 import pytest
 
 from effortbook.loads.raw import raw_table
-from effortbook.plans import healing, warehouse
+from effortbook.plans import healing, increments, warehouse
 from effortbook.plans.models import Models
 from effortbook.plans.steps import StepFailed
 from effortbook.sources.deliveries import DeliveryFolder
 from effortbook.sql_statements import statements
 from effortbook.storage.folders import Folder
-from effortbook.storage.tables import Store
+from effortbook.storage.merging import upsert
+from effortbook.storage.tables import Store, Table
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.odd_deliveries import deliveries, issue
 
 FIRST_DAY, TODAY = date(2026, 6, 1), date(2026, 6, 30)
 
@@ -22,16 +26,18 @@ def versions(store: Store) -> dict[str, int]:
     return {name: store.table(name).version().number for name in names}
 
 
-def test_merged_models_of_odd_rows_equal_a_fresh_build(spark, odd_dir, store):
+def test_merged_models_of_odd_rows_equal_a_fresh_build(spark, odd_dir, store, caplog):
+    caplog.set_level(logging.INFO, increments.__name__)
     earlier = DeliveryFolder(spark, odd_dir, loaded_before=FIRST_DAY)
     warehouse.merge_models(store, earlier, FIRST_DAY)
     warehouse.merge_models(store, DeliveryFolder(spark, odd_dir, loaded_from=FIRST_DAY), TODAY)
+    assert "is compared" not in caplog.text
     for name, key in [("dim_issues", "issue_id"), ("fact_worklogs", "worklog_id")]:
         builds = [run_sql(statements()[name], odd_dir, day) for day in (FIRST_DAY, None)]
         assert_same_rows(Models.of_warehouse(store, TODAY).stored(name), builds[1])
 
         old, new = ({row[key]: row | {"age_days": 0} for row in b.to_pylist()} for b in builds)
-        logged = store.table(warehouse.CHANGE_LOG).read().where(f"model = '{name}'")
+        logged = warehouse.change_log(store).where(f"model = '{name}'")
         differing = [(row_id,) for row_id in old | new if old.get(row_id) != new.get(row_id)]
         assert rows_of(logged, "row_id") == sorted(differing)
 
@@ -39,28 +45,73 @@ def test_merged_models_of_odd_rows_equal_a_fresh_build(spark, odd_dir, store):
 def test_a_stopped_refresh_resumes_spares_old_periods_and_then_rests(
     spark, small_dir, store, monkeypatch
 ):
-    def lose_the_cluster(*_):
-        raise ConnectionError
+    publish = Table._publish
+
+    def stop_before_the_fact_shows(table: Table, *arguments) -> None:
+        if table.path.endswith("fact_worklogs"):
+            raise ConnectionError
+        publish(table, *arguments)
 
     earlier = DeliveryFolder(spark, small_dir, loaded_before=FIRST_DAY)
     later = DeliveryFolder(spark, small_dir, loaded_from=FIRST_DAY)
     warehouse.quick_refresh(store, earlier, FIRST_DAY)
     first_folders = store.table("fact_worklogs").data_folders()
     with monkeypatch.context() as patch, pytest.raises(StepFailed):
-        patch.setattr(warehouse, "change_log", lose_the_cluster)
+        patch.setattr(Table, "_publish", stop_before_the_fact_shows)
         warehouse.quick_refresh(store, later, TODAY)
 
     warehouse.quick_refresh(store, later, TODAY)
-    logged = store.table(warehouse.CHANGE_LOG).read().where("model = 'fact_worklogs'")
+    logged = warehouse.change_log(store).where("model = 'fact_worklogs'")
     assert rows_of(logged, "row_id") == [(3,), (4,), (5,), (6,), (7,)]
     [kept] = set(first_folders) & set(store.table("fact_worklogs").data_folders())
-    assert kept.endswith("2025-01")
+    assert "period=2025-01" in kept
 
     finished = versions(store)
     warehouse.quick_refresh(store, later, TODAY)
     assert versions(store) == finished
 
 
+def test_the_merged_hierarchy_follows_moves_renames_and_clashing_keys(spark, store, caplog):
+    caplog.set_level(logging.INFO, increments.__name__)
+    random, table = Random(6), raw_table(store, "issues")
+
+    def delivered(issue_id: int, day: int) -> dict:
+        return issue(
+            issue_id, f"2026-06-{day:02d}",
+            issue_key=f"AA-{random.choice([issue_id] * 3 + [random.randrange(900)])}",
+            parent_key=random.choice([None, *[f"AA-{random.randrange(900)}"] * 12]),
+            issue_type=random.choice(["Task"] * 8 + ["Epic", None]),
+            summary=str(day),
+        )
+
+    for day, count in enumerate([850, 25, 60], start=1):
+        batch = [delivered(issue_id, day) for issue_id in random.sample(range(900), count)]
+        upsert(table, deliveries(spark, "issues", batch), ["issue_id"])
+        with warehouse.WarehouseRun(store, "merge", TODAY) as run:
+            run.load(None, ["issues"])
+            run.build(["issue_hierarchy"])
+        fresh = Models(spark, lambda _: table.read(), TODAY).to_store("issue_hierarchy")
+        assert rows_of(store.table("issue_hierarchy").read()) == rows_of(fresh)
+    assert "is compared" not in caplog.text
+
+
+def test_a_replaced_input_is_logged_too_and_a_rebuild_leaves_a_reported_gap(
+    spark, small_dir, store, caplog
+):
+    warehouse.merge_models(store, DeliveryFolder(spark, small_dir), TODAY)
+    types = raw_table(store, "issue_types")
+    types.replace(types.read().replace("Capitalized", "Expensed"))
+    warehouse.merge_models(store, None, TODAY)
+    assert rows_of(warehouse.change_log(store), "model", "row_id", "changed_columns") == [
+        ("dim_issues", 2, "capex_opex"), ("fact_worklogs", 3, "capex_opex"),
+    ]
+    assert "lacks" not in caplog.text
+
+    store.table("dim_issues").replace(store.table("dim_issues").read())
+    warehouse.change_log(store)
+    assert "lacks the versions [3] of dim_issues" in caplog.text
+
+
 def test_repairs_reach_the_models(spark, small_dir, store):
     tracker = DeliveryFolder(spark, small_dir)
     with warehouse.WarehouseRun(store, "load", TODAY) as run:

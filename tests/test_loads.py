@@ -37,9 +37,10 @@ def test_only_complete_new_batches_are_pending(spark, tmp_path):
     unfinished.mkdir()
     (unfinished / "part.json").write_text('{"worklog_id": 3, "loaded')
 
-    arrival = zone.pending("worklogs", ["day1"])
+    loaded = spark.sql("SELECT explode(array('day1', 'day2')) AS batch")
+    arrival = zone.pending("worklogs", loaded.where("batch = 'day1'"))
     assert (rows_of(arrival.rows, "worklog_id"), arrival.batches) == ([(2,)], ["day2"])
-    assert zone.pending("worklogs", ["day1", "day2"]) is None
+    assert zone.pending("worklogs", loaded) is None
 
     (unfinished / "_SUCCESS").touch()
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
@@ -128,7 +129,7 @@ def test_a_stopped_backfill_resumes_without_doubling_a_worklog(spark, store, mon
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "append", lose_the_cluster)
+        patch.setattr(Table, "replace_partitions", lose_the_cluster)
         backfill.backfill(
             table, deliveries(spark, "worklogs", delivered), JANUARY, slices_per_commit=2
         )

@@ -66,13 +66,23 @@ def test_upsert_moves_rows_and_rewrites_only_their_partitions(table, values):
         (1, "a", 1), (2, "c", 2), (3, "d", 0), (4, "c", 1), (5, "d", 1),
     ]
     assert folder_of(table, "a") == untouched
-    assert len(table.obsolete_folders()) == 2
+    assert len(table.obsolete_folders()) == 3
 
 
 def test_every_write_is_the_next_version(table, values):
     for number in range(2, 11):
-        table.append(values(f"(9, 'a', {number})"))
-        assert table.version().number == number
+        table.replace_partitions(values(f"(9, 'a', {number})"), ["a"])
+        assert (table.version().number, len(table.data_folders())) == (number, 4)
+
+
+def test_a_journal_is_plain_parquet_in_which_a_repeated_entry_counts_once(spark, store, values):
+    journal = store.journal("log")
+    journal.append(values("(1, 'a', 1)"))
+    for attempt in (1, 2):
+        journal.write(7, values(f"(2, 'b', {attempt})"))
+    with pytest.raises(PySparkException):
+        journal.append(spark.range(2).selectExpr("IF(id = 0, 1, raise_error('lost')) AS id"))
+    assert rows_of(spark.read.parquet(journal.path)) == [(1, "a", 1, 1), (2, "b", 2, 7)]
 
 
 def test_upsert_of_nothing_newer_writes_nothing(table, values):

@@ -3,7 +3,10 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from inspect import signature
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from effortbook.catalog import QUERIES
@@ -12,12 +15,17 @@ from effortbook.core.snapshots import frozen_periods
 from effortbook.plans import warehouse
 from effortbook.plans.models import Models
 from effortbook.plans.steps import StepFailed
+from effortbook.quality.key_tests import check_stored_keys
+from effortbook.reports.filters import Selection
+from effortbook.reports.people import timesheet_overview
 from effortbook.reports.queries import (
-    effort_dashboard, home_kpi_tiles, project_activity, timesheet_dashboard, weekly_workload,
+    effort_dashboard, home_kpi_tiles, project_activity, rolling_timesheet_summary, timesheet_cards,
+    timesheet_dashboard, weekly_workload, worklog_statements,
 )
 from effortbook.sources.deliveries import DeliveryFolder, NeedsDeliveries
 from effortbook.sources.landing import LandingZone
 from effortbook.sql_statements import statements
+from effortbook.staging.lists import TYPED_LISTS
 from effortbook.storage.tables import Store
 from effortbook.threads import map_concurrently
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -32,8 +40,8 @@ def land(zone: LandingZone, batch: str, folder: DeliveryFolder, names) -> None:
 
 def last_run(store: Store) -> dict[str, str]:
     """The status of each step of the latest run."""
-    newest_entries = store.table(warehouse.RUN_LOG).data_folders()[-1]
-    return dict(rows_of(store.spark.read.parquet(newest_entries), "step", "status"))
+    log = store.journal(warehouse.RUN_LOG)
+    return dict(rows_of(log.read(log.numbers()[-1:]), "step", "status"))
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +51,7 @@ def zone(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def first_build(spark, sample_dir, zone, tmp_path_factory):
-    """The warehouse as of the first day, and the folders of its frozen worklog snapshots."""
+    """The published warehouse of the first day, and the folders of its frozen snapshots."""
     store = Store(spark, str(tmp_path_factory.mktemp("warehouse")))
     land(
         zone,
@@ -52,6 +60,7 @@ def first_build(spark, sample_dir, zone, tmp_path_factory):
         warehouse.ALL_SOURCES,
     )
     warehouse.initial_load(store, zone, FIRST_DAY)
+    warehouse.publish(store)
     snapshot = store.table("snapshot_worklogs")
     frozen = tuple(frozen_periods(snapshot))
     return store, {folder for folder in snapshot.data_folders() if folder.endswith(frozen)}
@@ -67,9 +76,83 @@ def refreshed(spark, sample_dir, zone, first_build):
 
 
 @pytest.mark.parametrize("name", DERIVED_TABLES)
-def test_a_refreshed_table_equals_a_fresh_build(refreshed, sample_dir, name):
-    stored = Models.of_warehouse(refreshed, TODAY).stored(name)
-    assert_same_rows(stored, run_sql(statements()[name], sample_dir))
+def test_a_refreshed_table_equals_a_fresh_build_also_by_name(spark, refreshed, sample_dir, name):
+    expected = run_sql(statements()[name], sample_dir)
+    assert_same_rows(Models.of_warehouse(refreshed, TODAY).stored(name), expected)
+    assert_same_rows(spark.table(name), expected)
+
+
+def test_the_catalog_has_descriptions_and_current_statistics(spark, refreshed):
+    described = {row[0]: row[1:] for row in spark.sql("DESC EXTENDED core.fact_worklogs").collect()}
+    rows = refreshed.table("fact_worklogs").read().count()
+    assert described["Statistics"][0].endswith(f"bytes, {rows} rows")
+    assert "time entry" in described["Comment"][0] and "eight hours" in described["person_days"][1]
+
+
+def test_the_script_alone_names_the_tables_in_another_session(spark, refreshed):
+    other = spark.newSession()
+    script = Path(refreshed.path, "catalog.sql").read_text().replace(" core", " elsewhere")
+    for statement in script.split(";\n"):
+        if " elsewhere" in statement and not statement.startswith("ANALYZE"):
+            other.sql(statement)
+    for name in ("dim_issues", "fact_worklogs"):
+        assert_same_rows(other.table(f"elsewhere.{name}"), spark.table(f"core.{name}"))
+
+
+def test_the_data_dictionary_is_exact_and_publishing_again_changes_nothing(refreshed, sample_dir):
+    expected = []
+    for name in DERIVED_TABLES:
+        rows = run_sql(statements()[name], sample_dir)
+        for position, (column, values) in enumerate(zip(rows.column_names, rows.columns), start=1):
+            different = None if values.type == pa.float64() else pc.count_distinct(values).as_py()
+            expected.append((name, position, column, len(rows), values.null_count, different))
+    shown = ("table_name", "position", "column_name", "row_count", "null_count", "distinct_count")
+    assert rows_of(warehouse.publish(refreshed), *shown) == sorted(expected)
+
+    files = set(Path(refreshed.path).rglob("*"))
+    warehouse.publish(refreshed)
+    assert set(Path(refreshed.path).rglob("*")) == files
+
+
+def test_publishing_refuses_to_replace_a_table_of_someone_else(spark, store, tmp_path):
+    spark.sql(f"CREATE DATABASE their_core LOCATION '{tmp_path}/theirs'")
+    spark.range(3).write.saveAsTable("their_core.dim_hr")
+    store.table("dim_hr").replace(spark.range(1), built_for=str(TODAY))
+    with pytest.raises(FileExistsError, match="their_core.dim_hr"):
+        warehouse.publish(store, prefix="their_")
+    assert spark.table("their_core.dim_hr").count() == 3
+
+
+def test_key_tests_name_the_models_that_the_daily_job_does_not_store(refreshed):
+    results = rows_of(check_stored_keys(refreshed), "model", "status", "failures")
+    not_run = {(model, failures) for model, status, failures in results if status == "NOT RUN"}
+    absent = [name for name in (*TYPED_LISTS, "issue_types") if not refreshed.table(name).exists()]
+    assert len(results) == 55 and not_run == {(name, None) for name in absent}
+
+
+def test_the_timesheet_summary_gives_the_same_figures_under_any_filter(spark, refreshed):
+    short_days = refreshed.table("missing_effort").read()
+    [team, other], [unit] = (
+        [value for [value] in rows_of(short_days.select(column).dropna().distinct())][:count]
+        for column, count in [("team", 2), ("upper_unit", 1)]
+    )
+    days = Selection(date(2025, 3, 12), date(2026, 2, 3))
+    selections = {
+        "days": days,
+        "team": Selection(last_day=date(2025, 7, 9), values={"team": team, "author_name": None}),
+        "month": Selection(values={"period": "2026-05", "upper_unit": unit}),
+        "nothing": Selection(date(2030, 1, 1)),
+    }
+    summarized = timesheet_dashboard(spark, refreshed.path, TODAY, selections)
+    assert any("timesheet_summary" in file for file in summarized.inputFiles())
+    assert_same_rows(summarized, timesheet_overview(short_days, selections))
+
+    cards = timesheet_cards(spark, refreshed.path, TODAY, days, [team, other])
+    chosen = short_days.where(days.condition() & short_days.team.isin(team, other))
+    assert all("timesheet_summary" in file for file in cards.inputFiles())
+    assert rows_of(cards, "short_days", "employees") == rows_of(
+        chosen, "count(*)", "count(DISTINCT author_name)"
+    )
 
 
 def test_the_refresh_stores_its_key_tests(refreshed, sample_dir):
@@ -111,9 +194,8 @@ def test_a_failed_step_stops_its_dependents_and_the_next_run_resumes(
     warehouse.quick_refresh(store, zone, TODAY)
     statuses = last_run(store)
     assert [statuses[step] for step in ("fact_worklogs", "dim_issues")] == ["written", "unchanged"]
-    assert_same_rows(
-        store.table("fact_worklogs").read(), run_sql(statements()["fact_worklogs"], odd_dir)
-    )
+    fact = Models.of_warehouse(store, TODAY).stored("fact_worklogs")
+    assert_same_rows(fact, run_sql(statements()["fact_worklogs"], odd_dir))
     assert not store.table("missing_effort").exists()
 
 
@@ -127,6 +209,9 @@ def test_a_failed_step_stops_its_dependents_and_the_next_run_resumes(
         (["report", "missing_effort_by_week", "--where", "team", "x"], 0, "by_week"),
         (["ask", "SELECT * FROM dim_hr", "--max-rows", "1"], 0, "has more than 1 rows"),
         (["obsolete-folders"], 0, "fact_worklogs/write_id="),
+        (["statement", "--issue", "100001", "--author", "x"], 0, "reports/statement"),
+        (["timesheet-cards", "--since", "2026-01-01"], 0, "active_employees"),
+        (["check-references"], 1, "FAIL"),
         (["validate"], 1, "FAIL"),
         (["check", "--data", "{data}"], 1, "check_negative_worklogs"),
         (["job-health", "--data", "{data}"], 0, "hourly"),
@@ -142,7 +227,10 @@ def test_commands_report_on_the_warehouse(
 
 @pytest.mark.parametrize(
     "query",
-    [effort_dashboard, home_kpi_tiles, project_activity, timesheet_dashboard, weekly_workload],
+    [
+        effort_dashboard, home_kpi_tiles, project_activity, rolling_timesheet_summary,
+        timesheet_dashboard, weekly_workload, worklog_statements,
+    ],
 )
 def test_reports_give_the_same_from_the_stored_marts(spark, refreshed, sample_dir, query):
     expected = run_sql(statements()[query.__name__], sample_dir)
@@ -173,7 +261,7 @@ def test_reading_queries_agree_on_a_warehouse_or_are_refused(spark, refreshed, s
         outcomes = dict(zip(readers, pool.map(outcome, readers)))
     need_deliveries = [
         "check_issue_project_mismatch", "check_layer_row_counts", "check_project_duplicate_keys",
-        "issue_cycle_times", "recent_chat_sessions", "run_health_summary",
+        "daily_issue_flow", "issue_cycle_times", "recent_chat_sessions", "run_health_summary",
         "snapshot_status_changes",
     ]
     others = {name: found for name, found in outcomes.items() if found != "same"}

@@ -133,6 +133,45 @@ EXAMPLES = {
             ("team_map", 1, 1, 0, 0, 1, 0),
         ],
     ),
+    "daily_issue_flow": (
+        "flow_date IN ('2026-04-15', '2026-06-10', '2026-06-30') AND project_id IN (10, 20)",
+        "day(flow_date), project_id, total_issues, done_issues, overdue_issues, arrived_issues,"
+        "finished_issues",
+        [
+            (10, 10, 2, 0, 0, 0, 0), (10, 20, 2, 1, 0, 1, 1), (15, 10, 3, 1, 0, 0, 1),
+            (30, 10, 2, 0, 1, 0, 0), (30, 20, 2, 1, 0, 0, 0),
+        ],
+    ),
+    "estimates_vs_actuals": (
+        "project_id = 20", "issue_type, done_issues, median_ratio, hours_per_point",
+        [("Story", 1, None, 1.6)],
+    ),
+    "worklog_statements": (
+        "true",
+        "lookup_value, worklog_id, running_seconds DIV 3600",
+        [("3", 4, 4), ("ada", 1, 2), ("ada", 2, 10), ("ada", 3, 18), ("ada", 5, 10)],
+    ),
+    "warehouse_foreign_key_tests": (
+        "status != 'PASS' OR column_name = 'assignee_id'",
+        "model, column_name, rows_tested, null_rows, failures, missing_values",
+        [
+            ("dim_issues", "assignee_id", 7, 5, 0, 0), ("dim_issues", "project_id", 7, 1, 2, 1),
+            ("fact_issues", "project_key", 8, 1, 4, 3), ("fact_worklogs", "project_key", 6, 1, 2, 2),
+        ],
+    ),
+    "issue_hierarchy": (
+        "issue_id <= 4",
+        "issue_id, l1_issue_id, l2_issue_id, l3_issue_id, epic_name",
+        [
+            (1, None, None, None, "First"), (2, 4, None, None, "Second"), (3, 2, 4, None, "Second"),
+            (4, None, None, None, "Second"),
+        ],
+    ),
+    "stage_custom_fields": (
+        "issue_id = 3",
+        "field_name, field_value, value_ids",
+        [("Sprint", "Sprint 8, Sprint 9, Sprint 1.5", "8, 9, 1.5"), ("Story Points", "3", None)],
+    ),
     "incremental_model_merge": (
         "true",
         "day(run_date), model, row_id, action, changed_columns",

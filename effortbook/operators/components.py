@@ -2,9 +2,9 @@
 
 Spark shuffles the edges by node, and each task merges what its own edges connect. Groups from
 different tasks that share a node are the edges of a smaller graph, which is contracted in turn.
-Groups are named by a hash order that changes with every pass, so that even a long chain shrinks by
-a steady factor (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
-Contractions", 2018).
+Groups are named in the order of a hash, so that even a long chain shrinks by a steady factor
+(Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). The
+order changes every other pass: the second finishes the stars that the first has formed.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,6 +13,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from effortbook.functions.sql import named
 from effortbook.operators.joins import lookup
@@ -25,10 +26,11 @@ EDGES_PER_CHUNK = 2_000_000
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Each `node` of the undirected edges (`a`, `b`) and its `component`, named by a member."""
     scratch, levels = Scratch(edges.sparkSession), []
-    for seed in count():
+    for passes in count():
+        seed = passes // 2
         edges, size = scratch.materialize_observing(edges, edges="count(*)")
-        tasks = 1 + 2 * size["edges"] // edges_per_chunk
-        groups = scratch.materialize(_local_groups(edges, seed, tasks, edges_per_chunk))
+        chunks = 1 + 2 * size["edges"] // edges_per_chunk
+        groups = scratch.materialize(_local_groups(edges, seed, chunks, edges_per_chunk))
         chosen = groups.groupBy("node").agg(
             *named(
                 component=f"min_by(label, xxhash64(label, {seed}))",
@@ -53,17 +55,18 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return components
 
 
-def _local_groups(edges: DataFrame, seed: int, tasks: int, edges_per_chunk: int) -> DataFrame:
+def _local_groups(edges: DataFrame, seed: int, chunks: int, edges_per_chunk: int) -> DataFrame:
     """Each `node` with the `label` of its group, once for every chunk of edges that has it.
 
-    Full chunks contract the most, so there are no more `tasks` than it takes to fill them.
+    There is a task for each core, and more if the `chunks` need them. A node's edges stay together,
+    unless they are so many that they fill several chunks.
     """
+    tasks = max(chunks, edges.sparkSession.sparkContext.defaultParallelism)
     return (
         edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        .hint("rebalance", "a")
-        .coalesce(tasks)
-        .sortWithinPartitions("a")
         .selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank")
+        .repartitionByRange(tasks, "a_rank", F.expr(f"pmod(b_rank, {chunks})"))
+        .sortWithinPartitions("a_rank")
         .mapInArrow(_chunk_merger(edges_per_chunk), "node bigint, label bigint")
     )
 

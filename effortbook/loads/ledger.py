@@ -41,7 +41,7 @@ def load_new_files(store: Store, feed: Feed) -> DataFrame:
 
     Per table and `load_date` it has the rows `delivered`: `copies`, and of the others those that
     were `inserted`, `changed` or `unchanged` against their record's previous delivery.
-    `stored_rows` is the size of the raw table after that load. Without new files nothing is written.
+    `stored_rows` is the raw table's size after that load. Without new files nothing is written.
     """
     done = map_concurrently(store.spark, partial(_take_in, store, feed), RECORD_IDS)
     ledger, intakes = store.table(LEDGER_TABLE), dict(zip(RECORD_IDS, done))
@@ -75,11 +75,12 @@ def _digests(payloads: DataFrame, key: str) -> DataFrame:
 
 
 def _gains(earlier: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """What the new deliveries add to each day's counts; one that lands late also recounts others."""
+    """What the new deliveries add to each day's counts; one that lands late recounts others."""
     states = stack([
-        earlier.selectExpr("*", "explode(array(-1L, 1L)) AS sign"), new.selectExpr("*", "1L AS sign")
+        earlier.selectExpr("*", "explode(array(-1L, 1L)) AS sign"),
+        new.selectExpr("*", "1L AS sign"),
     ])
-    before = "OVER (PARTITION BY {}, sign ORDER BY loaded_at)".format(key)
+    before = f"OVER (PARTITION BY {key}, sign ORDER BY loaded_at)"
     compared = states.selectExpr(
         "*", f"lag(digest) {before} AS previous", f"lag(loaded_at) {before} = loaded_at AS is_copy"
     )

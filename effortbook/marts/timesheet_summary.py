@@ -2,8 +2,8 @@
 
 Sums can be added up again, but counts of different people cannot. So people are numbered, and each
 row of the summary holds a bitmap of who was short that day. The union of bitmaps counts them
-exactly. A bitmap is one 64-bit word, and colleagues have neighbouring numbers, so a team's day takes
-a row or two, and merging is a plain `bit_or` in Spark's hash aggregation.
+exactly. A bitmap is one 64-bit word, and colleagues have neighbouring numbers, so a team's day
+takes a row or two, and merging is a plain `bit_or` in Spark's hash aggregation.
 """
 
 from collections.abc import Sequence
@@ -28,7 +28,8 @@ _MERGED = {**totals(*_SUMS, "entry_pct"), **{name: f"bit_or({name})" for name in
 
 def summarize(short_days: DataFrame) -> DataFrame:
     """The sums and bitmaps of the short days per `GRAIN` and `word` of 64 names."""
-    names = short_days.groupBy("author_name").agg(*named(team="min(team)")).dropna(subset="author_name")
+    named_days = short_days.where("author_name IS NOT NULL")
+    names = named_days.groupBy("author_name").agg(*named(team="min(team)"))
     # Numbers are consecutive within a task, and stored so that a repeated task cannot change them.
     numbers = materialize(
         names.orderBy("team", "author_name").withColumn("number", F.monotonically_increasing_id())

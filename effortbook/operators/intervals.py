@@ -20,7 +20,7 @@ def interval_join(
     """Each point once for every interval with its `key` whose `span` covers its `day`.
 
     The `span` is two date columns, both ends included. A null leaves that end open, and an interval
-    that ends before it starts covers nothing, as does a null key. The interval's `columns` are added.
+    that ends before it starts covers nothing, as does a null key. Its `columns` are added.
 
     An interval is repeated for the bins that it reaches, as far as its key has points, so open ends
     cost nothing. A point then meets only the intervals of its own bin, and a key with very many is
@@ -38,5 +38,6 @@ def interval_join(
         .where("_earliest IS NOT NULL AND _from <= _to")
         .selectExpr("*", f"explode(sequence({bin_of('_from')}, {bin_of('_to')})) AS _bin")
     )
-    met = lookup(points, binned, {key: key, bin_of(day): "_bin"}, [*columns, "_from", "_to"], "inner")
+    same_bin = {key: key, bin_of(day): "_bin"}
+    met = lookup(points, binned, same_bin, [*columns, "_from", "_to"], "inner")
     return met.where(f"{day} >= _from AND {day} <= _to").drop("_from", "_to")

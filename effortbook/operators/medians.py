@@ -19,8 +19,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     a key like any other. `rows` is read twice.
     """
     group = f"PARTITION BY {', '.join(keys)}"
-    values = rows.select(*keys, *named(_value=f"double({value})")).where("abs(_value) < double('inf')")
-    binned = values.select("*", *named(_bin=_BIN))
+    within_bin = f"OVER ({group}, _bin ORDER BY _value)"
+    values = rows.select(*keys, *named(_value=f"double({value})"))
+    binned = values.where("abs(_value) < double('inf')").select("*", *named(_bin=_BIN))
     middle_bins = (
         binned.groupBy(*keys, "_bin")
         .agg(*named(_rows="count(*)"))
@@ -37,7 +38,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
         lookup(binned, middle_bins, [*keys, "_bin"], ["_below", "_all"], "inner", null_safe=True)
         .groupBy(*keys, "_bin", "_below", "_all", "_value")
         .agg(*named(_rows="count(*)"))
-        .selectExpr("*", f"_below + sum(_rows) OVER ({group}, _bin ORDER BY _value) - _rows AS _less")
+        .selectExpr("*", f"_below + sum(_rows) {within_bin} - _rows AS _less")
         .where(_holds_the_middle("_less"))
         .groupBy(*keys)
         .agg(*named(**{name: "min(_value) / 2 + max(_value) / 2"}))

@@ -24,7 +24,7 @@ def running_total(
     """Adds `name`, the sum of `value` over the group's rows up to this one by a unique id.
 
     Any columns `first_by` order the rows before the id does. Each block of ids is summed on its own
-    and then raised by the total of the blocks before it, so a large group is spread over many tasks.
+    and then raised by the total of the blocks before it, so a large group takes many tasks.
     """
     groups, steps = [group] if isinstance(group, str) else list(group), [*first_by, "_block"]
     blocked = rows.withColumn("_block", F.expr(f"shiftright({order_id}, {_BLOCK_BITS})"))

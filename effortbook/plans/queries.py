@@ -185,5 +185,8 @@ def _with_history(store: Store, data_dir: str, names: Iterable[str], today: date
         for models in Models.replay(store.spark, data_dir, (FIRST_SNAPSHOT_DAY, today)):
             closing.take_snapshot(name, snapshot_table(store, name), models)
 
-    concurrently(store.spark, build, snapshot, lambda: fact_issues(store.spark, data_dir, store.path))
+    def issue_fact() -> None:
+        fact_issues(store.spark, data_dir, store.path)
+
+    concurrently(store.spark, build, snapshot, issue_fact)
     return store

@@ -62,7 +62,8 @@ def daily_flow(deliveries: DataFrame, first_day: date, last_day: date) -> DataFr
         .select(
             "project_id", "day", *_MOVES,
             *named(**{name: f"sum({name}) {by_project}" for name in stocks}),
-            *named(since=f"greatest(day, {day_literal(first_day)})", until=f"lead(day) {by_project}"),
+            *named(since=f"greatest(day, {day_literal(first_day)})"),
+            *named(until=f"lead(day) {by_project}"),
         )
         .where("total_issues > 0 AND since < until")
         .selectExpr("*", "explode(sequence(since, until - 1)) AS flow_date")

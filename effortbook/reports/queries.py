@@ -65,7 +65,7 @@ def timesheet_cards(
     selection: Selection = EVERYTHING,
     teams: Collection[str] = (),
 ) -> DataFrame:
-    """One row of timesheet figures for any range of days and some or all teams, from the summary."""
+    """The timesheet figures of any range of days and some or all teams, from the summary."""
     cells = Models.over(spark, data_dir, today).timesheet_summary.where(selection.condition())
     return timesheet_summary.figures(cells.where(F.col("team").isin(*teams)) if teams else cells)
 
@@ -335,7 +335,7 @@ def daily_issue_flow(spark: SparkSession, data_dir: str, today: date = REPORTING
 def estimates_vs_actuals(
     spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
 ) -> DataFrame:
-    """Estimates and story points of finished issues against the time logged, by project and type."""
+    """Estimates and story points of finished issues against logged time, by project and type."""
     models = Models.over(spark, data_dir, today)
     return estimates.estimate_accuracy(models.work_issues, models.worklogs())
 

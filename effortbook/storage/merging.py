@@ -129,6 +129,8 @@ class _Merge:
     def run(self, batch: DataFrame) -> None:
         """Merges a batch, in which a key to delete has a row that is not `_present`."""
         layout, version = self.version.layout, self.version
+        if layout.key and layout.key not in self.keys:
+            raise ValueError(f"{self.table.path} is laid out for merges by {layout.key}.")
         # A dropped column must leave every file, or it would come back with its old values.
         drops_columns = not set(version.columns) <= set(self.columns)
         with Scratch(self.table.spark) as scratch:
@@ -140,7 +142,8 @@ class _Merge:
             with self.table.bucketed(reached) as stored:
                 old, new = self._packed(stored, "_old"), self._packed(batch, "_new", "_present")
                 changes, touched = self._log_changes(old, new)
-                self._rewrite(old, new.join(changes, list(self.keys)), touched, drops_columns)
+                changes = changes.join(new, list(self.keys), "left")
+                self._rewrite(old, changes, touched, drops_columns)
 
     def _packed(self, rows: DataFrame, name: str, present: str = "true") -> DataFrame:
         """The keys, and under `name` the `partition` and the `row` with the table's new columns."""
@@ -154,10 +157,13 @@ class _Merge:
         return rows.selectExpr(*keys, f"IF({present}, {packed}, NULL) AS {name}")
 
     def _joined(self, new: DataFrame, old: DataFrame, how: str) -> DataFrame:
+        layout = self.version.layout
+        if layout.key:
+            new = new.repartition(layout.buckets, layout.key)
         # An equality on a further key would make Spark shuffle by all of them, buckets or not.
         same_key = (
             f"{key} = _old_{key}"
-            if self.version.layout.key in (None, key)
+            if layout.key in (None, key)
             else f"{key} <= _old_{key} AND {key} >= _old_{key}"
             for key in self.keys
         )

@@ -38,7 +38,8 @@ def track_daily_effort(
 
     Files may arrive in any order, and more than once.
     """
-    timely = deliveries.where(f"{days_between('started', 'loaded_at')} BETWEEN 0 AND {lateness_days}")
+    lateness = days_between("started", "loaded_at")
+    timely = deliveries.where(f"{lateness} BETWEEN 0 AND {lateness_days}")
     return start(follow_entries(timely, lateness_days), store, STREAM_NAME, _count_batch, every)
 
 
@@ -85,7 +86,8 @@ def _add_to_totals(table: Table, signed: DataFrame, scratch: Scratch, batch_id:
         _summed(dated).where("worklogs != 0 OR seconds != 0"), periods="collect_set(period)"
     )
     rows = changes.unionByName(table.read(found["periods"])) if table.exists() else changes
-    table.replace_partitions(_summed(rows).where("worklogs > 0"), found["periods"], batch_id=batch_id)
+    days = _summed(rows).where("worklogs > 0")
+    table.replace_partitions(days, found["periods"], batch_id=batch_id)
 
 
 def _summed(rows: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def _movements(steps: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def _alerts(movements: DataFrame) -> DataFrame:
     alerts = (
-        with_clock(movements, "moment", keep="author_id IS NOT NULL")
+        with_clock(movements, "IF(author_id IS NULL, moment, NULL)", keep="author_id IS NOT NULL")
         .withColumn("season", F.expr(f"shiftright(day, {_DAYS_PER_SEASON_BITS})"))
         .groupBy("author_id", "season")
         .applyInPandasWithState(

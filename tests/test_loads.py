@@ -72,7 +72,7 @@ def test_a_full_issue_load_replaces_the_table_with_current_issues(spark, store):
 
 
 def test_the_daily_issue_load_merges_recent_updates_by_key(spark, store):
-    table = raw_table(store, "issues")
+    table = raw.issues_by_key_table(store)
     raw.merge_recent_issues(table, deliveries(spark, "issues", [issue(1), issue(2)]), TODAY, 365)
     batch = deliveries(
         spark, "issues", [issue(1, "2026-05-01", issue_key="BB-1"), issue(3, "2026-04-30 23:59")]
@@ -148,7 +148,7 @@ def test_a_stopped_backfill_resumes_without_doubling_a_worklog(spark, store, mon
 
 
 def test_missing_issues_are_fetched_once(spark, store):
-    table = raw_table(store, "issues")
+    table = raw.issues_by_key_table(store)
     table.replace(deliveries(spark, "issues", [issue(1)]))
     issues = deliveries(
         spark, "issues", [issue(1, links=[{"inward_key": "AA-2"}, None]), issue(2), issue(3)]

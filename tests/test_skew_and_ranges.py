@@ -65,8 +65,11 @@ def test_the_stored_fact_spreads_the_meetings_issue_and_closed_accounts(spark, o
         "IF(id % 3 = 1, 'Eski kullanıcı', author_id) AS author_name", "'' AS issue_key",
         "60L AS time_spent_seconds",
     )
-    read = DeliveryFolder(spark, odd_dir).read
-    models = Models(spark, lambda name: worklogs if name == "worklogs" else read(name), REPORTING_DAY)
+
+    def source(name: str):
+        return worklogs if name == "worklogs" else DeliveryFolder(spark, odd_dir).read(name)
+
+    models = Models(spark, source, REPORTING_DAY)
     stored = models.to_store("fact_worklogs")
     assert len(nodes(stored, "BroadcastHashJoin")) == 2
     assert largest_task_share(stored) < 0.14 < 1 / 3 < largest_task_share(models.fact_worklogs)

@@ -156,7 +156,8 @@ EXAMPLES = {
         "model, column_name, rows_tested, null_rows, failures, missing_values",
         [
             ("dim_issues", "assignee_id", 7, 5, 0, 0), ("dim_issues", "project_id", 7, 1, 2, 1),
-            ("fact_issues", "project_key", 8, 1, 4, 3), ("fact_worklogs", "project_key", 6, 1, 2, 2),
+            ("fact_issues", "project_key", 8, 1, 4, 3),
+            ("fact_worklogs", "project_key", 6, 1, 2, 2),
         ],
     ),
     "issue_hierarchy": (

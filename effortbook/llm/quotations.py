@@ -2,9 +2,9 @@
 
 Nothing says which message answers which, except that a reply repeats passages of it behind ">"
 marks. Texts and passages are normalised and hashed, alone and together with what their author
-quoted, which tells the authors of equal words apart. Only hashes are shuffled, and each is reduced
-to one row before the join, even if a million messages share it. Everything is DataFrame and SQL
-functions.
+quoted, which tells the authors of equal words apart. Linking shuffles only hashes, and each is
+reduced to one row before the join, even if a million messages share it. Quoted text is never
+shuffled, and a message's own text joins its place once. Everything is DataFrame and SQL functions.
 """
 
 from pyspark.sql import DataFrame
@@ -12,15 +12,23 @@ from pyspark.sql import functions as F
 
 from effortbook.functions.sql import each, keep, let, literal, named, record
 from effortbook.llm.columns import TEXT
-from effortbook.operators.joins import attach, lookup
+from effortbook.operators.frames import stack
+from effortbook.operators.joins import attach, lookup, matched
 from effortbook.storage.scratch import Scratch, iterate, materialize
 
 CHAT_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
 _QUOTE_MARKS = literal(r"^[ \t]*>[> \t]*")
-# A line such as "On Monday, Ann wrote:" that stands right before a quotation.
-_ATTRIBUTION = literal(r"(?md)^[> \t]*+On .*\bwrote:[ \t]*(?=\n\s*>)")
+# A line such as "On Monday, Ann wrote:" that stands right before a deeper quotation.
+_ATTRIBUTION = literal(
+    r"(?md)^((?:[ \t]*>)*+)[ \t]*On .*\bwrote:[ \t]*(?=\n(?:\1[ \t]*\n)*+\1[ \t]*>)"
+)
+# A run of quoted lines, with one blank line on either side.
+_QUOTATION = literal(r"(?md)(?:\n\n?|^)[ \t]*>.*+(?:\n[ \t\n]*+>.*+)*+\n?\n?")
+# An author's own line that begins with ">" has a backslash before that, as in Markdown.
+_ESCAPED = literal(r"(?md)^([ \t]*)\\(\\*>)")
 _NOT_A_WORD = literal(r"[^\p{L}\p{N}]+")
+_SPACING = literal(r"[\s\\]+")
 
 
 def link_replies(messages: DataFrame, scope: str | None = None) -> DataFrame:
@@ -31,18 +39,24 @@ def link_replies(messages: DataFrame, scope: str | None = None) -> DataFrame:
     conversation; any later reply opens one of its own, named by that reply.
 
     A quotation matches a message's own text, or a paragraph or line of it, whatever its case,
-    punctuation and wrapping. The parent is the earlier message found at the shallowest quote level,
-    so a reply to a lost message hangs on the one before. Of several, it is the one whose own
+    punctuation and wrapping. A text without letters or digits matches by its symbols, and an empty
+    one by what it quoted in turn. The parent is the earlier message found at the shallowest quote
+    level, so a reply to a lost message hangs on the one before. Of several, it is the one whose own
     quotations agree deepest with the nested ones, then one that is quoted whole, then the one with
     the rarest passages, the most characters of those, and the latest. Only where the best match
     still has several authors is the first of them taken. With `scope`, a column such as a mailing
     list, only messages that agree in it are linked.
 
+    The own text is kept as written, at any length, but that lines end in a line feed, an escaped
+    ">" loses its backslash, and a blank line stands where a quotation interrupted it.
+
     Messages are ordered by `sent_at` and `message_id`, nulls first. Repeated rows count once, and
     rows that differ are separate messages even under one id. A null text is empty, and a message
-    that quotes nothing known begins a thread. Other columns are ignored.
+    that quotes nothing known begins a thread. An empty table gives no rows, and other columns are
+    ignored.
     """
-    return _placed(messages, scope)[1].selectExpr(
+    own, places = _placed(messages, scope)
+    return own.join(places, "node").selectExpr(
         "node.message_id",
         "node.sent_at",
         "role",
@@ -67,141 +81,130 @@ def format_conversations(
     further rows, so none has over `turns_per_part` messages and none is lost. Where a row does not
     begin its thread, `parent_id` and `context` give the message that it answers.
     """
-    own, placed = _placed(messages, scope)
-    said = f"format_string({literal(template)}, coalesce(role, 'unknown'), text)"
-    turn = record(turn="turn", message_id="node.message_id", parent="parent", said=said)
-    parts = placed.groupBy("head", "root", F.expr(f"turn DIV {turns_per_part}")).agg(
-        *named(turns=f"sort_array(collect_list({turn}))")
-    )
-    parts = parts.selectExpr(
-        "head.message_id AS conversation_id",
-        "root.message_id AS thread_id",
-        "turns[0].turn AS first_turn",
-        "turns.message_id AS message_ids",
-        "array_join(turns.said, '') AS chat",
-        "turns[0].parent.message_id AS parent_id",
-        # A part that answers nothing looks up itself, so that null is no hot key.
-        "coalesce(turns[0].parent, head) AS answered",
+    own, places = _placed(messages, scope)
+    own = own.select(
+        "node", *named(said=f"format_string({literal(template)}, coalesce(role, 'unknown'), text)")
     )
+    part = ["head", "root", "part"]
+    places = places.selectExpr("*", f"turn DIV {turns_per_part} AS part")
+    openers = places.where(f"turn > 0 AND (node = head OR turn % {turns_per_part} = 0)")
+    answered = attach(own, openers.select("parent").distinct(), {"node": "parent"}, how="left_semi")
+    contexts = lookup(openers, answered, {"parent": "node"}, ["said AS context"], "inner")
+    turn = record(turn="turn", message_id="node.message_id", parent="parent", said="said")
     return (
-        lookup(parts, own, {"answered": "node"}, [f"{said} AS context"], "inner")
-        .withColumn("context", F.expr("IF(first_turn > 0, context, NULL)"))
-        .drop("answered")
+        stack([own.join(places, "node"), contexts.select(*part, "context")])
+        .groupBy(*part)
+        .agg(
+            *named(
+                turns=f"sort_array(collect_list({turn}) FILTER (WHERE context IS NULL))",
+                context="max(context)",
+            )
+        )
+        .selectExpr(
+            "head.message_id AS conversation_id",
+            "root.message_id AS thread_id",
+            "turns[0].turn AS first_turn",
+            "turns.message_id AS message_ids",
+            "array_join(turns.said, '') AS chat",
+            "turns[0].parent.message_id AS parent_id",
+            "context",
+        )
     )
 
 
-def paragraphs(text: str) -> str:
-    """The runs of non-blank `lines` of one quote `level` in `text`, without their quote marks."""
-    plain = f"regexp_replace(regexp_replace({text}, '\\r\\n?', '\\n'), {_ATTRIBUTION}, '')"
+def _parsed(messages: DataFrame, scope: str | None) -> DataFrame:
+    """Each message's `node`, `role`, `scope` and own `text`, its `lines` and its `layers`.
+
+    A line has its quote `level` and no marks. A layer is the `hash` and `size` of all the text of
+    one level, the shallowest first; the author's own is there even if it is empty.
+    """
 
-    def parsed(line: str) -> str:
+    def line(text: str) -> str:
         return let(
-            f"regexp_extract({line}, {_QUOTE_MARKS}, 0)",
+            f"regexp_extract({text}, {_QUOTE_MARKS}, 0)",
             lambda marks: record(
-                level=f"IF({line} RLIKE '[^> \\t]', regexp_count({marks}, '>'), -1)",
-                line=f"substr({line}, length({marks}) + 1)",
+                level=f"length({marks}) - length(replace({marks}, '>'))",
+                text=f"substr({text}, length({marks}) + 1)",
             ),
         )
 
-    def grouped(levels: str, lines: str) -> str:
-        def runs(cuts: str) -> str:
-            return each(
-                f"slice({cuts}, 1, size({cuts}) - 1)",
-                lambda start, at: record(
-                    level=f"{levels}[{start}]",
-                    lines=f"slice({lines}, {start} + 1, {cuts}[{at} + 1] - {start})",
-                ),
-            )
-
-        places = f"sequence(0, size({levels}))"
-        cuts = keep(places, lambda at: f"NOT get({levels}, {at}) <=> get({levels}, {at} - 1)")
-        return keep(let(cuts, runs), lambda run: f"{run}.level >= 0")
-
-    return let(
-        let(
-            each(f"split({plain}, '\\n')", parsed),
-            lambda lines: record(levels=f"{lines}.level", lines=f"{lines}.line"),
-        ),
-        lambda split: grouped(f"{split}.levels", f"{split}.lines"),
-    )
-
-
-def _normalised(paragraph: str) -> str:
-    lines = each(f"{paragraph}.lines", lambda x: f"regexp_replace(lower({x}), {_NOT_A_WORD}, '')")
-    return record(level=f"{paragraph}.level", lines=lines)
-
-
-def _hashed(level: str, text: str) -> str:
-    return record(level=level, hash=f"xxhash64(scope, {text})", size=f"length({text})")
-
-
-def _passages(paragraph: str) -> str:
-    """The `level`, `hash` and `size` of a paragraph as a whole and of each of its lines."""
-    texts = f"array_append({paragraph}.lines, array_join({paragraph}.lines, ''))"
-    return each(
-        keep(f"array_distinct({texts})", lambda text: f"{text} != ''"),
-        lambda text: _hashed(f"{paragraph}.level", text),
-    )
-
-
-def _layers(normalised: str) -> str:
-    """The `level`, `hash` and `size` of all the text of each quote level, the shallowest first."""
-
     def layer(level: str) -> str:
-        found = keep(normalised, lambda paragraph: f"{paragraph}.level = {level}")
-        return let(f"array_join(flatten({found}.lines), '')", lambda text: _hashed(level, text))
-
-    return each(f"sort_array(array_distinct({normalised}.level))", layer)
+        found = keep("lines", lambda other: f"{other}.level = {level}")
+        return _hashed(level, f"array_join({found}.text, ' ')")
 
-
-def _placed(messages: DataFrame, scope: str | None) -> tuple[DataFrame, DataFrame]:
-    """Each message's `node`, `role` and own `text`; and the same with its place in its thread."""
-    own_paragraphs = each(
-        keep("paragraphs", lambda each_one: f"{each_one}.level = 0"),
-        lambda paragraph: f"array_join({paragraph}.lines, '\\n')",
-    )
-    parsed = materialize(
+    pieces = f"array_remove(split(mail, {_QUOTATION}), '')"
+    return (
         messages.selectExpr(
             "message_id", "sent_at", "role", f"{TEXT} AS text", f"{scope or 0} AS scope"
         )
-        .distinct()
-        .withColumn("paragraphs", F.expr(paragraphs("text")))
-        .withColumn("normalised", F.expr(each("paragraphs", _normalised)))
         .select(
-            "role",
+            "role", "scope",
             *named(
                 node=record(
                     sent_at="sent_at", message_id="message_id", rest="xxhash64(role, text, scope)"
                 ),
-                text=f"array_join({own_paragraphs}, '\\n\\n')",
-                passages=f"flatten({each('normalised', _passages)})",
-                layers=_layers("normalised"),
+                mail=rf"regexp_replace(regexp_replace(text, '\r\n?', '\n'), {_ATTRIBUTION}, '$1>')",
             ),
         )
+        .withColumn("lines", F.expr(each(r"split(mail, '\n')", line)))
+        .select(
+            "node", "role", "scope", "lines",
+            *named(
+                text=rf"regexp_replace(array_join({pieces}, '\n\n'), {_ESCAPED}, '$1$2')",
+                layers=each("sort_array(array_union(array(0), lines.level))", layer),
+            ),
+        )
+    )
+
+
+def _hashed(level: str, text: str) -> str:
+    """The `level`, `hash` and `size` of a text's letters and digits, or else of its symbols."""
+
+    def normalised(written: str) -> str:
+        return let(
+            f"regexp_replace(lower({written}), {_NOT_A_WORD}, '')",
+            lambda words: f"IF({words} = '', regexp_replace({written}, {_SPACING}, ''), {words})",
+        )
+
+    return let(
+        let(text, normalised),
+        lambda bare: record(level=level, hash=f"xxhash64(scope, {bare})", size=f"length({bare})"),
     )
-    own = parsed.drop("passages", "layers")
+
+
+def _placed(messages: DataFrame, scope: str | None) -> tuple[DataFrame, DataFrame]:
+    """Each message's `node`, `role` and own `text`; and each node's place in its thread."""
+    parsed = _parsed(messages, scope)
+    stored = materialize(parsed.select("node", "role", "text", "layers"))
     with Scratch(messages.sparkSession) as scratch:
-        parents = scratch.materialize(_parents(parsed, scratch))
-        places = _places(parsed.select("node"), parents, scratch)
-    return own, own.join(places, "node")
+        nodes = scratch.materialize(stored.select("node", "layers").distinct())
+        parents = scratch.materialize(_parents(nodes, parsed, scratch))
+        places = _places(nodes.select("node"), parents, scratch)
+    return stored.drop("layers").dropDuplicates(["node"]), places
 
 
-def _parents(parsed: DataFrame, scratch: Scratch) -> DataFrame:
+def _parents(nodes: DataFrame, parsed: DataFrame, scratch: Scratch) -> DataFrame:
     """The `parent` of each `node` that has one. It is always earlier, so there are no cycles."""
-    by_text = scratch.materialize(_candidates(_text_keys(parsed)))
+    matches = scratch.materialize(_candidates(_text_keys(nodes)).withColumn("whole", F.lit(True)))
     # No passage outranks such a match, so the passages that these replies quote are not looked up.
-    settled = by_text.where("level = 1 AND depth = 1")
-    marked = attach(parsed, settled, "node", ["true AS settled"])
-    by_passage = _candidates(_passage_keys(marked).where("level = 0 OR settled IS NULL"))
-    return (
-        by_text.withColumn("whole", F.lit(True))
-        .unionByName(by_passage.withColumn("whole", F.lit(False)))
-        .groupBy("node")
-        .agg(*named(parent="max(struct(-level, depth, whole, -uses, quoted, parent)).parent"))
+    unsettled, found = scratch.materialize_observing(
+        nodes.where("exists(layers, layer -> layer.level > 0 AND layer.size > 0)")
+        .select("node")
+        .join(matches.where("level = 1 AND depth = 1"), "node", "left_anti"),
+        count="count(*)",
+    )
+    if found["count"]:
+        keys = scratch.materialize(_passage_keys(parsed))
+        quotes = scratch.materialize(keys.where("level > 0").join(unsettled, "node", "left_semi"))
+        originals = matched(keys.where("level = 0"), quotes.select("key").distinct(), "key")
+        by_passage = _candidates(stack([quotes, originals]).distinct())
+        matches = matches.unionByName(by_passage.withColumn("whole", F.lit(False)))
+    return matches.groupBy("node").agg(
+        *named(parent="max(struct(-level, depth, whole, -uses, quoted, parent)).parent")
     )
 
 
-def _text_keys(parsed: DataFrame) -> DataFrame:
+def _text_keys(nodes: DataFrame) -> DataFrame:
     """A `key` for the whole text of each `level` together with the `depth` levels nested in it.
 
     That nothing more is nested counts as one more level. The texts of deeper levels matter only
@@ -209,22 +212,37 @@ def _text_keys(parsed: DataFrame) -> DataFrame:
     """
     deepest = "IF(layer.level <= 1, size(layers) - at, 1)"
     return (
-        parsed.selectExpr("node", "layers", "posexplode(layers) AS (at, layer)")
-        .where("layer.size > 0")
+        nodes.selectExpr("node", "layers", "posexplode(layers) AS (at, layer)")
         .withColumn("depth", F.expr(f"explode(sequence(0, {deepest}))"))
+        .where("layer.size > 0 OR layer.level <= 1 AND depth > 0")
         .withColumn("key", F.expr("xxhash64(slice(layers.hash, at + 1, depth + 1), depth)"))
         .select("node", "layer.level", "layer.size", "depth", "key")
     )
 
 
 def _passage_keys(parsed: DataFrame) -> DataFrame:
-    """A `key` for each passage alone, at `depth` 0, and with the level nested in it, at 1."""
+    """A `key` for each paragraph and line, alone at `depth` 0 and with the nested level at 1."""
+    levels = each("lines", lambda line: rf"IF({line}.text RLIKE '\\S', {line}.level, -1)")
+    places = "sequence(0, size(lines))"
+    cuts = keep(places, lambda at: f"NOT get(runs, {at}) <=> get(runs, {at} - 1)")
+
+    def passages(start: str, at: str) -> str:
+        texts = let(
+            f"slice(lines, {start} + 1, cuts[{at} + 1] - {start}).text",
+            lambda own: f"array_distinct(array_append({own}, array_join({own}, ' ')))",
+        )
+        return each(texts, lambda text: _hashed(f"runs[{start}]", text))
+
     nested = keep("layers", lambda layer: f"{layer}.level > level")
     return (
-        parsed.selectExpr("*", "inline(passages)")
+        parsed.withColumn("runs", F.expr(levels))
+        .withColumn("cuts", F.expr(cuts))
+        .selectExpr("*", f"inline(flatten({each('slice(cuts, 1, size(cuts) - 1)', passages)}))")
+        .where("size > 0")
         .withColumn("nested", F.expr(f"get({nested}, 0).hash"))
         .withColumn("depth", F.expr("explode(sequence(0, int(nested IS NOT NULL)))"))
         .withColumn("key", F.expr("IF(depth = 0, hash, xxhash64(hash, nested))"))
+        .select("node", "level", "size", "depth", "key")
     )
 
 

@@ -1,5 +1,8 @@
 """Quotation linking. All messages are made up for these tests."""
 
+from os.path import commonprefix
+from random import Random
+
 import pyarrow as pa
 
 from effortbook.llm.quotations import format_conversations, link_replies
@@ -83,6 +86,48 @@ def test_a_shared_signature_does_not_outvote_the_parent(spark):
     assert parents_of(spark, texts) == {3: 2, 4: 2}
 
 
+def test_turns_without_words_or_without_text_keep_their_conversation(spark):
+    texts = {
+        1: "???",
+        2: "> ? ??\nWhat do you need",
+        3: "👍\n> What do you need\n>> ???",
+        4: "> 👍\n>> What do you need",
+        5: "Glad to help\n>\n>> 👍",
+    }
+    assert parents_of(spark, texts) == {2: 1, 3: 2, 4: 3, 5: 4}
+
+
+def test_own_text_keeps_its_spacing_and_its_escaped_quote_marks(spark):
+    written = "\n  Try:\n\n\n\\>>> print(1)\nOn it he wrote:\n \\> never run as root\n\\\\> x\n"
+    rows = [(1, 1, "a", "How?"), (2, 2, "b", f"On Monday Ann wrote:\n\n> How?\n\n{written}")]
+    assert rows_of(link_replies(messages(spark, rows)), "parent_id", "text")[0] == (
+        1, "\n  Try:\n\n\n>>> print(1)\nOn it he wrote:\n > never run as root\n\\> x\n"
+    )
+
+
+def test_links_equal_comparing_every_reply_with_every_earlier_message(spark):
+    random, layers = Random(3), []
+    for _ in range(150):
+        quoted = random.choice(layers)[: random.randint(0, 3)] if layers else []
+        layers.append([random.choice(["yes", "no", "why", "so", "!!", "👍", ""]), *quoted])
+    delivered = {at: own for at, own in enumerate(layers) if random.random() < 0.8}
+
+    def matches(reply: int):
+        for earlier in filter(reply.__gt__, delivered):
+            for level in range(1, len(delivered[reply])):
+                quoted = delivered[reply][level:]
+                depth = len(commonprefix([[*quoted, "$"], [*delivered[earlier], "$"]])) - 1
+                if depth >= 0 if quoted[0] else level == 1 and depth >= 1:
+                    yield -level, depth if level == 1 else min(depth, 1), -earlier
+
+    best = {reply: max(matches(reply), default=None) for reply in delivered}
+    texts = {
+        at: "\n".join(">" * level + text.upper() for level, text in enumerate(own))
+        for at, own in delivered.items()
+    }
+    assert parents_of(spark, texts) == {reply: -found[2] for reply, found in best.items() if found}
+
+
 def test_odd_rows(spark):
     rows = [
         (None, None, None, "nameless"),

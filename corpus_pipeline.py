@@ -2,6 +2,10 @@
 
 Every stage takes the documents that the one before it kept. The two filters learn from the labelled
 documents in `sf_dir`, whichever of those are still among their input.
+
+In every stage a null text is empty, a text of any length is read whole, and an empty table gives an
+empty one. All but the last hand on their rows unchanged, with any further columns whatever their
+names. Null ids and repeated rows are treated as each stage says.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,28 +15,45 @@ from effortbook.storage.scratch import Scratch
 
 
 def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that are more likely junk than not."""
+    """Drops the documents that are more likely junk than not; at even odds they stay.
+
+    Each row is judged by its text alone, so repeated rows and null ids fare like any other.
+    """
     return quality.keep_graded(docs, queries.grade_model(spark, sf_dir), queries.WELL_FORMED)
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents with a toxic passage."""
+    """Drops the documents with a passage that scores 0.5 or more for toxicity.
+
+    Each row is judged by its text alone, so repeated rows and null ids fare like any other.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of exact and near copies."""
+    """Keeps the first document of each group of exact and near copies.
+
+    Blank texts are copies of each other, a repeated row stays once, and a null id comes last.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thins the documents, without repeating any, until each language has its share of tokens."""
+    """Thins the documents, without repeating any, until each language has its share of tokens.
+
+    A language without a weight has the target 0, so its documents go. Those with a null language
+    teach nothing but are classified too; if none has one, all stay. Rows that share an id, null
+    included, share their random draw.
+    """
     model, _, mixture = queries.language_mixture(docs)
     return mixing.mix(docs, model, mixture)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, with digests of them and of their decoding."""
+    """Each document's SentencePiece ids, with digests of them and of their decoding.
+
+    Every row gives one, repeated or without an id. An empty text has no ids.
+    """
     return queries.piece_digests(docs)
 
 

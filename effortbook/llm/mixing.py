@@ -9,6 +9,7 @@ clips it. So the list of those vectors stands for all rates: a pass of the fit i
 that writes nothing, and applying the result needs no join.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -25,6 +26,8 @@ from effortbook.llm.samples import SampleBound, labelled_sample
 from effortbook.llm.words import split_words
 from effortbook.llm.workers import with_computed
 
+logger = logging.getLogger(__name__)
+
 # An error that changes by less than this share of itself has come to rest.
 _AT_REST = 0.01
 
@@ -124,7 +127,7 @@ def fit_mixture(
     so it should be stored. A domain without a weight has the target 0, and the weight of a domain
     without tokens goes to the others. If no weighted domain has tokens, as in an empty table, no
     rate is changed from 1. The fit to a budget ends when no total is off by more than `tolerance`
-    of it, or after `max_passes`.
+    of it, or after `max_passes`. If it ends off target, a warning gives the targets and totals.
 
     The default budget is the size of the corpus, or all that the scarcest domain allows. Some of
     that domain's tokens lie in documents of the others and are thinned with them, so the fit may
@@ -147,16 +150,18 @@ def fit_mixture(
     first_rate = min(budget / supply.sum(), max_rate)
     mixture = Mixture(first_rate, max_rate, (), shares * budget, supply * first_rate)
     descend = partial(_descend, memberships, supply, tolerance, max_passes)
-    if token_budget is not None:
-        return descend(mixture)
-
-    mixture = descend(mixture, _AT_REST)
-    while mixture.miss > tolerance * budget:
+    mixture = descend(mixture, _AT_REST if token_budget is None else 0)
+    while token_budget is None and mixture.miss > tolerance * budget:
         reached = (mixture.totals[weighted] / shares[weighted]).min()
         lower = descend(replace(mixture, targets=shares * reached), _AT_REST)
         if lower.miss >= (1 - _AT_REST) * mixture.miss * (reached / budget) ** 2:
             break
         mixture, budget = lower, reached
+    if mixture.miss > tolerance * budget:
+        logger.warning(
+            "The mixture misses its targets: %s should have %s tokens and will have %s.",
+            domains, mixture.targets.round(), mixture.totals.round(),
+        )
     return mixture
 
 

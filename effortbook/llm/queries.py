@@ -6,6 +6,7 @@ text).
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from effortbook.functions.sql import named
 from effortbook.llm import (
@@ -78,9 +79,17 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language posteriors, sampling rate, and copies in the mixed corpus."""
-    _, memberships, mixture = language_mixture(read_table(spark, data_dir, "documents"))
-    return mixing.with_rates(memberships, mixture)
+    """Each document's language posteriors, sampling rate, and copies in the mixed corpus.
+
+    Beside its likeliest language stand that one's `target_tokens` and `expected_tokens`.
+    """
+    model, memberships, mixture = language_mixture(read_table(spark, data_dir, "documents"))
+    place = F.array_position(F.lit(model.domains).cast("array<string>"), F.col("domain")) - 1
+    per_domain = {"target_tokens": mixture.targets, "expected_tokens": mixture.totals}
+    return mixing.with_rates(memberships, mixture).withColumns({
+        name: F.get(F.lit(tokens.tolist()).cast("array<double>"), place.cast("int"))
+        for name, tokens in per_domain.items()
+    })
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def test_expected_totals_meet_the_targets(spark):
     assert rates.min() >= 0 and 1 < rates.max() <= 4 and (abs(copies - rates) < 1).all()
 
 
-def test_unreachable_targets_give_the_least_squares_rates(spark):
+def test_unreachable_targets_give_the_least_squares_rates_and_a_warning(spark, caplog):
     memberships, tokens, shares = soft_memberships(spark)
     mixture = mixing.fit_mixture(memberships, DOMAINS, {"east": 1}, 20_000, max_passes=12)
     supply, rates = tokens @ shares, np.zeros(len(tokens))
@@ -61,6 +61,28 @@ def test_unreachable_targets_give_the_least_squares_rates(spark):
         rates = np.clip(rates - shares @ (error / supply), 0, 1)
     reached = ((mixture.totals - mixture.targets) ** 2 / supply).sum()
     assert reached == pytest.approx((error**2 / supply).sum(), rel=0.01)
+    assert "misses its targets" in caplog.text
+
+
+def test_rates_equal_the_same_steps_taken_one_document_at_a_time(spark, caplog):
+    memberships, tokens, shares = soft_memberships(spark)
+    mixture = mixing.fit_mixture(memberships, DOMAINS, WEIGHTS, token_budget=20_000)
+    expected = []
+    for posteriors in shares.tolist():
+        rate = earlier = mixture.first_rate
+        for excess, momentum in mixture.steps:
+            slope = sum(posterior * over for posterior, over in zip(posteriors, excess))
+            rate, earlier = min(1, max(0, rate + momentum * (rate - earlier) - slope)), rate
+        expected.append(rate)
+    _, rates = zip(*rows_of(mixing.with_rates(memberships, mixture), "doc_id", "rate"))
+    assert rates == pytest.approx(expected)
+    assert (tokens * expected) @ shares == pytest.approx(mixture.totals)
+    assert "misses" not in caplog.text
+
+
+def test_tied_posteriors_go_to_the_first_domain(model):
+    undecided = mixing.DomainModel(DOMAINS, 0 * model.weights, np.array([0.0, 1.0, 1.0]))
+    assert undecided.predict(pa.array(["any text"]))[1].to_pylist() == ["north"]
 
 
 def test_a_corpus_that_has_the_shares_is_kept_whole(spark):

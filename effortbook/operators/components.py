@@ -22,6 +22,9 @@ from effortbook.storage.scratch import Scratch
 # How many edges a task holds in memory and merges at a time.
 EDGES_PER_CHUNK = 2_000_000
 
+# Cutting fewer edges apart than these would only add passes.
+_EDGES_PER_SLICE = 512
+
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Each `node` of the undirected edges (`a`, `b`) and its `component`, named by a member."""
@@ -29,8 +32,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     for passes in count():
         seed = passes // 2
         edges, size = scratch.materialize_observing(edges, edges="count(*)")
-        chunks = 1 + 2 * size["edges"] // edges_per_chunk
-        groups = scratch.materialize(_local_groups(edges, seed, chunks, edges_per_chunk))
+        groups = scratch.materialize(_local_groups(edges, seed, size["edges"], edges_per_chunk))
         chosen = groups.groupBy("node").agg(
             *named(
                 component=f"min_by(label, xxhash64(label, {seed}))",
@@ -55,17 +57,18 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return components
 
 
-def _local_groups(edges: DataFrame, seed: int, chunks: int, edges_per_chunk: int) -> DataFrame:
+def _local_groups(edges: DataFrame, seed: int, size: int, edges_per_chunk: int) -> DataFrame:
     """Each `node` with the `label` of its group, once for every chunk of edges that has it.
 
-    There is a task for each core, and more if the `chunks` need them. A node's edges stay together,
-    unless they are so many that they fill several chunks.
+    There is a task for each core, and more if the `size` edges fill more chunks. A node's edges lie
+    side by side, in slices, so those of a hub are spread over several tasks.
     """
-    tasks = max(chunks, edges.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(1 + 2 * size // edges_per_chunk, edges.sparkSession.sparkContext.defaultParallelism)
+    slices = min(tasks, 1 + size // _EDGES_PER_SLICE)
     return (
         edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
         .selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank")
-        .repartitionByRange(tasks, "a_rank", F.expr(f"pmod(b_rank, {chunks})"))
+        .repartitionByRange(tasks, "a_rank", F.expr(f"pmod(b_rank, {slices})"))
         .sortWithinPartitions("a_rank")
         .mapInArrow(_chunk_merger(edges_per_chunk), "node bigint, label bigint")
     )

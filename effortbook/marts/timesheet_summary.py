@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortbook.functions.dates import day_literal
+from effortbook.functions.dates import day_literal, month_start
 from effortbook.functions.numbers import ratio, total, totals
 from effortbook.functions.sql import array_of, named
 from effortbook.operators.joins import lookup
@@ -20,14 +20,17 @@ from effortbook.storage.scratch import materialize
 
 # The columns that the summary can be filtered and grouped by.
 GRAIN = ("trx_date", "period", "team", "upper_unit")
+BITMAPS = ("employees", "active_employees")
 
 _SUMS = ("short_days", "expected_days", "weekday_expected", "actual_days", "missing_days")
-_BITMAPS = ("employees", "active_employees")
-_MERGED = {**totals(*_SUMS, "entry_pct"), **{name: f"bit_or({name})" for name in _BITMAPS}}
+_MERGED = {**totals(*_SUMS, "entry_pct"), **{name: f"bit_or({name})" for name in BITMAPS}}
 
 
 def summarize(short_days: DataFrame) -> DataFrame:
-    """The sums and bitmaps of the short days per `GRAIN` and `word` of 64 names."""
+    """The sums and bitmaps of the short days per `GRAIN` and `word` of 64 names.
+
+    The rows that are `is_month` hold the same again per name and month, dated by its first day.
+    """
     named_days = short_days.where("author_name IS NOT NULL")
     names = named_days.groupBy("author_name").agg(*named(team="min(team)"))
     # Numbers are consecutive within a task, and stored so that a repeated task cannot change them.
@@ -36,7 +39,17 @@ def summarize(short_days: DataFrame) -> DataFrame:
     )
     numbered = lookup(short_days, numbers, "author_name", ["number"])
     cells = _as_cells(numbered, "shiftright(number, 6)", "shiftleft(1L, int(number & 63))")
-    return cells.groupBy(*GRAIN, "word").agg(*named(**_MERGED))
+    both_ways = cells.selectExpr(
+        "* EXCEPT (trx_date, author_name)",
+        f"""stack(2, false, trx_date, NULL, true, {month_start("trx_date")}, author_name)
+            AS (is_month, trx_date, author_name)""",
+    )
+    return both_ways.groupBy("is_month", *GRAIN, "author_name", "word").agg(*named(**_MERGED))
+
+
+def by_day(summary: DataFrame) -> DataFrame:
+    """The summary's rows for single days."""
+    return summary.where("NOT is_month").drop("is_month", "author_name")
 
 
 def of_single_names(short_days: DataFrame) -> DataFrame:
@@ -54,14 +67,14 @@ def figures(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *named(
             **totals(*_SUMS),
             avg_entry_pct=ratio("sum(entry_pct)", "sum(short_days)"),
-            **{name: total(f"bit_count({name})") for name in _BITMAPS},
+            **{name: total(f"bit_count({name})") for name in BITMAPS},
         )
     )
 
 
 def trailing_figures(summary: DataFrame, last_day: date, windows: Sequence[int]) -> DataFrame:
     """The `figures` of each team and the company over the `window_days` up to each `end_date`."""
-    scoped = summary.selectExpr(
+    scoped = by_day(summary).selectExpr(
         "* EXCEPT (team)", "stack(2, 'team', team, 'company', NULL) AS (scope, team)"
     )
     days = scoped.groupBy("scope", "team", "trx_date", "word").agg(*named(**_MERGED))

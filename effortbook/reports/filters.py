@@ -2,13 +2,15 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from effortbook.functions.dates import period_code, period_start
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -25,6 +27,15 @@ class Selection:
         """Whether every required value is of one of the columns."""
         return all(value is None or column in columns for column, value in self.values.items())
 
+    def whole_months(self) -> "Selection":
+        """The selection without the months of which it has only some days."""
+        first, last, day = self.first_day, self.last_day, timedelta(days=1)
+        return replace(
+            self,
+            first_day=first and period_start(period_code(first - day, months_later=1)),
+            last_day=last and (last + day).replace(day=1) - day,
+        )
+
     def condition(self, day: str = "trx_date") -> Column:
         """Whether a row, dated by the expression `day`, is selected."""
         tests = [

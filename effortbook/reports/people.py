@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from effortbook.functions.dates import week_start
 from effortbook.functions.numbers import hours, ratio, total, totals
-from effortbook.functions.sql import named
+from effortbook.functions.sql import literal, named
 from effortbook.marts import timesheet_summary
 from effortbook.operators.breakdowns import by_breakdown
 from effortbook.operators.frames import small_frame, stack
 from effortbook.operators.joins import lookup
 from effortbook.operators.ranking import with_top_rank
-from effortbook.reports.filters import Selection, by_selection
+from effortbook.reports.filters import Selection
 
 MONTHLY_BREAKDOWNS = {
     "team": "team",
@@ -79,20 +79,44 @@ def summarized_overview(
 ) -> DataFrame:
     """The rows of `timesheet_overview` from the stored summary, for selections within its grain.
 
-    Only the breakdown by person reads the single days, and it needs no count of different people.
+    Whole months come from its monthly rows. Where a selection cuts a month, that comes from the
+    daily rows, and for the breakdown by person from the single days.
     """
-    breakdowns = {"day": "string(trx_date)", **MONTHLY_BREAKDOWNS}
-    person = breakdowns.pop("employee")
-    people = by_selection(timesheet_summary.of_single_names(short_days), selections).selectExpr(
-        "*", "'employee' AS breakdown", f"{person} AS member"
-    )
-    every_selection = small_frame(
-        summary.sparkSession, [{"selection": name} for name in selections], "selection string"
-    )
-    groups = by_breakdown(stack([by_selection(summary, selections), every_selection]), breakdowns)
-    labelled = stack([groups, people]).where("selection IS NOT NULL AND member IS NOT NULL")
-    by = ["selection", "breakdown", "member"]
-    return timesheet_summary.figures(labelled, by).drop("short_days")
+    group = ("selection", "breakdown", "member")
+    whole = {name: selection.whole_months() for name, selection in selections.items()}
+    kept = [
+        F.struct(
+            F.when(selection.condition(), name).alias("selection"),
+            whole[name].condition().alias("is_whole"),
+        )
+        for name, selection in selections.items()
+    ]
+    members = {
+        name: f"IF(is_month = is_whole, {member}, NULL)"
+        for name, member in {"total": "'all'", **MONTHLY_BREAKDOWNS}.items()
+    }
+    members["day"] = "IF(is_month, NULL, string(trx_date))"
+    labels = ", ".join(f"'{name}', {member}" for name, member in members.items())
+    # A selection without any days still has its total.
+    empty = [dict(zip(group, (name, "total", "all"))) for name in selections]
+    parts = [
+        summary.select("*", F.inline(F.array(*kept)))
+        .where("selection IS NOT NULL")
+        .selectExpr("*", f"stack({len(members)}, {labels}) AS (breakdown, member)"),
+        small_frame(summary.sparkSession, empty, ", ".join(f"{name} string" for name in group)),
+    ]
+    for name, selection in selections.items():
+        if selection != whole[name]:
+            days = short_days.where(selection.condition() & ~whole[name].condition())
+            people = named(selection=literal(name), breakdown="'employee'", member="author_name")
+            parts.append(timesheet_summary.of_single_names(days).select("*", *people))
+    labelled = stack(parts).where("member IS NOT NULL")
+    # A person's single days do not carry the bit that the person has in the summary.
+    once = {
+        name: F.expr(f"IF(breakdown = 'employee', least({name}, 1), {name})")
+        for name in timesheet_summary.BITMAPS
+    }
+    return timesheet_summary.figures(labelled, group).withColumns(once).drop("short_days")
 
 
 def missing_by_week(short_days: DataFrame) -> DataFrame:

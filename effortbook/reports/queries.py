@@ -66,7 +66,8 @@ def timesheet_cards(
     teams: Collection[str] = (),
 ) -> DataFrame:
     """The timesheet figures of any range of days and some or all teams, from the summary."""
-    cells = Models.over(spark, data_dir, today).timesheet_summary.where(selection.condition())
+    summary = Models.over(spark, data_dir, today).timesheet_summary
+    cells = timesheet_summary.by_day(summary).where(selection.condition())
     return timesheet_summary.figures(cells.where(F.col("team").isin(*teams)) if teams else cells)
 
 

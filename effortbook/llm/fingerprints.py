@@ -110,7 +110,8 @@ def with_fingerprints(
 
     Words are lower-cased and end at ASCII white space. A text shorter than a shingle is one
     shingle, so null, empty and blank texts share one fingerprint. Each row is handled on its own:
-    equal texts get equal fingerprints, and repeated rows and other columns stay as they are.
+    equal texts get equal fingerprints, and repeated rows and other columns stay as they are. An
+    empty table gives no rows.
     """
     return docs.withColumn(name, F.expr(fingerprinter.fingerprint(identifier(text))))
 

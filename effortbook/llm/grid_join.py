@@ -57,7 +57,8 @@ def similar_vectors(
     `threshold` or more. `component_id` is the least id reachable by links, and `kept` marks the
     rows that have it. A row links with nothing if its label is null or its vector is null, empty,
     zero, or holds a null or non-finite value. Repeated rows are linked and get equal results. A row
-    with a null id links as any other but is never kept. Other columns are ignored.
+    with a null id links as any other but is never kept. Other columns are ignored, and an empty
+    table gives no rows.
 
     A task compares two blocks of `block_rows` different vectors, by default four megabytes each.
     """

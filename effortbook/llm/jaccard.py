@@ -77,7 +77,8 @@ def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     links, and `kept` marks the row that has it. Words are lower-cased and end at ASCII white space.
     A text shorter than an n-gram is one n-gram, so null, empty and blank texts are copies of each
     other. Repeated rows are linked and get equal results. A null id comes after all others, and is
-    the `class_id` only of a class without any id. Other columns are ignored.
+    the `class_id` only of a class without any id. Other columns are ignored, and an empty table
+    gives no rows.
     """
     return _classes(docs, join, every_link=True).selectExpr(
         "row.doc_id", "leader.doc_id AS class_id", "n_links", "row = leader AS kept"

@@ -211,7 +211,8 @@ class PieceCodec:
 def encode_pieces(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     """Adds, or replaces, `token_ids`: the ids of each whole `text`, none for a null or empty one.
 
-    Each row is encoded on its own, with no shuffle; repeated rows and other columns stay.
+    Each row is encoded on its own, with no shuffle; repeated rows and other columns stay. An
+    empty table gives no rows.
     """
     return with_computed(docs, codec.encode, "token_ids array<int>", slice_size=CACHED_SLICE_BYTES)
 

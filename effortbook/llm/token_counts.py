@@ -100,5 +100,6 @@ def with_token_counts(docs: DataFrame, counter: UnigramCounter) -> DataFrame:
 
     An unknown character counts one piece per byte if the model falls back to bytes; otherwise a run
     of them counts as one. Each row is counted on its own; repeated rows and other columns stay.
+    An empty table gives no rows.
     """
     return with_computed(docs, counter.count, "n_tokens bigint", slice_size=CACHED_SLICE_BYTES)

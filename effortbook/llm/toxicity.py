@@ -132,7 +132,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Adds, or replaces, `score`, from 0 to 1, for which only the whole `text` is read.
 
     A null text, or one without words, scores 0. Each row is scored on its own, with no shuffle;
-    repeated rows and other columns stay.
+    repeated rows and other columns stay, and so does an empty table.
     """
     return with_computed(docs, model.score, "score double")
 

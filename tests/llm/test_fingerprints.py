@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from effortbook.llm.fingerprints import Fingerprinter, as_hex, with_fingerprints
 from tests.comparison import rows_of
@@ -28,6 +29,40 @@ def test_estimates_are_unbiased_for_sparse_and_full_bins(spark, fingerprinter):
         assert abs(of_size.mean()) < 0.025 and of_size.std() < 0.07
 
 
+def chained_hash(*values: bytes) -> int:
+    """Spark's xxhash64 of several values, unsigned."""
+    digest = 42
+    for value in values:
+        digest = xxh64_intdigest(value, digest)
+    return digest
+
+
+def test_the_bits_equal_a_plain_implementation(spark):
+    probes = spark.range(256).selectExpr("transform(sequence(0, 23), n -> hash(int(id), n) & 255)")
+    probes = [sequence for [sequence] in probes.collect()]
+
+    def little(number: int, size: int = 4) -> bytes:
+        return number.to_bytes(size, "little")
+
+    def fingerprint(text: str) -> str:
+        words, bins = [little(chained_hash(word), 8) for word in text.lower().encode().split()], {}
+        for start in range(max(len(words) - 4, 1)):
+            shingle = chained_hash(*words[start : start + 5]) >> 2
+            bins[shingle >> 54] = min(shingle, bins.get(shingle >> 54, shingle))
+
+        def digit(place: int) -> str:
+            ranked = sorted(bins, key=lambda at: chained_hash(little(place), little(at)) ^ 1 << 63)
+            lender = next(at for at in [place, *probes[place], *ranked] if at in bins)
+            return f"{chained_hash(little(bins[lender], 8), little(place)) & 15:x}"
+
+        return "".join(map(digit, range(256)))
+
+    texts = ["", "Two Words", *(overlapping_pair(1, size, 0)[0] for size in (6, 100, 3000))]
+    printed = with_fingerprints(documents(spark, enumerate(texts)))
+    expected = list(enumerate(map(fingerprint, texts)))
+    assert rows_of(printed, "doc_id", as_hex("fingerprint")) == expected
+
+
 def test_odd_rows_and_equal_texts(spark):
     printed = with_fingerprints(odd_documents(spark))
     found = [value for _, value in rows_of(printed, "doc_id", as_hex("fingerprint"))]

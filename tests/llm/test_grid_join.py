@@ -48,6 +48,15 @@ def test_the_query_matches_its_statement(spark, tmp_path):
     assert_same_rows(near_duplicate_embeddings(spark, str(tmp_path)), expected)
 
 
+def test_long_vectors_link_exactly_on_the_threshold(spark):
+    def padded(*components: float) -> list[float]:
+        return [0.0] * 1_100 + list(components)
+
+    rows = [(1, padded(1, 0, 0, 0), 0), (2, padded(1, 1, 1, 1), 0), (3, padded(0, 1, 0, -1e-6), 0)]
+    found = similar_vectors(vectors(spark, rows), threshold=0.5)
+    assert rows_of(found, "vec_id", "n_links", "component_id") == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
+
+
 def test_only_near_blocks_are_paired(spark):
     boxes = spark.range(2000).selectExpr(
         "0 AS space", "id AS block", "array(id * 1D) AS low", "array(id + 0.9D) AS high"

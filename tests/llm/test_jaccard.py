@@ -91,3 +91,4 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert jaccard.drop_near_duplicates(documents(spark, [])).count() == 0
+    assert jaccard.similar_documents(documents(spark, [])).count() == 0

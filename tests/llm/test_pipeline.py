@@ -7,7 +7,7 @@ import corpus_pipeline
 from effortbook.llm.queries import DOMAIN_WEIGHTS, read_table
 from effortbook.storage.scratch import materialize
 from tests.comparison import rows_of
-from tests.llm.corpus import frame, odd_documents
+from tests.llm.corpus import ODD_ROWS, frame, odd_documents
 
 
 def test_every_stage_takes_effect_on_the_sample(spark, sample_dir):
@@ -40,3 +40,12 @@ def test_without_labels_or_languages_only_copies_go(spark, tmp_path, condition,
     columns = {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}
     frame(spark, [(1, None, None)], **columns).write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == expected
+
+
+def test_odd_rows_pass_through_stages_that_have_learned(spark, sample_dir):
+    odd = odd_documents(spark).selectExpr("*", "IF(doc_id > 4, 'en', 'xx') AS lang")
+    given = set(rows_of(odd))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, odd, sample_dir)
+        assert kept.dtypes == odd.dtypes and set(rows_of(kept)) <= given
+    assert corpus_pipeline.encode(spark, odd, sample_dir).count() == len(ODD_ROWS)

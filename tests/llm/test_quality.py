@@ -1,5 +1,6 @@
 """Ordinal quality grades."""
 
+import math
 import random
 from functools import partial
 
@@ -10,6 +11,7 @@ import pytest
 from effortbook.llm import quality, queries
 from effortbook.llm.linear import BUCKETS, FeatureMatrix
 from effortbook.llm.samples import SampleBound, labelled_sample
+from effortbook.llm.words import split_words
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, frame, odd_documents, prose
 
@@ -46,6 +48,36 @@ def test_tail_probabilities_fall_with_the_grade_and_add_up_to_the_expectation(mo
     assert tails.sum(axis=0) == pytest.approx(model.predict(texts, 1)[0])
 
 
+def test_chances_equal_scoring_one_word_at_a_time(spark, model):
+    def shape(byte: int) -> int:
+        kinds = {"a": byte > 127 or chr(byte).islower(), "A": chr(byte).isupper()}
+        kinds |= {"0": chr(byte).isdigit(), chr(byte): True}
+        return ord(next(kind for kind, fits in kinds.items() if fits))
+
+    def packed(three: bytes) -> int:
+        return int.from_bytes(bytes(byte + 1 for byte in three), "little")
+
+    def chance(text: str) -> float:
+        words, score = text.encode().split(), 0.0
+        for before, word in zip([None, *words], words):
+            ends = shape(word[0]) | shape(word[-1]) << 8
+            features = [
+                int(split_words(pa.array([word.decode()])).hashes[0]),
+                packed(word[:3]),
+                packed(word[::-1][:3]),
+                ends | min(len(word), 16) << 16,
+                ends | (word == before) << 16,
+            ]
+            for kind, feature in enumerate(features):
+                score += model.weights[(feature + (kind << 24)) * 0x9E3779B1 % 2**32 >> 16]
+        return 1 / (1 + math.exp(model.thresholds[1] - score / len(words)))
+
+    texts = [rated_text(random.Random(7), grade) for grade in (2, 3)] + ["a a Ño 42 " + "x" * 40]
+    graded = quality.with_grades(documents(spark, enumerate(texts)), model, least_grade=3)
+    _, chances = zip(*rows_of(graded, "doc_id", "tail_probability"))
+    assert chances == pytest.approx(list(map(chance, texts)))
+
+
 def test_the_gradient_matches_finite_differences():
     rng, levels = np.random.default_rng(0), np.arange(12) % 4
     features = FeatureMatrix(pa.array([rated_text(random.Random(1), n + 1) for n in levels]))

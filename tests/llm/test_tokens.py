@@ -20,6 +20,7 @@ from effortbook.llm.tokenizer import TextEncoder, vocabulary_path
 from effortbook.llm.word_cache import WordCache
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, in_order, odd_documents, prose, with_clashes
+from tests.physical_plans import STATIC_SHUFFLES, rows_scanned
 
 FRAGMENTS = [
     *" " * 6, "  ", "\n", "\t", " ", "▁", "\x00", "\x1f", "a", "b", "e", "J", "É", "İ",
@@ -138,6 +139,22 @@ def test_starts_follow_the_ids_whether_or_not_the_input_files_do(spark, tmp_path
     assert found == [(3 * place, doc_id) for place, doc_id in enumerate(ordered)]
 
 
+def test_stripes_are_read_in_parallel_and_skipped_by_a_lookup(spark, tmp_path, configure):
+    docs = spark.range(0, 200_000, 2, 1).selectExpr("id AS doc_id", "'word ' || id AS text")
+    encoder = TextEncoder(vocabulary_path(queries.WORD_TOKENIZER))
+    layout = token_files.OrcLayout(shards=1, stripe_bytes=1 << 16)
+    token_files.write_tokens(docs, str(tmp_path), encoder, 2, layout)
+    [file] = tmp_path.glob("documents/*.orc")
+    assert orc.ORCFile(file).nstripes > 3
+
+    configure({**STATIC_SHUFFLES, "spark.sql.files.maxPartitionBytes": file.stat().st_size // 4})
+    stored = token_files.read_tokens(spark, str(tmp_path))
+    assert len(set(rows_of(stored, "spark_partition_id()"))) > 3
+    # Beside the one row of the shard: a group of rows, or none if the Bloom filter denies the id.
+    assert rows_scanned(stored.where("doc_id = 123456")) <= 1 + layout.index_stride
+    assert rows_scanned(stored.where("doc_id = 123457")) == 1
+
+
 def test_an_empty_table_gives_empty_token_files(spark, tmp_path):
     encoder = TextEncoder(vocabulary_path(queries.WORD_TOKENIZER))
     token_files.write_tokens(documents(spark, []), str(tmp_path), encoder, 2)

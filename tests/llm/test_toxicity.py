@@ -39,6 +39,31 @@ def model(labelled):
     return toxicity.fit_toxicity(labelled, labelled.where("doc_id < 400"), training=short)
 
 
+def test_logits_equal_a_plain_network_run_one_word_at_a_time():
+    rng, hidden, lengths = np.random.default_rng(1), 3, [5, 2, 1]
+    weights = initial_weights(4, hidden, rng)
+    weights["gate_bias"] += rng.normal(size=weights["gate_bias"].shape)
+    inputs = rng.normal(size=(5, len(lengths), 4))
+
+    def states(direction: int, words: np.ndarray):
+        state = np.zeros(hidden)
+        for word in words:
+            bias = weights["gate_bias"][direction, :, 0]
+            given = np.split(weights["input"][direction] @ word + bias, 3)
+            recalled = np.split(weights["recurrent"][direction] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-given[at] - recalled[at])) for at in (1, 2))
+            state = update * state + (1 - update) * np.tanh(given[0] + reset * recalled[0])
+            yield state
+
+    def logit(words: np.ndarray, length: int) -> float:
+        both = np.hstack([list(states(0, words)), list(states(1, words[::-1]))[::-1]])[:length]
+        attention = [np.exp(weights["query"] @ np.tanh(weights["key"] @ state)) for state in both]
+        return weights["output"] @ np.average(both, axis=0, weights=attention)
+
+    expected = [logit(inputs[:, window], length) for window, length in enumerate(lengths)]
+    assert Pass(weights, inputs, np.arange(5)[:, None] < lengths).logits == pytest.approx(expected)
+
+
 def test_held_out_texts_are_told_apart(labelled, model):
     scored = toxicity.with_toxicity(labelled.where("doc_id >= 400"), model)
     assert scored.where("int(score >= 0.5) != toxic").count() <= 2

@@ -1,4 +1,4 @@
-"""Bringing the hierarchy, the issue dimension and the worklog fact up to date from changed keys.
+"""Bringing the staging tables, the issue dimension and the worklog fact up to date by their keys.
 
 Every merge lists the keys and columns that it changed, and a table records which versions of its
 inputs it has seen. From the keys changed since then follow the rows that may differ. Only those are
@@ -20,7 +20,7 @@ from effortbook.operators.frames import stack
 from effortbook.operators.joins import lookup, matched
 from effortbook.plans.models import Models
 from effortbook.staging.issues import TREE_COLUMNS
-from effortbook.storage.merging import changed_keys, has_columns_of, synchronize
+from effortbook.storage.merging import changed_keys, has_columns_of, stored_rows, synchronize
 from effortbook.storage.scratch import Scratch
 from effortbook.storage.tables import Store, Table
 
@@ -28,14 +28,16 @@ logger = logging.getLogger(__name__)
 
 # The models that a refresh merges, each with its key.
 MERGED_MODELS = {
-    "stage_projects": "project_id",
-    "stage_users": "user_id",
-    "dim_hr": "user_name",
-    "issue_hierarchy": "issue_id",
-    "dim_issues": "issue_id",
-    "fact_worklogs": "worklog_id",
+    "stage_projects": ["project_id"],
+    "stage_users": ["user_id"],
+    "stage_issues": ["issue_id"],
+    "stage_custom_fields": ["issue_id", "field_id"],
+    "issue_hierarchy": ["issue_id"],
+    "dim_hr": ["user_name"],
+    "dim_issues": ["issue_id"],
+    "fact_worklogs": ["worklog_id"],
 }
-_KEYS = {**MERGED_MODELS, "raw_issues": "issue_id", "raw_worklogs": "worklog_id"}
+_KEYS = {**MERGED_MODELS, "raw_issues": ["issue_id"], "raw_worklogs": ["worklog_id"]}
 
 
 def refresh(store: Store, name: str, table: Table, models: Models, **lineage) -> None:
@@ -44,7 +46,7 @@ def refresh(store: Store, name: str, table: Table, models: Models, **lineage) ->
     The small ones are built whole and compared with their table. So is a large one if an input was
     replaced rather than merged, so that its own changes are known all the same.
     """
-    keys, version = [MERGED_MODELS[name]], table.version()
+    keys, version = MERGED_MODELS[name], table.version()
     with Scratch(store.spark) as scratch:
         part = _Increment(store, table, models, scratch).affected_part(name)
         if part and has_columns_of(version, part.rows):
@@ -81,6 +83,8 @@ class _Increment:
     def affected_part(self, name: str) -> _Part | None:
         """The part of a model to merge; None if that is all of it."""
         finders = {
+            "stage_issues": self._edited_issues,
+            "stage_custom_fields": self._edited_fields,
             "issue_hierarchy": self._moved_issues,
             "dim_issues": self._changed_issues,
             "fact_worklogs": self._changed_worklogs,
@@ -91,6 +95,17 @@ class _Increment:
             logger.info("All of %s is compared, since %s was not merged.", name, reason)
             return None
 
+    def _edited_issues(self) -> _Part:
+        """The issues that were delivered again."""
+        ids = self._changed("raw_issues")
+        return _Part(ids, self._of_issues(ids, ["raw_issues"]).stage_issues)
+
+    def _edited_fields(self) -> _Part:
+        """The fields that issues with changed custom fields had before or have now."""
+        ids = self._changed("raw_issues", "custom_fields")
+        rows = self._keep(self._of_issues(ids, ["raw_issues"]).stage_custom_fields)
+        return _Part(stack([stored_rows(self._table, ids), rows]), rows)
+
     def _moved_issues(self) -> _Part:
         """The issues whose place in the tree changed, and those that seek their old or new key.
 
@@ -154,8 +169,10 @@ class _Increment:
         models = self._of_issues(affected, raw_worklogs=affected)
         return _Part(affected, models.described_worklogs())
 
-    def _of_issues(self, ids: DataFrame, **tables: DataFrame) -> Models:
-        for name in ("raw_issues", "issue_hierarchy"):
+    def _of_issues(
+        self, ids: DataFrame, narrowed=("raw_issues", "issue_hierarchy"), **tables: DataFrame
+    ) -> Models:
+        for name in narrowed:
             tables[name] = matched(getattr(self._models, name), ids, "issue_id")
         return self._models.with_tables(**tables)
 
@@ -163,13 +180,14 @@ class _Increment:
         """The keys of an input that came or went, or changed; if given, in one of `columns`."""
         # Asking for a stored table waits until its step has written it.
         is_known = self._models.stored(name) is not None and self._seen.get(name)
-        changes = is_known and changed_keys(self._store.table(name), _KEYS[name], self._seen[name])
+        [key] = _KEYS[name]
+        changes = is_known and changed_keys(self._store.table(name), key, self._seen[name])
         if not changes:
             raise _UnknownChanges(name)
         if columns:
             watched = array_of(map(literal, columns))
             changes = changes.where(f"coalesce(arrays_overlap(changed_columns, {watched}), true)")
-        return changes.select(_KEYS[name])
+        return changes.select(key)
 
     def _require_unchanged(self, source: str) -> None:
         self._models.source(source)

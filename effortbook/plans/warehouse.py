@@ -2,8 +2,8 @@
 
 Every table records the day and the versions of the tables that it was built from. A step whose
 table is already built from the same ones does nothing, so a job can simply be run again, whether
-it finished or was stopped. A refresh merges the issue dimension, the worklog fact and the tables
-that they look up; it builds the others again if an input, or a day they need, has changed.
+it finished or was stopped. A refresh merges the staging tables, the issue dimension and the
+worklog fact; it builds the others again if an input, or a day they need, has changed.
 """
 
 import logging
@@ -59,8 +59,11 @@ SHARED_MODELS = ("effort_adjustments", "distributed_efforts_2025", "distributed_
 # Stored for dashboards and key tests, though no other table is built from them.
 DETAIL_MODELS = ("raw_staff_forms", "stage_project_properties", "fact_issues", "timesheet_summary")
 
-# The main dimensions and fact, and the tables that they are built from.
-QUICK_TABLES = (*MERGED_MODELS, "dim_projects", "dim_users")
+# The models whose changes make up the change log, and the tables that they look up.
+LOGGED_MODELS = ("dim_issues", "fact_worklogs")
+_LOOKED_UP = ("stage_projects", "stage_users", "issue_hierarchy", "dim_hr")
+
+QUICK_TABLES = (*_LOOKED_UP, *LOGGED_MODELS, "dim_projects", "dim_users")
 
 LIST_MODELS = (
     *TYPED_LISTS, "issue_types", "calc_periods",
@@ -69,11 +72,12 @@ LIST_MODELS = (
 
 KEY_TEST_RESULTS = "key_test_results"
 
-# The models whose changes make up the change log.
-LOGGED_MODELS = ("dim_issues", "fact_worklogs")
-
 _LAYOUTS = {
-    **dict.fromkeys(["issue_hierarchy", "dim_issues", "fact_issues"], ISSUE_LAYOUT),
+    "stage_issues": ISSUE_LAYOUT,
+    "stage_custom_fields": ISSUE_LAYOUT,
+    "issue_hierarchy": ISSUE_LAYOUT,
+    "dim_issues": ISSUE_LAYOUT,
+    "fact_issues": ISSUE_LAYOUT,
     "fact_worklogs": WORKLOG_LAYOUT,
 }
 
@@ -104,7 +108,7 @@ def merge_models(store: Store, feed: Feed | None, today: date) -> None:
     """
     with WarehouseRun(store, "merge_models", today) as run:
         run.load(feed, TRACKER_SOURCES)
-        run.build(MERGED_MODELS)
+        run.build([*_LOOKED_UP, *LOGGED_MODELS])
 
 
 def list_refresh(store: Store, feed: Feed, today: date) -> None:
@@ -124,7 +128,8 @@ def rebuild(store: Store, today: date, raw: DeliveryFolder | None = None) -> Non
     stored but become views of the session.
     """
     with WarehouseRun(store, "rebuild", today, raw=raw, force=True) as run:
-        run.build([*LAYERS["core"], *SHARED_MODELS, *LAYERS["mart"]], replace=True)
+        marts = (*SHARED_MODELS, *LAYERS["mart"], "timesheet_summary")
+        run.build([*LAYERS["core"], *marts], replace=True)
         run.test_keys()
         run.create_views(LAYERS["staging"])
 
@@ -155,7 +160,7 @@ def change_log(store: Store) -> DataFrame:
     """
 
     def entries(name: str) -> DataFrame:
-        table, key = store.table(name), MERGED_MODELS[name]
+        table, [key] = store.table(name), MERGED_MODELS[name]
         journal, versions = change_journal(table), set(range(2, table.version().number + 1))
         logged = versions.intersection(journal.numbers())
         if gaps := sorted(versions - logged):

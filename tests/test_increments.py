@@ -95,6 +95,18 @@ def test_the_merged_hierarchy_follows_moves_renames_and_clashing_keys(spark, sto
     assert "is compared" not in caplog.text
 
 
+def test_merged_staging_tables_of_odd_rows_equal_a_fresh_build(spark, odd_dir, store, caplog):
+    caplog.set_level(logging.INFO, increments.__name__)
+    names = ["stage_issues", "stage_custom_fields"]
+    for window in [(None, FIRST_DAY), (FIRST_DAY, None)]:
+        with warehouse.WarehouseRun(store, "stage", TODAY) as run:
+            run.load(DeliveryFolder(spark, odd_dir, *window), ["issues"])
+            run.build(names)
+    assert "is compared" not in caplog.text
+    for name in names:
+        assert_same_rows(store.table(name).read(), run_sql(statements()[name], odd_dir))
+
+
 def test_a_replaced_input_is_logged_too_and_a_rebuild_leaves_a_reported_gap(
     spark, small_dir, store, caplog
 ):

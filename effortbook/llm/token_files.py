@@ -116,7 +116,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     shards = spark.read.schema(_SHARDS).orc(f"{path}/shards")
     return (
         _documents(spark, path)
-        .join(F.broadcast(shards), "shard")
+        .join(shards, "shard")
         .selectExpr("doc_id", "shard_start + shard_offset AS start", "n_tokens", "token_ids")
     )
 

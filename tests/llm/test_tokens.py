@@ -20,7 +20,7 @@ from effortbook.llm.tokenizer import TextEncoder, vocabulary_path
 from effortbook.llm.word_cache import WordCache
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, in_order, odd_documents, prose, with_clashes
-from tests.physical_plans import STATIC_SHUFFLES, rows_scanned
+from tests.physical_plans import rows_scanned
 
 FRAGMENTS = [
     *" " * 6, "  ", "\n", "\t", " ", "▁", "\x00", "\x1f", "a", "b", "e", "J", "É", "İ",
@@ -147,7 +147,8 @@ def test_stripes_are_read_in_parallel_and_skipped_by_a_lookup(spark, tmp_path, c
     [file] = tmp_path.glob("documents/*.orc")
     assert orc.ORCFile(file).nstripes > 3
 
-    configure({**STATIC_SHUFFLES, "spark.sql.files.maxPartitionBytes": file.stat().st_size // 4})
+    quarter = file.stat().st_size // 4
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.files.maxPartitionBytes": quarter})
     stored = token_files.read_tokens(spark, str(tmp_path))
     assert len(set(rows_of(stored, "spark_partition_id()"))) > 3
     # Beside the one row of the shard: a group of rows, or none if the Bloom filter denies the id.

@@ -135,26 +135,30 @@ class _Merge:
         drops_columns = not set(version.columns) <= set(self.columns)
         with Scratch(self.table.spark) as scratch:
             batch, found = scratch.materialize_observing(
-                layout.with_block(batch), blocks=f"collect_set({ID_BLOCK if layout.key else 0})"
+                layout.with_block(batch),
+                blocks=f"collect_set({ID_BLOCK if layout.key else 0})",
+                span=f"array(min({self.keys[0]}), max({self.keys[0]}))",
             )
             reads_all = self.is_whole or drops_columns or not layout.key
             reached = None if reads_all else version.partitions_in(found["blocks"])
             with self.table.bucketed(reached) as stored:
-                old, new = self._packed(stored, "_old"), self._packed(batch, "_new", "_present")
-                changes, touched = self._log_changes(old, new)
+                new = self._packed(batch, "_present").toDF(*self.keys, "_new")
+                old = self._packed(stored).toDF(*(f"_old_{key}" for key in self.keys), "_old")
+                # Files whose statistics lie outside the batch's range of keys are not compared.
+                in_range = old if self.is_whole else old.where(old[0].between(*found["span"]))
+                changes, touched = self._log_changes(in_range, new)
                 changes = changes.join(new, list(self.keys), "left")
                 self._rewrite(old, changes, touched, drops_columns)
 
-    def _packed(self, rows: DataFrame, name: str, present: str = "true") -> DataFrame:
-        """The keys, and under `name` the `partition` and the `row` with the table's new columns."""
+    def _packed(self, rows: DataFrame, present: str = "true") -> DataFrame:
+        """The keys, and a struct of the `partition` and the `row` with the table's new columns."""
         own = set(rows.columns)
         row = ", ".join(
             identifier(column) if column in own else f"NULL AS {identifier(column)}"
             for column in self.columns
         )
         packed = f"struct({self.version.layout.partition} AS partition, struct({row}) AS row)"
-        keys = self.keys if name == "_new" else (f"{key} AS _old_{key}" for key in self.keys)
-        return rows.selectExpr(*keys, f"IF({present}, {packed}, NULL) AS {name}")
+        return rows.selectExpr(*self.keys, f"IF({present}, {packed}, NULL) AS packed")
 
     def _joined(self, new: DataFrame, old: DataFrame, how: str) -> DataFrame:
         layout = self.version.layout

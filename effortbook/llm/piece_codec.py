@@ -2,12 +2,11 @@
 
 The different words of a slice lie end to end in one array of symbols. A round finds the best rank
 among each word's adjacent pairs, merges the leftmost such pair in all words at once, and closes the
-gaps. Words with nothing left to merge leave the array.
+gaps. Words with nothing left to merge leave the array. A very long word enters as its windows.
 """
 
 import re
 from functools import cached_property
-from heapq import heapify, heappop, heappush
 from itertools import groupby
 
 import numpy as np
@@ -15,16 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from effortbook.llm import arrays
+from effortbook.llm.long_runs import WINDOW_SYMBOLS, merge_in_windows
 from effortbook.llm.pieces import Kind, PieceModel
 from effortbook.llm.word_cache import CACHED_SLICE_BYTES, WordCache
 from effortbook.llm.workers import SLICE_BYTES, with_computed
 
 _NO_MERGE = np.iinfo(np.int32).max
 
-# A round merges once per word, so an unbroken run of n symbols would cost n * n. Beyond this length
-# the same merges are taken from a heap, in the same order.
-_LONGEST_IN_ROUNDS = 512
-
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -57,16 +53,20 @@ class MergeTable:
 
         `is_head` marks where a word starts.
         """
-        merged = np.full(len(symbols), -1, np.int32)
-        starts = np.flatnonzero(is_head)
-        lengths = np.diff(starts, append=len(symbols))
-        is_long = lengths > _LONGEST_IN_ROUNDS
-        for start, end in zip(starts[is_long], (starts + lengths)[is_long]):
-            merged[start:end] = self._merge_by_heap(symbols[start:end].tolist())
-
-        places, lengths = np.flatnonzero(np.repeat(~is_long, lengths)), lengths[~is_long]
-        symbols, is_last = symbols[places], np.roll(is_head, -1)[places]
-        entries = self._entries(symbols, is_last, np.arange(len(symbols)))
+        lengths = np.diff(np.flatnonzero(is_head), append=len(symbols))
+        fits = lengths <= WINDOW_SYMBOLS
+        is_whole, merged = np.repeat(fits, lengths), np.empty(len(symbols), np.int32)
+        merged[is_whole] = self.rounds(symbols[is_whole], lengths[fits])
+        runs = np.split(symbols[~is_whole], np.cumsum(lengths[~fits])[:-1])
+        merged[~is_whole] = np.concatenate(merge_in_windows(runs, self.rounds))
+        return merged
+
+    def rounds(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """As `merge`, for words of the given `lengths`, each of which is taken whole."""
+        merged, symbols = np.full(len(symbols), -1, np.int32), symbols.copy()
+        places, is_last = np.arange(len(symbols)), np.zeros(len(symbols), bool)
+        is_last[np.cumsum(lengths) - 1] = True
+        entries = self._entries(symbols, is_last, places)
         while len(symbols):
             # The rank and the position in one number, so that the minimum is the leftmost best.
             order = self._ranks[entries].astype(np.int64) << 32 | np.arange(len(symbols))
@@ -95,32 +95,6 @@ class MergeTable:
         entries[(self._pairs[entries] != pairs) | is_last[at]] = len(self._pairs) - 1
         return entries
 
-    @cached_property
-    def _by_pair(self) -> dict[int, tuple[int, int]]:
-        return dict(zip(self._pairs.tolist(), zip(self._ranks.tolist(), self._pieces.tolist())))
-
-    def _merge_by_heap(self, symbols: list[int]) -> list[int]:
-        end = len(symbols)
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-
-        def offer(at: int) -> tuple[int, int, int] | None:
-            if at >= 0 and symbols[at] >= 0 and after[at] < end:
-                if found := self._by_pair.get(symbols[at] << 32 | symbols[after[at]]):
-                    return found[0], at, found[1]
-            return None
-
-        offers = list(filter(None, map(offer, range(end))))
-        heapify(offers)
-        while offers:
-            _, at, piece = best = heappop(offers)
-            if offer(at) == best:
-                symbols[at], symbols[after[at]] = piece, -1
-                after[at] = after[after[at]]
-                before[after[at]] = at
-                for new in filter(None, (offer(before[at]), offer(at))):
-                    heappush(offers, new)
-        return symbols
-
 
 class PieceCodec:
     """Encodes and decodes as the sentencepiece library does, without sampling, begin or end ids."""

@@ -1,5 +1,8 @@
 """Bridge tables between issues: links and subtasks."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from effortbook.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between
@@ -80,3 +83,44 @@ def subtask_bridge(entries: DataFrame, issues: DataFrame) -> DataFrame:
         )
         .drop("status_category", "lead_time")
     )
+
+
+@dataclass(frozen=True)
+class Bridge:
+    """How a bridge follows from the *owner* that lists an entry and the *target* that it names.
+
+    The ids and the key are columns of the bridge. The `owner_columns` and `target_columns` are all
+    that it reads of either issue, so a change in any other column leaves it as it is.
+    """
+
+    entries: Callable[[DataFrame], DataFrame]
+    describe: Callable[[DataFrame, DataFrame], DataFrame]
+    owner_id: str
+    owner_columns: tuple[str, ...]
+    target_id: str
+    target_key: str
+    target_columns: tuple[str, ...]
+
+
+BRIDGES = {
+    "map_issue_links": Bridge(
+        link_entries,
+        link_bridge,
+        owner_id="source_issue_id",
+        owner_columns=("links", "issue_key", "issue_type", "project_key"),
+        target_id="target_issue_id",
+        target_key="target_key",
+        target_columns=("issue_key", "issue_type", "status_category", "project_key"),
+    ),
+    "map_issue_subtasks": Bridge(
+        subtask_entries,
+        subtask_bridge,
+        owner_id="parent_issue_id",
+        owner_columns=("subtasks", "issue_key"),
+        target_id="subtask_issue_id",
+        target_key="subtask_key",
+        target_columns=(
+            "issue_key", "issue_type", "status_category", "assignee_id", "created", "resolved",
+        ),
+    ),
+}

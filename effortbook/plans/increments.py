@@ -1,4 +1,4 @@
-"""Bringing the staging tables, the issue dimension and the worklog fact up to date by their keys.
+"""Bringing staging tables, bridges, the issue dimension and the worklog fact up to date by key.
 
 Every merge lists the keys and columns that it changed, and a table records which versions of its
 inputs it has seen. From the keys changed since then follow the rows that may differ. Only those are
@@ -9,11 +9,13 @@ and joined to stored lists of keys, whose size Spark knows, so a small load shuf
 import logging
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from effortbook.core import facts
+from effortbook.core.bridges import BRIDGES, Bridge
 from effortbook.functions.dates import midnight
 from effortbook.functions.sql import array_of, literal
 from effortbook.operators.frames import stack
@@ -36,6 +38,7 @@ MERGED_MODELS = {
     "dim_hr": ["user_name"],
     "dim_issues": ["issue_id"],
     "fact_worklogs": ["worklog_id"],
+    **{name: [bridge.owner_id, "position"] for name, bridge in BRIDGES.items()},
 }
 _KEYS = {**MERGED_MODELS, "raw_issues": ["issue_id"], "raw_worklogs": ["worklog_id"]}
 
@@ -88,6 +91,7 @@ class _Increment:
             "issue_hierarchy": self._moved_issues,
             "dim_issues": self._changed_issues,
             "fact_worklogs": self._changed_worklogs,
+            **{model: partial(self._changed_entries, BRIDGES[model]) for model in BRIDGES},
         }
         try:
             return finders[name]() if name in finders else None
@@ -169,6 +173,27 @@ class _Increment:
         models = self._of_issues(affected, raw_worklogs=affected)
         return _Part(affected, models.described_worklogs())
 
+    def _changed_entries(self, bridge: Bridge) -> _Part:
+        """The old and new entries of the issues that changed or that name a changed issue.
+
+        An entry finds a changed target by the id that it led to so far, or by the key that the
+        target has now. So it also follows a key that passes from one issue to another.
+        """
+        issues, stored = self._models.raw_issues, self._table.read()
+        targets = self._changed("raw_issues", *bridge.target_columns)
+        keys = self._keep(matched(issues, targets, "issue_id").select("issue_key"))
+        affected = stack([
+            self._changed("raw_issues", *bridge.owner_columns).toDF(bridge.owner_id),
+            matched(stored, targets, {bridge.target_id: "issue_id"}),
+            matched(stored, keys, {bridge.target_key: "issue_key"}),
+        ])
+        owners = self._keep(affected.select(bridge.owner_id).distinct())
+        entries = self._keep(bridge.entries(matched(issues, owners, {"issue_id": bridge.owner_id})))
+        sought = entries.select(bridge.target_key).distinct()
+        found = matched(self._models.work_issues, sought, {"issue_key": bridge.target_key})
+        former = stored_rows(self._table, owners)
+        return _Part(stack([former, entries]), bridge.describe(entries, found))
+
     def _of_issues(
         self, ids: DataFrame, narrowed=("raw_issues", "issue_hierarchy"), **tables: DataFrame
     ) -> Models:

@@ -3,7 +3,7 @@
 Tables go to `store_dir`, or to scratch space without one.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +67,24 @@ def incremental_model_merge(
 
     The first run builds them. Each later one reads only what was loaded since the one before.
     """
-    store, cuts = Store(spark, store_dir), [None, *run_days[:-1], None]
-    for day, since, until in zip(run_days, cuts, cuts[1:]):
-        warehouse.merge_models(store, DeliveryFolder(spark, data_dir, since, until), day)
+    store = _after_runs(warehouse.merge_models, Store(spark, store_dir), data_dir, run_days)
     return warehouse.change_log(store)
 
 
+def merged_bridges(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    run_days: Sequence[date] = MERGE_DAYS,
+) -> DataFrame:
+    """The change log of the link and subtask bridges after runs on the given days.
+
+    An entry also changes with the issue at its other end, as when a blocker is finished.
+    """
+    store = _after_runs(warehouse.merge_bridges, Store(spark, store_dir), data_dir, run_days)
+    return warehouse.bridge_change_log(store)
+
+
 def daily_list_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -171,6 +183,14 @@ def month_end_close(
     )
 
 
+def _after_runs(job: Callable, store: Store, data_dir: str, run_days: Sequence[date]) -> Store:
+    """Runs a job on each of the days, with what was loaded since the one before."""
+    cuts = [None, *run_days[:-1], None]
+    for day, since, until in zip(run_days, cuts, cuts[1:]):
+        job(store, DeliveryFolder(store.spark, data_dir, since, until), day)
+    return store
+
+
 def _with_history(store: Store, data_dir: str, names: Iterable[str], today: date) -> Store:
     """Stores the named models, and by replaying their runs the two that remember earlier states."""
 

@@ -2,8 +2,8 @@
 
 Every table records the day and the versions of the tables that it was built from. A step whose
 table is already built from the same ones does nothing, so a job can simply be run again, whether
-it finished or was stopped. A refresh merges the staging tables, the issue dimension and the
-worklog fact; it builds the others again if an input, or a day they need, has changed.
+it finished or was stopped. A refresh merges the staging tables, the issue dimension, the bridges
+and the worklog fact; it builds the others again if an input, or a day they need, has changed.
 """
 
 import logging
@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from effortbook.core.bridges import BRIDGES
 from effortbook.core.facts import ISSUE_LAYOUT, WORKLOG_LAYOUT, refresh_issue_fact
 from effortbook.core.snapshots import snapshot_table
 from effortbook.functions.sql import array_of, literal, named
@@ -30,6 +31,7 @@ from effortbook.quality.key_tests import run_key_tests
 from effortbook.settings import REPORTING_DAY
 from effortbook.sources.deliveries import RECORD_IDS, DeliveryFolder, Feed, current
 from effortbook.staging.lists import TYPED_LISTS
+from effortbook.storage.layout import Layout
 from effortbook.storage.merging import CHANGE_SCHEMA, change_journal, upsert
 from effortbook.storage.tables import Store, Table
 from effortbook.threads import map_concurrently
@@ -79,6 +81,7 @@ _LAYOUTS = {
     "dim_issues": ISSUE_LAYOUT,
     "fact_issues": ISSUE_LAYOUT,
     "fact_worklogs": WORKLOG_LAYOUT,
+    **{name: Layout(key=bridge.owner_id) for name, bridge in BRIDGES.items()},
 }
 
 # A fact is published after its dimensions, so that it never refers to rows that they lack.
@@ -111,6 +114,13 @@ def merge_models(store: Store, feed: Feed | None, today: date) -> None:
         run.build([*_LOOKED_UP, *LOGGED_MODELS])
 
 
+def merge_bridges(store: Store, feed: Feed | None, today: date) -> None:
+    """Like `merge_models`, from the issues to the link and subtask bridges."""
+    with WarehouseRun(store, "merge_bridges", today) as run:
+        run.load(feed, ["issues"])
+        run.build(BRIDGES)
+
+
 def list_refresh(store: Store, feed: Feed, today: date) -> None:
     """Merges the hand-kept lists, replaces the finance sheets, and stores both as typed models.
 
@@ -161,12 +171,8 @@ def change_log(store: Store) -> DataFrame:
 
     def entries(name: str) -> DataFrame:
         table, [key] = store.table(name), MERGED_MODELS[name]
-        journal, versions = change_journal(table), set(range(2, table.version().number + 1))
-        logged = versions.intersection(journal.numbers())
-        if gaps := sorted(versions - logged):
-            logger.warning("The change log lacks the versions %s of %s.", gaps, name)
         shown = array_of(map(literal, as_model(name, table.read(), REPORTING_DAY).columns))
-        return journal.read(logged, f"{key} bigint, {CHANGE_SCHEMA}").selectExpr(
+        return _logged_changes(store, name, f"{key} bigint").selectExpr(
             "run_date", f"'{name}' AS model", f"{key} AS row_id", "action",
             f"array_join(array_intersect(changed_columns, {shown}), ',') AS changed_columns",
         )
@@ -174,6 +180,17 @@ def change_log(store: Store) -> DataFrame:
     return stack(map(entries, LOGGED_MODELS)).where("NOT changed_columns <=> ''")
 
 
+def bridge_change_log(store: Store) -> DataFrame:
+    """Like `change_log`, for the links and subtasks, each by its issue and its `position` there."""
+    return stack(
+        _logged_changes(store, name, f"{bridge.owner_id} bigint, position int").selectExpr(
+            "run_date", f"'{name}' AS model", f"{bridge.owner_id} AS issue_id", "position",
+            "action", "array_join(changed_columns, ',') AS changed_columns",
+        )
+        for name, bridge in BRIDGES.items()
+    )
+
+
 def booked_effort_movement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Worklogs and person-days per month and project in two states of the worklog fact."""
     return compare_totals(
@@ -183,6 +200,15 @@ def booked_effort_movement(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _logged_changes(store: Store, name: str, key_schema: str) -> DataFrame:
+    table = store.table(name)
+    journal, versions = change_journal(table), set(range(2, table.version().number + 1))
+    logged = versions.intersection(journal.numbers())
+    if gaps := sorted(versions - logged):
+        logger.warning("The change log lacks the versions %s of %s.", gaps, name)
+    return journal.read(logged, f"{key_schema}, {CHANGE_SCHEMA}")
+
+
 def _load_and_build_all(store: Store, job: str, feed: Feed, today: date, replace: bool) -> None:
     with WarehouseRun(store, job, today) as run:
         run.load(feed, ALL_SOURCES, replace)

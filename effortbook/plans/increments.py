@@ -2,8 +2,9 @@
 
 Every merge lists the keys and columns that it changed, and a table records which versions of its
 inputs it has seen. From the keys changed since then follow the rows that may differ. Only those are
-built, by the same definitions as in a full build. The large tables are scanned a few columns wide
-and joined to stored lists of keys, whose size Spark knows, so a small load shuffles none of them.
+built, by the same definitions as in a full build. Issues that are wanted by id are read from their
+blocks alone. Otherwise the large tables are scanned a few columns wide and joined to stored lists
+of keys, whose size Spark knows, so a small load shuffles none of them.
 """
 
 import logging
@@ -25,6 +26,7 @@ from effortbook.staging.issues import TREE_COLUMNS
 from effortbook.storage.merging import changed_keys, has_columns_of, stored_rows, synchronize
 from effortbook.storage.scratch import Scratch
 from effortbook.storage.tables import Store, Table
+from effortbook.threads import map_concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -170,7 +172,7 @@ class _Increment:
         affected = self._keep(
             worklogs.where(" OR ".join(reasons)).select("worklog_id", *facts.DELIVERED_COLUMNS)
         )
-        models = self._of_issues(affected, raw_worklogs=affected)
+        models = self._of_issues(affected.select("issue_id").distinct(), raw_worklogs=affected)
         return _Part(affected, models.described_worklogs())
 
     def _changed_entries(self, bridge: Bridge) -> _Part:
@@ -179,16 +181,15 @@ class _Increment:
         An entry finds a changed target by the id that it led to so far, or by the key that the
         target has now. So it also follows a key that passes from one issue to another.
         """
-        issues, stored = self._models.raw_issues, self._table.read()
-        targets = self._changed("raw_issues", *bridge.target_columns)
-        keys = self._keep(matched(issues, targets, "issue_id").select("issue_key"))
+        targets, stored = self._changed("raw_issues", *bridge.target_columns), self._table.read()
+        keys = self._keep(self._by_id("raw_issues", targets).select("issue_key"))
         affected = stack([
             self._changed("raw_issues", *bridge.owner_columns).toDF(bridge.owner_id),
             matched(stored, targets, {bridge.target_id: "issue_id"}),
             matched(stored, keys, {bridge.target_key: "issue_key"}),
         ])
         owners = self._keep(affected.select(bridge.owner_id).distinct())
-        entries = self._keep(bridge.entries(matched(issues, owners, {"issue_id": bridge.owner_id})))
+        entries = self._keep(bridge.entries(self._by_id("raw_issues", owners.toDF("issue_id"))))
         sought = entries.select(bridge.target_key).distinct()
         found = matched(self._models.work_issues, sought, {"issue_key": bridge.target_key})
         former = stored_rows(self._table, owners)
@@ -197,9 +198,14 @@ class _Increment:
     def _of_issues(
         self, ids: DataFrame, narrowed=("raw_issues", "issue_hierarchy"), **tables: DataFrame
     ) -> Models:
-        for name in narrowed:
-            tables[name] = matched(getattr(self._models, name), ids, "issue_id")
-        return self._models.with_tables(**tables)
+        found = map_concurrently(self._store.spark, lambda name: self._by_id(name, ids), narrowed)
+        return self._models.with_tables(**tables, **dict(zip(narrowed, found)))
+
+    def _by_id(self, name: str, ids: DataFrame) -> DataFrame:
+        """An input's rows for some issues, from only the blocks that hold them."""
+        if self._models.stored(name) is None:
+            raise _UnknownChanges(name)
+        return stored_rows(self._store.table(name), ids.select("issue_id"))
 
     def _changed(self, name: str, *columns: str) -> DataFrame:
         """The keys of an input that came or went, or changed; if given, in one of `columns`."""

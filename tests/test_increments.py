@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -107,6 +108,28 @@ def test_merged_staging_tables_of_odd_rows_equal_a_fresh_build(spark, odd_dir, s
         assert_same_rows(store.table(name).read(), run_sql(statements()[name], odd_dir))
 
 
+def test_an_edited_issue_is_read_from_its_own_block_alone(spark, store, monkeypatch):
+    table, types = raw_table(store, "issues"), raw_table(store, "issue_types")
+    types.replace(deliveries(spark, "issue_types", []))
+    synchronize, blocks_read = increments.synchronize, {}
+
+    def note_blocks(target: Table, rows, *arguments, **properties) -> None:
+        files = [Path(file) for file in rows.inputFiles() if "/raw_issues/" in file]
+        blocks_read[Path(target.path).name] = {file.parent.name for file in files}
+        synchronize(target, rows, *arguments, **properties)
+
+    monkeypatch.setattr(increments, "synchronize", note_blocks)
+    for batch in [issue(1), issue(2**20), issue(2**21)], [issue(2**20, labels=["new"])]:
+        upsert(table, deliveries(spark, "issues", batch), ["issue_id"])
+        with warehouse.WarehouseRun(store, "stage", TODAY) as run:
+            run.load(None, ["issues", "issue_types"])
+            run.build(["stage_issues", "issue_hierarchy", "dim_issues"])
+    assert blocks_read["stage_issues"] == blocks_read["dim_issues"] == {f"id_block={2**20}"}
+    assert rows_of(store.table("stage_issues").read(), "issue_id", "labels_text") == [
+        (1, None), (2**20, "new"), (2**21, None),
+    ]
+
+
 def test_a_replaced_input_is_logged_too_and_a_rebuild_leaves_a_reported_gap(
     spark, small_dir, store, caplog
 ):

@@ -160,14 +160,70 @@ EXAMPLES = {
             ("fact_worklogs", "project_key", 6, 1, 2, 2),
         ],
     ),
-    "issue_hierarchy": (
-        "issue_id <= 4",
-        "issue_id, l1_issue_id, l2_issue_id, l3_issue_id, epic_name",
+    "stage_issues": (
+        "issue_id IN (2, 4, 8)",
+        "issue_id, issue_type, project_id, status_category",
+        [(2, "Story", 20, "Done"), (4, "Epik", 20, None)],
+    ),
+    "stage_projects": (
+        "true",
+        "project_id, project_key, tribe, customer",
+        [(10, "AA", "North", None), (20, "BB", "West", None)],
+    ),
+    "stage_project_properties": (
+        "true",
+        "project_id, property_name, property_category, parsed_value",
+        [(10, "Tribe", "portfolio", "North"), (20, "Tribe", "portfolio", "West")],
+    ),
+    "stage_users": (
+        "true",
+        "user_id, email, full_name, hr_record_id, team",
+        [("ada", "ada@example.com", "Ada", 1, "Core"), ("bo", "ADA@example.com", "Bo", 1, "Core")],
+    ),
+    "fact_worklogs": (
+        "true",
+        "worklog_id, issue_key, epic_id, tribe, sourcing, person_days",
         [
-            (1, None, None, None, "First"), (2, 4, None, None, "Second"), (3, 2, 4, None, "Second"),
-            (4, None, None, None, "Second"),
+            (1, "AA-5", None, None, "Inhouse", 0.25), (2, "AA-7", None, None, None, 1),
+            (3, "AA-2", 4, "West", "Inhouse", 1), (4, "AA-3", 4, "North", None, 0.5),
+            (5, None, None, None, "Inhouse", -1), (6, "AA-1", 1, "North", None, 2),
         ],
     ),
+    "project_health": (
+        "project_key IN ('AA', 'BB', 'ZZZ')",
+        "project_key, total_issues, done_issues, avg_age_days, health_score",
+        [("AA", 2, 0, 171, 5), ("BB", 1, 1, 81, 60), ("ZZZ", 1, 1, 29, 75)],
+    ),
+    "portfolio_dashboard": (
+        "true",
+        "project_id, project_health, hours_per_issue, hours_per_completed_issue",
+        [(10, "Behind Schedule", 10, None), (20, "On Track", 8, 8)],
+    ),
+    "portfolio_status_counts": (
+        "breakdown = 'status'", "member, projects, avg_completion_pct", [("Unknown", 2, 50)],
+    ),
+    "home_kpi_tiles": ("true", "total_projects, open_issues, person_days_this_month", [(2, 7, -1)]),
+    "project_activity": (
+        "true",
+        "project_id, last_activity, is_inactive, hours_this_month",
+        [(10, date(2026, 5, 6), True, 0), (20, date(2026, 4, 13), True, 0)],
+    ),
+    "oldest_open_issues": (
+        "true", "position, issue_id, assignee_name, age_days", [(1, 3, "Ada", 171)],
+    ),
+    "epic_progress": (
+        "breakdown = 'epic'",
+        "epic_id, project_key, total_issues, completion_pct",
+        [(1, "AA", 1, 0), (4, "AA", 1, 0), (4, "BB", 1, 100), (4, None, 1, 0)],
+    ),
+    "issue_type_inventory": (
+        "true", "issue_type, capex_opex, worklogs, total_hours", [("Story", "Capitalized", 1, 8)],
+    ),
+    "monthly_backlog_trend": (
+        "true",
+        "period, issues_created, issues_resolved, hours_logged",
+        [("2026-01", 3, 0, 0), ("2026-04", 1, 1, 8), ("2026-05", 0, 0, 20), ("2026-06", 2, 1, -8)],
+    ),
     "stage_custom_fields": (
         "issue_id = 3",
         "field_name, field_value, value_ids",

@@ -7,8 +7,9 @@
    pair of blocks is a task of its own.
 4. A pair of items is verified exactly in the group that holds the first band they share.
 
-No bucket is capped and no pair is stored. Exact link counts still take work in the square of the
-number of different texts that share a bucket; it is done as matrix products, spread over tasks.
+No bucket is capped and no pair is stored. The links within a crowd of near copies are counted by a
+bound, without comparing them (see `crowds`). Only texts that share a bucket but are not that close
+take work in the square of their number; it is done as matrix products, spread over tasks.
 Dropping duplicates needs only the classes. There each block is first compared within itself and
 with the leader, and items that this connects to the leader are never compared with each other, so a
 crowd of near copies takes work in proportion to its size.
@@ -28,6 +29,7 @@ from effortbook.functions.numbers import total
 from effortbook.functions.sql import named, record
 from effortbook.llm import arrays
 from effortbook.llm.columns import spare_name
+from effortbook.llm.crowds import find_crowds, with_crowds
 from effortbook.llm.links import TALLY_SCHEMA, LinkTally, linked_classes
 from effortbook.llm.words import min_hashes, ngram_hashes
 from effortbook.llm.workers import with_computed
@@ -126,11 +128,8 @@ def _classes(docs: DataFrame, join: JaccardJoin, every_link: bool) -> DataFrame:
             partial(_ngram_sets, join.words),
             "ngrams array<bigint>",
         ).drop("text")
-        if every_link:
-            blocked = _in_blocks(members, join.block_rows)
-            tallies = _compare(_block_pairs(blocked), sets, join.threshold)
-        else:
-            tallies = _connecting_links(members, scratch.materialize(sets), join, scratch)
+        find_links = _all_links if every_link else _connecting_links
+        tallies = find_links(members, scratch.materialize(sets), join, scratch)
         classes = linked_classes(items, tallies, scratch)
         return materialize(
             lookup(sketches, classes, "digest", ["leader", "n_links"]).selectExpr(
@@ -181,6 +180,17 @@ def _block_pairs(blocked: DataFrame) -> DataFrame:
     return blocked.where("meet > 0").withColumn("other", F.expr("explode(sequence(0, meet - 1))"))
 
 
+def _all_links(
+    members: DataFrame, sets: DataFrame, join: JaccardJoin, scratch: Scratch
+) -> DataFrame:
+    """Tallies of every link, once each: those within crowds, and those that the tiles find."""
+    crowds = scratch.materialize(
+        find_crowds(members, sets, join.threshold, join.block_rows, scratch)
+    )
+    blocked = _in_blocks(with_crowds(members, crowds), join.block_rows, settled="in_main_crowd")
+    return crowds.union(_compare(_block_pairs(blocked), sets, join.threshold, crowd="crowd"))
+
+
 def _connecting_links(
     members: DataFrame, sets: DataFrame, join: JaccardJoin, scratch: Scratch
 ) -> DataFrame:
@@ -200,12 +210,18 @@ def _connecting_links(
     return first.union(_compare(rest, sets, join.threshold))
 
 
-def _compare(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The tallies of the tiles in which each member's `block` meets an `other`."""
+def _compare(
+    placed: DataFrame, sets: DataFrame, threshold: float, crowd: str = "node"
+) -> DataFrame:
+    """The tallies of the tiles in which each member's `block` meets an `other`.
+
+    Pairs that are equal in the column `crowd` are left out.
+    """
     tiles = placed.selectExpr(
         "concat_ws(' ', group, least(block, other), greatest(block, other)) AS tile",
         "block <= other AS is_left",
         "block >= other AS is_right",
+        f"{crowd} AS crowd",
         "row", "node", "copies", "bands", "group_bands",
     )
 
@@ -255,6 +271,8 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
 
     agree = bands[left, None] == bands[None, right]
     is_ours = agree.any(axis=2) & in_group[left[:, None], agree.argmax(axis=2)]
+    crowds = tile["crowd"].to_numpy()
+    is_ours &= crowds[left, None] != crowds[None, right]
     if np.array_equal(left, right):
         is_ours = np.triu(is_ours, 1)
 

@@ -51,15 +51,19 @@ def find_crowds(
     )
 
 
-def with_crowds(members: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Adds each member's `crowd`, or its own node, and if it is `in_main_crowd` of its group."""
+def with_crowds(members: DataFrame, crowds: DataFrame, larger_than: int) -> DataFrame:
+    """Adds each member's `crowd`, or its own node, and if it is `in_main_crowd` of its group.
+
+    A main crowd is worth setting apart: it is all of its group, or most of one `larger_than` that.
+    """
     placed = attach(members, crowds, "node", ["peer"])
+    in_crowd = "IF(peer IS NULL, NULL, members)"
     main = (
-        placed.where("peer IS NOT NULL")
-        .groupBy("group", "peer")
+        placed.groupBy("group", "peer")
         .agg(*named(members="count(*)"))
         .groupBy("group")
-        .agg(*named(main="max_by(peer, struct(members, peer))"))
+        .agg(*named(main=f"max_by(peer, {in_crowd})", part=f"max({in_crowd})", size="sum(members)"))
+        .where(f"part = size OR (size > {larger_than} AND 2 * part > size)")
     )
     return lookup(placed, main, "group", ["main"]).select(
         *members.columns,

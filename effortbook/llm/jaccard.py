@@ -187,7 +187,8 @@ def _all_links(
     crowds = scratch.materialize(
         find_crowds(members, sets, join.threshold, join.block_rows, scratch)
     )
-    blocked = _in_blocks(with_crowds(members, crowds), join.block_rows, settled="in_main_crowd")
+    members = with_crowds(members, crowds, join.block_rows)
+    blocked = _in_blocks(members, join.block_rows, settled="in_main_crowd")
     return crowds.union(_compare(_block_pairs(blocked), sets, join.threshold, crowd="crowd"))
 
 

@@ -10,23 +10,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from effortbook.functions.sql import identifier, named
+from effortbook.functions.sql import identifier
 from effortbook.llm.columns import spare_name
 from effortbook.llm.ngram_model import NgramModel, fit_ngram_model
 from effortbook.llm.samples import SampleBound, labelled_sample
 from effortbook.llm.text_signals import SIGNALS, text_signals
 from effortbook.llm.workers import with_computed
-from effortbook.storage.scratch import Scratch
 
 _VERDICT = ", ".join(f"{signal} bigint" for signal in SIGNALS) + (
     ", base_failed boolean, kept boolean, probability double"
 )
 
-# Ids are drawn to spare, since copies among them are then left out of the sample.
-_OVERDRAW = 3
-
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -42,22 +37,12 @@ def fit_rule_model(
 ) -> NgramModel:
     """The model of `label`, an expression on `labels` that is 1 for good and 0 for bad documents.
 
-    It is fitted on at most `bound` documents, whose ids are drawn by hash before any text is read.
+    It is fitted on at most `bound` documents, and copies among the labelled ones use none of that.
     Null ids and other labels are left out, and of several labels under one id the greatest counts.
     With too few examples, or with empty tables, the model gives all texts the same probability.
     """
-    drawn = (
-        labels.selectExpr("doc_id", f"CAST({label} AS double) AS label")
-        .where("doc_id IS NOT NULL AND label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(*named(label="max(label)"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(_OVERDRAW * bound.rows)
-    )
-    with Scratch(docs.sparkSession) as scratch:
-        drawn = scratch.materialize(drawn)
-        texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi")
-        return fit_ngram_model(*labelled_sample(scratch.materialize(texts), drawn, "label", bound))
+    marks = labels.selectExpr("doc_id", f"CAST({label} AS double) AS label")
+    return fit_ngram_model(*labelled_sample(docs, marks.where("label IN (0, 1)"), "label", bound))
 
 
 def with_verdicts(

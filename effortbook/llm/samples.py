@@ -1,5 +1,11 @@
-"""The bounded sample of labelled documents that a classifier is fitted on."""
+"""The bounded sample of labelled documents that a classifier is fitted on.
 
+Ids are drawn from the labels first, a few times as many as the sample holds, and only their texts
+are sketched to find copies. Where too few are left, the draw is widened. So the work in Python
+follows the size of the sample and not that of the corpus.
+"""
+
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,11 +18,17 @@ from effortbook.llm.arrays import row_lists, scramble
 from effortbook.llm.columns import TEXT
 from effortbook.llm.words import min_hashes, ngram_hashes
 from effortbook.llm.workers import with_computed
-from effortbook.operators.joins import lookup
+from effortbook.operators.joins import lookup, matched
 from effortbook.storage.scratch import Scratch
 
 _BANDS, _BAND_ROWS = 6, 3
 
+# Ids are drawn to spare, since copies among them are then left out of the sample.
+_OVERDRAW = 3
+
+# A number in [0, 1) per id, unrelated to the order in which candidates enter the sample.
+_LOT = f"shiftrightunsigned(xxhash64(doc_id, 'candidate'), 11) / {2**53}D"
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -35,19 +47,13 @@ def labelled_sample(
     drawn by a hash of their id, so the sample does not depend on the partitioning. With `balanced`,
     each value gets about the same number while it has documents left. Null ids and labels are not
     drawn, nor is a text that would take over a tenth of the bytes. Of several labels under one id
-    the greatest counts, and of several texts the longest.
+    the greatest counts, and of several texts the longest. Empty tables give an empty sample.
     """
-    texts = docs.selectExpr("doc_id", f"{TEXT} AS text", f"xxhash64({TEXT}) AS digest")
-    known = (
-        labels.selectExpr("doc_id", f"{label} AS label")
-        .dropna()
-        .groupBy("doc_id")
-        .agg(*named(label="max(label)"))
-        .join(_signatures(texts), "doc_id")
-        .where(f"size <= {bound.text_bytes // 10}")
-    )
+    marks = labels.selectExpr("doc_id", f"{label} AS label").dropna()
+    stratum = "xxhash64(label)" if balanced else "0L"
     with Scratch(docs.sparkSession) as scratch:
-        drawn = _draw(scratch.materialize(_without_copies(known)), bound, balanced)
+        texts, originals = _enough_candidates(docs, marks, stratum, bound, scratch)
+        drawn = _draw(originals, bound, balanced)
         sample = (
             texts.join(F.broadcast(drawn), ["doc_id", "digest"])
             .groupBy("doc_id", "label")
@@ -59,6 +65,52 @@ def labelled_sample(
     return sample["text"].cast(pa.string()).combine_chunks(), sample["label"].to_pylist()
 
 
+def _enough_candidates(
+    docs: DataFrame, marks: DataFrame, stratum: str, bound: SampleBound, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """`_candidates` in which each stratum has its part of the rows, or all that it can give."""
+    sizes = _sizes(marks, stratum, bound.rows)
+    quota = bound.rows / max(len(sizes), 1)
+    shares = {key: _OVERDRAW * quota / size for key, size in sizes.items()}
+    while True:
+        is_drawn = (f"{stratum} = {key}L AND {_LOT} < {share}D" for key, share in shares.items())
+        ids = marks.where(" OR ".join(is_drawn) or "false").select("doc_id").distinct()
+        texts, originals = _candidates(docs, marks, scratch.materialize(ids), bound, scratch)
+        unspent = [key for key, share in shares.items() if share < 1]
+        if not unspent:
+            return texts, originals
+        found = _sizes(originals, stratum, bound.rows)
+        from_spent = found.total() - sum(found[key] for key in unspent)
+        needed = max(quota, (bound.rows - from_spent) / len(unspent))
+        short = [key for key in unspent if found[key] < needed]
+        if not short:
+            return texts, originals
+        for key in short:
+            shares[key] *= _OVERDRAW * needed / max(found[key], 1)
+
+
+def _sizes(rows: DataFrame, stratum: str, most: int) -> Counter:
+    """The rows of each of the largest strata. A sample of `most` rows has no room for others."""
+    counts = rows.select(*named(stratum=stratum)).groupBy("stratum").count()
+    return Counter(dict(counts.orderBy(F.desc("count"), "stratum").take(most)))
+
+
+def _candidates(
+    docs: DataFrame, marks: DataFrame, ids: DataFrame, bound: SampleBound, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The texts of `ids`, and the labels and sizes of those that may enter the sample."""
+    wanted = matched(docs.selectExpr("doc_id", f"{TEXT} AS text"), ids, "doc_id")
+    texts = scratch.materialize(wanted.selectExpr("*", "xxhash64(text) AS digest"))
+    known = (
+        matched(marks, ids, "doc_id")
+        .groupBy("doc_id")
+        .agg(*named(label="max(label)"))
+        .join(_signatures(texts), "doc_id")
+        .where(f"size <= {bound.text_bytes // 10}")
+    )
+    return texts, scratch.materialize(_without_copies(known))
+
+
 def _signatures(texts: DataFrame) -> DataFrame:
     """Per `doc_id` its text's `size`, `digest` and `bands`, which are shuffled in its place."""
     signature = record(size="octet_length(text)", digest="digest", bands="bands")

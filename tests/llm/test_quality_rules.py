@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -15,7 +16,8 @@ from effortbook.llm.ngram_model import (
 )
 from effortbook.llm.quality_rules import Thresholds, fit_rule_model, keep_passing, with_verdicts
 from effortbook.llm.text_signals import SIGNALS, text_signals
-from tests.comparison import rows_of
+from effortbook.sql_statements import statements
+from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import (
     CLASHING_COLUMNS, ODD_ROWS, documents, frame, in_order, odd_documents, prose,
 )
@@ -116,6 +118,14 @@ def test_held_out_labels_of_the_sample_tables_are_predicted(spark, sample_dir):
     assert accuracy > 0.97
 
 
+def test_the_base_rules_of_the_query_match_their_statement(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(statements()["base_rule_counts"]).to_arrow_table()
+    found = queries.quality_verdicts(spark, sample_dir)
+    assert_same_rows(found.select(expected.column_names), expected)
+
+
 def test_the_query_counts_every_document(spark, sample_dir):
     texts = rows_of(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
     assert rows_of(queries.quality_verdicts(spark, sample_dir), "doc_id", *SIGNALS) == [

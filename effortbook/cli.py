@@ -16,7 +16,7 @@ from effortbook.plans import closing, healing, warehouse
 from effortbook.plans.models import Models
 from effortbook.quality import key_tests, reference_tests, validation
 from effortbook.quality.suite import CheckSuite
-from effortbook.reports import exports, questions, statements
+from effortbook.reports import exports, questions, restatements, statements
 from effortbook.reports.filters import EVERYTHING, Selection
 from effortbook.session import get_session, local_session
 from effortbook.settings import HISTORY_START
@@ -115,6 +115,15 @@ def statement(store: Store, args: Namespace) -> None:
     print(exports.export_csv(rows, f"{store.path}/reports", "statement"))
 
 
+def restated_effort(store: Store, args: Namespace) -> None:
+    """Write how and why the runs changed each month's effort as CSV files; print their folder."""
+    periods = Models.of_warehouse(store, args.today).accounting_periods
+    rows = restatements.restatements(warehouse.booking_changes(store), periods)
+    if args.locked_only:
+        rows = rows.where("was_locked")
+    print(exports.export_csv(rows, f"{store.path}/reports", "restated_effort"))
+
+
 def timesheet_cards(store: Store, args: Namespace) -> None:
     """Show the timesheet figures of a range of days and some or all teams."""
     days = Selection(args.since, args.until)
@@ -338,6 +347,9 @@ def _parser() -> ArgumentParser:
     options.add_argument("--issue", type=int, nargs="+", default=[], metavar="ID")
     options.add_argument("--author", nargs="+", default=[], metavar="ACCOUNT")
 
+    options = command(restated_effort)
+    options.add_argument("--locked-only", action="store_true", help="months closed before the run")
+
     options = command(timesheet_cards)
     options.add_argument("--since", type=date.fromisoformat, help="first day")
     options.add_argument("--until", type=date.fromisoformat, help="last day")

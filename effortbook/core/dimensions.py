@@ -43,9 +43,10 @@ _LOGGED = ("total_worklogs", "total_seconds")
 
 
 def logged_time(worklogs: DataFrame, key: str) -> DataFrame:
-    """The number and length of the worklogs per value of a column."""
+    """The number and length of the worklogs per value of a column, from them or their totals."""
+    count = "sum(worklogs)" if "worklogs" in worklogs.columns else "count(*)"
     return worklogs.groupBy(key).agg(
-        *named(total_worklogs="count(*)", total_seconds="sum(time_spent_seconds)")
+        *named(total_worklogs=count, total_seconds="sum(time_spent_seconds)")
     )
 
 

@@ -21,9 +21,16 @@ WORKLOG_COLUMNS = (
     "unit", "sourcing", "upper_unit", "exit_date", "time_spent_seconds", "hours", "person_days",
 )
 
+# All that the effort marts tell worklogs apart by.
+BOOKING_KEYS = ("period", "project_id", "issue_type", "sourcing", "capex_opex")
+
 # A merge rewrites only the blocks of ids that change within a period, and the time record of one
 # author or issue can be looked up.
-WORKLOG_LAYOUT = Layout("period", "worklog_id", lookup_columns=("author_id", "issue_id"))
+WORKLOG_LAYOUT = Layout(
+    "period", "worklog_id",
+    lookup_columns=("author_id", "issue_id"),
+    audited_columns=(*BOOKING_KEYS, "time_spent_seconds"),
+)
 ISSUE_LAYOUT = Layout(key="issue_id")
 
 # What the fact takes from a worklog besides its id, and the columns that it looks up by.

@@ -28,10 +28,14 @@ WORKLOG_LOOKBACK_DAYS = 30
 # The column that the dates of a reload request refer to.
 _REQUEST_DATES = {"issues": "created", "worklogs": "started"}
 
+# The columns whose old and new values a merge logs, so that sums over them can follow it.
+_AUDITED = {"worklogs": ("issue_id", "issue_key", "author_id", "time_spent_seconds")}
+
 
 def raw_table(store: Store, name: str) -> Table:
     """The raw table of a source. Those that are merged are laid out by their records' ids."""
-    return store.table(f"raw_{name}", Layout(key=RECORD_IDS.get(name)))
+    layout = Layout(key=RECORD_IDS.get(name), audited_columns=_AUDITED.get(name, ()))
+    return store.table(f"raw_{name}", layout)
 
 
 def issues_by_key_table(store: Store) -> Table:

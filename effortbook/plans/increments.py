@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame
 
 from effortbook.core import facts
 from effortbook.core.bridges import BRIDGES, Bridge
+from effortbook.core.time_totals import TIME_TOTALS
 from effortbook.functions.dates import midnight
 from effortbook.functions.sql import array_of, literal
 from effortbook.operators.frames import stack
 from effortbook.operators.joins import lookup, matched
 from effortbook.plans.models import Models
 from effortbook.staging.issues import TREE_COLUMNS
-from effortbook.storage.merging import changed_keys, has_columns_of, stored_rows, synchronize
+from effortbook.storage.merging import (
+    changed_keys, changed_values, has_columns_of, stored_rows, synchronize,
+)
 from effortbook.storage.scratch import Scratch
 from effortbook.storage.tables import Store, Table
 from effortbook.threads import map_concurrently
@@ -63,6 +66,18 @@ def refresh(store: Store, name: str, table: Table, models: Models, **lineage) ->
     synchronize(table, rows, keys, run_date=models.today, **lineage)
 
 
+def refresh_totals(store: Store, name: str, table: Table, models: Models, **lineage) -> None:
+    """Applies to one of the `TIME_TOTALS` what the merges of its source have logged since."""
+    totals, version, afresh = TIME_TOTALS[name], table.version(), models.to_store(name)
+    seen = version.properties.get("built_from", {}).get(totals.source)
+    is_known = seen and models.stored(totals.source) and has_columns_of(version, afresh)
+    if changes := is_known and changed_values(store.table(totals.source), totals.columns, seen):
+        totals.advance(table, changes, **lineage)
+    else:
+        logger.info("All of %s is summed, since %s was not merged.", name, totals.source)
+        table.replace(afresh, **lineage)
+
+
 class _Part(NamedTuple):
     """The keys whose rows may differ, and rows that include theirs as they should now be."""
 

@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.core import bridges, calendar, dimensions, facts, sheet_facts, snapshots
+from effortbook.core.time_totals import TIME_TOTALS
 from effortbook.functions.dates import day_literal, midnight, period_code
 from effortbook.loads.attributes import staff_forms
 from effortbook.marts import finance, pool_method, ratio_method, timesheet_summary, timesheets
@@ -34,7 +35,8 @@ DATELESS = frozenset({
     "stage_custom_fields", "issue_hierarchy", "dim_hr", "dim_users", "dim_projects",
     "fact_project_budget", "map_issue_links", "map_issue_subtasks", "effort_adjustments",
     "capex_ratios", "operation_effort_variance", "issue_types", "calc_periods",
-    "rejected_list_items", "raw_staff_forms", *lists.TYPED_LISTS,
+    "rejected_list_items", "raw_staff_forms", "time_by_author", "time_by_issue",
+    *lists.TYPED_LISTS,
 })
 
 # What a table stores beyond the columns of its model, for merges and for the tests of references.
@@ -102,7 +104,10 @@ class Models:
 
     @classmethod
     def of_warehouse(cls, store: Store, today: date) -> "Models":
-        """The models of a warehouse: read where they are stored for `today`, else computed."""
+        """The models of a warehouse: read where they are stored for `today`, else computed.
+
+        Running totals count as stored only while they have seen the last merge of their source.
+        """
 
         def source(name: str) -> DataFrame:
             table = store.table(f"raw_{name}")
@@ -114,7 +119,12 @@ class Models:
             table = store.table(name)
             if not table.exists():
                 return store.journal(name).read() if store.journal(name).has(1) else None
-            built_for = table.properties().get("built_for", str(today))
+            recorded = table.properties()
+            if name in TIME_TOTALS:
+                summed = TIME_TOTALS[name].source
+                if recorded["built_from"].get(summed) != store.table(summed).version().number:
+                    return None
+            built_for = recorded.get("built_for", str(today))
             if name in DATELESS or built_for == str(today):
                 return table.read()
             if name == "fact_worklogs" and built_for > str(today):
@@ -159,6 +169,8 @@ class Models:
                 return self.described_worklogs(hot_keys(self.source("worklogs"), facts.LOOKUP_KEYS))
             case "fact_project_budget":
                 return facts.budget_fact(self.raw_issues, self.stage_projects)
+        if totals := TIME_TOTALS.get(name):
+            return totals.of(getattr(self, totals.source))
         return getattr(self, name)
 
     def with_tables(self, **tables: DataFrame) -> "Models":
@@ -307,15 +319,23 @@ class Models:
     def dim_hr(self):
         return dimensions.staff_dimension(self.source("hr_records"))
 
+    @model
+    def time_by_author(self):
+        return self.to_store("time_by_author")
+
+    @model
+    def time_by_issue(self):
+        return self.to_store("time_by_issue")
+
     @model
     def dim_users(self):
-        return dimensions.user_dimension(self.stage_users, self.work_issues, self.raw_worklogs)
+        logged = self._logged("time_by_author")
+        return dimensions.user_dimension(self.stage_users, self.work_issues, logged)
 
     @model
     def dim_projects(self):
-        return dimensions.project_dimension(
-            self.stage_projects, self.work_issues, self.raw_worklogs
-        )
+        logged = self._logged("time_by_issue")
+        return dimensions.project_dimension(self.stage_projects, self.work_issues, logged)
 
     @model
     def project_states(self):
@@ -329,6 +349,10 @@ class Models:
     def fact_worklogs(self):
         return as_model("fact_worklogs", self.described_worklogs(), self.today)
 
+    @model
+    def time_by_month(self):
+        return self.to_store("time_by_month")
+
     @model
     def worklog_details(self):
         worklogs = self.worklogs(*facts.DETAIL_CONTEXT)
@@ -336,7 +360,8 @@ class Models:
 
     @model
     def fact_issues(self):
-        return facts.issue_fact(self.issues_with_epic, self.stage_projects, self.raw_worklogs)
+        logged = self._logged("time_by_issue")
+        return facts.issue_fact(self.issues_with_epic, self.stage_projects, logged)
 
     @model
     def fact_project_budget(self):
@@ -459,6 +484,10 @@ class Models:
     def _unstored(self, name: str) -> DataFrame:
         return as_model(name, self.to_store(name), self.today)
 
+    def _logged(self, totals: str) -> DataFrame:
+        """The named running totals if they are stored, and else the worklogs that they sum."""
+        return self.stored(totals) or self.raw_worklogs
+
     def _together(self, *names: str) -> list[DataFrame]:
         """Independent models that each store intermediate rows, built side by side."""
         return map_concurrently(self.spark, partial(getattr, self), names)
@@ -477,6 +506,9 @@ class Models:
         return facts.with_context(rows, partial(getattr, self), context)
 
     def _year_of(self, year: int, *context: str, per: Sequence[str] = ()) -> DataFrame:
+        is_summed = set(facts.BOOKING_KEYS).issuperset([*context, *per])
+        if monthly := is_summed and self.stored("time_by_month"):
+            return monthly.where(f"period BETWEEN '{year}-01' AND '{year}-12'")
         booked = self.bookings(*context, per=per, since=date(year, 1, 1))
         return booked.where(f"period <= '{year}-12'")
 

@@ -18,6 +18,7 @@ from effortbook.plans import closing, warehouse
 from effortbook.plans.models import Models
 from effortbook.quality.key_tests import check_stored_keys
 from effortbook.quality.reference_tests import check_stored_references
+from effortbook.reports.restatements import restatements
 from effortbook.settings import FIRST_SNAPSHOT_DAY, REPORTING_DAY
 from effortbook.sources.deliveries import DeliveryFolder
 from effortbook.staging.lists import TYPED_LISTS
@@ -85,6 +86,21 @@ def merged_bridges(
     return warehouse.bridge_change_log(store)
 
 
+def effort_restatements(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    run_days: Sequence[date] = (date(2026, 6, 1), date(2026, 6, 23), REPORTING_DAY),
+) -> DataFrame:
+    """How and why each run after the first changed the effort booked per month and project.
+
+    It is read from the fact's change log alone, and marks the changes to locked months.
+    """
+    store = _after_runs(warehouse.merge_models, Store(spark, store_dir), data_dir, run_days)
+    periods = Models.over(spark, data_dir).accounting_periods
+    return restatements(warehouse.booking_changes(store), periods)
+
+
 def daily_list_refresh(
     spark: SparkSession,
     data_dir: str,

@@ -3,7 +3,9 @@
 Every table records the day and the versions of the tables that it was built from. A step whose
 table is already built from the same ones does nothing, so a job can simply be run again, whether
 it finished or was stopped. A refresh merges the staging tables, the issue dimension, the bridges
-and the worklog fact; it builds the others again if an input, or a day they need, has changed.
+and the worklog fact, and adds the changes to the running totals of logged time. It builds the other
+tables again if an input, or a day they need, has changed; dimensions and effort marts from those
+totals, without reading a worklog.
 """
 
 import logging
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from effortbook.core.bridges import BRIDGES
 from effortbook.core.facts import ISSUE_LAYOUT, WORKLOG_LAYOUT, refresh_issue_fact
 from effortbook.core.snapshots import snapshot_table
+from effortbook.core.time_totals import TIME_TOTALS
 from effortbook.functions.sql import array_of, literal, named
 from effortbook.loads.intake import begin_intake
 from effortbook.loads.raw import raw_table
@@ -24,15 +27,16 @@ from effortbook.operators.changes import compare_totals
 from effortbook.operators.frames import small_frame, stack
 from effortbook.plans import publishing
 from effortbook.plans.closing import SNAPSHOTS, take_snapshot
-from effortbook.plans.increments import MERGED_MODELS, refresh
+from effortbook.plans.increments import MERGED_MODELS, refresh, refresh_totals
 from effortbook.plans.models import DATELESS, RUN_LOG, Models, as_model
 from effortbook.plans.steps import LOG_SCHEMA, Steps
 from effortbook.quality.key_tests import run_key_tests
+from effortbook.reports.restatements import BOOKED_COLUMNS
 from effortbook.settings import REPORTING_DAY
 from effortbook.sources.deliveries import RECORD_IDS, DeliveryFolder, Feed, current
 from effortbook.staging.lists import TYPED_LISTS
 from effortbook.storage.layout import Layout
-from effortbook.storage.merging import CHANGE_SCHEMA, change_journal, upsert
+from effortbook.storage.merging import CHANGE_SCHEMA, change_journal, upsert, values_schema
 from effortbook.storage.tables import Store, Table
 from effortbook.threads import map_concurrently
 
@@ -65,7 +69,9 @@ DETAIL_MODELS = ("raw_staff_forms", "stage_project_properties", "fact_issues", "
 LOGGED_MODELS = ("dim_issues", "fact_worklogs")
 _LOOKED_UP = ("stage_projects", "stage_users", "issue_hierarchy", "dim_hr")
 
-QUICK_TABLES = (*_LOOKED_UP, *LOGGED_MODELS, "dim_projects", "dim_users")
+QUICK_TABLES = (
+    *_LOOKED_UP, *LOGGED_MODELS, "time_by_author", "time_by_issue", "dim_projects", "dim_users",
+)
 
 LIST_MODELS = (
     *TYPED_LISTS, "issue_types", "calc_periods",
@@ -82,6 +88,7 @@ _LAYOUTS = {
     "fact_issues": ISSUE_LAYOUT,
     "fact_worklogs": WORKLOG_LAYOUT,
     **{name: Layout(key=bridge.owner_id) for name, bridge in BRIDGES.items()},
+    **{name: totals.layout for name, totals in TIME_TOTALS.items()},
 }
 
 # A fact is published after its dimensions, so that it never refers to rows that they lack.
@@ -191,6 +198,12 @@ def bridge_change_log(store: Store) -> DataFrame:
     )
 
 
+def booking_changes(store: Store) -> DataFrame:
+    """Like `change_log`, for the worklog fact, with the old and new month, project and length."""
+    name = "fact_worklogs"
+    return _logged_changes(store, name, values_schema(store.table(name).version(), BOOKED_COLUMNS))
+
+
 def booked_effort_movement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Worklogs and person-days per month and project in two states of the worklog fact."""
     return compare_totals(
@@ -200,20 +213,20 @@ def booked_effort_movement(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _logged_changes(store: Store, name: str, key_schema: str) -> DataFrame:
+def _logged_changes(store: Store, name: str, schema: str) -> DataFrame:
     table = store.table(name)
     journal, versions = change_journal(table), set(range(2, table.version().number + 1))
     logged = versions.intersection(journal.numbers())
     if gaps := sorted(versions - logged):
         logger.warning("The change log lacks the versions %s of %s.", gaps, name)
-    return journal.read(logged, f"{key_schema}, {CHANGE_SCHEMA}")
+    return journal.read(logged, f"{schema}, {CHANGE_SCHEMA}")
 
 
 def _load_and_build_all(store: Store, job: str, feed: Feed, today: date, replace: bool) -> None:
     with WarehouseRun(store, job, today) as run:
         run.load(feed, ALL_SOURCES, replace)
         layers = (*LAYERS["staging"], *LAYERS["core"], *LAYERS["mart"])
-        run.build([*layers, *SHARED_MODELS, *DETAIL_MODELS], replace)
+        run.build([*layers, *TIME_TOTALS, *SHARED_MODELS, *DETAIL_MODELS], replace)
         run.take_snapshots()
         run.test_keys()
 
@@ -291,6 +304,8 @@ class WarehouseRun:
             refresh_issue_fact(table, models.fact_issues, run, replace, **lineage)
         elif name in MERGED_MODELS and table.exists() and not replace:
             refresh(self._store, name, table, models, **lineage)
+        elif name in TIME_TOTALS and table.exists() and not replace:
+            refresh_totals(self._store, name, table, models, **lineage)
         else:
             table.replace(models.to_store(name), **lineage)
 

@@ -29,12 +29,15 @@ class Layout:
 
     Files are sorted by `lookup_columns` and have Bloom filters on them, so a search for a value
     skips the files without it, and for the first of them also most pages of the others.
+
+    A merge logs the `audited_columns` of each changed row as they were and as they became.
     """
 
     partition_by: str | None = None
     key: str | None = None
     lookup_columns: Sequence[str] = ()
     buckets: int | None = None
+    audited_columns: Sequence[str] = ()
 
     @property
     def partition_columns(self) -> list[str]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from effortbook.functions.dates import day_literal
-from effortbook.functions.sql import identifier, literal
+from effortbook.functions.sql import array_of, identifier, literal, record
 from effortbook.storage.journals import Journal
 from effortbook.storage.layout import ID_BLOCK
 from effortbook.storage.scratch import Scratch, observed
@@ -104,13 +104,36 @@ def change_journal(table: Table) -> Journal:
 
 def changed_keys(table: Table, key: str, since: int) -> DataFrame | None:
     """The journal's rows for the versions after `since`; None unless all are there."""
-    version, journal = table.version(), change_journal(table)
+    version = table.version()
+    return _logged_since(table, version, since, _schema_of(version, [key]))
+
+
+def changed_values(table: Table, columns: Sequence[str], since: int) -> DataFrame | None:
+    """Like `changed_keys`, with the `values_schema` of `columns`; None unless they are audited."""
+    version = table.version()
+    if not set(columns) <= set(version.layout.audited_columns):
+        return None
+    return _logged_since(table, version, since, values_schema(version, columns))
+
+
+def values_schema(version: Version, columns: Sequence[str]) -> str:
+    """How the journal holds audited columns. A row that came or went has null on the other side."""
+    state = f"struct<{_schema_of(version, columns)}>"
+    return f"old_values {state}, new_values {state}"
+
+
+def _schema_of(version: Version, columns: Sequence[str]) -> str:
+    schema = StructType.fromJson(version.schema)
+    return ", ".join(f"{name} {schema[name].dataType.simpleString()}" for name in columns)
+
+
+def _logged_since(table: Table, version: Version, since: int, schema: str) -> DataFrame | None:
+    journal = change_journal(table)
     first, last = version.properties.get(_MERGES, (0, 0))
     numbers = range(since + 1, version.number + 1)
     if not all(first <= number <= last and journal.has(number) for number in numbers):
         return None
-    key_type = StructType.fromJson(version.schema)[key].dataType.simpleString()
-    return journal.read(numbers, f"{key} {key_type}, {CHANGE_SCHEMA}")
+    return journal.read(numbers, f"{schema}, {CHANGE_SCHEMA}")
 
 
 @dataclass(frozen=True)
@@ -131,8 +154,11 @@ class _Merge:
         layout, version = self.version.layout, self.version
         if layout.key and layout.key not in self.keys:
             raise ValueError(f"{self.table.path} is laid out for merges by {layout.key}.")
+        dropped = set(version.columns) - set(self.columns)
+        if audited := dropped.intersection(layout.audited_columns):
+            raise ValueError(f"{self.table.path} audits {sorted(audited)}, which the batch lacks.")
         # A dropped column must leave every file, or it would come back with its old values.
-        drops_columns = not set(version.columns) <= set(self.columns)
+        drops_columns = bool(dropped)
         with Scratch(self.table.spark) as scratch:
             batch, found = scratch.materialize_observing(
                 layout.with_block(batch),
@@ -196,11 +222,24 @@ class _Merge:
             "action",
             f"IF(action = 'updated', array_compact(array({differing})), NULL) AS changed_columns",
             f"{day_literal(self.run_date) if self.run_date else 'date(NULL)'} AS run_date",
+            *self._audited_values(),
         )
         logged = change_journal(self.table).write(self.version.number + 1, entry)
         touched = {partition for found in summary().values() for [partition] in found}
         return logged.select(*self.keys), touched
 
+    def _audited_values(self) -> list[str]:
+        """Expressions for the `old_values` and `new_values` of a change, if any are audited."""
+        audited = [name for name in self.version.layout.audited_columns if name in self.columns]
+        if not audited:
+            return []
+        # In an array both sides get the same type, even if one of them lacks a column.
+        states = array_of(
+            f"IF({side} IS NULL, NULL, {record(**{n: f'{side}.row.{n}' for n in audited})})"
+            for side in ("_old", "_new")
+        )
+        return [f"{states}[0] AS old_values", f"{states}[1] AS new_values"]
+
     def _rewrite(
         self, old: DataFrame, changes: DataFrame, touched: set[str | None], everything: bool
     ) -> None:

@@ -11,6 +11,7 @@ from effortbook.loads.raw import raw_table
 from effortbook.plans import healing, increments, warehouse
 from effortbook.plans.models import Models
 from effortbook.plans.steps import StepFailed
+from effortbook.reports.restatements import restatements
 from effortbook.sources.deliveries import DeliveryFolder
 from effortbook.sql_statements import statements
 from effortbook.storage.folders import Folder
@@ -66,6 +67,15 @@ def test_a_stopped_refresh_resumes_spares_old_periods_and_then_rests(
     assert rows_of(logged, "row_id") == [(3,), (4,), (5,), (6,), (7,)]
     [kept] = set(first_folders) & set(store.table("fact_worklogs").data_folders())
     assert "period=2025-01" in kept
+    locks = spark.sql("""VALUES ('2026-04', true, TIMESTAMP '2026-06-29 23:59:59Z'),
+        ('2026-05', true, TIMESTAMP '2026-06-30 00:00:00Z') locks(period, is_locked, lock_date)""")
+    assert rows_of(restatements(warehouse.booking_changes(store), locks).drop("run_date")) == [
+        ("2026-04", 10, "moved", 0, 1, -1.0, True),
+        ("2026-04", 20, "moved", 1, 0, 1.0, True),
+        ("2026-05", 10, "corrected", 1, 1, 1.0, False),
+        ("2026-05", 10, "removed", 0, 1, -0.125, False),
+        ("2026-06", None, "added", 1, 0, -1.0, False),
+    ]
 
     finished = versions(store)
     warehouse.quick_refresh(store, later, TODAY)

@@ -12,6 +12,7 @@ import pytest
 from effortbook.catalog import QUERIES
 from effortbook.cli import main
 from effortbook.core.snapshots import frozen_periods
+from effortbook.core.time_totals import TIME_TOTALS
 from effortbook.plans import warehouse
 from effortbook.plans.models import Models
 from effortbook.plans.steps import StepFailed
@@ -82,6 +83,18 @@ def test_a_refreshed_table_equals_a_fresh_build_also_by_name(spark, refreshed, s
     assert_same_rows(spark.table(name), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dim_users", "dim_projects", "fact_issues", "distributed_efforts_2025",
+        "distributed_efforts_2026",
+    ],
+)
+def test_dimensions_and_effort_marts_are_refreshed_without_the_worklogs(refreshed, name):
+    inputs = refreshed.table(name).properties()["built_from"].keys()
+    assert inputs & TIME_TOTALS.keys() and not inputs & {"raw_worklogs", "fact_worklogs"}
+
+
 def test_the_catalog_has_descriptions_and_current_statistics(spark, refreshed):
     described = {row[0]: row[1:] for row in spark.sql("DESC EXTENDED core.fact_worklogs").collect()}
     rows = refreshed.table("fact_worklogs").read().count()
@@ -211,6 +224,7 @@ def test_a_failed_step_stops_its_dependents_and_the_next_run_resumes(
         (["obsolete-folders"], 0, "fact_worklogs/write_id="),
         (["statement", "--issue", "100001", "--author", "x"], 0, "reports/statement"),
         (["timesheet-cards", "--since", "2026-01-01"], 0, "active_employees"),
+        (["restated-effort", "--locked-only"], 0, "reports/restated_effort"),
         (["check-references"], 1, "FAIL"),
         (["validate"], 1, "FAIL"),
         (["check", "--data", "{data}"], 1, "check_negative_worklogs"),

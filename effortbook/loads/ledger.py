@@ -15,11 +15,12 @@ from effortbook.functions.dates import utc_day
 from effortbook.functions.numbers import total, totals
 from effortbook.functions.sql import literal, named
 from effortbook.loads.intake import begin_intake, intakes_done
-from effortbook.loads.raw import raw_table
+from effortbook.loads.raw import raw_table, replace_with_current
 from effortbook.operators.frames import stack
 from effortbook.operators.joins import matched
 from effortbook.sources.deliveries import RECORD_IDS, Feed, current
 from effortbook.sources.flatten import flatten
+from effortbook.storage.formats import COMPRESSION
 from effortbook.storage.merging import upsert
 from effortbook.storage.scratch import Scratch
 from effortbook.storage.tables import Store
@@ -55,7 +56,7 @@ def _take_in(store: Store, feed: Feed, name: str) -> int:
     table, key = raw_table(store, name), RECORD_IDS[name]
     if intake := begin_intake(table, feed, name, _JOB):
         history = store.journal(f"raw_{name}_deliveries")
-        with Scratch(store.spark) as scratch:
+        with Scratch(store.spark, COMPRESSION) as scratch:
             payloads, ids = scratch.materialize_observing(
                 intake.arrival.payloads, least=f"min({key})", greatest=f"max({key})"
             )
@@ -63,15 +64,18 @@ def _take_in(store: Store, feed: Feed, name: str) -> int:
             earlier = history.read(range(1, intake.number), new.schema)
             earlier = matched(earlier.where(F.col(key).between(*ids.values())), new, key)
             store.journal(f"raw_{name}_tallies").write(intake.number, _gains(earlier, new, key))
-            rows = current(name, flatten(name, payloads))
-            upsert(table, rows, [key], newer_by="loaded_at", **intake.progress)
+            rows = flatten(name, payloads)
+            if table.exists():
+                upsert(table, current(name, rows), [key], newer_by="loaded_at", **intake.progress)
+            else:
+                replace_with_current(table, name, rows, **intake.progress)
     return intakes_done(table, _JOB)
 
 
 def _digests(payloads: DataFrame, key: str) -> DataFrame:
     values = ", ".join(column for column in payloads.columns if column != "loaded_at")
     digest = f"unhex(sha2(to_json(struct({values}), {_EXACT_JSON}), 256))"
-    return payloads.groupBy(key, "loaded_at", *named(digest=digest)).agg(*named(times="count(*)"))
+    return payloads.select(key, "loaded_at", *named(digest=digest, times="1L"))
 
 
 def _gains(earlier: DataFrame, new: DataFrame, key: str) -> DataFrame:

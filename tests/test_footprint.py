@@ -4,7 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from effortbook.core.facts import WORKLOG_LAYOUT
 from effortbook.loads import ledger
+from effortbook.plans.warehouse import WarehouseRun
+from effortbook.settings import REPORTING_DAY
 from effortbook.sources.deliveries import DeliveryFolder
 from effortbook.sources.landing import LandingZone
 from effortbook.storage.tables import Table
@@ -43,3 +46,15 @@ def test_a_landed_batch_takes_a_fraction_of_its_text(spark, tmp_path):
 def test_the_first_load_shuffles_issues_and_worklogs_once(spark, small_dir, store, shuffled):
     ledger.load_new_files(store, DeliveryFolder(spark, small_dir))
     assert len(shuffled["raw_issues"]) == len(shuffled["raw_worklogs"]) == 1
+
+
+def test_a_full_warehouse_load_shuffles_the_worklogs_once(spark, small_dir, store, shuffled):
+    with WarehouseRun(store, "load", REPORTING_DAY) as run:
+        run.load(DeliveryFolder(spark, small_dir), ["worklogs"], replace=True)
+    assert len(shuffled["raw_worklogs"]) == 1
+
+
+def test_a_fact_file_of_one_row_has_small_bloom_filters(spark, store):
+    row = spark.sql("SELECT 1L worklog_id, '2026-01' period, 'ada' author_id, 1L issue_id")
+    store.save("fact", row, WORKLOG_LAYOUT)
+    assert bytes_in(store.path) < 8_000

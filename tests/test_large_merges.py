@@ -1,15 +1,18 @@
 """Merges of more rows than their buckets' tasks should hold. All rows are made up for the tests."""
 
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from effortbook.loads import raw
 from effortbook.storage.layout import Layout
 from effortbook.storage.merging import changed_keys, upsert
 from effortbook.storage.tables import Table
 from tests.comparison import assert_same_rows, rows_of
+from tests.odd_deliveries import deliveries, worklog
 from tests.physical_plans import STATIC_SHUFFLES, nodes
 
 TASK_ROWS = 250
@@ -38,6 +41,17 @@ def assert_written_by_small_tasks(table: Table, rows: int = len(IDS)) -> None:
     assert max(by_task.values()) < 1.25 * TASK_ROWS
 
 
+def pulled(day: str, **values) -> list[dict]:
+    return [worklog(number, day, **values) for number in IDS]
+
+
+@pytest.fixture
+def raw_worklogs(spark, store) -> Table:
+    table = raw.raw_table(store, "worklogs")
+    table.replace(deliveries(spark, "worklogs", pulled("2026-06-01", issue_id=1)))
+    return table
+
+
 def things(spark, *columns: str, offset: int = 0):
     ids = spark.range(4 * 4_096).where("id % 4096 < 250").selectExpr(f"id + {offset} AS id")
     return ids.selectExpr("id", *columns)
@@ -73,3 +87,10 @@ def test_one_large_block_is_merged_by_small_tasks_too(spark, store):
     assert len(table.data_folders()) == 1
     assert_same_rows(table.read(), things(spark, "2 AS version", offset=2**50))
     assert_written_by_small_tasks(table)
+
+
+def test_the_daily_worklog_load_has_small_tasks(spark, raw_worklogs):
+    edits = deliveries(spark, "worklogs", pulled("2026-06-20", seconds=1))
+    raw.merge_recent_worklogs(raw_worklogs, edits, date(2026, 6, 30))
+    assert rows_of(raw_worklogs.read(), "sum(time_spent_seconds)") == [(len(IDS),)]
+    assert_written_by_small_tasks(raw_worklogs)

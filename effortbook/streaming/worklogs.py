@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from effortbook.functions.dates import days_between, utc_period
 from effortbook.functions.sql import flag, named
-from effortbook.loads.raw import WORKLOG_LOOKBACK_DAYS, raw_table
+from effortbook.loads.raw import WORKLOG_LOOKBACK_DAYS, merge_current, raw_table
 from effortbook.operators.frames import stack
 from effortbook.sources.deliveries import current
 from effortbook.storage.layout import Layout
@@ -31,8 +31,7 @@ def upsert_worklogs(
     """
 
     def write(tables: Store, batch: DataFrame, _batch_id: int) -> None:
-        table = raw_table(tables, "worklogs")
-        upsert(table, current("worklogs", batch), ["worklog_id"], newer_by="loaded_at")
+        merge_current(raw_table(tables, "worklogs"), "worklogs", batch)
 
     return start(deliveries, store, "upsert_worklogs", write, every)
 

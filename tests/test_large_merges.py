@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from effortbook.loads import raw
+from effortbook.sources.landing import LandingZone
 from effortbook.storage.layout import Layout
 from effortbook.storage.merging import changed_keys, upsert
 from effortbook.storage.tables import Table
+from effortbook.streaming import worklogs
 from tests.comparison import assert_same_rows, rows_of
-from tests.odd_deliveries import deliveries, worklog
+from tests.odd_deliveries import deliveries, payloads, worklog
 from tests.physical_plans import STATIC_SHUFFLES, nodes
 
 TASK_ROWS = 250
@@ -52,6 +54,18 @@ def raw_worklogs(spark, store) -> Table:
     return table
 
 
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Lands a day's pull of all worklogs, and gives the stream of all that has landed."""
+    zone = LandingZone(spark, str(tmp_path / "landing"))
+
+    def land(day: str, **values):
+        zone.land("worklogs", day, payloads(spark, "worklogs", pulled(day, **values)))
+        return zone.stream("worklogs")
+
+    return land
+
+
 def things(spark, *columns: str, offset: int = 0):
     ids = spark.range(4 * 4_096).where("id % 4096 < 250").selectExpr(f"id + {offset} AS id")
     return ids.selectExpr("id", *columns)
@@ -94,3 +108,9 @@ def test_the_daily_worklog_load_has_small_tasks(spark, raw_worklogs):
     raw.merge_recent_worklogs(raw_worklogs, edits, date(2026, 6, 30))
     assert rows_of(raw_worklogs.read(), "sum(time_spent_seconds)") == [(len(IDS),)]
     assert_written_by_small_tasks(raw_worklogs)
+
+
+def test_the_upserting_stream_has_small_tasks(store, raw_worklogs, arrive):
+    worklogs.upsert_worklogs(arrive("2026-06-20", seconds=1), store).awaitTermination()
+    assert rows_of(raw_worklogs.read(), "sum(time_spent_seconds)") == [(len(IDS),)]
+    assert_written_by_small_tasks(raw_worklogs)

@@ -10,7 +10,6 @@ from effortbook.functions.dates import days_between, utc_period
 from effortbook.functions.sql import flag, named
 from effortbook.loads.raw import WORKLOG_LOOKBACK_DAYS, merge_current, raw_table
 from effortbook.operators.frames import stack
-from effortbook.sources.deliveries import current
 from effortbook.storage.layout import Layout
 from effortbook.storage.merging import upsert
 from effortbook.storage.tables import Store
@@ -53,13 +52,13 @@ def quarantine_late_worklogs(
         dated = batch.selectExpr("*", f"{utc_period('started')} AS period")
         # There is one period per month.
         judged = dated.join(F.broadcast(accounting_periods()), "period", "left")
-        timely = current("worklogs", judged.where(f"NOT {is_late}").selectExpr(*dated.columns))
+        timely = judged.where(f"NOT {is_late}").selectExpr(*dated.columns)
         late = judged.where(is_late).selectExpr(*dated.columns).dropDuplicates(delivery)
         accepted = tables.table(ACCEPTED_TABLE, Layout(key="worklog_id"))
         quarantine = tables.table(QUARANTINE_TABLE, Layout(key="worklog_id"))
         concurrently(
             tables.spark,
-            lambda: upsert(accepted, timely, ["worklog_id"], newer_by="loaded_at"),
+            lambda: merge_current(accepted, "worklogs", timely),
             lambda: upsert(quarantine, late, delivery, newer_by="loaded_at"),
         )
 

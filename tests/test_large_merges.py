@@ -114,3 +114,13 @@ def test_the_upserting_stream_has_small_tasks(store, raw_worklogs, arrive):
     worklogs.upsert_worklogs(arrive("2026-06-20", seconds=1), store).awaitTermination()
     assert rows_of(raw_worklogs.read(), "sum(time_spent_seconds)") == [(len(IDS),)]
     assert_written_by_small_tasks(raw_worklogs)
+
+
+def test_the_quarantining_stream_has_small_tasks(spark, store, arrive):
+    locks = spark.sql("SELECT '2026-05' period, true is_locked, timestamp(NULL) lock_date")
+    for day in ("2026-06-01", "2026-06-20"):
+        worklogs.quarantine_late_worklogs(arrive(day), store, lambda: locks).awaitTermination()
+    accepted = store.table(worklogs.ACCEPTED_TABLE)
+    expected = deliveries(spark, "worklogs", pulled("2026-06-20"))
+    assert_same_rows(accepted.read().drop("period"), expected)
+    assert_written_by_small_tasks(accepted)

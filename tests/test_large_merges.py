@@ -10,7 +10,7 @@ import pytest
 from effortbook.loads import raw
 from effortbook.sources.landing import LandingZone
 from effortbook.storage.layout import Layout
-from effortbook.storage.merging import changed_keys, upsert
+from effortbook.storage.merging import changed_keys, synchronize, upsert
 from effortbook.storage.tables import Table
 from effortbook.streaming import worklogs
 from tests.comparison import assert_same_rows, rows_of
@@ -124,3 +124,17 @@ def test_the_quarantining_stream_has_small_tasks(spark, store, arrive):
     expected = deliveries(spark, "worklogs", pulled("2026-06-20"))
     assert_same_rows(accepted.read().drop("period"), expected)
     assert_written_by_small_tasks(accepted)
+
+
+def test_a_large_synchronization_moves_and_deletes_rows_in_small_tasks(spark, store):
+    table = store.table("things", Layout("part", "id"))
+    synchronize(table, things(spark, "'a' AS part").where("id != 5"), ["id"])
+    source = things(spark, "IF(id % 2 = 0, 'b', 'a') AS part").where("id DIV 4096 != 2")
+    for _ in range(2):
+        synchronize(table, source, ["id"])
+    assert table.version().number == 2
+    assert_same_rows(table.read(), source)
+    assert rows_of(changed_keys(table, "id", 1).groupBy("action").count()) == [
+        ("deleted", 250), ("inserted", 1), ("updated", 375),
+    ]
+    assert_written_by_small_tasks(table, 750)

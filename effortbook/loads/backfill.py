@@ -12,6 +12,7 @@ from effortbook.functions.dates import day_literal, midnight, utc_day
 from effortbook.functions.numbers import zero_filled
 from effortbook.functions.sql import named
 from effortbook.sources.deliveries import current
+from effortbook.storage.formats import COMPRESSION
 from effortbook.storage.merging import upsert
 from effortbook.storage.scratch import Scratch
 from effortbook.storage.tables import Table
@@ -62,7 +63,7 @@ def backfill(
         .where(f"slice_number > {done}")
         .selectExpr("* EXCEPT (slice_number)", commit_number)
     )
-    with Scratch(table.spark) as scratch:
+    with Scratch(table.spark, COMPRESSION) as scratch:
         pending = scratch.materialize(pending, partition_by="commit_number")
         for number, first in enumerate(range(done, slicing.count, slices_per_commit)):
             rows = pending.where(f"commit_number = {number}").drop("commit_number")

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from effortbook.loads import raw
+from effortbook.loads import backfill, raw
 from effortbook.sources.landing import LandingZone
 from effortbook.storage.layout import Layout
 from effortbook.storage.merging import changed_keys, synchronize, upsert
@@ -138,3 +138,12 @@ def test_a_large_synchronization_moves_and_deletes_rows_in_small_tasks(spark, st
         ("deleted", 250), ("inserted", 1), ("updated", 375),
     ]
     assert_written_by_small_tasks(table, 750)
+
+
+def test_the_later_commits_of_a_backfill_have_small_tasks(spark, store):
+    table = raw.raw_table(store, "worklogs")
+    rows = deliveries(spark, "worklogs", [worklog(300, "2026-06-01"), *pulled("2026-06-07")])
+    slicing = backfill.Slicing(date(2026, 6, 1), date(2026, 6, 11))
+    backfill.backfill(table, rows, slicing, slices_per_commit=1)
+    assert_same_rows(table.read(), rows)
+    assert_written_by_small_tasks(table, len(IDS) + 1)

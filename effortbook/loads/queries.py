@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from effortbook.functions.sql import array_of, identifier, literal, named, record
 from effortbook.loads import attributes, lists, repairs
-from effortbook.loads.raw import raw_table
+from effortbook.loads.raw import merge_current, raw_table
 from effortbook.operators.frames import stack
 from effortbook.sources.deliveries import DeliveryFolder
 from effortbook.storage.merging import SchemaChange, upsert
@@ -60,7 +60,7 @@ def repair_worklog_keys(
 ) -> DataFrame:
     """The raw worklogs after missing issue keys were filled in, with the outcome for each."""
     folder, table = DeliveryFolder(spark, data_dir), raw_table(Store(spark, store_dir), "worklogs")
-    upsert(table, folder.current("worklogs"), ["worklog_id"], newer_by="loaded_at")
+    merge_current(table, "worklogs", folder.read("worklogs"))
     outcomes = repairs.fill_worklog_keys(table, folder.current("issues"))
     return table.read().join(outcomes, "worklog_id", "left").selectExpr(
         "worklog_id", "issue_id", "issue_key", "coalesce(outcome, 'kept') AS outcome"

@@ -7,14 +7,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from effortbook.loads import backfill, raw
+from effortbook.loads import backfill, raw, repairs
 from effortbook.sources.landing import LandingZone
 from effortbook.storage.layout import Layout
 from effortbook.storage.merging import changed_keys, synchronize, upsert
 from effortbook.storage.tables import Table
 from effortbook.streaming import worklogs
 from tests.comparison import assert_same_rows, rows_of
-from tests.odd_deliveries import deliveries, payloads, worklog
+from tests.odd_deliveries import deliveries, issue, payloads, worklog
 from tests.physical_plans import STATIC_SHUFFLES, nodes
 
 TASK_ROWS = 250
@@ -147,3 +147,9 @@ def test_the_later_commits_of_a_backfill_have_small_tasks(spark, store):
     backfill.backfill(table, rows, slicing, slices_per_commit=1)
     assert_same_rows(table.read(), rows)
     assert_written_by_small_tasks(table, len(IDS) + 1)
+
+
+def test_filling_in_keys_all_over_the_table_has_small_tasks(spark, raw_worklogs):
+    repairs.fill_worklog_keys(raw_worklogs, deliveries(spark, "issues", [issue(1)]))
+    assert rows_of(raw_worklogs.read(), "count_if(issue_key = 'AA-1')") == [(len(IDS),)]
+    assert_written_by_small_tasks(raw_worklogs)

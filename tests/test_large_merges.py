@@ -153,3 +153,10 @@ def test_filling_in_keys_all_over_the_table_has_small_tasks(spark, raw_worklogs)
     repairs.fill_worklog_keys(raw_worklogs, deliveries(spark, "issues", [issue(1)]))
     assert rows_of(raw_worklogs.read(), "count_if(issue_key = 'AA-1')") == [(len(IDS),)]
     assert_written_by_small_tasks(raw_worklogs)
+
+
+def test_a_reload_all_over_the_table_has_small_tasks(spark, store, raw_worklogs):
+    again = deliveries(spark, "worklogs", pulled("2026-06-20", issue_key="AA-1")[::10])
+    raw.reload(store, "worklogs", again, [raw.ReloadRequest(matching={"issue_key": ["AA-1"]})])
+    assert rows_of(raw_worklogs.read(), "count(last_request)") == [(len(IDS) // 10,)]
+    assert_written_by_small_tasks(raw_worklogs)

@@ -208,7 +208,10 @@ def _after_runs(job: Callable, store: Store, data_dir: str, run_days: Sequence[d
 
 
 def _with_history(store: Store, data_dir: str, names: Iterable[str], today: date) -> Store:
-    """Stores the named models, and by replaying their runs the two that remember earlier states."""
+    """Stores the named models, and by replaying their runs the two that remember earlier states.
+
+    Today's snapshot is taken from the stored worklog fact, which is thus built only once.
+    """
 
     def build() -> None:
         with warehouse.WarehouseRun(store, "tests", today) as run:
@@ -216,13 +219,14 @@ def _with_history(store: Store, data_dir: str, names: Iterable[str], today: date
             run.load(feed, {*warehouse.ALL_SOURCES, *warehouse.LIST_SOURCES})
             run.build(names)
 
-    def snapshot() -> None:
+    def snapshot(models: Models) -> None:
         name = closing.WORKLOG_SNAPSHOT
-        for models in Models.replay(store.spark, data_dir, (FIRST_SNAPSHOT_DAY, today)):
-            closing.take_snapshot(name, snapshot_table(store, name), models)
+        closing.take_snapshot(name, snapshot_table(store, name), models)
 
     def issue_fact() -> None:
         fact_issues(store.spark, data_dir, store.path)
 
-    concurrently(store.spark, build, snapshot, issue_fact)
+    earlier = Models.as_they_were(store.spark, data_dir, FIRST_SNAPSHOT_DAY)
+    concurrently(store.spark, build, lambda: snapshot(earlier), issue_fact)
+    snapshot(Models.of_warehouse(store, today))
     return store

@@ -6,6 +6,8 @@ import pytest
 
 from effortbook.core.facts import WORKLOG_LAYOUT
 from effortbook.loads import ledger
+from effortbook.plans import closing
+from effortbook.plans.queries import warehouse_foreign_key_tests
 from effortbook.plans.warehouse import WarehouseRun
 from effortbook.settings import REPORTING_DAY
 from effortbook.sources.deliveries import DeliveryFolder
@@ -58,3 +60,16 @@ def test_a_fact_file_of_one_row_has_small_bloom_filters(spark, store):
     row = spark.sql("SELECT 1L worklog_id, '2026-01' period, 'ada' author_id, 1L issue_id")
     store.save("fact", row, WORKLOG_LAYOUT)
     assert bytes_in(store.path) < 8_000
+
+
+def test_a_tested_warehouse_takes_its_snapshot_from_the_stored_fact(spark, small_dir, monkeypatch):
+    take, files = closing.take_worklog_snapshot, []
+
+    def note_files(table: Table, fact, *others) -> None:
+        files.append(fact.inputFiles())
+        take(table, fact, *others)
+
+    monkeypatch.setattr(closing, "take_worklog_snapshot", note_files)
+    warehouse_foreign_key_tests(spark, small_dir)
+    _, of_today = files
+    assert of_today and all("/fact_worklogs/" in file for file in of_today)

@@ -2,16 +2,17 @@
 
 Two streams work in a row, since an edit may give a worklog another author. The first follows
 worklogs by id and journals what each load does to each person's days. The second holds those days
-in Spark's state store, by person and season. Its event-time timeouts raise an alert when a deadline
-passes, though the person sends nothing, and forget a day once its alert can no longer change.
+in Spark's state store, by group of people and season, so that pandas judges many at a time. Its
+event-time timeouts raise an alert when a deadline passes, though the person sends nothing, and
+forget a day once its alert can no longer change.
 
 Deliveries must arrive in load order; a load may be split over batches.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate
+from io import BytesIO
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from effortbook.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, perio
 from effortbook.functions.numbers import SECONDS_PER_PERSON_DAY, total
 from effortbook.functions.portable import send_with_tasks
 from effortbook.functions.sql import named
-from effortbook.operators.frames import stack
+from effortbook.operators.frames import spread, stack
 from effortbook.storage.merging import upsert
 from effortbook.storage.scratch import Scratch
 from effortbook.storage.tables import Store
@@ -38,7 +39,10 @@ GRACE_DAYS, WITHDRAWAL_DAYS = 7, 30
 # Whoever logs work on a day is watched on it and on so many days after it.
 WATCHED_DAYS = 30
 
-STREAM_NAME = "raise_timesheet_alerts"
+# People are dealt to this many groups, each of which takes up to some ten thousand with ease.
+AUTHOR_GROUPS = 64
+
+STREAM_NAME = "judge_timesheet_days"
 ALERTS_TABLE = "timesheet_alerts"
 MOVEMENTS_JOURNAL = "timesheet_movements"
 
@@ -62,13 +66,21 @@ _ALERT = {
     "withdrawn": "bigint",
 }
 
+# A group's open days, how many movements each has, those movements in the order of their days as
+# one compressed Arrow file, and the time up to which deadlines have been judged.
+_STATE = "day array<int>, counts array<int>, movements binary, judged bigint"
+
 
 def watch_timesheets(
-    deliveries: DataFrame, store: Store, holidays: Callable[[], DataFrame], every: str | None = None
+    deliveries: DataFrame,
+    store: Store,
+    holidays: Callable[[], DataFrame],
+    every: str | None = None,
+    author_groups: int = AUTHOR_GROUPS,
 ) -> list[StreamingQuery]:
     """Starts both streams. Without `every`, the first has ended before the second starts.
 
-    The holidays are read anew for each batch.
+    The holidays are read anew for each batch. `author_groups` must stay the same for a store.
     """
 
     def write_movements(tables: Store, batch: DataFrame, batch_id: int) -> None:
@@ -80,14 +92,20 @@ def watch_timesheets(
                 journal.write(batch_id, _movements(steps, holidays()))
 
     def write_alerts(tables: Store, batch: DataFrame, _batch_id: int) -> None:
-        upsert(tables.table(ALERTS_TABLE, partition_by="period"), batch, ["work_day", "author_id"])
+        table = tables.table(ALERTS_TABLE, partition_by="period")
+        # The first batch has no clock yet, so the alerts of all history meet an empty table.
+        if table.data_folders():
+            upsert(table, batch, ["work_day", "author_id"])
+        else:
+            table.replace(batch)
 
     entries = follow_entries(deliveries, GRACE_DAYS + WITHDRAWAL_DAYS)
     first = start(entries, store, "follow_timesheet_entries", write_movements, every)
     if not every:
         first.awaitTermination()
     movements = store.journal(MOVEMENTS_JOURNAL).stream(f"author_id string, {_ddl(_MOVEMENT)}")
-    return [first, start(_alerts(movements), store, STREAM_NAME, write_alerts, every)]
+    alerts = _alerts(movements, author_groups)
+    return [first, start(alerts, store, STREAM_NAME, write_alerts, every)]
 
 
 def stored_alerts(store: Store) -> DataFrame:
@@ -98,16 +116,9 @@ def stored_alerts(store: Store) -> DataFrame:
 def _movements(steps: DataFrame, holidays: DataFrame) -> DataFrame:
     """A batch's movements of working days, and a row with only the last `moment` that it saw."""
     signed = signed_entries(steps, "entry.loaded AS moment").where("author_id IS NOT NULL")
-    watched = (
-        signed.where("weight = 1")
-        .groupBy("author_id", "day")
-        .agg(*named(moment="min(moment)", is_watched="true"))
-        .withColumn("day", F.expr(f"explode(sequence(day, day + {WATCHED_DAYS}))"))
-        .where(f"moment <= {_DEADLINE}")
-    )
     in_time = signed.where(f"moment <= {_DEADLINE} + {WITHDRAWAL_DAYS * _MICROS_PER_DAY}")
     summed = (
-        stack([watched, in_time])
+        stack([_watched_days(signed.where("weight = 1")), in_time])
         .groupBy("author_id", "day", *named(moment=f"greatest(moment, {_DEADLINE})"))
         .agg(*named(seconds=total("weight * seconds"), is_watched="count(is_watched) > 0"))
         .withColumn("calendar_date", F.expr("date_from_unix_date(day)"))
@@ -117,17 +128,37 @@ def _movements(steps: DataFrame, holidays: DataFrame) -> DataFrame:
     return stack([working.select("author_id", *_MOVEMENT), clock])
 
 
-def _alerts(movements: DataFrame) -> DataFrame:
+def _watched_days(entries: DataFrame) -> DataFrame:
+    """Each day on which an entry that came by its deadline has its author watched, once.
+
+    The spans of a person's entries mostly overlap, so they are united as bits, 64 days to a word.
+    """
+    next_midnight = f"(moment + pmod(-moment, {_MICROS_PER_DAY})) DIV {_MICROS_PER_DAY}"
+    spans = entries.where(f"moment <= {_DEADLINE} + {WATCHED_DAYS * _MICROS_PER_DAY}").selectExpr(
+        "author_id",
+        f"greatest(day, int({next_midnight}) - {1 + GRACE_DAYS}) AS since",
+        f"day + {WATCHED_DAYS} AS through",
+    )
+    words = "explode(sequence(shiftright(since, 6), shiftright(through, 6))) AS word"
+    bits = """shiftleft(-1L, greatest(since - 64 * word, 0))
+              & shiftrightunsigned(-1L, greatest(64 * word + 63 - through, 0))"""
+    united = spans.selectExpr("*", words).groupBy("author_id", "word")
+    return (
+        spread(united.agg(*named(bits=f"bit_or({bits})")), "author_id", "word")
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("bit_get(bits, place) = 1")
+        .selectExpr("author_id", "64 * word + place AS day", "true AS is_watched")
+    )
+
+
+def _alerts(movements: DataFrame, author_groups: int) -> DataFrame:
     alerts = (
         with_clock(movements, "IF(author_id IS NULL, moment, NULL)", keep="author_id IS NOT NULL")
+        .withColumn("author_group", F.expr(f"pmod(xxhash64(author_id), {author_groups})"))
         .withColumn("season", F.expr(f"shiftright(day, {_DAYS_PER_SEASON_BITS})"))
-        .groupBy("author_id", "season")
+        .groupBy("author_group", "season")
         .applyInPandasWithState(
-            _watch,
-            _ddl(_ALERT),
-            _ddl({name: f"array<{kind}>" for name, kind in _MOVEMENT.items()}),
-            "update",
-            GroupStateTimeout.EventTimeTimeout,
+            _watch, _ddl(_ALERT), _STATE, "update", GroupStateTimeout.EventTimeTimeout
         )
     )
     return alerts.select(
@@ -142,46 +173,63 @@ def _alerts(movements: DataFrame) -> DataFrame:
     )
 
 
-def _watch(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Yields the alerts of a person's open days, with the deadline as `withdrawn` where none is.
-
-    A withdrawal is worked out anew each time, since the rest of its load may take it back.
-    """
-    now = 1000 * state.getCurrentWatermarkMs()
-    held = list(zip(*state.get)) if state.exists else []
-    for chunk in chunks:
-        arrivals = zip(*(chunk[name].tolist() for name in _MOVEMENT))
-        held.extend(movement for movement in arrivals if _closing(movement[0]) >= now)
-
-    by_moment, expected = defaultdict(lambda: defaultdict(int)), {}
-    for day, expected_days, moment, seconds, is_watched in held:
-        by_moment[day][moment] += seconds
-        if is_watched and _deadline(day) < now:
-            expected[day] = expected_days
-    alerts = []
-    for day, expected_days in expected.items():
-        moments, seconds = zip(*sorted(by_moment[day].items()))
-        logged = [so_far / SECONDS_PER_PERSON_DAY for so_far in accumulate(seconds)]
-        if logged[0] < expected_days:
-            met = (moment for moment, days in zip(moments, logged) if days >= expected_days)
-            alerts.append((key[0], day, expected_days, logged[0], next(met, moments[0])))
-    if alerts:
-        yield pd.DataFrame(alerts, columns=list(_ALERT))
-
-    if still_open := [movement for movement in held if _closing(movement[0]) >= now]:
-        state.update(tuple(map(list, zip(*still_open))))
-        coming = (at for day in by_moment for at in (_deadline(day), _closing(day)) if at >= now)
-        state.setTimeoutTimestamp(max(1, min(coming) // 1000))
+def _watch(
+    _key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Yields the alerts of a group's days that fell due, or that moved after they had."""
+    now, frames = 1000 * state.getCurrentWatermarkMs(), []
+    if state.exists:
+        days, counts, packed, judged = state.get
+        earlier = pd.read_feather(BytesIO(packed)).assign(day=np.repeat(days, counts))
+        frames.append(earlier.assign(is_pending=_deadline(earlier.day) >= judged))
+    for chunk in filter(len, chunks):
+        arrivals = chunk[["author_id", *_MOVEMENT]].astype({"day": "int64"})
+        frames.append(arrivals.assign(is_pending=True)[_closing(arrivals.day) >= now])
+    held = pd.concat(frames, ignore_index=True)
+
+    due = held[_deadline(held.day) < now]
+    if due.is_pending.any() and len(alerts := _short_days(due)):
+        yield alerts
+
+    still_open = held[_closing(held.day) >= now].sort_values("day", kind="stable")
+    if len(still_open):
+        days, counts = np.unique(still_open.day, return_counts=True)
+        packed, movements = BytesIO(), still_open.drop(columns=["day", "is_pending"])
+        movements.reset_index(drop=True).to_feather(packed, compression="zstd")
+        state.update((days.tolist(), counts.tolist(), packed.getvalue(), now))
+        coming = np.concatenate([_deadline(days), _closing(days)])
+        state.setTimeoutTimestamp(max(1, int(coming[coming >= now].min()) // 1000))
     else:
         state.remove()
 
 
-def _deadline(day: int) -> int:
-    return (day + 1 + GRACE_DAYS) * _MICROS_PER_DAY
-
+def _short_days(due: pd.DataFrame) -> pd.DataFrame:
+    """The alerts of the days with a pending movement, `withdrawn` at the deadline if not at all.
 
-def _closing(day: int) -> int:
-    return _deadline(day + WITHDRAWAL_DAYS)
+    A withdrawal is worked out anew each time, since the rest of its load may take it back.
+    """
+    rows = due.assign(sheet=due.groupby(["author_id", "day"], sort=False).ngroup())
+    rows = rows.sort_values(["sheet", "moment"], kind="stable")
+    sheets = rows.assign(expected_days=rows.expected_days.where(rows.is_watched)).groupby("sheet")
+    totals = rows.assign(
+        actual_days=sheets.seconds.cumsum() / SECONDS_PER_PERSON_DAY,
+        expected_days=sheets.expected_days.transform("last"),
+        is_pending=sheets.is_pending.transform("any"),
+    ).drop_duplicates(["sheet", "moment"], keep="last")
+    first = totals.drop_duplicates("sheet").set_index("sheet")
+    short = first[first.is_pending & (first.actual_days < first.expected_days)]
+    met = totals[totals.actual_days >= totals.expected_days].groupby("sheet").moment.min()
+    is_met = short.index.isin(met.index)
+    withdrawn = np.where(is_met, met.reindex(short.index, fill_value=0), short.moment)
+    return short.assign(withdrawn=withdrawn)[list(_ALERT)].reset_index(drop=True)
+
+
+def _deadline(days: np.ndarray | pd.Series) -> np.ndarray | pd.Series:
+    return (days + 1 + GRACE_DAYS) * _MICROS_PER_DAY
+
+
+def _closing(days: np.ndarray | pd.Series) -> np.ndarray | pd.Series:
+    return _deadline(days + WITHDRAWAL_DAYS)
 
 
 def _ddl(columns: dict[str, str]) -> str:

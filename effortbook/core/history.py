@@ -10,21 +10,24 @@ from effortbook.functions.dates import (
     day_literal, days_between, midnight, period_code, period_start,
 )
 from effortbook.functions.numbers import total, zero_filled
-from effortbook.functions.sql import array_of, keep, literal, named, record
+from effortbook.functions.sql import array_of, keep, literal, named, one_of, record
 from effortbook.operators.joins import attach
-from effortbook.operators.latest import first_rows
-from effortbook.staging.issues import with_ancestors, work_issues
-from effortbook.storage.scratch import materialize
+from effortbook.staging.issues import EPIC_TYPES, with_ancestors, work_issues
+from effortbook.storage.formats import COMPRESSION
+from effortbook.storage.scratch import Scratch
 
 _BY_LOAD = "OVER (PARTITION BY issue_id ORDER BY loaded_at)"
 
+# A task sorts its states by period to write them; this many take a few hundred MB.
+_STATES_PER_TASK = 400_000
+
 _MONTH_END_COLUMNS = (
-    "period", "issue_id", "as_of", "own_key AS issue_key", "summary", "issue_type", "capex_opex",
+    "period", "issue_id", "as_of", "issue_key", "summary", "issue_type", "capex_opex",
     "type_category", "priority", "status_name", "status_category", "resolution", "project_id",
     "project_key", "project_name", "assignee_id", "assignee_name", "reporter_id", "reporter_name",
-    "creator_id", "creator_name", "own_parent_key AS parent_key", "epic.issue_id AS epic_id",
-    "epic.own_key AS epic_key", "epic.summary AS epic_name", "ancestors[0] AS l1_issue_id",
-    "ancestors[1] AS l2_issue_id", "created", "updated", "resolved", "due_date",
+    "creator_id", "creator_name", "parent_key", "line.epic.issue_id AS epic_id",
+    "line.epic.own_key AS epic_key", "line.epic.summary AS epic_name", "line.l1_issue_id",
+    "line.l2_issue_id", "created", "updated", "resolved", "due_date",
     *dimensions.ISSUE_COUNTS, "subtask_completion_pct",
     f"{days_between('created', 'cutoff')} AS age_days", "resolution_days", "is_overdue",
 )
@@ -36,7 +39,8 @@ def month_end_states(
     """Each work issue, fully described, as the deliveries up to each period's end showed it.
 
     All periods are built in one pass: a delivery is repeated for the periods at whose end it was
-    the latest, and parents are sought under keys that begin with the period.
+    the latest. Only its place in the tree is shuffled once per period. The whole row is repeated
+    after the last shuffle, in tasks of a size that can be written as it is.
     """
     ends = {code: min(period_start(period_code(period_start(code), 1)), today) for code in periods}
     entries = array_of(
@@ -44,22 +48,48 @@ def month_end_states(
         for period, day in ends.items()
     )
     calendar = f"CAST({entries} AS array<struct<period string, as_of date, cutoff timestamp>>)"
-    seen = deliveries.drop("description", "custom_fields").withColumn(
-        "seen_in", F.expr(keep(calendar, lambda end: f"loaded_at < {end}.cutoff"))
+    seen_in = keep(
+        calendar,
+        lambda end: f"loaded_at < {end}.cutoff AND coalesce(next_load >= {end}.cutoff, true)",
+    )
+    followed = deliveries.drop("description", "custom_fields", "labels", "labels_json").withColumn(
+        "next_load", F.expr(f"lead(loaded_at) {_BY_LOAD}")
+    )
+    spark = deliveries.sparkSession
+    spans, found = Scratch(spark, COMPRESSION).materialize_observing(
+        work_issues(followed).selectExpr("*", f"size({seen_in}) AS states").where("states > 0"),
+        states=total("states"),
     )
-    last_of_month = first_rows(seen, ["issue_id", "size(seen_in)"], "loaded_at DESC")
-    followed = last_of_month.withColumn("next_load", F.expr(f"lead(loaded_at) {_BY_LOAD}"))
-    still_latest = keep("seen_in", lambda end: f"coalesce(next_load >= {end}.cutoff, true)")
-    spans = materialize(followed.withColumn("seen_in", F.expr(still_latest)))
+    tasks = max(spark.sparkContext.defaultParallelism, found["states"] // _STATES_PER_TASK + 1)
+    lines = _lines_by_period(spans.selectExpr("*", f"inline({seen_in})"), tasks)
+    classified = dimensions.with_cost_class(spans, cost_classes).repartition(tasks, "issue_id")
     states = (
-        work_issues(spans)
-        .withColumnsRenamed({"issue_key": "own_key", "parent_key": "own_parent_key"})
-        .selectExpr("*", "inline(seen_in)")
-        .select("*", *named(issue_key="period || own_key", parent_key="period || own_parent_key"))
+        attach(classified, lines, "issue_id", ["lines"])
+        .selectExpr("*", f"inline({seen_in})")
+        .selectExpr("*", "try_element_at(lines, period) AS line")
+    )
+    return dimensions.with_progress(states, "as_of").selectExpr(*_MONTH_END_COLUMNS)
+
+
+def _lines_by_period(states: DataFrame, tasks: int) -> DataFrame:
+    """Per issue, the `lines` that map periods to its epic and first two ancestors, if it had any.
+
+    Parents are sought under keys that begin with the period.
+    """
+    nodes = states.selectExpr(
+        "issue_id", "period", "issue_type", "issue_key AS own_key",
+        f"IF({one_of('lower(issue_type)', EPIC_TYPES)}, summary, NULL) AS summary",
+        "period || issue_key AS issue_key", "period || parent_key AS parent_key",
+    )
+    line = record(epic="epic", l1_issue_id="ancestors[0]", l2_issue_id="ancestors[1]")
+    return (
+        with_ancestors(nodes, ["issue_id", "own_key", "summary"])
+        .where("epic IS NOT NULL OR ancestors IS NOT NULL")
+        .selectExpr("issue_id", "period", f"{line} AS line")
+        .repartition(tasks, "issue_id")
+        .groupBy("issue_id")
+        .agg(*named(lines="map_from_entries(collect_list(struct(period, line)))"))
     )
-    placed = with_ancestors(states, ["issue_id", "own_key", "summary"])
-    described = dimensions.with_progress(dimensions.with_cost_class(placed, cost_classes), "as_of")
-    return described.selectExpr(*_MONTH_END_COLUMNS)
 
 
 def cycle_times(issues: DataFrame, deliveries: DataFrame, today: date) -> DataFrame:

@@ -163,7 +163,9 @@ def issue_month_end_history(
     models = Models.over(spark, data_dir, today)
     periods = [period for [period] in models.dim_calc_period.select("period").collect()]
     states = history.month_end_states(models.history("issues"), models.cost_classes, periods, today)
-    return Store(spark, store_dir).save("issue_month_end_history", states, partition_by="period")
+    table = Store(spark, store_dir).table("issue_month_end_history", partition_by="period")
+    table.replace(states, gather=False)
+    return table.read()
 
 
 def issue_cycle_times(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from effortbook.core.facts import WORKLOG_LAYOUT
+from effortbook.core.queries import issue_month_end_history
 from effortbook.loads import ledger
 from effortbook.plans import closing
 from effortbook.plans.queries import warehouse_foreign_key_tests
@@ -73,3 +74,9 @@ def test_a_tested_warehouse_takes_its_snapshot_from_the_stored_fact(spark, small
     warehouse_foreign_key_tests(spark, small_dir)
     _, of_today = files
     assert of_today and all("/fact_worklogs/" in file for file in of_today)
+
+
+def test_the_history_shuffles_no_whole_issue_once_per_month(spark, small_dir, shuffled):
+    assert not issue_month_end_history(spark, small_dir).isEmpty()
+    monthly = [columns for columns in shuffled["issue_month_end_history"] if "period" in columns]
+    assert monthly and not any("assignee_name" in columns for columns in monthly)

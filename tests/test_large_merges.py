@@ -12,7 +12,7 @@ from effortbook.sources.landing import LandingZone
 from effortbook.storage.layout import Layout
 from effortbook.storage.merging import changed_keys, synchronize, upsert
 from effortbook.storage.tables import Table
-from effortbook.streaming import worklogs
+from effortbook.streaming import daily_effort, worklogs
 from tests.comparison import assert_same_rows, rows_of
 from tests.odd_deliveries import deliveries, issue, payloads, worklog
 from tests.physical_plans import STATIC_SHUFFLES, nodes
@@ -160,3 +160,12 @@ def test_a_reload_all_over_the_table_has_small_tasks(spark, store, raw_worklogs)
     raw.reload(store, "worklogs", again, [raw.ReloadRequest(matching={"issue_key": ["AA-1"]})])
     assert rows_of(raw_worklogs.read(), "count(last_request)") == [(len(IDS) // 10,)]
     assert_written_by_small_tasks(raw_worklogs)
+
+
+def test_closed_days_reach_the_archive_of_daily_effort_in_small_tasks(spark, store, tmp_path):
+    zone = LandingZone(spark, str(tmp_path / "landing"))
+    arrivals = [[worklog(300, "2026-01-05"), worklog(301, "2026-06-01")], pulled("2026-02-02")]
+    for number, rows in enumerate(arrivals):
+        zone.land("worklogs", f"arrival{number}", payloads(spark, "worklogs", rows))
+        daily_effort.track_daily_effort(zone.stream("worklogs"), store).awaitTermination()
+    assert_written_by_small_tasks(store.table(daily_effort.ARCHIVE_TABLE), len(IDS) + 1)

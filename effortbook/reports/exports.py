@@ -1,20 +1,26 @@
 """Datasets for analysis in other tools."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from effortbook.functions.dates import month_start
-from effortbook.operators.joins import lookup
+from effortbook.operators.joins import lookup_hot_apart
 from effortbook.storage.folders import Folder
 from effortbook.storage.formats import CSV
 
-WORKLOG_CONTEXT = ("issue_key", "issue_type", "capex_opex", "epic_id", "team", "sourcing")
 
+def worklog_analysis(
+    worklogs: DataFrame, hierarchy: DataFrame, hot_issues: Sequence[str]
+) -> DataFrame:
+    """The worklog fact as analysts use it, with the month as a date and the epic by name.
 
-def worklog_analysis(worklogs: DataFrame, issues: DataFrame) -> DataFrame:
-    """The worklog fact as analysts use it, with the month as a date and the epic by name."""
-    return lookup(worklogs, issues, {"epic_id": "issue_id"}, ["summary AS epic_name"]).selectExpr(
+    The name is found through the issue, since all the worklogs without an epic would be one key.
+    """
+    by_issue = {"issue_id": "issue_id"}
+    rows = lookup_hot_apart(worklogs, hierarchy, by_issue, ["epic_name"], hot_issues, "worklog_id")
+    return rows.selectExpr(
         "worklog_id", "trx_date", f"{month_start('trx_date')} AS month_start", "issue_key",
         "issue_type", "capex_opex", "epic_name", "author_name", "team", "sourcing", "hours",
         "person_days",

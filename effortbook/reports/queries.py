@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effortbook.core.calendar import CALENDAR_START
-from effortbook.core.facts import WORKLOG_LAYOUT
+from effortbook.core.facts import LOOKUP_KEYS, WORKLOG_LAYOUT
 from effortbook.functions.dates import a_year_before, period_code
 from effortbook.loads.attributes import staff_forms
 from effortbook.marts import timesheet_summary
+from effortbook.operators.hot_keys import hot_keys
 from effortbook.plans.models import Models
 from effortbook.reports import (
     chats, effort, estimates, exports, flow, issues, people, portfolio, questions, sprints,
@@ -223,9 +224,10 @@ def export_worklog_analysis(
 ) -> DataFrame:
     """Exports the worklog analysis dataset as CSV files and returns what reads back from them."""
     models = Models.over(spark, data_dir, today)
-    dataset = exports.worklog_analysis(
-        models.worklogs(*exports.WORKLOG_CONTEXT), models.work_issues
-    )
+    hierarchy = models.stored("issue_hierarchy") or materialize(models.issue_hierarchy)
+    hot = hot_keys(models.source("worklogs"), LOOKUP_KEYS)
+    worklogs = models.with_tables(issue_hierarchy=hierarchy).described_worklogs(hot)
+    dataset = exports.worklog_analysis(worklogs, hierarchy, hot["issue_id"])
     path = exports.export_csv(dataset, Store(spark, store_dir).path, "worklog_analysis")
     return CSV.reader(spark, dataset.schema).load(path)
 

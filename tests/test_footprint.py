@@ -10,11 +10,12 @@ from effortbook.loads import ledger
 from effortbook.plans import closing
 from effortbook.plans.queries import warehouse_foreign_key_tests
 from effortbook.plans.warehouse import WarehouseRun
+from effortbook.reports.queries import export_worklog_analysis
 from effortbook.settings import REPORTING_DAY
 from effortbook.sources.deliveries import DeliveryFolder
 from effortbook.sources.landing import LandingZone
 from effortbook.storage.tables import Table
-from tests.odd_deliveries import payloads, worklog
+from tests.odd_deliveries import issue, payloads, worklog, write_deliveries
 from tests.physical_plans import STATIC_SHUFFLES, nodes
 
 
@@ -80,3 +81,13 @@ def test_the_history_shuffles_no_whole_issue_once_per_month(spark, small_dir, sh
     assert not issue_month_end_history(spark, small_dir).isEmpty()
     monthly = [columns for columns in shuffled["issue_month_end_history"] if "period" in columns]
     assert monthly and not any("assignee_name" in columns for columns in monthly)
+
+
+def test_the_export_deals_out_a_catch_all_issue_without_an_epic(spark, tmp_path, configure):
+    configure(STATIC_SHUFFLES)
+    rows = [worklog(number, "2026-06-01", issue_id=1) for number in range(2_000)]
+    folder = write_deliveries(tmp_path / "data", worklogs=rows, issues=[issue(1)])
+    files = export_worklog_analysis(spark, folder).groupBy("_metadata.file_name").count()
+    sizes = [size for _, size in files.collect()]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) < len(rows) / 4

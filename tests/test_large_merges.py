@@ -22,6 +22,8 @@ TASK_ROWS = 250
 # With two buckets these make four blocks of 250 ids.
 IDS = [4_096 * block + number for block in range(4) for number in range(250)]
 
+ONE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
+
 
 @pytest.fixture(autouse=True)
 def small_tasks(spark):
@@ -169,3 +171,17 @@ def test_closed_days_reach_the_archive_of_daily_effort_in_small_tasks(spark, sto
         zone.land("worklogs", f"arrival{number}", payloads(spark, "worklogs", rows))
         daily_effort.track_daily_effort(zone.stream("worklogs"), store).awaitTermination()
     assert_written_by_small_tasks(store.table(daily_effort.ARCHIVE_TABLE), len(IDS) + 1)
+
+
+@pytest.mark.parametrize("offset", [0, 2**50])
+def test_the_first_worklog_load_has_small_tasks_and_one_shuffle(spark, store, configure, offset):
+    configure(STATIC_SHUFFLES | ONE_PARTITION)
+    rows = deliveries(spark, "worklogs", pulled("2026-06-01") + pulled("2026-06-20", seconds=1))
+    rows = rows.withColumn("worklog_id", rows.worklog_id + offset)
+    table = raw.raw_table(store, "worklogs")
+    raw.replace_with_current(table, "worklogs", rows)
+    assert_same_rows(table.read(), rows.where("time_spent_seconds = 1"))
+    assert_written_by_small_tasks(table)
+    layout = table.version().layout
+    newest = layout.gather_newest(layout.with_block(rows), "loaded_at", rows)
+    assert len(nodes(newest, "Exchange")) == 1

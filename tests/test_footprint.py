@@ -1,5 +1,6 @@
 """How much the jobs write and shuffle. All rows are made up for the tests."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -7,14 +8,17 @@ import pytest
 from effortbook.core.facts import WORKLOG_LAYOUT
 from effortbook.core.queries import issue_month_end_history
 from effortbook.loads import ledger
-from effortbook.plans import closing
+from effortbook.plans import closing, warehouse
+from effortbook.plans.models import Models
 from effortbook.plans.queries import warehouse_foreign_key_tests
 from effortbook.plans.warehouse import WarehouseRun
 from effortbook.reports.queries import export_worklog_analysis
 from effortbook.settings import REPORTING_DAY
 from effortbook.sources.deliveries import DeliveryFolder
 from effortbook.sources.landing import LandingZone
+from effortbook.storage.scratch import Scratch
 from effortbook.storage.tables import Table
+from tests.comparison import assert_same_rows
 from tests.odd_deliveries import issue, payloads, worklog, write_deliveries
 from tests.physical_plans import STATIC_SHUFFLES, nodes
 
@@ -91,3 +95,26 @@ def test_the_export_deals_out_a_catch_all_issue_without_an_epic(spark, tmp_path,
     sizes = [size for _, size in files.collect()]
     assert sum(sizes) == len(rows)
     assert max(sizes) < len(rows) / 4
+
+
+def test_a_refresh_finds_the_affected_worklogs_without_shuffling_whole_ones(
+    spark, tmp_path, store, configure, monkeypatch
+):
+    rows = [worklog(number, "2026-05-04", issue_id=1 + number % 2) for number in range(20)]
+    rows += [worklog(number, "2026-06-10", issue_id=2, seconds=1) for number in (3, 4, 20)]
+    issues = [issue(1), issue(2), issue(1, "2026-06-10", issue_type="Epic")]
+    folder = write_deliveries(tmp_path / "data", worklogs=rows, issues=issues)
+    first_day = date(2026, 6, 1)
+    warehouse.merge_models(store, DeliveryFolder(spark, folder, None, first_day), first_day)
+    materialize, shuffles = Scratch.materialize, []
+
+    def inspect_and_keep(scratch: Scratch, rows, *others):
+        shuffles.extend(shuffle.schema().toDDL() for shuffle in nodes(rows, "Exchange"))
+        return materialize(scratch, rows, *others)
+
+    configure(STATIC_SHUFFLES)
+    monkeypatch.setattr(Scratch, "materialize", inspect_and_keep)
+    warehouse.merge_models(store, DeliveryFolder(spark, folder, first_day), REPORTING_DAY)
+    assert shuffles and not any("started" in names and "note" not in names for names in shuffles)
+    expected = Models.over(spark, folder).described_worklogs()
+    assert_same_rows(store.table("fact_worklogs").read(), expected)

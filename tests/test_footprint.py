@@ -8,6 +8,7 @@ import pytest
 from effortbook.core.facts import WORKLOG_LAYOUT
 from effortbook.core.queries import issue_month_end_history
 from effortbook.loads import ledger
+from effortbook.operators.joins import BROADCAST_SETTING
 from effortbook.plans import closing, warehouse
 from effortbook.plans.models import Models
 from effortbook.plans.queries import warehouse_foreign_key_tests
@@ -118,3 +119,19 @@ def test_a_refresh_finds_the_affected_worklogs_without_shuffling_whole_ones(
     assert shuffles and not any("started" in names and "note" not in names for names in shuffles)
     expected = Models.over(spark, folder).described_worklogs()
     assert_same_rows(store.table("fact_worklogs").read(), expected)
+
+
+@pytest.mark.parametrize(("most_bytes", "shuffles"), [(1_000_000, 2), (0, 4)])
+def test_the_fact_takes_small_lookups_after_its_last_shuffle(
+    spark, small_dir, store, shuffled, configure, request, most_bytes, shuffles
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    spark.conf.set(BROADCAST_SETTING, most_bytes)
+    request.addfinalizer(lambda: spark.conf.unset(BROADCAST_SETTING))
+    warehouse.merge_models(store, DeliveryFolder(spark, small_dir), REPORTING_DAY)
+    of_worklogs = [names for names in shuffled["fact_worklogs"] if "worklog_id" in names]
+    assert len(of_worklogs) == shuffles
+    assert any("tribe" in names or "team" in names for names in of_worklogs) == (not most_bytes)
+    assert not any("person_days" in names for names in of_worklogs)
+    expected = Models.over(spark, small_dir).described_worklogs()
+    assert_same_rows(store.table("fact_worklogs").read(), expected)

@@ -185,3 +185,19 @@ def test_the_first_worklog_load_has_small_tasks_and_one_shuffle(spark, store, co
     layout = table.version().layout
     newest = layout.gather_newest(layout.with_block(rows), "loaded_at", rows)
     assert len(nodes(newest, "Exchange")) == 1
+
+
+def test_every_write_of_a_synchronization_has_small_tasks(spark, store, configure, monkeypatch):
+    configure(ONE_PARTITION)
+    table, publish, paths = store.table("things", Layout("part", "id")), Table._publish, []
+
+    def publish_and_inspect(written: Table, *state) -> None:
+        publish(written, *state)
+        assert_written_by_small_tasks(written)
+        paths.append(written.path)
+
+    monkeypatch.setattr(Table, "_publish", publish_and_inspect)
+    for part in ("a", "b"):
+        synchronize(table, things(spark, f"'{part}' AS part"), ["id"])
+    assert [path == table.path for path in paths] == [True, False, True]
+    assert_same_rows(table.read(), things(spark, "'b' AS part"))

@@ -201,3 +201,11 @@ def test_every_write_of_a_synchronization_has_small_tasks(spark, store, configur
         synchronize(table, things(spark, f"'{part}' AS part"), ["id"])
     assert [path == table.path for path in paths] == [True, False, True]
     assert_same_rows(table.read(), things(spark, "'b' AS part"))
+
+
+def test_issues_are_stored_by_key_in_more_tasks_than_their_blocks_have_buckets(spark, store):
+    rows = deliveries(spark, "issues", [issue(number) for number in range(2_000)])
+    table = raw.issues_by_key_table(store)
+    table.replace(raw.issues_per_key(rows))
+    assert rows_of(table.read(), "issue_key") == rows_of(rows, "issue_key")
+    assert_written_by_small_tasks(table, 2_000)

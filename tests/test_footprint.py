@@ -7,6 +7,9 @@ import pytest
 
 from effortbook.core.facts import WORKLOG_LAYOUT
 from effortbook.core.queries import issue_month_end_history
+from effortbook.core.snapshots import (
+    SnapshotRun, snapshot_table, take_project_snapshot, take_worklog_snapshot,
+)
 from effortbook.loads import ledger
 from effortbook.operators.joins import BROADCAST_SETTING
 from effortbook.plans import closing, warehouse
@@ -19,7 +22,7 @@ from effortbook.sources.deliveries import DeliveryFolder
 from effortbook.sources.landing import LandingZone
 from effortbook.storage.scratch import Scratch
 from effortbook.storage.tables import Table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.odd_deliveries import issue, payloads, worklog, write_deliveries
 from tests.physical_plans import STATIC_SHUFFLES, nodes
 
@@ -135,3 +138,25 @@ def test_the_fact_takes_small_lookups_after_its_last_shuffle(
     assert not any("person_days" in names for names in of_worklogs)
     expected = Models.over(spark, small_dir).described_worklogs()
     assert_same_rows(store.table("fact_worklogs").read(), expected)
+
+
+def test_first_snapshots_shuffle_no_row_of_a_period(spark, store, monkeypatch):
+    write, shuffles = Table._write, []
+
+    # Adaptive execution stays on, since Spark rebalances only with it.
+    def inspect_and_write(table: Table, rows, layout):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        shuffles.extend(line for line in plan.splitlines() if "Exchange" in line)
+        return write(table, rows, layout)
+
+    monkeypatch.setattr(Table, "_write", inspect_and_write)
+    run = SnapshotRun(date(2026, 2, 9), frozenset({"2026-01", "2026-02"}), frozenset())
+    fact = spark.range(10).selectExpr("id AS worklog_id", "'2026-0' || (1 + id % 2) AS period")
+    worklogs, projects = snapshot_table(store, "worklogs"), snapshot_table(store, "projects")
+    take_worklog_snapshot(worklogs, fact, fact, run)
+    take_project_snapshot(projects, spark.range(5).toDF("project_id"), run)
+    [of_projects] = shuffles
+    assert "hashpartitioning(project_id" in of_projects
+    for table in (worklogs, projects):
+        counts = table.read().groupBy("snapshot_period").count()
+        assert rows_of(counts) == [("2026-01", 5), ("2026-02", 5)]

@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from effortbook.loads import backfill, raw, repairs
+from effortbook.plans import warehouse
+from effortbook.sources.deliveries import DeliveryFolder
 from effortbook.sources.landing import LandingZone
 from effortbook.storage.layout import Layout
 from effortbook.storage.merging import changed_keys, synchronize, upsert
 from effortbook.storage.tables import Table
 from effortbook.streaming import daily_effort, worklogs
 from tests.comparison import assert_same_rows, rows_of
-from tests.odd_deliveries import deliveries, issue, payloads, worklog
+from tests.odd_deliveries import deliveries, issue, payloads, worklog, write_deliveries
 from tests.physical_plans import STATIC_SHUFFLES, nodes
 
 TASK_ROWS = 250
@@ -209,3 +211,13 @@ def test_issues_are_stored_by_key_in_more_tasks_than_their_blocks_have_buckets(s
     table.replace(raw.issues_per_key(rows))
     assert rows_of(table.read(), "issue_key") == rows_of(rows, "issue_key")
     assert_written_by_small_tasks(table, 2_000)
+
+
+def test_the_first_quick_refresh_writes_the_fact_in_small_tasks(spark, store, tmp_path, configure):
+    configure(ONE_PARTITION)
+    rows = pulled("2026-06-01", issue_id=1)
+    folder = write_deliveries(tmp_path / "data", worklogs=rows, issues=[issue(1)])
+    warehouse.quick_refresh(store, DeliveryFolder(spark, folder), date(2026, 6, 30))
+    fact = store.table("fact_worklogs")
+    assert rows_of(fact.read(), "count_if(issue_key = 'AA-1')") == [(len(IDS),)]
+    assert_written_by_small_tasks(fact)

@@ -10,7 +10,7 @@ from effortbook.core.queries import issue_month_end_history
 from effortbook.core.snapshots import (
     SnapshotRun, snapshot_table, take_project_snapshot, take_worklog_snapshot,
 )
-from effortbook.loads import ledger
+from effortbook.loads import ledger, raw
 from effortbook.operators.joins import BROADCAST_SETTING
 from effortbook.plans import closing, warehouse
 from effortbook.plans.models import Models
@@ -23,7 +23,7 @@ from effortbook.sources.landing import LandingZone
 from effortbook.storage.scratch import Scratch
 from effortbook.storage.tables import Table
 from tests.comparison import assert_same_rows, rows_of
-from tests.odd_deliveries import issue, payloads, worklog, write_deliveries
+from tests.odd_deliveries import deliveries, issue, payloads, worklog, write_deliveries
 from tests.physical_plans import STATIC_SHUFFLES, nodes
 
 
@@ -160,3 +160,26 @@ def test_first_snapshots_shuffle_no_row_of_a_period(spark, store, monkeypatch):
     for table in (worklogs, projects):
         counts = table.read().groupBy("snapshot_period").count()
         assert rows_of(counts) == [("2026-01", 5), ("2026-02", 5)]
+
+
+def test_a_reload_shuffles_whole_only_the_deliveries_that_it_asks_for(
+    spark, store, configure, monkeypatch
+):
+    configure(STATIC_SHUFFLES)
+    rows = [worklog(number, "2026-06-01", issue_key=f"AA-{number // 3}") for number in range(300)]
+    # Worklog 0 leaves the issue, 1 is delivered twice at once, and 7 joins it.
+    rows += [worklog(0, "2026-06-02", issue_key="AA-9"), rows[1]]
+    rows += [worklog(7, "2026-06-02", issue_key="AA-0")]
+    materialize, moved = raw.materialize, []
+
+    def count_and_keep(batch):
+        batch.collect()
+        wide = [node for node in nodes(batch, "Exchange") if "note" in node.schema().toDDL()]
+        moved.extend(node.metrics().apply("shuffleRecordsWritten").value() for node in wide)
+        return materialize(batch)
+
+    monkeypatch.setattr(raw, "materialize", count_and_keep)
+    request = raw.ReloadRequest(matching={"issue_key": ["AA-0"]})
+    raw.reload(store, "worklogs", deliveries(spark, "worklogs", rows), [request])
+    assert rows_of(raw.raw_table(store, "worklogs").read(), "worklog_id") == [(1,), (2,), (7,)]
+    assert 0 < max(moved) <= 5

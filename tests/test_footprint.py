@@ -183,3 +183,23 @@ def test_a_reload_shuffles_whole_only_the_deliveries_that_it_asks_for(
     raw.reload(store, "worklogs", deliveries(spark, "worklogs", rows), [request])
     assert rows_of(raw.raw_table(store, "worklogs").read(), "worklog_id") == [(1,), (2,), (7,)]
     assert 0 < max(moved) <= 5
+
+
+def test_a_later_snapshot_shuffles_no_row_of_a_new_period(spark, store, configure, monkeypatch):
+    configure(STATIC_SHUFFLES)
+    table, write, moved = snapshot_table(store, "worklogs"), Table._write, []
+    fact = spark.range(100).selectExpr("id worklog_id", "IF(id < 5, '2026-01', '2026-02') period")
+
+    def count_and_write(target: Table, rows, layout):
+        rows.collect()
+        wide = [node for node in nodes(rows, "Exchange") if "period" in node.schema().toDDL()]
+        moved.extend(node.metrics().apply("shuffleRecordsWritten").value() for node in wide)
+        return write(target, rows, layout)
+
+    monkeypatch.setattr(Table, "_write", count_and_write)
+    for month, periods in enumerate([{"2026-01"}, {"2026-01", "2026-02"}], start=1):
+        run = SnapshotRun(date(2026, month, 9), frozenset(periods), frozenset())
+        take_worklog_snapshot(table, fact, fact, run)
+    counts = table.read().groupBy("snapshot_period", "created_run", "updated_run").count()
+    assert rows_of(counts) == [("2026-01", 1, 2, 5), ("2026-02", 2, 2, 95)]
+    assert 0 < max(moved) <= 10

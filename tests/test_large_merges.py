@@ -221,3 +221,14 @@ def test_the_first_quick_refresh_writes_the_fact_in_small_tasks(spark, store, tm
     fact = store.table("fact_worklogs")
     assert rows_of(fact.read(), "count_if(issue_key = 'AA-1')") == [(len(IDS),)]
     assert_written_by_small_tasks(fact)
+
+
+def test_the_first_closed_days_of_daily_effort_are_archived_in_small_tasks(
+    spark, store, tmp_path, configure
+):
+    configure(ONE_PARTITION)
+    zone = LandingZone(spark, str(tmp_path / "landing"))
+    rows = [*pulled("2026-02-02"), worklog(301, "2026-06-01")]
+    zone.land("worklogs", "history", payloads(spark, "worklogs", rows))
+    daily_effort.track_daily_effort(zone.stream("worklogs"), store).awaitTermination()
+    assert_written_by_small_tasks(store.table(daily_effort.ARCHIVE_TABLE))

@@ -203,3 +203,16 @@ def test_a_later_snapshot_shuffles_no_row_of_a_new_period(spark, store, configur
     counts = table.read().groupBy("snapshot_period", "created_run", "updated_run").count()
     assert rows_of(counts) == [("2026-01", 1, 2, 5), ("2026-02", 2, 2, 95)]
     assert 0 < max(moved) <= 10
+
+
+def test_a_rebuild_finds_the_latest_deliveries_once_for_all_tables(
+    spark, small_dir, store, shuffled
+):
+    names = ["dim_users", "dim_projects", "dim_issues", "fact_worklogs", "map_issue_links"]
+    with WarehouseRun(store, "rebuild", REPORTING_DAY, DeliveryFolder(spark, small_dir)) as run:
+        run.build(names, replace=True)
+    for name in names:
+        by_load = [columns for columns in shuffled[name] if "loaded_at" in columns]
+        assert not any("issue_id" in columns or "worklog_id" in columns for columns in by_load)
+    assert not store.table("raw_worklogs").exists()
+    assert_same_rows(store.table("dim_users").read(), Models.over(spark, small_dir).dim_users)
